@@ -7,8 +7,8 @@ import pyarrow as pa
 
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
-    """Lists of ``width`` numbers as the rows of a matrix of doubles."""
-    return vectors.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, width)
+    """Lists of ``width`` numbers as the rows of a matrix."""
+    return vectors.flatten().to_numpy(zero_copy_only=False).reshape(-1, width)
 
 
 def as_lists(matrix: np.ndarray) -> pa.Array:

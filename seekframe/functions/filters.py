@@ -34,13 +34,15 @@ class Compare:
         wanted = f"{query}.{quoted(self.query_column)}"
         return f"({wanted} IS NULL OR {row}.{quoted(self.row_column)} {self.comparison} {wanted})"
 
-    def row_inputs(self) -> dict[str, Column]:
-        """The columns that ``admits`` reads from rows."""
-        return {self.row_column: F.expr(quoted(self.row_column))}
-
-    def query_inputs(self) -> dict[str, Column]:
-        """The columns that ``admits`` reads from queries."""
-        return {self.query_column: F.expr(quoted(self.query_column))}
+    @property
+    def row_columns(self) -> list[str]:
+        """The column that ``admits`` reads from rows."""
+        return [self.row_column]
+
+    @property
+    def query_columns(self) -> list[str]:
+        """The column that ``admits`` reads from queries."""
+        return [self.query_column]
 
     def admits(self, queries: pa.RecordBatch, rows: pa.RecordBatch) -> np.ndarray:
         """The filter's verdicts as a matrix of queries by rows."""

@@ -15,8 +15,6 @@ from seekframe.operators.lookup import WantedValues, bucket_of
 from seekframe.sources.store import INDEX_FOLDER, IndexRecord, RowStore, Snapshot
 
 BUCKET = "bucket"
-# The bucket of entries that are derived on the spot from rows newer than the index.
-UNINDEXED = -1
 
 TABLE_BYTES_PER_BUCKET = 256 * 1024 * 1024
 MIN_BUCKETS = 8
@@ -45,7 +43,7 @@ class Index(ABC):
 
     @property
     def is_current(self) -> bool:
-        """Whether no write has changed the table's data files since the last build or refresh."""
+        """Whether no write has changed the table's rows since the last build or refresh."""
         return all(segment.version <= self.record.version for segment in self.snapshot.segments + self.snapshot.retired)
 
     def stored(self) -> DataFrame:
@@ -66,9 +64,7 @@ class Index(ABC):
 
         current = self._without_retired(narrow(self.stored() if wanted is None else self._stored_near(wanted)))
         unindexed = self._unindexed() if with_unindexed else None
-        if unindexed is None:
-            return current
-        return current.unionByName(narrow(unindexed).selectExpr("*", f"{UNINDEXED} AS {BUCKET}"))
+        return current if unindexed is None else current.unionByName(narrow(unindexed), allowMissingColumns=True)
 
     def build(self) -> IndexRecord:
         """Write the entries of all rows. The index exists once the returned record is committed."""
@@ -110,8 +106,10 @@ class Index(ABC):
         return self._save(self._bucketed(entries, record), record)
 
     def _bucketed(self, entries: DataFrame, record: IndexRecord) -> DataFrame:
-        bucket = bucket_of(self.key, record.state["buckets"])
-        return entries.selectExpr("*", f"{bucket} AS {BUCKET}").hint("rebalance", BUCKET)
+        buckets = record.state["buckets"]
+        bucketed = entries.selectExpr("*", f"{bucket_of(self.key, buckets)} AS {BUCKET}")
+        # Spare partitions keep buckets from colliding; Spark merges the small ones and splits the large ones.
+        return bucketed.hint("rebalance", 8 * buckets, BUCKET)
 
     def _save(self, bucketed: DataFrame, record: IndexRecord) -> IndexRecord:
         part = self.store.new_folder(INDEX_FOLDER, "part=")

@@ -11,11 +11,13 @@ from pyspark.sql.types import ArrayType, AtomicType, DataType
 
 from seekframe.columns import ROW_ID, quoted
 from seekframe.errors import SchemaError
-from seekframe.indexes.base import BUCKET, UNINDEXED, Index
+from seekframe.indexes.base import BUCKET, Index
 from seekframe.operators.lookup import WantedValues
 from seekframe.sources.store import IndexRecord
 
 VALUE = "value"
+# The bucket in which a range lookup meets the rows that are newer than the index.
+UNINDEXED = -1
 
 _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
@@ -71,7 +73,7 @@ class BTreeIndex(ScalarIndex):
             .withColumn("_zones", zones)
             .selectExpr(*keys, "_start", "_end", f"explode(array_append({overlapped}, {UNINDEXED})) AS {BUCKET}")
         )
-        entries = WantedValues(probes.select(BUCKET)).keep(self.entries(), BUCKET)
+        entries = WantedValues(probes.select(BUCKET)).keep(self.entries().fillna({BUCKET: UNINDEXED}), BUCKET)
         return entries.join(probes, BUCKET).where(overlaps(VALUE, VALUE)).select(*keys, ROW_ID, VALUE)
 
     def _stored_near(self, wanted: WantedValues) -> DataFrame:

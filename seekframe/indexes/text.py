@@ -5,12 +5,12 @@ from __future__ import annotations
 from dataclasses import asdict, replace
 
 from pyspark.sql import DataFrame, Observation
-from pyspark.sql import functions as F
 
+from seekframe.columns import ROW_ID
 from seekframe.indexes.base import Index
 from seekframe.operators.lookup import WantedValues
-from seekframe.operators.postings import LENGTH_TERM, Totals, invert
-from seekframe.session import materialize
+from seekframe.operators.postings import Totals, invert, length_term, pack, unpack
+from seekframe.session import concurrently, materialize
 from seekframe.sources.store import IndexRecord
 
 
@@ -31,7 +31,7 @@ class TextIndex(Index):
         return self.record.options["with_positions"]
 
     def derive(self, rows: DataFrame) -> DataFrame:
-        """Postings; see ``seekframe.operators.postings``."""
+        """Blocks of postings; see ``seekframe.operators.postings``."""
         return invert(rows, self.record.columns, self.tokenizer, self.has_positions)
 
     def totals(self) -> Totals:
@@ -39,15 +39,20 @@ class TextIndex(Index):
         if self.is_current:
             return Totals(**self.record.state["totals"])
         fields = len(self.record.columns)
-        lengths = self.entries(WantedValues(self.store.spark.range(1).select(F.lit(LENGTH_TERM))))
+        lengths = self.entries(WantedValues(length_term(self.store.spark)))
         return Totals.from_aggregates(lengths.agg(*Totals.aggregates(fields)).first().asDict(), fields)
 
-    def postings_for(self, terms: WantedValues, with_positions: bool = False) -> tuple[DataFrame, Totals]:
-        """The postings of ``terms`` and the totals, equal to those of an index built just now."""
+    def blocks_for(self, terms: DataFrame, with_positions: bool = False) -> tuple[DataFrame, Totals]:
+        """The blocks of ``terms`` and the totals, equal to those of an index built just now."""
         if with_positions and not self.has_positions:
             raise ValueError(f"phrase search needs positions, and {self.record.name} was built without them")
-        postings = self.entries(terms)
-        return postings if self.is_current else materialize(postings), self.totals()
+        blocks = self.entries(WantedValues(terms))
+        if self.is_current:
+            return blocks, self.totals()
+        return tuple(concurrently(self.store.spark, lambda: materialize(blocks), self.totals))
+
+    def _without(self, entries: DataFrame, row_ids: DataFrame) -> DataFrame:
+        return pack(unpack(entries, self.has_positions).join(row_ids, ROW_ID, "left_anti"))
 
     def _write(self, entries: DataFrame, record: IndexRecord) -> IndexRecord:
         fields, seen = len(record.columns), Observation()

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame, SparkSession
 from seekframe.jobs.datasets import (
     ATTRIBUTE_FIELDS,
     BOOLEAN,
-    CONTENT_COLUMNS,
     LONG,
     PASSAGES,
     SHOWN_COLUMNS,
@@ -20,7 +19,6 @@ from seekframe.jobs.workspace import Workspace, once
 from seekframe.operators.ranking import first_per_key
 from seekframe.plans.ingest import ingest_lines, ingest_whole_uploads
 from seekframe.sources.store import Batch
-from seekframe.streaming.feeds import in_batches
 from seekframe.table import Table
 
 
@@ -70,9 +68,10 @@ def append_changes(work: Workspace, table: Table) -> None:
     """Append each accepted change once to a table with ``change_id``, in one commit per batch of the feed."""
 
     def append(changes: DataFrame, batch: Batch) -> None:
-        table.add(first_per_key(changes.select("change_id", *CONTENT_COLUMNS), ["change_id"], ["change_id"]), batch=batch)
+        each_once = first_per_key(changes.drop("arrived_at"), ["change_id"], ["change_id"])
+        table.add_in_batches(each_once, "batch_no", batch.writer)
 
-    work.deliver("passage_changes", in_batches(append, "batch_no"))
+    work.deliver("passage_changes", append)
 
 
 def append_batches(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:

@@ -17,12 +17,11 @@ from seekframe.jobs.writes import merging
 from seekframe.session import concurrently, materialize
 from seekframe.sources.upkeep import DEFAULT_RETENTION
 from seekframe.streaming.feeds import in_batches
-from seekframe.streaming.sinks import append_to
 from seekframe.table import Table
 
 
 def _append_by_load(table: Table, passages: DataFrame) -> None:
-    in_batches(append_to(table, on_bad_vectors="keep"), "load_no")(passages, once("load"))
+    table.add_in_batches(passages, "load_no", "load", on_bad_vectors="keep")
 
 
 def compact_small_files(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seekframe.jobs.workspace import Workspace
@@ -12,10 +14,14 @@ from seekframe.operators.ranking import sort_by
 IS_PUBLISHED = "status = 'published'"
 
 
-def scan_filter_select(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Chosen columns and the row id of one tenant's passages, without its little-read drafts."""
-    scan = Workspace(spark, data_dir).stored_passages().search().select(["title", "id", "view_count"]).with_row_id()
-    return scan.where("tenant = 'velmoqa' AND (status <> 'draft' OR view_count >= 100)").to_df()
+def scan_filter_select(
+    spark: SparkSession,
+    data_dir: str,
+    where: str = "tenant = 'velmoqa' AND (status <> 'draft' OR view_count >= 100)",
+    columns: Sequence[str] = ("title", "id", "view_count"),
+) -> DataFrame:
+    """Chosen columns and the row id of matching passages; by default one tenant's, without its unread drafts."""
+    return Workspace(spark, data_dir).stored_passages().search().where(where).select(columns).with_row_id().to_df()
 
 
 def scan_limit(spark: SparkSession, data_dir: str, limit: int = 100) -> DataFrame:

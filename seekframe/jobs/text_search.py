@@ -15,7 +15,7 @@ from seekframe.operators.block_join import QueryBatch
 from seekframe.operators.bm25 import phrase_search, text_search
 from seekframe.operators.changes import deletions
 from seekframe.operators.edit_log import requested_for_deletion
-from seekframe.operators.postings import ScannedText, term_statistics, vocabularies
+from seekframe.operators.postings import ScannedText, term_statistics, unpack, vocabularies
 
 HIT_COLUMNS = ["request_id", "rank", "row_id", "_score"]
 
@@ -30,7 +30,8 @@ def fts_index_build(
 ) -> DataFrame:
     """Index the bodies with positions, and show the stored postings with each term's document count."""
     index = Workspace(spark, data_dir, database_dir).stored_passages().create_index(IndexSpec.text("body"), replace)
-    postings = index.stored().join(term_statistics(index.stored()), "term")
+    blocks = index.stored().drop("df").join(term_statistics(index.stored()).select("term", "df"), "term")
+    postings = unpack(blocks, with_positions=True, keep=["df"])
     return postings.select("term", "row_id", "tf", "positions", "doc_length", "df")
 
 

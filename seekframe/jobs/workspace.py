@@ -12,6 +12,7 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructField, StructType
 
+from seekframe.columns import require_columns
 from seekframe.database import Database
 from seekframe.indexes.catalog import IndexSpec
 from seekframe.jobs.datasets import PASSAGES, SCHEMAS, TEXT, fields
@@ -99,7 +100,8 @@ class Workspace:
         return checked(sink, PASSAGES, append_to(self.quarantine(source), on_bad_vectors="keep"), required)
 
     def deliver(self, source: str, sink: Sink, required: Sequence[str] = ()) -> None:
-        """Hand a whole input table to the ``guarded`` sink, once."""
+        """Hand a whole input table to the ``guarded`` sink, once. It is refused if it has undeclared columns."""
+        require_columns(self.spark.read.parquet(self.path(source)).columns, SCHEMAS[source].names)
         self.guarded(source, sink, required)(self.read(source), once(source))
 
     def output_path(self, parent: str, name: str) -> str:

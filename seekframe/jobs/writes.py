@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from seekframe.errors import DuplicateKeyError
 from seekframe.jobs.datasets import CONTENT_COLUMNS, LONG, SHOWN_COLUMNS, fields
 from seekframe.jobs.workspace import Workspace, once
 from seekframe.operators.changes import MergeRules, mirror_changes, one_per_key, repeated_keys
 from seekframe.operators.edit_log import edit_changes, split_unknown_edits
+from seekframe.operators.ranking import first_per_key
 from seekframe.session import concurrently
 from seekframe.sources.store import Batch
 from seekframe.streaming.feeds import Sink
@@ -17,6 +19,7 @@ from seekframe.table import Table
 UPSERT = MergeRules(["id"], sequence=["change_id"])
 # The version of a stored table in which it holds the passages as they were given.
 AS_GIVEN = 1
+OUTLIVED = "status = 'expired' OR (updated_at < TIMESTAMP_NTZ '2025-02-01 00:00:00' AND view_count < 10)"
 
 
 def merging(work: Workspace, table: Table, rules: MergeRules = UPSERT) -> Sink:
@@ -77,12 +80,26 @@ def merge_sync_export(spark: SparkSession, data_dir: str, database_dir: str | No
     return _outcomes(table)
 
 
-def merge_key_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ids that a batch of the feed changes more than once, for which a strict merge refuses the batch."""
-    work = Workspace(spark, data_dir)
-    conflicts = repeated_keys(work.read("passage_changes"), ["batch_no", "id"], identity="change_id")
-    stored = work.read("passages").groupBy("id").agg(F.expr("count(*) AS target_rows"))
-    return conflicts.join(stored, "id", "left").selectExpr(*conflicts.columns, "coalesce(target_rows, 0) AS target_rows")
+def merge_delete_missing(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+    """Upsert the change feed and, in the same merge, delete the drafts that it did not touch."""
+    rules = MergeRules(["id"], delete_missing="status = 'draft'", sequence=["change_id"])
+    return _after_merge(Workspace(spark, data_dir, database_dir), rules)
+
+
+def merge_key_conflicts(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+    """The ids that a batch of the feed changes more than once, and a strict merge's refusal of the first such batch."""
+    work = Workspace(spark, data_dir, database_dir)
+    table, changes = work.stored_passages(), work.read("passage_changes")
+    conflicts = repeated_keys(changes, ["batch_no", "id"], identity="change_id")
+    (first_batch,) = conflicts.selectExpr("min(batch_no)").first()
+    if first_batch is not None:
+        batch = first_per_key(changes.where(f"batch_no = {first_batch}"), ["change_id"], ["change_id"])
+        try:
+            table.merge(batch.select(*CONTENT_COLUMNS), MergeRules(["id"]))
+        except DuplicateKeyError as refusal:
+            work.report("refused_merge", {"batch_no": first_batch, "reason": str(refusal), "version": table.version})
+    stored = table.read().groupBy("id").agg(F.expr("count(*) AS holders"))
+    return conflicts.join(stored, "id", "left").selectExpr(*conflicts.columns, "coalesce(holders, 0) AS target_rows")
 
 
 def _after_update(table: Table, *columns: str) -> DataFrame:
@@ -111,12 +128,11 @@ def update_sql_expressions(spark: SparkSession, data_dir: str, database_dir: str
     return _after_update(table, "title", "status", "view_count")
 
 
-def delete_where(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
-    """A retention job: delete passages that have expired, or that are old and unread."""
+def delete_where(spark: SparkSession, data_dir: str, database_dir: str | None = None, where: str = OUTLIVED) -> DataFrame:
+    """A retention job: delete the matching passages, by default those that have expired, or that are old and unread."""
     work = Workspace(spark, data_dir, database_dir)
     table = work.stored_passages()
-    outlived = "status = 'expired' OR (updated_at < TIMESTAMP_NTZ '2025-02-01 00:00:00' AND view_count < 10)"
-    work.report("delete", table.delete(outlived))
+    work.report("delete", table.delete(where))
     return table.read().select("row_id", "id", "status", "view_count", "updated_at")
 
 

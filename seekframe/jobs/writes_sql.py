@@ -21,6 +21,8 @@ MERGE_SYNC_EXPORT = f"""
     WHERE NOT EXISTS (FROM {_ACCEPTED_LINES} a WHERE a.tenant = m.tenant)
        OR EXISTS (FROM tenant_export e WHERE e.tenant = m.tenant AND e.id = m.id)"""
 
+MERGE_DELETE_MISSING = f"{MERGE_UPSERT} WHERE outcome <> 'kept' OR status IS DISTINCT FROM 'draft'"
+
 MERGE_KEY_CONFLICTS = """
     SELECT batch_no, id, count(DISTINCT change_id) AS source_rows,
            min(change_id) AS first_change_id, max(change_id) AS last_change_id, count(DISTINCT row_id) AS target_rows

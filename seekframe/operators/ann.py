@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 
 from seekframe.columns import DISTANCE, RANK, ROW_ID, quoted
 from seekframe.functions.vectors import distance
-from seekframe.operators.block_join import COST, QueryBatch, best_matches
+from seekframe.operators.block_join import QueryBatch, best_matches
+from seekframe.operators.block_search import COST
 from seekframe.operators.knn import VectorScorer, VectorSpace
 from seekframe.operators.lookup import WantedValues
 from seekframe.operators.quantizer import MAX_PARTITIONS, PARTITION, CodeScorer, Quantizer
@@ -92,9 +93,14 @@ def related_rows(rows: DataFrame, space: VectorSpace, limit: int = 10, probes: i
     in one list, so a crowd of copies costs no more than a single vector. The number of partitions
     grows with the table.
     """
-    vectors = rows.where(space.usable()).select(ROW_ID, quoted(space.column))
-    contenders = materialize(top_k(vectors, [space.column], [ROW_ID], limit + 1))
-    leaders = contenders.where(f"{RANK} = 1").selectExpr(f"{ROW_ID} AS _leader", quoted(space.column))
+    column = quoted(space.column)
+    # Two hashes make a fingerprint of 128 bits, which is far cheaper to sort and join on than the vector.
+    vectors = rows.where(space.usable()).selectExpr(
+        ROW_ID, column, f"xxhash64(1, {column}) AS _print_1", f"xxhash64(2, {column}) AS _print_2"
+    )
+    fingerprint = ["_print_1", "_print_2"]
+    contenders = materialize(top_k(vectors, fingerprint, [ROW_ID], limit + 1))
+    leaders = contenders.where(f"{RANK} = 1").selectExpr(f"{ROW_ID} AS _leader", column, *fingerprint)
 
     quantizer = Quantizer.train(contenders, space, MAX_PARTITIONS)
     entries = contenders.drop(RANK).withColumn(PARTITION, quantizer.encode(space.column)[PARTITION])
@@ -104,7 +110,7 @@ def related_rows(rows: DataFrame, space: VectorSpace, limit: int = 10, probes: i
     lists = hits.groupBy("_leader").agg(F.expr(f"sort_array(collect_list(struct({DISTANCE}, {ROW_ID}))) AS near"))
     others = f"slice(filter(near, other -> other.{ROW_ID} <> {ROW_ID}), 1, {limit})"
     return (
-        vectors.join(leaders, space.column)
+        vectors.join(leaders, fingerprint)
         .join(lists, "_leader")
         .selectExpr(ROW_ID, f"posexplode({others}) AS (place, other)")
         .selectExpr(ROW_ID, f"place + 1 AS {RANK}", f"other.{ROW_ID} AS {NEIGHBOR}", f"other.{DISTANCE}")

@@ -11,11 +11,9 @@ rows leave the task. Blocks meet in one of two ways:
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
-from typing import Protocol
 
-import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, GroupedData
@@ -24,12 +22,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from seekframe.columns import RANK, ROW_ID, quoted
-from seekframe.functions.arrays import place_in_run
+from seekframe.operators.block_search import COST, LIMIT, NO_LIMIT, BlockSearch, Condition, Scorer
 from seekframe.operators.ranking import top_k
 from seekframe.session import spread
 
-COST = "_cost"
-LIMIT = "_limit"
 DEFAULT_LIMIT = 10
 
 MAX_BROADCAST_QUERIES = 16_384
@@ -41,38 +37,8 @@ CELL_ROWS = 16_384
 CELL_QUERIES = 4096
 # Groups are hashed onto this many grids, which bounds the broadcast table of grid sizes.
 MAX_GRIDS = 1 << 20
-
-TILE_QUERIES = 128
-_TRIM_AFTER_HITS = 100_000
-
-
-class ReadsPairs(Protocol):
-    """Something that looks at pairs, and names the columns it needs from each side."""
-
-    def row_inputs(self) -> dict[str, Column]:
-        """Columns to compute from the rows, by the name under which they arrive."""
-
-    def query_inputs(self) -> dict[str, Column]:
-        """Columns to compute from the queries, by the name under which they arrive."""
-
-
-class Condition(ReadsPairs, Protocol):
-    """Decides which rows a query may return. It acts before the limit."""
-
-    def admits(self, queries: pa.RecordBatch, rows: pa.RecordBatch) -> np.ndarray:
-        """A boolean matrix of queries by rows."""
-
-
-class Scorer(ReadsPairs, Protocol):
-    """Prices pairs: lower is better, and infinity is no match."""
-
-    def estimate(self, queries: pa.RecordBatch, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray | float]:
-        """A matrix of costs, queries by rows, and for each query the most that they may be off."""
-
-    def settle(
-        self, queries: pa.RecordBatch, rows: pa.RecordBatch, pairs: tuple[np.ndarray, np.ndarray], costs: np.ndarray
-    ) -> np.ndarray:
-        """The exact costs of a few ``pairs`` of query and row numbers, given their estimated ``costs``."""
+# Cells are few and costly. With several partitions per core, two of them seldom share a task.
+GRID_PARTITIONS_PER_CORE = 4
 
 
 @dataclass(frozen=True)
@@ -109,7 +75,7 @@ class QueryBatch:
         """The number of hits that each query wants."""
         if isinstance(self.limit, str):
             return F.expr(f"CAST(if({quoted(self.limit)} > 0, {quoted(self.limit)}, {DEFAULT_LIMIT}) AS BIGINT)")
-        return F.expr(f"{np.iinfo(np.int64).max if self.limit is None else self.limit}L")
+        return F.expr(f"{NO_LIMIT if self.limit is None else self.limit}L")
 
     def largest_limit(self) -> int:
         """The most hits that any query wants."""
@@ -146,17 +112,16 @@ def best_matches(
     returned = list(dict.fromkeys([*tie_break, *carry]))
     shared = [queries.within] if queries.within else []
     readers = [scorer, *queries.conditions]
-    row_side = _project(rows, [*returned, *shared], [each.row_inputs() for each in readers])
-    query_side = _project(
-        queries.frame, [*queries.keys, *shared], [{LIMIT: queries.limits()}, *(each.query_inputs() for each in readers)]
-    )
     asked = [*queries.keys, LIMIT]
+    row_side = _project(rows, returned, shared, *(each.row_columns for each in readers))
+    limited = queries.frame.withColumn(LIMIT, queries.limits())
+    query_side = _project(limited, asked, shared, *(each.query_columns for each in readers))
     schema = StructType(
         [StructField(name, query_side.schema[name].dataType) for name in asked]
         + [StructField(name, row_side.schema[name].dataType) for name in returned]
         + [StructField(COST, DoubleType())]
     )
-    search = _BlockSearch(scorer, queries.conditions, queries.within, asked, returned, tie_break)
+    search = BlockSearch(scorer, queries.conditions, queries.within, asked, returned, tie_break)
 
     small = None if queries.large else _collect_if_small(query_side)
     if small is None:
@@ -170,9 +135,8 @@ def best_matches(
     return top_k(hits, queries.keys, [COST, *tie_break], largest).where(f"{RANK} <= {LIMIT}").drop(LIMIT)
 
 
-def _project(frame: DataFrame, names: Sequence[str], computed: Iterable[dict[str, Column]]) -> DataFrame:
-    extra = {name: column for inputs in computed for name, column in inputs.items() if name not in names}
-    return frame.select(*map(quoted, dict.fromkeys(names)), *(column.alias(name) for name, column in extra.items()))
+def _project(frame: DataFrame, *name_lists: Sequence[str]) -> DataFrame:
+    return frame.selectExpr(*dict.fromkeys(quoted(name) for names in name_lists for name in names))
 
 
 def _collect_if_small(queries: DataFrame) -> pa.Table | None:
@@ -181,13 +145,13 @@ def _collect_if_small(queries: DataFrame) -> pa.Table | None:
     return head if len(head) <= MAX_BROADCAST_QUERIES and head.nbytes <= MAX_BROADCAST_BYTES else None
 
 
-def _search_in_place(rows: DataFrame, queries: pa.Table, search: _BlockSearch, schema: StructType) -> DataFrame:
+def _search_in_place(rows: DataFrame, queries: pa.Table, search: BlockSearch, schema: StructType) -> DataFrame:
     shipped = rows.sparkSession.sparkContext.broadcast(queries)
     scanned = rows if len(queries) else rows.limit(0)
     return scanned.mapInArrow(lambda batches: search.run(shipped.value, batches), schema)
 
 
-def _search_grid(rows: DataFrame, queries: DataFrame, search: _BlockSearch, schema: StructType) -> DataFrame:
+def _search_grid(rows: DataFrame, queries: DataFrame, search: BlockSearch, schema: StructType) -> DataFrame:
     within = search.within
     if within:
         if isinstance(queries.schema[within].dataType, ArrayType):
@@ -226,103 +190,7 @@ def _search_grid(rows: DataFrame, queries: DataFrame, search: _BlockSearch, sche
 def _placed(side: DataFrame, y: str, x: str) -> GroupedData:
     """One side grouped by cell. Its columns are renewed, since both sides may stem from one DataFrame."""
     placed = side.selectExpr("* EXCEPT (_height, _width)", f"{y} AS _y", f"{x} AS _x")
-    return placed.toDF(*placed.columns).groupBy("_grid", "_y", "_x")
-
-
-@dataclass(frozen=True)
-class _BlockSearch:
-    """The work of one task: a bounded set of queries against a stream of row batches."""
-
-    scorer: Scorer
-    conditions: Sequence[Condition]
-    within: str | None
-    query_columns: Sequence[str]
-    row_columns: Sequence[str]
-    tie_break: Sequence[str]
-
-    def run(self, query_table: pa.Table, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """Each query's best rows among ``batches``."""
-        if not len(query_table):
-            return
-        queries = query_table.combine_chunks().to_batches()[0]
-        best = _BestSoFar(queries[LIMIT].to_numpy(), self.tie_break)
-        for numbers, rows in self._tiles(queries, batches):
-            best.add(self._contenders(queries.take(numbers), numbers, rows, best))
-            if best.is_unlimited:
-                yield from self._describe(queries, best.drain())
-        yield from self._describe(queries, best.drain())
-
-    def _tiles(
-        self, queries: pa.RecordBatch, batches: Iterable[pa.RecordBatch]
-    ) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
-        """Query numbers with the rows of the same group, which come in tie-break order."""
-        wanted, numbers = self._groups_of(queries), np.arange(len(queries))
-        if pa.types.is_list(wanted.type):
-            wanted, numbers = wanted.flatten(), pc.list_parent_indices(wanted).to_numpy()
-        askers = pa.table({"group": wanted, "number": numbers}).drop_null()
-        askers = askers.group_by("group", use_threads=False).aggregate([("number", "list")])
-        for batch in batches:
-            group_numbers = pc.index_in(self._groups_of(batch), value_set=askers["group"])
-            rows = batch.append_column("_group", group_numbers).filter(group_numbers.is_valid())
-            rows = rows.sort_by([(name, "ascending") for name in ("_group", *self.tie_break)])
-            for group, start, size in zip(*np.unique(rows["_group"], return_index=True, return_counts=True)):
-                members = askers["number_list"][group].values.to_numpy()
-                for first in range(0, len(members), TILE_QUERIES):
-                    yield members[first : first + TILE_QUERIES], rows.slice(start, size)
-
-    def _groups_of(self, side: pa.RecordBatch) -> pa.Array:
-        return side[self.within] if self.within else pa.repeat(0, len(side))
-
-    def _contenders(
-        self, queries: pa.RecordBatch, numbers: np.ndarray, rows: pa.RecordBatch, best: _BestSoFar
-    ) -> pa.RecordBatch:
-        """The pairs of one tile that may belong to a query's best, with their exact costs."""
-        costs, slack = self.scorer.estimate(queries, rows)
-        if self.conditions:
-            admitted = np.logical_and.reduce([condition.admits(queries, rows) for condition in self.conditions])
-            costs = np.where(admitted, costs, np.inf)
-        limits, bars = best.limits[numbers], best.cutoffs[numbers]
-        last = limits.max() - 1
-        if last < len(rows):
-            bars = np.minimum(bars, np.partition(costs, last, axis=1)[:, last] + slack)
-        query, row = np.nonzero(costs <= np.minimum(bars + slack, np.finfo(np.float64).max)[:, None])
-        exact = self.scorer.settle(queries, rows, (query, row), costs[query, row])
-        # Of many copies that tie, only the first few in tie-break order can win.
-        early = place_in_run(query, exact) < limits[query]
-        hits = rows.select(self.row_columns).take(row[early])
-        return hits.append_column(COST, pa.array(exact[early])).append_column("_query", pa.array(numbers[query[early]]))
-
-    def _describe(self, queries: pa.RecordBatch, found: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for hits in found:
-            asked, hit = queries.select(self.query_columns).take(hits["_query"]), hits.drop_columns("_query")
-            yield pa.RecordBatch.from_arrays(asked.columns + hit.columns, asked.schema.names + hit.schema.names)
-
-
-class _BestSoFar:
-    """Each query's best hits within one task, and the cost that a newcomer has to match."""
-
-    def __init__(self, limits: np.ndarray, tie_break: Sequence[str]):
-        self.limits = limits
-        self.cutoffs = np.full(len(limits), np.inf)
-        self.is_unlimited = limits.min() == np.iinfo(np.int64).max
-        self._order = [(name, "ascending") for name in ("_query", COST, *tie_break)]
-        self._hits: list[pa.RecordBatch] = []
-        self._room = _TRIM_AFTER_HITS
-
-    def add(self, hits: pa.RecordBatch) -> None:
-        """Take in more contenders, and drop the losers whenever enough have gathered."""
-        self._hits.append(hits)
-        self._room -= len(hits) + TILE_QUERIES
-        if self._room <= 0:
-            self._hits = self.drain()
-            self._room = max(_TRIM_AFTER_HITS, sum(map(len, self._hits)))
-
-    def drain(self) -> list[pa.RecordBatch]:
-        """Hand out the winners and forget them."""
-        if not self._hits:
-            return []
-        hits, self._hits = pa.Table.from_batches(self._hits).sort_by(self._order), []
-        query = hits["_query"].to_numpy()
-        places_left = self.limits[query] - place_in_run(query)
-        self.cutoffs[query[places_left == 1]] = hits[COST].to_numpy()[places_left == 1]
-        return hits.filter(places_left > 0).to_batches()
+    spark, cell = side.sparkSession, ["_grid", "_y", "_x"]
+    for_cores = GRID_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), for_cores)
+    return placed.toDF(*placed.columns).repartition(partitions, *cell).groupBy(*cell)

@@ -11,11 +11,11 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seekframe.columns import RANK, ROW_ID, SCORE, quoted
+from seekframe.columns import RANK, ROW_ID, SCORE
 from seekframe.functions.text import inverse_document_frequency, term_weight, tokenize
-from seekframe.operators.block_join import COST, LIMIT, QueryBatch, best_matches
-from seekframe.operators.lookup import WantedValues
-from seekframe.operators.postings import TextSource, term_statistics
+from seekframe.operators.block_join import QueryBatch, best_matches
+from seekframe.operators.block_search import COST, LIMIT, Pairs
+from seekframe.operators.postings import TextSource, term_statistics, unpack
 from seekframe.operators.ranking import top_k
 
 # Scores are cut to this precision before ranking, so that the order of a sum cannot break a tie.
@@ -107,44 +107,51 @@ def _weigh(source: TextSource, terms: DataFrame, with_positions: bool = False) -
     The idf travels with the queries. Postings are therefore shuffled by document only, never by
     term, and a term that most documents hold makes no hot partition.
     """
-    postings, totals = source.postings_for(WantedValues(terms), with_positions)
+    blocks, totals = source.blocks_for(terms, with_positions)
     documents = f"array({', '.join(f'{count}L' for count in totals.documents)})[field]"
     mean_length = f"array({', '.join(f'{mean!r}D' for mean in totals.mean_lengths)})[field]"
-    weighted = postings.repartition(ROW_ID).withColumn("weight", term_weight("tf", "doc_length", mean_length))
-    rarity = term_statistics(postings).select("field", "term", inverse_document_frequency("df", documents).alias("idf"))
-    return weighted, rarity
+    postings = unpack(blocks, with_positions).repartition(ROW_ID)
+    rarity = term_statistics(blocks).select("field", "term", inverse_document_frequency("df", documents).alias("idf"))
+    return postings.withColumn("weight", term_weight("tf", "doc_length", mean_length)), rarity
 
 
-@dataclass(frozen=True)
 class _SharedFeatures:
     """Prices a pair by the negated sum, over the features that both have, of the product of their weights."""
 
-    column: str = "_features"
-
-    def row_inputs(self) -> dict[str, Column]:
-        return {self.column: F.expr(quoted(self.column))}
-
-    def query_inputs(self) -> dict[str, Column]:
-        return self.row_inputs()
-
-    def estimate(self, queries: pa.RecordBatch, rows: pa.RecordBatch) -> tuple[np.ndarray, float]:
-        asked, held = queries[self.column].flatten(), rows[self.column].flatten()
-        wanted = asked.field("name").dictionary_encode()
-        feature = pc.index_in(held.field("name"), value_set=wanted.dictionary).fill_null(-1)
-        order = pc.sort_indices(feature).to_numpy()
-        bounds = np.searchsorted(feature.to_numpy()[order], np.arange(len(wanted.dictionary) + 1))
-        holders = pc.list_parent_indices(rows[self.column]).to_numpy()[order]
-        weights = held.field("weight").to_numpy()[order]
-
-        costs = np.zeros((len(queries), len(rows)))
-        askers = pc.list_parent_indices(queries[self.column]).to_numpy()
-        for query, number, weight in zip(askers, wanted.indices.to_numpy(), asked.field("weight").to_numpy()):
-            span = slice(bounds[number], bounds[number + 1])
-            costs[query][holders[span]] -= weight * weights[span]
-        costs[costs == 0] = np.inf
-        return costs, 10.0**-SCORE_DECIMALS
-
-    def settle(
-        self, queries: pa.RecordBatch, rows: pa.RecordBatch, pairs: tuple[np.ndarray, np.ndarray], costs: np.ndarray
-    ) -> np.ndarray:
+    row_columns = query_columns = ("_features",)
+
+    def prepare(self, rows: pa.RecordBatch) -> _FeatureBlock:
+        held = rows["_features"].flatten()
+        coded = held.field("name").dictionary_encode()
+        by_feature = pc.sort_indices(coded.indices).to_numpy()
+        return _FeatureBlock(
+            names=coded.dictionary,
+            bounds=np.append(0, np.cumsum(np.bincount(coded.indices))).tolist(),
+            holders=pc.list_parent_indices(rows["_features"]).to_numpy()[by_feature],
+            weights=held.field("weight").to_numpy()[by_feature],
+            rows=len(rows),
+        )
+
+
+@dataclass(frozen=True)
+class _FeatureBlock:
+    """A block's rows by feature: the ``holders`` and ``weights`` of the n-th name lie between two ``bounds``."""
+
+    names: pa.Array
+    bounds: list[int]
+    holders: np.ndarray
+    weights: np.ndarray
+    rows: int
+
+    def estimate(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        asked = queries["_features"].flatten()
+        known = pc.index_in(asked.field("name"), value_set=self.names)
+        columns = pc.list_parent_indices(queries["_features"]), known, asked.field("weight")
+        costs = np.zeros((len(queries), self.rows))
+        for query, number, weight in zip(*(column.filter(known.is_valid()).to_numpy().tolist() for column in columns)):
+            span = slice(self.bounds[number], self.bounds[number + 1])
+            np.subtract.at(costs[query], self.holders[span], weight * self.weights[span])
+        return np.where(costs < 0, costs, np.inf), np.full(len(queries), 10.0**-SCORE_DECIMALS)
+
+    def settle(self, queries: pa.RecordBatch, pairs: Pairs, costs: np.ndarray) -> np.ndarray:
         return np.round(costs, SCORE_DECIMALS)

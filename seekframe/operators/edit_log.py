@@ -67,22 +67,28 @@ def summarize_edits(edits: DataFrame) -> DataFrame:
         "id", "edit_id AS node", f"struct(array_compact(array(only_status)) AS tested, {effects} AS effects) AS summary"
     )
 
-    # A null status stands for all that are not tested. The inner list binds a name to the looked-up effect.
-    step = f"transform(array({_effect_on('child', 'so_far.status')}), next -> {_chained('so_far', 'next')})[0]"
-    folded = f"""transform(concat(array(NULL), tested),
-                           start -> aggregate(children, {_effect(status="start")}, (so_far, child) -> {step}))"""
     least, greatest = edits.selectExpr("coalesce(min(edit_id), 0)", "coalesce(max(edit_id), 0)").first()
-    differing_bits = ((least ^ greatest) % 2**64).bit_length()
-    for _ in range(0, max(differing_bits, 1), FAN_IN_BITS):
-        nodes = (
-            nodes.groupBy("id", F.expr(f"shiftrightunsigned(node, {FAN_IN_BITS}) AS parent"))
-            .agg(F.expr("sort_array(collect_set(struct(node, summary))).summary AS children"))
-            .selectExpr("*", "array_distinct(flatten(children.tested)) AS tested")
-            .selectExpr(
-                "id", "parent AS node", f"if(size(children) = 1, children[0], struct(tested, {folded} AS effects)) AS summary"
-            )
-        )
-    return nodes.drop("node")
+    while greatest - least >= 2**FAN_IN_BITS:
+        nodes = _fold(nodes, parent=f"shiftright(node, {FAN_IN_BITS})")
+        least, greatest = least >> FAN_IN_BITS, greatest >> FAN_IN_BITS
+    return _fold(nodes, parent="0L").drop("node")
+
+
+def _fold(nodes: DataFrame, parent: str) -> DataFrame:
+    """Compose, in order, the summaries of each id's nodes that have the same ``parent``."""
+    # The list of one element only serves to give the looked-up effect a name.
+    step = f"transform(array({_effect_on('child', 'so_far.status')}), next -> {_chained('so_far', 'next')})[0]"
+    # A null status stands for all that are not tested.
+    effects = f"""transform(concat(array(NULL), tested),
+                            start -> aggregate(children, {_effect(status="start")}, (so_far, child) -> {step}))"""
+    summary = f"if(size(children) = 1, children[0], struct(tested, {effects} AS effects))"
+    return (
+        nodes.selectExpr("*", f"{parent} AS parent")
+        .groupBy("id", "parent")
+        .agg(F.expr("sort_array(collect_set(struct(node, summary))).summary AS children"))
+        .selectExpr("*", "array_distinct(flatten(children.tested)) AS tested")
+        .selectExpr("id", "parent AS node", f"{summary} AS summary")
+    )
 
 
 def edit_changes(rows: DataFrame, edits: DataFrame) -> DataFrame:

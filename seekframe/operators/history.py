@@ -7,10 +7,10 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seekframe.columns import ROW_ID, quoted
+from seekframe.columns import ROW_ID
 from seekframe.operators.ranking import first_per_key, has_hot_group, with_next
 
 VALID_FROM = "valid_from"
@@ -47,13 +47,12 @@ class ValidAt:
 
     time: str
 
-    def row_inputs(self) -> dict[str, Column]:
-        """Both ends of the period."""
-        return {VALID_FROM: F.expr(VALID_FROM), VALID_TO: F.expr(VALID_TO)}
+    row_columns = (VALID_FROM, VALID_TO)
 
-    def query_inputs(self) -> dict[str, Column]:
+    @property
+    def query_columns(self) -> list[str]:
         """The query's time."""
-        return {self.time: F.expr(quoted(self.time))}
+        return [self.time]
 
     def admits(self, queries: pa.RecordBatch, rows: pa.RecordBatch) -> np.ndarray:
         """The verdicts as a matrix of queries by rows."""

@@ -12,16 +12,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seekframe.columns import DISTANCE, ROW_ID, quoted
-from seekframe.functions.arrays import as_binary, as_byte_matrix, as_matrix, run_starts
+from seekframe.functions.arrays import as_matrix
 from seekframe.functions.filters import Compare, all_hold
 from seekframe.functions.vectors import Metric, is_usable, resolve_metric
-from seekframe.operators.block_join import COST, QueryBatch, Scorer, best_matches
-
-Pairs = tuple[np.ndarray, np.ndarray]
-
-# Far above the relative error of a matrix product in double precision.
-_RELATIVE_SLACK = 1e-11
-_PAIRS_AT_ONCE = 2048
+from seekframe.operators.block_join import QueryBatch, best_matches
+from seekframe.operators.block_search import COST, Pairs, PricedBlock
+from seekframe.operators.distances import CodeBlock, VectorBlock
 
 
 @dataclass(frozen=True)
@@ -59,8 +55,8 @@ def nearest_neighbours(
 
     Rows and queries without a usable vector take no part. Filters act before the limit.
     """
-    scorer = HammingScorer(space, queries.vector) if space.metric == "hamming" else VectorScorer(space, queries.vector)
-    hits = best_matches(rows.where(space.usable()), queries.where(space.usable(queries.vector)), scorer, tie_break, carry)
+    usable_rows, usable_queries = rows.where(space.usable()), queries.where(space.usable(queries.vector))
+    hits = best_matches(usable_rows, usable_queries, VectorScorer(space, queries.vector), tie_break, carry)
     return hits.withColumnRenamed(COST, DISTANCE)
 
 
@@ -71,10 +67,10 @@ def nearest_by_own_metric(
 
     The spaces must be over the same column of numbers.
     """
-    scorers = {space.metric: VectorScorer(space, queries.vector) for space in spaces}
+    scorer = _MetricPerQuery(spaces, queries.vector, metric_column)
     answerable = F.coalesce(*(F.when(F.col(metric_column) == s.metric, s.usable(queries.vector)) for s in spaces))
     usable_rows = rows.where(is_usable(spaces[0].column, spaces[0].dimension))
-    hits = best_matches(usable_rows, queries.where(answerable), _ScorerPerQuery(metric_column, scorers))
+    hits = best_matches(usable_rows, queries.where(answerable), scorer)
     return hits.withColumnRenamed(COST, DISTANCE)
 
 
@@ -85,133 +81,75 @@ def post_filter(hits: DataFrame, queries: QueryBatch, filters: Sequence[Compare]
     return hits.alias("hit").join(queries.frame.alias("query"), [*same_query, passes], "left_semi")
 
 
-def _estimate_distances(queries: np.ndarray, rows: np.ndarray, metric: Metric) -> tuple[np.ndarray, np.ndarray]:
-    """All distances from one matrix product, and a bound on their error for each query."""
-    query_squares, row_squares = np.einsum("ij,ij->i", queries, queries), np.einsum("ij,ij->i", rows, rows)
-    slack = _RELATIVE_SLACK * (query_squares + row_squares.max(initial=0))
-    if metric == "l2":
-        distances = (-2 * queries) @ rows.T
-        distances += row_squares
-        distances += query_squares[:, None]
-        return distances, slack
-    if metric == "dot":
-        return 1 - queries @ rows.T, slack + _RELATIVE_SLACK
-    distances = (queries / -np.sqrt(query_squares)[:, None]) @ rows.T
-    distances /= np.sqrt(np.where(row_squares > 0, row_squares, 1))
-    distances += np.where(row_squares > 0, 1, np.inf)
-    return distances, np.full(len(queries), _RELATIVE_SLACK)
-
-
-def _exact_distances(queries: np.ndarray, rows: np.ndarray, pairs: Pairs, metric: Metric) -> np.ndarray:
-    """Distances of single pairs, summed element by element.
-
-    Unlike a matrix product, this gives a pair the same bits in any block and in the column
-    expression, so equal vectors tie exactly. A run of copies is measured once.
-    """
-    query, row = pairs
-    has_crowds = len(row) > len(rows)
-    first = run_starts(query, as_binary(rows).dictionary_encode().indices.to_numpy()[row] if has_crowds else row)
-    query, row = query[first], row[first]
-
-    def total(terms: np.ndarray) -> np.ndarray:
-        return np.cumsum(terms, axis=1)[:, -1]
-
-    distances = np.empty(len(query))
-    for start in range(0, len(query), _PAIRS_AT_ONCE):
-        part = slice(start, start + _PAIRS_AT_ONCE)
-        a, b = queries[query[part]], rows[row[part]]
-        if metric == "l2":
-            distances[part] = total(np.square(a - b))
-        elif metric == "dot":
-            distances[part] = 1 - total(a * b)
-        else:
-            distances[part] = 1 - total(a * b) / (np.sqrt(total(a * a)) * np.sqrt(total(b * b)))
-    return distances[np.cumsum(first) - 1]
-
-
 @dataclass(frozen=True)
 class VectorScorer:
-    """Prices pairs by the distance between their vectors."""
+    """Prices pairs by the distance between the row's vector and the one in ``query_column``."""
 
     space: VectorSpace
     query_column: str
 
-    def row_inputs(self) -> dict[str, Column]:
+    @property
+    def row_columns(self) -> list[str]:
         """The searched vector."""
-        return {self.space.column: F.expr(quoted(self.space.column))}
+        return [self.space.column]
 
-    def query_inputs(self) -> dict[str, Column]:
+    @property
+    def query_columns(self) -> list[str]:
         """The query vector."""
-        return {self.query_column: F.expr(quoted(self.query_column))}
+        return [self.query_column]
 
-    def row_vectors(self, rows: pa.RecordBatch) -> np.ndarray:
-        """The rows' vectors as a matrix."""
-        return as_matrix(rows[self.space.column], self.space.dimension)
+    def prepare(self, rows: pa.RecordBatch) -> PricedBlock:
+        """The rows' vectors, which must all be usable."""
+        space, held = self.space, rows[self.space.column]
+        if space.metric == "hamming":
+            return CodeBlock(held, self.query_column, space.dimension)
+        return VectorBlock(as_matrix(held, space.dimension), self.query_column, space.metric, space.decimals)
 
-    def estimate(self, queries: pa.RecordBatch, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray | float]:
-        """All distances, nearly exact."""
-        query_vectors = as_matrix(queries[self.query_column], self.space.dimension)
-        distances, slack = _estimate_distances(query_vectors, self.row_vectors(rows), self.space.metric)
-        return distances, slack if self.space.decimals is None else slack + 10.0**-self.space.decimals
-
-    def settle(self, queries: pa.RecordBatch, rows: pa.RecordBatch, pairs: Pairs, costs: np.ndarray) -> np.ndarray:
-        """The exact distances of ``pairs``."""
-        query_vectors = as_matrix(queries[self.query_column], self.space.dimension)
-        distances = _exact_distances(query_vectors, self.row_vectors(rows), pairs, self.space.metric)
-        # Adding zero turns a negative zero into a plain one.
-        return distances if self.space.decimals is None else np.round(distances, self.space.decimals) + 0.0
 
+@dataclass(frozen=True)
+class _MetricPerQuery:
+    """Prices each query in the space whose metric its ``choice`` column names."""
 
-class HammingScorer(VectorScorer):
-    """Prices pairs by the number of bits in which their binary codes differ."""
+    spaces: Sequence[VectorSpace]
+    query_column: str
+    choice: str
 
-    def estimate(self, queries: pa.RecordBatch, rows: pa.RecordBatch) -> tuple[np.ndarray, float]:
-        """All distances, counted 64 bits at a time."""
-        distances = np.zeros((len(queries), len(rows)))
-        for asked, held in zip(self._words(queries[self.query_column]), self._words(rows[self.space.column])):
-            distances += np.bitwise_count(asked[:, None] ^ held)
-        return distances, 0.0
+    @property
+    def row_columns(self) -> list[str]:
+        return [space.column for space in self.spaces]
 
-    def settle(self, queries: pa.RecordBatch, rows: pa.RecordBatch, pairs: Pairs, costs: np.ndarray) -> np.ndarray:
-        """The estimates are exact."""
-        return costs
+    @property
+    def query_columns(self) -> list[str]:
+        return [self.query_column, self.choice]
 
-    def _words(self, codes: pa.Array) -> np.ndarray:
-        width = self.space.dimension
-        return np.pad(as_byte_matrix(codes, width), ((0, 0), (0, -width % 8))).view(np.uint64).T.copy()
+    def prepare(self, rows: pa.RecordBatch) -> PricedBlock:
+        blocks = {space.metric: VectorScorer(space, self.query_column).prepare(rows) for space in self.spaces}
+        return _ChosenBlock(self.choice, blocks, len(rows))
 
 
 @dataclass(frozen=True)
-class _ScorerPerQuery:
-    """Hands each query to the scorer that its ``choice`` column names."""
-
+class _ChosenBlock:
     choice: str
-    scorers: Mapping[str, Scorer]
-
-    def row_inputs(self) -> dict[str, Column]:
-        return {name: column for scorer in self.scorers.values() for name, column in scorer.row_inputs().items()}
-
-    def query_inputs(self) -> dict[str, Column]:
-        inputs = {name: column for scorer in self.scorers.values() for name, column in scorer.query_inputs().items()}
-        return inputs | {self.choice: F.expr(quoted(self.choice))}
+    blocks: Mapping[str, PricedBlock]
+    rows: int
 
-    def estimate(self, queries: pa.RecordBatch, rows: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        costs, slack = np.empty((len(queries), len(rows))), np.empty(len(queries))
-        for scorer, chosen in self._split(queries):
-            costs[chosen], slack[chosen] = scorer.estimate(queries.filter(chosen), rows)
-        return costs, slack
+    def estimate(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+        costs, error = np.empty((len(queries), self.rows)), np.empty(len(queries))
+        for block, chosen in self._split(queries):
+            costs[chosen], error[chosen] = block.estimate(queries.filter(chosen))
+        return costs, error
 
-    def settle(self, queries: pa.RecordBatch, rows: pa.RecordBatch, pairs: Pairs, costs: np.ndarray) -> np.ndarray:
+    def settle(self, queries: pa.RecordBatch, pairs: Pairs, costs: np.ndarray) -> np.ndarray:
         query, row = pairs
         exact = np.empty(len(costs))
-        for scorer, chosen in self._split(queries):
+        for block, chosen in self._split(queries):
             own = chosen[query]
-            exact[own] = scorer.settle(queries, rows, (query[own], row[own]), costs[own])
+            exact[own] = block.settle(queries, (query[own], row[own]), costs[own])
         return exact
 
-    def _split(self, queries: pa.RecordBatch) -> Iterator[tuple[Scorer, np.ndarray]]:
-        for name, scorer in self.scorers.items():
-            yield scorer, pc.equal(queries[self.choice], name).to_numpy(zero_copy_only=False)
+    def _split(self, queries: pa.RecordBatch) -> Iterator[tuple[PricedBlock, np.ndarray]]:
+        for name, block in self.blocks.items():
+            yield block, pc.equal(queries[self.choice], name).to_numpy(zero_copy_only=False)
 
 
 @dataclass(frozen=True)
@@ -227,25 +165,41 @@ class WithinDistance:
     low: str = "min_distance"
     high: str = "max_distance"
 
-    def row_inputs(self) -> dict[str, Column]:
-        """The searched vector, and whether it is usable."""
-        return {self.space.column: F.expr(quoted(self.space.column)), "_measurable": self.space.usable()}
+    @property
+    def row_columns(self) -> list[str]:
+        """The searched vector."""
+        return [self.space.column]
 
-    def query_inputs(self) -> dict[str, Column]:
+    @property
+    def query_columns(self) -> list[str]:
         """The query vector and both bounds."""
-        return {name: F.expr(quoted(name)) for name in (self.query_column, self.low, self.high)}
+        return [self.query_column, self.low, self.high]
 
     def admits(self, queries: pa.RecordBatch, rows: pa.RecordBatch) -> np.ndarray:
         """The verdicts as a matrix of queries by rows. Pairs close to a bound are measured exactly."""
-        low, high = (queries[name].to_numpy(zero_copy_only=False)[:, None] for name in (self.low, self.high))
-        measurable = rows["_measurable"].to_numpy(zero_copy_only=False)
-        measured = rows.select([self.space.column]).filter(measurable)
-        scorer = (HammingScorer if self.space.metric == "hamming" else VectorScorer)(self.space, self.query_column)
-        distances, slack = scorer.estimate(queries, measured)
-        margin = np.reshape(slack, (-1, 1))
-        close = np.nonzero((abs(distances - low) <= margin) | (abs(distances - high) <= margin))
-        distances[close] = scorer.settle(queries, measured, close, distances[close])
-
-        verdicts = np.repeat(np.isnan(low) & np.isnan(high), len(rows), axis=1)
-        verdicts[:, measurable] = ~((distances < low) | (distances >= high))
+        low, high = (queries[name].to_numpy(zero_copy_only=False) for name in (self.low, self.high))
+        measurable = _usable_in_batch(rows[self.space.column], self.space)
+        block = VectorScorer(self.space, self.query_column).prepare(rows.select(self.row_columns).filter(measurable))
+        distances, error = block.estimate(queries)
+
+        def outside(margin: np.ndarray) -> np.ndarray:
+            return (distances < (low - margin)[:, None]) | (distances >= (high + margin)[:, None])
+
+        refused = outside(error)
+        query, row = unsure = np.nonzero(outside(-error) & ~refused)
+        exact = block.settle(queries, (query, row), distances[unsure])
+        refused[unsure] = (exact < low[query]) | (exact >= high[query])
+
+        verdicts = np.repeat((np.isnan(low) & np.isnan(high))[:, None], len(rows), axis=1)
+        verdicts[:, measurable] = ~refused
         return verdicts
+
+
+def _usable_in_batch(vectors: pa.Array, space: VectorSpace) -> np.ndarray:
+    """``VectorSpace.usable`` for vectors that are already in a task."""
+    lengths = pc.binary_length(vectors) if space.metric == "hamming" else pc.list_value_length(vectors)
+    usable = lengths.fill_null(-1).to_numpy() == space.dimension
+    if space.metric != "hamming":
+        matrix = as_matrix(vectors.filter(usable), space.dimension)
+        usable[np.flatnonzero(usable)] = np.isfinite(matrix).all(axis=1) & (space.metric != "cosine" or matrix.any(axis=1))
+    return usable

@@ -1,16 +1,20 @@
-"""Turning text columns into postings: one row per term and document."""
+"""Turning text columns into posting lists.
+
+Lists come in *blocks*: one row for a term and a bounded batch of documents, with parallel arrays of
+the documents that hold it. A batch is inverted in the task that reads it, so tokens are never
+shuffled, and a term that every document holds still gives only one row per batch.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
-from functools import partial
 from typing import Protocol
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seekframe.columns import ROW_ID, quoted
@@ -19,12 +23,15 @@ from seekframe.functions.text import tokenize
 from seekframe.operators.lookup import WantedValues
 from seekframe.session import materialize, spread
 
-# Every document with tokens also has a posting under this term, which no tokenizer yields.
-# That posting list is the table of document lengths.
+# Every document with tokens is also listed under this term, which no tokenizer yields, as if all
+# its tokens were that term. This list is the table of document lengths.
 LENGTH_TERM = ""
 
-# ``field`` is the place of the text column among those that were inverted together.
-POSTINGS_SCHEMA = f"term string, field int, {ROW_ID} bigint, tf int, doc_length int, positions array<int>"
+# ``field`` is the place of the text column among those that were inverted together. ``df`` and
+# ``total_tf`` sum up the block, so that statistics need not read its arrays.
+BLOCK_SCHEMA = f"""term string, field int, df int, total_tf bigint,
+    {ROW_ID} array<bigint>, tf array<int>, doc_length array<int>, positions array<array<int>>"""
+_PER_DOCUMENT = [ROW_ID, "tf", "doc_length"]
 
 
 @dataclass(frozen=True)
@@ -36,18 +43,17 @@ class Totals:
 
     @staticmethod
     def aggregates(fields: int) -> list[Column]:
-        """Aggregates over postings whose values ``from_aggregates`` understands."""
-        sums = []
-        for field in range(fields):
-            is_length = f"term = '{LENGTH_TERM}' AND field = {field}"
-            sums.append(F.expr(f"count_if({is_length}) AS documents_{field}"))
-            sums.append(F.expr(f"coalesce(sum(if({is_length}, doc_length, 0)), 0) AS tokens_{field}"))
-        return sums
+        """Aggregates over blocks whose values ``from_aggregates`` understands."""
+        return [
+            F.expr(f"coalesce(sum(if(term = '{LENGTH_TERM}' AND field = {field}, {name}, 0)), 0) AS {name}_{field}")
+            for field in range(fields)
+            for name in ("df", "total_tf")
+        ]
 
     @classmethod
     def from_aggregates(cls, values: Mapping[str, int], fields: int) -> Totals:
         """Totals from the values of ``aggregates``."""
-        return cls(*([values[f"{name}_{field}"] for field in range(fields)] for name in ("documents", "tokens")))
+        return cls(*([values[f"{name}_{field}"] for field in range(fields)] for name in ("df", "total_tf")))
 
     def __add__(self, other: Totals) -> Totals:
         return Totals(np.add(self.documents, other.documents).tolist(), np.add(self.tokens, other.tokens).tolist())
@@ -65,8 +71,8 @@ class TextSource(Protocol):
     def tokenizer(self) -> str:
         """How the text was split, and so how queries must be."""
 
-    def postings_for(self, terms: WantedValues, with_positions: bool = False) -> tuple[DataFrame, Totals]:
-        """The postings of ``terms``, cheap to read more than once, and the totals of all documents."""
+    def blocks_for(self, terms: DataFrame, with_positions: bool = False) -> tuple[DataFrame, Totals]:
+        """The blocks of a column of ``terms``, cheap to read more than once, and the totals of all documents."""
 
 
 @dataclass(frozen=True)
@@ -77,72 +83,107 @@ class ScannedText:
     columns: Sequence[str]
     tokenizer: str = "simple"
 
-    def postings_for(self, terms: WantedValues, with_positions: bool = False) -> tuple[DataFrame, Totals]:
+    def blocks_for(self, terms: DataFrame, with_positions: bool = False) -> tuple[DataFrame, Totals]:
         """See ``TextSource``."""
         seen = Observation()
-        postings = invert(self.rows, self.columns, self.tokenizer, with_positions)
-        kept = materialize(terms.keep(postings.observe(seen, *Totals.aggregates(len(self.columns))), "term"))
-        return kept, Totals.from_aggregates(seen.get, len(self.columns))
+        blocks = invert(self.rows, self.columns, self.tokenizer, with_positions)
+        wanted = WantedValues(terms.union(length_term(terms.sparkSession)))
+        kept = materialize(wanted.keep(blocks, "term").observe(seen, *Totals.aggregates(len(self.columns))))
+        return kept.where(f"term <> '{LENGTH_TERM}'"), Totals.from_aggregates(seen.get, len(self.columns))
 
 
-def invert(rows: DataFrame, columns: Sequence[str], tokenizer: str, with_positions: bool = True) -> DataFrame:
-    """The postings of the text ``columns``, as ``POSTINGS_SCHEMA``.
+def length_term(spark: SparkSession) -> DataFrame:
+    """The term to look up for the document lengths."""
+    return spark.sql(f"SELECT '{LENGTH_TERM}' AS term")
+
 
-    A document's tokens are grouped in the task that reads it, so tokens are never shuffled.
-    """
+def invert(rows: DataFrame, columns: Sequence[str], tokenizer: str, with_positions: bool = True) -> DataFrame:
+    """The blocks of the text ``columns``."""
     texts = spread(rows.select(ROW_ID, *map(quoted, columns)), ROW_ID)
-    tokens = texts.select(ROW_ID, *(tokenize(column, tokenizer).alias(column) for column in columns))
-    return tokens.mapInArrow(partial(_invert_batches, with_positions=with_positions), POSTINGS_SCHEMA)
+    return _invert_tokens(texts.select(ROW_ID, *(tokenize(c, tokenizer).alias(c) for c in columns)), with_positions)
 
 
-def _invert_batches(batches: Iterable[pa.RecordBatch], with_positions: bool) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for field, tokens in enumerate(batch.columns[1:]):
-            yield from _invert_field(batch[ROW_ID], tokens, field, with_positions)
+def unpack(blocks: DataFrame, with_positions: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+    """One posting per term and document: ``term``, ``field``, ``row_id``, ``tf``, ``doc_length``, ``positions``."""
+    arrays = [*_PER_DOCUMENT, "positions"] if with_positions else _PER_DOCUMENT
+    # The length term has no positions, and zipping with a null would lose its documents.
+    blocks = blocks.withColumn("positions", F.expr("coalesce(positions, array())"))
+    return blocks.selectExpr("term", "field", *keep, f"inline(arrays_zip({', '.join(arrays)}))")
 
 
-def _invert_field(row_ids: pa.Array, tokens: pa.Array, field: int, with_positions: bool) -> Iterator[pa.RecordBatch]:
-    lengths = pc.list_value_length(tokens)
+def pack(postings: DataFrame) -> DataFrame:
+    """Gather unpacked postings into blocks again, where they lie."""
 
-    def postings(terms: pa.Array, documents: np.ndarray, tf: np.ndarray, positions: pa.Array | None) -> pa.RecordBatch:
-        return pa.record_batch(
-            {
-                "term": terms,
-                "field": np.full(len(terms), field, np.int32),
-                ROW_ID: row_ids.take(documents).cast(pa.int64()),
-                "tf": tf.astype(np.int32),
-                "doc_length": lengths.take(documents),
-                "positions": pa.nulls(len(terms), pa.list_(pa.int32())) if positions is None else positions,
-            }
-        )
+    def pack_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            coded = batch.set_column(0, "term", batch["term"].dictionary_encode())
+            yield _as_blocks(coded.take(np.lexsort((coded["term"].indices, coded["field"]))))
 
-    coded = tokens.flatten().dictionary_encode()
-    by_term = pc.sort_indices(coded.indices).to_numpy()
-    document_of_token = pc.list_parent_indices(tokens).to_numpy()
-    term, document = coded.indices.to_numpy()[by_term], document_of_token[by_term]
-    starts = np.flatnonzero(run_starts(term, document))
-    bounds = np.append(starts, len(term)).astype(np.int32)
-    positions = None
-    if with_positions:
-        positions = pa.ListArray.from_arrays(bounds, place_in_run(document_of_token)[by_term].astype(np.int32))
-    yield postings(coded.dictionary.take(term[starts]), document[starts], np.diff(bounds), positions)
-
-    with_tokens = np.flatnonzero(lengths.to_numpy())
-    length_terms = pa.repeat(pa.scalar(LENGTH_TERM, coded.dictionary.type), len(with_tokens))
-    yield postings(length_terms, with_tokens, np.zeros(len(with_tokens)), None)
+    return postings.selectExpr("term", "field", "* EXCEPT (term, field)").mapInArrow(pack_batches, BLOCK_SCHEMA)
 
 
-def term_statistics(postings: DataFrame) -> DataFrame:
+def term_statistics(blocks: DataFrame) -> DataFrame:
     """For each field and term, the documents that hold it (``df``) and its occurrences (``total_tf``)."""
-    terms = postings.where(f"term <> '{LENGTH_TERM}'").groupBy("field", "term")
-    return terms.agg(F.expr("count(*) AS df"), F.expr("sum(tf) AS total_tf"))
+    terms = blocks.where(f"term <> '{LENGTH_TERM}'").groupBy("field", "term")
+    return terms.agg(F.expr("sum(df) AS df"), F.expr("sum(total_tf) AS total_tf"))
 
 
 def vocabularies(rows: DataFrame, column: str, tokenizers: Sequence[str]) -> DataFrame:
     """``df`` and ``total_tf`` of every term that each ``tokenizer`` finds in a column, from one scan."""
-    tokens = spread(rows.select(ROW_ID, quoted(column)), ROW_ID).select(
-        ROW_ID, *(tokenize(column, tokenizer).alias(tokenizer) for tokenizer in tokenizers)
-    )
-    postings = tokens.mapInArrow(partial(_invert_batches, with_positions=False), POSTINGS_SCHEMA)
-    name = F.lit(list(tokenizers))[F.col("field")]
-    return term_statistics(postings).select(name.alias("tokenizer"), "term", "df", "total_tf")
+    texts = spread(rows.select(ROW_ID, quoted(column)), ROW_ID)
+    blocks = _invert_tokens(texts.select(ROW_ID, *(tokenize(column, name).alias(name) for name in tokenizers)), False)
+    tokenizer = F.lit(list(tokenizers))[F.col("field")]
+    return term_statistics(blocks).select(tokenizer.alias("tokenizer"), "term", "df", "total_tf")
+
+
+def _invert_tokens(tokens: DataFrame, with_positions: bool) -> DataFrame:
+    """Blocks from rows of a row id and one list of tokens per field."""
+
+    def invert_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for field, lists in enumerate(batch.columns[1:]):
+                yield from map(_as_blocks, _postings(batch[ROW_ID], lists, field, with_positions))
+
+    return tokens.mapInArrow(invert_batches, BLOCK_SCHEMA)
+
+
+def _postings(row_ids: pa.Array, tokens: pa.Array, field: int, with_positions: bool) -> Iterator[pa.RecordBatch]:
+    """The postings of one field grouped by term, and then those of the length term."""
+    lengths = pc.list_value_length(tokens).to_numpy()
+
+    def batch(terms: pa.Array, documents: np.ndarray, tf: np.ndarray) -> pa.RecordBatch:
+        about = {ROW_ID: row_ids.take(documents).cast(pa.int64()), "tf": tf, "doc_length": lengths[documents]}
+        return pa.record_batch({"term": terms, "field": np.full(len(terms), field, np.int32), **about})
+
+    coded, document_of_token = tokens.flatten().dictionary_encode(), pc.list_parent_indices(tokens).to_numpy()
+    by_term = pc.sort_indices(coded.indices).to_numpy()
+    bounds = _run_bounds(coded.indices.to_numpy()[by_term], document_of_token[by_term])
+    firsts = by_term[bounds[:-1]]
+    postings = batch(coded.take(firsts), document_of_token[firsts], np.diff(bounds))
+    if with_positions:
+        places = place_in_run(document_of_token)[by_term].astype(np.int32)
+        postings = postings.append_column("positions", pa.ListArray.from_arrays(bounds, places))
+    yield postings
+
+    with_tokens = np.flatnonzero(lengths)
+    length_terms = pa.repeat(pa.scalar(LENGTH_TERM, coded.dictionary.type), len(with_tokens)).dictionary_encode()
+    yield batch(length_terms, with_tokens, lengths[with_tokens])
+
+
+def _as_blocks(postings: pa.RecordBatch) -> pa.RecordBatch:
+    """One block for each run of postings with the same field and dictionary-encoded term."""
+    bounds = _run_bounds(postings["term"].indices.to_numpy(), postings["field"].to_numpy())
+    starts = bounds[:-1]
+    block = {
+        "term": postings["term"].take(starts).dictionary_decode(),
+        "field": postings["field"].take(starts),
+        "df": np.diff(bounds),
+        "total_tf": np.add.reduceat(postings["tf"].to_numpy(), starts, dtype=np.int64),
+        **{name: pa.ListArray.from_arrays(bounds, postings[name]) for name in postings.schema.names[2:]},
+    }
+    block.setdefault("positions", pa.nulls(len(starts), pa.list_(pa.list_(pa.int32()))))
+    return pa.record_batch(block)
+
+
+def _run_bounds(*columns: np.ndarray) -> np.ndarray:
+    return np.append(np.flatnonzero(run_starts(*columns)), len(columns[0])).astype(np.int32)

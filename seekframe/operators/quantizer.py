@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from seekframe.columns import ROW_ID, quoted
 from seekframe.functions.arrays import as_binary, as_byte_matrix, as_lists, as_matrix
 from seekframe.functions.vectors import Metric
+from seekframe.operators.distances import VectorBlock
 from seekframe.operators.kmeans import Clustering, nearest_centroid, training_set
 from seekframe.operators.knn import VectorScorer, VectorSpace
 from seekframe.session import spread
@@ -48,7 +49,8 @@ def default_sub_vectors(dimension: int) -> int:
 
 def _as_points(vectors: np.ndarray, metric: Metric) -> np.ndarray:
     """Cosine ignores length, so its vectors are clustered and coded on the unit sphere."""
-    return vectors / np.sqrt(np.square(vectors).sum(axis=1, keepdims=True)) if metric == "cosine" else vectors
+    points = vectors.astype(np.float64)
+    return points / np.sqrt(np.square(points).sum(axis=1, keepdims=True)) if metric == "cosine" else points
 
 
 @dataclass(frozen=True)
@@ -204,10 +206,12 @@ class CodeScorer(VectorScorer):
 
     quantizer: Quantizer
 
-    def row_inputs(self) -> dict[str, Column]:
+    @property
+    def row_columns(self) -> list[str]:
         """The entry's partition and codes."""
-        return {PARTITION: F.expr(PARTITION), CODES: F.expr(CODES)}
+        return [PARTITION, CODES]
 
-    def row_vectors(self, rows: pa.RecordBatch) -> np.ndarray:
+    def prepare(self, rows: pa.RecordBatch) -> VectorBlock:
         """The entries, decoded."""
-        return self.quantizer.reconstruct(rows[PARTITION], rows[CODES])
+        decoded = self.quantizer.reconstruct(rows[PARTITION], rows[CODES])
+        return VectorBlock(decoded, self.query_column, self.space.metric, self.space.decimals)

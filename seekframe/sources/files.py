@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import posixpath
 import uuid
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.sql import SparkSession
@@ -50,7 +52,7 @@ class Files:
 
     def publish(self, path: str, content: bytes) -> None:
         """Make a small file appear whole or not at all; raise ``FileExistsError`` if the name is taken."""
-        draft = new_path(path.rpartition("/")[0], "_draft-")
+        draft = new_path(posixpath.dirname(path), "_draft-")
         stream = self._system.create(self._path(draft), False)
         try:
             stream.write(content)
@@ -71,8 +73,8 @@ class Files:
         return True
 
 
-def new_path(parent: str, prefix: str) -> str:
-    """A path below ``parent`` that nobody has used, and that ``Files.release`` may remove again."""
+def new_path(parent: str, prefix: str, children: Iterable[str] = ()) -> str:
+    """A path below ``parent`` that nobody has used. ``Files.release`` may remove it and its ``children`` again."""
     path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
-    _made_here.add(path)
+    _made_here.update([path], (f"{path}/{child}" for child in children))
     return path

@@ -73,11 +73,13 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
     present = rows.columns
     require_columns(present, schema.names)
     require_columns([field.name for field in schema if not field.nullable], present)
-    values = [
-        f"CAST({quoted(f.name) if f.name in present else 'NULL'} AS {f.dataType.simpleString()}) AS {quoted(f.name)}"
-        for f in schema
-    ]
-    return refuse_nulls(rows.selectExpr(*values), schema)
+    absent = [f"NULL AS {quoted(name)}" for name in schema.names if name not in present]
+    return refuse_nulls(rows.selectExpr("*", *absent).selectExpr(*as_declared(schema)), schema)
+
+
+def as_declared(schema: StructType) -> list[str]:
+    """SQL that selects each column of ``schema`` with its declared type."""
+    return [f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema]
 
 
 def refuse_nulls(rows: DataFrame, schema: StructType) -> DataFrame:

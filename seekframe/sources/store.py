@@ -14,7 +14,7 @@ from dataclasses import asdict, dataclass, field, replace
 from functools import cached_property, reduce
 from typing import Any, NamedTuple
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
@@ -22,10 +22,12 @@ from seekframe.columns import CHANGE, DELETED, INSERTED, ROW_ID, UPDATED, VERSIO
 from seekframe.errors import NotFoundError
 from seekframe.sources.commit_log import CommitLog
 from seekframe.sources.files import Files, new_path
+from seekframe.sources.schema import as_declared
 
 DATA_FOLDER = "data"
 INDEX_FOLDER = "indexes"
 SEGMENT = "_segment"
+BATCH = "_batch"
 
 
 class Batch(NamedTuple):
@@ -47,7 +49,10 @@ class WriteResult:
 
 @dataclass(frozen=True)
 class Segment:
-    """The Parquet folder of one write. ``retires`` is set if it updates or deletes earlier rows."""
+    """The Parquet folder of one write.
+
+    ``version`` is that of its newest record. ``retires`` is set if it updates or deletes earlier rows.
+    """
 
     folder: str
     version: int
@@ -143,9 +148,9 @@ class RowStore:
         """The full path of one of the table's own folders."""
         return f"{self.folder}/{folder}"
 
-    def new_folder(self, parent: str, prefix: str) -> str:
+    def new_folder(self, parent: str, prefix: str, children: Sequence[str] = ()) -> str:
         """The name, relative to the table, of a folder to write to."""
-        return new_path(self.path(parent), prefix).removeprefix(self.path(""))
+        return new_path(self.path(parent), prefix, children).removeprefix(self.path(""))
 
     def versions(self) -> list[int]:
         """The versions that can still be read, oldest first."""
@@ -239,8 +244,7 @@ class RowStore:
     def write_segment(self, records: DataFrame, version: int, retires: bool = False) -> Segment:
         """Write records to a new folder. Nobody reads it until a commit lists it."""
         folder = self.new_folder(DATA_FOLDER, "segment-")
-        writer = records.selectExpr("*", f"{version}L AS {SEGMENT}").write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(self.path(folder))
+        _writer(records.selectExpr("*", f"{version}L AS {SEGMENT}")).parquet(self.path(folder))
         return Segment(folder, version, *self.files.usage(self.path(folder)), retires=retires)
 
     def apply(
@@ -255,16 +259,9 @@ class RowStore:
         version = base.version + 1
         next_row_id = self.next_row_id(base)
         seen = Observation()
-        records = changes.selectExpr(
-            f"coalesce({ROW_ID}, CAST({next_row_id} + monotonically_increasing_id() AS BIGINT)) AS {ROW_ID}",
-            *map(quoted, base.row_schema.names[1:]),
-            CHANGE,
-            f"{version}L AS {VERSION}",
-        ).observe(
-            seen,
-            F.expr(f"max({ROW_ID}) AS last_row_id"),
-            *(F.expr(f"count_if({CHANGE} = '{kind}') AS {kind}") for kind in (INSERTED, UPDATED, DELETED)),
-        )
+        records = _with_row_ids(changes.selectExpr(*as_declared(base.row_schema), CHANGE, f"{version}L AS {VERSION}"), next_row_id)
+        tallies = (F.expr(f"count_if({CHANGE} = '{kind}') AS {kind}") for kind in (INSERTED, UPDATED, DELETED))
+        records = records.observe(seen, F.expr(f"max({ROW_ID}) AS last_row_id"), *tallies)
         segment = self.write_segment(records, version)
         counts = seen.get
         last_row_id = counts.pop("last_row_id")
@@ -281,3 +278,29 @@ class RowStore:
             segments = [*base.segments, replace(segment, retires=result.updated + result.deleted > 0)]
             self.commit(base, operation, segments=segments, next_row_id=max(next_row_id, last_row_id + 1))
         return result
+
+    def append_batches(self, base: Snapshot, inserts: DataFrame, writer: str, numbers: Sequence[int]) -> None:
+        """Write a segment for each of the ``_batch`` numbers in one job, then commit them one by one."""
+        next_row_id = self.next_row_id(base)
+        children = [f"{BATCH}={number}" for number in numbers]
+        seen, parent = Observation(), self.new_folder(DATA_FOLDER, "segments-", children)
+        version = F.expr(f"{base.version} + array_position(array({', '.join(map(str, numbers))}), {BATCH})")
+        records = _with_row_ids(inserts, next_row_id).withColumns({VERSION: version, SEGMENT: version})
+        observed = records.observe(seen, F.expr(f"max({ROW_ID}) AS last_row_id"))
+        _writer(observed).partitionBy(BATCH).parquet(self.path(parent))
+
+        base = replace(base, next_row_id=max(next_row_id, seen.get["last_row_id"] + 1))
+        for number, child in zip(numbers, children):
+            folder = f"{parent}/{child}"
+            segment = Segment(folder, base.version + 1, *self.files.usage(self.path(folder)))
+            progress = base.progress | {writer: number}
+            base = self.commit(base, "append", segments=[*base.segments, segment], progress=progress)
+
+
+def _with_row_ids(records: DataFrame, first_free: int) -> DataFrame:
+    return records.withColumn(ROW_ID, F.expr(f"coalesce({ROW_ID}, bigint({first_free} + monotonically_increasing_id()))"))
+
+
+def _writer(records: DataFrame) -> DataFrameWriter:
+    """A writer that leaves data files only. The commit, not a marker file, says that a write succeeded."""
+    return records.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+import posixpath
 import time
 from dataclasses import dataclass, field
 from datetime import timedelta
@@ -11,7 +12,8 @@ from itertools import takewhile
 from seekframe.columns import CHANGE, DELETED, VERSION
 from seekframe.sources.store import DATA_FOLDER, INDEX_FOLDER, SEGMENT, RowStore, Segment, Snapshot
 
-TARGET_FILE_BYTES = 128 * 1024 * 1024
+MIN_TARGET_FILE_BYTES = 16 * 1024 * 1024
+MAX_TARGET_FILE_BYTES = 256 * 1024 * 1024
 DEFAULT_RETENTION = timedelta(days=7)
 
 
@@ -59,12 +61,16 @@ def footprint(store: RowStore) -> Footprint:
     return Footprint(data_files, len(store.versions()), *store.files.usage(store.folder))
 
 
-def compact(store: RowStore, target_file_bytes: int = TARGET_FILE_BYTES) -> CompactionReport:
+def compact(store: RowStore, target_file_bytes: int | None = None) -> CompactionReport:
     """Rewrite the segments that have small files or outdated records, and switch to them in one commit.
 
     Other segments are not rewritten. Rows keep their ids and versions, so indexes stay valid.
+    By default files are made as large as they can be, from 16 to 256 MB, while each core gets one.
     """
     base = store.snapshot()
+    if target_file_bytes is None:
+        per_core = sum(segment.bytes for segment in base.segments) // store.spark.sparkContext.defaultParallelism
+        target_file_bytes = min(MAX_TARGET_FILE_BYTES, max(MIN_TARGET_FILE_BYTES, per_core))
     chosen = _worth_rewriting(store, base, target_file_bytes)
     files_before = sum(segment.files for segment in chosen)
     files_wanted = max(1, min(files_before, math.ceil(sum(s.bytes for s in chosen) / target_file_bytes)))
@@ -72,7 +78,7 @@ def compact(store: RowStore, target_file_bytes: int = TARGET_FILE_BYTES) -> Comp
         return CompactionReport()
 
     live = store.live_records(base, chosen).drop(SEGMENT)
-    written = store.write_segment(live.coalesce(files_wanted), base.version + 1)
+    written = store.write_segment(live.coalesce(files_wanted), max(segment.version for segment in chosen))
     store.commit(
         base,
         "compact",
@@ -120,10 +126,16 @@ def prune(store: RowStore, older_than: timedelta = DEFAULT_RETENTION, delete_unv
     if delete_unverified:
         for parent in (DATA_FOLDER, INDEX_FOLDER):
             unneeded.update(f"{parent}/{name}" for name in store.files.names(store.path(parent)))
-    unneeded -= {folder for version in kept for folder in snapshots[version].folders()}
+    needed = {folder for version in kept for folder in snapshots[version].folders()}
+    unneeded -= needed | {posixpath.dirname(folder) for folder in needed}
 
     # Commits go last: after a stop, they still tell the next run what is left to remove.
-    paths = [*map(store.path, sorted(unneeded)), *map(store.commits.path, expired)]
-    sizes = {path: store.files.usage(path).bytes for path in paths if store.files.exists(path)}
-    left_behind = {path: size for path, size in sizes.items() if not store.files.release(path)}
-    return PruneReport(len(expiring), sum(sizes.values()) - sum(left_behind.values()), left_behind)
+    paths = [*map(store.path, sorted(unneeded, reverse=True)), *map(store.commits.path, expired)]
+    freed, left_behind = 0, {}
+    for path in filter(store.files.exists, paths):
+        size = store.files.usage(path).bytes
+        if store.files.release(path):
+            freed += size
+        else:
+            left_behind[path] = size
+    return PruneReport(len(expiring), freed, left_behind)

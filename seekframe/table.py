@@ -5,22 +5,24 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from datetime import timedelta
+from itertools import batched
 from typing import Any, Literal
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import LongType, StructField, StructType
 
-from seekframe.columns import CHANGE, INSERTED, VERSION
+from seekframe.columns import CHANGE, INSERTED, VERSION, quoted
 from seekframe.indexes.base import Index
 from seekframe.indexes.catalog import IndexCatalog, IndexSpec
 from seekframe.operators.changes import MergeRules, deletions, merge_changes, one_per_key, updates
 from seekframe.plans.search import QueryType, QueryVectors, Search
 from seekframe.sources import upkeep
 from seekframe.sources.schema import BadVectors, RowInput, as_frame, conform, handle_bad_vectors, refuse_nulls
-from seekframe.sources.store import SEGMENT, Batch, RowStore, WriteResult
+from seekframe.sources.store import BATCH, SEGMENT, Batch, RowStore, WriteResult
 
 UNCHANGED = "kept"
+BATCHES_PER_PASS = 256
 
 
 @dataclass(frozen=True)
@@ -99,7 +101,23 @@ class Table:
             return WriteResult(base.version)
         rows = conform(as_frame(self.spark, data, base.row_schema), base.row_schema)
         rows = handle_bad_vectors(rows, base.row_schema, on_bad_vectors, fill_value)
-        return self.store.apply(base, rows.selectExpr("*", f"'{INSERTED}' AS {CHANGE}"), mode, batch, mode == "overwrite")
+        return self.store.apply(base, _as_inserts(rows), mode, batch, mode == "overwrite")
+
+    def add_in_batches(self, rows: DataFrame, column: str, writer: str, on_bad_vectors: BadVectors = "error") -> None:
+        """Append rows in one commit per batch number in ``column``, ascending, skipping those ``writer`` has done.
+
+        Many batches are written in one pass over ``rows``. ``column`` is stored only if the table declares it.
+        """
+        numbers = rows.select(quoted(column)).distinct().orderBy(quoted(column))
+        for chunk in batched((number for (number,) in numbers.toLocalIterator()), BATCHES_PER_PASS):
+            base = self.store.snapshot()
+            pending = [number for number in chunk if not base.has_committed(Batch(writer, number))]
+            if not pending:
+                continue
+            numbered = rows.withColumn(BATCH, F.expr(quoted(column))).where(f"{BATCH} BETWEEN {pending[0]} AND {pending[-1]}")
+            schema = StructType([*base.row_schema, StructField(BATCH, LongType())])
+            checked = conform(numbered if column in schema.names else numbered.drop(column), schema)
+            self.store.append_batches(base, _as_inserts(handle_bad_vectors(checked, schema, on_bad_vectors)), writer, pending)
 
     def change(self, changes: Callable[[DataFrame], DataFrame], operation: str, batch: Batch | None = None) -> WriteResult:
         """Commit the change records that ``changes`` derives from the current rows.
@@ -161,7 +179,7 @@ class Table:
         """How many files, versions and bytes the table has."""
         return upkeep.footprint(self.store)
 
-    def compact(self, target_file_bytes: int = upkeep.TARGET_FILE_BYTES) -> upkeep.CompactionReport:
+    def compact(self, target_file_bytes: int | None = None) -> upkeep.CompactionReport:
         """Rewrite small and outdated files into few large ones, without changing a row."""
         return upkeep.compact(self.store, target_file_bytes)
 
@@ -175,7 +193,7 @@ class Table:
         self,
         older_than: timedelta = upkeep.DEFAULT_RETENTION,
         delete_unverified: bool = False,
-        target_file_bytes: int = upkeep.TARGET_FILE_BYTES,
+        target_file_bytes: int | None = None,
     ) -> OptimizeReport:
         """Compact, then prune, then refresh the indexes.
 
@@ -189,3 +207,7 @@ class Table:
             # The refresh has made the version before it an old one.
             pruned = pruned.followed_by(self.prune(older_than, delete_unverified))
         return OptimizeReport(compaction, pruned, refreshed)
+
+
+def _as_inserts(rows: DataFrame) -> DataFrame:
+    return rows.selectExpr("*", f"'{INSERTED}' AS {CHANGE}")
