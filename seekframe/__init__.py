@@ -7,9 +7,9 @@ from pyspark import cloudpickle
 from seekframe.database import Database
 from seekframe.functions.filters import Compare
 from seekframe.indexes.catalog import IndexSpec
-from seekframe.operators.block_join import QueryBatch
 from seekframe.operators.changes import MergeRules
 from seekframe.operators.knn import VectorSpace, WithinDistance, nearest_neighbours
+from seekframe.operators.queries import QueryBatch
 from seekframe.operators.rerank import RankedLists, ReciprocalRankFusion, Reranker
 from seekframe.sources.schema import vector_field
 from seekframe.sources.store import Batch

@@ -99,7 +99,8 @@ def _value(field: T.StructField) -> Column:
     if isinstance(field.dataType, T.ArrayType):
         return raw
     text = F.get(F.from_json(raw, "array<string>", _STRICT), 0)
-    value = F.try_to_binary(text, F.lit("base64")) if field.dataType == T.BinaryType() else text.try_cast(field.dataType)
+    is_binary = field.dataType == T.BinaryType()
+    value = F.try_to_binary(text, F.lit("base64")) if is_binary else text.try_cast(field.dataType)
     return F.when(_is_list_of(raw, _spelling(field.dataType)), value)
 
 

@@ -46,6 +46,10 @@ class Index(ABC):
         """Whether no write has changed the table's rows since the last build or refresh."""
         return all(segment.version <= self.record.version for segment in self.snapshot.segments + self.snapshot.retired)
 
+    def table_rows(self) -> DataFrame:
+        """The rows of the table, in the version that this object sees."""
+        return self.store.rows(self.snapshot)
+
     def stored(self) -> DataFrame:
         """The entries exactly as they are on storage."""
         reader = self.store.spark.read.schema(StructType.fromJson(self.record.state["schema"]))
@@ -68,7 +72,7 @@ class Index(ABC):
 
     def build(self) -> IndexRecord:
         """Write the entries of all rows. The index exists once the returned record is committed."""
-        return self._write(self.derive(self.store.rows(self.snapshot)), self._blank())
+        return self._write(self.derive(self.table_rows()), self._blank())
 
     def refresh(self, consolidate: bool = False) -> IndexRecord:
         """Write what the stored entries lack. Only rows newer than the index are read and derived.

@@ -9,7 +9,6 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
 from seekframe.columns import VERSION, literal, require_columns
@@ -49,7 +48,8 @@ class IndexSpec:
     @classmethod
     def text(cls, *columns: str, tokenizer: str = "simple", with_positions: bool = True) -> IndexSpec:
         """A full-text index on one or more columns."""
-        return cls(TextIndex.kind, columns, {"tokenizer": resolve_tokenizer(tokenizer), "with_positions": with_positions})
+        options = {"tokenizer": resolve_tokenizer(tokenizer), "with_positions": with_positions}
+        return cls(TextIndex.kind, columns, options)
 
     @classmethod
     def vector(
@@ -59,13 +59,16 @@ class IndexSpec:
         partitions: int = DEFAULT_PARTITIONS,
         sub_vectors: int | None = None,
         compressed: bool = True,
+        train_on: float = 1.0,
     ) -> IndexSpec:
         """An IVF-PQ index, or with ``compressed=False`` one that keeps whole vectors in its partitions.
 
         ``sub_vectors`` must divide the vector length; by default each has up to 16 elements.
+        ``train_on`` is the share of the rows that the model learns from; all rows are indexed.
         """
         kind = VectorIndex.kind if compressed else FlatVectorIndex.kind
-        return cls(kind, [column], {"metric": resolve_metric(metric), "partitions": partitions, "sub_vectors": sub_vectors})
+        model = {"partitions": partitions, "sub_vectors": sub_vectors, "train_on": train_on}
+        return cls(kind, [column], {"metric": resolve_metric(metric), **model})
 
     @classmethod
     def from_model(cls, column: str, model: Quantizer) -> IndexSpec:
@@ -165,7 +168,8 @@ class IndexCatalog:
         listed = ", ".join(map(figures, snapshot.indexes if names is None else names))
         fields = """index_name: string, index_type: string, metric: string,
                     indexed_rows: bigint, unindexed_rows: bigint, num_indices: int"""
-        counted = self._store.live_records(snapshot).agg(F.expr(f"CAST(array({listed}) AS array<struct<{fields}>>) AS each"))
+        rows = self._store.live_records(snapshot)
+        counted = rows.selectExpr(f"CAST(array({listed}) AS array<struct<{fields}>>) AS each")
         return counted.selectExpr("inline(each)")
 
     def _open(self, snapshot: Snapshot, record: IndexRecord) -> Index:

@@ -114,7 +114,8 @@ class BitmapIndex(ScalarIndex):
         words = filters.join(self._bitmaps_for(filters), own_column)
         for index in also:
             (column,) = index.record.columns
-            paired = words.join(index._bitmaps_for(filters).withColumnRenamed("bits", "_also"), [column, "word"], "left")
+            others = index._bitmaps_for(filters).withColumnRenamed("bits", "_also")
+            paired = words.join(others, [column, "word"], "left")
             both = f"if({quoted(column)} IS NULL, bits, bits & coalesce(_also, 0))"
             words = paired.withColumn("bits", F.expr(both)).drop("_also").where("bits <> 0")
         places = words.selectExpr(*keys, "word", "bits", "explode(sequence(0, 63)) AS _bit")

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from seekframe.columns import ROW_ID, quoted
 from seekframe.functions.filters import Compare
 from seekframe.indexes.base import BUCKET, Index
-from seekframe.operators.ann import DEFAULT_PROBES, PartitionedVectors, keep_nearest, with_true_distance
-from seekframe.operators.block_join import QueryBatch
-from seekframe.operators.knn import VectorSpace, nearest_neighbours
+from seekframe.operators.ann import DEFAULT_PROBES, PartitionedVectors, with_true_distance
+from seekframe.operators.knn import NEAREST_FIRST, VectorSpace, nearest_neighbours
 from seekframe.operators.lookup import WantedValues
 from seekframe.operators.quantizer import CODES, PARTITION, Quantizer
+from seekframe.operators.queries import QueryBatch
 from seekframe.session import spread
 from seekframe.sources.store import INDEX_FOLDER, IndexRecord
 
@@ -42,7 +42,8 @@ class VectorIndex(Index):
         """Train a model unless one is given, store it, and encode all rows. Refreshes reuse the model."""
         options = self.record.options
         if quantizer is None:
-            rows = self.store.rows(self.snapshot)
+            rows = self.table_rows()
+            rows = rows if options["train_on"] == 1 else rows.sample(options["train_on"], seed=0)
             quantizer = Quantizer.train(rows, self.space, options["partitions"], options["sub_vectors"])
         self.quantizer = quantizer
         self.record = replace(self.record, model=self.store.new_folder(INDEX_FOLDER, "model-"))
@@ -88,7 +89,7 @@ class VectorIndex(Index):
             decimals: If set, distances are rounded to this many decimals before they are ranked.
         """
         space, predicate = replace(self.space, decimals=decimals), where or "true"
-        rows = self.store.rows(self.snapshot).where(predicate)
+        rows = self.table_rows().where(predicate)
         if queries.limit is None or not len(self.quantizer.centroids):
             return nearest_neighbours(rows, queries, space).withColumn(INDEXED, F.lit(False))
 
@@ -100,7 +101,7 @@ class VectorIndex(Index):
         if newer is not None:
             exact = nearest_neighbours(newer.where(predicate), queries, space)
             hits = hits.unionByName(exact.withColumn(INDEXED, F.lit(False)))
-        return keep_nearest(hits, queries) if refine_factor or newer is not None else hits
+        return queries.best_of(hits, NEAREST_FIRST) if refine_factor or newer is not None else hits
 
 
 class FlatVectorIndex(VectorIndex):
@@ -125,4 +126,5 @@ def _for_candidates(queries: QueryBatch, factor: int) -> QueryBatch:
         queries = replace(queries, within=None, conditions=[*queries.conditions, same_group])
     if isinstance(queries.limit, int):
         return replace(queries, limit=queries.limit * factor)
-    return replace(queries, frame=queries.frame.withColumn("_candidates", queries.limits() * factor), limit="_candidates")
+    frame = queries.frame.withColumn("_candidates", queries.limits() * factor)
+    return replace(queries, frame=frame, limit="_candidates")

@@ -36,13 +36,15 @@ def ivfpq_train_codebooks(
     spark: SparkSession, data_dir: str, database_dir: str | None = None, sub_vectors: int = 8
 ) -> DataFrame:
     """Learn and store the whole model of a compressed index: centroids, and a codebook per sub-vector."""
-    return _train(Workspace(spark, data_dir, database_dir), sub_vectors).select("kind", "sub_vector", "entry_no", "elements")
+    model = _train(Workspace(spark, data_dir, database_dir), sub_vectors)
+    return model.select("kind", "sub_vector", "entry_no", "elements")
 
 
 def decoded_entries(index: VectorIndex) -> DataFrame:
     """An index's stored entries with readable codes and the vector that they stand for."""
     model = index.quantizer
-    return index.stored().select("row_id", "partition_id", model.code_numbers().alias("codes"), model.decode().alias("decoded"))
+    codes, decoded = model.code_numbers().alias("codes"), model.decode().alias("decoded")
+    return index.stored().select("row_id", "partition_id", codes, decoded)
 
 
 def ivfpq_index_build(
@@ -55,7 +57,8 @@ def ivfpq_index_build(
 ) -> DataFrame:
     """Build a compressed, partitioned index on all vectors, in place of any earlier one."""
     table = Workspace(spark, data_dir, database_dir).stored_passages()
-    return decoded_entries(table.create_index(IndexSpec.vector("vector", metric, partitions, sub_vectors), replace=True))
+    spec = IndexSpec.vector("vector", metric, partitions, sub_vectors)
+    return decoded_entries(table.create_index(spec, replace=True))
 
 
 def ivfpq_index_refresh(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
@@ -94,7 +97,8 @@ def ann_search_refined(
 def ann_cosine_prefiltered(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Approximate cosine search under tenant and status filters, with full lists however narrow these are."""
     work = Workspace(spark, data_dir, database_dir)
-    index, requests = _index(work, IndexSpec.vector("vector", "cosine")), work.requests(conditions=[SAME_TENANT, SAME_STATUS])
+    index = _index(work, IndexSpec.vector("vector", "cosine"))
+    requests = work.requests(conditions=[SAME_TENANT, SAME_STATUS])
     return index.search(requests, refine_factor=10, decimals=6).select(*HIT_COLUMNS)
 
 
@@ -119,7 +123,8 @@ def ann_query_log(spark: SparkSession, data_dir: str, database_dir: str | None =
     """
     work = Workspace(spark, data_dir, database_dir)
     index = _index(work, IndexSpec.vector("vector", partitions=MAX_PARTITIONS, compressed=False))
-    return work.save("hits", index.search(work.logged_queries(), probes).select("query_id", "rank", "row_id", "_distance"))
+    hits = index.search(work.logged_queries(), probes)
+    return work.save("hits", hits.select("query_id", "rank", "row_id", "_distance"))
 
 
 def ann_related_passages(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:

@@ -12,9 +12,9 @@ from seekframe.indexes.catalog import IndexSpec
 from seekframe.jobs.datasets import BIT_CODES, BODY_VECTORS, PASSAGES, REQUEST_FILTERS
 from seekframe.jobs.workspace import Workspace, once
 from seekframe.jobs.writes import merging
-from seekframe.operators.block_join import QueryBatch
 from seekframe.operators.history import upsert_history
-from seekframe.operators.knn import VectorSpace, WithinDistance, nearest_neighbours, post_filter
+from seekframe.operators.knn import VectorSpace, WithinDistance, nearest_neighbours
+from seekframe.operators.queries import QueryBatch
 from seekframe.plans.filtered import nearest_as_of, nearest_with_any_label
 from seekframe.sources.schema import split_rejects
 
@@ -23,7 +23,8 @@ ORIGIN = (0.0,) * BODY_VECTORS.dimension
 
 
 def _nearest(work: Workspace, queries: QueryBatch, space: VectorSpace = BODY_VECTORS) -> DataFrame:
-    return nearest_neighbours(work.read("passages"), queries, space).select(*queries.keys, "rank", "row_id", "_distance")
+    hits = nearest_neighbours(work.read("passages"), queries, space)
+    return hits.select(*queries.keys, "rank", "row_id", "_distance")
 
 
 def knn_single_vector(
@@ -74,7 +75,8 @@ def knn_batch_hamming(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved search's ten nearest passages among those that pass its filters."""
     work = Workspace(spark, data_dir)
-    hits = nearest_neighbours(work.read("passages"), work.requests(conditions=REQUEST_FILTERS), BODY_VECTORS, carry=["id"])
+    requests = work.requests(conditions=REQUEST_FILTERS)
+    hits = nearest_neighbours(work.read("passages"), requests, BODY_VECTORS, carry=["id"])
     return hits.select("request_id", "rank", "row_id", "id", "_distance")
 
 
@@ -83,7 +85,7 @@ def knn_postfilter(spark: SparkSession, data_dir: str) -> DataFrame:
     work = Workspace(spark, data_dir)
     requests, filtered_on = work.requests(), [each.row_column for each in REQUEST_FILTERS]
     hits = nearest_neighbours(work.read("passages"), requests, BODY_VECTORS, carry=filtered_on)
-    return post_filter(hits, requests, REQUEST_FILTERS).select("request_id", "rank", "row_id", "_distance")
+    return requests.post_filter(hits, REQUEST_FILTERS).select("request_id", "rank", "row_id", "_distance")
 
 
 def knn_distance_range(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,7 +97,8 @@ def knn_distance_range(spark: SparkSession, data_dir: str) -> DataFrame:
 def knn_radius_join(spark: SparkSession, data_dir: str) -> DataFrame:
     """All passages within the band of each saved search that has an upper bound, however many."""
     work = Workspace(spark, data_dir)
-    bounded = work.requests(limit=None, conditions=[WithinDistance(BODY_VECTORS)]).where("abs(max_distance) < double('inf')")
+    requests = work.requests(limit=None, conditions=[WithinDistance(BODY_VECTORS)])
+    bounded = requests.where("abs(max_distance) < double('inf')")
     return nearest_neighbours(work.read("passages"), bounded, BODY_VECTORS)
 
 

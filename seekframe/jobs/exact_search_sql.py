@@ -62,7 +62,8 @@ _UNPACKED_REQUESTS = """(
         WHERE octet_length(packed_vector) = 128 * width),
     parts AS (
         SELECT *, ('0x' || array_to_string(list_transform(
-                      range(width - 1, -1, -1), lambda byte: substr(hex(packed_vector), 2 * (place * width + byte) + 1, 2)
+                      range(width - 1, -1, -1),
+                      lambda byte: substr(hex(packed_vector), 2 * (place * width + byte) + 1, 2)
                   ), ''))::UBIGINT::HUGEINT AS bits,
                (bits >> fraction_bits) % (1 << exponent_bits) AS exponent,
                bits % (1::HUGEINT << fraction_bits) / pow(2, fraction_bits) AS fraction

@@ -12,12 +12,13 @@ from seekframe.indexes.catalog import IndexSpec
 from seekframe.jobs.datasets import BODY_VECTORS, PASSAGES, SAME_STATUS, SAME_TENANT, TITLE_VECTORS
 from seekframe.jobs.workspace import Workspace, once
 from seekframe.operators import hybrid
-from seekframe.operators.block_join import QueryBatch
 from seekframe.operators.bm25 import text_search
 from seekframe.operators.knn import WithinDistance, nearest_neighbours
+from seekframe.operators.lookup import with_columns
 from seekframe.operators.postings import ScannedText
+from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import with_batches
-from seekframe.operators.rerank import RankedLists, ReciprocalRankFusion, Reranker
+from seekframe.operators.rerank import RankedLists, ReciprocalRankFusion, Reranker, WeightedBlend
 from seekframe.plans.requests import answer_requests, judge_requests, split_requests
 from seekframe.plans.search import QUERY_INDEX
 from seekframe.session import concurrently
@@ -36,14 +37,21 @@ def hybrid_search(spark: SparkSession, data_dir: str, database_dir: str | None =
     requests = work.requests(limit="top_k")
     faults = requests.frame.select("request_id", hybrid.hybrid_fault(requests, BODY_VECTORS).alias("reason"))
     work.save("refused_requests", faults.where("reason IS NOT NULL"))
-    hits = hybrid.with_columns(_search(work, requests), work.read("passages"), ["id"])
+    hits = with_columns(_search(work, requests), work.read("passages"), ["id"])
     return hits.select("request_id", "rank", "row_id", "id", "_relevance_score")
 
 
 def hybrid_all_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hybrid search that shows each hit's distance and text score beside the fused score."""
     work = Workspace(spark, data_dir)
-    return _search(work, work.requests(), ReciprocalRankFusion(all_scores=True)).select(*HIT_COLUMNS, "_distance", "_score")
+    hits = _search(work, work.requests(), ReciprocalRankFusion(all_scores=True))
+    return hits.select(*HIT_COLUMNS, "_distance", "_score")
+
+
+def hybrid_search_blended(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Hybrid search ranked by a blend of the normalised distance and text score, instead of by position."""
+    work = Workspace(spark, data_dir)
+    return _search(work, work.requests(), WeightedBlend()).select(*HIT_COLUMNS)
 
 
 def hybrid_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,7 +64,7 @@ def hybrid_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_query_log(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Store the hybrid hits, with titles, of every logged query within its tenant."""
     work = Workspace(spark, data_dir, database_dir)
-    hits = hybrid.with_columns(_search(work, work.logged_queries(within="tenant")), work.read("passages"), ["title"])
+    hits = with_columns(_search(work, work.logged_queries(within="tenant")), work.read("passages"), ["title"])
     return work.save("hits", hits.select("query_id", "rank", "row_id", "title", "_relevance_score"))
 
 
@@ -111,7 +119,12 @@ def load_index_search(spark: SparkSession, data_dir: str, database_dir: str | No
 
     table = Database(spark, work.database.folder).open_table("passages")
     near = table.search([12 + place / 8 for place in range(8)], "title_vector")
-    searches = [table.search().text("12"), table.search().text("7"), near.metric("cosine", 6).limit(4), near.text("12").limit(2)]
+    searches = [
+        table.search().text("12"),
+        table.search().text("7"),
+        near.metric("cosine", decimals=6).limit(4),
+        near.text("12").limit(2),
+    ]
     twelve, seven, by_vector, fused = concurrently(spark, *(search.hits for search in searches))
     stages = {
         "count": table.read().selectExpr("1 AS rank", "bigint(NULL) AS row_id", "count(*) AS measure"),
@@ -120,5 +133,6 @@ def load_index_search(spark: SparkSession, data_dir: str, database_dir: str | No
         "merged": hybrid.merge_results([twelve, seven], [QUERY_INDEX]).selectExpr("*", "NULL AS measure"),
         "hybrid": fused.withColumnRenamed("_relevance_score", "measure"),
     }
-    parts = [rows.selectExpr(f"'{name}' AS stage", "rank", "row_id", "double(measure)") for name, rows in stages.items()]
+    columns = ["rank", "row_id", "double(measure) AS measure"]
+    parts = [rows.selectExpr(f"'{name}' AS stage", *columns) for name, rows in stages.items()]
     return reduce(DataFrame.union, parts)

@@ -5,6 +5,7 @@ from seekframe.jobs.sql_parts import (
     OWN_LIMIT,
     SAME_TENANT_AND_STATUS,
     best_texts,
+    blended,
     cosine,
     fused,
     in_band,
@@ -27,6 +28,12 @@ HYBRID_ALL_SCORES = f"""
     SELECT f.*, _distance, _score FROM {fused("by_vector", "by_text", queries=COMPLETE_REQUESTS)} f
     LEFT JOIN by_vector USING (request_id, row_id) LEFT JOIN by_text USING (request_id, row_id)"""
 
+_BOTH_LISTS = f"""(
+    SELECT request_id, row_id, 1 AS list_no, _distance AS raw_score FROM {nearest(queries=COMPLETE_REQUESTS)}
+    UNION ALL SELECT request_id, row_id, 0, _score FROM {best_texts(queries=COMPLETE_REQUESTS)})"""
+
+HYBRID_SEARCH_BLENDED = blended(_BOTH_LISTS, "request_id")
+
 _DISTANCE_IF_ANY = f"if({usable('p.vector')}, {l2()}, NULL)"
 _IS_ELIGIBLE = f"{SAME_TENANT_AND_STATUS} AND {in_band(_DISTANCE_IF_ANY)}"
 
@@ -40,7 +47,8 @@ HYBRID_QUERY_LOG = f"""
     JOIN passages USING (row_id)"""
 
 _BY_TITLE = nearest(
-    l2("q.title_vector", "p.title_vector"), takes_part=f"{usable('q.title_vector', 8)} AND {usable('p.title_vector', 8)}"
+    l2("q.title_vector", "p.title_vector"),
+    takes_part=f"{usable('q.title_vector', 8)} AND {usable('p.title_vector', 8)}",
 )
 _HAS_BOTH_VECTORS = f"(FROM search_requests WHERE {usable('query_vector')} AND {usable('title_vector', 8)})"
 

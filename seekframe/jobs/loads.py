@@ -6,15 +6,7 @@ from typing import Literal
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seekframe.jobs.datasets import (
-    ATTRIBUTE_FIELDS,
-    BOOLEAN,
-    LONG,
-    PASSAGES,
-    SHOWN_COLUMNS,
-    UPLOAD_FIELDS,
-    fields,
-)
+from seekframe.jobs.datasets import ATTRIBUTE_FIELDS, BOOLEAN, LONG, PASSAGES, SHOWN_COLUMNS, UPLOAD_FIELDS, fields
 from seekframe.jobs.workspace import Workspace, once
 from seekframe.operators.ranking import first_per_key
 from seekframe.plans.ingest import ingest_lines, ingest_whole_uploads
@@ -38,7 +30,8 @@ def ingest_uploads_strict(spark: SparkSession, data_dir: str, database_dir: str
 def _ingest_uploads(work: Workspace, on_bad_vectors: Literal["drop", "fill"], fill_value: float = 0.0) -> DataFrame:
     table, quarantine = uploads_table(work), work.quarantine("upload_lines")
     lines = work.read("upload_lines")
-    work.report("ingest", ingest_lines(lines, UPLOAD_FIELDS, table, quarantine, on_bad_vectors, fill_value, once("load")))
+    counts = ingest_lines(lines, UPLOAD_FIELDS, table, quarantine, on_bad_vectors, fill_value, once("load"))
+    work.report("ingest", counts)
     return table.read()
 
 

@@ -8,7 +8,8 @@ from seekframe.errors import AlreadyExistsError
 from seekframe.indexes.catalog import IndexSpec
 from seekframe.jobs.datasets import IS_EXPIRED, PASSAGES
 from seekframe.jobs.workspace import Workspace, once
-from seekframe.operators.hybrid import with_columns
+from seekframe.jobs.writes import merging
+from seekframe.operators.lookup import with_columns
 
 ONE_OF_EACH_KIND = [
     IndexSpec.scalar("id", "BTree"),
@@ -50,6 +51,16 @@ def label_lookup(spark: SparkSession, data_dir: str, database_dir: str | None =
     return index.holding(work.read("search_requests"), ["request_id"], "label_list")
 
 
+def label_index_refresh(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+    """Upsert the change feed, fold it into the label index, and count each label's rows in the stored index."""
+    work = Workspace(spark, data_dir, database_dir)
+    table = work.stored_passages()
+    table.indexes.ensure(IndexSpec.scalar("label_list", "LabelList"))
+    work.deliver("passage_changes", merging(work, table))
+    table.indexes.refresh()
+    return table.indexes["label_list_idx"].stored().groupBy("value").count().toDF("label", "row_count")
+
+
 def index_list(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Build an index of each kind, replace one, have the replacement of another refused, and list them."""
     work = Workspace(spark, data_dir, database_dir)

@@ -1,6 +1,6 @@
 """The results of the scalar index jobs in DuckDB SQL."""
 
-from seekframe.jobs.sql_parts import IN_PERIOD, SAME_TENANT_AND_STATUS
+from seekframe.jobs.sql_parts import IN_PERIOD, SAME_TENANT_AND_STATUS, merged, winners
 
 BTREE_ID_LOOKUP = "SELECT row_id, id, tenant, title FROM passages SEMI JOIN passage_edits USING (id)"
 
@@ -9,16 +9,23 @@ BTREE_RANGE_LOOKUP = f"""
     WHERE updated_from IS NOT NULL OR updated_to IS NOT NULL"""
 
 BITMAP_LOOKUP = f"""
-    SELECT request_id, row_id FROM search_requests q JOIN passages p ON p.status = q.status AND {SAME_TENANT_AND_STATUS}"""
+    SELECT request_id, row_id
+    FROM search_requests q JOIN passages p ON p.status = q.status AND {SAME_TENANT_AND_STATUS}"""
 
 LABEL_LOOKUP = """
     SELECT request_id, row_id, len(list_intersect(list_distinct(q.label_list), p.label_list))::INT AS matched_labels,
            matched_labels = len(list_distinct(q.label_list)) AS has_all
     FROM search_requests q JOIN passages p ON list_has_any(q.label_list, p.label_list)"""
 
+LABEL_INDEX_REFRESH = f"""
+    SELECT label, count(*) AS row_count
+    FROM (SELECT unnest(list_distinct(label_list)) AS label FROM {merged(winners(), columns="label_list")})
+    GROUP BY label"""
+
 INDEX_LIST = """
     SELECT name || '_idx' AS index_name, index_type, [name] AS column_names
-    FROM (VALUES ('id', 'BTree'), ('status', 'BTree'), ('label_list', 'LabelList'), ('body', 'Fts'), ('vector', 'IvfPq'))
+    FROM (VALUES ('id', 'BTree'), ('status', 'BTree'), ('label_list', 'LabelList'),
+                 ('body', 'Fts'), ('vector', 'IvfPq'))
         built(name, index_type)"""
 
 INDEX_STATISTICS = """

@@ -97,7 +97,8 @@ def prune_old_versions(spark: SparkSession, data_dir: str, database_dir: str | N
 def _list_tables(database: Database, phase: str) -> DataFrame:
     def entry(table: Table) -> DataFrame:
         about = {"phase": phase, "table_name": table.name, "column_names": table.schema.names}
-        return table.read().agg(*(F.lit(value).alias(name) for name, value in about.items()), F.expr("count(*) AS row_count"))
+        labels = [F.lit(value).alias(name) for name, value in about.items()]
+        return table.read().agg(*labels, F.expr("count(*) AS row_count"))
 
     return reduce(DataFrame.union, (entry(database.open_table(name)) for name in database.table_names()))
 

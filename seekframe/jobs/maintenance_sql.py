@@ -10,5 +10,6 @@ DATABASE_TABLE_LIFECYCLE = """
     WITH listed(table_name, column_names, row_count) AS (
         SELECT 'live', (SELECT list(column_name) FROM (DESCRIBE passages)), count(*) FROM passages
         UNION ALL SELECT 'spare', (SELECT list(column_name) FROM (DESCRIBE passages)), 0
-        UNION ALL SELECT 'old', (SELECT list(column_name) FROM (DESCRIBE passage_archive)), count(*) FROM passage_archive)
+        UNION ALL SELECT 'old', (SELECT list(column_name) FROM (DESCRIBE passage_archive)), count(*)
+                  FROM passage_archive)
     SELECT 'loaded' AS phase, * FROM listed UNION ALL SELECT 'dropped', * FROM listed WHERE table_name <> 'old'"""

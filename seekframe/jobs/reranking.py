@@ -56,7 +56,8 @@ def rerank_learned(spark: SparkSession, data_dir: str, database_dir: str | None
     work = Workspace(spark, data_dir, database_dir)
     lists, queries, grades = _lists(work), work.logged_queries(), work.read("relevance_grades")
     features = CandidateFeatures(queries, work.read("passages"), BODY_VECTORS, group="tenant")
-    earlier = work.read("query_log").where("asked_at < TIMESTAMP_NTZ '2025-07-21 00:00:00'").select("query_id").distinct()
+    is_earlier = "asked_at < TIMESTAMP_NTZ '2025-07-21 00:00:00'"
+    earlier = work.read("query_log").where(is_earlier).select("query_id").distinct()
 
     model_folder = work.output_path("models", "reranker")
     LearnedReranker.train(features, lists, grades.join(earlier, "query_id", "left_semi")).save(model_folder)

@@ -1,5 +1,7 @@
 """The results of the reranking jobs in DuckDB SQL."""
 
+from seekframe.jobs.sql_parts import blended
+
 _ENTRIES = "(SELECT DISTINCT * FROM candidate_hits WHERE row_id IS NOT NULL)"
 
 
@@ -33,15 +35,4 @@ RERANK_MERGE_RESULTS = f"""
     FROM (FROM {_ENTRIES} WHERE list_no IN (0, 1)
           QUALIFY row_number() OVER (PARTITION BY query_id, row_id ORDER BY list_no DESC, hit_pos) = 1)"""
 
-RERANK_CUSTOM_SCORER = f"""
-    WITH spans AS (
-        SELECT *, min(raw_score) OVER one_list AS lo, max(raw_score) OVER one_list AS hi
-        FROM {_ENTRIES} WHERE list_no IN (0, 1) AND isfinite(raw_score)
-        WINDOW one_list AS (PARTITION BY query_id, list_no)),
-    worths AS (SELECT *, if(hi = lo, 1, if(list_no = 1, hi - raw_score, raw_score - lo) / (hi - lo)) AS worth FROM spans),
-    blends AS (
-        SELECT query_id, row_id, round(0.7 * max(if(list_no = 1, worth, 0)) + 0.3 * max(if(list_no = 0, worth, 0)), 9) AS blend
-        FROM worths GROUP BY ALL)
-    SELECT query_id, row_number() OVER (PARTITION BY query_id ORDER BY blend DESC, row_id)::INT AS rank,
-           row_id, blend AS _relevance_score
-    FROM blends QUALIFY rank <= 10"""
+RERANK_CUSTOM_SCORER = blended(_ENTRIES, "query_id")

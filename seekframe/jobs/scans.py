@@ -34,7 +34,8 @@ def count_rows_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many passages pass the tenant, status and time filters of each saved search."""
     work = Workspace(spark, data_dir)
     period = TimeRange("updated_at", "updated_from", "updated_to")
-    return count_matching(work.read("passages"), work.read("search_requests"), ["request_id"], ["tenant", "status"], period)
+    passages, requests = work.read("passages"), work.read("search_requests")
+    return count_matching(passages, requests, ["request_id"], ["tenant", "status"], period)
 
 
 def export_result_batches(
@@ -42,7 +43,8 @@ def export_result_batches(
 ) -> DataFrame:
     """Export the published passages in row id order as numbered batches."""
     work = Workspace(spark, data_dir, database_dir)
-    batches = work.stored_passages().search().where(IS_PUBLISHED).select(["row_id", "id", "title"]).to_batches(batch_size)
+    scan = work.stored_passages().search().where(IS_PUBLISHED).select(["row_id", "id", "title"])
+    batches = scan.to_batches(batch_size)
     return work.save("published_batches", batches.select("batch_no", "batch_pos", "row_id", "id", "title"))
 
 

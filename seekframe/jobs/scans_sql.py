@@ -23,8 +23,8 @@ CONCAT_COMMON_COLUMNS = """
 
 SORT_BY_LIMIT = " UNION ALL ".join(
     f"""(SELECT '{direction}' AS direction,
-                row_number() OVER (ORDER BY if(isnan(rating), NULL, rating) {direction} NULLS LAST, row_id)::INT AS rank,
+                row_number() OVER (ORDER BY number {direction} NULLS LAST, row_id)::INT AS rank,
                 row_id, id, rating
-         FROM passages QUALIFY rank <= 100)"""
+         FROM (SELECT *, if(isnan(rating), NULL, rating) AS number FROM passages) QUALIFY rank <= 100)"""
     for direction in ("desc", "asc")
 )

@@ -133,6 +133,24 @@ def fused(first: str, second: str, limit: str = "10", queries: str = "search_req
         QUALIFY rank <= {limit})"""
 
 
+def blended(entries: str, key: str) -> str:
+    """Each query's ten best by 0.7 of the normalised score in list 1, a distance, and 0.3 of that in list 0."""
+    return f"""
+        WITH spans AS (
+            SELECT *, min(raw_score) OVER one_list AS lo, max(raw_score) OVER one_list AS hi
+            FROM {entries} WHERE list_no IN (0, 1) AND isfinite(raw_score)
+            WINDOW one_list AS (PARTITION BY {key}, list_no)),
+        worths AS (
+            SELECT *, if(hi = lo, 1, if(list_no = 1, hi - raw_score, raw_score - lo) / (hi - lo)) AS worth FROM spans),
+        blends AS (
+            SELECT {key}, row_id,
+                   round(0.7 * max(if(list_no = 1, worth, 0)) + 0.3 * max(if(list_no = 0, worth, 0)), 9) AS blend
+            FROM worths GROUP BY ALL)
+        SELECT {key}, row_number() OVER (PARTITION BY {key} ORDER BY blend DESC, row_id)::INT AS rank,
+               row_id, blend AS _relevance_score
+        FROM blends QUALIFY rank <= 10"""
+
+
 def term_counts(rows: str, column: str = "body", tokens: str = SIMPLE_TOKENS) -> str:
     """``term``, ``df`` and ``total_tf`` of a column."""
     return f"""(

@@ -27,11 +27,11 @@ from seekframe.jobs.datasets import (
 )
 from seekframe.jobs.loads import uploads_table
 from seekframe.jobs.workspace import Workspace
-from seekframe.operators.block_join import QueryBatch
 from seekframe.operators.bm25 import text_search
 from seekframe.operators.edit_log import requested_for_deletion
 from seekframe.operators.postings import term_statistics
 from seekframe.operators.quantizer import Quantizer
+from seekframe.operators.queries import QueryBatch
 from seekframe.plans.ingest import ingest_lines
 from seekframe.sources.store import Batch
 from seekframe.streaming import sinks

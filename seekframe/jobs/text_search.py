@@ -11,11 +11,12 @@ from seekframe.indexes.catalog import IndexSpec
 from seekframe.jobs.datasets import PASSAGES, REQUEST_FILTERS
 from seekframe.jobs.workspace import Workspace, once
 from seekframe.jobs.writes import merging
-from seekframe.operators.block_join import QueryBatch
 from seekframe.operators.bm25 import phrase_search, text_search
 from seekframe.operators.changes import deletions
 from seekframe.operators.edit_log import requested_for_deletion
+from seekframe.operators.lookup import with_columns
 from seekframe.operators.postings import ScannedText, term_statistics, unpack, vocabularies
+from seekframe.operators.queries import QueryBatch
 
 HIT_COLUMNS = ["request_id", "rank", "row_id", "_score"]
 
@@ -69,7 +70,8 @@ def fts_search_raw(spark: SparkSession, data_dir: str, database_dir: str | None
 
 def fts_multi_column(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """BM25 search over title and body in one index, adding the two scores."""
-    return _search_index(Workspace(spark, data_dir, database_dir), IndexSpec.text("title", "body", with_positions=False))
+    spec = IndexSpec.text("title", "body", with_positions=False)
+    return _search_index(Workspace(spark, data_dir, database_dir), spec)
 
 
 def fts_phrase_search(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
@@ -87,6 +89,15 @@ def fts_search_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.select("request_id", "rank", "row_id", "id", "title", "_score")
 
 
+def fts_postfilter(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Of each saved search's ten best bodies overall, those that pass its filters."""
+    work = Workspace(spark, data_dir)
+    passages, requests = work.read("passages"), work.requests()
+    hits = text_search(ScannedText(passages, ["body"]), requests)
+    described = with_columns(hits, passages, ["tenant", "status", "updated_at"])
+    return requests.post_filter(described, REQUEST_FILTERS).select(*HIT_COLUMNS)
+
+
 def fts_search_unindexed_rows(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """BM25 search that also finds the latest load, which was appended after the index was built."""
     work = Workspace(spark, data_dir, database_dir)

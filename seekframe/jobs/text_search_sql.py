@@ -39,16 +39,22 @@ FTS_MULTI_COLUMN = f"FROM {best_texts(columns=('title', 'body'))}"
 
 _PHRASES = f"(SELECT *, {SIMPLE_TOKENS.format('query_text')} AS phrase FROM search_requests)"
 _OCCURRENCES = "len(list_filter(range(len(words)), lambda start: words[start + 1 : start + len(phrase)] = phrase))"
+_HOLDS_PHRASE = f"if(list_has_all(words, phrase), {_OCCURRENCES}, 0) > 0"
 
 FTS_PHRASE_SEARCH = f"""
     SELECT request_id, rank, row_id, _score, {_OCCURRENCES}::INT AS occurrences
-    FROM {best_texts(f"if(list_has_all(words, phrase), {_OCCURRENCES}, 0) > 0", queries=_PHRASES, rows=_TOKENIZED_PASSAGES)}
+    FROM {best_texts(_HOLDS_PHRASE, queries=_PHRASES, rows=_TOKENIZED_PASSAGES)}
     JOIN {_PHRASES} USING (request_id) JOIN {_TOKENIZED_PASSAGES} USING (row_id)"""
 
 FTS_SEARCH_FILTERED = f"""
     SELECT request_id, rank, row_id, id, title, _score
     FROM {best_texts(PASSES_FILTERS, OWN_LIMIT)} JOIN passages USING (row_id)"""
 
+FTS_POSTFILTER = f"""
+    SELECT request_id, rank, row_id, _score
+    FROM {best_texts()} JOIN passages p USING (row_id) JOIN search_requests q USING (request_id)
+    WHERE {PASSES_FILTERS}"""
+
 FTS_SEARCH_UNINDEXED_ROWS = f"""
     SELECT request_id, rank, row_id, _score, load_no < (SELECT max(load_no) FROM passages) AS indexed
     FROM {best_texts()} JOIN passages USING (row_id)"""

@@ -16,7 +16,7 @@ from seekframe.columns import require_columns
 from seekframe.database import Database
 from seekframe.indexes.catalog import IndexSpec
 from seekframe.jobs.datasets import PASSAGES, SCHEMAS, TEXT, fields
-from seekframe.operators.block_join import QueryBatch
+from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import first_per_key
 from seekframe.session import materialize, scratch_folder
 from seekframe.sources.files import new_path

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -73,7 +75,8 @@ def merge_sync_export(spark: SparkSession, data_dir: str, database_dir: str | No
 
     def mirror(lines: DataFrame, batch: Batch) -> None:
         latest, every_line = one_per_key(lines, rules).drop("export_line"), work.read("tenant_export")
-        result = table.change(lambda rows: mirror_changes(rows, latest, rules.on, ["tenant"], every_line), "merge", batch)
+        changes = partial(mirror_changes, source=latest, on=rules.on, scope=["tenant"], spared=every_line)
+        result = table.change(changes, "merge", batch)
         work.report("merge", result)
 
     work.deliver("tenant_export", mirror, required=["tenant"])
@@ -124,11 +127,14 @@ def update_sql_expressions(spark: SparkSession, data_dir: str, database_dir: str
         "status": "if(view_count >= 1000, 'popular', status)",
         "title": "title || ' [status=' || status || ']'",
     }
-    work.report("update", table.update_sql(expressions, "view_count >= 100 AND status <> 'archived'", once("halve views")))
+    is_well_read = "view_count >= 100 AND status <> 'archived'"
+    work.report("update", table.update_sql(expressions, is_well_read, once("halve views")))
     return _after_update(table, "title", "status", "view_count")
 
 
-def delete_where(spark: SparkSession, data_dir: str, database_dir: str | None = None, where: str = OUTLIVED) -> DataFrame:
+def delete_where(
+    spark: SparkSession, data_dir: str, database_dir: str | None = None, where: str = OUTLIVED
+) -> DataFrame:
     """A retention job: delete the matching passages, by default those that have expired, or that are old and unread."""
     work = Workspace(spark, data_dir, database_dir)
     table = work.stored_passages()
@@ -154,4 +160,5 @@ def replay_edit_log(spark: SparkSession, data_dir: str, database_dir: str | None
         lambda: quarantine.add(new_to(quarantine, unknown), batch=whole_log),
     )
     work.report("edits", result)
-    return table.read().selectExpr("row_id", "id", "status", "view_count", "coalesce(edits_applied, 0) AS edits_applied")
+    applied = "coalesce(edits_applied, 0) AS edits_applied"
+    return table.read().selectExpr("row_id", "id", "status", "view_count", applied)

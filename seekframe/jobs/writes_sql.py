@@ -12,7 +12,8 @@ MERGE_UPSERT = f"FROM {merged(winners())}"
 MERGE_UPDATE_IF_NEWER = f"FROM {merged(NEWEST_CHANGES, updates='s.updated_at > t.updated_at')}"
 
 MERGE_UPDATE_COMPOSITE_KEY = f"""
-    SELECT old_row_id AS row_id, outcome, {SHOWN} FROM {merged(winners("tenant, id"), _SAME_TENANT_AND_ID, join="LEFT")}"""
+    SELECT old_row_id AS row_id, outcome, {SHOWN}
+    FROM {merged(winners("tenant, id"), _SAME_TENANT_AND_ID, join="LEFT")}"""
 
 MERGE_INSERT_IF_ABSENT = f"FROM {merged(winners(order='change_id'), updates='false')}"
 

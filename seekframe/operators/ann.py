@@ -10,13 +10,14 @@ from pyspark.sql import functions as F
 
 from seekframe.columns import DISTANCE, RANK, ROW_ID, quoted
 from seekframe.functions.vectors import distance
-from seekframe.operators.block_join import QueryBatch, best_matches
+from seekframe.operators.block_join import best_matches
 from seekframe.operators.block_search import COST
 from seekframe.operators.knn import VectorScorer, VectorSpace
 from seekframe.operators.lookup import WantedValues
 from seekframe.operators.quantizer import MAX_PARTITIONS, PARTITION, CodeScorer, Quantizer
+from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import top_k
-from seekframe.session import materialize
+from seekframe.session import broadcast_if_few, materialize
 
 DEFAULT_PROBES = 20
 NEIGHBOR = "neighbor_row_id"
@@ -64,28 +65,23 @@ class PartitionedVectors:
         if short.isEmpty():
             return hits
         again = replace(queries, frame=materialize(queries.frame.join(short, keys, "left_semi")), large=False)
-        return hits.join(again.frame, keys, "left_anti").unionByName(self.probe(again, F.lit(partitions)))
+        widened = materialize(self.probe(again, F.lit(partitions)))
+        return hits.join(again.frame, keys, "left_anti").unionByName(widened)
 
 
 def with_true_distance(candidates: DataFrame, rows: DataFrame, queries: QueryBatch, space: VectorSpace) -> DataFrame:
-    """Replace the candidates' estimated ``_distance`` by the one to their stored vector."""
+    """Replace the estimated ``_distance`` of written-out candidates by the one to their stored vector."""
     asked = queries.frame.selectExpr(*queries.keys, f"{quoted(queries.vector)} AS _asked")
     held = rows.selectExpr(ROW_ID, f"{quoted(space.column)} AS _held")
     measured = distance("_asked", "_held", space.metric)
     return (
-        held.join(candidates, ROW_ID)
+        held.join(broadcast_if_few(candidates, candidates.count()), ROW_ID)
         .join(asked, list(queries.keys))
         .withColumn(DISTANCE, measured if space.decimals is None else F.round(measured, space.decimals))
         .drop("_asked", "_held")
     )
 
 
-def keep_nearest(hits: DataFrame, queries: QueryBatch) -> DataFrame:
-    """Rank hits anew by ``_distance``, then row id, and cut them to each query's limit."""
-    ranked = top_k(hits, queries.keys, [DISTANCE, ROW_ID], queries.largest_limit())
-    return queries.cut_to_limits(ranked)
-
-
 def related_rows(rows: DataFrame, space: VectorSpace, limit: int = 10, probes: int = 10) -> DataFrame:
     """For every row, about the nearest others: ``row_id``, ``rank``, ``neighbor_row_id`` and ``_distance``.
 
@@ -110,8 +106,7 @@ def related_rows(rows: DataFrame, space: VectorSpace, limit: int = 10, probes: i
     lists = hits.groupBy("_leader").agg(F.expr(f"sort_array(collect_list(struct({DISTANCE}, {ROW_ID}))) AS near"))
     others = f"slice(filter(near, other -> other.{ROW_ID} <> {ROW_ID}), 1, {limit})"
     return (
-        vectors.join(leaders, fingerprint)
-        .join(lists, "_leader")
+        vectors.join(leaders.join(lists, "_leader"), fingerprint)
         .selectExpr(ROW_ID, f"posexplode({others}) AS (place, other)")
         .selectExpr(ROW_ID, f"place + 1 AS {RANK}", f"other.{ROW_ID} AS {NEIGHBOR}", f"other.{DISTANCE}")
     )

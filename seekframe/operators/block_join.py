@@ -12,22 +12,20 @@ rows leave the task. Blocks meet in one of two ways:
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass, replace
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, GroupedData
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from seekframe.columns import RANK, ROW_ID, quoted
-from seekframe.operators.block_search import COST, LIMIT, NO_LIMIT, BlockSearch, Condition, Scorer
+from seekframe.operators.block_search import COST, LIMIT, BlockSearch, Scorer
+from seekframe.operators.queries import DEFAULT_LIMIT, QueryBatch
 from seekframe.operators.ranking import top_k
 from seekframe.session import spread
 
-DEFAULT_LIMIT = 10
-
 MAX_BROADCAST_QUERIES = 16_384
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # With more queries than this, pricing the rows costs more than moving them to idle cores.
@@ -41,61 +39,6 @@ MAX_GRIDS = 1 << 20
 GRID_PARTITIONS_PER_CORE = 4
 
 
-@dataclass(frozen=True)
-class QueryBatch:
-    """A DataFrame with one search per row.
-
-    Attributes:
-        frame: The queries.
-        keys: Columns that identify a query; hits repeat them.
-        limit: Hits per query: a number, the name of a column (10 where it is not positive), or
-            ``None`` for all matches, unranked.
-        vector: The column with the query vector.
-        text: The column with the query text.
-        within: A column of both sides that must be equal, such as a tenant. A null matches
-            nothing. A query may hold a list of distinct values to search several groups.
-        conditions: Further filters on each pair.
-        large: Skips the attempt to broadcast, for queries known to be as many as the rows.
-    """
-
-    frame: DataFrame
-    keys: Sequence[str]
-    limit: int | str | None = DEFAULT_LIMIT
-    vector: str = "query_vector"
-    text: str = "query_text"
-    within: str | None = None
-    conditions: Sequence[Condition] = ()
-    large: bool = False
-
-    def where(self, condition: Column | str) -> QueryBatch:
-        """The same searches, for fewer queries."""
-        return replace(self, frame=self.frame.where(condition))
-
-    def limits(self) -> Column:
-        """The number of hits that each query wants."""
-        if isinstance(self.limit, str):
-            return F.expr(f"CAST(if({quoted(self.limit)} > 0, {quoted(self.limit)}, {DEFAULT_LIMIT}) AS BIGINT)")
-        return F.expr(f"{NO_LIMIT if self.limit is None else self.limit}L")
-
-    def largest_limit(self) -> int:
-        """The most hits that any query wants."""
-        if isinstance(self.limit, int):
-            return self.limit
-        return self.frame.agg(F.max(self.limits())).first()[0] or DEFAULT_LIMIT
-
-    def cut_to_limits(self, hits: DataFrame) -> DataFrame:
-        """Cut hits that are ranked up to ``largest_limit`` to each query's own limit."""
-        if not isinstance(self.limit, str):
-            return hits
-        wishes = self.frame.select(*self.keys, self.limits().alias(LIMIT))
-        return hits.join(wishes, list(self.keys)).where(f"{RANK} <= {LIMIT}").drop(LIMIT)
-
-    @property
-    def is_filtered(self) -> bool:
-        """Whether the searches look at other columns of the rows than the searched one."""
-        return bool(self.within or self.conditions)
-
-
 def best_matches(
     rows: DataFrame,
     queries: QueryBatch,

@@ -13,10 +13,12 @@ from pyspark.sql import functions as F
 
 from seekframe.columns import RANK, ROW_ID, SCORE
 from seekframe.functions.text import inverse_document_frequency, term_weight, tokenize
-from seekframe.operators.block_join import QueryBatch, best_matches
+from seekframe.operators.block_join import best_matches
 from seekframe.operators.block_search import COST, LIMIT, Pairs
 from seekframe.operators.postings import TextSource, term_statistics, unpack
+from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import top_k
+from seekframe.session import materialize
 
 # Scores are cut to this precision before ranking, so that the order of a sum cannot break a tie.
 SCORE_DECIMALS = 6
@@ -63,7 +65,8 @@ def phrase_search(source: TextSource, queries: QueryBatch, rows: DataFrame | Non
     asked = phrases.selectExpr("*", "explode(array_distinct(_phrase)) AS term")
     postings, rarity = _weigh(source, asked.select("term"), with_positions=True)
 
-    anchored = (
+    # Written out so that Spark knows its size, and joins few phrases without shuffling the documents again.
+    anchored = materialize(
         asked.join(rarity, "term")
         .groupBy(*queries.keys, LIMIT, "_phrase", "field")
         .agg(F.expr("sort_array(collect_list(struct(idf, term)), false) AS _terms"))

@@ -13,10 +13,14 @@ from typing import Literal
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from seekframe.columns import CHANGE, DELETED, INSERTED, ROW_ID, UPDATED, quoted, require_columns
 from seekframe.errors import DuplicateKeyError
 from seekframe.operators.ranking import first_per_key
+from seekframe.session import estimated_bytes
+
+FEW_KEYS_BYTES = 4 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -45,6 +49,8 @@ class MergeRules:
     def __post_init__(self) -> None:
         if not self.on or isinstance(self.on, str):
             raise ValueError("a merge needs a list of one or more key columns")
+        if not (self.update_matched or self.insert_unmatched or self.delete_missing):
+            raise ValueError("a merge must update, insert or delete")
         if self.keep not in ("first", "last"):
             raise ValueError(f"keep must be 'first' or 'last', not {self.keep!r}")
 
@@ -62,19 +68,29 @@ def updates(rows: DataFrame, assignments: Mapping[str, Column], where: str | Non
 
 def deletions(rows: DataFrame) -> DataFrame:
     """Change records that delete all of ``rows``. Only their ids are kept."""
-    blanks = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in rows.schema if f.name != ROW_ID]
-    return rows.selectExpr(ROW_ID, *blanks, f"'{DELETED}' AS {CHANGE}")
+    return _records(rows, [ROW_ID], rows.schema, DELETED)
+
+
+def _records(rows: DataFrame, given: Sequence[str], schema: StructType, change: str) -> DataFrame:
+    """Change records with the ``given`` columns of ``rows``, and nulls in the rest of ``schema``."""
+    values = [
+        quoted(f.name) if f.name in given else f"CAST(NULL AS {f.dataType.simpleString()}) AS {quoted(f.name)}"
+        for f in schema
+    ]
+    return rows.selectExpr(*values, f"'{change}' AS {CHANGE}")
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key ``stored`` does not hold.
 
-    The stored keys are first narrowed to those in question. Spark can broadcast a small input for
-    that, which a direct anti join would not allow, and the stored side is then never shuffled.
+    Unless they are few, the stored keys are first narrowed to those in question. Spark can broadcast
+    a small input for that, which a direct anti join would not allow, so they are never all shuffled.
     """
     names = list(map(quoted, keys))
-    known = stored.select(*names).join(rows.select(*names), list(keys), "left_semi").distinct()
-    return rows.join(known, list(keys), "left_anti")
+    known = stored.select(*names)
+    if estimated_bytes(known) > FEW_KEYS_BYTES:
+        known = known.join(rows.select(*names), list(keys), "left_semi").distinct()
+    return rows.join(known, list(keys), "left_anti").selectExpr(*map(quoted, rows.columns))
 
 
 def one_per_key(source: DataFrame, rules: MergeRules) -> DataFrame:
@@ -105,15 +121,18 @@ def merge_changes(target: DataFrame, source: DataFrame, rules: MergeRules) -> Da
 
     parts = []
     if rules.update_matched:
-        same_key = " AND ".join(f"target.{quoted(key)} = source.{quoted(key)}" for key in rules.on)
-        matched = target.alias("target").join(source.alias("source"), F.expr(same_key))
+        # With a plain "=", Spark would add null checks to the source here and shuffle it anew for the inserts.
+        same_key = " AND ".join(f"target.{quoted(key)} <=> source.{quoted(key)}" for key in rules.on)
+        keyed = target.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in rules.on))
+        matched = keyed.alias("target").join(source.alias("source"), F.expr(same_key))
         values = [f"{'source' if name in given else 'target'}.{quoted(name)}" for name in target.columns]
         parts.append(matched.where(_condition(rules.update_matched)).selectExpr(*values, f"'{UPDATED}' AS {CHANGE}"))
     if rules.insert_unmatched:
-        parts.append(absent_from(source, target, rules.on).selectExpr(*map(quoted, given), f"'{INSERTED}' AS {CHANGE}"))
-    doomed = target.alias("target").where(_condition(rules.delete_missing or "false"))
-    parts.append(deletions(doomed.join(source.select(*map(quoted, rules.on)), list(rules.on), "left_anti")))
-    return reduce(lambda a, b: a.unionByName(b, allowMissingColumns=True), parts)
+        parts.append(_records(absent_from(source, target, rules.on), given, target.schema, INSERTED))
+    if rules.delete_missing:
+        doomed = target.alias("target").where(_condition(rules.delete_missing))
+        parts.append(deletions(doomed.join(source.select(*map(quoted, rules.on)), list(rules.on), "left_anti")))
+    return reduce(DataFrame.unionByName, parts)
 
 
 def mirror_changes(

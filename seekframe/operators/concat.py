@@ -4,18 +4,21 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from functools import reduce
+from itertools import accumulate
 
 from pyspark.sql import DataFrame
 
 from seekframe.columns import ROW_ID, quoted, require_columns
+from seekframe.operators.changes import absent_from
 from seekframe.operators.ranking import first_per_key
 
 
 def concatenate(tables: Sequence[DataFrame], deduplicate: bool = False, order: Sequence[str] = ()) -> DataFrame:
     """Stack ``tables`` on the columns that all of them have, in the first table's order.
 
-    With ``deduplicate``, each row id keeps one whole row: that of the earliest table, and within
-    a table the first by the ``order`` columns. A lone table is returned as it is.
+    With ``deduplicate``, a row id that several tables hold keeps the whole row of the earliest. If
+    a table may itself repeat a row id, name the ``order`` columns that say which row is first.
+    A lone table is returned as it is.
     """
     if not tables:
         raise ValueError("there are no tables to concatenate")
@@ -23,9 +26,12 @@ def concatenate(tables: Sequence[DataFrame], deduplicate: bool = False, order: S
         return tables[0]
     everywhere = set.intersection(*(set(table.columns) for table in tables))
     common = [quoted(name) for name in tables[0].columns if name in everywhere]
-    parts = [table.selectExpr(*common, f"{place} AS _table") for place, table in enumerate(tables)]
-    stacked = reduce(DataFrame.union, parts)
+    parts = [table.select(*common) for table in tables]
     if deduplicate:
         require_columns([ROW_ID, *order], everywhere)
-        stacked = first_per_key(stacked, [ROW_ID], ["_table", *order])
-    return stacked.drop("_table")
+        # Of the earlier tables only the ids are looked at, so the first table is never shuffled whole.
+        earlier = accumulate((part.select(ROW_ID) for part in parts), DataFrame.union)
+        parts = [parts[0], *(absent_from(part, held, [ROW_ID]) for part, held in zip(parts[1:], earlier))]
+        if order:
+            parts = [first_per_key(part, [ROW_ID], order) for part in parts]
+    return reduce(DataFrame.union, parts)

@@ -34,26 +34,26 @@ def count_matching(
     wanted = filters.selectExpr(*keys, f"{shape} AS _shape", f"{period.start} AS _start", f"{period.end} AS _end")
     timed = rows.selectExpr(*equal, f"{period.column} AS _time", f"to_date({period.column}) AS _day")
 
+    per_day = timed.groupBy(*equal, "_day").agg(F.expr(f"count(*) AS {ROW_COUNT}"))
     whole_days = (
-        _count_by_shape(timed, equal, ["_day"])
+        _under_each_shape(per_day, equal)
+        .groupBy("_shape", "_day")
+        .agg(F.sum(ROW_COUNT).alias(ROW_COUNT))
         .join(wanted, "_shape")
         .where("(_start IS NULL OR _day > to_date(_start)) AND (_end IS NULL OR _day < to_date(_end))")
     )
     edges = wanted.selectExpr("*", "explode(array_distinct(array(to_date(_start), to_date(_end)))) AS _day")
-    on_edges = timed.join(edges.select("_day").distinct(), "_day", "left_semi")
     part_days = (
-        _count_by_shape(on_edges, equal, ["_day", "_time"])
+        _under_each_shape(timed.join(edges.select("_day").distinct(), "_day", "left_semi"), equal)
         .join(edges, ["_shape", "_day"])
         .where("(_start IS NULL OR _time >= _start) AND (_end IS NULL OR _time < _end)")
     )
-    parts = whole_days.select(*keys, ROW_COUNT).union(part_days.select(*keys, ROW_COUNT))
+    parts = whole_days.select(*keys, ROW_COUNT).union(part_days.selectExpr(*keys, "1L"))
     return parts.union(filters.selectExpr(*keys, "0L")).groupBy(*keys).agg(F.sum(ROW_COUNT).alias(ROW_COUNT))
 
 
-def _count_by_shape(rows: DataFrame, equal: Sequence[str], detail: Sequence[str]) -> DataFrame:
-    """Count rows under every filter shape that they pass: each ``equal`` column as it is, or null for any."""
-    counts = rows.groupBy(*equal, *detail).agg(F.expr(f"count(*) AS {ROW_COUNT}"))
+def _under_each_shape(rows: DataFrame, equal: Sequence[str]) -> DataFrame:
+    """Repeat rows for every ``_shape`` of filter that they pass: each column as it is, or null for any."""
     for name in equal:
-        counts = counts.withColumn(name, F.expr(f"explode(array_distinct(array({name}, NULL)))"))
-    shape = F.expr(f"struct({', '.join(equal)}) AS _shape")
-    return counts.groupBy(shape, *detail).agg(F.sum(ROW_COUNT).alias(ROW_COUNT))
+        rows = rows.withColumn(name, F.expr(f"explode(if({name} IS NULL, array({name}), array({name}, NULL)))"))
+    return rows.withColumn("_shape", F.expr(f"struct({', '.join(equal)})"))

@@ -7,14 +7,14 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seekframe.columns import RANK, ROW_ID, quoted
-from seekframe.operators.block_join import QueryBatch
+from seekframe.columns import RANK, ROW_ID
 from seekframe.operators.bm25 import text_search
 from seekframe.operators.concat import concatenate
 from seekframe.operators.knn import VectorSpace, nearest_neighbours
 from seekframe.operators.postings import TextSource
+from seekframe.operators.queries import QueryBatch
 from seekframe.operators.rerank import LIST_NO, POSITION, RankedLists, ReciprocalRankFusion, Reranker
-from seekframe.session import materialize
+from seekframe.session import concurrently
 
 
 def hybrid_fault(queries: QueryBatch, space: VectorSpace) -> Column:
@@ -31,8 +31,11 @@ def hybrid_search(
     give no rows. See ``fuse`` for the result.
     """
     complete = queries.where(hybrid_fault(queries, space).isNull())
-    vector_hits = nearest_neighbours(rows, complete, space)
-    text_hits = text_search(text, complete, rows if queries.is_filtered else None)
+    vector_hits, text_hits = concurrently(
+        rows.sparkSession,
+        lambda: nearest_neighbours(rows, complete, space),
+        lambda: text_search(text, complete, rows if queries.is_filtered else None),
+    )
     return fuse(complete, [vector_hits], text_hits, reranker)
 
 
@@ -52,14 +55,8 @@ def fuse(
 
 def merge_results(results: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     """Put ranked results one after the other, whatever their scores, and keep each row's first hit."""
-    lists = [hits.selectExpr(*keys, f"{no} AS {LIST_NO}", f"{RANK} - 1 AS {POSITION}", ROW_ID) for no, hits in enumerate(results, 1)]
+    lists = [
+        hits.selectExpr(*keys, f"{number} AS {LIST_NO}", f"{RANK} - 1 AS {POSITION}", ROW_ID)
+        for number, hits in enumerate(results, 1)
+    ]
     return RankedLists(concatenate(lists), keys).merged().select(*keys, RANK, ROW_ID)
-
-
-def with_columns(hits: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fetch columns for the final hits only.
-
-    The hits are written first. Spark then knows their size and, if they are few, broadcasts them
-    instead of shuffling the table.
-    """
-    return materialize(hits).join(rows.select(ROW_ID, *map(quoted, columns)), ROW_ID)

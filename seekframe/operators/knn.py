@@ -11,13 +11,15 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seekframe.columns import DISTANCE, ROW_ID, quoted
+from seekframe.columns import DISTANCE, ROW_ID
 from seekframe.functions.arrays import as_matrix
-from seekframe.functions.filters import Compare, all_hold
 from seekframe.functions.vectors import Metric, is_usable, resolve_metric
-from seekframe.operators.block_join import QueryBatch, best_matches
+from seekframe.operators.block_join import best_matches
 from seekframe.operators.block_search import COST, Pairs, PricedBlock
 from seekframe.operators.distances import CodeBlock, VectorBlock
+from seekframe.operators.queries import QueryBatch
+
+NEAREST_FIRST = (DISTANCE, ROW_ID)
 
 
 @dataclass(frozen=True)
@@ -74,13 +76,6 @@ def nearest_by_own_metric(
     return hits.withColumnRenamed(COST, DISTANCE)
 
 
-def post_filter(hits: DataFrame, queries: QueryBatch, filters: Sequence[Compare]) -> DataFrame:
-    """Keep the hits that pass their query's ``filters``. Ranks stay, so they may have gaps."""
-    same_query = [F.expr(f"hit.{quoted(key)} = query.{quoted(key)}") for key in queries.keys]
-    passes = all_hold(filters, "hit", "query")
-    return hits.alias("hit").join(queries.frame.alias("query"), [*same_query, passes], "left_semi")
-
-
 @dataclass(frozen=True)
 class VectorScorer:
     """Prices pairs by the distance between the row's vector and the one in ``query_column``."""
@@ -201,5 +196,6 @@ def _usable_in_batch(vectors: pa.Array, space: VectorSpace) -> np.ndarray:
     usable = lengths.fill_null(-1).to_numpy() == space.dimension
     if space.metric != "hamming":
         matrix = as_matrix(vectors.filter(usable), space.dimension)
-        usable[np.flatnonzero(usable)] = np.isfinite(matrix).all(axis=1) & (space.metric != "cosine" or matrix.any(axis=1))
+        has_direction = space.metric != "cosine" or matrix.any(axis=1)
+        usable[np.flatnonzero(usable)] = np.isfinite(matrix).all(axis=1) & has_direction
     return usable

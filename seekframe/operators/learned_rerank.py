@@ -14,8 +14,8 @@ from pyspark.sql import functions as F
 
 from seekframe.columns import RELEVANCE, ROW_ID
 from seekframe.functions.vectors import distance
-from seekframe.operators.block_join import QueryBatch
 from seekframe.operators.knn import VectorSpace
+from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import has_hot_group, number_rows
 from seekframe.operators.rerank import LIST_NO, POSITION, RAW_SCORE, TEXT_LIST, RankedLists, Reranker
 from seekframe.session import materialize
@@ -82,9 +82,11 @@ class LearnedReranker(Reranker):
         graded = RankedLists(lists.entries.join(labels, [*keys, ROW_ID], "left_semi"), keys, lists.hot)
         examples = materialize(features.of(graded).join(labels, [*keys, ROW_ID]))
         if examples.isEmpty():
-            return cls(features, PipelineModel([SQLTransformer(statement=f"SELECT *, fused_rank AS {RELEVANCE} FROM __THIS__")]))
+            by_fused_rank = SQLTransformer(statement=f"SELECT *, fused_rank AS {RELEVANCE} FROM __THIS__")
+            return cls(features, PipelineModel([by_fused_rank]))
         regression = LinearRegression(labelCol=GRADE, predictionCol=RELEVANCE, regParam=RIDGE_PENALTY, solver="normal")
-        return cls(features, Pipeline(stages=[VectorAssembler(inputCols=FEATURES, outputCol="features"), regression]).fit(examples))
+        assembler = VectorAssembler(inputCols=FEATURES, outputCol="features")
+        return cls(features, Pipeline(stages=[assembler, regression]).fit(examples))
 
     @classmethod
     def load(cls, features: CandidateFeatures, folder: str) -> LearnedReranker:
@@ -119,7 +121,8 @@ def pairwise_quality(scored: DataFrame, grades: DataFrame, keys: Sequence[str])
     ordered pairs follows from the rank sum of the better level (the Mann-Whitney statistic).
     """
     keys = list(keys)
-    graded = materialize(scored.join(mean_grades(grades, keys), [*keys, ROW_ID]).select(*keys, ROW_ID, GRADE, RELEVANCE))
+    with_grades = scored.join(mean_grades(grades, keys), [*keys, ROW_ID])
+    graded = materialize(with_grades.select(*keys, ROW_ID, GRADE, RELEVANCE))
     levels = graded.selectExpr(*keys, f"{GRADE} AS rival").distinct()
     contest = [*keys, "worse", "better"]
     entrants = (

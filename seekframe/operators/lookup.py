@@ -1,12 +1,14 @@
-"""Restricting a large DataFrame to wanted values in a way that reaches the file scan."""
+"""Picking a few values or rows out of a large DataFrame without shuffling it."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
 
-from seekframe.columns import literal, quoted
+from seekframe.columns import ROW_ID, literal, quoted
+from seekframe.session import broadcast_if_few, materialize
 
 MAX_PUSHED_VALUES = 4096
 MAX_PUSHED_VALUE_BYTES = 4096
@@ -45,6 +47,15 @@ class WantedValues:
         return rows.where(is_among(column, sorted({hashed % buckets for hashed in self._listed.values()})))
 
 
+def with_columns(hits: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Fetch columns of ``rows`` for the final hits only.
+
+    The hits are written and counted first. If they are few, they are broadcast and the table is not shuffled.
+    """
+    written = materialize(hits)
+    return broadcast_if_few(written, written.count()).join(rows.select(ROW_ID, *map(quoted, columns)), ROW_ID)
+
+
 def bucket_of(column: str, buckets: int) -> str:
     """SQL for the hash bucket of a value."""
     return f"CAST(pmod(xxhash64({quoted(column)}), {buckets}) AS INT)"

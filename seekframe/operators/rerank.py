@@ -141,7 +141,8 @@ class ReciprocalRankFusion(Reranker):
                 "vector_pos": f"min({POSITION}) {in_vector}",
                 "text_pos": f"min({POSITION}) {in_text}",
             }
-        return lists.entries.groupBy(*lists.keys, ROW_ID).agg(*(F.expr(f"{v} AS {name}") for name, v in figures.items()))
+        aggregates = [F.expr(f"{value} AS {name}") for name, value in figures.items()]
+        return lists.entries.groupBy(*lists.keys, ROW_ID).agg(*aggregates)
 
 
 @dataclass(frozen=True)

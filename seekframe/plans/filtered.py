@@ -9,12 +9,10 @@ from pyspark.sql import functions as F
 
 from seekframe.columns import DISTANCE, ROW_ID, quoted
 from seekframe.indexes.scalar import VALUE, LabelListIndex, distinct_labels
-from seekframe.operators.ann import keep_nearest
-from seekframe.operators.block_join import QueryBatch
 from seekframe.operators.history import COPIES, VALID_FROM, ValidAt
-from seekframe.operators.knn import VectorSpace, nearest_neighbours
+from seekframe.operators.knn import NEAREST_FIRST, VectorSpace, nearest_neighbours
 from seekframe.operators.lookup import WantedValues
-from seekframe.operators.ranking import top_k
+from seekframe.operators.queries import QueryBatch
 
 
 def nearest_with_any_label(index: LabelListIndex, queries: QueryBatch, labels: str, space: VectorSpace) -> DataFrame:
@@ -27,10 +25,10 @@ def nearest_with_any_label(index: LabelListIndex, queries: QueryBatch, labels: s
         raise ValueError("a label search is grouped by label; give other equalities as conditions")
     per_label = queries.frame.withColumn("_label", F.expr(f"explode({distinct_labels(labels)})"))
     labelled = index.entries(WantedValues(per_label.select("_label"))).selectExpr(ROW_ID, f"{VALUE} AS _label")
-    candidates = index.store.rows(index.snapshot).join(labelled, ROW_ID)
+    candidates = index.table_rows().join(labelled, ROW_ID)
     searches = replace(queries, frame=per_label, keys=[*queries.keys, "_label"], within="_label")
     hits = nearest_neighbours(candidates, searches, space).select(*queries.keys, ROW_ID, DISTANCE).distinct()
-    return keep_nearest(hits, queries)
+    return queries.best_of(hits, NEAREST_FIRST)
 
 
 def nearest_as_of(history: DataFrame, queries: QueryBatch, time: str, key: str, space: VectorSpace) -> DataFrame:
@@ -41,7 +39,6 @@ def nearest_as_of(history: DataFrame, queries: QueryBatch, time: str, key: str,
     """
     then = replace(queries, conditions=[*queries.conditions, ValidAt(time)])
     contents = nearest_neighbours(history, then, space, tie_break=[key, ROW_ID, VALID_FROM], carry=[COPIES])
-    limit = queries.largest_limit()
-    each_copy = f"explode(sequence(1, least({COPIES}, {limit}))) AS _copy"
+    each_copy = f"explode(sequence(1, least({COPIES}, {queries.largest_limit() or COPIES}))) AS _copy"
     hits = contents.selectExpr(*queries.keys, quoted(key), DISTANCE, each_copy).drop("_copy")
-    return queries.cut_to_limits(top_k(hits, queries.keys, [DISTANCE, key], limit))
+    return queries.best_of(hits, [DISTANCE, key])

@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 
 from seekframe.columns import REASON
 from seekframe.functions.row_dictionaries import parse_row_dictionaries
-from seekframe.session import concurrently, materialize, spread
+from seekframe.session import cached, concurrently, materialize, spread
 from seekframe.sources.schema import has_bad_vector
 from seekframe.sources.store import Batch
 from seekframe.table import Table
@@ -31,7 +31,7 @@ class IngestReport:
 
 
 def check_lines(lines: DataFrame, fields: StructType) -> DataFrame:
-    """Parse each ``payload`` once, adding ``fields``, ``reason`` and ``bad_vector``.
+    """Parse each ``payload``, adding ``fields``, ``reason`` and ``bad_vector``.
 
     Only malformed lines, which are those with a reason, keep their payload.
     """
@@ -40,7 +40,7 @@ def check_lines(lines: DataFrame, fields: StructType) -> DataFrame:
         BAD_VECTOR: F.isnull(REASON) & has_bad_vector(fields),
         PAYLOAD: F.expr(f"if({REASON} IS NULL, NULL, {PAYLOAD})"),
     }
-    return materialize(parsed.withColumns(verdicts))
+    return parsed.withColumns(verdicts)
 
 
 def ingest_lines(
@@ -56,16 +56,16 @@ def ingest_lines(
 
     Each table takes the columns that it declares from those of ``check_lines``.
     """
-    checked = check_lines(lines, fields)
-    sound = checked.where(f"{REASON} IS NULL").select(*table.schema.names)
-    malformed = checked.where(f"{REASON} IS NOT NULL").select(*quarantine.schema.names)
-    written, dropped, rejected = concurrently(
-        table.spark,
-        lambda: table.add(sound, on_bad_vectors=on_bad_vectors, fill_value=fill_value, batch=batch).inserted,
-        lambda: checked.where(BAD_VECTOR).count() if on_bad_vectors == "drop" else 0,
-        lambda: quarantine.add(malformed, batch=batch).inserted,
-    )
-    return IngestReport(written, dropped, rejected)
+    with cached(check_lines(lines, fields)) as checked:
+        bad_vectors = checked.where(BAD_VECTOR).count()
+        sound = checked.where(f"{REASON} IS NULL").select(*table.schema.names)
+        malformed = checked.where(f"{REASON} IS NOT NULL").select(*quarantine.schema.names)
+        written, rejected = concurrently(
+            table.spark,
+            lambda: table.add(sound, on_bad_vectors=on_bad_vectors, fill_value=fill_value, batch=batch),
+            lambda: quarantine.add(malformed, batch=batch),
+        )
+    return IngestReport(written.inserted, bad_vectors if on_bad_vectors == "drop" else 0, rejected.inserted)
 
 
 def ingest_whole_uploads(
@@ -76,17 +76,18 @@ def ingest_whole_uploads(
     The report has ``line_count``, ``malformed_lines``, ``bad_vector_lines``, ``rows_written`` as
     counted in the table, and for a refused upload its ``first_faulty_line`` with the ``reason``.
     """
-    checked = check_lines(lines, fields).withColumn("_faulty", F.expr(f"{REASON} IS NOT NULL OR {BAD_VECTOR}"))
-    refused = checked.where("_faulty").select(upload).distinct()
-    table.add(checked.where("NOT _faulty").join(refused, upload, "left_anti").select(*table.schema.names), batch=batch)
-
-    faulty_line = f"if(_faulty, {line}, NULL)"
-    report = checked.groupBy(upload).agg(
-        F.expr("count(*) AS line_count"),
-        F.expr(f"count({REASON}) AS malformed_lines"),
-        F.expr(f"count_if({BAD_VECTOR}) AS bad_vector_lines"),
-        F.expr(f"min({faulty_line}) AS first_faulty_line"),
-        F.expr(f"min_by(coalesce({REASON}, 'vector of the wrong length'), {faulty_line}) AS {REASON}"),
-    )
+    faulty_line = f"if({REASON} IS NOT NULL OR {BAD_VECTOR}, {line}, NULL)"
+    figures = [
+        "count(*) AS line_count",
+        f"count({REASON}) AS malformed_lines",
+        f"count_if({BAD_VECTOR}) AS bad_vector_lines",
+        f"min({faulty_line}) AS first_faulty_line",
+        f"min_by(coalesce({REASON}, 'vector of the wrong length'), {faulty_line}) AS {REASON}",
+    ]
+    with cached(check_lines(lines, fields)) as checked:
+        report = materialize(checked.groupBy(upload).agg(*map(F.expr, figures)))
+        refused = report.where("first_faulty_line IS NOT NULL")
+        accepted = checked.where(f"{faulty_line} IS NULL").join(refused, upload, "left_anti")
+        table.add(accepted.select(*table.schema.names), batch=batch)
     stored = table.read().groupBy(upload).agg(F.expr("count(*) AS rows_written"))
     return report.join(stored, upload, "left").fillna({"rows_written": 0})

@@ -12,11 +12,11 @@ from pyspark.sql import functions as F
 
 from seekframe.columns import DISTANCE, RANK, REASON, RELEVANCE, ROW_ID, SCORE
 from seekframe.functions.vectors import is_usable
-from seekframe.operators.block_join import QueryBatch
 from seekframe.operators.bm25 import text_search
 from seekframe.operators.hybrid import fuse
 from seekframe.operators.knn import VectorSpace, nearest_by_own_metric
 from seekframe.operators.postings import TextSource
+from seekframe.operators.queries import QueryBatch
 from seekframe.operators.rerank import ReciprocalRankFusion
 
 COSINE_DECIMALS = 6
@@ -44,7 +44,8 @@ def split_requests(requests: DataFrame, dimension: int) -> tuple[DataFrame, Data
 
     Beyond ``judge_requests``, a cosine search for the zero vector is refused, since it has no answer.
     """
-    has_no_direction = F.expr("resolved_type <> 'fts' AND metric = 'cosine'") & ~is_usable("query_vector", dimension, "cosine")
+    by_cosine = F.expr("resolved_type <> 'fts' AND metric = 'cosine'")
+    has_no_direction = by_cosine & ~is_usable("query_vector", dimension, "cosine")
     reason = F.coalesce(F.expr("nullif(verdict, 'ok')"), F.when(has_no_direction, "zero_vector"))
     judged = judge_requests(requests, dimension).withColumn(REASON, reason).drop("verdict")
     return judged.where(f"{REASON} IS NULL").drop(REASON), judged.where(f"{REASON} IS NOT NULL")

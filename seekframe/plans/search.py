@@ -9,7 +9,6 @@ from typing import Literal, get_args
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from seekframe.columns import RANK, ROW_ID, quoted, require_columns
 from seekframe.errors import NotFoundError, SchemaError
@@ -19,13 +18,14 @@ from seekframe.indexes.catalog import IndexCatalog
 from seekframe.indexes.text import TextIndex
 from seekframe.indexes.vector import INDEXED, VectorIndex
 from seekframe.operators.ann import DEFAULT_PROBES
-from seekframe.operators.block_join import DEFAULT_LIMIT, QueryBatch
 from seekframe.operators.bm25 import phrase_search, text_search
-from seekframe.operators.hybrid import fuse, with_columns
+from seekframe.operators.hybrid import fuse
 from seekframe.operators.knn import VectorSpace, WithinDistance, nearest_neighbours
 from seekframe.operators.postings import ScannedText, TextSource
+from seekframe.operators.queries import DEFAULT_LIMIT, QueryBatch
 from seekframe.operators.ranking import cut_into_batches, with_batches
 from seekframe.operators.rerank import Reranker
+from seekframe.session import broadcast_if_few
 from seekframe.sources.schema import vector_dimensions
 from seekframe.sources.store import RowStore, Snapshot
 
@@ -33,8 +33,6 @@ QueryType = Literal["auto", "vector", "fts", "hybrid"]
 QueryVectors = Sequence[float] | Sequence[Sequence[float]] | np.ndarray | pa.Array | pa.ChunkedArray | bytes
 
 QUERY_INDEX = "query_index"
-# Up to this many hits are broadcast to fetch their columns.
-MAX_BROADCAST_HITS = 1_000_000
 
 
 @dataclass(frozen=True)
@@ -190,10 +188,7 @@ class Search:
         if self._where and not self._prefilter:
             rows = rows.where(self._where)
         rows = rows.select(*dict.fromkeys([quoted(ROW_ID), *self._shown(snapshot)]))
-        if self._query_count() * (self._limit or DEFAULT_LIMIT) <= MAX_BROADCAST_HITS:
-            described = rows.join(F.broadcast(hits), ROW_ID)
-        else:
-            described = with_columns(hits, rows, rows.columns[1:])
+        described = rows.join(broadcast_if_few(hits, self._query_count() * (self._limit or DEFAULT_LIMIT)), ROW_ID)
         scores = [name for name in hits.columns if name not in (QUERY_INDEX, ROW_ID, RANK)]
         return described.select(*self._shown(snapshot), *scores, *self._order())
 
@@ -214,7 +209,8 @@ class Search:
             if index is None or self._range:
                 vector_hits = [nearest_neighbours(rows, queries, space)]
             else:
-                found = index.search(queries, self._probes or DEFAULT_PROBES, self._refine_factor, where, self._decimals)
+                probes = self._probes or DEFAULT_PROBES
+                found = index.search(queries, probes, self._refine_factor, where, self._decimals)
                 vector_hits = [found.drop(INDEXED)]
         if by_text:
             search = phrase_search if self._phrase else text_search

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from seekframe.columns import DISTANCE, RANK, ROW_ID
 from seekframe.indexes.vector import VectorIndex
 from seekframe.operators.ann import with_true_distance
-from seekframe.operators.block_join import QueryBatch
 from seekframe.operators.knn import nearest_neighbours
 from seekframe.operators.quantizer import PARTITION
-from seekframe.session import materialize
+from seekframe.operators.queries import QueryBatch
+from seekframe.session import concurrently, materialize
 
 
 def recall_sweep(
@@ -26,33 +26,57 @@ def recall_sweep(
     query's last exact hit, and ``scanned_rows`` the entries in the probed partitions. One search
     serves all combinations, since a lower refine factor takes a prefix of the same candidates.
     """
-    keys, space, rows = list(queries.keys), index.space, index.store.rows(index.snapshot)
-    queries = queries.where(space.usable(queries.vector))
-    truth = nearest_neighbours(rows, queries, space).groupBy(*keys)
-    truth = truth.agg(F.expr("count(*) AS wanted"), F.expr(f"max({DISTANCE}) AS reach"))
-
-    settings = queries.frame.withColumn("probes", F.explode(F.lit(list(probes))))
-    widest = replace(queries, frame=settings, keys=[*keys, "probes"], limit=queries.largest_limit() * max(refine_factors))
-    candidates = materialize(index.partitioned().probe(widest, F.col("probes")))
-    measured = with_true_distance(candidates.select(*keys, ROW_ID).distinct(), rows, queries, space)
-    good = measured.join(truth, keys).where(f"{DISTANCE} <= reach").select(*keys, ROW_ID, "wanted")
+    queries = queries.where(index.space.usable(queries.vector))
+    settings = replace(
+        queries,
+        frame=_for_each(queries.frame, "probes", probes),
+        keys=[*queries.keys, "probes"],
+        limit=queries.largest_limit() * max(refine_factors),
+    )
+    truth, candidates = concurrently(
+        index.store.spark,
+        lambda: materialize(_exact_reach(index, queries)),
+        lambda: materialize(index.partitioned().probe(settings, F.col("probes"))),
+    )
+    wanted = _for_each(truth.agg(F.expr("sum(wanted) AS wanted")), "probes", probes)
+    effort = wanted.unionByName(_scanned(index, settings), allowMissingColumns=True)
+    found = _found(index, queries, candidates, truth, refine_factors)
+    figures = _for_each(effort, "refine_factor", refine_factors).unionByName(found, allowMissingColumns=True)
+
+    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("wanted", "found", "scanned_rows"))
+    report = figures.groupBy("probes", "refine_factor").agg(*totals)
+    recall = "try_divide(found, wanted) AS recall"
+    return report.selectExpr("probes", "refine_factor", "wanted", "found", recall, "scanned_rows")
+
+
+def _for_each(rows: DataFrame, name: str, values: Sequence[int]) -> DataFrame:
+    return rows.withColumn(name, F.explode(F.lit(list(values))))
+
 
-    factors = F.explode(F.lit(list(refine_factors)))
-    found = (
-        candidates.join(good, [*keys, ROW_ID])
-        .withColumn("refine_factor", factors)
+def _exact_reach(index: VectorIndex, queries: QueryBatch) -> DataFrame:
+    """For each query, the number of its exact hits (``wanted``) and the distance of the last (``reach``)."""
+    hits = nearest_neighbours(index.table_rows(), queries, index.space)
+    return hits.groupBy(*queries.keys).agg(F.expr("count(*) AS wanted"), F.expr(f"max({DISTANCE}) AS reach"))
+
+
+def _found(
+    index: VectorIndex, queries: QueryBatch, candidates: DataFrame, truth: DataFrame, refine_factors: Sequence[int]
+) -> DataFrame:
+    """For each query and setting, how many of the hits that refinement would keep are within reach."""
+    keys = list(queries.keys)
+    pairs = candidates.select(*keys, ROW_ID).distinct()
+    measured = with_true_distance(pairs, index.table_rows(), queries, index.space)
+    good = measured.join(truth, keys).where(f"{DISTANCE} <= reach").select(*keys, ROW_ID, "wanted")
+    return (
+        _for_each(candidates.join(good, [*keys, ROW_ID]), "refine_factor", refine_factors)
         .where(f"{RANK} <= wanted * refine_factor")
         .groupBy(*keys, "probes", "refine_factor")
         .agg(F.expr("least(count(*), max(wanted)) AS found"))
     )
-    sizes = index.entries(with_unindexed=False).groupBy(PARTITION).agg(F.expr("count(*) AS scanned_rows"))
-    probed = settings.select("probes", F.explode(index.quantizer.probe(queries.vector, F.col("probes"))).alias(PARTITION))
-    scanned = probed.join(sizes, PARTITION).withColumn("refine_factor", factors)
-    wanted = truth.agg(F.expr("sum(wanted) AS wanted")).withColumn("probes", F.explode(F.lit(list(probes))))
 
-    parts = wanted.withColumn("refine_factor", factors)
-    for part in (found, scanned):
-        parts = parts.unionByName(part, allowMissingColumns=True)
-    totals = (F.expr(f"coalesce(sum({name}), 0) AS {name}") for name in ("wanted", "found", "scanned_rows"))
-    report = parts.groupBy("probes", "refine_factor").agg(*totals)
-    return report.selectExpr("probes", "refine_factor", "wanted", "found", "try_divide(found, wanted) AS recall", "scanned_rows")
+
+def _scanned(index: VectorIndex, settings: QueryBatch) -> DataFrame:
+    """The size of each partition that a query probes under each setting."""
+    sizes = index.entries(with_unindexed=False).groupBy(PARTITION).agg(F.expr("count(*) AS scanned_rows"))
+    probed = settings.frame.withColumn(PARTITION, F.explode(index.quantizer.probe(settings.vector, F.col("probes"))))
+    return probed.join(sizes, PARTITION).select("probes", "scanned_rows")

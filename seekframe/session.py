@@ -20,6 +20,8 @@ SPREAD_ABOVE_BYTES = 256 * 1024
 SPREAD_BELOW_BYTES_PER_CORE = 32 * 1024 * 1024
 
 MAX_CONCURRENT_JOBS = 8
+# The most rows of a few ids and numbers that are broadcast, to spare a wide table its shuffle.
+MAX_BROADCAST_ROWS = 2_000_000
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -72,11 +74,20 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
+    """Mark a narrow DataFrame for broadcast if its counted number of ``rows`` allows it."""
+    return narrow.hint("broadcast") if rows <= MAX_BROADCAST_ROWS else narrow
+
+
+def estimated_bytes(frame: DataFrame) -> int:
+    """The size that Spark's optimizer expects ``frame`` to have. No data is read."""
+    return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def spread(frame: DataFrame, *keys: str) -> DataFrame:
     """Deal a modest input out to all cores before CPU-heavy work. Large input is never shuffled."""
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    size = int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if SPREAD_ABOVE_BYTES < size < cores * SPREAD_BELOW_BYTES_PER_CORE:
+    if SPREAD_ABOVE_BYTES < estimated_bytes(frame) < cores * SPREAD_BELOW_BYTES_PER_CORE:
         return frame.repartition(cores, *keys)
     return frame
 

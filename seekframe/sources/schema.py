@@ -79,7 +79,7 @@ def conform(rows: DataFrame, schema: StructType) -> DataFrame:
 
 def as_declared(schema: StructType) -> list[str]:
     """SQL that selects each column of ``schema`` with its declared type."""
-    return [f"CAST({quoted(field.name)} AS {field.dataType.simpleString()}) AS {quoted(field.name)}" for field in schema]
+    return [f"CAST({quoted(f.name)} AS {f.dataType.simpleString()}) AS {quoted(f.name)}" for f in schema]
 
 
 def refuse_nulls(rows: DataFrame, schema: StructType) -> DataFrame:

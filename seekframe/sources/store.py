@@ -20,6 +20,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from seekframe.columns import CHANGE, DELETED, INSERTED, ROW_ID, UPDATED, VERSION, quoted
 from seekframe.errors import NotFoundError
+from seekframe.session import broadcast_if_few
 from seekframe.sources.commit_log import CommitLog
 from seekframe.sources.files import Files, new_path
 from seekframe.sources.schema import as_declared
@@ -51,14 +52,14 @@ class WriteResult:
 class Segment:
     """The Parquet folder of one write.
 
-    ``version`` is that of its newest record. ``retires`` is set if it updates or deletes earlier rows.
+    ``version`` is that of its newest record. ``retires`` counts its updates and deletes.
     """
 
     folder: str
     version: int
     files: int
     bytes: int
-    retires: bool = False
+    retires: int = 0
     adopted: bool = False
 
 
@@ -199,7 +200,8 @@ class RowStore:
         retiring = [segment for segment in segments if segment.retires]
         if not retiring:
             return None
-        return self.records(snapshot, retiring).where(f"{CHANGE} <> '{INSERTED}'").selectExpr(ROW_ID, VERSION)
+        records = self.records(snapshot, retiring).where(f"{CHANGE} <> '{INSERTED}'")
+        return broadcast_if_few(records.selectExpr(ROW_ID, VERSION), sum(segment.retires for segment in retiring))
 
     def live_records(self, snapshot: Snapshot, segments: Sequence[Segment] | None = None) -> DataFrame:
         """The current record of each row in ``segments``, by default in the whole table."""
@@ -241,7 +243,7 @@ class RowStore:
             return snapshot.next_row_id
         return self.records(snapshot, snapshot.segments).selectExpr(f"coalesce(max({ROW_ID}), -1)").first()[0] + 1
 
-    def write_segment(self, records: DataFrame, version: int, retires: bool = False) -> Segment:
+    def write_segment(self, records: DataFrame, version: int, retires: int = 0) -> Segment:
         """Write records to a new folder. Nobody reads it until a commit lists it."""
         folder = self.new_folder(DATA_FOLDER, "segment-")
         _writer(records.selectExpr("*", f"{version}L AS {SEGMENT}")).parquet(self.path(folder))
@@ -259,7 +261,8 @@ class RowStore:
         version = base.version + 1
         next_row_id = self.next_row_id(base)
         seen = Observation()
-        records = _with_row_ids(changes.selectExpr(*as_declared(base.row_schema), CHANGE, f"{version}L AS {VERSION}"), next_row_id)
+        typed = changes.selectExpr(*as_declared(base.row_schema), CHANGE, f"{version}L AS {VERSION}")
+        records = _with_row_ids(typed, next_row_id)
         tallies = (F.expr(f"count_if({CHANGE} = '{kind}') AS {kind}") for kind in (INSERTED, UPDATED, DELETED))
         records = records.observe(seen, F.expr(f"max({ROW_ID}) AS last_row_id"), *tallies)
         segment = self.write_segment(records, version)
@@ -275,7 +278,7 @@ class RowStore:
             self.files.release(self.path(segment.folder))
             self.commit(base, operation, next_row_id=next_row_id)
         else:
-            segments = [*base.segments, replace(segment, retires=result.updated + result.deleted > 0)]
+            segments = [*base.segments, replace(segment, retires=result.updated + result.deleted)]
             self.commit(base, operation, segments=segments, next_row_id=max(next_row_id, last_row_id + 1))
         return result
 
@@ -298,7 +301,8 @@ class RowStore:
 
 
 def _with_row_ids(records: DataFrame, first_free: int) -> DataFrame:
-    return records.withColumn(ROW_ID, F.expr(f"coalesce({ROW_ID}, bigint({first_free} + monotonically_increasing_id()))"))
+    fresh = f"bigint({first_free} + monotonically_increasing_id())"
+    return records.withColumn(ROW_ID, F.expr(f"coalesce({ROW_ID}, {fresh})"))
 
 
 def _writer(records: DataFrame) -> DataFrameWriter:

@@ -9,7 +9,7 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 from itertools import takewhile
 
-from seekframe.columns import CHANGE, DELETED, VERSION
+from seekframe.columns import CHANGE, INSERTED, ROW_ID, VERSION
 from seekframe.sources.store import DATA_FOLDER, INDEX_FOLDER, SEGMENT, RowStore, Segment, Snapshot
 
 MIN_TARGET_FILE_BYTES = 16 * 1024 * 1024
@@ -100,11 +100,11 @@ def _worth_rewriting(store: RowStore, base: Snapshot, target_file_bytes: int) ->
 def _owed_to_indexes(store: RowStore, base: Snapshot) -> list[Segment]:
     """Save the ids of the updated and deleted rows that an index still holds entries for."""
     indexed_up_to = min((index.version for index in base.indexes.values()), default=base.version)
-    unseen = store.retirements(base, [segment for segment in base.segments if segment.version > indexed_up_to])
-    if unseen is None:
+    unseen = [segment for segment in base.segments if segment.retires and segment.version > indexed_up_to]
+    if not unseen:
         return base.retired
-    records = unseen.where(f"{VERSION} > {indexed_up_to}").selectExpr("*", f"'{DELETED}' AS {CHANGE}")
-    return [*base.retired, store.write_segment(records, base.version, retires=True)]
+    records = store.records(base, unseen).where(f"{CHANGE} <> '{INSERTED}'").select(ROW_ID, CHANGE, VERSION)
+    return [*base.retired, store.write_segment(records, base.version, sum(segment.retires for segment in unseen))]
 
 
 def prune(store: RowStore, older_than: timedelta = DEFAULT_RETENTION, delete_unverified: bool = False) -> PruneReport:

@@ -17,12 +17,15 @@ Sink = Callable[[DataFrame, Batch], object]
 FILES_PER_BATCH = 1000
 
 
-def file_stream(spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
+def file_stream(
+    spark: SparkSession, path: str, schema: StructType, files_per_batch: int = FILES_PER_BATCH
+) -> DataFrame:
     """The Parquet files that are at ``path`` or land there later, in batches of bounded size."""
     # Spark takes a plain path only if it is a folder; as a pattern, it may name a file too.
     parent, slash, name = path.rstrip("/").rpartition("/")
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch)
-    return reader.parquet(f"{parent}{slash}{{{name}}}")
+    # By default Spark would pass over a file that lands with a week-old timestamp.
+    return reader.option("maxFileAge", "36500d").parquet(f"{parent}{slash}{{{name}}}")
 
 
 def start_stream(stream: DataFrame, sink: Sink, checkpoint: str, interval: str | None = None) -> StreamingQuery:

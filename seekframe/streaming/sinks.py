@@ -11,10 +11,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
 
 from seekframe.columns import ROW_ID, quoted
-from seekframe.operators.ann import keep_nearest
-from seekframe.operators.block_join import QueryBatch
 from seekframe.operators.changes import MergeRules, absent_from, deletions
-from seekframe.operators.knn import VectorSpace, nearest_neighbours
+from seekframe.operators.knn import NEAREST_FIRST, VectorSpace, nearest_neighbours
+from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import first_per_key
 from seekframe.session import concurrently
 from seekframe.sources.schema import BadVectors, split_rejects
@@ -79,7 +78,7 @@ def keep_nearest_in(lists: Table, searches: QueryBatch, space: VectorSpace) -> S
     """Keep each saved search's nearest rows in ``lists``. New rows compete with the lists, not with earlier rows."""
 
     def sink(rows: DataFrame, batch: Batch) -> None:
-        best = keep_nearest(nearest_neighbours(rows, searches, space).unionByName(read_hits(lists)), searches)
+        best = searches.best_of(nearest_neighbours(rows, searches, space).unionByName(read_hits(lists)), NEAREST_FIRST)
         lists.add(best.withColumnRenamed(ROW_ID, HIT), mode="overwrite", batch=batch)
 
     return sink

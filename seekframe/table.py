@@ -114,12 +114,16 @@ class Table:
             pending = [number for number in chunk if not base.has_committed(Batch(writer, number))]
             if not pending:
                 continue
-            numbered = rows.withColumn(BATCH, F.expr(quoted(column))).where(f"{BATCH} BETWEEN {pending[0]} AND {pending[-1]}")
+            due = rows.where(f"{quoted(column)} BETWEEN {pending[0]} AND {pending[-1]}")
+            numbered = due.withColumn(BATCH, F.expr(quoted(column)))
             schema = StructType([*base.row_schema, StructField(BATCH, LongType())])
             checked = conform(numbered if column in schema.names else numbered.drop(column), schema)
-            self.store.append_batches(base, _as_inserts(handle_bad_vectors(checked, schema, on_bad_vectors)), writer, pending)
+            inserts = _as_inserts(handle_bad_vectors(checked, schema, on_bad_vectors))
+            self.store.append_batches(base, inserts, writer, pending)
 
-    def change(self, changes: Callable[[DataFrame], DataFrame], operation: str, batch: Batch | None = None) -> WriteResult:
+    def change(
+        self, changes: Callable[[DataFrame], DataFrame], operation: str, batch: Batch | None = None
+    ) -> WriteResult:
         """Commit the change records that ``changes`` derives from the current rows.
 
         See ``seekframe.operators.changes`` for ways to make them.
@@ -167,7 +171,8 @@ class Table:
             source = source.drop(*(name for name in rules.sequence if name not in schema.names))
             given = source.columns
             needed = StructType([f for f in schema if f.name in given or (rules.insert_unmatched and not f.nullable)])
-            return merge_changes(rows, handle_bad_vectors(conform(source, needed), needed, on_bad_vectors, fill_value), rules)
+            checked = handle_bad_vectors(conform(source, needed), needed, on_bad_vectors, fill_value)
+            return merge_changes(rows, checked, rules)
 
         return self.change(changes, "merge", batch)
 

@@ -19,7 +19,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from seekframe.jobs.datasets import CONTENT_COLUMNS, SCHEMAS
 
-WORDS = ["la", "la", "la", "La", "12", "7", "élan", "дом", "タツ", "a_b", "it's", "x" * 400, "é", "${la}", "\\"]
+WORDS = ["la", "la", "la", "La", "12", "7", "élan", "дом", "タツ", "a_b", "it's", "x" * 400, "e\u0301", "${la}", "\\"]
 WORDS += [f"w{number}" for number in range(25)]
 STATUSES = ["published", "published", "published", "draft", "draft ", "Published", "archived", "expired", "", None]
 TENANTS = ["velmoqa", "velmoqa", "north", "south", "", None]
@@ -58,7 +58,7 @@ class AwkwardTables:
 
     def text(self, most: int) -> str | None:
         words = self.dice.choices(WORDS, k=self.dice.randint(1, most))
-        usual = "".join(word + self.pick(" ", " ", " ", ", ", "\t", " ", "\x0b") for word in words)[:-1]
+        usual = "".join(word + self.pick(" ", " ", " ", ", ", "\t", "\u00a0", "\x0b") for word in words)[:-1]
         return self.sometimes(0.08, self.pick(None, "", "?!"), usual)
 
     def vector(self, length: int = 128) -> list | None:
@@ -70,7 +70,8 @@ class AwkwardTables:
         return self.sometimes(0.2, None, self.dice.choices(LABELS, k=self.dice.randrange(4)))
 
     def identifier(self) -> str:
-        return self.sometimes(1 / 3, "home#0", self.pick("d", "d", "D", " d") + str(self.dice.randrange(self.size // 3)))
+        usual = self.pick("d", "d", "D", " d") + str(self.dice.randrange(self.size // 3))
+        return self.sometimes(1 / 3, "home#0", usual)
 
     def content(self) -> dict:
         is_copy = self.dice.random() < 1 / 3
@@ -109,14 +110,17 @@ class AwkwardTables:
         }
 
     def request(self, request_id: int) -> dict:
-        packed_type, layout = self.pick(("half", "<f2"), ("float", "<f4"), ("double", "<f8"), ("int", "<f4"), (None, "<f4"))
+        layouts = {"half": "<f2", "float": "<f4", "double": "<f8", "int": "<f4", None: "<f4"}
+        packed_type, layout = self.pick(*layouts.items())
         packed = np.array(self.vector() or [], dtype=float).astype(layout).tobytes()
         query_type = self.pick("vector", "auto", None, "fts", "fts", "hybrid", "hybrid", "FTS")
         return {
             "request_id": request_id,
             "query_type": query_type,
             "query_text": self.sometimes(0.1, "la la", self.text(3)),
-            "query_vector": self.sometimes(0.8 * (query_type == "fts"), None, self.sometimes(0.1, [0.0] * 128, self.vector())),
+            "query_vector": self.sometimes(
+                0.8 * (query_type == "fts"), None, self.sometimes(0.1, [0.0] * 128, self.vector())
+            ),
             "title_vector": self.vector(8),
             "bit_code": self.sometimes(0.1, self.pick(None, b"short"), self.dice.randbytes(16)),
             "packed_type": packed_type,
@@ -158,7 +162,8 @@ class AwkwardTables:
 
     def upload(self) -> str | None:
         numbers = [*self.numbers.normal(0, 1, 126).round(4).tolist(), 1, 2e-7]
-        fields = {"id": ['a "quoted" ]} id'], "title": [self.text(3) or ""], "vector": numbers, "title_vector": numbers[-8:]}
+        vectors = {"vector": numbers, "title_vector": numbers[-8:]}
+        fields = {"id": ['a "quoted" ]} id'], "title": [self.text(3) or ""], **vectors}
         faults = [{"vector": []}, {"vector": numbers * 2}, {"title_vector": [1]}, {"vector": [None]}, {"vector": ["1"]}]
         return self.payload(fields, [*faults, {"id": "bare"}, {"id": [7]}, {"title": [None]}, {"ID": ["x"]}])
 
@@ -172,15 +177,18 @@ class AwkwardTables:
             "published": [self.pick(None, "2024-02-29", "9999-12-31", "1500-03-01")],
             "seen_at": [self.pick(None, "2025-03-30T02:30:00", "1500-03-01T00:00:00")],
         }
-        faults = [{"priority": [256]}, {"priority": [1.0]}, {"checksum": [2**64]}, {"checksum": [-1]}, {"rating": ["1"]}]
-        faults += [{"active": [1]}, {"published": ["2025-02-29"]}, {"published": ["2025-2-1"]}, {"id": [None]}]
-        return self.payload(fields, [*faults, {"seen_at": ["2025-01-01T24:00:00"]}, {"seen_at": ["2025-01-01T01:00:00Z"]}])
+        faults = [{"priority": [256]}, {"priority": [1.0]}, {"checksum": [2**64]}, {"checksum": [-1]}]
+        faults += [{"rating": ["1"]}, {"active": [1]}]
+        faults += [{"published": ["2025-02-29"]}, {"published": ["2025-2-1"]}, {"id": [None]}]
+        faults += [{"seen_at": ["2025-01-01T24:00:00"]}, {"seen_at": ["2025-01-01T01:00:00Z"]}]
+        return self.payload(fields, faults)
 
     def tables(self) -> dict[str, list[dict]]:
         """The rows of every input table."""
         some = range(self.size // 2)
         changes = [
-            {"change_id": 997 * n - 5000, "batch_no": self.pick(-1, 2, 5), "arrived_at": self.moment(7), **self.sent_in()}
+            {"change_id": 997 * n - 5000, "batch_no": self.pick(-1, 2, 5), "arrived_at": self.moment(7)}
+            | self.sent_in()
             for n in some
         ]
         exported = [line for line in (self.sent_in() for _ in some) if line["tenant"] != "south"]
@@ -198,7 +206,9 @@ class AwkwardTables:
             "search_requests": [self.request(n) for n in range(-3, 70)],
             "query_log": self.redelivered([self.logged_query(n) for n in range(40)]),
             "candidate_hits": self.redelivered(candidates),
-            "relevance_grades": [{"grade_id": n, "grade": self.pick(None, 0, 1, 3), **hit} for n, hit in enumerate(graded)],
+            "relevance_grades": [
+                {"grade_id": n, "grade": self.pick(None, 0, 1, 3), **hit} for n, hit in enumerate(graded)
+            ],
             "documents": [{"doc_id": n, "text": self.text(400)} for n in range(40)],
             "benchmark": [{"item_id": n, "text": self.text(40)} for n in range(15)],
         }

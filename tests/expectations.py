@@ -56,11 +56,14 @@ def scatter(points, around):
 
 def check_lists(db, exact, recall, key="request_id", result="result"):
     """Lists are full, ranked and free of repeats, and most hits are as near as the exact ones."""
-    db.execute(f"CREATE TEMP TABLE truth AS SELECT {key}, count(*) AS hits, max(_distance) AS reach FROM {exact} GROUP BY 1")
+    truth = f"SELECT {key}, count(*) AS hits, max(_distance) AS reach FROM {exact} GROUP BY 1"
+    db.execute(f"CREATE TEMP TABLE truth AS {truth}")
     found = rows(db, f"SELECT {key}, count(DISTINCT row_id), count(*) FROM {result} GROUP BY 1")
     assert sorted(found) == sorted(rows(db, f"SELECT {key}, hits, hits FROM truth"))
-    assert not rows(db, f"FROM {result} QUALIFY rank <> row_number() OVER (PARTITION BY {key} ORDER BY _distance, row_id)")
-    assert value(db, f"SELECT coalesce(avg((actual <= reach)::INT), 1) FROM measured JOIN truth USING ({key})") >= recall
+    in_order = f"row_number() OVER (PARTITION BY {key} ORDER BY _distance, row_id)"
+    assert not rows(db, f"FROM {result} QUALIFY rank <> {in_order}")
+    share_near = "coalesce(avg((actual <= reach)::INT), 1)"
+    assert value(db, f"SELECT {share_near} FROM measured JOIN truth USING ({key})") >= recall
 
 
 def measure(db, distance=sql.l2(), queries="search_requests", key="request_id", result="result", exact=True):
@@ -93,7 +96,8 @@ def ann_search_unindexed_rows(db):
     measure(db, f"if(p.status IS DISTINCT FROM 'expired' AND indexed <> ({IS_LATEST}), {sql.l2()}, NULL)")
     db.execute(f"CREATE TEMP TABLE exact AS {sql.nearest(rows=UNEXPIRED)}")
     check_lists(db, "exact", 0.9)
-    assert not rows(db, f"FROM exact JOIN passages USING (row_id) ANTI JOIN result USING (request_id, row_id) WHERE {IS_LATEST}")
+    missed = "exact JOIN passages USING (row_id) ANTI JOIN result USING (request_id, row_id)"
+    assert not rows(db, f"FROM {missed} WHERE {IS_LATEST}")
 
 
 def ann_query_log(db):
@@ -152,7 +156,8 @@ def ivf_train_centroids(db):
     assert report == [(n, (nearest == n).sum(), pytest.approx(distances[nearest == n, n].sum())) for n in numbers]
     assert sum(scatter(points[nearest == n], points[nearest == n]) for n in set(nearest)) >= 0.98 * total
     dice = np.random.default_rng(0)
-    by_chance = [squared_distances(points, dice.choice(points, len(numbers), replace=False)).min(axis=1).sum() for _ in range(5)]
+    draws = [dice.choice(points, len(numbers), replace=False) for _ in range(5)]
+    by_chance = [squared_distances(points, drawn).min(axis=1).sum() for drawn in draws]
     assert total <= 0.8 * np.mean(by_chance)
 
 

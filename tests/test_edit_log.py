@@ -15,7 +15,12 @@ STATUSES = [None, "", "a", "b", "c", "d"]
 def draw(edit_ids):
     dice = random.Random(5)
     rows = [
-        {"row_id": n, "id": dice.choice(["hot", "x", "y", "z"]), "status": dice.choice(STATUSES), "view_count": dice.choice([None, 3])}
+        {
+            "row_id": n,
+            "id": dice.choice(["hot", "x", "y", "z"]),
+            "status": dice.choice(STATUSES),
+            "view_count": dice.choice([None, 3]),
+        }
         for n in range(60)
     ]
     edits = []
@@ -66,4 +71,5 @@ def test_a_rerun_applies_only_newer_edits(spark, tmp_path):
     rows, edits = draw(range(120))
     for length in (50, 50, 120):
         data_dir = write_tables(tmp_path, {"passages": rows, "passage_edits": edits[:length]})
-        assert sorted(values(replay_edit_log(spark, data_dir, str(tmp_path / "database")))) == replay(rows, edits[:length])
+        table = replay_edit_log(spark, data_dir, str(tmp_path / "database"))
+        assert sorted(values(table)) == replay(rows, edits[:length])

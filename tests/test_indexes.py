@@ -28,7 +28,13 @@ SPECS = [
 def make_rows(numbers):
     vectors = np.random.default_rng(numbers[0]).normal(size=(len(numbers), 8))
     return [
-        {"number": n, "colour": ["red", "blue", None][n % 3], "tags": [f"t{n % 4}", "all", None], "body": f"a w{n % 7} a w{n % 5}", "v": v}
+        {
+            "number": n,
+            "colour": ["red", "blue", None][n % 3],
+            "tags": [f"t{n % 4}", "all", None],
+            "body": f"a w{n % 7} a w{n % 5}",
+            "v": v,
+        }
         for n, v in zip(numbers, vectors)
     ]
 
@@ -42,8 +48,12 @@ def table(database):
 
 @pytest.fixture(scope="module")
 def asked(spark):
-    rows = [(1, 10, 500, "red", ["t1", "all"], "a w3", [1.0] * 8, 3), (2, None, 5, "green", ["new"], "fresh", [-1.0] * 8, None)]
-    schema = "q int, low int, high int, colour string, tags array<string>, query_text string, query_vector array<float>, k int"
+    rows = [
+        (1, 10, 500, "red", ["t1", "all"], "a w3", [1.0] * 8, 3),
+        (2, None, 5, "green", ["new"], "fresh", [-1.0] * 8, None),
+    ]
+    schema = """q int, low int, high int, colour string, tags array<string>,
+                query_text string, query_vector array<float>, k int"""
     return spark.createDataFrame(rows, schema).coalesce(1).cache()
 
 
@@ -71,7 +81,8 @@ def test_indexes_stay_right_through_writes_compaction_and_refresh(table, asked):
     table.add(make_rows(range(400, 450)))
     assert len(table.indexes.refresh()) == 5
     table.add(make_rows(range(450, 480)))
-    table.update({"number": -1, "colour": "green", "tags": ["new"], "body": "fresh", "v": [-1.0] * 8}, "number % 50 = 13")
+    changed = {"number": -1, "colour": "green", "tags": ["new"], "body": "fresh", "v": [-1.0] * 8}
+    table.update(changed, "number % 50 = 13")
     table.delete("number % 10 = 0")
     coverage = ["indexed_rows", "unindexed_rows", "num_indices"]
     assert values(table.indexes.statistics(), *coverage) == [(396, 36, 2)] * 5
@@ -85,7 +96,8 @@ def test_indexes_stay_right_through_writes_compaction_and_refresh(table, asked):
     assert values(table.indexes.statistics(), *coverage) == [(432, 0, 1)] * 5
     assert_indexes_agree_with_scans(table, asked)
     queries = QueryBatch(asked, ["q"], limit=None)
-    indexed, scanned = (phrase_search(text, queries) for text in (table.indexes["body_idx"], ScannedText(table.read(), ["body"])))
+    indexed = phrase_search(table.indexes["body_idx"], queries)
+    scanned = phrase_search(ScannedText(table.read(), ["body"]), queries)
     assert sorted(values(indexed)) == sorted(values(scanned))
 
 
@@ -114,7 +126,12 @@ def test_an_index_is_replaced_only_on_request_and_only_when_built(table):
 
 @pytest.mark.parametrize(
     "spec",
-    [IndexSpec.scalar("missing"), IndexSpec.text("number"), IndexSpec.vector("tags"), IndexSpec.vector("v", sub_vectors=3)],
+    [
+        IndexSpec.scalar("missing"),
+        IndexSpec.text("number"),
+        IndexSpec.vector("tags"),
+        IndexSpec.vector("v", sub_vectors=3),
+    ],
 )
 def test_unsuitable_indexes_are_refused(database, spec):
     table = database.create_table("t", SCHEMA)

@@ -24,7 +24,8 @@ def plain_distance(a, b, metric):
     if metric == "l2":
         return total((x - y) * (x - y) for x, y in zip(a, b))
     product = total(x * y for x, y in zip(a, b))
-    return 1 - (product if metric == "dot" else product / (math.sqrt(total(x * x for x in a)) * math.sqrt(total(y * y for y in b))))
+    lengths = math.sqrt(total(x * x for x in a)) * math.sqrt(total(y * y for y in b))
+    return 1 - (product if metric == "dot" else product / lengths)
 
 
 def clouds(shape):
@@ -74,7 +75,8 @@ def test_the_grid_gives_the_same_hits(spark, tight_limits, within):
     rows, queries = frames(spark, clouds("plain"))
     hits = nearest_neighbours(rows, QueryBatch(queries, ["q"], within=within), VectorSpace("v", 24))
     assert "FlatMapCoGroupsInArrow" in plan_of(hits)
-    assert sorted(values(hits, "q", "rank", "row_id", "_distance")) == plain_search(clouds("plain"), "l2", 10, bool(within))
+    expected = plain_search(clouds("plain"), "l2", 10, same_group=bool(within))
+    assert sorted(values(hits, "q", "rank", "row_id", "_distance")) == expected
 
 
 def test_queries_are_broadcast_only_within_the_byte_bound(spark, monkeypatch):
@@ -86,14 +88,16 @@ def test_queries_are_broadcast_only_within_the_byte_bound(spark, monkeypatch):
 
 def test_the_distance_expression_agrees_with_the_search(spark):
     a, b = clouds("plain")[:2].tolist()
-    pair = spark.createDataFrame([(a, b, b"\xff\x01", b"\x0f\x03")], "a array<float>, b array<float>, x binary, y binary")
+    schema = "a array<float>, b array<float>, x binary, y binary"
+    pair = spark.createDataFrame([(a, b, b"\xff\x01", b"\x0f\x03")], schema)
     metrics = ["l2", "cosine", "dot"]
     measured = pair.select(*(distance("a", "b", metric) for metric in metrics), distance("x", "y", "hamming"))
     assert list(measured.first()) == [*(plain_distance(a, b, metric) for metric in metrics), 5]
 
 
 def test_only_finite_vectors_of_full_length_are_usable(spark):
-    vectors = [[1.0, -2.0], [0.0, -0.0], None, [], [1.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0], [-math.inf, 1.0]]
+    vectors = [[1.0, -2.0], [0.0, -0.0], None, [], [1.0]]
+    vectors += [[1.0, element] for element in (None, math.nan, math.inf, -math.inf)]
     frame = spark.createDataFrame([(vector,) for vector in vectors], "v array<float>")
     verdicts = frame.select(is_usable("v", 2).alias("l2"), is_usable("v", 2, "cosine").alias("cosine"))
     assert values(verdicts) == [(True, True), (True, False)] + [(False, False)] * 7

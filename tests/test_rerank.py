@@ -49,5 +49,6 @@ def test_the_model_ranks_held_out_queries_well_without_seeing_their_grades(spark
 
     for name in ("passages", "query_log", "candidate_hits"):
         pq.write_table(pq.read_table(Path(sample_dir) / f"{name}.parquet"), tmp_path / f"{name}.parquet")
-    scores, again = (values(r.orderBy("query_id", "row_id"), "_relevance_score") for r in (ranked, rerank_learned(spark, str(tmp_path))))
+    retrained = rerank_learned(spark, str(tmp_path))
+    scores, again = (values(run.orderBy("query_id", "row_id"), "_relevance_score") for run in (ranked, retrained))
     assert again == pytest.approx(scores)

@@ -23,7 +23,8 @@ def parse(spark, payloads, schema):
 
 def test_sound_lines_may_vary_in_order_spacing_and_escapes(spark):
     long_text = 'x\\"' * 50_000
-    payloads = [GOOD, ' {\n"v":[ -2E-3,1e39 ] ,"\\u0069d":[ "]}\\n\\u00e9" ]}\r\n', f'{{"id": ["{long_text}"], "v": []}}']
+    unusual = ' {\n"v":[ -2E-3,1e39 ] ,"\\u0069d":[ "]}\\n\\u00e9" ]}\r\n'
+    payloads = [GOOD, unusual, f'{{"id": ["{long_text}"], "v": []}}']
     assert values(parse(spark, payloads, FIELDS), "reason", "id", "v") == [
         (None, "a", [1.0, 2.0]),
         (None, "]}\né", [pytest.approx(-0.002), float("inf")]),
@@ -52,26 +53,27 @@ def test_each_fault_has_its_reason(spark):
 
 def test_lenient_json_is_refused(spark):
     payloads = [GOOD.replace("1,", bad) for bad in ("NaN,", "Infinity,", "01,", "+1,", ".5,", "1.,", "1,,", "/* */1,")]
-    payloads += [GOOD.replace("]}", "],}"), GOOD.replace("a", "a\tb"), GOOD.replace("a", "\\x41"), "﻿" + GOOD]
+    payloads += [GOOD.replace("]}", "],}"), GOOD.replace("a", "a\tb"), GOOD.replace("a", "\\x41"), "\ufeff" + GOOD]
     assert values(parse(spark, payloads, FIELDS).where("reason IS NULL"), "payload") == []
 
 
 @pytest.mark.parametrize(
-    ("field", "readings"),
+    ("field", "readings", "refused"),
     [
-        (unsigned_field("x", 8), {"0": 0, "255": 255, "null": None, "256": REFUSED, "-1": REFUSED, "1.0": REFUSED, "1e1": REFUSED}),
-        (unsigned_field("x", 64), {str(2**64 - 1): Decimal(2**64 - 1), str(2**64): REFUSED, f"{2**63}.0": REFUSED, '"1"': REFUSED}),
-        ("x double", {"4": 4.0, "0.1": 0.1, "-1E+300": -1e300, "1e400": REFUSED, '"4"': REFUSED, "true": REFUSED}),
-        ("x boolean", {"false": False, '"true"': REFUSED, "1": REFUSED}),
-        ("x date", {'"2024\\u002d02-29"': date(2024, 2, 29), '"2025-02-29"': REFUSED, '"2025-2-1"': REFUSED, '"2025-02-01 "': REFUSED}),
-        ("x timestamp_ntz", {'"2025-03-30T02:30:00"': datetime(2025, 3, 30, 2, 30), '"2025-03-30T02:30:60"': REFUSED}),
-        ("x binary", {'"AP8="': b"\0\xff", '"?"': REFUSED}),
+        (unsigned_field("x", 8), {"0": 0, "255": 255, "null": None}, ["256", "-1", "1.0", "1e1"]),
+        (unsigned_field("x", 64), {str(2**64 - 1): Decimal(2**64 - 1)}, [str(2**64), f"{2**63}.0", '"1"']),
+        ("x double", {"4": 4.0, "0.1": 0.1, "-1E+300": -1e300}, ["1e400", '"4"', "true"]),
+        ("x boolean", {"false": False}, ['"true"', "1"]),
+        ("x date", {'"2024\\u002d02-29"': date(2024, 2, 29)}, ['"2025-02-29"', '"2025-2-1"', '"2025-02-01 "']),
+        ("x timestamp_ntz", {'"2025-03-30T02:30:00"': datetime(2025, 3, 30, 2, 30)}, ['"2025-03-30T02:30:60"']),
+        ("x binary", {'"AP8="': b"\0\xff"}, ['"?"']),
     ],
 )
-def test_values_are_never_coerced(spark, field, readings):
+def test_values_are_never_coerced(spark, field, readings, refused):
     schema = StructType.fromDDL(field) if isinstance(field, str) else StructType([field])
-    parsed = values(parse(spark, [f'{{"x": [{text}]}}' for text in readings], schema), "reason", "x")
-    assert [REFUSED if reason else value for reason, value in parsed] == list(readings.values())
+    parsed = values(parse(spark, [f'{{"x": [{text}]}}' for text in [*readings, *refused]], schema), "reason", "x")
+    outcomes = [REFUSED if reason else value for reason, value in parsed]
+    assert outcomes == [*readings.values()] + [REFUSED] * len(refused)
 
 
 def test_every_line_is_written_dropped_or_rejected(spark, database):

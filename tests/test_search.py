@@ -45,7 +45,9 @@ def test_l2_is_squared_and_always_returned(table):
     assert hits.columns == ["id", "_distance", "rank"]
 
 
-@pytest.mark.parametrize(("low", "high", "count"), [(0, 1, 1), (math.nan, math.nan, 8), (None, 1520, 7), (128, 512, 2), (5, 1, 0)])
+@pytest.mark.parametrize(
+    ("low", "high", "count"), [(0, 1, 1), (math.nan, math.nan, 8), (None, 1520, 7), (128, 512, 2), (5, 1, 0)]
+)
 def test_distance_range_includes_only_its_lower_bound(table, low, high, count):
     assert table.search(FOURS).distance_range(low, high).to_df().count() == count
 
@@ -57,12 +59,15 @@ def test_filter_before_or_after_the_limit(table):
 
 
 def test_other_metrics(table):
-    assert values(table.search(FOURS).metric("dot").limit(1).to_df(), "id", "_distance") == [("7", 1 - 28.0 * DIMENSION)]
+    by_product = table.search(FOURS).metric("dot").limit(1).to_df()
+    assert values(by_product, "id", "_distance") == [("7", 1 - 28.0 * DIMENSION)]
     assert ids(table.search(FOURS).metric("cosine", decimals=6)) == "1234567"
     assert values(table.search(bytes([1, 7, 0]), "code").limit(2).to_df(), "id", "_distance") == [("7", 1), ("3", 2)]
 
 
-@pytest.mark.parametrize("vector", [np.array(FOURS, np.float16), pa.array(FOURS), pa.chunked_array([FOURS[:9], FOURS[9:]])])
+@pytest.mark.parametrize(
+    "vector", [np.array(FOURS, np.float16), pa.array(FOURS), pa.chunked_array([FOURS[:9], FOURS[9:]])]
+)
 def test_query_vectors_of_other_types(table, vector):
     assert ids(table.search(vector, "vector").limit(1)) == "4"
 
@@ -89,7 +94,8 @@ def test_a_query_type_needs_its_inputs(table):
 
 def test_batches_keep_a_short_tail(table):
     for search in (table.search(), table.search([0.0] * DIMENSION)):
-        assert sorted(values(search.to_batches(3), "id", "batch_no", "batch_pos")) == [(str(n), *divmod(n, 3)) for n in range(8)]
+        batches = values(search.to_batches(3), "id", "batch_no", "batch_pos")
+        assert sorted(batches) == [(str(n), *divmod(n, 3)) for n in range(8)]
 
 
 def test_text_search_ignores_quotes(table):

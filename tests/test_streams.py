@@ -53,7 +53,8 @@ def run_in_pieces(spark, source_dir: str, folder: Path, name: str):
 @pytest.fixture(scope="module")
 def runs(spark, awkward_dir, tmp_path_factory):
     with ThreadPoolExecutor(4) as pool:
-        yield {name: pool.submit(run_in_pieces, spark, awkward_dir, tmp_path_factory.mktemp(name), name) for name in STREAMED_TABLES}
+        folders = {name: tmp_path_factory.mktemp(name) for name in STREAMED_TABLES}
+        yield {name: pool.submit(run_in_pieces, spark, awkward_dir, folder, name) for name, folder in folders.items()}
 
 
 @pytest.mark.parametrize("name", STREAMED_TABLES)
@@ -76,7 +77,8 @@ def test_a_running_stream_picks_up_new_files(spark, database, tmp_path):
     query = start_stream(stream, append_to(table, once_per=["id"]), str(tmp_path / "checkpoint"), "100 milliseconds")
     try:
         for count in (2, 5):
-            spark.range(count, numPartitions=1).selectExpr("string(id) AS id").write.mode("append").parquet(str(landing))
+            rows = spark.range(count, numPartitions=1).selectExpr("string(id) AS id")
+            rows.write.mode("append").parquet(str(landing))
             query.processAllAvailable()
             assert table.count_rows() == count
     finally:

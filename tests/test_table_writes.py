@@ -57,13 +57,16 @@ def test_values_of_all_types_come_back_unchanged(database):
 
 
 def test_columns_must_fit_the_schema(spark, table):
-    for data in ([{"id": "1", "colour": "red"}], spark.sql("SELECT '1' AS id, 1 AS ID2"), [{"vector": None}], [{"id": ["1", "2"]}]):
+    unknown = [{"id": "1", "colour": "red"}], spark.sql("SELECT '1' AS id, 1 AS ID2")
+    for data in (*unknown, [{"vector": None}], [{"id": ["1", "2"]}]):
         with pytest.raises(SchemaError):
             table.add(data)
     assert table.version == 1
 
 
-@pytest.mark.parametrize(("row", "message"), [(SHORT, "128 elements"), ({"id": None, "vector": None}, "may not be null")])
+@pytest.mark.parametrize(
+    ("row", "message"), [(SHORT, "128 elements"), ({"id": None, "vector": None}, "may not be null")]
+)
 def test_a_faulty_row_fails_the_whole_write(table, row, message):
     table.add(ramp(2))
     with pytest.raises(PySparkException, match=message):
@@ -119,7 +122,8 @@ def test_update_sees_the_old_row_and_keeps_row_ids(accounts):
     before = dict(values(accounts.read(), "row_id", "note"))
     assert accounts.update_sql({"name": "note", "note": "name || '=' || amount"}, "amount < 3").updated == 2
     assert accounts.update({"note": "it's", "amount": None}, "name = 'x'").updated == 1
-    assert state(accounts) == sorted([("x", None, "it's"), ("a", 5, "y"), ("z", 2, "b=2"), (None, 3, "n"), ("c", None, "w")], key=str)
+    expected = [("x", None, "it's"), ("a", 5, "y"), ("z", 2, "b=2"), (None, 3, "n"), ("c", None, "w")]
+    assert state(accounts) == sorted(expected, key=str)
     assert {before[row_id] for row_id in values(accounts.read().where("name IN ('x', 'z')"), "row_id")} == {"x", "z"}
     assert accounts.update({"amount": 0}).updated == 5
 
@@ -151,11 +155,12 @@ def test_upsert_adds_only_new_keys(table):
 
 
 def test_merge_with_conditions_and_a_partial_source(accounts):
-    source = [{"name": "a", "amount": 3}, {"name": "new", "amount": 9}, {"name": None, "amount": 7}, {"name": None, "amount": 8}]
+    source = [{"name": name, "amount": amount} for name, amount in [("a", 3), ("new", 9), (None, 7), (None, 8)]]
     result = accounts.merge(source, MergeRules(["name"], "source.amount > target.amount", delete_missing="amount <= 2"))
     assert (result.updated, result.inserted, result.deleted) == (1, 3, 1)
     kept = [("a", 5, "y"), (None, 3, "n"), ("c", None, "w")]
-    assert state(accounts) == sorted([("a", 3, "x"), ("new", 9, None), (None, 7, None), (None, 8, None), *kept], key=str)
+    written = [("a", 3, "x"), ("new", 9, None), (None, 7, None), (None, 8, None)]
+    assert state(accounts) == sorted(kept + written, key=str)
 
 
 def test_a_strict_merge_refuses_repeated_keys(accounts):
