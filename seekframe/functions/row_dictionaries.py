@@ -68,8 +68,8 @@ def parse_row_dictionaries(lines: DataFrame, payload: str, schema: T.StructType)
                  WHEN NOT _flat THEN 'not a single object of lists' END"""
     )
     value_faults = [F.when(~F.coalesce(_is_sound(f), F.lit(False)), f"bad value in {f.name}") for f in schema]
-    judged = typed.withColumn(REASON, F.coalesce(outline_fault, *value_faults))
-    return judged.drop("_flat", "_names", "_declared", "_fields")
+    marked = typed.withColumn(REASON, F.coalesce(outline_fault, *value_faults))
+    return marked.drop("_flat", "_names", "_declared", "_fields")
 
 
 def _spelling(data_type: T.DataType) -> str:

@@ -113,7 +113,7 @@ class Index(ABC):
         buckets = record.state["buckets"]
         bucketed = entries.selectExpr("*", f"{bucket_of(self.key, buckets)} AS {BUCKET}")
         # Spare partitions keep buckets from colliding; Spark merges the small ones and splits the large ones.
-        return bucketed.hint("rebalance", 8 * buckets, BUCKET)
+        return bucketed.hint("rebalance", min(16 * buckets, MAX_BUCKETS), BUCKET)
 
     def _save(self, bucketed: DataFrame, record: IndexRecord) -> IndexRecord:
         part = self.store.new_folder(INDEX_FOLDER, "part=")

@@ -11,10 +11,11 @@ from pyspark.sql import functions as F
 from seekframe.columns import ROW_ID, quoted
 from seekframe.functions.filters import Compare
 from seekframe.indexes.base import BUCKET, Index
+from seekframe.indexes.model_file import load_model, save_model
 from seekframe.operators.ann import DEFAULT_PROBES, PartitionedVectors, with_true_distance
 from seekframe.operators.knn import NEAREST_FIRST, VectorSpace, nearest_neighbours
 from seekframe.operators.lookup import WantedValues
-from seekframe.operators.quantizer import CODES, PARTITION, Quantizer
+from seekframe.operators.quantizer import CODES, PARTITION, Quantizer, train_quantizer
 from seekframe.operators.queries import QueryBatch
 from seekframe.session import spread
 from seekframe.sources.store import INDEX_FOLDER, IndexRecord
@@ -36,7 +37,7 @@ class VectorIndex(Index):
     @cached_property
     def quantizer(self) -> Quantizer:
         """The stored model."""
-        return Quantizer.load(self.store.spark, self.store.path(self.record.model))
+        return load_model(self.store.spark, self.store.path(self.record.model))
 
     def build(self, quantizer: Quantizer | None = None) -> IndexRecord:
         """Train a model unless one is given, store it, and encode all rows. Refreshes reuse the model."""
@@ -44,10 +45,10 @@ class VectorIndex(Index):
         if quantizer is None:
             rows = self.table_rows()
             rows = rows if options["train_on"] == 1 else rows.sample(options["train_on"], seed=0)
-            quantizer = Quantizer.train(rows, self.space, options["partitions"], options["sub_vectors"])
+            quantizer = train_quantizer(rows, self.space, options["partitions"], options["sub_vectors"])
         self.quantizer = quantizer
         self.record = replace(self.record, model=self.store.new_folder(INDEX_FOLDER, "model-"))
-        quantizer.save(self.store.spark, self.store.path(self.record.model))
+        save_model(self.store.spark, quantizer, self.store.path(self.record.model))
         return super().build()
 
     def derive(self, rows: DataFrame) -> DataFrame:

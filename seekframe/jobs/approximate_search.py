@@ -8,20 +8,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from seekframe.indexes.catalog import IndexSpec
+from seekframe.indexes.model_file import read_model, save_model
 from seekframe.indexes.vector import VectorIndex
-from seekframe.jobs.datasets import BODY_VECTORS, IS_EXPIRED, SAME_STATUS, SAME_TENANT
+from seekframe.jobs.datasets import BODY_VECTORS, IS_EXPIRED, SAME_STATUS, SAME_TENANT, SEARCH_SUB_VECTORS
 from seekframe.jobs.workspace import Workspace, once
-from seekframe.operators.ann import DEFAULT_PROBES, related_rows
-from seekframe.operators.quantizer import DEFAULT_PARTITIONS, MAX_PARTITIONS, Quantizer, read_model
+from seekframe.operators.ann import DEFAULT_PROBES, once_per_vector, related_rows
+from seekframe.operators.quantizer import DEFAULT_PARTITIONS, MAX_PARTITIONS, train_quantizer
 from seekframe.plans.tuning import recall_sweep
 
 HIT_COLUMNS = ["request_id", "rank", "row_id", "_distance"]
+SEARCH_INDEX = IndexSpec.vector("vector", sub_vectors=SEARCH_SUB_VECTORS)
 
 
 def _train(work: Workspace, sub_vectors: int | None) -> DataFrame:
-    model = Quantizer.train(work.read("passages"), BODY_VECTORS, sub_vectors=sub_vectors)
+    model = train_quantizer(work.read("passages"), BODY_VECTORS, sub_vectors=sub_vectors)
     folder = work.output_path("models", "quantizer")
-    model.save(work.spark, folder)
+    save_model(work.spark, model, folder)
     work.report("training", {"model": folder, "total_distance_by_iteration": model.coarse.totals})
     return read_model(work.spark, folder)
 
@@ -77,9 +79,9 @@ def _index(work: Workspace, spec: IndexSpec) -> VectorIndex:
 
 
 def ann_search(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
-    """About the ten nearest passages from codes alone. With nothing to correct them, the codes are twice as fine."""
+    """About the ten nearest passages from the index alone, with estimated distances."""
     work = Workspace(spark, data_dir, database_dir)
-    return _index(work, IndexSpec.vector("vector", sub_vectors=16)).search(work.requests()).select(*HIT_COLUMNS)
+    return _index(work, SEARCH_INDEX).search(work.requests()).select(*HIT_COLUMNS)
 
 
 def ann_search_refined(
@@ -91,13 +93,13 @@ def ann_search_refined(
 ) -> DataFrame:
     """About the ten nearest passages: the index proposes candidates, and their true distances decide."""
     work = Workspace(spark, data_dir, database_dir)
-    return _index(work, IndexSpec.vector("vector")).search(work.requests(), probes, refine_factor).select(*HIT_COLUMNS)
+    return _index(work, SEARCH_INDEX).search(work.requests(), probes, refine_factor).select(*HIT_COLUMNS)
 
 
 def ann_cosine_prefiltered(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Approximate cosine search under tenant and status filters, with full lists however narrow these are."""
     work = Workspace(spark, data_dir, database_dir)
-    index = _index(work, IndexSpec.vector("vector", "cosine"))
+    index = _index(work, IndexSpec.vector("vector", "cosine", sub_vectors=SEARCH_SUB_VECTORS))
     requests = work.requests(conditions=[SAME_TENANT, SAME_STATUS])
     return index.search(requests, refine_factor=10, decimals=6).select(*HIT_COLUMNS)
 
@@ -105,7 +107,7 @@ def ann_cosine_prefiltered(spark: SparkSession, data_dir: str, database_dir: str
 def ann_search_unindexed_rows(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Approximate search that covers the rows appended, and omits those deleted, since the index was built."""
     work = Workspace(spark, data_dir, database_dir)
-    table = work.indexed_before_latest_load(["row_id", "status", "vector"], IndexSpec.vector("vector"))
+    table = work.indexed_before_latest_load(["row_id", "status", "vector"], SEARCH_INDEX)
     table.delete(IS_EXPIRED, once("delete"))
     return table.indexes["vector_idx"].search(work.requests(), refine_factor=10).select(*HIT_COLUMNS, "indexed")
 
@@ -123,7 +125,7 @@ def ann_query_log(spark: SparkSession, data_dir: str, database_dir: str | None =
     """
     work = Workspace(spark, data_dir, database_dir)
     index = _index(work, IndexSpec.vector("vector", partitions=MAX_PARTITIONS, compressed=False))
-    hits = index.search(work.logged_queries(), probes)
+    hits = once_per_vector(work.logged_queries(), BODY_VECTORS, lambda distinct: index.search(distinct, probes))
     return work.save("hits", hits.select("query_id", "rank", "row_id", "_distance"))
 
 

@@ -32,7 +32,7 @@ def knn_single_vector(
 ) -> DataFrame:
     """The ten passages nearest to one vector."""
     search = Workspace(spark, data_dir).stored_passages().search(vector, column).select(["id", "title"]).with_row_id()
-    return search.to_df().select("rank", "row_id", "id", "title", "_distance")
+    return search.to_df().selectExpr("_rank AS rank", "row_id", "id", "title", "_distance")
 
 
 def bulk_load_nearest_export(
@@ -44,7 +44,7 @@ def bulk_load_nearest_export(
     table = work.table("vectors", vectors.schema)
     table.add(vectors, on_bad_vectors="keep", batch=once("load"))
     batches = table.search(ORIGIN).select(["row_id", "id"]).limit(limit).to_batches(batch_size)
-    return work.save("nearest", batches.select("rank", "batch_no", "row_id", "id", "_distance"))
+    return work.save("nearest", batches.selectExpr("_rank AS rank", "batch_no", "row_id", "id", "_distance"))
 
 
 def knn_batch_l2(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -106,9 +106,9 @@ def knn_typed_vectors(spark: SparkSession, data_dir: str, database_dir: str | No
     """Search with vectors sent as half, single or double precision bytes; unreadable ones are set aside."""
     work = Workspace(spark, data_dir, database_dir)
     packed = work.read("search_requests").select("request_id", "packed_type", "packed_vector")
-    judged = packed.withColumn("reason", packing_fault("packed_vector", "packed_type", BODY_VECTORS.dimension))
-    work.save("refused_requests", judged.where("reason IS NOT NULL"))
-    unpacked = judged.where("reason IS NULL").withColumn("query_vector", unpack_vector("packed_vector", "packed_type"))
+    marked = packed.withColumn("reason", packing_fault("packed_vector", "packed_type", BODY_VECTORS.dimension))
+    work.save("refused_requests", marked.where("reason IS NOT NULL"))
+    unpacked = marked.where("reason IS NULL").withColumn("query_vector", unpack_vector("packed_vector", "packed_type"))
     return _nearest(work, QueryBatch(unpacked, ["request_id"]), replace(BODY_VECTORS, decimals=6))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seekframe.database import Database
 from seekframe.indexes.catalog import IndexSpec
-from seekframe.jobs.datasets import BODY_VECTORS, PASSAGES, SAME_STATUS, SAME_TENANT, TITLE_VECTORS
+from seekframe.jobs.datasets import BODY_VECTORS, PASSAGES, SAME_STATUS, SAME_TENANT, SEARCH_SUB_VECTORS, TITLE_VECTORS
 from seekframe.jobs.workspace import Workspace, once
 from seekframe.operators import hybrid
 from seekframe.operators.bm25 import text_search
@@ -19,7 +19,7 @@ from seekframe.operators.postings import ScannedText
 from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import with_batches
 from seekframe.operators.rerank import RankedLists, ReciprocalRankFusion, Reranker, WeightedBlend
-from seekframe.plans.requests import answer_requests, judge_requests, split_requests
+from seekframe.plans.requests import answer_requests, check_requests, split_requests
 from seekframe.plans.search import QUERY_INDEX
 from seekframe.session import concurrently
 
@@ -71,8 +71,9 @@ def hybrid_query_log(spark: SparkSession, data_dir: str, database_dir: str | Non
 def hybrid_indexed(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Seven hybrid hits per saved search, in batches of three, from a dot-product index and a text index."""
     work = Workspace(spark, data_dir, database_dir)
-    specs = IndexSpec.vector("vector", "dot"), IndexSpec.text("body", with_positions=False)
-    vector_index, text_index = work.stored_passages().indexes.ensure(*specs)
+    vector_index, text_index = work.stored_passages().indexes.ensure(
+        IndexSpec.vector("vector", "dot", sub_vectors=SEARCH_SUB_VECTORS), IndexSpec.text("body", with_positions=False)
+    )
     requests = work.requests(limit=7)
     requests = requests.where(hybrid.hybrid_fault(requests, BODY_VECTORS).isNull())
     vector_hits, text_hits = concurrently(
@@ -95,7 +96,7 @@ def multi_vector_search(spark: SparkSession, data_dir: str) -> DataFrame:
 def validate_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tell for each saved search whether it would run, and if not, why."""
     requests = Workspace(spark, data_dir).read("search_requests")
-    return judge_requests(requests, BODY_VECTORS.dimension).select("request_id", "resolved_type", "verdict")
+    return check_requests(requests, BODY_VECTORS.dimension).select("request_id", "resolved_type", "verdict")
 
 
 def serve_search_requests(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:

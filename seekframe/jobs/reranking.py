@@ -54,8 +54,8 @@ def rerank_custom_scorer(spark: SparkSession, data_dir: str, reranker: Reranker
 def rerank_learned(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Train a reranker on the grades of earlier queries, rank all candidates, and report its quality on the rest."""
     work = Workspace(spark, data_dir, database_dir)
-    lists, queries, grades = _lists(work), work.logged_queries(), work.read("relevance_grades")
-    features = CandidateFeatures(queries, work.read("passages"), BODY_VECTORS, group="tenant")
+    features = CandidateFeatures(work.logged_queries(), work.read("passages"), BODY_VECTORS, group="tenant")
+    lists, grades = features.describe(_lists(work)), work.read("relevance_grades")
     is_earlier = "asked_at < TIMESTAMP_NTZ '2025-07-21 00:00:00'"
     earlier = work.read("query_log").where(is_earlier).select("query_id").distinct()
 

@@ -30,7 +30,7 @@ from seekframe.jobs.workspace import Workspace
 from seekframe.operators.bm25 import text_search
 from seekframe.operators.edit_log import requested_for_deletion
 from seekframe.operators.postings import term_statistics
-from seekframe.operators.quantizer import Quantizer
+from seekframe.operators.quantizer import train_quantizer
 from seekframe.operators.queries import QueryBatch
 from seekframe.plans.ingest import ingest_lines
 from seekframe.sources.store import Batch
@@ -41,7 +41,8 @@ def stream_append(spark: SparkSession, data_dir: str, database_dir: str | None =
     """Append the change feed to a new table, each change once however often it is delivered."""
     work = Workspace(spark, data_dir, database_dir)
     table = work.table("changes", SCHEMAS["passage_changes"])
-    work.stream("passage_changes", work.guarded("passage_changes", sinks.append_to(table, once_per=["change_id"])))
+    append = sinks.append_to(table, once_per=["change_id"])
+    work.stream("passage_changes", work.guarded("passage_changes", append), table)
     return table.read().select("change_id", *SHOWN_COLUMNS)
 
 
@@ -53,7 +54,7 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str, database_dir: str
     def ingest(lines: DataFrame, batch: Batch) -> None:
         work.report("ingest", ingest_lines(lines, UPLOAD_FIELDS, table, quarantine, "fill", batch=batch))
 
-    work.stream("upload_lines", ingest)
+    work.stream("upload_lines", ingest, table)
     lines = table.read().select("upload_id", "bad_vector").union(quarantine.read().selectExpr("upload_id", "NULL"))
     return lines.groupBy("upload_id").agg(
         F.expr("count(bad_vector) AS rows_written"),
@@ -63,11 +64,11 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str, database_dir: str
 
 
 def stream_upsert(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
-    """Keep the passages current from the change feed, so that each id's newest change wins even if it comes early."""
+    """Keep the passages current from the change feed, so that each id's newest change wins whenever it comes."""
     work = Workspace(spark, data_dir, database_dir)
     table = work.stored_passages(*fields(change_id=LONG, batch_no=INT, arrived_at=TIME))
     upsert = sinks.keep_newest(table, ["id"], sequence=["updated_at", "change_id"])
-    work.stream("passage_changes", work.guarded("passage_changes", upsert))
+    work.stream("passage_changes", work.guarded("passage_changes", upsert), table)
     return table.read().selectExpr("if(load_no IS NULL, NULL, row_id) AS old_row_id", "change_id", *SHOWN_COLUMNS)
 
 
@@ -75,7 +76,7 @@ def stream_delete_ids(spark: SparkSession, data_dir: str, database_dir: str | No
     """Apply the delete requests of the edit log as they arrive."""
     work = Workspace(spark, data_dir, database_dir)
     table = work.stored_passages()
-    work.stream("passage_edits", sinks.delete_from(table, requested_for_deletion))
+    work.stream("passage_edits", sinks.delete_from(table, requested_for_deletion), table)
     return table.read().select("row_id", "id", "tenant", "status")
 
 
@@ -88,7 +89,7 @@ def stream_fts_index(spark: SparkSession, data_dir: str, database_dir: str | Non
     def append(passages: DataFrame, batch: Batch) -> None:
         table.add(passages.select("row_id", "body"), batch=batch)
 
-    work.stream("passages", sinks.then_refresh_indexes(append, table))
+    work.stream("passages", sinks.then_refresh_indexes(append, table), table)
     index = table.indexes["body_idx"]
     (documents,) = index.totals().documents
     idf = inverse_document_frequency("df", str(documents)).alias("idf")
@@ -100,14 +101,14 @@ def stream_vector_index(spark: SparkSession, data_dir: str, database_dir: str |
     work = Workspace(spark, data_dir, database_dir)
     table = work.table("vectors", [PASSAGES["row_id"], PASSAGES["vector"]])
     if not table.indexes.all():
-        model = Quantizer.train(work.read("passages"), BODY_VECTORS, sub_vectors=8)
+        model = train_quantizer(work.read("passages"), BODY_VECTORS, sub_vectors=8)
         table.create_index(IndexSpec.from_model("vector", model))
 
     def append(changes: DataFrame, batch: Batch) -> None:
         vectors = changes.where(BODY_VECTORS.usable()).selectExpr("change_id AS row_id", "vector")
         table.add(sinks.unseen(vectors, table, ["row_id"]), batch=batch)
 
-    work.stream("passage_changes", sinks.then_refresh_indexes(append, table))
+    work.stream("passage_changes", sinks.then_refresh_indexes(append, table), table)
     return decoded_entries(table.indexes["vector_idx"]).withColumnRenamed("row_id", "change_id")
 
 
@@ -121,7 +122,7 @@ def stream_search_queries(spark: SparkSession, data_dir: str, database_dir: str
     def search(queries: DataFrame) -> DataFrame:
         return text_search(index, QueryBatch(queries, ["query_id"], within="tenant"), passages.read())
 
-    work.stream("query_log", sinks.answer_into(answers, ["query_id"], search))
+    work.stream("query_log", sinks.answer_into(answers, ["query_id"], search), answers)
     return sinks.read_hits(answers)
 
 
@@ -129,5 +130,6 @@ def stream_standing_searches(spark: SparkSession, data_dir: str, database_dir: s
     """Keep each saved search's ten nearest passages current while passages stream in."""
     work = Workspace(spark, data_dir, database_dir)
     lists = work.table("nearest", fields(request_id=LONG, rank=INT, hit_row_id=LONG, _distance=DOUBLE))
-    work.stream("passages", sinks.keep_nearest_in(lists, work.requests(conditions=[SAME_TENANT]), BODY_VECTORS))
+    searches = work.requests(conditions=[SAME_TENANT])
+    work.stream("passages", sinks.keep_nearest_in(lists, searches, BODY_VECTORS), lists)
     return sinks.read_hits(lists)

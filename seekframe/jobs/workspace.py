@@ -22,7 +22,7 @@ from seekframe.session import materialize, scratch_folder
 from seekframe.sources.files import new_path
 from seekframe.sources.store import Batch
 from seekframe.streaming.feeds import Sink, catch_up, file_stream
-from seekframe.streaming.sinks import append_to, checked
+from seekframe.streaming.sinks import append_to, checked, with_upkeep
 from seekframe.table import Table
 
 logger = logging.getLogger(__name__)
@@ -54,10 +54,10 @@ class Workspace:
         """An input table."""
         return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
 
-    def stream(self, name: str, sink: Sink) -> None:
-        """Stream the files of an input table that earlier runs have not seen into ``sink``."""
+    def stream(self, name: str, sink: Sink, table: Table) -> None:
+        """Stream the files of an input table that earlier runs have not seen into ``table``, through ``sink``."""
         stream = file_stream(self.spark, self.path(name), SCHEMAS[name])
-        catch_up(stream, sink, f"{self.database.folder}/checkpoints/{name}")
+        catch_up(stream, with_upkeep(sink, table), f"{self.database.folder}/checkpoints/{name}")
 
     def requests(self, **settings: Any) -> QueryBatch:
         """The saved searches, with any further ``QueryBatch`` settings."""

@@ -14,14 +14,17 @@ from seekframe.operators.block_join import best_matches
 from seekframe.operators.block_search import COST
 from seekframe.operators.knn import VectorScorer, VectorSpace
 from seekframe.operators.lookup import WantedValues
-from seekframe.operators.quantizer import MAX_PARTITIONS, PARTITION, CodeScorer, Quantizer
+from seekframe.operators.quantizer import MAX_PARTITIONS, PARTITION, CodeScorer, Quantizer, train_quantizer
 from seekframe.operators.queries import QueryBatch
-from seekframe.operators.ranking import top_k
+from seekframe.operators.ranking import first_per_key, top_k
+from seekframe.operators.skew import salted_join
 from seekframe.session import broadcast_if_few, materialize
 
 DEFAULT_PROBES = 20
 NEIGHBOR = "neighbor_row_id"
 
+_FINGERPRINT = ["_print_1", "_print_2"]
+
 
 @dataclass(frozen=True)
 class PartitionedVectors:
@@ -82,6 +85,26 @@ def with_true_distance(candidates: DataFrame, rows: DataFrame, queries: QueryBat
     )
 
 
+def _fingerprinted(rows: DataFrame, space: VectorSpace, column: str) -> DataFrame:
+    """The rows with a usable vector and 128 bits of its hash, which are far cheaper to sort and join on."""
+    hashes = [f"xxhash64({seed}, {quoted(column)}) AS {name}" for seed, name in enumerate(_FINGERPRINT)]
+    return rows.where(space.usable(column)).selectExpr("*", *hashes)
+
+
+def once_per_vector(queries: QueryBatch, space: VectorSpace, search: Callable[[QueryBatch], DataFrame]) -> DataFrame:
+    """Run an unfiltered ``search`` once for each distinct query vector, and give every query its hits.
+
+    A popular query that probes a crowded partition would otherwise cost their product.
+    """
+    if queries.is_filtered or isinstance(queries.limit, str):
+        raise ValueError("queries that share their hits may differ in nothing but their keys")
+    printed = _fingerprinted(queries.frame, space, queries.vector)
+    distinct = first_per_key(printed.select(*_FINGERPRINT, quoted(queries.vector)), _FINGERPRINT, _FINGERPRINT)
+    hits = search(replace(queries, frame=materialize(distinct), keys=_FINGERPRINT))
+    askers = printed.select(*queries.keys, *_FINGERPRINT)
+    return salted_join(askers, hits, _FINGERPRINT, queries.keys).drop(*_FINGERPRINT)
+
+
 def related_rows(rows: DataFrame, space: VectorSpace, limit: int = 10, probes: int = 10) -> DataFrame:
     """For every row, about the nearest others: ``row_id``, ``rank``, ``neighbor_row_id`` and ``_distance``.
 
@@ -89,16 +112,11 @@ def related_rows(rows: DataFrame, space: VectorSpace, limit: int = 10, probes: i
     in one list, so a crowd of copies costs no more than a single vector. The number of partitions
     grows with the table.
     """
-    column = quoted(space.column)
-    # Two hashes make a fingerprint of 128 bits, which is far cheaper to sort and join on than the vector.
-    vectors = rows.where(space.usable()).selectExpr(
-        ROW_ID, column, f"xxhash64(1, {column}) AS _print_1", f"xxhash64(2, {column}) AS _print_2"
-    )
-    fingerprint = ["_print_1", "_print_2"]
-    contenders = materialize(top_k(vectors, fingerprint, [ROW_ID], limit + 1))
-    leaders = contenders.where(f"{RANK} = 1").selectExpr(f"{ROW_ID} AS _leader", column, *fingerprint)
+    vectors = _fingerprinted(rows.select(ROW_ID, quoted(space.column)), space, space.column)
+    contenders = materialize(top_k(vectors, _FINGERPRINT, [ROW_ID], limit + 1))
+    leaders = contenders.where(f"{RANK} = 1").withColumnRenamed(ROW_ID, "_leader")
 
-    quantizer = Quantizer.train(contenders, space, MAX_PARTITIONS)
+    quantizer = train_quantizer(contenders, space, MAX_PARTITIONS)
     entries = contenders.drop(RANK).withColumn(PARTITION, quantizer.encode(space.column)[PARTITION])
     queries = QueryBatch(leaders, ["_leader"], limit + 1, vector=space.column, large=True)
     hits = PartitionedVectors(quantizer, space, lambda wanted: entries).search(queries, probes)
@@ -106,7 +124,7 @@ def related_rows(rows: DataFrame, space: VectorSpace, limit: int = 10, probes: i
     lists = hits.groupBy("_leader").agg(F.expr(f"sort_array(collect_list(struct({DISTANCE}, {ROW_ID}))) AS near"))
     others = f"slice(filter(near, other -> other.{ROW_ID} <> {ROW_ID}), 1, {limit})"
     return (
-        vectors.join(leaders.join(lists, "_leader"), fingerprint)
+        salted_join(vectors, leaders.join(lists, "_leader"), _FINGERPRINT, [ROW_ID])
         .selectExpr(ROW_ID, f"posexplode({others}) AS (place, other)")
         .selectExpr(ROW_ID, f"place + 1 AS {RANK}", f"other.{ROW_ID} AS {NEIGHBOR}", f"other.{DISTANCE}")
     )

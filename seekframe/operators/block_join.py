@@ -24,7 +24,7 @@ from seekframe.columns import RANK, ROW_ID, quoted
 from seekframe.operators.block_search import COST, LIMIT, BlockSearch, Scorer
 from seekframe.operators.queries import DEFAULT_LIMIT, QueryBatch
 from seekframe.operators.ranking import top_k
-from seekframe.session import spread
+from seekframe.session import partitions_for_costly_rows, spread
 
 MAX_BROADCAST_QUERIES = 16_384
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -35,8 +35,6 @@ CELL_ROWS = 16_384
 CELL_QUERIES = 4096
 # Groups are hashed onto this many grids, which bounds the broadcast table of grid sizes.
 MAX_GRIDS = 1 << 20
-# Cells are few and costly. With several partitions per core, two of them seldom share a task.
-GRID_PARTITIONS_PER_CORE = 4
 
 
 def best_matches(
@@ -95,28 +93,7 @@ def _search_in_place(rows: DataFrame, queries: pa.Table, search: BlockSearch, sc
 
 
 def _search_grid(rows: DataFrame, queries: DataFrame, search: BlockSearch, schema: StructType) -> DataFrame:
-    within = search.within
-    if within:
-        if isinstance(queries.schema[within].dataType, ArrayType):
-            queries = queries.withColumn(within, F.explode_outer(within))
-        queries = queries.withColumn(within, F.col(within).cast(rows.schema[within].dataType))
-        rows, queries = (side.where(f"{quoted(within)} IS NOT NULL") for side in (rows, queries))
-    grid = F.expr(f"pmod(xxhash64({quoted(within)}), {MAX_GRIDS})" if within else "0L")
-    rows, queries = rows.withColumn("_grid", grid), queries.withColumn("_grid", grid)
-
-    members = rows.selectExpr("_grid", "true AS is_row").union(queries.selectExpr("_grid", "false"))
-    shapes = members.groupBy("_grid").agg(
-        F.expr(f"ceil(count_if(is_row) / {CELL_ROWS}) AS _height"),
-        F.expr(f"ceil(count_if(NOT is_row) / {CELL_QUERIES}) AS _width"),
-    )
-    if within:
-        shapes = F.broadcast(shapes.where("_height > 0 AND _width > 0"))
-        rows, queries = rows.join(shapes, "_grid"), queries.join(shapes, "_grid")
-    else:
-        _, height, width = shapes.first() or (0, 1, 1)
-        shape = {"_height": F.lit(max(height, 1)), "_width": F.lit(max(width, 1))}
-        rows, queries = rows.withColumns(shape), queries.withColumns(shape)
-
+    rows, queries = _in_grids(rows, queries, search.within) if search.within else _in_one_grid(rows, queries)
     # A row is sent along one line of its grid and a query along one column, so they meet once.
     row_hash, query_hash = (f"xxhash64({', '.join(map(quoted, n))})" for n in (search.tie_break, search.query_columns))
     row_cells = _placed(rows, y=f"pmod({row_hash}, _height)", x="explode(sequence(0L, _width - 1))")
@@ -130,10 +107,40 @@ def _search_grid(rows: DataFrame, queries: DataFrame, search: BlockSearch, schem
     return row_cells.cogroup(query_cells).applyInArrow(search_cell, schema)
 
 
+def _in_grids(rows: DataFrame, queries: DataFrame, within: str) -> tuple[DataFrame, DataFrame]:
+    """Give both sides the ``_grid`` of their group and its shape. Groups without a counterpart fall away."""
+    if isinstance(queries.schema[within].dataType, ArrayType):
+        queries = queries.withColumn(within, F.explode_outer(within))
+    # Equal values hash alike only if their types are equal too.
+    queries = queries.withColumn(within, F.col(within).cast(rows.schema[within].dataType)).dropna(subset=within)
+    grid = f"xxhash64({quoted(within)}) & {MAX_GRIDS - 1} AS _grid"
+    rows, queries = rows.selectExpr("*", grid), queries.selectExpr("*", grid)
+    shapes = F.broadcast(_shapes(rows, queries))
+    return rows.join(shapes, "_grid"), queries.join(shapes, "_grid")
+
+
+def _in_one_grid(rows: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    rows, queries = rows.selectExpr("*", "0 AS _grid"), queries.selectExpr("*", "0 AS _grid")
+    found = _shapes(rows, queries).first()
+    if found is None:
+        rows, queries = rows.limit(0), queries.limit(0)
+    _, height, width = found or (0, 1, 1)
+    shape = f"{height}L AS _height", f"{width}L AS _width"
+    return rows.selectExpr("*", *shape), queries.selectExpr("*", *shape)
+
+
+def _shapes(rows: DataFrame, queries: DataFrame) -> DataFrame:
+    """How many cells each grid needs to hold its rows (``_height``) and its queries (``_width``)."""
+    members = rows.selectExpr("_grid", "true AS is_row").union(queries.selectExpr("_grid", "false"))
+    shapes = members.groupBy("_grid").agg(
+        F.expr(f"ceil(count_if(is_row) / {CELL_ROWS}) AS _height"),
+        F.expr(f"ceil(count_if(NOT is_row) / {CELL_QUERIES}) AS _width"),
+    )
+    return shapes.where("_height > 0 AND _width > 0")
+
+
 def _placed(side: DataFrame, y: str, x: str) -> GroupedData:
     """One side grouped by cell. Its columns are renewed, since both sides may stem from one DataFrame."""
     placed = side.selectExpr("* EXCEPT (_height, _width)", f"{y} AS _y", f"{x} AS _x")
-    spark, cell = side.sparkSession, ["_grid", "_y", "_x"]
-    for_cores = GRID_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
-    partitions = max(int(spark.conf.get("spark.sql.shuffle.partitions")), for_cores)
+    cell, partitions = ["_grid", "_y", "_x"], partitions_for_costly_rows(side.sparkSession)
     return placed.toDF(*placed.columns).repartition(partitions, *cell).groupBy(*cell)

@@ -18,6 +18,7 @@ from pyspark.sql.types import StructType
 from seekframe.columns import CHANGE, DELETED, INSERTED, ROW_ID, UPDATED, quoted, require_columns
 from seekframe.errors import DuplicateKeyError
 from seekframe.operators.ranking import first_per_key
+from seekframe.operators.skew import SALT, salted
 from seekframe.session import estimated_bytes
 
 FEW_KEYS_BYTES = 4 * 1024 * 1024
@@ -111,7 +112,7 @@ def one_per_key(source: DataFrame, rules: MergeRules) -> DataFrame:
 def merge_changes(target: DataFrame, source: DataFrame, rules: MergeRules) -> DataFrame:
     """Change records that merge ``source``, which holds each key once, into ``target``.
 
-    Every target row of a key is judged on its own and keeps its id. Columns that the source lacks
+    Every target row of a key is decided on its own and keeps its id. Columns that the source lacks
     stay as they are in updated rows and are null in inserted ones. The three outcomes are separate
     joins because Spark can broadcast or skew-split each of them, unlike one full outer join.
     """
@@ -122,9 +123,10 @@ def merge_changes(target: DataFrame, source: DataFrame, rules: MergeRules) -> Da
     parts = []
     if rules.update_matched:
         # With a plain "=", Spark would add null checks to the source here and shuffle it anew for the inserts.
-        same_key = " AND ".join(f"target.{quoted(key)} <=> source.{quoted(key)}" for key in rules.on)
+        same_key = " AND ".join(f"target.{quoted(key)} <=> source.{quoted(key)}" for key in [*rules.on, SALT])
         keyed = target.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in rules.on))
-        matched = keyed.alias("target").join(source.alias("source"), F.expr(same_key))
+        holders, winners = salted(keyed, source, rules.on, [ROW_ID])
+        matched = holders.alias("target").join(winners.alias("source"), F.expr(same_key))
         values = [f"{'source' if name in given else 'target'}.{quoted(name)}" for name in target.columns]
         parts.append(matched.where(_condition(rules.update_matched)).selectExpr(*values, f"'{UPDATED}' AS {CHANGE}"))
     if rules.insert_unmatched:

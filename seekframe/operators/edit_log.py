@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seekframe.columns import CHANGE, DELETED, REASON, UPDATED
+from seekframe.columns import CHANGE, DELETED, REASON, ROW_ID, UPDATED
+from seekframe.operators.lookup import with_columns
+from seekframe.operators.skew import salted_join
 
 EDIT_KINDS = ("set_status", "add_views", "delete")
 EDITS_APPLIED = "edits_applied"
@@ -96,11 +98,12 @@ def edit_changes(rows: DataFrame, edits: DataFrame) -> DataFrame:
 
     If the rows have an ``edits_applied`` column, it grows by the updates that applied to them.
     """
-    touched = (
-        rows.join(summarize_edits(edits), "id")
-        .withColumn("_effect", F.expr(_effect_on("summary", "status")))
+    effects = (
+        salted_join(rows.select(ROW_ID, "id", "status"), summarize_edits(edits), ["id"], [ROW_ID])
+        .selectExpr(ROW_ID, f"{_effect_on('summary', 'status')} AS _effect")
         .where("_effect.deleted OR _effect.applied > 0")
     )
+    touched = with_columns(effects, rows, [name for name in rows.columns if name != ROW_ID])
     outcome = {
         "status": "if(_effect.moved, _effect.status, status)",
         "view_count": "coalesce(view_count + _effect.views, view_count, _effect.views)",
@@ -108,10 +111,10 @@ def edit_changes(rows: DataFrame, edits: DataFrame) -> DataFrame:
     }
     if EDITS_APPLIED in rows.columns:
         outcome[EDITS_APPLIED] = f"coalesce({EDITS_APPLIED}, 0) + _effect.applied"
-    return touched.withColumns({name: F.expr(value) for name, value in outcome.items()}).drop("summary", "_effect")
+    return touched.withColumns({name: F.expr(value) for name, value in outcome.items()}).drop("_effect")
 
 
 def requested_for_deletion(rows: DataFrame, edits: DataFrame) -> DataFrame:
-    """The rows that a ``delete`` edit names, judged by their present status. Other edits play no part."""
+    """The rows that a ``delete`` edit names, going by their present status. Other edits play no part."""
     requests = edits.where("edit_kind = 'delete'").selectExpr("id AS _id", "only_status AS _only").distinct()
     return rows.join(requests, F.expr("id = _id AND (_only IS NULL OR _only = status)"), "left_semi")

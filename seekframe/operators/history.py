@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seekframe.columns import ROW_ID
-from seekframe.operators.ranking import first_per_key, has_hot_group, with_next
+from seekframe.operators.ranking import first_per_key, with_next
+from seekframe.operators.skew import has_hot_group, salted_join
 
 VALID_FROM = "valid_from"
 VALID_TO = "valid_to"
@@ -29,16 +30,14 @@ def upsert_history(
     greatest ``sequence`` wins.
     """
     arrivals = first_per_key(changes.select(key, time, sequence, *columns), [key, time], [F.desc(sequence)])
-    periods = with_next(arrivals, [key], time, VALID_TO, hot=has_hot_group(changes, [key]))
     holders = stored.groupBy(key).agg(F.expr(f"count(*) AS {COPIES}"))
-    changed = periods.join(holders, key, "left").selectExpr(
-        key, *columns, f"NULL AS {ROW_ID}", f"{time} AS {VALID_FROM}", VALID_TO, f"coalesce({COPIES}, 1) AS {COPIES}"
-    )
+    counted = salted_join(arrivals, holders, [key], [time], "left")
+    changed = with_next(counted, [key], time, VALID_TO, has_hot_group(changes, [key]))
     first_changes = changes.groupBy(key).agg(F.min(time).alias(VALID_TO))
-    original = stored.join(first_changes, key, "left").selectExpr(
-        key, *columns, ROW_ID, f"NULL AS {VALID_FROM}", VALID_TO, f"1L AS {COPIES}"
+    original = salted_join(stored, first_changes, [key], [ROW_ID], "left")
+    return original.selectExpr(key, *columns, ROW_ID, f"NULL AS {VALID_FROM}", VALID_TO, f"1L AS {COPIES}").union(
+        changed.selectExpr(key, *columns, "NULL", time, VALID_TO, f"coalesce({COPIES}, 1)")
     )
-    return original.union(changed)
 
 
 @dataclass(frozen=True)

@@ -70,18 +70,21 @@ def nearest_centroid(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
 
 def _sums_by_centroid(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """For each centroid: the sum of its points, then their count, then their summed squared distance."""
+    """For each centroid: the summed offsets of its points, then their count, then their summed squared distance."""
     nearest = nearest_centroid(points, centroids)
-    gaps = points - centroids[nearest]
-    terms = np.column_stack([points, np.ones(len(points)), np.einsum("ij,ij->i", gaps, gaps)])
-    width = terms.shape[1]
-    cells = (nearest[:, None] * width + np.arange(width)).ravel()
-    return np.bincount(cells, terms.ravel(), len(centroids) * width).reshape(-1, width)
+    order = np.argsort(nearest)
+    nearest, offsets = nearest[order], points[order]
+    offsets -= centroids[nearest]
+    starts = np.flatnonzero(run_starts(nearest))
+    sums = np.zeros((len(centroids), points.shape[1] + 2))
+    sums[nearest[starts], :-2] = np.add.reduceat(offsets, starts)
+    sums[:, -2] = np.bincount(nearest, minlength=len(centroids))
+    sums[:, -1] = np.bincount(nearest, np.einsum("ij,ij->i", offsets, offsets), len(centroids))
+    return sums
 
 
 def _means(sums: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    counts = sums[..., -2:-1]
-    return np.where(counts > 0, sums[..., :-2] / np.maximum(counts, 1), centroids)
+    return centroids + sums[..., :-2] / np.maximum(sums[..., -2:-1], 1)
 
 
 def _starting_points(sample: np.ndarray, k: int) -> np.ndarray:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import NamedTuple
 
 from pyspark.ml import Pipeline, PipelineModel
@@ -16,8 +16,9 @@ from seekframe.columns import RELEVANCE, ROW_ID
 from seekframe.functions.vectors import distance
 from seekframe.operators.knn import VectorSpace
 from seekframe.operators.queries import QueryBatch
-from seekframe.operators.ranking import has_hot_group, number_rows
+from seekframe.operators.ranking import number_rows
 from seekframe.operators.rerank import LIST_NO, POSITION, RAW_SCORE, TEXT_LIST, RankedLists, Reranker
+from seekframe.operators.skew import has_hot_group, salted_join
 from seekframe.session import materialize
 
 GRADE = "grade"
@@ -45,26 +46,29 @@ class CandidateFeatures:
     space: VectorSpace
     group: str
 
-    def of(self, lists: RankedLists) -> DataFrame:
-        """One row per query and row id with finite ``FEATURES``, also if the query or the row is unknown."""
+    def describe(self, lists: RankedLists) -> RankedLists:
+        """The lists as one entry per query and row id with finite ``FEATURES``, even for an unknown query or row.
+
+        The result is written out, and can be both trained on and reranked without being described again.
+        """
+        if set(FEATURES) <= set(lists.entries.columns):
+            return lists
         keys, space, queries = list(lists.keys), self.space, self.queries
-        asked = F.when(space.usable(queries.vector), F.col(queries.vector)).alias("_asked")
-        held = F.when(space.usable(), F.col(space.column)).alias("_held")
-        signals = (
-            lists.entries.groupBy(*keys, ROW_ID)
-            .agg(*(F.expr(f"{value} AS {name}") for name, value in _LIST_SIGNALS.items()))
-            .join(queries.frame.select(*keys, asked, F.col(self.group).alias("_asked_in")), keys, "left")
-            .join(self.rows.select(ROW_ID, held, F.col(self.group).alias("_held_in")), ROW_ID, "left")
-            .withColumn("true_distance", F.asinh(distance("_asked", "_held", space.metric)))
-            .withColumn("same_group", F.expr("double(_asked_in = _held_in)"))
-        )
+
+        def context(side: DataFrame, names: Sequence[str], vector: str, alias: str) -> DataFrame:
+            usable = F.when(space.usable(vector), F.col(vector))
+            return side.select(*names, usable.alias(alias), F.col(self.group).alias(f"{alias}_in"))
+
+        from_lists = [F.expr(f"{value} AS {name}") for name, value in _LIST_SIGNALS.items()]
+        pairs = materialize(lists.entries.groupBy(*keys, ROW_ID).agg(*from_lists))
+        pairs = salted_join(pairs, context(queries.frame, keys, queries.vector, "_asked"), keys, [ROW_ID], "left")
+        pairs = salted_join(pairs, context(self.rows, [ROW_ID], space.column, "_held"), [ROW_ID], keys, "left")
+        true_distance = F.asinh(distance("_asked", "_held", space.metric)).alias("true_distance")
+        signals = pairs.select("*", true_distance, F.expr("double(_asked_in = _held_in) AS same_group"))
         known = {signal: f"(abs({signal}) < double('inf')) <=> true" for signal in _SIGNALS}
-        return signals.selectExpr(
-            *keys,
-            ROW_ID,
-            *(f"if({test}, {signal}, 0D) AS {signal}" for signal, test in known.items()),
-            *(f"if({test}, 0D, 1D) AS {signal}_missing" for signal, test in known.items()),
-        )
+        filled = [f"if({test}, {signal}, 0D) AS {signal}" for signal, test in known.items()]
+        flags = [f"if({test}, 0D, 1D) AS {signal}_missing" for signal, test in known.items()]
+        return replace(lists, entries=materialize(signals.selectExpr(*keys, ROW_ID, *filled, *flags)))
 
 
 @dataclass(frozen=True)
@@ -77,10 +81,8 @@ class LearnedReranker(Reranker):
     @classmethod
     def train(cls, features: CandidateFeatures, lists: RankedLists, grades: DataFrame) -> LearnedReranker:
         """Fit to the mean ``grade`` of each graded candidate. Without any, it falls back on fused rank."""
-        keys = list(lists.keys)
-        labels = mean_grades(grades, keys)
-        graded = RankedLists(lists.entries.join(labels, [*keys, ROW_ID], "left_semi"), keys, lists.hot)
-        examples = materialize(features.of(graded).join(labels, [*keys, ROW_ID]))
+        examples = features.describe(lists).entries.join(mean_grades(grades, lists.keys), [*lists.keys, ROW_ID])
+        examples = materialize(examples)
         if examples.isEmpty():
             by_fused_rank = SQLTransformer(statement=f"SELECT *, fused_rank AS {RELEVANCE} FROM __THIS__")
             return cls(features, PipelineModel([by_fused_rank]))
@@ -99,7 +101,7 @@ class LearnedReranker(Reranker):
 
     def score(self, lists: RankedLists) -> DataFrame:
         """See ``Reranker``."""
-        return self.model.transform(self.features.of(lists)).select(*lists.keys, ROW_ID, RELEVANCE)
+        return self.model.transform(self.features.describe(lists).entries).select(*lists.keys, ROW_ID, RELEVANCE)
 
 
 class PairwiseQuality(NamedTuple):

@@ -12,9 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import pyarrow.parquet as pq
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seekframe.columns import ROW_ID, quoted
@@ -24,7 +22,6 @@ from seekframe.operators.distances import VectorBlock
 from seekframe.operators.kmeans import Clustering, nearest_centroid, training_set
 from seekframe.operators.knn import VectorScorer, VectorSpace
 from seekframe.session import spread
-from seekframe.sources.files import Files
 
 PARTITION = "partition_id"
 CODES = "codes"
@@ -35,10 +32,6 @@ MAX_PARTITIONS = 16_384
 CODEWORDS = 256
 CODEBOOK_TOLERANCE = 0.02
 
-MODEL_SCHEMA = (
-    "kind string, sub_vector int, entry_no int, elements array<double>, row_count bigint, sum_distance double"
-)
-_MODEL_FILE = "model.parquet"
 _QUERIES_AT_ONCE = 512
 
 
@@ -53,6 +46,13 @@ def _as_points(vectors: np.ndarray, metric: Metric) -> np.ndarray:
     return points / np.sqrt(np.square(points).sum(axis=1, keepdims=True)) if metric == "cosine" else points
 
 
+def _least_first(scores: np.ndarray, count: int) -> np.ndarray:
+    """The places of each line's ``count`` least scores, in ascending order of score."""
+    least = np.argpartition(scores, count - 1, axis=1)[:, :count]
+    order = np.argsort(np.take_along_axis(scores, least, axis=1), axis=1)
+    return np.take_along_axis(least, order, axis=1).astype(np.int32)
+
+
 @dataclass(frozen=True)
 class Quantizer:
     """A trained model. Without ``codebooks`` it only partitions, and vectors are kept whole."""
@@ -61,32 +61,6 @@ class Quantizer:
     coarse: Clustering
     codebooks: Clustering | None = None
 
-    @classmethod
-    def train(
-        cls, rows: DataFrame, space: VectorSpace, partitions: int = DEFAULT_PARTITIONS, sub_vectors: int | None = None
-    ) -> Quantizer:
-        """Learn a model from all usable vectors.
-
-        There are at most as many ``partitions`` as the square root of their number.
-        """
-        if space.metric == "hamming":
-            raise ValueError("binary codes are searched exactly and take no vector index")
-        if not 0 < partitions <= MAX_PARTITIONS:
-            raise ValueError(f"partitions must be from 1 to {MAX_PARTITIONS}, not {partitions}")
-        if sub_vectors is not None and (sub_vectors <= 0 or space.dimension % sub_vectors):
-            raise ValueError(f"{sub_vectors} sub-vectors do not divide a vector of {space.dimension} elements")
-        as_points = partial(_as_points, metric=space.metric)
-        vectors = spread(rows.where(space.usable()).select(ROW_ID, quoted(space.column)), ROW_ID).drop(ROW_ID)
-
-        with training_set(vectors, space.dimension) as training:
-            coarse = training.viewed(as_points).cluster(min(partitions, math.isqrt(training.count)))
-            partitioner = cls(space.metric, coarse)
-            if sub_vectors is None:
-                return partitioner
-            residuals = training.viewed(lambda block: partitioner._split(block)[1])
-            codebooks = residuals.cluster(min(CODEWORDS, training.count), sub_vectors, CODEBOOK_TOLERANCE)
-        return cls(space.metric, coarse, codebooks)
-
     @property
     def centroids(self) -> np.ndarray:
         """One row per partition."""
@@ -102,7 +76,8 @@ class Quantizer:
         """Bytes per coded vector; 0 if vectors are kept whole."""
         return 0 if self.codebooks is None else len(self.codebooks.centroids)
 
-    def _split(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def split(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The partition of each vector, and what is left of it after subtracting that centroid."""
         points = _as_points(vectors, self.metric)
         partitions = nearest_centroid(points, self.centroids)
         return partitions, points - self.centroids[partitions]
@@ -111,7 +86,7 @@ class Quantizer:
         """A struct of the ``partition_id`` and ``codes`` of a usable vector."""
 
         def encode_batch(vectors: pa.Array) -> pa.Array:
-            partitions, residuals = self._split(as_matrix(vectors, self.dimension))
+            partitions, residuals = self.split(as_matrix(vectors, self.dimension))
             codes = pa.nulls(len(vectors), pa.binary())
             if self.codebooks is not None:
                 nearest = map(nearest_centroid, np.hsplit(residuals, self.sub_vectors), self.codebooks.centroids)
@@ -148,56 +123,37 @@ class Quantizer:
             chosen = [np.empty(0, np.int32)]
             for start in range(0, len(points), _QUERIES_AT_ONCE):
                 part = slice(start, start + _QUERIES_AT_ONCE)
-                ranking = np.argsort(offsets - points[part] @ self.centroids.T, axis=1).astype(np.int32)
-                chosen.append(ranking[np.arange(len(self.centroids)) < wanted[part, None]])
+                ranking = _least_first(offsets - points[part] @ self.centroids.T, wanted[part].max())
+                chosen.append(ranking[np.arange(ranking.shape[1]) < wanted[part, None]])
             return pa.ListArray.from_arrays(np.append(0, np.cumsum(wanted)).astype(np.int32), np.concatenate(chosen))
 
         return F.arrow_udf(probe_batch, "array<int>")(quoted(vector), count)
 
-    def save(self, spark: SparkSession, folder: str) -> None:
-        """Store the model as Parquet, with one ``MODEL_SCHEMA`` row per centroid and codeword."""
-        parts = [_as_table(self.coarse, "centroid", -1)]
-        if self.codebooks is not None:
-            parts.append(_as_table(self.codebooks, "codeword", 0))
-        about = {"metric": self.metric, "dimension": str(self.dimension), "sub_vectors": str(self.sub_vectors)}
-        content = pa.BufferOutputStream()
-        pq.write_table(pa.concat_tables(parts).replace_schema_metadata(about), content, use_dictionary=False)
-        Files(spark, folder).publish(f"{folder}/{_MODEL_FILE}", content.getvalue().to_pybytes())
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Quantizer:
-        """The model that ``save`` stored."""
-        table = pq.ParquetFile(pa.BufferReader(Files(spark, folder).read(f"{folder}/{_MODEL_FILE}"))).read()
-        about = {key.decode(): value.decode() for key, value in table.schema.metadata.items()}
-        dimension, sub_vectors = int(about["dimension"]), int(about["sub_vectors"])
-        codebooks = _as_clustering(table, "codeword", sub_vectors, dimension) if sub_vectors else None
-        return cls(about["metric"], _as_clustering(table, "centroid", 1, dimension), codebooks)
-
-
-def read_model(spark: SparkSession, folder: str) -> DataFrame:
-    """The entries of a stored model, with the count and summed squared distance of what they stand for."""
-    return spark.read.schema(MODEL_SCHEMA).parquet(f"{folder}/{_MODEL_FILE}")
-
-
-def _as_table(clustering: Clustering, kind: str, first_space: int) -> pa.Table:
-    spaces, entries, width = clustering.centroids.shape
-    return pa.table(
-        {
-            "kind": pa.repeat(kind, spaces * entries),
-            "sub_vector": np.repeat(np.arange(spaces, dtype=np.int32) + first_space, entries),
-            "entry_no": np.tile(np.arange(entries, dtype=np.int32), spaces),
-            "elements": as_lists(clustering.centroids.reshape(-1, width)),
-            "row_count": clustering.counts.ravel().astype(np.int64),
-            "sum_distance": clustering.distances.ravel(),
-        }
-    )
-
-
-def _as_clustering(table: pa.Table, kind: str, spaces: int, dimension: int) -> Clustering:
-    rows = table.filter(pc.equal(table["kind"], kind))
-    shape, width = (spaces, len(rows) // spaces), dimension // spaces
-    centroids = as_matrix(rows["elements"].combine_chunks(), width).reshape(*shape, width)
-    return Clustering(centroids, *(rows[name].to_numpy().reshape(shape) for name in ("row_count", "sum_distance")), [])
+
+def train_quantizer(
+    rows: DataFrame, space: VectorSpace, partitions: int = DEFAULT_PARTITIONS, sub_vectors: int | None = None
+) -> Quantizer:
+    """Learn a model from all usable vectors.
+
+    There are at most as many ``partitions`` as the square root of their number.
+    """
+    if space.metric == "hamming":
+        raise ValueError("binary codes are searched exactly and take no vector index")
+    if not 0 < partitions <= MAX_PARTITIONS:
+        raise ValueError(f"partitions must be from 1 to {MAX_PARTITIONS}, not {partitions}")
+    if sub_vectors is not None and (sub_vectors <= 0 or space.dimension % sub_vectors):
+        raise ValueError(f"{sub_vectors} sub-vectors do not divide a vector of {space.dimension} elements")
+    as_points = partial(_as_points, metric=space.metric)
+    vectors = spread(rows.where(space.usable()).select(ROW_ID, quoted(space.column)), ROW_ID).drop(ROW_ID)
+
+    with training_set(vectors, space.dimension) as training:
+        coarse = training.viewed(as_points).cluster(min(partitions, math.isqrt(training.count)))
+        partitioner = Quantizer(space.metric, coarse)
+        if sub_vectors is None:
+            return partitioner
+        residuals = training.viewed(lambda block: partitioner.split(block)[1])
+        codebooks = residuals.cluster(min(CODEWORDS, training.count), sub_vectors, CODEBOOK_TOLERANCE)
+    return Quantizer(space.metric, coarse, codebooks)
 
 
 @dataclass(frozen=True)

@@ -13,8 +13,6 @@ from seekframe.session import materialize
 
 Order = Sequence[str | Column]
 
-# A group beyond this size is cut into slices instead of being sorted by one task.
-MAX_GROUP_ROWS = 100_000
 # Spark trims groups ahead of a window's shuffle up to this limit (windowGroupLimitThreshold).
 GROUP_LIMIT_THRESHOLD = 1000
 SALTS = 1024
@@ -43,12 +41,6 @@ def first_per_key(rows: DataFrame, keys: Sequence[str], order: Order) -> DataFra
     return rows.withColumn("_place", _row_number(list(map(quoted, keys)), order)).where("_place = 1").drop("_place")
 
 
-def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
-    """Whether any group is too large for one task. Only partial counts are shuffled to find out."""
-    sizes = rows.groupBy(*keys).agg(F.expr("count(*) AS _rows"))
-    return not sizes.where(f"_rows > {MAX_GROUP_ROWS}").isEmpty()
-
-
 def number_rows(rows: DataFrame, keys: Sequence[str], order: Order, name: str, hot: bool = True) -> DataFrame:
     """Number all rows of each group from 1; without ``keys``, all rows of the input.
 

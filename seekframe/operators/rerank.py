@@ -11,7 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seekframe.columns import DISTANCE, RANK, RELEVANCE, ROW_ID, SCORE, require_columns
-from seekframe.operators.ranking import Order, first_per_key, has_hot_group, number_rows, top_k
+from seekframe.operators.ranking import Order, first_per_key, number_rows, top_k
+from seekframe.operators.skew import has_hot_group
 
 LIST_NO = "list_no"
 POSITION = "position"

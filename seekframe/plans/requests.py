@@ -22,7 +22,7 @@ from seekframe.operators.rerank import ReciprocalRankFusion
 COSINE_DECIMALS = 6
 
 
-def judge_requests(requests: DataFrame, dimension: int) -> DataFrame:
+def check_requests(requests: DataFrame, dimension: int) -> DataFrame:
     """Add each request's ``resolved_type`` and its ``verdict``: ``ok``, or the first reason to refuse it."""
     resolved = """CASE WHEN coalesce(query_type, 'auto') IN ('auto', 'vector') THEN 'vector'
                        WHEN query_type IN ('fts', 'hybrid') THEN query_type END"""
@@ -42,13 +42,13 @@ def judge_requests(requests: DataFrame, dimension: int) -> DataFrame:
 def split_requests(requests: DataFrame, dimension: int) -> tuple[DataFrame, DataFrame]:
     """Split requests into those that ``answer_requests`` takes, and the others with a ``reason``.
 
-    Beyond ``judge_requests``, a cosine search for the zero vector is refused, since it has no answer.
+    Beyond ``check_requests``, a cosine search for the zero vector is refused, since it has no answer.
     """
     by_cosine = F.expr("resolved_type <> 'fts' AND metric = 'cosine'")
     has_no_direction = by_cosine & ~is_usable("query_vector", dimension, "cosine")
     reason = F.coalesce(F.expr("nullif(verdict, 'ok')"), F.when(has_no_direction, "zero_vector"))
-    judged = judge_requests(requests, dimension).withColumn(REASON, reason).drop("verdict")
-    return judged.where(f"{REASON} IS NULL").drop(REASON), judged.where(f"{REASON} IS NOT NULL")
+    marked = check_requests(requests, dimension).withColumn(REASON, reason).drop("verdict")
+    return marked.where(f"{REASON} IS NULL").drop(REASON), marked.where(f"{REASON} IS NOT NULL")
 
 
 def answer_requests(

@@ -32,7 +32,9 @@ from seekframe.sources.store import RowStore, Snapshot
 QueryType = Literal["auto", "vector", "fts", "hybrid"]
 QueryVectors = Sequence[float] | Sequence[Sequence[float]] | np.ndarray | pa.Array | pa.ChunkedArray | bytes
 
-QUERY_INDEX = "query_index"
+# The underscores keep these apart from the table's own columns.
+QUERY_INDEX = "_query_index"
+HIT_RANK = "_rank"
 
 
 @dataclass(frozen=True)
@@ -40,7 +42,7 @@ class Search:
     """An immutable description of a search. Each method returns a refined copy, and ``to_df`` runs it.
 
     With neither vector nor text it is a scan. With both it is a hybrid search, unless its type is
-    ``vector``. Hits always have their ``rank`` and their ``_distance``, ``_score`` or
+    ``vector``. Hits always have their ``_rank`` and their ``_distance``, ``_score`` or
     ``_relevance_score``, whatever columns are selected.
     """
 
@@ -92,7 +94,7 @@ class Search:
     def vector(self, vectors: QueryVectors, column: str | None = None) -> Search:
         """Search ``column``, by default the only vector column of that length, for the nearest rows.
 
-        A matrix is one search per line, told apart by ``query_index``. ``bytes`` are a binary
+        A matrix is one search per line, told apart by ``_query_index``. ``bytes`` are a binary
         code, compared by Hamming distance.
         """
         schema = self.store.snapshot().schema
@@ -154,12 +156,12 @@ class Search:
             rows = self._scan(snapshot).select(*dict.fromkeys([*shown, quoted(ROW_ID)]))
             return cut_into_batches(rows, batch_size, [ROW_ID]).select(*shown, "batch_no", "batch_pos")
         hits = self._described_hits(snapshot)
-        if self._order() == [RANK] and self._prefilter:
-            return with_batches(hits, batch_size)
+        if self._order() == [HIT_RANK] and self._prefilter:
+            return with_batches(hits, batch_size, HIT_RANK)
         return cut_into_batches(hits, batch_size, self._order())
 
     def hits(self) -> DataFrame:
-        """Only ``query_index``, ``row_id``, ``rank`` and the scores, ahead of any post-filter."""
+        """Only ``_query_index``, ``row_id``, ``rank`` and the scores, ahead of any post-filter."""
         return self._hits(self.store.snapshot())
 
     def explain(self, verbose: bool = False) -> None:
@@ -173,7 +175,7 @@ class Search:
         return len(self._vectors) if np.ndim(self._vectors) == 2 else 1
 
     def _order(self) -> list[str]:
-        return [QUERY_INDEX, RANK] if np.ndim(self._vectors) == 2 else [RANK]
+        return [QUERY_INDEX, HIT_RANK] if np.ndim(self._vectors) == 2 else [HIT_RANK]
 
     def _shown(self, snapshot: Snapshot) -> list[str]:
         names = snapshot.schema.names if self._columns is None else self._columns
@@ -184,12 +186,12 @@ class Search:
         return rows.orderBy(ROW_ID).limit(self._limit) if self._limit else rows
 
     def _described_hits(self, snapshot: Snapshot) -> DataFrame:
-        hits, rows = self._hits(snapshot), self.store.rows(snapshot)
+        hits, rows = self._hits(snapshot).withColumnRenamed(RANK, HIT_RANK), self.store.rows(snapshot)
         if self._where and not self._prefilter:
             rows = rows.where(self._where)
         rows = rows.select(*dict.fromkeys([quoted(ROW_ID), *self._shown(snapshot)]))
         described = rows.join(broadcast_if_few(hits, self._query_count() * (self._limit or DEFAULT_LIMIT)), ROW_ID)
-        scores = [name for name in hits.columns if name not in (QUERY_INDEX, ROW_ID, RANK)]
+        scores = [name for name in hits.columns if name not in (QUERY_INDEX, ROW_ID, HIT_RANK)]
         return described.select(*self._shown(snapshot), *scores, *self._order())
 
     def _hits(self, snapshot: Snapshot) -> DataFrame:

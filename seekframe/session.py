@@ -19,6 +19,8 @@ from seekframe.sources.files import new_path
 SPREAD_ABOVE_BYTES = 256 * 1024
 SPREAD_BELOW_BYTES_PER_CORE = 32 * 1024 * 1024
 
+# With several partitions per core, two costly groups seldom share a task.
+COSTLY_PARTITIONS_PER_CORE = 4
 MAX_CONCURRENT_JOBS = 8
 # The most rows of a few ids and numbers that are broadcast, to spare a wide table its shuffle.
 MAX_BROADCAST_ROWS = 2_000_000
@@ -92,6 +94,12 @@ def spread(frame: DataFrame, *keys: str) -> DataFrame:
     return frame
 
 
+def partitions_for_costly_rows(spark: SparkSession) -> int:
+    """How many partitions to shuffle rows into whose work is far larger than their bytes suggest."""
+    for_cores = COSTLY_PARTITIONS_PER_CORE * spark.sparkContext.defaultParallelism
+    return max(int(spark.conf.get("spark.sql.shuffle.partitions")), for_cores)
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Submit independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(MAX_CONCURRENT_JOBS) as pool:

@@ -27,7 +27,8 @@ class CommitLog:
 
     def latest(self) -> int:
         """The newest version, or 0 before the first commit."""
-        return max(self.versions(), default=0)
+        name = self._files.last_name(self._folder, "*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
     def read(self, version: int) -> dict[str, Any]:
         """The state at ``version``; version 0 is empty."""

@@ -37,6 +37,11 @@ class Files:
             return []
         return sorted(status.getPath().getName() for status in self._system.listStatus(self._path(folder)))
 
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in ``folder`` that matches a glob, without fetching the others."""
+        matches = self._system.globStatus(self._path(f"{folder}/{pattern}"))
+        return matches[len(matches) - 1].getPath().getName() if matches else None
+
     def usage(self, path: str) -> Usage:
         """Files and bytes at or below ``path``."""
         summary = self._system.getContentSummary(self._path(path))

@@ -100,8 +100,8 @@ def split_rejects(rows: DataFrame, schema: StructType, required: Sequence[str] =
         F.when(_wrong_length(name, dimension), f"{name} does not have {dimension} elements")
         for name, dimension in vector_dimensions(schema).items()
     ]
-    judged = rows.withColumn(REASON, F.coalesce(*faults, F.expr("CAST(NULL AS STRING)")))
-    return judged.where(f"{REASON} IS NULL").drop(REASON), judged.where(f"{REASON} IS NOT NULL")
+    marked = rows.withColumn(REASON, F.coalesce(*faults, F.expr("CAST(NULL AS STRING)")))
+    return marked.where(f"{REASON} IS NULL").drop(REASON), marked.where(f"{REASON} IS NOT NULL")
 
 
 def as_frame(spark: SparkSession, data: RowInput, schema: StructType) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from seekframe.columns import CHANGE, DELETED, INSERTED, ROW_ID, UPDATED, VERSION, quoted
-from seekframe.errors import NotFoundError
+from seekframe.errors import NotFoundError, SchemaError
 from seekframe.session import broadcast_if_few
 from seekframe.sources.commit_log import CommitLog
 from seekframe.sources.files import Files, new_path
@@ -139,6 +139,9 @@ class RowStore:
 
     def create(self, schema: StructType, adopt: str | None = None) -> None:
         """Commit the first version: empty, or made of the existing Parquet data at ``adopt``."""
+        reserved = [name for name in schema.names if name in (VERSION, CHANGE, SEGMENT, BATCH)]
+        if reserved:
+            raise SchemaError(f"these column names are the library's own: {reserved}")
         first = Snapshot(schema.jsonValue())
         if adopt is not None:
             segment = Segment(adopt, 1, *self.files.usage(adopt), adopted=True)

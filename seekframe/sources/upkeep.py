@@ -9,6 +9,8 @@ from dataclasses import dataclass, field
 from datetime import timedelta
 from itertools import takewhile
 
+from pyspark.sql import DataFrame
+
 from seekframe.columns import CHANGE, INSERTED, ROW_ID, VERSION
 from seekframe.sources.store import DATA_FOLDER, INDEX_FOLDER, SEGMENT, RowStore, Segment, Snapshot
 
@@ -73,12 +75,18 @@ def compact(store: RowStore, target_file_bytes: int | None = None) -> Compaction
         target_file_bytes = min(MAX_TARGET_FILE_BYTES, max(MIN_TARGET_FILE_BYTES, per_core))
     chosen = _worth_rewriting(store, base, target_file_bytes)
     files_before = sum(segment.files for segment in chosen)
-    files_wanted = max(1, min(files_before, math.ceil(sum(s.bytes for s in chosen) / target_file_bytes)))
-    if files_wanted >= files_before and not any(segment.retires for segment in chosen):
+    if _files_wanted(chosen, target_file_bytes) >= files_before and not any(segment.retires for segment in chosen):
         return CompactionReport()
 
-    live = store.live_records(base, chosen).drop(SEGMENT)
-    written = store.write_segment(live.coalesce(files_wanted), max(segment.version for segment in chosen))
+    def rewrite(records: DataFrame, segments: list[Segment]) -> Segment:
+        merged = records.drop(SEGMENT).coalesce(_files_wanted(segments, target_file_bytes))
+        return store.write_segment(merged, max(segment.version for segment in segments))
+
+    written = rewrite(store.live_records(base, chosen), chosen)
+    # If most records were outdated, the new files come out small, and are merged once more.
+    if _has_small_files(written, target_file_bytes) and written.files > 1:
+        draft, written = written, rewrite(store.records(base, [written]), [written])
+        store.files.release(store.path(draft.folder))
     store.commit(
         base,
         "compact",
@@ -89,8 +97,17 @@ def compact(store: RowStore, target_file_bytes: int | None = None) -> Compaction
     return CompactionReport(written.files, files_before, 1, len(chosen))
 
 
+def _files_wanted(segments: list[Segment], target_file_bytes: int) -> int:
+    by_size = math.ceil(sum(segment.bytes for segment in segments) / target_file_bytes)
+    return max(1, min(by_size, sum(segment.files for segment in segments)))
+
+
+def _has_small_files(segment: Segment, target_file_bytes: int) -> bool:
+    return segment.bytes < segment.files * target_file_bytes / 2
+
+
 def _worth_rewriting(store: RowStore, base: Snapshot, target_file_bytes: int) -> list[Segment]:
-    chosen = {s.version for s in base.segments if s.retires or s.bytes < s.files * target_file_bytes / 2}
+    chosen = {s.version for s in base.segments if s.retires or _has_small_files(s, target_file_bytes)}
     if len(chosen) < len(base.segments) and any(segment.retires for segment in base.segments):
         one_row_per_segment = store.outdated_records(base).select(SEGMENT).distinct()
         chosen.update(row[SEGMENT] for row in one_row_per_segment.collect())

@@ -6,6 +6,7 @@ They keep no state outside their tables. No watermark is needed, and no row is e
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import StructType
@@ -18,6 +19,7 @@ from seekframe.operators.ranking import first_per_key
 from seekframe.session import concurrently
 from seekframe.sources.schema import BadVectors, split_rejects
 from seekframe.sources.store import Batch
+from seekframe.sources.upkeep import DEFAULT_RETENTION
 from seekframe.streaming.feeds import Sink
 from seekframe.table import Table
 
@@ -102,3 +104,14 @@ def then_refresh_indexes(sink: Sink, table: Table) -> Sink:
         table.indexes.refresh()
 
     return both
+
+
+def with_upkeep(sink: Sink, table: Table, every: int = 100, older_than: timedelta = DEFAULT_RETENTION) -> Sink:
+    """Optimise ``table`` after ``every`` so many batches. A table has one writer, so a stream does its own upkeep."""
+
+    def both(rows: DataFrame, batch: Batch) -> None:
+        sink(rows, batch)
+        if (batch.number + 1) % every == 0:
+            table.optimize(older_than)
+
+    return both

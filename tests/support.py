@@ -9,7 +9,7 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from seekframe import session, vector_field
 from seekframe.jobs.datasets import SCHEMAS
-from seekframe.operators import block_join, block_search, changes, lookup, ranking
+from seekframe.operators import block_join, block_search, changes, lookup, skew
 
 DIMENSION = 128
 ID_AND_VECTOR = StructType([StructField("id", StringType(), nullable=False), vector_field("vector", DIMENSION)])
@@ -31,13 +31,14 @@ def tighten_limits(monkeypatch) -> None:
     monkeypatch.setattr(block_join, "MAX_BROADCAST_QUERIES", 4)
     monkeypatch.setattr(block_join, "CELL_ROWS", 64)
     monkeypatch.setattr(block_join, "CELL_QUERIES", 16)
-    monkeypatch.setattr(block_join, "GRID_PARTITIONS_PER_CORE", 1)
+    monkeypatch.setattr(session, "COSTLY_PARTITIONS_PER_CORE", 1)
     monkeypatch.setattr(block_search, "TILE_PAIRS", 256)
     monkeypatch.setattr(block_search, "TRIM_AFTER_HITS", 50)
     monkeypatch.setattr(changes, "FEW_KEYS_BYTES", 0)
     monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 3)
     monkeypatch.setattr(lookup, "MAX_PUSHED_VALUES", 2)
-    monkeypatch.setattr(ranking, "MAX_GROUP_ROWS", 20)
+    monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 20)
+    monkeypatch.setattr(skew, "HARMLESS_BYTES", 0)
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

@@ -28,6 +28,12 @@ def test_a_name_is_taken_once(database):
     assert database.create_table("t", ID_AND_VECTOR, exist_ok=True).count_rows() == 2
 
 
+def test_bookkeeping_names_are_reserved(database):
+    with pytest.raises(SchemaError):
+        database.create_table("t", StructType.fromDDL("_version int"))
+    assert database.table_names() == []
+
+
 def test_a_missing_table_is_an_error_unless_ignored(database):
     for action in (database.open_table, database.drop_table):
         with pytest.raises(NotFoundError):

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from seekframe import VectorSpace
 from seekframe.functions.arrays import as_lists
+from seekframe.indexes.model_file import load_model, save_model
 from seekframe.operators import kmeans
-from seekframe.operators.quantizer import Quantizer
+from seekframe.operators.quantizer import train_quantizer
 from tests.support import values
 
 SPACE = VectorSpace("v", 4)
@@ -28,7 +29,7 @@ def test_iterations_cover_all_vectors_although_seeds_come_from_a_sample(spark, m
     monkeypatch.setattr(kmeans, "SEED_SAMPLE_ROWS", 40)
     corners = 50 * np.eye(4)
     vectors = np.repeat(corners, 500, axis=0) + np.random.default_rng(0).normal(size=(2000, 4))
-    coarse = Quantizer.train(frame(spark, vectors), SPACE, partitions=4).coarse
+    coarse = train_quantizer(frame(spark, vectors), SPACE, partitions=4).coarse
     assert coarse.counts.tolist() == [[500] * 4]
     assert coarse.totals == sorted(coarse.totals, reverse=True)
     found = coarse.centroids[0][np.argsort(coarse.centroids[0].argmax(axis=1))]
@@ -39,8 +40,8 @@ def test_iterations_cover_all_vectors_although_seeds_come_from_a_sample(spark, m
 def test_few_distinct_vectors_are_coded_without_loss_by_the_reloaded_model(spark, tmp_path, distinct):
     vectors = np.tile(np.random.default_rng(1).normal(size=(distinct, 4)), (120 // distinct, 1))
     rows = frame(spark, vectors)
-    Quantizer.train(rows, SPACE, sub_vectors=2).save(spark, str(tmp_path))
-    model = Quantizer.load(spark, str(tmp_path))
+    save_model(spark, train_quantizer(rows, SPACE, sub_vectors=2), str(tmp_path))
+    model = load_model(spark, str(tmp_path))
     assert (len(model.centroids), model.sub_vectors, model.metric) == (10, 2, "l2")
 
     entries = rows.withColumn("entry", model.encode("v")).select("row_id", "entry.*").orderBy("row_id")
@@ -49,6 +50,6 @@ def test_few_distinct_vectors_are_coded_without_loss_by_the_reloaded_model(spark
 
 def test_probing_starts_at_a_vectors_own_partition(spark):
     rows = frame(spark, np.random.default_rng(2).normal(size=(50, 4)))
-    model = Quantizer.train(rows, SPACE)
+    model = train_quantizer(rows, SPACE)
     probed = rows.select(model.encode("v")["partition_id"].alias("own"), model.probe("v", F.lit(99)).alias("all"))
     assert all(order[0] == own and sorted(order) == list(range(7)) for own, order in values(probed))

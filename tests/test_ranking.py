@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from seekframe.errors import SchemaError
 from seekframe.operators.concat import concatenate
-from seekframe.operators.ranking import cut_into_batches, has_hot_group, number_rows, sort_by, top_k, with_next
-from tests.support import plan_of, values
+from seekframe.operators.ranking import cut_into_batches, number_rows, sort_by, top_k, with_next
+from seekframe.operators.skew import has_hot_group, salted_join
+from tests.support import as_multiset, plan_of, values
 
 
 @pytest.fixture(scope="module")
@@ -32,6 +33,14 @@ def test_a_hot_group_is_noticed(skewed, tight_limits):
     assert not has_hot_group(skewed, ["value"])
 
 
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark, skewed, tight_limits, how):
+    labels = spark.sql("SELECT * FROM VALUES ('hot', 1), ('hot', 2), ('4', 3), (NULL, 4), ('none', 5) AS t(key, label)")
+    joined = salted_join(skewed, labels.hint("merge"), ["key"], ["value"], how)
+    assert as_multiset(joined.collect()) == as_multiset(skewed.join(labels, "key", how).collect())
+    assert len(set(values(joined.where("key = 'hot'").selectExpr("spark_partition_id() AS task")))) > 4
+
+
 @pytest.mark.parametrize("limit", [3, 1500])
 def test_top_k_keeps_the_first_of_each_group(skewed, limit):
     expected = number_rows(skewed, ["key"], ["value"], "rank", hot=False).where(f"rank <= {limit}")

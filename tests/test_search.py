@@ -42,7 +42,7 @@ def test_scan_with_filter_columns_limit_and_row_id(table):
 def test_l2_is_squared_and_always_returned(table):
     hits = table.search(FOURS).select(["id"]).limit(3).to_df()
     assert values(hits) == [("4", 0.0, 1), ("3", 128.0, 2), ("5", 128.0, 3)]
-    assert hits.columns == ["id", "_distance", "rank"]
+    assert hits.columns == ["id", "_distance", "_rank"]
 
 
 @pytest.mark.parametrize(
@@ -55,7 +55,7 @@ def test_distance_range_includes_only_its_lower_bound(table, low, high, count):
 def test_filter_before_or_after_the_limit(table):
     nearest = table.search(FOURS).limit(2)
     assert ids(nearest.where("id <> '4'")) == "35"
-    assert values(nearest.where("id <> '4'", prefilter=False).to_df(), "id", "rank") == [("3", 2)]
+    assert values(nearest.where("id <> '4'", prefilter=False).to_df(), "id", "_rank") == [("3", 2)]
 
 
 def test_other_metrics(table):
@@ -74,7 +74,7 @@ def test_query_vectors_of_other_types(table, vector):
 
 def test_a_matrix_is_one_search_per_line(table):
     hits = table.search([FOURS, [9.0] * DIMENSION]).limit(2)
-    assert values(hits.to_df(), "query_index", "id") == [(0, "4"), (0, "3"), (1, "7"), (1, "6")]
+    assert values(hits.to_df(), "_query_index", "id") == [(0, "4"), (0, "3"), (1, "7"), (1, "6")]
     assert sorted(values(hits.to_batches(3), "batch_no", "batch_pos", "id"))[-1] == (1, 0, "6")
 
 

@@ -10,7 +10,7 @@ import pytest
 from seekframe import Database
 from seekframe.jobs.registry import all_jobs
 from seekframe.streaming.feeds import file_stream, start_stream
-from seekframe.streaming.sinks import append_to
+from seekframe.streaming.sinks import append_to, with_upkeep
 from tests.expectations import check_result
 from tests.support import ID_AND_VECTOR, values
 
@@ -70,11 +70,12 @@ def test_each_rejected_delivery_is_set_aside_once_with_its_reason(runs, awkward_
     assert reasons["id is null"] == changes["id"].null_count
 
 
-def test_a_running_stream_picks_up_new_files(spark, database, tmp_path):
+def test_a_running_stream_picks_up_new_files_and_compacts_them(spark, database, tmp_path):
     table, landing = database.create_table("t", ID_AND_VECTOR), tmp_path / "landing"
     landing.mkdir()
     stream = file_stream(spark, str(landing), ID_AND_VECTOR, files_per_batch=1)
-    query = start_stream(stream, append_to(table, once_per=["id"]), str(tmp_path / "checkpoint"), "100 milliseconds")
+    sink = with_upkeep(append_to(table, once_per=["id"]), table, every=2)
+    query = start_stream(stream, sink, str(tmp_path / "checkpoint"), "100 milliseconds")
     try:
         for count in (2, 5):
             rows = spark.range(count, numPartitions=1).selectExpr("string(id) AS id")
@@ -83,3 +84,4 @@ def test_a_running_stream_picks_up_new_files(spark, database, tmp_path):
             assert table.count_rows() == count
     finally:
         query.stop()
+    assert table.footprint().data_files == 1
