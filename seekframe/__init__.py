@@ -12,7 +12,7 @@ from seekframe.operators.knn import VectorSpace, WithinDistance, nearest_neighbo
 from seekframe.operators.queries import QueryBatch
 from seekframe.operators.rerank import RankedLists, ReciprocalRankFusion, Reranker
 from seekframe.sources.schema import vector_field
-from seekframe.sources.store import Batch
+from seekframe.sources.snapshot import Batch
 from seekframe.table import Table
 
 # The small helpers that run inside tasks travel with the task, so executors need not have this package.

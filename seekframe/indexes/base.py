@@ -12,13 +12,16 @@ from pyspark.sql.types import StructType
 
 from seekframe.columns import ROW_ID
 from seekframe.operators.lookup import WantedValues, bucket_of
-from seekframe.sources.store import INDEX_FOLDER, IndexRecord, RowStore, Snapshot
+from seekframe.sources.snapshot import IndexRecord, Snapshot
+from seekframe.sources.store import INDEX_FOLDER, RowStore
 
 BUCKET = "bucket"
 
 TABLE_BYTES_PER_BUCKET = 256 * 1024 * 1024
 MIN_BUCKETS = 8
 MAX_BUCKETS = 4096
+# Row groups and pages are what a lookup can skip, so they are smaller than usual.
+FINE_GRAINED_PARQUET = {"parquet.block.size": 32 * 1024 * 1024, "parquet.page.row.count.limit": 2048}
 
 
 class Index(ABC):
@@ -117,6 +120,7 @@ class Index(ABC):
 
     def _save(self, bucketed: DataFrame, record: IndexRecord) -> IndexRecord:
         part = self.store.new_folder(INDEX_FOLDER, "part=")
-        bucketed.sortWithinPartitions(BUCKET, self.key).write.partitionBy(BUCKET).parquet(self.store.path(part))
+        writer = bucketed.sortWithinPartitions(BUCKET, self.key).write.options(**FINE_GRAINED_PARQUET)
+        writer.partitionBy(BUCKET).parquet(self.store.path(part))
         state = record.state | {"schema": bucketed.schema.add("part", "string").jsonValue()}
         return replace(record, version=self.snapshot.version, parts=[*record.parts, part], state=state)

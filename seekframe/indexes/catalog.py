@@ -22,7 +22,8 @@ from seekframe.indexes.vector import FlatVectorIndex, VectorIndex
 from seekframe.operators.quantizer import DEFAULT_PARTITIONS, Quantizer, default_sub_vectors
 from seekframe.session import concurrently
 from seekframe.sources.schema import vector_dimensions
-from seekframe.sources.store import IndexRecord, RowStore, Snapshot
+from seekframe.sources.snapshot import IndexRecord, Snapshot
+from seekframe.sources.store import RowStore
 
 INDEX_KINDS: dict[str, type[Index]] = {
     kind.kind: kind for kind in (BTreeIndex, BitmapIndex, LabelListIndex, TextIndex, VectorIndex, FlatVectorIndex)

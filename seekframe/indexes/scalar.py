@@ -13,7 +13,7 @@ from seekframe.columns import ROW_ID, quoted
 from seekframe.errors import SchemaError
 from seekframe.indexes.base import BUCKET, Index
 from seekframe.operators.lookup import WantedValues
-from seekframe.sources.store import IndexRecord
+from seekframe.sources.snapshot import IndexRecord
 
 VALUE = "value"
 # The bucket in which a range lookup meets the rows that are newer than the index.

@@ -11,7 +11,7 @@ from seekframe.indexes.base import Index
 from seekframe.operators.lookup import WantedValues
 from seekframe.operators.postings import Totals, invert, length_term, pack, unpack
 from seekframe.session import concurrently, materialize
-from seekframe.sources.store import IndexRecord
+from seekframe.sources.snapshot import IndexRecord
 
 
 class TextIndex(Index):

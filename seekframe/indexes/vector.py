@@ -18,7 +18,8 @@ from seekframe.operators.lookup import WantedValues
 from seekframe.operators.quantizer import CODES, PARTITION, Quantizer, train_quantizer
 from seekframe.operators.queries import QueryBatch
 from seekframe.session import spread
-from seekframe.sources.store import INDEX_FOLDER, IndexRecord
+from seekframe.sources.snapshot import IndexRecord
+from seekframe.sources.store import INDEX_FOLDER
 
 INDEXED = "indexed"
 
@@ -51,6 +52,10 @@ class VectorIndex(Index):
         save_model(self.store.spark, quantizer, self.store.path(self.record.model))
         return super().build()
 
+    def refresh(self, consolidate: bool = False) -> IndexRecord:
+        """See ``Index.refresh``. An index that was built without vectors is trained when it is consolidated."""
+        return self.build() if consolidate and not len(self.quantizer.centroids) else super().refresh(consolidate)
+
     def derive(self, rows: DataFrame) -> DataFrame:
         """``row_id``, ``partition_id`` and ``codes``. A model that was trained on no vectors encodes none."""
         return self._encoded(rows).select(ROW_ID, f"_entry.{PARTITION}", f"_entry.{CODES}")

@@ -10,7 +10,7 @@ from seekframe.jobs.datasets import ATTRIBUTE_FIELDS, BOOLEAN, LONG, PASSAGES, S
 from seekframe.jobs.workspace import Workspace, once
 from seekframe.operators.ranking import first_per_key
 from seekframe.plans.ingest import ingest_lines, ingest_whole_uploads
-from seekframe.sources.store import Batch
+from seekframe.sources.snapshot import Batch
 from seekframe.table import Table
 
 

@@ -33,7 +33,7 @@ from seekframe.operators.postings import term_statistics
 from seekframe.operators.quantizer import train_quantizer
 from seekframe.operators.queries import QueryBatch
 from seekframe.plans.ingest import ingest_lines
-from seekframe.sources.store import Batch
+from seekframe.sources.snapshot import Batch
 from seekframe.streaming import sinks
 
 

@@ -20,7 +20,7 @@ from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import first_per_key
 from seekframe.session import materialize, scratch_folder
 from seekframe.sources.files import new_path
-from seekframe.sources.store import Batch
+from seekframe.sources.snapshot import Batch
 from seekframe.streaming.feeds import Sink, catch_up, file_stream
 from seekframe.streaming.sinks import append_to, checked, with_upkeep
 from seekframe.table import Table

@@ -14,7 +14,7 @@ from seekframe.operators.changes import MergeRules, mirror_changes, one_per_key,
 from seekframe.operators.edit_log import edit_changes, split_unknown_edits
 from seekframe.operators.ranking import first_per_key
 from seekframe.session import concurrently
-from seekframe.sources.store import Batch
+from seekframe.sources.snapshot import Batch
 from seekframe.streaming.feeds import Sink
 from seekframe.table import Table
 

@@ -46,12 +46,7 @@ class PartitionedVectors:
         usable = queries.frame.where(self.space.usable(queries.vector))
         routed = usable.withColumn(PARTITION, self.quantizer.probe(queries.vector, probes))
         wanted = None if queries.large else WantedValues(routed.select(F.explode_outer(PARTITION)))
-        if self.quantizer.sub_vectors:
-            scorer = CodeScorer(self.space, queries.vector, self.quantizer)
-        else:
-            scorer = VectorScorer(self.space, queries.vector)
-        hits = best_matches(self.entries(wanted), replace(queries, frame=routed, within=PARTITION), scorer)
-        return hits.withColumnRenamed(COST, DISTANCE)
+        return self._nearest(self.entries(wanted), replace(queries, frame=routed, within=PARTITION))
 
     def search(self, queries: QueryBatch, probes: int = DEFAULT_PROBES) -> DataFrame:
         """Like ``probe``, but a query whose list comes out short is searched again in all partitions.
@@ -59,8 +54,7 @@ class PartitionedVectors:
         Narrow filters, deleted rows and small partitions thus never shorten a list.
         """
         hits = materialize(self.probe(queries, F.lit(probes)))
-        partitions = len(self.quantizer.centroids)
-        if probes >= partitions:
+        if probes >= len(self.quantizer.centroids):
             return hits
         keys = list(queries.keys)
         wishes = queries.frame.where(self.space.usable(queries.vector)).select(*keys, queries.limits().alias(RANK))
@@ -68,9 +62,16 @@ class PartitionedVectors:
         if short.isEmpty():
             return hits
         again = replace(queries, frame=materialize(queries.frame.join(short, keys, "left_semi")), large=False)
-        widened = materialize(self.probe(again, F.lit(partitions)))
+        widened = materialize(self._nearest(self.entries(None), again))
         return hits.join(again.frame, keys, "left_anti").unionByName(widened)
 
+    def _nearest(self, entries: DataFrame, queries: QueryBatch) -> DataFrame:
+        if self.quantizer.sub_vectors:
+            scorer = CodeScorer(self.space, queries.vector, self.quantizer)
+        else:
+            scorer = VectorScorer(self.space, queries.vector)
+        return best_matches(entries, queries, scorer).withColumnRenamed(COST, DISTANCE)
+
 
 def with_true_distance(candidates: DataFrame, rows: DataFrame, queries: QueryBatch, space: VectorSpace) -> DataFrame:
     """Replace the estimated ``_distance`` of written-out candidates by the one to their stored vector."""

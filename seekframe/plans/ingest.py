@@ -13,7 +13,7 @@ from seekframe.columns import REASON
 from seekframe.functions.row_dictionaries import parse_row_dictionaries
 from seekframe.session import cached, concurrently, materialize, spread
 from seekframe.sources.schema import has_bad_vector
-from seekframe.sources.store import Batch
+from seekframe.sources.snapshot import Batch
 from seekframe.table import Table
 
 PAYLOAD = "payload"

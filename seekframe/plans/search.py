@@ -27,7 +27,8 @@ from seekframe.operators.ranking import cut_into_batches, with_batches
 from seekframe.operators.rerank import Reranker
 from seekframe.session import broadcast_if_few
 from seekframe.sources.schema import vector_dimensions
-from seekframe.sources.store import RowStore, Snapshot
+from seekframe.sources.snapshot import Snapshot
+from seekframe.sources.store import RowStore
 
 QueryType = Literal["auto", "vector", "fts", "hybrid"]
 QueryVectors = Sequence[float] | Sequence[Sequence[float]] | np.ndarray | pa.Array | pa.ChunkedArray | bytes

@@ -15,7 +15,7 @@ from seekframe.columns import REASON, quoted, require_columns
 from seekframe.errors import SchemaError
 
 BadVectors = Literal["error", "drop", "fill", "keep"]
-RowInput = DataFrame | pa.Table | Sequence[pa.RecordBatch] | Sequence[Mapping[str, Any]]
+RowInput = DataFrame | pa.Table | pa.RecordBatch | Sequence[pa.RecordBatch] | Sequence[Mapping[str, Any]]
 
 _DIMENSION = "dimension"
 
@@ -111,8 +111,8 @@ def as_frame(spark: SparkSession, data: RowInput, schema: StructType) -> DataFra
     """
     if isinstance(data, DataFrame):
         return data
-    if isinstance(data, pa.Table):
-        return spark.createDataFrame(data)
+    if isinstance(data, pa.Table | pa.RecordBatch):
+        return spark.createDataFrame(pa.table(data))
     if data and isinstance(data[0], pa.RecordBatch):
         return spark.createDataFrame(pa.Table.from_batches(data))
     names = {name for row in data for name in row}

@@ -10,9 +10,9 @@ from __future__ import annotations
 
 import time
 from collections.abc import Sequence
-from dataclasses import asdict, dataclass, field, replace
-from functools import cached_property, reduce
-from typing import Any, NamedTuple
+from dataclasses import asdict, dataclass, replace
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -23,7 +23,9 @@ from seekframe.errors import NotFoundError, SchemaError
 from seekframe.session import broadcast_if_few
 from seekframe.sources.commit_log import CommitLog
 from seekframe.sources.files import Files, new_path
+from seekframe.sources.row_ids import free_row_ids, with_row_ids
 from seekframe.sources.schema import as_declared
+from seekframe.sources.snapshot import Batch, Segment, Snapshot
 
 DATA_FOLDER = "data"
 INDEX_FOLDER = "indexes"
@@ -31,13 +33,6 @@ SEGMENT = "_segment"
 BATCH = "_batch"
 
 
-class Batch(NamedTuple):
-    """One of a writer's ascending batches. A table commits each batch once and ignores replays."""
-
-    writer: str
-    number: int
-
-
 @dataclass(frozen=True)
 class WriteResult:
     """What a write did, and the table version that resulted."""
@@ -48,85 +43,6 @@ class WriteResult:
     deleted: int = 0
 
 
-@dataclass(frozen=True)
-class Segment:
-    """The Parquet folder of one write.
-
-    ``version`` is that of its newest record. ``retires`` counts its updates and deletes.
-    """
-
-    folder: str
-    version: int
-    files: int
-    bytes: int
-    retires: int = 0
-    adopted: bool = False
-
-
-@dataclass(frozen=True)
-class IndexRecord:
-    """An index as the table lists it. It covers the rows written up to ``version``."""
-
-    name: str
-    kind: str
-    columns: list[str]
-    options: dict[str, Any]
-    version: int = 0
-    parts: list[str] = field(default_factory=list)
-    model: str | None = None
-    state: dict[str, Any] = field(default_factory=dict)
-
-
-@dataclass(frozen=True)
-class Snapshot:
-    """One version of a table.
-
-    ``retired`` lists updates and deletes that compaction has already applied to the data but
-    that some index has yet to see. ``progress`` is the last batch number of each writer.
-    """
-
-    schema_json: dict[str, Any]
-    version: int = 0
-    committed_at: float = 0.0
-    operation: str = ""
-    next_row_id: int | None = 0
-    segments: list[Segment] = field(default_factory=list)
-    retired: list[Segment] = field(default_factory=list)
-    indexes: dict[str, IndexRecord] = field(default_factory=dict)
-    progress: dict[str, int] = field(default_factory=dict)
-
-    @classmethod
-    def from_json(cls, state: dict[str, Any]) -> Snapshot:
-        """Rebuild a snapshot from its commit."""
-        nested = {
-            "segments": [Segment(**entry) for entry in state["segments"]],
-            "retired": [Segment(**entry) for entry in state["retired"]],
-            "indexes": {name: IndexRecord(**entry) for name, entry in state["indexes"].items()},
-        }
-        return cls(**state | nested)
-
-    @cached_property
-    def schema(self) -> StructType:
-        """The schema as declared."""
-        return StructType.fromJson(self.schema_json)
-
-    @cached_property
-    def row_schema(self) -> StructType:
-        """The row id, followed by the other declared columns."""
-        return StructType([StructField(ROW_ID, LongType()), *(f for f in self.schema if f.name != ROW_ID)])
-
-    def has_committed(self, batch: Batch | None) -> bool:
-        """Whether ``batch`` is already part of this version."""
-        return batch is not None and batch.writer in self.progress and batch.number <= self.progress[batch.writer]
-
-    def folders(self) -> set[str]:
-        """The table's own folders that this version needs."""
-        needed = {segment.folder for segment in self.segments + self.retired if not segment.adopted}
-        for index in self.indexes.values():
-            needed.update(index.parts, [index.model] if index.model else [])
-        return needed
-
-
 class RowStore:
     """Reads and writes the versions of the table in ``folder``."""
 
@@ -246,6 +162,9 @@ class RowStore:
             return snapshot.next_row_id
         return self.records(snapshot, snapshot.segments).selectExpr(f"coalesce(max({ROW_ID}), -1)").first()[0] + 1
 
+    def _with_row_ids(self, records: DataFrame, base: Snapshot, next_row_id: int) -> DataFrame:
+        return with_row_ids(records, free_row_ids(next_row_id, lambda: self.records(base, base.segments)))
+
     def write_segment(self, records: DataFrame, version: int, retires: int = 0) -> Segment:
         """Write records to a new folder. Nobody reads it until a commit lists it."""
         folder = self.new_folder(DATA_FOLDER, "segment-")
@@ -265,7 +184,7 @@ class RowStore:
         next_row_id = self.next_row_id(base)
         seen = Observation()
         typed = changes.selectExpr(*as_declared(base.row_schema), CHANGE, f"{version}L AS {VERSION}")
-        records = _with_row_ids(typed, next_row_id)
+        records = self._with_row_ids(typed, base, next_row_id)
         tallies = (F.expr(f"count_if({CHANGE} = '{kind}') AS {kind}") for kind in (INSERTED, UPDATED, DELETED))
         records = records.observe(seen, F.expr(f"max({ROW_ID}) AS last_row_id"), *tallies)
         segment = self.write_segment(records, version)
@@ -291,7 +210,7 @@ class RowStore:
         children = [f"{BATCH}={number}" for number in numbers]
         seen, parent = Observation(), self.new_folder(DATA_FOLDER, "segments-", children)
         version = F.expr(f"{base.version} + array_position(array({', '.join(map(str, numbers))}), {BATCH})")
-        records = _with_row_ids(inserts, next_row_id).withColumns({VERSION: version, SEGMENT: version})
+        records = self._with_row_ids(inserts, base, next_row_id).withColumns({VERSION: version, SEGMENT: version})
         observed = records.observe(seen, F.expr(f"max({ROW_ID}) AS last_row_id"))
         _writer(observed).partitionBy(BATCH).parquet(self.path(parent))
 
@@ -303,11 +222,6 @@ class RowStore:
             base = self.commit(base, "append", segments=[*base.segments, segment], progress=progress)
 
 
-def _with_row_ids(records: DataFrame, first_free: int) -> DataFrame:
-    fresh = f"bigint({first_free} + monotonically_increasing_id())"
-    return records.withColumn(ROW_ID, F.expr(f"coalesce({ROW_ID}, {fresh})"))
-
-
 def _writer(records: DataFrame) -> DataFrameWriter:
     """A writer that leaves data files only. The commit, not a marker file, says that a write succeeded."""
     return records.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

@@ -12,7 +12,8 @@ from itertools import takewhile
 from pyspark.sql import DataFrame
 
 from seekframe.columns import CHANGE, INSERTED, ROW_ID, VERSION
-from seekframe.sources.store import DATA_FOLDER, INDEX_FOLDER, SEGMENT, RowStore, Segment, Snapshot
+from seekframe.sources.snapshot import Segment, Snapshot
+from seekframe.sources.store import DATA_FOLDER, INDEX_FOLDER, SEGMENT, RowStore
 
 MIN_TARGET_FILE_BYTES = 16 * 1024 * 1024
 MAX_TARGET_FILE_BYTES = 256 * 1024 * 1024

@@ -9,7 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from seekframe.columns import quoted
-from seekframe.sources.store import Batch
+from seekframe.sources.snapshot import Batch
 
 # Takes the rows of one batch. It must pass the batch on to each write, so that a replay changes nothing.
 Sink = Callable[[DataFrame, Batch], object]

@@ -18,7 +18,7 @@ from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import first_per_key
 from seekframe.session import concurrently
 from seekframe.sources.schema import BadVectors, split_rejects
-from seekframe.sources.store import Batch
+from seekframe.sources.snapshot import Batch
 from seekframe.sources.upkeep import DEFAULT_RETENTION
 from seekframe.streaming.feeds import Sink
 from seekframe.table import Table

@@ -19,7 +19,8 @@ from seekframe.operators.changes import MergeRules, deletions, merge_changes, on
 from seekframe.plans.search import QueryType, QueryVectors, Search
 from seekframe.sources import upkeep
 from seekframe.sources.schema import BadVectors, RowInput, as_frame, conform, handle_bad_vectors, refuse_nulls
-from seekframe.sources.store import BATCH, SEGMENT, Batch, RowStore, WriteResult
+from seekframe.sources.snapshot import Batch
+from seekframe.sources.store import BATCH, SEGMENT, RowStore, WriteResult
 
 UNCHANGED = "kept"
 BATCHES_PER_PASS = 256

@@ -108,6 +108,8 @@ def test_indexes_of_an_empty_table_serve_later_rows(database, asked):
     table.add(make_rows(range(30)))
     table.indexes.refresh()
     assert_indexes_agree_with_scans(table, asked)
+    table.optimize()
+    assert table.indexes["v_idx"].stored().count() == 30
 
 
 def test_an_index_is_replaced_only_on_request_and_only_when_built(table):
@@ -167,6 +169,12 @@ def test_approximate_lists_are_full_under_narrow_filters(table, asked, compresse
     assert sorted(values(found, *exact.columns)) == sorted(values(exact))
 
 
+def test_a_model_from_a_share_of_the_rows_indexes_all_of_them(table):
+    index = table.create_index(IndexSpec.vector("v", train_on=0.25))
+    assert 50 < index.quantizer.coarse.counts.sum() < 200
+    assert index.stored().count() == 400
+
+
 def test_a_search_uses_the_vector_index_of_its_metric(table):
     table.create_index(IndexSpec.vector("v", "cosine", sub_vectors=1))
     search = table.search([1.0] * 8).select(["number"])

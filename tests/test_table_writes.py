@@ -84,6 +84,13 @@ def test_bad_vectors_can_be_dropped_or_filled(database):
     assert table.count_rows("vector IS NULL") == 1
 
 
+def test_new_row_ids_fit_between_given_ones_that_span_the_whole_range(table):
+    table.add([{"row_id": row_id, "id": "given"} for row_id in (-(2**63), 0, 2**63 - 1)])
+    table.add(ramp(9))
+    table.add(ramp(9))
+    assert table.read().select("row_id").distinct().count() == 21
+
+
 def test_a_batch_is_committed_once(table):
     assert [table.add(ramp(2), batch=Batch("feed", number)).inserted for number in (3, 3, 2, 4)] == [2, 0, 0, 2]
     assert table.add(ramp(2), batch=Batch("other feed", 0)).inserted == 2
