@@ -26,9 +26,9 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def literal(text: str, data_type: DataType) -> str:
-    """A constant of ``data_type`` as Spark SQL. Hexadecimal spelling makes any text safe to embed."""
-    return f"CAST(CAST(X'{text.encode().hex()}' AS STRING) AS {data_type.simpleString()})"
+def literal(text: bytes, data_type: DataType) -> str:
+    """A constant of ``data_type`` as Spark SQL, from its encoded text. In hexadecimal, any text is safe to embed."""
+    return f"CAST(CAST(X'{text.hex()}' AS STRING) AS {data_type.simpleString()})"
 
 
 def require_columns(wanted: Iterable[str], available: Iterable[str]) -> None:

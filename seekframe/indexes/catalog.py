@@ -156,7 +156,7 @@ class IndexCatalog:
         snapshot = self._store.snapshot()
 
         def text(value: str | None) -> str:
-            return "string(NULL)" if value is None else literal(value, StringType())
+            return "string(NULL)" if value is None else literal(value.encode(), StringType())
 
         def figures(name: str) -> str:
             record = snapshot.indexes.get(name)

@@ -5,14 +5,14 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import replace
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, DataType
 
 from seekframe.columns import ROW_ID, quoted
 from seekframe.errors import SchemaError
 from seekframe.indexes.base import BUCKET, Index
-from seekframe.operators.lookup import WantedValues
+from seekframe.operators.lookup import MAX_PUSHED_VALUES, WantedValues
 from seekframe.sources.snapshot import IndexRecord
 
 VALUE = "value"
@@ -54,6 +54,18 @@ class BTreeIndex(ScalarIndex):
         """The id of each row that holds any of the values in a DataFrame of one column."""
         return self.entries(WantedValues(values)).select(ROW_ID)
 
+    def shortcut(self, predicate: str) -> str | None:
+        """A filter on row ids that an SQL ``predicate`` implies, if it is on this column alone and few rows meet it.
+
+        Rows lie in the table roughly in the order of their ids, so that filter skips most files.
+        """
+        (column,) = self.record.columns
+        if _columns_in(self.store.spark, predicate) != {column}:
+            return None
+        matches = self.entries().selectExpr(f"{VALUE} AS {quoted(column)}", f"{ROW_ID} AS _match").where(predicate)
+        listed = WantedValues(matches.select("_match").limit(MAX_PUSHED_VALUES + 1)).as_filter(ROW_ID)
+        return listed and f"{listed} OR {quoted(column)} IS NULL"
+
     def between(self, ranges: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
         """For each range its ``keys``, and the ``row_id`` and ``value`` of each row with start <= value < end.
 
@@ -92,6 +104,12 @@ class BTreeIndex(ScalarIndex):
         return replace(saved, state=saved.state | {"zones": [*record.state.get("zones", []), *zones]})
 
 
+def _columns_in(spark: SparkSession, expression: str) -> set[str]:
+    """The column names that Spark's own parser finds in an SQL expression."""
+    names = spark._jsparkSession.sessionState().sqlParser().parseExpression(expression).references().toList()
+    return {names.apply(place).name() for place in range(names.size())}
+
+
 class BitmapIndex(ScalarIndex):
     """For each value, a bitmap of its rows, for columns with few distinct values.
 

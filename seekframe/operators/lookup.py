@@ -25,26 +25,42 @@ class WantedValues:
         self._values = values.toDF("value").where("value IS NOT NULL").distinct()
 
     @cached_property
-    def _listed(self) -> dict[str, int] | None:
-        """Each value as text with its hash; ``None`` if they are too many or too long."""
-        text = "CAST(value AS STRING)"
-        short = f"if(octet_length({text}) <= {MAX_PUSHED_VALUE_BYTES} AND is_valid_utf8({text}), {text}, NULL)"
+    def _listed(self) -> dict[bytes, int] | None:
+        """Each value as encoded text with its hash; ``None`` if they are too many or too long."""
+        text = "binary(string(value))"
+        short = f"if(length({text}) <= {MAX_PUSHED_VALUE_BYTES}, {text}, NULL)"
         head = self._values.selectExpr(short, "xxhash64(value)").take(MAX_PUSHED_VALUES + 1)
-        listed = dict(head)
+        listed = {None if text is None else bytes(text): hashed for text, hashed in head}
         return None if len(head) > MAX_PUSHED_VALUES or None in listed else listed
 
+    def as_filter(self, column: str) -> str | None:
+        """SQL that tests ``column`` for the wanted values, unless they are too many to list."""
+        if self._listed is None:
+            return None
+        data_type = self._values.schema[0].dataType
+        return _is_among(column, [literal(text, data_type) for text in sorted(self._listed)])
+
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` holds a wanted value."""
-        if self._listed is None:
+        listed = self.as_filter(column)
+        if listed is None:
             return rows.join(self._values.toDF(column), column, "left_semi").select(*map(quoted, rows.columns))
-        data_type = self._values.schema[0].dataType
-        return rows.where(is_among(column, [literal(text, data_type) for text in sorted(self._listed)]))
+        return rows.where(listed)
 
     def keep_buckets(self, rows: DataFrame, column: str, buckets: int) -> DataFrame:
         """Skip rows whose ``column`` is not the ``bucket_of`` any wanted value, where that is known."""
         if self._listed is None:
             return rows
-        return rows.where(is_among(column, sorted({hashed % buckets for hashed in self._listed.values()})))
+        return rows.where(_is_among(column, sorted({hashed % buckets for hashed in self._listed.values()})))
+
+
+def within_span(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
+    """The rows whose ``column`` lies between its least and greatest value in ``other``. Other files are skipped."""
+    name, data_type = quoted(column), other.schema[column].dataType
+    span = other.selectExpr(f"binary(string(min({name})))", f"binary(string(max({name})))").first()
+    if span[0] is None:
+        return rows.limit(0)
+    return rows.where(f"{name} BETWEEN {literal(span[0], data_type)} AND {literal(span[1], data_type)}")
 
 
 def with_columns(hits: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -61,6 +77,6 @@ def bucket_of(column: str, buckets: int) -> str:
     return f"CAST(pmod(xxhash64({quoted(column)}), {buckets}) AS INT)"
 
 
-def is_among(column: str, constants: list[str] | list[int]) -> str:
+def _is_among(column: str, constants: list[str] | list[int]) -> str:
     """SQL that tests ``column`` against a possibly empty list of SQL constants."""
     return f"{quoted(column)} IN ({', '.join(map(str, constants))})" if constants else "false"

@@ -15,6 +15,7 @@ from seekframe.errors import NotFoundError, SchemaError
 from seekframe.functions.arrays import as_lists
 from seekframe.functions.vectors import resolve_metric
 from seekframe.indexes.catalog import IndexCatalog
+from seekframe.indexes.scalar import BTreeIndex
 from seekframe.indexes.text import TextIndex
 from seekframe.indexes.vector import INDEXED, VectorIndex
 from seekframe.operators.ann import DEFAULT_PROBES
@@ -182,8 +183,17 @@ class Search:
         names = snapshot.schema.names if self._columns is None else self._columns
         return list(map(quoted, dict.fromkeys([*names, ROW_ID] if self._with_row_id else names)))
 
+    def _rows(self, snapshot: Snapshot, where: str | None) -> DataFrame:
+        rows = self.store.rows(snapshot)
+        if where is None:
+            return rows
+        for index in IndexCatalog(self.store).all(snapshot):
+            if isinstance(index, BTreeIndex):
+                rows = rows.where(index.shortcut(where) or "true")
+        return rows.where(where)
+
     def _scan(self, snapshot: Snapshot) -> DataFrame:
-        rows = self.store.rows(snapshot).where(self._where or "true")
+        rows = self._rows(snapshot, self._where)
         return rows.orderBy(ROW_ID).limit(self._limit) if self._limit else rows
 
     def _described_hits(self, snapshot: Snapshot) -> DataFrame:
@@ -201,7 +211,7 @@ class Search:
         if not needs[self.query_type]:
             raise ValueError(f"this {self.query_type} search lacks its vector or its text")
         where = self._where if self._prefilter else None
-        rows = self.store.rows(snapshot).where(where or "true")
+        rows = self._rows(snapshot, where)
         queries = QueryBatch(self._query_frame(), [QUERY_INDEX], self._limit or DEFAULT_LIMIT)
 
         vector_hits, text_hits = [], None

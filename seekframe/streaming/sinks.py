@@ -14,6 +14,7 @@ from pyspark.sql.types import StructType
 from seekframe.columns import ROW_ID, quoted
 from seekframe.operators.changes import MergeRules, absent_from, deletions
 from seekframe.operators.knn import NEAREST_FIRST, VectorSpace, nearest_neighbours
+from seekframe.operators.lookup import within_span
 from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import first_per_key
 from seekframe.session import concurrently
@@ -33,8 +34,12 @@ def read_hits(table: Table) -> DataFrame:
 
 
 def unseen(rows: DataFrame, table: Table, keys: Sequence[str]) -> DataFrame:
-    """One row for each key that ``table`` does not hold yet. Rows with equal keys are taken to be copies."""
-    return first_per_key(absent_from(rows, table.read(), keys), keys, keys)
+    """One row for each key that ``table`` does not hold yet. Rows with equal keys are taken to be copies.
+
+    Where keys rise with time, as a feed's do, only the table's recent files are read.
+    """
+    stored = within_span(table.read(), rows, keys[0])
+    return first_per_key(absent_from(rows, stored, keys), keys, keys)
 
 
 def append_to(table: Table, once_per: Sequence[str] = (), on_bad_vectors: BadVectors = "error") -> Sink:

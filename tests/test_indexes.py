@@ -159,6 +159,21 @@ def test_lookups_read_only_their_part_of_an_index(spark, table):
     assert "IN (-1,0)" in pruning
 
 
+def test_a_filter_on_one_column_goes_through_its_ordered_index(table):
+    table.create_index(IndexSpec.scalar("number"))
+    table.add([{"number": 7}, {"number": None}])
+    table.delete("number = 8")
+
+    def found(predicate):
+        result = table.search().where(predicate).to_df()
+        return result.count(), "In(row_id" in plan_of(result)
+
+    assert found("number BETWEEN 7 AND 9") == (3, True)
+    assert found("coalesce(number, 7) = 7") == (3, True)
+    assert found("number = 7 OR colour = 'red'") == (136, False)
+    assert found("number = -1") == (0, False)
+
+
 @pytest.mark.parametrize("compressed", [True, False])
 def test_approximate_lists_are_full_under_narrow_filters(table, asked, compressed):
     index = table.create_index(IndexSpec.vector("v", compressed=compressed))
