@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import math
 from abc import ABC, abstractmethod
+from collections.abc import Iterable
 from dataclasses import replace
-from typing import ClassVar
+from functools import reduce
+from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from seekframe.columns import ROW_ID
 from seekframe.operators.lookup import WantedValues, bucket_of
@@ -53,11 +55,11 @@ class Index(ABC):
         """The rows of the table, in the version that this object sees."""
         return self.store.rows(self.snapshot)
 
-    def stored(self) -> DataFrame:
-        """The entries exactly as they are on storage."""
-        reader = self.store.spark.read.schema(StructType.fromJson(self.record.state["schema"]))
-        parts = map(self.store.path, self.record.parts)
-        return reader.option("basePath", self.store.path(INDEX_FOLDER)).parquet(*parts).drop("part")
+    def stored(self, parts: Iterable[str] | None = None) -> DataFrame:
+        """The entries exactly as they are on storage, in all ``parts`` or in some."""
+        reader = self.store.spark.read.schema(StructType.fromJson(self.record.entry_schema))
+        folders = map(self.store.path, self.record.parts if parts is None else parts)
+        return reader.option("basePath", self.store.path(INDEX_FOLDER)).parquet(*folders).drop("part")
 
     def entries(self, wanted: WantedValues | None = None, with_unindexed: bool = True) -> DataFrame:
         """The entries of the ``wanted`` keys for the table as it is now, without changing the stored ones.
@@ -80,17 +82,29 @@ class Index(ABC):
     def refresh(self, consolidate: bool = False) -> IndexRecord:
         """Write what the stored entries lack. Only rows newer than the index are read and derived.
 
-        After mere appends their entries become one more part. After updates or deletes, or to
-        ``consolidate``, the entries that still hold are rewritten with them as a single part.
+        After updates or deletes, the entries that still hold are rewritten with the new ones. After
+        mere appends the new entries become one more part. To ``consolidate``, the parts are merged,
+        except for the first while that outweighs the rest.
         """
-        unindexed = self._unindexed()
-        has_retired = self.store.row_ids_retired_after(self.snapshot, self.record.version) is not None
-        if has_retired or (consolidate and len(self.record.parts) + (unindexed is not None) > 1):
+        if self.store.row_ids_retired_after(self.snapshot, self.record.version) is not None:
             return self._write(self.entries().drop(BUCKET), self._blank())
-        return self.record if unindexed is None else self._write(unindexed, self.record)
+        merging = self._parts_to_merge() if consolidate else []
+        pieces = [self.stored(merging).drop(BUCKET)] if merging else []
+        if (unindexed := self._unindexed()) is not None:
+            pieces.append(unindexed)
+        if not pieces:
+            return self.record
+        kept = {part: figures for part, figures in self.record.parts.items() if part not in merging}
+        record = replace(self.record, parts=kept) if kept else self._blank()
+        return self._write(reduce(DataFrame.unionByName, pieces), record)
+
+    def _parts_to_merge(self) -> list[str]:
+        first, *rest = (self.store.files.usage(self.store.path(part)).bytes for part in self.record.parts)
+        parts = list(self.record.parts)[1 if first > sum(rest) else 0 :]
+        return parts if len(parts) > 1 else []
 
     def _stored_near(self, wanted: WantedValues) -> DataFrame:
-        return wanted.keep_buckets(self.stored(), BUCKET, self.record.state["buckets"])
+        return wanted.keep_buckets(self.stored(), BUCKET, self.record.buckets)
 
     def _unindexed(self) -> DataFrame | None:
         rows = self.store.rows_written_after(self.snapshot, self.record.version)
@@ -106,21 +120,24 @@ class Index(ABC):
     def _blank(self) -> IndexRecord:
         """The record without entries, and with as many buckets as suit the table's present size."""
         buckets = math.ceil(sum(segment.bytes for segment in self.snapshot.segments) / TABLE_BYTES_PER_BUCKET)
-        return replace(self.record, parts=[], state={"buckets": min(MAX_BUCKETS, max(MIN_BUCKETS, buckets))})
+        return replace(self.record, parts={}, buckets=min(MAX_BUCKETS, max(MIN_BUCKETS, buckets)))
 
     def _write(self, entries: DataFrame, record: IndexRecord) -> IndexRecord:
         """Add ``entries`` to ``record`` as a new part."""
-        return self._save(self._bucketed(entries, record), record)
+        part = self.store.new_folder(INDEX_FOLDER, "part=")
+        bucketed = self._bucketed(entries, record)
+        figures = self._save(bucketed, self.store.path(part))
+        schema = StructType([*bucketed.schema, StructField("part", StringType())]).jsonValue()
+        return replace(record, version=self.snapshot.version, parts=record.parts | {part: figures}, entry_schema=schema)
 
     def _bucketed(self, entries: DataFrame, record: IndexRecord) -> DataFrame:
-        buckets = record.state["buckets"]
-        bucketed = entries.selectExpr("*", f"{bucket_of(self.key, buckets)} AS {BUCKET}")
+        """The entries with their bucket, shuffled to the tasks that will write them."""
+        bucketed = entries.selectExpr("*", f"{bucket_of(self.key, record.buckets)} AS {BUCKET}")
         # Spare partitions keep buckets from colliding; Spark merges the small ones and splits the large ones.
-        return bucketed.hint("rebalance", min(16 * buckets, MAX_BUCKETS), BUCKET)
+        return bucketed.hint("rebalance", min(16 * record.buckets, MAX_BUCKETS), BUCKET)
 
-    def _save(self, bucketed: DataFrame, record: IndexRecord) -> IndexRecord:
-        part = self.store.new_folder(INDEX_FOLDER, "part=")
+    def _save(self, bucketed: DataFrame, folder: str) -> dict[str, Any]:
+        """Write one part, and return the figures to record about it."""
         writer = bucketed.sortWithinPartitions(BUCKET, self.key).write.options(**FINE_GRAINED_PARQUET)
-        writer.partitionBy(BUCKET).parquet(self.store.path(part))
-        state = record.state | {"schema": bucketed.schema.add("part", "string").jsonValue()}
-        return replace(record, version=self.snapshot.version, parts=[*record.parts, part], state=state)
+        writer.partitionBy(BUCKET).parquet(folder)
+        return {}

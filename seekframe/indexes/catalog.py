@@ -133,8 +133,9 @@ class IndexCatalog:
         base = self._store.snapshot()
         work = [partial(self._open(base, record).refresh, consolidate) for record in base.indexes.values()]
         changed = {r.name: r for r in concurrently(self._store.spark, *work) if r != base.indexes[r.name]}
-        if changed or base.retired:
-            self._store.commit(base, "refresh_indexes", indexes=base.indexes | changed, retired=[])
+        retired = base.retired if any(segment.spared for segment in base.segments) else []
+        if changed or retired != base.retired:
+            self._store.commit(base, "refresh_indexes", indexes=base.indexes | changed, retired=retired)
         return sorted(changed)
 
     def describe(self) -> DataFrame:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import replace
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +11,7 @@ from pyspark.sql.types import ArrayType, AtomicType, DataType
 
 from seekframe.columns import ROW_ID, quoted
 from seekframe.errors import SchemaError
-from seekframe.indexes.base import BUCKET, Index
+from seekframe.indexes.base import BUCKET, MAX_BUCKETS, Index
 from seekframe.operators.lookup import MAX_PUSHED_VALUES, WantedValues
 from seekframe.sources.snapshot import IndexRecord
 
@@ -78,7 +78,8 @@ class BTreeIndex(ScalarIndex):
 
         value_type = self.snapshot.schema[self.record.columns[0]].dataType.simpleString()
         zone_type = f"array<struct<{BUCKET}: int, least: {value_type}, greatest: {value_type}>>"
-        zones = F.from_json(F.lit(f"[{','.join(self.record.state['zones'])}]"), zone_type, _LOSSLESS_JSON)
+        recorded = ",".join(zone for figures in self.record.parts.values() for zone in figures["zones"])
+        zones = F.from_json(F.lit(f"[{recorded}]"), zone_type, _LOSSLESS_JSON)
         overlapped = f"filter(_zones, zone -> {overlaps('zone.least', 'zone.greatest')}).{BUCKET}"
         probes = (
             ranges.selectExpr(*keys, f"{quoted(start)} AS _start", f"{quoted(end)} AS _end")
@@ -92,16 +93,16 @@ class BTreeIndex(ScalarIndex):
         """Files hold disjoint ranges, so their own statistics already skip them."""
         return self.stored()
 
-    def _write(self, entries: DataFrame, record: IndexRecord) -> IndexRecord:
-        buckets = record.state["buckets"]
-        first_bucket = buckets * len(record.parts)
-        ranges = entries.repartitionByRange(buckets, VALUE, ROW_ID)
-        saved = self._save(ranges.selectExpr("*", f"{first_bucket} + spark_partition_id() AS {BUCKET}"), record)
+    def _bucketed(self, entries: DataFrame, record: IndexRecord) -> DataFrame:
+        ranges = entries.repartitionByRange(record.buckets, VALUE, ROW_ID)
+        return ranges.selectExpr("*", f"{record.buckets * len(record.parts)} + spark_partition_id() AS {BUCKET}")
 
-        written = BTreeIndex(self.store, self.snapshot, replace(saved, parts=saved.parts[-1:])).stored()
+    def _save(self, bucketed: DataFrame, folder: str) -> dict[str, Any]:
+        super()._save(bucketed, folder)
+        written = self.store.spark.read.schema(bucketed.schema).parquet(folder)
         bounds = written.groupBy(BUCKET).agg(F.expr(f"min({VALUE}) AS least"), F.expr(f"max({VALUE}) AS greatest"))
-        zones = [zone for (zone,) in bounds.select(F.to_json(F.struct("*"), _LOSSLESS_JSON)).take(buckets)]
-        return replace(saved, state=saved.state | {"zones": [*record.state.get("zones", []), *zones]})
+        zones = bounds.select(F.to_json(F.struct("*"), _LOSSLESS_JSON)).take(MAX_BUCKETS)
+        return {"zones": [zone for (zone,) in zones]}
 
 
 def _columns_in(spark: SparkSession, expression: str) -> set[str]:

@@ -2,7 +2,10 @@
 
 from __future__ import annotations
 
-from dataclasses import asdict, replace
+import operator
+from dataclasses import asdict
+from functools import reduce
+from typing import Any
 
 from pyspark.sql import DataFrame, Observation
 
@@ -11,7 +14,6 @@ from seekframe.indexes.base import Index
 from seekframe.operators.lookup import WantedValues
 from seekframe.operators.postings import Totals, invert, length_term, pack, unpack
 from seekframe.session import concurrently, materialize
-from seekframe.sources.snapshot import IndexRecord
 
 
 class TextIndex(Index):
@@ -35,9 +37,9 @@ class TextIndex(Index):
         return invert(rows, self.record.columns, self.tokenizer, self.has_positions)
 
     def totals(self) -> Totals:
-        """Document and token counts of the table as it is now."""
+        """Document counts, token counts and hence mean lengths of the table as it is now."""
         if self.is_current:
-            return Totals(**self.record.state["totals"])
+            return reduce(operator.add, (Totals(p["documents"], p["tokens"]) for p in self.record.parts.values()))
         fields = len(self.record.columns)
         lengths = self.entries(WantedValues(length_term(self.store.spark)))
         return Totals.from_aggregates(lengths.agg(*Totals.aggregates(fields)).first().asDict(), fields)
@@ -54,10 +56,8 @@ class TextIndex(Index):
     def _without(self, entries: DataFrame, row_ids: DataFrame) -> DataFrame:
         return pack(unpack(entries, self.has_positions).join(row_ids, ROW_ID, "left_anti"))
 
-    def _write(self, entries: DataFrame, record: IndexRecord) -> IndexRecord:
-        fields, seen = len(record.columns), Observation()
-        saved = self._save(self._bucketed(entries, record).observe(seen, *Totals.aggregates(fields)), record)
+    def _save(self, bucketed: DataFrame, folder: str) -> dict[str, Any]:
+        fields, seen = len(self.record.columns), Observation()
+        super()._save(bucketed.observe(seen, *Totals.aggregates(fields)), folder)
         totals = Totals.from_aggregates(seen.get, fields)
-        if record.parts:
-            totals += Totals(**record.state["totals"])
-        return replace(saved, state=saved.state | {"totals": asdict(totals), "mean_lengths": totals.mean_lengths})
+        return asdict(totals) | {"mean_lengths": totals.mean_lengths}

@@ -65,39 +65,47 @@ def phrase_search(source: TextSource, queries: QueryBatch, rows: DataFrame | Non
     asked = phrases.selectExpr("*", "explode(array_distinct(_phrase)) AS term")
     postings, rarity = _weigh(source, asked.select("term"), with_positions=True)
 
-    # Written out so that Spark knows its size, and joins few phrases without shuffling the documents again.
-    anchored = materialize(
-        asked.join(rarity, "term")
-        .groupBy(*queries.keys, LIMIT, "_phrase", "field")
-        .agg(F.expr("sort_array(collect_list(struct(idf, term)), false) AS _terms"))
-        .where("size(_terms) = size(array_distinct(_phrase))")
-        .selectExpr("*", "_terms[0].term AS term")
-    )
     documents = postings.groupBy(ROW_ID, "field").agg(
         F.expr("map_from_entries(collect_list(struct(term, struct(weight, positions)))) AS _held")
     )
     if rows is not None:
         documents = documents.join(rows, ROW_ID, "left_semi")
 
+    # The phrases are written out so that Spark knows their size, and joins few without another shuffle.
+    anchored = materialize(_anchored(asked.join(rarity, "term"), queries.keys))
+    candidates = documents.selectExpr("*", "explode(map_keys(_held)) AS term").join(anchored, ["field", "term"])
+    matches = _phrase_matches(candidates, queries.keys)
+    if queries.limit is None:
+        return matches.drop(LIMIT)
+    ranked = top_k(matches, queries.keys, [F.desc(SCORE), ROW_ID], queries.largest_limit())
+    return ranked.where(f"{RANK} <= {LIMIT}").drop(LIMIT)
+
+
+def _anchored(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """For each phrase and field that has all its terms: these ``_terms`` with their idf, and the rarest ``term``."""
+    return (
+        terms.groupBy(*keys, LIMIT, "_phrase", "field")
+        .agg(F.expr("sort_array(collect_list(struct(idf, term)), false) AS _terms"))
+        .where("size(_terms) = size(array_distinct(_phrase))")
+        .selectExpr("*", "_terms[0].term AS term")
+    )
+
+
+def _phrase_matches(candidates: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Score and occurrences, over all fields, of the pairs of a phrase and a document that do match."""
     # Walk along the phrase, keeping the positions at which the next token has to stand.
     ends = """aggregate(_phrase, _held[_phrase[0]].positions,
                         (due, token) -> transform(array_intersect(due, _held[token].positions), at -> at + 1))"""
     score = "aggregate(_terms, 0D, (so_far, asked) -> so_far + asked.idf * _held[asked.term].weight)"
-    matches = (
-        documents.selectExpr("*", "explode(map_keys(_held)) AS term")
-        .join(anchored, ["field", "term"])
-        .selectExpr(*queries.keys, LIMIT, ROW_ID, f"array_size({ends}) AS occurrences", f"{score} AS {SCORE}")
+    return (
+        candidates.selectExpr(*keys, LIMIT, ROW_ID, f"array_size({ends}) AS occurrences", f"{score} AS {SCORE}")
         .where("occurrences > 0")
-        .groupBy(*queries.keys, LIMIT, ROW_ID)
+        .groupBy(*keys, LIMIT, ROW_ID)
         .agg(
             F.expr(f"round(sum({SCORE}), {SCORE_DECIMALS}) AS {SCORE}"),
             F.expr("CAST(sum(occurrences) AS INT) AS occurrences"),
         )
     )
-    if queries.limit is None:
-        return matches.drop(LIMIT)
-    ranked = top_k(matches, queries.keys, [F.desc(SCORE), ROW_ID], queries.largest_limit())
-    return ranked.where(f"{RANK} <= {LIMIT}").drop(LIMIT)
 
 
 def _distinct_terms(queries: QueryBatch, source: TextSource) -> Column:
@@ -149,9 +157,10 @@ class _FeatureBlock:
     def estimate(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         asked = queries["_features"].flatten()
         known = pc.index_in(asked.field("name"), value_set=self.names)
-        columns = pc.list_parent_indices(queries["_features"]), known, asked.field("weight")
+        askers = pc.list_parent_indices(queries["_features"])
+        shared = pa.record_batch({"query": askers, "number": known, "weight": asked.field("weight")}).drop_null()
         costs = np.zeros((len(queries), self.rows))
-        for query, number, weight in zip(*(column.filter(known.is_valid()).to_numpy().tolist() for column in columns)):
+        for query, number, weight in zip(*(column.to_numpy().tolist() for column in shared.columns)):
             span = slice(self.bounds[number], self.bounds[number + 1])
             np.subtract.at(costs[query], self.holders[span], weight * self.weights[span])
         return np.where(costs < 0, costs, np.inf), np.full(len(queries), 10.0**-SCORE_DECIMALS)

@@ -22,7 +22,8 @@ class Batch(NamedTuple):
 class Segment:
     """The Parquet folder of one write.
 
-    ``version`` is that of its newest record. ``retires`` counts its updates and deletes.
+    ``version`` is that of its newest record. ``retires`` counts its updates and deletes. A ``spared``
+    segment holds outdated records that a compaction found too few to rewrite it for.
     """
 
     folder: str
@@ -31,28 +32,33 @@ class Segment:
     bytes: int
     retires: int = 0
     adopted: bool = False
+    spared: bool = False
 
 
 @dataclass(frozen=True)
 class IndexRecord:
-    """An index as the table lists it. It covers the rows written up to ``version``."""
+    """An index as the table lists it.
+
+    It covers the rows written up to ``version``. ``parts`` maps each folder of entries to figures about them.
+    """
 
     name: str
     kind: str
     columns: list[str]
     options: dict[str, Any]
     version: int = 0
-    parts: list[str] = field(default_factory=list)
+    parts: dict[str, dict[str, Any]] = field(default_factory=dict)
     model: str | None = None
-    state: dict[str, Any] = field(default_factory=dict)
+    buckets: int = 0
+    entry_schema: dict[str, Any] = field(default_factory=dict)
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table.
 
-    ``retired`` lists updates and deletes that compaction has already applied to the data but
-    that some index has yet to see. ``progress`` is the last batch number of each writer.
+    ``retired`` lists the ids of updated and deleted rows from compacted segments, for as long as a spared
+    segment or an index holds their old versions. ``progress`` is the last batch number of each writer.
     """
 
     schema_json: dict[str, Any]

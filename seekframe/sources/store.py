@@ -133,7 +133,8 @@ class RowStore:
     def _against_retirements(self, snapshot: Snapshot, segments: Sequence[Segment], how: str) -> DataFrame:
         records = self.records(snapshot, segments).where(f"{CHANGE} <> '{DELETED}'")
         oldest = min((segment.version for segment in segments), default=snapshot.version)
-        later = self.retirements(snapshot, [segment for segment in snapshot.segments if segment.version > oldest])
+        retiring = snapshot.segments + (snapshot.retired if any(segment.spared for segment in segments) else [])
+        later = self.retirements(snapshot, [segment for segment in retiring if segment.version > oldest])
         if later is None:
             return records if how == "left_anti" else records.limit(0)
         replaced = F.expr(f"{ROW_ID} = _retired_id AND {VERSION} < _retired_at")

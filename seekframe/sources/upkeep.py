@@ -5,18 +5,22 @@ from __future__ import annotations
 import math
 import posixpath
 import time
-from dataclasses import dataclass, field
+from collections import Counter
+from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from itertools import takewhile
 
 from pyspark.sql import DataFrame
 
 from seekframe.columns import CHANGE, INSERTED, ROW_ID, VERSION
+from seekframe.session import MAX_BROADCAST_ROWS
 from seekframe.sources.snapshot import Segment, Snapshot
 from seekframe.sources.store import DATA_FOLDER, INDEX_FOLDER, SEGMENT, RowStore
 
 MIN_TARGET_FILE_BYTES = 16 * 1024 * 1024
 MAX_TARGET_FILE_BYTES = 256 * 1024 * 1024
+# A segment of large files is not rewritten for fewer outdated records than this.
+MAX_OUTDATED_SHARE = 0.1
 DEFAULT_RETENTION = timedelta(days=7)
 
 
@@ -65,64 +69,69 @@ def footprint(store: RowStore) -> Footprint:
 
 
 def compact(store: RowStore, target_file_bytes: int | None = None) -> CompactionReport:
-    """Rewrite the segments that have small files or outdated records, and switch to them in one commit.
+    """Rewrite the segments that have small files or many outdated records, and switch to them in one commit.
 
     Other segments are not rewritten. Rows keep their ids and versions, so indexes stay valid.
     By default files are made as large as they can be, from 16 to 256 MB, while each core gets one.
     """
     base = store.snapshot()
-    if target_file_bytes is None:
-        per_core = sum(segment.bytes for segment in base.segments) // store.spark.sparkContext.defaultParallelism
-        target_file_bytes = min(MAX_TARGET_FILE_BYTES, max(MIN_TARGET_FILE_BYTES, per_core))
-    chosen = _worth_rewriting(store, base, target_file_bytes)
+    per_core = sum(segment.bytes for segment in base.segments) // store.spark.sparkContext.defaultParallelism
+    target = target_file_bytes or min(MAX_TARGET_FILE_BYTES, max(MIN_TARGET_FILE_BYTES, per_core))
+    chosen, kept = _choose_segments(store, base, target)
     files_before = sum(segment.files for segment in chosen)
-    if _files_wanted(chosen, target_file_bytes) >= files_before and not any(segment.retires for segment in chosen):
+    if _files_wanted(chosen, target) >= files_before and not any(segment.retires for segment in chosen):
         return CompactionReport()
 
     def rewrite(records: DataFrame, segments: list[Segment]) -> Segment:
-        merged = records.drop(SEGMENT).coalesce(_files_wanted(segments, target_file_bytes))
+        merged = records.drop(SEGMENT).coalesce(_files_wanted(segments, target))
         return store.write_segment(merged, max(segment.version for segment in segments))
 
     written = rewrite(store.live_records(base, chosen), chosen)
     # If most records were outdated, the new files come out small, and are merged once more.
-    if _has_small_files(written, target_file_bytes) and written.files > 1:
+    if _has_small_files(written, target) and written.files > 1:
         draft, written = written, rewrite(store.records(base, [written]), [written])
         store.files.release(store.path(draft.folder))
-    store.commit(
-        base,
-        "compact",
-        segments=[*(segment for segment in base.segments if segment not in chosen), written],
-        retired=_owed_to_indexes(store, base),
-        next_row_id=store.next_row_id(base),
-    )
+    retired = _still_needed_retirements(store, base, kept)
+    store.commit(base, "compact", segments=[*kept, written], retired=retired, next_row_id=store.next_row_id(base))
     return CompactionReport(written.files, files_before, 1, len(chosen))
 
 
-def _files_wanted(segments: list[Segment], target_file_bytes: int) -> int:
-    by_size = math.ceil(sum(segment.bytes for segment in segments) / target_file_bytes)
+def _files_wanted(segments: list[Segment], target: int) -> int:
+    by_size = math.ceil(sum(segment.bytes for segment in segments) / target)
     return max(1, min(by_size, sum(segment.files for segment in segments)))
 
 
-def _has_small_files(segment: Segment, target_file_bytes: int) -> bool:
-    return segment.bytes < segment.files * target_file_bytes / 2
+def _has_small_files(segment: Segment, target: int) -> bool:
+    return segment.bytes < segment.files * target / 2
 
 
-def _worth_rewriting(store: RowStore, base: Snapshot, target_file_bytes: int) -> list[Segment]:
-    chosen = {s.version for s in base.segments if s.retires or _has_small_files(s, target_file_bytes)}
-    if len(chosen) < len(base.segments) and any(segment.retires for segment in base.segments):
-        one_row_per_segment = store.outdated_records(base).select(SEGMENT).distinct()
-        chosen.update(row[SEGMENT] for row in one_row_per_segment.collect())
-    return [segment for segment in base.segments if segment.version in chosen]
+def _choose_segments(store: RowStore, base: Snapshot, target: int) -> tuple[list[Segment], list[Segment]]:
+    """The segments to rewrite and those to keep."""
+    chosen = [segment for segment in base.segments if segment.retires or _has_small_files(segment, target)]
+    others = [segment for segment in base.segments if segment not in chosen]
+    if not others or not any(segment.retires for segment in chosen):
+        return chosen, others
 
+    def per_segment(records: DataFrame) -> Counter[int]:
+        return Counter(dict(records.groupBy(SEGMENT).count().take(len(base.segments))))
 
-def _owed_to_indexes(store: RowStore, base: Snapshot) -> list[Segment]:
-    """Save the ids of the updated and deleted rows that an index still holds entries for."""
-    indexed_up_to = min((index.version for index in base.indexes.values()), default=base.version)
-    unseen = [segment for segment in base.segments if segment.retires and segment.version > indexed_up_to]
-    if not unseen:
-        return base.retired
-    records = store.records(base, unseen).where(f"{CHANGE} <> '{INSERTED}'").select(ROW_ID, CHANGE, VERSION)
-    return [*base.retired, store.write_segment(records, base.version, sum(segment.retires for segment in unseen))]
+    outdated, sizes = per_segment(store.outdated_records(base)), per_segment(store.records(base, others))
+    # Reads broadcast the retired ids. Once those near that bound, no outdated record is spared.
+    has_room = 2 * sum(segment.retires for segment in base.segments + base.retired) <= MAX_BROADCAST_ROWS
+    bearable = MAX_OUTDATED_SHARE if has_room else 0
+    chosen += [segment for segment in others if outdated[segment.version] > bearable * sizes[segment.version]]
+    return chosen, [replace(s, spared=outdated[s.version] > 0) for s in others if s not in chosen]
+
+
+def _still_needed_retirements(store: RowStore, base: Snapshot, kept: list[Segment]) -> list[Segment]:
+    """Save the ids of updated and deleted rows whose old versions a spared segment or an index still holds."""
+    holders = [*(segment for segment in kept if segment.spared), *base.indexes.values()]
+    oldest = min((holder.version for holder in holders), default=base.version)
+    needed = [segment for segment in base.segments + base.retired if segment.retires and segment.version > oldest]
+    if not needed:
+        return []
+    records = store.records(base, needed).where(f"{CHANGE} <> '{INSERTED}'").select(ROW_ID, CHANGE, VERSION)
+    return [store.write_segment(records, max(s.version for s in needed), sum(s.retires for s in needed))]
 
 
 def prune(store: RowStore, older_than: timedelta = DEFAULT_RETENTION, delete_unverified: bool = False) -> PruneReport:

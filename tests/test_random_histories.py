@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 
 from seekframe import IndexSpec, MergeRules
 from seekframe.operators.postings import term_statistics
+from seekframe.sources import upkeep
 from tests.support import values
 
 
@@ -53,7 +54,8 @@ class History:
 
 
 @pytest.mark.parametrize("seed", [0])
-def test_table_and_index_follow_the_model(database, seed):
+def test_table_and_index_follow_the_model(database, seed, monkeypatch):
+    monkeypatch.setattr(upkeep, "MAX_OUTDATED_SHARE", 0.5)
     table = database.create_table("t", StructType.fromDDL("key int, word string"))
     history = History(table, seed)
     history.append()

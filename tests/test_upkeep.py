@@ -46,6 +46,34 @@ def test_compaction_leaves_large_untouched_segments_alone(table):
     assert table.count_rows() == len(before) - 2
 
 
+def test_a_large_segment_is_rewritten_only_once_enough_of_it_is_outdated(database):
+    table = database.create_table("large", ID_AND_VECTOR)
+    table.add(ramp(100))
+    (large,) = table.store.snapshot().folders()
+    table.create_index(IndexSpec.scalar("id"))
+    for doomed, remaining, is_spared in (("id = '7'", 99, True), ("id = '8'", 98, True), ("id LIKE '9%'", 87, False)):
+        table.delete(doomed)
+        table.optimize(NOW, target_file_bytes=100)
+        assert (large in table.store.snapshot().folders()) == is_spared
+        assert table.count_rows() == table.indexes["id_idx"].stored().count() == remaining
+        assert table.compact(target_file_bytes=100) == CompactionReport()
+    assert table.store.snapshot().retired == []
+
+
+def test_small_index_parts_are_merged_without_the_large_one(spark, database):
+    table = database.create_table("large", ID_AND_VECTOR)
+    table.add(spark.range(5000).selectExpr("string(id) AS id"))
+    (large,) = table.create_index(IndexSpec.text("id")).record.parts
+    for _ in range(2):
+        table.add([{"id": "new"}])
+        table.indexes.refresh()
+    table.optimize(NOW)
+    index = table.indexes["id_idx"]
+    assert large in index.record.parts and len(index.record.parts) == 2
+    assert index.totals().documents == [5002]
+    assert table.search().text("new").to_df().count() == 2
+
+
 def test_prune_honours_the_retention(table):
     before = contents(table)
     table.compact()
