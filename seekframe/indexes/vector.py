@@ -70,7 +70,10 @@ class VectorIndex(Index):
 
         def entries(wanted: WantedValues | None) -> DataFrame:
             stored = self.entries(wanted, with_unindexed=False).drop(BUCKET)
-            return stored if eligible is None else stored.join(eligible.drop(*set(stored.columns) - {ROW_ID}), ROW_ID)
+            if eligible is None:
+                return stored
+            # The join scatters each partition's entries, and they are priced fastest side by side.
+            return stored.join(eligible.drop(*set(stored.columns) - {ROW_ID}), ROW_ID).sortWithinPartitions(PARTITION)
 
         return PartitionedVectors(self.quantizer, replace(self.space, decimals=decimals), entries)
 

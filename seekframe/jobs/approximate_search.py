@@ -14,9 +14,11 @@ from seekframe.jobs.datasets import BODY_VECTORS, IS_EXPIRED, SAME_STATUS, SAME_
 from seekframe.jobs.workspace import Workspace, once
 from seekframe.operators.ann import DEFAULT_PROBES, once_per_vector, related_rows
 from seekframe.operators.quantizer import DEFAULT_PARTITIONS, MAX_PARTITIONS, train_quantizer
+from seekframe.operators.queries import QueryBatch
 from seekframe.plans.tuning import recall_sweep
 
 HIT_COLUMNS = ["request_id", "rank", "row_id", "_distance"]
+MIN_LOG_PROBES = 10
 SEARCH_INDEX = IndexSpec.vector("vector", sub_vectors=SEARCH_SUB_VECTORS)
 
 
@@ -118,14 +120,19 @@ def ann_recall_sweep(spark: SparkSession, data_dir: str, database_dir: str | Non
     return recall_sweep(_index(work, IndexSpec.vector("vector")), work.requests(), (1, 10, 20), (1, 10, 50))
 
 
-def ann_query_log(spark: SparkSession, data_dir: str, database_dir: str | None = None, probes: int = 10) -> DataFrame:
+def ann_query_log(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Store about the ten nearest passages of any tenant for every logged query.
 
     The index keeps whole vectors, which spares so many queries a join with the table to refine.
     """
     work = Workspace(spark, data_dir, database_dir)
     index = _index(work, IndexSpec.vector("vector", partitions=MAX_PARTITIONS, compressed=False))
-    hits = once_per_vector(work.logged_queries(), BODY_VECTORS, lambda distinct: index.search(distinct, probes))
+
+    def search(distinct: QueryBatch) -> DataFrame:
+        # One popular query can weigh more than all pilots, so never probe as few as they might suggest.
+        return index.search(distinct, max(MIN_LOG_PROBES, index.partitioned().probes_for(distinct)))
+
+    hits = once_per_vector(work.logged_queries(), BODY_VECTORS, search)
     return work.save("hits", hits.select("query_id", "rank", "row_id", "_distance"))
 
 

@@ -19,7 +19,7 @@ from seekframe.jobs.datasets import PASSAGES, SCHEMAS, TEXT, fields
 from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import first_per_key
 from seekframe.session import materialize, scratch_folder
-from seekframe.sources.files import new_path
+from seekframe.sources.files import Files, new_path
 from seekframe.sources.snapshot import Batch
 from seekframe.streaming.feeds import Sink, catch_up, file_stream
 from seekframe.streaming.sinks import append_to, checked, with_upkeep
@@ -100,9 +100,14 @@ class Workspace:
         return checked(sink, PASSAGES, append_to(self.quarantine(source), on_bad_vectors="keep"), required)
 
     def deliver(self, source: str, sink: Sink, required: Sequence[str] = ()) -> None:
-        """Hand a whole input table to the ``guarded`` sink, once. It is refused if it has undeclared columns."""
-        require_columns(self.spark.read.parquet(self.path(source)).columns, SCHEMAS[source].names)
-        self.guarded(source, sink, required)(self.read(source), once(source))
+        """Hand a whole input table to the ``guarded`` sink. It is refused if it has undeclared columns.
+
+        Its time of modification is the batch number, so a rerun skips the same input but takes a newer one.
+        """
+        path = self.path(source)
+        require_columns(self.spark.read.parquet(path).columns, SCHEMAS[source].names)
+        delivery = Batch(source, Files(self.spark, path).modified_at(path))
+        self.guarded(source, sink, required)(self.read(source), delivery)
 
     def output_path(self, parent: str, name: str) -> str:
         """An unused path in the database's ``parent`` folder, so that no run overwrites another's output."""

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import logging
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
@@ -20,7 +21,11 @@ from seekframe.operators.ranking import first_per_key, top_k
 from seekframe.operators.skew import salted_join
 from seekframe.session import broadcast_if_few, materialize
 
+logger = logging.getLogger(__name__)
+
 DEFAULT_PROBES = 20
+DEFAULT_RECALL = 0.97
+PILOTS = 256
 NEIGHBOR = "neighbor_row_id"
 
 _FINGERPRINT = ["_print_1", "_print_2"]
@@ -65,12 +70,26 @@ class PartitionedVectors:
         widened = materialize(self._nearest(self.entries(None), again))
         return hits.join(again.frame, keys, "left_anti").unionByName(widened)
 
-    def _nearest(self, entries: DataFrame, queries: QueryBatch) -> DataFrame:
+    def probes_for(self, queries: QueryBatch, recall: float = DEFAULT_RECALL) -> int:
+        """How many partitions a query has to probe to meet a ``recall`` share of its nearest entries.
+
+        A few random pilot queries are searched in all partitions to see where their hits lie.
+        """
+        picked = queries.frame.sample(PILOTS / max(PILOTS, queries.frame.count()), seed=0)
+        pilots = replace(queries, frame=materialize(picked.where(self.space.usable(queries.vector))), large=False)
+        hits = self._nearest(self.entries(None), pilots, carry=[PARTITION])
+        ranking = self.quantizer.probe(queries.vector, F.lit(len(self.quantizer.centroids)))
+        placed = hits.join(pilots.frame.select(*queries.keys, ranking.alias("_ranking")), list(queries.keys))
+        (needed,) = placed.selectExpr(f"percentile_approx(array_position(_ranking, {PARTITION}), {recall})").first()
+        logger.info("%s of %d partitions hold %.0f%% of the hits", needed, len(self.quantizer.centroids), 100 * recall)
+        return needed or 1
+
+    def _nearest(self, entries: DataFrame, queries: QueryBatch, carry: Sequence[str] = ()) -> DataFrame:
         if self.quantizer.sub_vectors:
             scorer = CodeScorer(self.space, queries.vector, self.quantizer)
         else:
             scorer = VectorScorer(self.space, queries.vector)
-        return best_matches(entries, queries, scorer).withColumnRenamed(COST, DISTANCE)
+        return best_matches(entries, queries, scorer, carry=carry).withColumnRenamed(COST, DISTANCE)
 
 
 def with_true_distance(candidates: DataFrame, rows: DataFrame, queries: QueryBatch, space: VectorSpace) -> DataFrame:
@@ -106,21 +125,22 @@ def once_per_vector(queries: QueryBatch, space: VectorSpace, search: Callable[[Q
     return salted_join(askers, hits, _FINGERPRINT, queries.keys).drop(*_FINGERPRINT)
 
 
-def related_rows(rows: DataFrame, space: VectorSpace, limit: int = 10, probes: int = 10) -> DataFrame:
+def related_rows(rows: DataFrame, space: VectorSpace, limit: int = 10, recall: float = DEFAULT_RECALL) -> DataFrame:
     """For every row, about the nearest others: ``row_id``, ``rank``, ``neighbor_row_id`` and ``_distance``.
 
     Equal vectors are searched for once, and only as many of them are searched among as can appear
     in one list, so a crowd of copies costs no more than a single vector. The number of partitions
-    grows with the table.
+    grows with the table, and as many are probed as it takes to find a ``recall`` share of the true neighbours.
     """
     vectors = _fingerprinted(rows.select(ROW_ID, quoted(space.column)), space, space.column)
-    contenders = materialize(top_k(vectors, _FINGERPRINT, [ROW_ID], limit + 1))
-    leaders = contenders.where(f"{RANK} = 1").withColumnRenamed(ROW_ID, "_leader")
+    quantizer = train_quantizer(rows, space, MAX_PARTITIONS)
+    contenders = top_k(vectors, _FINGERPRINT, [ROW_ID], limit + 1)
+    entries = materialize(contenders.withColumn(PARTITION, quantizer.encode(space.column)[PARTITION]))
+    partitioned = PartitionedVectors(quantizer, space, lambda wanted: entries)
 
-    quantizer = train_quantizer(contenders, space, MAX_PARTITIONS)
-    entries = contenders.drop(RANK).withColumn(PARTITION, quantizer.encode(space.column)[PARTITION])
+    leaders = entries.where(f"{RANK} = 1").withColumnRenamed(ROW_ID, "_leader")
     queries = QueryBatch(leaders, ["_leader"], limit + 1, vector=space.column, large=True)
-    hits = PartitionedVectors(quantizer, space, lambda wanted: entries).search(queries, probes)
+    hits = partitioned.search(queries, partitioned.probes_for(queries, recall))
 
     lists = hits.groupBy("_leader").agg(F.expr(f"sort_array(collect_list(struct({DISTANCE}, {ROW_ID}))) AS near"))
     others = f"slice(filter(near, other -> other.{ROW_ID} <> {ROW_ID}), 1, {limit})"

@@ -47,6 +47,10 @@ class Files:
         summary = self._system.getContentSummary(self._path(path))
         return Usage(summary.getFileCount(), summary.getLength())
 
+    def modified_at(self, path: str) -> int:
+        """When ``path`` last changed, in milliseconds since 1970."""
+        return self._system.getFileStatus(self._path(path)).getModificationTime()
+
     def read(self, path: str) -> bytes:
         """The content of a small file."""
         stream = self._system.open(self._path(path))

@@ -9,6 +9,7 @@ from seekframe import VectorSpace
 from seekframe.functions.arrays import as_lists
 from seekframe.indexes.model_file import load_model, save_model
 from seekframe.operators import kmeans
+from seekframe.operators.ann import related_rows
 from seekframe.operators.quantizer import train_quantizer
 from tests.support import values
 
@@ -48,6 +49,15 @@ def test_few_distinct_vectors_are_coded_without_loss_by_the_reloaded_model(spark
     assert np.array(values(entries.select(model.decode().alias("decoded")))) == pytest.approx(vectors, abs=1e-6)
 
 
+def test_related_rows_probe_as_widely_as_unclustered_vectors_need(spark):
+    vectors = np.random.default_rng(4).normal(size=(900, 32)).astype(np.float32)
+    distances = np.square(vectors[:, None] - vectors).sum(axis=2)
+    true_pairs = {(row, other) for row, order in enumerate(np.argsort(distances, axis=1)) for other in order[1:11]}
+    found = values(related_rows(frame(spark, vectors), VectorSpace("v", 32)), "row_id", "neighbor_row_id")
+    assert len(found) == 9000
+    assert 0.94 <= len(true_pairs.intersection(found)) / 9000 < 1
+
+
 def test_probing_starts_at_a_vectors_own_partition(spark):
     rows = frame(spark, np.random.default_rng(2).normal(size=(50, 4)))
     model = train_quantizer(rows, SPACE)

@@ -38,6 +38,14 @@ def test_a_rerun_on_the_same_database_repeats_no_write(spark, awkward_dir, tmp_p
     check_result(name, result, awkward_dir)
 
 
+@pytest.mark.parametrize("name", ["append_batches", "merge_upsert"])
+def test_a_rerun_takes_in_a_feed_that_has_grown(spark, tmp_path, name):
+    changes = [{"change_id": number, "batch_no": number, "id": str(number)} for number in range(2)]
+    for length in (1, 2):
+        data_dir = write_tables(tmp_path, {"passage_changes": changes[:length]})
+        assert all_jobs()[name].run(spark, data_dir, str(tmp_path / "database")).count() == length
+
+
 def test_a_feed_with_an_undeclared_column_is_refused(spark, tmp_path):
     feed = Path(write_tables(tmp_path, {})) / "passage_changes.parquet"
     changes = pq.read_table(feed)
