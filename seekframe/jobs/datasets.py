@@ -1,4 +1,18 @@
-"""The declared schemas of the input tables, and what several jobs agree on about them."""
+"""The declared schemas of the input tables, and what several jobs agree on about them.
+
+Each table is the Parquet file or folder ``<name>.parquet``. Apart from keys, any value may be null or malformed.
+
+* ``passages``: the stored rows of many tenants. ``row_id`` is unique, ``id`` is the owner's key and may
+  repeat, and ``load_no`` is the append that wrote the row. ``passage_archive`` is an older extract.
+* ``passage_changes``: rows sent in to be appended or merged, in batches. ``tenant_export`` is a full,
+  fresh export of some tenants, and ``passage_edits`` a log of row-level commands.
+* ``upload_lines`` and ``attribute_lines``: rows as JSON text, in which every value is a list.
+* ``search_requests``: saved searches with their own limits and filters. ``query_log``: searches as users sent them.
+* ``candidate_hits``: outside retrievers' lists for logged queries. ``relevance_grades``: raters' labels for them.
+* ``documents`` and ``benchmark``: long texts, and paragraphs to search them with.
+
+Feeds and logs may deliver a row twice and out of order. Rows with the same feed id are copies.
+"""
 
 from __future__ import annotations
 

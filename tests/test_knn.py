@@ -6,7 +6,7 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from seekframe import QueryBatch, VectorSpace, nearest_neighbours
+from seekframe import QueryBatch, VectorSpace, WithinDistance, nearest_neighbours
 from seekframe.functions.arrays import as_lists
 from seekframe.functions.vectors import distance, is_usable
 from seekframe.operators import block_join
@@ -79,6 +79,27 @@ def test_the_grid_gives_the_same_hits(spark, tight_limits, within):
     assert sorted(values(hits, "q", "rank", "row_id", "_distance")) == expected
 
 
+def test_hits_are_recomputed_alike_after_shuffle_output_is_lost(spark, tight_limits):
+    rows, queries = frames(spark, clouds("plain"))
+    hits = nearest_neighbours(rows, QueryBatch(queries, ["q"], within="group"), VectorSpace("v", 24))
+    before = sorted(hits.collect())
+    # Forget the first map output of every shuffle, as Spark does for those of a lost executor.
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    tracker, location = environment.mapOutputTracker(), environment.blockManager().shuffleServerId()
+    for shuffle in tracker.shuffleStatuses().keys().mkString(" ").split():
+        if tracker.getNumAvailableOutputs(int(shuffle)):
+            tracker.unregisterMapOutput(int(shuffle), 0, location)
+    assert sorted(hits.collect()) == before
+
+
+def test_rows_without_a_distance_pass_only_an_open_range():
+    band = WithinDistance(VectorSpace("v", 2))
+    bounds = {"min_distance": [None, math.nan, 0.0], "max_distance": [math.nan, math.inf, None]}
+    queries = pa.record_batch({"query_vector": [[1.0, 1.0]] * 3, **bounds})
+    rows = pa.record_batch({"v": [None, [1.0], [1.0, None], [1.0, math.inf]]})
+    assert band.admits(queries, rows).tolist() == [[True] * 4, [False] * 4, [False] * 4]
+
+
 def test_queries_are_broadcast_only_within_the_byte_bound(spark, monkeypatch):
     rows, queries = frames(spark, clouds("plain"))
     assert "CoGroups" not in plan_of(nearest_neighbours(rows, QueryBatch(queries, ["q"]), VectorSpace("v", 24)))

@@ -1,6 +1,7 @@
 """The README's examples, the command line and the scratch folder."""
 
 import re
+import runpy
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -17,9 +18,10 @@ from tests.expectations import check_result
 from tests.support import values
 
 
-def test_the_readme_examples_run(spark):
-    readme, names = Path(__file__).parents[1] / "README.md", {}
-    exec("\n".join(re.findall(r"```python\n(.*?)```", readme.read_text(), re.DOTALL)), names)
+def test_the_readme_examples_run(spark, tmp_path):
+    readme, script = Path(__file__).parents[1] / "README.md", tmp_path / "examples.py"
+    script.write_text("\n".join(re.findall(r"```python\n(.*?)```", readme.read_text(), re.DOTALL)))
+    names = runpy.run_path(str(script))
     assert values(names["hits"].orderBy("rank"), "_distance") == pytest.approx([0.8, 2.0])
     assert values(names["hybrid"], "id") == ["c", "b", "a"]
 
