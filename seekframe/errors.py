@@ -22,4 +22,4 @@ class CommitConflictError(SeekframeError):
 
 
 class DuplicateKeyError(SeekframeError, ValueError):
-    """The source of a strict merge holds a key more than once."""
+    """The source of a strict merge holds a key more than once, or a new row brings a row id in use."""

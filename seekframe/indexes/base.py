@@ -104,7 +104,7 @@ class Index(ABC):
         return parts if len(parts) > 1 else []
 
     def _stored_near(self, wanted: WantedValues) -> DataFrame:
-        return wanted.keep_buckets(self.stored(), BUCKET, self.record.buckets)
+        return wanted.keep_buckets(self.stored(), self.key, BUCKET, self.record.buckets)
 
     def _unindexed(self) -> DataFrame | None:
         rows = self.store.rows_written_after(self.snapshot, self.record.version)

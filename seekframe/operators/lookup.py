@@ -47,11 +47,12 @@ class WantedValues:
             return rows.join(self._values.toDF(column), column, "left_semi").select(*map(quoted, rows.columns))
         return rows.where(listed)
 
-    def keep_buckets(self, rows: DataFrame, column: str, buckets: int) -> DataFrame:
-        """Skip rows whose ``column`` is not the ``bucket_of`` any wanted value, where that is known."""
-        if self._listed is None:
+    def keep_buckets(self, rows: DataFrame, column: str, bucket: str, buckets: int) -> DataFrame:
+        """Skip the buckets that hold no wanted value, where that is known. ``bucket`` is ``bucket_of(column)``."""
+        # Equal numbers of different types have different hashes.
+        if self._listed is None or rows.schema[column].dataType != self._values.schema[0].dataType:
             return rows
-        return rows.where(_is_among(column, sorted({hashed % buckets for hashed in self._listed.values()})))
+        return rows.where(_is_among(bucket, sorted({hashed % buckets for hashed in self._listed.values()})))
 
 
 def within_span(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:

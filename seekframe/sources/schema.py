@@ -107,19 +107,26 @@ def split_rejects(rows: DataFrame, schema: StructType, required: Sequence[str] =
 def as_frame(spark: SparkSession, data: RowInput, schema: StructType) -> DataFrame:
     """Accept a DataFrame, an Arrow table, Arrow record batches or row dictionaries as input.
 
-    In a row dictionary, a scalar may be wrapped in a list of one element.
+    Arrow types that Spark lacks, such as unsigned integers, are cast to the declared ones. In a row
+    dictionary, a scalar may be wrapped in a list of one element.
     """
     if isinstance(data, DataFrame):
         return data
     if isinstance(data, pa.Table | pa.RecordBatch):
-        return spark.createDataFrame(pa.table(data))
-    if data and isinstance(data[0], pa.RecordBatch):
-        return spark.createDataFrame(pa.Table.from_batches(data))
-    names = {name for row in data for name in row}
+        table = pa.table(data)
+    elif data and isinstance(data[0], pa.RecordBatch):
+        table = pa.Table.from_batches(data)
+    else:
+        named = _part_of(schema, sorted({name for row in data for name in row}) or schema.names)
+        rows = [{name: _unwrap(value, schema[name]) for name, value in row.items()} for row in data]
+        table = pa.Table.from_pylist(rows, to_arrow_schema(named))
+    given = _part_of(schema, table.column_names)
+    return spark.createDataFrame(table.cast(to_arrow_schema(given)), given)
+
+
+def _part_of(schema: StructType, names: Sequence[str]) -> StructType:
     require_columns(names, schema.names)
-    given = StructType([field for field in schema if field.name in names or not data]).toNullable()
-    rows = [{name: _unwrap(value, schema[name]) for name, value in row.items()} for row in data]
-    return spark.createDataFrame(pa.Table.from_pylist(rows, to_arrow_schema(given)), given)
+    return StructType([schema[name] for name in names]).toNullable()
 
 
 def _unwrap(value: Any, field: StructField) -> Any:

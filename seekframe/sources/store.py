@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from seekframe.columns import CHANGE, DELETED, INSERTED, ROW_ID, UPDATED, VERSION, quoted
-from seekframe.errors import NotFoundError, SchemaError
+from seekframe.errors import DuplicateKeyError, NotFoundError, SchemaError
 from seekframe.session import broadcast_if_few
 from seekframe.sources.commit_log import CommitLog
 from seekframe.sources.files import Files, new_path
@@ -163,9 +163,6 @@ class RowStore:
             return snapshot.next_row_id
         return self.records(snapshot, snapshot.segments).selectExpr(f"coalesce(max({ROW_ID}), -1)").first()[0] + 1
 
-    def _with_row_ids(self, records: DataFrame, base: Snapshot, next_row_id: int) -> DataFrame:
-        return with_row_ids(records, free_row_ids(next_row_id, lambda: self.records(base, base.segments)))
-
     def write_segment(self, records: DataFrame, version: int, retires: int = 0) -> Segment:
         """Write records to a new folder. Nobody reads it until a commit lists it."""
         folder = self.new_folder(DATA_FOLDER, "segment-")
@@ -181,47 +178,57 @@ class RowStore:
         and keep it for good because it is written with them. ``overwrite`` discards all earlier
         rows, and the indexes on them.
         """
-        version = base.version + 1
-        next_row_id = self.next_row_id(base)
-        seen = Observation()
+        base, version = replace(base, next_row_id=self.next_row_id(base)), base.version + 1
         typed = changes.selectExpr(*as_declared(base.row_schema), CHANGE, f"{version}L AS {VERSION}")
-        records = self._with_row_ids(typed, base, next_row_id)
-        tallies = (F.expr(f"count_if({CHANGE} = '{kind}') AS {kind}") for kind in (INSERTED, UPDATED, DELETED))
-        records = records.observe(seen, F.expr(f"max({ROW_ID}) AS last_row_id"), *tallies)
+        records, seen = self._numbered(typed, base)
         segment = self.write_segment(records, version)
-        counts = seen.get
-        last_row_id = counts.pop("last_row_id")
-        result = WriteResult(version, **counts)
+        result = WriteResult(version, *(seen.get[kind] for kind in (INSERTED, UPDATED, DELETED)))
 
         if overwrite:
             base = replace(base, segments=[], retired=[], indexes={})
         if batch is not None:
             base = replace(base, progress=base.progress | {batch.writer: batch.number})
-        if last_row_id is None:
+        if result == WriteResult(version):
             self.files.release(self.path(segment.folder))
-            self.commit(base, operation, next_row_id=next_row_id)
+            self.commit(base, operation)
         else:
-            segments = [*base.segments, replace(segment, retires=result.updated + result.deleted)]
-            self.commit(base, operation, segments=segments, next_row_id=max(next_row_id, last_row_id + 1))
+            segment = replace(segment, retires=result.updated + result.deleted)
+            self.commit(self._claim_row_ids(base, [segment], seen), operation, segments=[*base.segments, segment])
         return result
 
     def append_batches(self, base: Snapshot, inserts: DataFrame, writer: str, numbers: Sequence[int]) -> None:
         """Write a segment for each of the ``_batch`` numbers in one job, then commit them one by one."""
-        next_row_id = self.next_row_id(base)
+        base = replace(base, next_row_id=self.next_row_id(base))
         children = [f"{BATCH}={number}" for number in numbers]
-        seen, parent = Observation(), self.new_folder(DATA_FOLDER, "segments-", children)
-        version = F.expr(f"{base.version} + array_position(array({', '.join(map(str, numbers))}), {BATCH})")
-        records = self._with_row_ids(inserts, base, next_row_id).withColumns({VERSION: version, SEGMENT: version})
-        observed = records.observe(seen, F.expr(f"max({ROW_ID}) AS last_row_id"))
-        _writer(observed).partitionBy(BATCH).parquet(self.path(parent))
-
-        base = replace(base, next_row_id=max(next_row_id, seen.get["last_row_id"] + 1))
-        for number, child in zip(numbers, children):
-            folder = f"{parent}/{child}"
-            segment = Segment(folder, base.version + 1, *self.files.usage(self.path(folder)))
+        parent = self.new_folder(DATA_FOLDER, "segments-", children)
+        own_version = F.expr(f"{base.version} + array_position(array({', '.join(map(str, numbers))}), {BATCH})")
+        records, seen = self._numbered(inserts.withColumns({VERSION: own_version, SEGMENT: own_version}), base)
+        _writer(records).partitionBy(BATCH).parquet(self.path(parent))
+
+        folders = enumerate((f"{parent}/{child}" for child in children), base.version + 1)
+        segments = [Segment(folder, version, *self.files.usage(self.path(folder))) for version, folder in folders]
+        base = self._claim_row_ids(base, segments, seen)
+        for number, segment in zip(numbers, segments):
             progress = base.progress | {writer: number}
             base = self.commit(base, "append", segments=[*base.segments, segment], progress=progress)
 
+    def _numbered(self, records: DataFrame, base: Snapshot) -> tuple[DataFrame, Observation]:
+        """The records, each with a row id, and the tally that writing them will take."""
+        free, seen = free_row_ids(base.next_row_id, lambda: self.records(base, base.segments)), Observation()
+        figures = [f"count_if({CHANGE} = '{kind}') AS {kind}" for kind in (INSERTED, UPDATED, DELETED)]
+        figures += [f"max({ROW_ID}) AS greatest", f"min(if({CHANGE} = '{INSERTED}', {ROW_ID}, NULL)) AS least_new"]
+        return with_row_ids(records, free).observe(seen, *map(F.expr, figures)), seen
+
+    def _claim_row_ids(self, base: Snapshot, written: Sequence[Segment], seen: Observation) -> Snapshot:
+        """Move ``next_row_id`` past the ids just written, and refuse new rows that bring an id in use."""
+        tally = seen.get
+        if base.segments and tally["least_new"] is not None and tally["least_new"] < base.next_row_id:
+            inserted = self.records(base, written).where(f"{CHANGE} = '{INSERTED}'").select(ROW_ID)
+            clash = self.rows(base).select(ROW_ID).join(inserted, ROW_ID, "left_semi").first()
+            if clash is not None:
+                raise DuplicateKeyError(f"row id {clash[0]} is in use; leave out {ROW_ID} to get new ones")
+        return replace(base, next_row_id=max(base.next_row_id, tally["greatest"] + 1))
+
 
 def _writer(records: DataFrame) -> DataFrameWriter:
     """A writer that leaves data files only. The commit, not a marker file, says that a write succeeded."""

@@ -92,8 +92,8 @@ class Table:
     ) -> WriteResult:
         """Append rows, or replace all rows and drop the indexes on them.
 
-        Rows that bring a ``row_id`` keep it, and the caller vouches that it is unique; the others
-        get a new one. See ``handle_bad_vectors`` for vectors of the wrong length.
+        Rows that bring a ``row_id``, which must differ between them and be new to the table, keep it;
+        the others get a new one. See ``handle_bad_vectors`` for vectors of the wrong length.
         """
         if mode not in ("append", "overwrite"):
             raise ValueError(f"mode must be 'append' or 'overwrite', not {mode!r}")

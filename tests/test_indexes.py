@@ -159,6 +159,11 @@ def test_lookups_read_only_their_part_of_an_index(spark, table):
     assert "IN (-1,0)" in pruning
 
 
+def test_wanted_values_may_be_of_a_wider_type(spark, table):
+    index = table.create_index(IndexSpec.scalar("number", "Bitmap"))
+    assert index.matching(spark.range(3).selectExpr("id AS q", "id AS number"), ["q"]).count() == 3
+
+
 def test_a_filter_on_one_column_goes_through_its_ordered_index(table):
     table.create_index(IndexSpec.scalar("number"))
     table.add([{"number": 7}, {"number": None}])

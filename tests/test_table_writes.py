@@ -10,6 +10,7 @@ from pyspark.sql.types import StructType
 
 from seekframe import Batch, MergeRules, vector_field
 from seekframe.errors import CommitConflictError, DuplicateKeyError, SchemaError
+from seekframe.functions.row_dictionaries import unsigned_field
 from seekframe.operators.changes import deletions
 from tests.support import DIMENSION, ID_AND_VECTOR, ramp, values
 
@@ -56,6 +57,19 @@ def test_values_of_all_types_come_back_unchanged(database):
     assert [list(found) for found in table.search().limit(2).to_df().collect()] == [row, [None] * len(row)]
 
 
+def test_arrow_types_that_spark_lacks_are_widened(database):
+    declared = [unsigned_field("small", 8), unsigned_field("huge", 64), vector_field("vector", 2)]
+    table = database.create_table("typed", StructType(declared).add("day", "date"))
+    columns = {
+        "day": pa.array([date(2025, 3, 9)], pa.date64()),
+        "vector": pa.array([[0.5, -2.0]], pa.list_(pa.float16(), 2)),
+        "huge": pa.array([2**64 - 1], pa.uint64()),
+        "small": pa.array([255], pa.uint8()),
+    }
+    table.add(pa.record_batch(columns))
+    assert values(table.search().to_df()) == [(255, 2**64 - 1, [0.5, -2.0], date(2025, 3, 9))]
+
+
 def test_columns_must_fit_the_schema(spark, table):
     unknown = [{"id": "1", "colour": "red"}], spark.sql("SELECT '1' AS id, 1 AS ID2")
     for data in (*unknown, [{"vector": None}], [{"id": ["1", "2"]}]):
@@ -91,6 +105,14 @@ def test_new_row_ids_fit_between_given_ones_that_span_the_whole_range(table):
     assert table.read().select("row_id").distinct().count() == 21
 
 
+def test_row_ids_in_use_are_refused(table):
+    table.add(ramp(3))
+    with pytest.raises(DuplicateKeyError, match="in use"):
+        table.add(table.read())
+    assert table.add(table.read().drop("row_id")).inserted == 3
+    assert table.add(table.read(), mode="overwrite").inserted == 6
+
+
 def test_a_batch_is_committed_once(table):
     assert [table.add(ramp(2), batch=Batch("feed", number)).inserted for number in (3, 3, 2, 4)] == [2, 0, 0, 2]
     assert table.add(ramp(2), batch=Batch("other feed", 0)).inserted == 2
