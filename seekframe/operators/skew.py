@@ -6,23 +6,19 @@ or costly, such as a million ids that each pick up the same vector.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seekframe.columns import quoted
-from seekframe.session import estimated_bytes, partitions_for_costly_rows
+from seekframe.session import MAX_BROADCAST_ROWS, estimated_bytes, materialize, partitions_for_costly_rows
 
 SALT = "_salt"
 
 # A key with more rows than this is hot. Input under the size bound is not even examined.
 MAX_GROUP_ROWS = 25_000
 HARMLESS_BYTES = 1024 * 1024
-# The hottest keys are salted, and Spark's own splitting takes care of any further ones.
-MAX_SALTED_KEYS = 64
-MAX_SALTS = 65_536
 SALTS_PER_GROUP = 8
 _SEEN_PER_GROUP = 100
 
@@ -31,22 +27,31 @@ def _key_hash(keys: Sequence[str]) -> str:
     return f"xxhash64({', '.join(map(quoted, keys))})"
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The hashes of the hottest keys, with about their number of rows.
+def _oversized_groups(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The hash ``_key`` of every hot key, and about how many ``_groups`` of the largest harmless size it fills.
 
     The estimate comes from a thin sample. It only ever decides how work is divided, never what is in a result.
     """
-    if estimated_bytes(rows) < HARMLESS_BYTES:
-        return {}
     share = min(1.0, _SEEN_PER_GROUP / MAX_GROUP_ROWS)
-    seen = rows.selectExpr(f"{_key_hash(keys)} AS key").sample(share, seed=0).groupBy("key").count()
-    hottest = seen.where(f"count > {MAX_GROUP_ROWS * share}").orderBy(F.desc("count")).take(MAX_SALTED_KEYS)
-    return {key: count / share for key, count in hottest}
+    seen = rows.selectExpr(f"{_key_hash(keys)} AS _key").sample(share, seed=0).groupBy("_key").count()
+    return seen.selectExpr("_key", f"ceil(count / {MAX_GROUP_ROWS * share}D) AS _groups").where("_groups > 1")
 
 
 def has_hot_group(rows: DataFrame, keys: Sequence[str]) -> bool:
     """Whether any group is too large for one task."""
-    return bool(hot_keys(rows, keys))
+    return estimated_bytes(rows) >= HARMLESS_BYTES and not _oversized_groups(rows, keys).isEmpty()
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Every hot key's hash ``_key`` with its number of ``_salts``, stored so that all readers see the same.
+
+    The result is small enough to broadcast: where millions of keys are large, none of those stands out, and the
+    bar for being hot is doubled until fewer pass it.
+    """
+    hot, bar = materialize(_oversized_groups(rows, keys)), 1
+    while hot.where(f"_groups > {bar}").count() > MAX_BROADCAST_ROWS:
+        bar *= 2
+    return hot.where(f"_groups > {bar}").selectExpr("_key", f"{SALTS_PER_GROUP} * _groups AS _salts")
 
 
 def salted(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: Sequence[str]) -> list[DataFrame]:
@@ -55,16 +60,18 @@ def salted(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: Sequ
     The rows of ``many`` that have a hot key are dealt out by their ``spread_by`` columns, and the
     matching rows of ``few`` are repeated for each share.
     """
-    hot = hot_keys(many, keys)
-    if not hot:
+    if not has_hot_group(many, keys):
         return [side.selectExpr("*", f"0L AS {SALT}") for side in (many, few)]
-    shares = {key: min(MAX_SALTS, SALTS_PER_GROUP * math.ceil(rows / MAX_GROUP_ROWS)) for key, rows in hot.items()}
-    cases = " ".join(f"WHEN {key}L THEN {count}L" for key, count in shares.items())
-    same_types = ", ".join(f"CAST({quoted(key)} AS {many.schema[key].dataType.simpleString()})" for key in keys)
-    salts = f"CASE xxhash64({same_types}) {cases} ELSE 1L END"
-    repeated = few.selectExpr("*", f"explode(sequence(0L, {salts} - 1)) AS {SALT}")
+    hot = F.broadcast(hot_keys(many, keys))
+    key = F.xxhash64(*(F.col(quoted(name)).cast(many.schema[name].dataType) for name in keys))
+
+    def with_salt(side: DataFrame, salt: str) -> DataFrame:
+        counted = side.withColumn("_key", key).join(hot, "_key", "left")
+        return counted.selectExpr(*map(quoted, side.columns), f"{salt} AS {SALT}")
+
+    repeated = with_salt(few, "explode(sequence(0L, coalesce(_salts, 1) - 1))")
     return [
-        many.selectExpr("*", f"pmod({_key_hash(spread_by)}, {salts}) AS {SALT}"),
+        with_salt(many, f"pmod({_key_hash(spread_by)}, coalesce(_salts, 1))"),
         repeated.repartition(partitions_for_costly_rows(few.sparkSession), *map(quoted, keys), SALT),
     ]
 
@@ -72,6 +79,6 @@ def salted(many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: Sequ
 def salted_join(
     many: DataFrame, few: DataFrame, keys: Sequence[str], spread_by: Sequence[str], how: str = "inner"
 ) -> DataFrame:
-    """An inner or left join of ``many``, whose keys may be hot, with ``few``; see ``salted``."""
+    """An inner, left, semi or anti join of ``many``, whose keys may be hot, with ``few``; see ``salted``."""
     left, right = salted(many, few, keys, spread_by)
     return left.join(right, [*keys, SALT], how).drop(SALT)
