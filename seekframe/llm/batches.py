@@ -1,4 +1,4 @@
-"""Adding columns that numpy computes from slices of a column, without a shuffle."""
+"""The Spark side of the operators: columns that numpy computes from slices of text, and stored steps."""
 
 import uuid
 from collections.abc import Callable, Iterator, Mapping
@@ -11,8 +11,10 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from seekframe.llm.ragged import Ragged
+from seekframe.session import materialize
 
 SLICE_SIZE = 1 << 20
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Mapping[str, np.ndarray | pa.Array]
 SliceFunction = Callable[[Ragged], Columns]
@@ -60,3 +62,14 @@ def with_computed(
 
     # The mark keeps the optimizer from running the function a second time for a filter on its result.
     return with_fields(frame, F.arrow_udf(compute, result_type).asNondeterministic()(source))
+
+
+def store(frame: DataFrame) -> DataFrame:
+    """``materialize`` a step in the shared folder, and have Spark free the shuffle files that led to it at once."""
+    settings = frame.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(frame)
+    finally:
+        settings.set(_FREE_SHUFFLES, before)

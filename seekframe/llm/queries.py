@@ -8,18 +8,27 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seekframe.llm.batches import text_bytes
 from seekframe.llm.decontamination import find_contamination
+from seekframe.llm.language_model import score_documents
+from seekframe.llm.minhash import MinHash
+from seekframe.llm.near_duplicates import group_near_duplicates
 from seekframe.llm.quality import assess_quality
+from seekframe.llm.repeats import remove_repeats
+from seekframe.llm.sentence_pieces import decode_pieces, encode_pieces
 from seekframe.llm.sharding import assign_shards, shard_of
 from seekframe.llm.token_counts import count_tokens
+from seekframe.llm.toxicity import score_toxicity, train_toxicity
 
 SHARDS = 16
 CONTEXT_TOKENS = 2048
 COUNTING_TOKENIZER = "word_bpe_49k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
+NEAR_COPIES = MinHash(threshold_percent=85)
+TOXIC_FROM = 0.7
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -35,6 +44,44 @@ def tokenizer_file(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(folder, name)
 
 
+def in_fold(fold: int, folds: int) -> Column:
+    """Whether the CRC-32 of a row's ``doc_id``, as text, leaves the remainder ``fold``. A null id is in no fold."""
+    return (F.crc32(F.col("doc_id").cast("string")) % folds).eqNullSafe(fold)
+
+
+def language_model_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's log10 probability under a trigram model, with a seventh of them held out of training."""
+    held_out = in_fold(2, 7)
+    scored = score_documents(read_table(spark, data_dir, "documents").select("doc_id", "text"), train_on=~held_out)
+    figures = ["n_tokens", "n_known", "train_tokens", "base_score", "score", "perplexity"]
+    return scored.select("doc_id", held_out.alias("held_out"), *figures)
+
+
+def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Every document's SentencePiece ids, and whether decoding them gives its text back."""
+    model = tokenizer_file(PIECE_MODEL, tokenizer_dir)
+    # Carrying a digest instead of the text keeps the rows that wait for Python small.
+    docs = read_table(spark, data_dir, "documents").withColumn("text_sha256", F.sha2(text_bytes(), 256))
+    decoded = decode_pieces(encode_pieces(docs, model), model)
+    return decoded.select("doc_id", "n_tokens", "ids", (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trip"))
+
+
+def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's group of near copies, and whether it is the one to keep."""
+    return group_near_duplicates(read_table(spark, data_dir, "documents"), NEAR_COPIES)
+
+
+def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats an earlier one, and a digest of what is left."""
+    return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(
+        "doc_id",
+        "n_bytes",
+        "n_removed",
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Word counts, compression figures and the quality verdict of every document."""
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
@@ -42,6 +89,14 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return assessed.select("doc_id", *counts, "base_failed", "kept", "compression_ratio", "rejected_for")
 
 
+def toxicity_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's toxicity and offending sentences, by a model that has not seen a third of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(1, 3)
+    scored = score_toxicity(docs, train_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= TOXIC_FROM).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "offending")
+
+
 def shard_plan(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's shard and slot, and the shard that it would have with one shard more."""
     sized = read_table(spark, data_dir, "documents").select(

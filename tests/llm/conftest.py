@@ -2,6 +2,8 @@
 
 import pytest
 
+from seekframe.llm import blocks, parcels
+
 
 @pytest.fixture
 def many_partitions(spark):
@@ -9,3 +11,11 @@ def many_partitions(spark):
     spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     yield
     spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
+@pytest.fixture
+def small_blocks(monkeypatch):
+    """Cut even a small corpus into many blocks, more than one shuffle can reach."""
+    monkeypatch.setattr(blocks, "BLOCK_BYTES", 4096)
+    monkeypatch.setattr(parcels, "FAN_OUT", 6)
+    monkeypatch.setattr(parcels, "REGROUPED_BYTES", 50_000)
