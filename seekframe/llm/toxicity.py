@@ -10,7 +10,7 @@ exactly zero, so length alone never makes a document toxic.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
@@ -36,14 +36,16 @@ class Training:
     It learns from a sample of at most ``max_documents`` labelled documents with at most ``max_bytes`` of text in all,
     chosen by a hash of their ids. A word gets a weight only if its documents are toxic more often than others, with a
     log-likelihood ratio of ``min_evidence``. In the summed log loss, a unit of weight costs ``penalty`` times the square
-    root of the number of documents.
+    root of the number of documents. Each step hides a ``dropout`` share of the words, so that insults which mostly come
+    together each learn to tell alone.
     """
 
     max_documents: int = 20_000
     max_bytes: int = 32 << 20
-    min_evidence: float = 5.0
-    penalty: float = 0.06
-    steps: int = 300
+    min_evidence: float = 6.0
+    penalty: float = 0.002
+    dropout: float = 0.5
+    steps: int = 200
     learning_rate: float = 0.3
 
 
@@ -149,6 +151,10 @@ class _Bags:
         counts, words, lengths = map(np.concatenate, zip(*parts, strict=True))
         return cls(toxic, np.repeat(np.arange(len(toxic)), counts), Ragged.of_lengths(words, lengths))
 
+    def thinned(self, dropout: float, random: np.random.Generator) -> _Bags:
+        """The same bags with a random share of the words left out."""
+        return replace(self, sentences=self.sentences.where(random.random(len(self.sentences.values)) >= dropout))
+
     def gradient(self, parameters: np.ndarray) -> np.ndarray:
         """The gradient of the summed log loss, for the word weights followed by the leak."""
         weights, leak = parameters[:-1], parameters[-1]
@@ -166,11 +172,11 @@ def _fit(texts: Ragged, toxic: np.ndarray, training: Training) -> ToxicityModel:
     if toxic.all() or not toxic.any():
         return ToxicityModel({}, prior)
     suspects = _suspect_words(texts, toxic, training.min_evidence)
-    bags = _Bags.of(texts, toxic, suspects)
+    bags, random = _Bags.of(texts, toxic, suspects), np.random.default_rng(0)
     parameters = np.append(np.full(len(suspects), EVEN_ODDS / 2), prior - 1)
     mean, square = np.zeros((2, len(parameters)))
     for step in range(1, training.steps + 1):
-        gradient = bags.gradient(parameters)
+        gradient = bags.thinned(training.dropout, random).gradient(parameters)
         gradient[:-1] += training.penalty * math.sqrt(len(toxic))
         mean, square = 0.9 * mean + 0.1 * gradient, 0.95 * square + 0.05 * gradient**2
         rate = training.learning_rate * (1 - step / (training.steps + 1))
