@@ -5,7 +5,7 @@ from collections.abc import Callable, Iterator, Mapping
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -14,6 +14,7 @@ from seekframe.llm.ragged import Ragged
 from seekframe.session import materialize
 
 SLICE_SIZE = 1 << 20
+_ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 Columns = Mapping[str, np.ndarray | pa.Array]
@@ -25,6 +26,15 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def prefer_small_batches(spark: SparkSession) -> None:
+    """Have the session send Python at most 2 MB at a time, unless its owner has chosen a size.
+
+    Spark holds several copies of a batch on the way, and with texts its default batches are tens of megabytes.
+    """
+    if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
+        spark.conf.set(_ARROW_BATCH_BYTES, "2m")
+
+
 def unused_name() -> str:
     """A name for a working column that cannot clash with the caller's."""
     return f"_{uuid.uuid4().hex}"
@@ -50,6 +60,7 @@ def with_computed(
 
     ``start_task`` runs once per task and returns the function for its slices. Only ``source`` goes to Python.
     """
+    prefer_small_batches(frame.sparkSession)
     result_type = StructType.fromDDL(schema)
     struct = to_arrow_type(result_type)
 

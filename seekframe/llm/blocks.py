@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from seekframe.llm.batches import Columns, arrow_struct, store, unused_name, with_fields
+from seekframe.llm.batches import Columns, arrow_struct, prefer_small_batches, store, unused_name, with_fields
 from seekframe.llm.parcels import PARCELS, ParcelFormat, Records
 from seekframe.llm.ragged import Ragged, run_starts, slice_bounds
 from seekframe.session import spread
@@ -79,6 +79,7 @@ class Blocks:
     """The rows of ``docs``, cut into blocks as they are read and stored once in the shared folder."""
 
     def __init__(self, docs: DataFrame):
+        prefer_small_batches(docs.sparkSession)
         docs = docs.withColumn("text", F.col("text").cast("string"))
         packed = docs.mapInArrow(_pack_blocks, "rows binary, text_bytes long")
         self._schema = docs.schema
