@@ -32,7 +32,7 @@ from seekframe.llm.words import scramble
 
 HOT_ANCHOR_DOCUMENTS = 16_384
 FRAGMENTS_PER_SHARD = 200_000
-FRAGMENTS_PER_INDEX = 8192
+FRAGMENTS_PER_INDEX = 16_384
 # Anchors have this many bits more than the corpus size. Two that collide cost some work, but change no result.
 SPARE_ANCHOR_BITS = 6
 _HASHED_AT_ONCE = 1 << 15
@@ -83,7 +83,7 @@ class _Fragmenter:
 
     @property
     def most_windows(self) -> int:
-        return self.min_bytes * 9 // 20 + 1
+        return self.min_bytes // 2 + 1
 
     @property
     def width(self) -> int:
@@ -170,54 +170,54 @@ class _Matcher:
 
     def send(self, block: Block, anchor_totals: Records) -> Iterator[pa.RecordBatch]:
         for fragments in self.cutter.shared_fragments(block, anchor_totals):
-            sent = _pick(fragments, np.unique(_stand_ins(fragments)))
+            sent = _pick(fragments, np.flatnonzero(_stand_ins(fragments) == np.arange(len(fragments["start"]))))
             to = sent["anchor"] % np.uint64(self.sending.groups)
             yield self.sending.pack({**sent, "to": to, "sender": np.broadcast_to(block.number, len(to))})
 
     def match(self, parcels: pa.Table) -> pa.Table:
         """Tell the senders of one shard's fragments which runs of windows an earlier document has."""
         fragments = self.sending.unpack(parcels["parcel"])
-        chosen, places = np.unique(_stand_ins(fragments), return_inverse=True)
-        order = np.lexsort([fragments["doc_id"][chosen], fragments["anchor"][chosen]])
-        groups = Ragged(order, np.append(np.flatnonzero(run_starts(fragments["anchor"][chosen[order]])), len(order)))
-        repeated = np.zeros((len(chosen), self.cutter.width), bool)
-        for some in groups.slices(FRAGMENTS_PER_INDEX):
-            repeated[some.values] = self._repeated_windows(_pick(fragments, chosen[some.values]), some)
-        starts, ends = np.flatnonzero(np.diff(repeated[places].ravel(), prepend=False)).reshape(-1, 2).T
-        rows, offsets = np.divmod(starts, self.cutter.width)
-        verdicts = {"to": fragments["sender"][rows], "start": fragments["start"][rows] + offsets, "windows": ends - starts}
-        return pa.table(self.answering.pack(verdicts))
-
-    def _repeated_windows(self, fragments: Records, groups: Ragged) -> np.ndarray:
-        """Flag the repeats in fragments that are grouped by anchor and ordered by document.
+        stand_ins = _stand_ins(fragments)
+        chosen = np.flatnonzero(stand_ins == np.arange(len(stand_ins)))
+        chosen = chosen[np.lexsort([fragments["doc_id"][chosen], fragments["anchor"][chosen]])]
+        repeated = np.zeros((len(stand_ins), self.cutter.most_windows + 1), bool)
+        repeated[chosen, :-1] = self._repeated_windows(_pick(fragments, chosen))
+        starts, ends = np.flatnonzero(np.diff(repeated[stand_ins].ravel(), prepend=False)).reshape(-1, 2).T
+        rows, offsets = np.divmod(starts, repeated.shape[1])
+        verdicts = {"start": fragments["start"][rows] + offsets, "windows": ends - starts}
+        return pa.table(self.answering.pack({"to": fragments["sender"][rows], **verdicts}))
+
+    def _repeated_windows(self, fragments: Records) -> np.ndarray:
+        """Flag the repeats in fragments that are ordered by anchor and then by document.
 
         The documents of an anchor are paired up, then the pairs, and so on. At each level the earlier half of every
         pair is indexed and the later half is streamed, so each document meets every earlier one exactly once.
         """
         documents = np.cumsum(run_starts(fragments["anchor"], fragments["doc_id"]))
-        group_start = np.repeat(documents[groups.starts], groups.lengths)
-        rank, filled = documents - group_start, self.cutter.filled(fragments["windows"])
-        repeated, live = np.zeros(filled.shape, bool), np.arange(len(rank))
-
-        def symbols(rows: np.ndarray, pairs: np.ndarray) -> Ragged:
-            """Bytes in an alphabet of their pair's own, so that all pairs can share one index."""
-            lengths = fragments["windows"][rows] + self.cutter.min_bytes - 1
-            return Ragged.of_lengths(np.repeat(256 * pairs + 1, lengths) + fragments["text"][rows][filled[rows]], lengths)
-
+        rank = documents - np.maximum.accumulate(documents * run_starts(fragments["anchor"]))
+        repeated, live = np.zeros((len(rank), self.cutter.most_windows), bool), np.arange(len(rank))
         while rank[live].any():
-            pair, is_later = np.cumsum(run_starts(group_start[live], rank[live] >> 1)) - 1, rank[live] % 2 == 1
-            sizes, later_sizes = np.bincount(pair), np.bincount(pair, is_later)
-            complete = ((0 < later_sizes) & (later_sizes < sizes))[pair]
-            earlier, later = complete & ~is_later, complete & is_later
-            index = RunIndex(symbols(live[earlier], pair[earlier]))
-            found = filled[live[later]]
-            found[found.copy()] = index.matching_statistics(symbols(live[later], pair[later])) >= self.cutter.min_bytes
-            repeated[live[later]] |= found
+            firsts, is_later = np.flatnonzero(run_starts(fragments["anchor"][live], rank[live] >> 1)), rank % 2 == 1
+            pairs = Ragged(live, np.append(firsts, len(live)))
+            complete = pairs.take(np.flatnonzero(~is_later[live[pairs.starts]] & is_later[live[pairs.ends - 1]]))
+            for some in complete.slices(FRAGMENTS_PER_INDEX):
+                earlier, later = some.where(~is_later[some.values]), some.where(is_later[some.values])
+                index, streamed = RunIndex(self._symbols(fragments, earlier)), self._symbols(fragments, later)
+                statistics = index.matching_statistics(streamed, at_least=self.cutter.min_bytes)
+                found = self.cutter.filled(fragments["windows"][later.values])
+                found[found.copy()] = statistics >= self.cutter.min_bytes
+                repeated[later.values] |= found[:, : self.cutter.most_windows]
             # A fragment of nothing but repeats is settled, and offers nothing that an earlier one does not.
             live = live[np.count_nonzero(repeated[live], axis=1) < fragments["windows"][live]]
             rank >>= 1
         return repeated
 
+    def _symbols(self, fragments: Records, halves: Ragged) -> Ragged:
+        """The bytes of each pair's fragments in an alphabet of the pair's own, so that many pairs can share an index."""
+        windows = fragments["windows"][halves.values]
+        lengths, data = windows + self.cutter.min_bytes - 1, fragments["text"][halves.values][self.cutter.filled(windows)]
+        return Ragged.of_lengths(np.repeat(256 * halves.owners() + 1, lengths) + data, lengths)
+
     def apply(self, block: Block, anchor_totals: Records, verdicts: Records) -> Columns:
         """Cut the repeated windows out of a block's texts."""
         texts = block.texts

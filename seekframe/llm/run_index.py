@@ -35,40 +35,47 @@ class RunIndex:
         """The number of runs, which the size of the index follows."""
         return len(self._keys)
 
-    def matching_statistics(self, patterns: Ragged) -> np.ndarray:
+    def matching_statistics(self, patterns: Ragged, at_least: int = 0) -> np.ndarray:
         """For each position of each pattern, the length of the longest string from there that the index holds.
 
-        All patterns are streamed together, from their last symbol to their first.
+        All patterns are streamed together, from their last symbol to their first. Once no match of ``at_least``
+        symbols is possible in what is left of a pattern, that rest is skipped and gets zeros.
         """
         statistics = np.zeros(len(patterns.values), np.int64)
-        at, starts = patterns.ends - 1, patterns.starts
-        row, position, length = np.zeros((3, len(patterns)), np.int64)
-        while (going := at >= starts).any():
+        starts, left = patterns.starts, patterns.lengths
+        row, length = np.zeros((2, len(patterns)), np.int64)
+        position = np.full(len(patterns), len(self._text) - 1)
+        while (going := (left > 0) & (left + length >= at_least)).any():
             if not going.all():
-                at, starts, row, position, length = (lane[going] for lane in (at, starts, row, position, length))
+                kept = np.flatnonzero(going)
+                starts, left, row, position, length = (lane[kept] for lane in (starts, left, row, position, length))
+            left -= 1
+            at = starts + left
             row, position, length = self._prepend(patterns.values[at], row, position, length)
             statistics[at] = length
-            at = at - 1
         return statistics
 
     def _prepend(
         self, symbol: np.ndarray, row: np.ndarray, position: np.ndarray, length: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Extend matches, each given by a row, its text position and a length, by one symbol to the left."""
-        # An empty match starts over in the first row, which is that of the text's last position.
-        row, position = np.where(length > 0, row, 0), np.where(length > 0, position, len(self._text) - 1)
         key = symbol * len(self._text) + row
-        run = np.searchsorted(self._keys, key, "right") - 1
+        run = self._keys.searchsorted(key, "right") - 1
         offset = key - self._keys[run]
-        if len(lost := np.flatnonzero(offset >= self._lengths[run])):
-            # The row has another symbol, so go on from the run end above or below that shares more with the match.
-            above, below = run[lost], np.minimum(run[lost] + 1, self.runs - 1)
-            ends = np.stack([self._last_samples[above], self._first_samples[below]])
-            usable = self._symbols[np.stack([above, below])] == symbol[lost]
-            limits = (length[lost] * usable).ravel()
-            shared = common_prefix(self._text, np.tile(position[lost], 2), self._text, ends.ravel(), limits)
-            shared = np.where(usable, shared.reshape(2, -1), -1)
-            upward = shared[0] >= shared[1]
-            run[lost], offset[lost] = np.where(upward, above, below), (self._lengths[above] - 1) * upward
-            position[lost], length[lost] = np.where(upward, *ends), shared.max(axis=0)
-        return self._mapped_rows[run] + offset, position - 1, length + 1
+        lost = np.flatnonzero(offset >= self._lengths[run])
+        if not len(lost):
+            return self._mapped_rows[run] + offset, position - 1, length + 1
+
+        # These rows have another symbol, so they go on from the run end above or below that shares more with the match.
+        above, wanted, here, matched = run[lost], symbol[lost], position[lost], length[lost]
+        below = np.minimum(above + 1, self.runs - 1)
+        ends = np.concatenate([self._last_samples[above], self._first_samples[below]])
+        limits = np.concatenate([np.where(self._symbols[side] == wanted, matched, -1) for side in (above, below)])
+        with_above, with_below = common_prefix(self._text, np.append(here, here), self._text, ends, limits).reshape(2, -1)
+        upward = with_above >= with_below
+        run[lost], offset[lost] = np.where(upward, above, below), (self._lengths[above] - 1) * upward
+        position[lost], length[lost] = np.where(upward, *ends.reshape(2, -1)), np.maximum(with_above, with_below)
+        # After a symbol that the index lacks, a match starts over in the first row, that of the text's last position.
+        row, absent = self._mapped_rows[run] + offset, lost[length[lost] < 0]
+        row[absent], position[absent] = 0, len(self._text)
+        return row, position - 1, length + 1

@@ -42,15 +42,17 @@ def common_prefix(
     left: np.ndarray, left_at: np.ndarray, right: np.ndarray, right_at: np.ndarray, limits: np.ndarray
 ) -> np.ndarray:
     """For pairs of positions in two arrays, in how many symbols they agree. ``limits`` must keep within the arrays."""
-    lengths = np.zeros(len(limits), np.int64)
-    going, width = np.flatnonzero(limits > 0), 1
+    lengths, going = np.zeros(len(limits), np.int64), np.flatnonzero(limits > 0)
+    done = 0
     while len(going):
-        steps = lengths[going] + np.arange(width)[:, None]
+        # Most pairs differ at once. Those that do not are compared in ever wider steps.
+        width = max(1, min(2 * done - 1, COMPARED_AT_ONCE // len(going)))
+        steps = done if width == 1 else np.arange(done, done + width)[:, None]
         same = left.take(left_at[going] + steps, mode="clip") == right.take(right_at[going] + steps, mode="clip")
-        gained = same[0] if width == 1 else np.where(same.all(axis=0), width, same.argmin(axis=0))
+        gained = same if width == 1 else np.logical_and.accumulate(same).sum(axis=0)
         lengths[going] += gained
-        going = going[(gained == width) & (lengths[going] < limits[going])]
-        width = max(1, min(2 * width, COMPARED_AT_ONCE // max(1, len(going))))
+        done += width
+        going = going[(gained == width) & (done < limits[going])]
     return np.minimum(lengths, limits)
 
 
