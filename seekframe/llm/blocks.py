@@ -80,6 +80,9 @@ class Blocks:
 
     def __init__(self, docs: DataFrame):
         prefer_small_batches(docs.sparkSession)
+        self._names = docs.columns
+        # PySpark cannot hand a column with a name such as "a.b" to a Python function.
+        docs = docs.toDF(*(name if name.isidentifier() else unused_name() for name in self._names))
         docs = docs.withColumn("text", F.col("text").cast("string"))
         packed = docs.mapInArrow(_pack_blocks, "rows binary, text_bytes long")
         self._schema = docs.schema
@@ -117,7 +120,7 @@ class Blocks:
             return block.rows.append_column(name, arrow_struct(function(block, *records), struct)).to_batches()
 
         extended = self.map(extend, StructType([*self._schema]).add(name, added), *replies)
-        return with_fields(extended, F.col(name)).drop(name)
+        return with_fields(extended.toDF(*self._names, name), F.col(name)).drop(name)
 
     def count_keys(
         self, keys_of: Callable[[Block], KeyCounts], summarize: Callable[[np.ndarray, np.ndarray], dict[str, int]]
