@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Sequence
 
-from pyspark.sql.types import DataType
+from pyspark.sql.types import ArrayType, BinaryType, DataType, FloatType, MapType, NumericType, StringType, StructType
 
 from seekframe.errors import SchemaError
 
@@ -31,6 +31,29 @@ def literal(text: bytes, data_type: DataType) -> str:
     return f"CAST(CAST(X'{text.hex()}' AS STRING) AS {data_type.simpleString()})"
 
 
+def is_among(column: str, constants: Sequence[str] | Sequence[int]) -> str:
+    """SQL that tests ``column`` against a possibly empty list of SQL constants."""
+    return f"{quoted(column)} IN ({', '.join(map(str, constants))})" if constants else "false"
+
+
+def bytes_of(value: str, data_type: DataType) -> str:
+    """SQL for about the bytes that the SQL ``value`` takes in memory."""
+    if isinstance(data_type, StringType | BinaryType):
+        return f"(16L + coalesce(octet_length({value}), 0))"
+    if isinstance(data_type, StructType):
+        return f"({' + '.join(['8L', *(bytes_of(f'{value}.{quoted(f.name)}', f.dataType) for f in data_type)])})"
+    if isinstance(data_type, MapType):
+        entry = StructType().add("key", data_type.keyType).add("value", data_type.valueType)
+        return bytes_of(f"map_entries({value})", ArrayType(entry))
+    if not isinstance(data_type, ArrayType):
+        return "8L"
+    if isinstance(data_type.elementType, NumericType):
+        width = 4 if data_type.elementType == FloatType() else 8
+        return f"(16L + {width}L * coalesce(array_size({value}), 0))"
+    item = bytes_of("item", data_type.elementType)
+    return f"coalesce(aggregate({value}, 16L, (so_far, item) -> so_far + {item}), 8L)"
+
+
 def require_columns(wanted: Iterable[str], available: Iterable[str]) -> None:
     """Raise ``SchemaError`` unless every wanted name is available, spelled exactly."""
     known = list(available)

@@ -46,14 +46,16 @@ class Compare:
 
     def admits(self, queries: pa.RecordBatch, rows: pa.RecordBatch) -> np.ndarray:
         """The filter's verdicts as a matrix of queries by rows."""
-        wanted, held = queries[self.query_column], rows[self.row_column]
-        both = pa.concat_tables([pa.table({"value": side}) for side in (wanted, held)], promote_options="permissive")
+        return self.admits_pairs(queries, rows, np.ogrid[: len(queries), : len(rows)])
+
+    def admits_pairs(self, queries: pa.RecordBatch, rows: pa.RecordBatch, pairs: Sequence[np.ndarray]) -> np.ndarray:
+        """The verdicts for query numbers and row numbers, in arrays that broadcast against each other."""
+        sides = queries[self.query_column], rows[self.row_column]
+        both = pa.concat_tables([pa.table({"value": side}) for side in sides], promote_options="permissive")["value"]
         # Dense ranks compare as the values do, and are integers whatever the column's type.
-        ranks = pc.rank(both["value"], tiebreaker="dense").to_numpy().astype(np.int32)
-        verdicts = _COMPARISONS[self.comparison](ranks[None, len(wanted) :], ranks[: len(wanted), None])
-        verdicts &= held.is_valid().to_numpy(zero_copy_only=False)
-        verdicts[wanted.is_null().to_numpy(zero_copy_only=False)] = True
-        return verdicts
+        ranks, is_null = pc.rank(both, tiebreaker="dense").to_numpy().astype(np.int32), both.is_null().to_numpy()
+        wanted, held = pairs[0], pairs[1] + len(queries)
+        return _COMPARISONS[self.comparison](ranks[held], ranks[wanted]) & ~is_null[held] | is_null[wanted]
 
 
 def all_hold(filters: Sequence[Compare], row: str, query: str) -> Column:

@@ -6,6 +6,7 @@ from typing import Literal, get_args
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, FloatType
@@ -89,11 +90,13 @@ def unpack_vector(packed: str, number_type: str) -> Column:
 
 
 def _unpack_batch(packed: pa.Array, number_types: pa.Array) -> pa.Array:
-    def unpack(content: bytes | None, width: int | None) -> np.ndarray | None:
-        if content is None or width is None or len(content) % width:
-            return None
-        return np.frombuffer(content, f"<f{width}").astype(np.float32)
-
-    widths = map(PACKED_WIDTHS.get, number_types.to_pylist())
-    with np.errstate(over="ignore", invalid="ignore"):
-        return pa.array(list(map(unpack, packed.to_pylist(), widths)), pa.list_(pa.float32()))
+    sizes = pc.binary_length(packed).fill_null(1).to_numpy()
+    parts, places = [pa.nulls(1, pa.list_(pa.float32()))], np.zeros(len(packed), np.int64)
+    for name, width in PACKED_WIDTHS.items():
+        own = np.flatnonzero(np.asarray(pc.equal(number_types, name).fill_null(False)) & (sizes % width == 0))
+        offsets = np.append(0, np.cumsum(sizes[own] // width)).astype(np.int32)
+        with np.errstate(over="ignore", invalid="ignore"):
+            numbers = np.frombuffer(packed.take(own).buffers()[2], f"<f{width}", offsets[-1]).astype(np.float32)
+        places[own] = sum(map(len, parts)) + np.arange(len(own))
+        parts.append(pa.ListArray.from_arrays(offsets, numbers))
+    return pa.concat_arrays(parts).take(places)

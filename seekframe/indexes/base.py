@@ -14,14 +14,16 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from seekframe.columns import ROW_ID
 from seekframe.operators.lookup import WantedValues, bucket_of
+from seekframe.session import broadcast_if_few, materialize
 from seekframe.sources.snapshot import IndexRecord, Snapshot
-from seekframe.sources.store import INDEX_FOLDER, RowStore
+from seekframe.sources.store import FILE, INDEX_FOLDER, RowStore, is_file_among
 
 BUCKET = "bucket"
 
 TABLE_BYTES_PER_BUCKET = 256 * 1024 * 1024
 MIN_BUCKETS = 8
-MAX_BUCKETS = 4096
+# Writing a part uses up to this many shuffle partitions beyond one per bucket.
+SPARE_PARTITIONS = 4096
 # Row groups and pages are what a lookup can skip, so they are smaller than usual.
 FINE_GRAINED_PARQUET = {"parquet.block.size": 32 * 1024 * 1024, "parquet.page.row.count.limit": 2048}
 
@@ -51,15 +53,19 @@ class Index(ABC):
         """Whether no write has changed the table's rows since the last build or refresh."""
         return all(segment.version <= self.record.version for segment in self.snapshot.segments + self.snapshot.retired)
 
-    def table_rows(self) -> DataFrame:
-        """The rows of the table, in the version that this object sees."""
-        return self.store.rows(self.snapshot)
+    def table_rows(self, near: DataFrame | None = None) -> DataFrame:
+        """The rows of the table, in the version that this object sees; see ``RowStore.rows_near``."""
+        return self.store.rows_near(self.snapshot, near)
 
-    def stored(self, parts: Iterable[str] | None = None) -> DataFrame:
-        """The entries exactly as they are on storage, in all ``parts`` or in some."""
-        reader = self.store.spark.read.schema(StructType.fromJson(self.record.entry_schema))
-        folders = map(self.store.path, self.record.parts if parts is None else parts)
-        return reader.option("basePath", self.store.path(INDEX_FOLDER)).parquet(*folders).drop("part")
+    def stored(self, wanted: WantedValues | None = None) -> DataFrame:
+        """The entries of the ``wanted`` keys, by default of all, as the last build or refresh left them."""
+        if self.record.erased is None:
+            return self._read(self.record.parts, wanted).drop(FILE)
+        first, *later = self.record.parts
+        remaining = self._without(self._read([first], wanted).drop(FILE), self._erased_ids())
+        if not later:
+            return remaining
+        return remaining.unionByName(self._read(later, wanted).drop(FILE), allowMissingColumns=True)
 
     def entries(self, wanted: WantedValues | None = None, with_unindexed: bool = True) -> DataFrame:
         """The entries of the ``wanted`` keys for the table as it is now, without changing the stored ones.
@@ -67,44 +73,101 @@ class Index(ABC):
         Those of rows that have since been updated or deleted are left out, and those of newer rows
         are derived on the spot.
         """
-
-        def narrow(entries: DataFrame) -> DataFrame:
-            return entries if wanted is None else wanted.keep(entries, self.key)
-
-        current = self._without_retired(narrow(self.stored() if wanted is None else self._stored_near(wanted)))
-        unindexed = self._unindexed() if with_unindexed else None
-        return current if unindexed is None else current.unionByName(narrow(unindexed), allowMissingColumns=True)
+        current = self._without_retired(self.stored(wanted))
+        if not with_unindexed or (unindexed := self._unindexed()) is None:
+            return current
+        unindexed = unindexed if wanted is None else wanted.keep(unindexed, self.key)
+        return current.unionByName(unindexed, allowMissingColumns=True)
 
     def build(self) -> IndexRecord:
         """Write the entries of all rows. The index exists once the returned record is committed."""
         return self._write(self.derive(self.table_rows()), self._blank())
 
     def refresh(self, consolidate: bool = False) -> IndexRecord:
-        """Write what the stored entries lack. Only rows newer than the index are read and derived.
+        """Bring the stored entries up to date, at a cost that follows the changes and not the table.
 
-        After updates or deletes, the entries that still hold are rewritten with the new ones. After
-        mere appends the new entries become one more part. To ``consolidate``, the parts are merged,
-        except for the first while that outweighs the rest.
+        Only rows newer than the index are derived, and their entries become one more part. The large first part is
+        not rewritten for updates and deletes: their ids are stored as erased from it, and only the later parts are
+        merged without them. To ``consolidate``, those of its files that hold erased entries are merged in as well.
+        Once the later parts outweigh the first, all become one.
         """
-        if self.store.row_ids_retired_after(self.snapshot, self.record.version) is not None:
-            return self._write(self.entries().drop(BUCKET), self._blank())
-        merging = self._parts_to_merge() if consolidate else []
-        pieces = [self.stored(merging).drop(BUCKET)] if merging else []
+        retired = self.store.row_ids_retired_after(self.snapshot, self.record.version)
+        marked = self.record if retired is None else self._erase(retired)
+        record, pieces = self._with_record(marked)._purge() if consolidate and marked.erased else (marked, [])
+        first, *later = record.parts
+        if retired is not None or pieces or (consolidate and len(later) > 1):
+            if self._is_outweighed(record):
+                record, pieces = self._blank(), [self._without_retired(self.stored()).drop(BUCKET)]
+            elif later:
+                pieces.append(self._without_retired(self._read(later).drop(FILE)).drop(BUCKET))
+                record = replace(record, parts={first: record.parts[first]})
         if (unindexed := self._unindexed()) is not None:
             pieces.append(unindexed)
-        if not pieces:
-            return self.record
-        kept = {part: figures for part, figures in self.record.parts.items() if part not in merging}
-        record = replace(self.record, parts=kept) if kept else self._blank()
-        return self._write(reduce(DataFrame.unionByName, pieces), record)
-
-    def _parts_to_merge(self) -> list[str]:
-        first, *rest = (self.store.files.usage(self.store.path(part)).bytes for part in self.record.parts)
-        parts = list(self.record.parts)[1 if first > sum(rest) else 0 :]
-        return parts if len(parts) > 1 else []
-
-    def _stored_near(self, wanted: WantedValues) -> DataFrame:
-        return wanted.keep_buckets(self.stored(), self.key, BUCKET, self.record.buckets)
+        if pieces:
+            record = self._write(reduce(DataFrame.unionByName, pieces), record)
+        if marked.erased not in (self.record.erased, record.erased):
+            self.store.files.release(self.store.path(marked.erased))
+        return record
+
+    def _is_outweighed(self, record: IndexRecord) -> bool:
+        """Whether the files of the first part that ``record`` keeps are less than half of the index."""
+        first, *later = (self.store.files.data_files(self.store.path(part)) for part in record.parts)
+        kept = sum(first[name].bytes for name in first.keys() - record.dropped)
+        before = sum(first[name].bytes for name in first.keys() - self.record.dropped)
+        return 2 * kept < before + sum(file.bytes for files in later for file in files.values())
+
+    def _with_record(self, record: IndexRecord) -> Index:
+        return type(self)(self.store, self.snapshot, record)
+
+    def _read(self, parts: Iterable[str], wanted: WantedValues | None = None) -> DataFrame:
+        """What the files of some parts hold of the ``wanted`` keys, erased or not, with the address of its file."""
+        reader = self.store.spark.read.schema(StructType.fromJson(self.record.entry_schema))
+        scan = reader.option("basePath", self.store.path(INDEX_FOLDER)).parquet(*map(self.store.path, parts))
+        entries = scan.selectExpr("* EXCEPT (part)", f"_metadata.file_path AS {FILE}")
+        if self.record.dropped:
+            folder = self._first_part_address()
+            entries = entries.where(~is_file_among([folder + name for name in self.record.dropped]))
+        return entries if wanted is None else wanted.keep(self._near(entries, wanted), self.key)
+
+    def _near(self, entries: DataFrame, wanted: WantedValues) -> DataFrame:
+        return wanted.keep_buckets(entries, self.key, BUCKET, self.record.buckets)
+
+    def _first_part_address(self) -> str:
+        return self.store.files.address(self.store.path(next(iter(self.record.parts))))
+
+    def _erased_ids(self) -> DataFrame:
+        row_ids = self.store.spark.read.schema(f"{ROW_ID} long").parquet(self.store.path(self.record.erased))
+        return broadcast_if_few(row_ids, self.record.erased_rows)
+
+    def _erase(self, row_ids: DataFrame) -> IndexRecord:
+        """The record in which the first part no longer counts for ``row_ids`` either."""
+        folder = self.store.new_folder(INDEX_FOLDER, "erased-")
+        row_ids = row_ids.union(self._erased_ids()) if self.record.erased else row_ids
+        rows = materialize(row_ids.distinct(), self.store.path(folder)).count()
+        record = replace(self.record, version=self.snapshot.version, erased=folder, erased_rows=rows)
+        return self._with_first_recounted(record)
+
+    def _purge(self) -> tuple[IndexRecord, list[DataFrame]]:
+        """The record without the files that hold erased entries, and the other entries of those files, if any."""
+        entries, erased = self._read(list(self.record.parts)[:1]), self._erased_ids()
+        addresses = [address for (address,) in self._holding(entries, erased).select(FILE).distinct().collect()]
+        names = [address.removeprefix(self._first_part_address()) for address in addresses]
+        record = replace(self.record, erased=None, erased_rows=0, dropped=sorted(self.record.dropped + names))
+        others = self._without(entries.where(is_file_among(addresses)).drop(FILE), erased).drop(BUCKET)
+        return self._with_first_recounted(record), [others] if addresses else []
+
+    def _with_first_recounted(self, record: IndexRecord) -> IndexRecord:
+        first, figures = next(iter(record.parts.items()))
+        first_alone = self._with_record(replace(record, parts={first: figures}))
+        return replace(record, parts=record.parts | {first: first_alone._recounted(figures)})
+
+    def _recounted(self, figures: dict[str, Any]) -> dict[str, Any]:
+        """The figures of an index of one part, after it has lost entries."""
+        return figures
+
+    def _holding(self, entries: DataFrame, row_ids: DataFrame) -> DataFrame:
+        """The entries that stand for any of these rows."""
+        return entries.join(row_ids, ROW_ID, "left_semi")
 
     def _unindexed(self) -> DataFrame | None:
         rows = self.store.rows_written_after(self.snapshot, self.record.version)
@@ -120,13 +183,14 @@ class Index(ABC):
     def _blank(self) -> IndexRecord:
         """The record without entries, and with as many buckets as suit the table's present size."""
         buckets = math.ceil(sum(segment.bytes for segment in self.snapshot.segments) / TABLE_BYTES_PER_BUCKET)
-        return replace(self.record, parts={}, buckets=min(MAX_BUCKETS, max(MIN_BUCKETS, buckets)))
+        return replace(self.record, parts={}, buckets=max(MIN_BUCKETS, buckets), erased=None, erased_rows=0, dropped=[])
 
     def _write(self, entries: DataFrame, record: IndexRecord) -> IndexRecord:
         """Add ``entries`` to ``record`` as a new part."""
         part = self.store.new_folder(INDEX_FOLDER, "part=")
         bucketed = self._bucketed(entries, record)
         figures = self._save(bucketed, self.store.path(part))
+        self.store.files.claim(self.store.path(part))
         schema = StructType([*bucketed.schema, StructField("part", StringType())]).jsonValue()
         return replace(record, version=self.snapshot.version, parts=record.parts | {part: figures}, entry_schema=schema)
 
@@ -134,7 +198,7 @@ class Index(ABC):
         """The entries with their bucket, shuffled to the tasks that will write them."""
         bucketed = entries.selectExpr("*", f"{bucket_of(self.key, record.buckets)} AS {BUCKET}")
         # Spare partitions keep buckets from colliding; Spark merges the small ones and splits the large ones.
-        return bucketed.hint("rebalance", min(16 * record.buckets, MAX_BUCKETS), BUCKET)
+        return bucketed.hint("rebalance", record.buckets + min(15 * record.buckets, SPARE_PARTITIONS), BUCKET)
 
     def _save(self, bucketed: DataFrame, folder: str) -> dict[str, Any]:
         """Write one part, and return the figures to record about it."""

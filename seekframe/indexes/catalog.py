@@ -19,7 +19,7 @@ from seekframe.indexes.base import Index
 from seekframe.indexes.scalar import BitmapIndex, BTreeIndex, LabelListIndex, ScalarIndex
 from seekframe.indexes.text import TextIndex
 from seekframe.indexes.vector import FlatVectorIndex, VectorIndex
-from seekframe.operators.quantizer import DEFAULT_PARTITIONS, Quantizer, default_sub_vectors
+from seekframe.operators.quantizer import PartitionCount, Quantizer, default_sub_vectors
 from seekframe.session import concurrently
 from seekframe.sources.schema import vector_dimensions
 from seekframe.sources.snapshot import IndexRecord, Snapshot
@@ -57,18 +57,19 @@ class IndexSpec:
         cls,
         column: str,
         metric: str | None = None,
-        partitions: int = DEFAULT_PARTITIONS,
+        partitions: PartitionCount = None,
         sub_vectors: int | None = None,
         compressed: bool = True,
-        train_on: float = 1.0,
+        include: Sequence[str] = (),
     ) -> IndexSpec:
         """An IVF-PQ index, or with ``compressed=False`` one that keeps whole vectors in its partitions.
 
         ``sub_vectors`` must divide the vector length; by default each has up to 16 elements.
-        ``train_on`` is the share of the rows that the model learns from; all rows are indexed.
+        See ``train_quantizer`` for ``partitions``. The ``include`` columns are stored with the entries, so that
+        searches can filter on them without a join with the table.
         """
         kind = VectorIndex.kind if compressed else FlatVectorIndex.kind
-        model = {"partitions": partitions, "sub_vectors": sub_vectors, "train_on": train_on}
+        model = {"partitions": partitions, "sub_vectors": sub_vectors, "include": list(include)}
         return cls(kind, [column], {"metric": resolve_metric(metric), **model})
 
     @classmethod
@@ -133,9 +134,8 @@ class IndexCatalog:
         base = self._store.snapshot()
         work = [partial(self._open(base, record).refresh, consolidate) for record in base.indexes.values()]
         changed = {r.name: r for r in concurrently(self._store.spark, *work) if r != base.indexes[r.name]}
-        retired = base.retired if any(segment.spared for segment in base.segments) else []
-        if changed or retired != base.retired:
-            self._store.commit(base, "refresh_indexes", indexes=base.indexes | changed, retired=retired)
+        if changed or base.retired:
+            self._store.commit(base, "refresh_indexes", indexes=base.indexes | changed, retired=[])
         return sorted(changed)
 
     def describe(self) -> DataFrame:
@@ -194,4 +194,5 @@ def _as_record(spec: IndexSpec, snapshot: Snapshot) -> IndexRecord:
         elif options["sub_vectors"] is None:
             options["sub_vectors"] = default_sub_vectors(dimension)
         options["dimension"] = dimension
+        require_columns(options["include"], snapshot.schema.names)
     return IndexRecord(spec.name, spec.kind, list(spec.columns), options)

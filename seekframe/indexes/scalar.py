@@ -5,20 +5,22 @@ from __future__ import annotations
 from collections.abc import Sequence
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, DataType
 
-from seekframe.columns import ROW_ID, quoted
+from seekframe.columns import ROW_ID, is_among, quoted
 from seekframe.errors import SchemaError
-from seekframe.indexes.base import BUCKET, MAX_BUCKETS, Index
-from seekframe.operators.lookup import MAX_PUSHED_VALUES, WantedValues
+from seekframe.functions.predicates import Conjunct
+from seekframe.indexes.base import BUCKET, Index
+from seekframe.operators.lookup import WantedValues
 from seekframe.sources.snapshot import IndexRecord
 
 VALUE = "value"
 # The bucket in which a range lookup meets the rows that are newer than the index.
 UNINDEXED = -1
 
+_WORD, _BIT = f"shiftright({ROW_ID}, 6) AS word", f"shiftleft(1L, int({ROW_ID} & 63))"
 _LOSSLESS_JSON = {
     "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
     "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
@@ -26,15 +28,23 @@ _LOSSLESS_JSON = {
 
 
 class ScalarIndex(Index):
-    """An index from the values of one column to the rows that hold them. Nulls have no entries."""
+    """An index from the values of one column to the rows that hold them."""
 
     key = VALUE
 
+    def answers(self, conjunct: Conjunct) -> bool:
+        """Whether the rows that meet a condition are those whose entries in ``as_bitmaps`` do."""
+        return conjunct.columns == {self.record.columns[0].lower()}
+
+    def as_bitmaps(self) -> DataFrame:
+        """The present entries as the indexed column, a ``word`` of 64 row ids, and the ``bits`` of its rows."""
+        return self.entries().selectExpr(f"{VALUE} AS {quoted(self.record.columns[0])}", _WORD, f"{_BIT} AS bits")
+
     def _values(self, rows: DataFrame, expected: type[DataType] = AtomicType) -> DataFrame:
         (column,) = self.record.columns
         if not isinstance(rows.schema[column].dataType, expected):
             raise SchemaError(f"a {self.kind} index does not suit {rows.schema[column].simpleString()}")
-        return rows.selectExpr(f"{quoted(column)} AS {VALUE}", ROW_ID).where(f"{VALUE} IS NOT NULL")
+        return rows.selectExpr(f"{quoted(column)} AS {VALUE}", ROW_ID)
 
 
 class BTreeIndex(ScalarIndex):
@@ -54,18 +64,6 @@ class BTreeIndex(ScalarIndex):
         """The id of each row that holds any of the values in a DataFrame of one column."""
         return self.entries(WantedValues(values)).select(ROW_ID)
 
-    def shortcut(self, predicate: str) -> str | None:
-        """A filter on row ids that an SQL ``predicate`` implies, if it is on this column alone and few rows meet it.
-
-        Rows lie in the table roughly in the order of their ids, so that filter skips most files.
-        """
-        (column,) = self.record.columns
-        if _columns_in(self.store.spark, predicate) != {column}:
-            return None
-        matches = self.entries().selectExpr(f"{VALUE} AS {quoted(column)}", f"{ROW_ID} AS _match").where(predicate)
-        listed = WantedValues(matches.select("_match").limit(MAX_PUSHED_VALUES + 1)).as_filter(ROW_ID)
-        return listed and f"{listed} OR {quoted(column)} IS NULL"
-
     def between(self, ranges: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
         """For each range its ``keys``, and the ``row_id`` and ``value`` of each row with start <= value < end.
 
@@ -76,22 +74,28 @@ class BTreeIndex(ScalarIndex):
         def overlaps(least: str, greatest: str) -> str:
             return f"(_start IS NULL OR {greatest} >= _start) AND (_end IS NULL OR {least} < _end)"
 
-        value_type = self.snapshot.schema[self.record.columns[0]].dataType.simpleString()
-        zone_type = f"array<struct<{BUCKET}: int, least: {value_type}, greatest: {value_type}>>"
-        recorded = ",".join(zone for figures in self.record.parts.values() for zone in figures["zones"])
-        zones = F.from_json(F.lit(f"[{recorded}]"), zone_type, _LOSSLESS_JSON)
         overlapped = f"filter(_zones, zone -> {overlaps('zone.least', 'zone.greatest')}).{BUCKET}"
         probes = (
             ranges.selectExpr(*keys, f"{quoted(start)} AS _start", f"{quoted(end)} AS _end")
-            .withColumn("_zones", zones)
+            .withColumn("_zones", self._zones())
             .selectExpr(*keys, "_start", "_end", f"explode(array_append({overlapped}, {UNINDEXED})) AS {BUCKET}")
         )
         entries = WantedValues(probes.select(BUCKET)).keep(self.entries().fillna({BUCKET: UNINDEXED}), BUCKET)
+        entries = entries.where(f"{VALUE} IS NOT NULL")
         return entries.join(probes, BUCKET).where(overlaps(VALUE, VALUE)).select(*keys, ROW_ID, VALUE)
 
-    def _stored_near(self, wanted: WantedValues) -> DataFrame:
-        """Files hold disjoint ranges, so their own statistics already skip them."""
-        return self.stored()
+    def _near(self, entries: DataFrame, wanted: WantedValues) -> DataFrame:
+        """Skip the buckets whose range holds no wanted value, however many are wanted."""
+        holding = f"explode(filter(_zones, zone -> {VALUE} BETWEEN zone.least AND zone.greatest).{BUCKET})"
+        needed = wanted.values.withColumn("_zones", self._zones()).selectExpr(holding).distinct().collect()
+        return entries.where(is_among(BUCKET, sorted(number for (number,) in needed)))
+
+    def _zones(self) -> Column:
+        """The list of all buckets with their ``least`` and ``greatest`` value."""
+        value_type = self.snapshot.schema[self.record.columns[0]].dataType.simpleString()
+        zone_type = f"array<struct<{BUCKET}: int, least: {value_type}, greatest: {value_type}>>"
+        recorded = ",".join(zone for figures in self.record.parts.values() for zone in figures["zones"])
+        return F.from_json(F.lit(f"[{recorded}]"), zone_type, _LOSSLESS_JSON)
 
     def _bucketed(self, entries: DataFrame, record: IndexRecord) -> DataFrame:
         ranges = entries.repartitionByRange(record.buckets, VALUE, ROW_ID)
@@ -101,16 +105,10 @@ class BTreeIndex(ScalarIndex):
         super()._save(bucketed, folder)
         written = self.store.spark.read.schema(bucketed.schema).parquet(folder)
         bounds = written.groupBy(BUCKET).agg(F.expr(f"min({VALUE}) AS least"), F.expr(f"max({VALUE}) AS greatest"))
-        zones = bounds.select(F.to_json(F.struct("*"), _LOSSLESS_JSON)).take(MAX_BUCKETS)
+        zones = bounds.select(F.to_json(F.struct("*"), _LOSSLESS_JSON)).collect()
         return {"zones": [zone for (zone,) in zones]}
 
 
-def _columns_in(spark: SparkSession, expression: str) -> set[str]:
-    """The column names that Spark's own parser finds in an SQL expression."""
-    names = spark._jsparkSession.sessionState().sqlParser().parseExpression(expression).references().toList()
-    return {names.apply(place).name() for place in range(names.size())}
-
-
 class BitmapIndex(ScalarIndex):
     """For each value, a bitmap of its rows, for columns with few distinct values.
 
@@ -137,13 +135,23 @@ class BitmapIndex(ScalarIndex):
             paired = words.join(others, [column, "word"], "left")
             both = f"if({quoted(column)} IS NULL, bits, bits & coalesce(_also, 0))"
             words = paired.withColumn("bits", F.expr(both)).drop("_also").where("bits <> 0")
-        places = words.selectExpr(*keys, "word", "bits", "explode(sequence(0, 63)) AS _bit")
-        return places.where("getbit(bits, _bit) = 1").selectExpr(*keys, f"shiftleft(word, 6) + _bit AS {ROW_ID}")
+        return as_row_ids(words, keys)
+
+    def as_bitmaps(self) -> DataFrame:
+        """See ``ScalarIndex``."""
+        return self.entries().selectExpr(f"{VALUE} AS {quoted(self.record.columns[0])}", "word", "bits")
+
+    def column_values(self) -> DataFrame:
+        """The indexed column and ``row_id`` of every row of the table, without reading any indexed row."""
+        return as_row_ids(self.as_bitmaps(), self.record.columns)
 
     def _bitmaps_for(self, filters: DataFrame) -> DataFrame:
         column = quoted(self.record.columns[0])
         return self.entries(WantedValues(filters.select(column))).selectExpr(f"{VALUE} AS {column}", "word", "bits")
 
+    def _holding(self, entries: DataFrame, row_ids: DataFrame) -> DataFrame:
+        return entries.join(_as_bitmaps(row_ids).withColumnRenamed("bits", "_gone"), "word").where("bits & _gone <> 0")
+
     def _without(self, entries: DataFrame, row_ids: DataFrame) -> DataFrame:
         gone = _as_bitmaps(row_ids).withColumnRenamed("bits", "_gone")
         cleared = entries.join(gone, "word", "left").withColumn("bits", F.expr("bits & ~coalesce(_gone, 0)"))
@@ -151,8 +159,14 @@ class BitmapIndex(ScalarIndex):
 
 
 def _as_bitmaps(rows: DataFrame, *keys: str) -> DataFrame:
-    words = rows.groupBy(*keys, F.expr(f"shiftright({ROW_ID}, 6) AS word"))
-    return words.agg(F.expr(f"bit_or(shiftleft(1L, int({ROW_ID} & 63))) AS bits"))
+    return rows.groupBy(*keys, F.expr(_WORD)).agg(F.expr(f"bit_or({_BIT}) AS bits"))
+
+
+def as_row_ids(bitmaps: DataFrame, keep: Sequence[str]) -> DataFrame:
+    """The ``keep`` columns and the ``row_id`` for each of the ``bits`` that is set in a ``word``."""
+    kept = list(map(quoted, keep))
+    places = bitmaps.selectExpr(*kept, "word", "bits", "explode(sequence(0, 63)) AS _bit")
+    return places.where("getbit(bits, _bit) = 1").selectExpr(*kept, f"shiftleft(word, 6) + _bit AS {ROW_ID}")
 
 
 class LabelListIndex(ScalarIndex):
@@ -164,6 +178,15 @@ class LabelListIndex(ScalarIndex):
         """``value`` and ``row_id``, once for each distinct non-null label of a row."""
         return self._values(rows, ArrayType).selectExpr(f"explode({distinct_labels(VALUE)}) AS {VALUE}", ROW_ID)
 
+    def answers(self, conjunct: Conjunct) -> bool:
+        """See ``ScalarIndex``. These two functions are true of a list exactly if they are of one of its labels."""
+        return super().answers(conjunct) and conjunct.function in ("array_contains", "arrays_overlap")
+
+    def as_bitmaps(self) -> DataFrame:
+        """See ``ScalarIndex``. Each label is a list of its own."""
+        (column,) = self.record.columns
+        return super().as_bitmaps().withColumn(column, F.array(quoted(column)))
+
     def holding(self, filters: DataFrame, keys: Sequence[str], labels: str) -> DataFrame:
         """For each filter its ``keys``, and the ``row_id`` of each row that holds any of its ``labels``.
 

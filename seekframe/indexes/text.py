@@ -8,6 +8,7 @@ from functools import reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from seekframe.columns import ROW_ID
 from seekframe.indexes.base import Index
@@ -40,9 +41,7 @@ class TextIndex(Index):
         """Document counts, token counts and hence mean lengths of the table as it is now."""
         if self.is_current:
             return reduce(operator.add, (Totals(p["documents"], p["tokens"]) for p in self.record.parts.values()))
-        fields = len(self.record.columns)
-        lengths = self.entries(WantedValues(length_term(self.store.spark)))
-        return Totals.from_aggregates(lengths.agg(*Totals.aggregates(fields)).first().asDict(), fields)
+        return self._totals_of(self.entries(WantedValues(length_term(self.store.spark))))
 
     def blocks_for(self, terms: DataFrame, with_positions: bool = False) -> tuple[DataFrame, Totals]:
         """The blocks of ``terms`` and the totals, equal to those of an index built just now."""
@@ -53,11 +52,24 @@ class TextIndex(Index):
             return blocks, self.totals()
         return tuple(concurrently(self.store.spark, lambda: materialize(blocks), self.totals))
 
+    def _totals_of(self, lengths: DataFrame) -> Totals:
+        fields = len(self.record.columns)
+        return Totals.from_aggregates(lengths.agg(*Totals.aggregates(fields)).first().asDict(), fields)
+
+    def _recounted(self, figures: dict[str, Any]) -> dict[str, Any]:
+        return _as_figures(self._totals_of(self.stored(WantedValues(length_term(self.store.spark)))))
+
+    def _holding(self, entries: DataFrame, row_ids: DataFrame) -> DataFrame:
+        return super()._holding(entries.withColumn(ROW_ID, F.explode(ROW_ID)), row_ids)
+
     def _without(self, entries: DataFrame, row_ids: DataFrame) -> DataFrame:
         return pack(unpack(entries, self.has_positions).join(row_ids, ROW_ID, "left_anti"))
 
     def _save(self, bucketed: DataFrame, folder: str) -> dict[str, Any]:
         fields, seen = len(self.record.columns), Observation()
         super()._save(bucketed.observe(seen, *Totals.aggregates(fields)), folder)
-        totals = Totals.from_aggregates(seen.get, fields)
-        return asdict(totals) | {"mean_lengths": totals.mean_lengths}
+        return _as_figures(Totals.from_aggregates(seen.get, fields))
+
+
+def _as_figures(totals: Totals) -> dict[str, Any]:
+    return asdict(totals) | {"mean_lengths": totals.mean_lengths}

@@ -9,7 +9,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seekframe.columns import ROW_ID, quoted
-from seekframe.functions.filters import Compare
 from seekframe.indexes.base import BUCKET, Index
 from seekframe.indexes.model_file import load_model, save_model
 from seekframe.operators.ann import DEFAULT_PROBES, PartitionedVectors, with_true_distance
@@ -44,9 +43,7 @@ class VectorIndex(Index):
         """Train a model unless one is given, store it, and encode all rows. Refreshes reuse the model."""
         options = self.record.options
         if quantizer is None:
-            rows = self.table_rows()
-            rows = rows if options["train_on"] == 1 else rows.sample(options["train_on"], seed=0)
-            quantizer = train_quantizer(rows, self.space, options["partitions"], options["sub_vectors"])
+            quantizer = train_quantizer(self.table_rows(), self.space, options["partitions"], options["sub_vectors"])
         self.quantizer = quantizer
         self.record = replace(self.record, model=self.store.new_folder(INDEX_FOLDER, "model-"))
         save_model(self.store.spark, quantizer, self.store.path(self.record.model))
@@ -57,15 +54,21 @@ class VectorIndex(Index):
         return self.build() if consolidate and not len(self.quantizer.centroids) else super().refresh(consolidate)
 
     def derive(self, rows: DataFrame) -> DataFrame:
-        """``row_id``, ``partition_id`` and ``codes``. A model that was trained on no vectors encodes none."""
-        return self._encoded(rows).select(ROW_ID, f"_entry.{PARTITION}", f"_entry.{CODES}")
+        """``row_id``, ``partition_id``, ``codes`` and included columns. A model of no vectors encodes none."""
+        return self._encoded(rows).select(ROW_ID, f"_entry.{PARTITION}", f"_entry.{CODES}", *self._included)
+
+    @property
+    def _included(self) -> list[str]:
+        return list(map(quoted, self.record.options["include"]))
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
         usable = rows.where(self.space.usable() if len(self.quantizer.centroids) else "false")
-        vectors = spread(usable.select(ROW_ID, quoted(self.space.column)), ROW_ID)
+        vectors = spread(usable.select(ROW_ID, quoted(self.space.column), *self._included), ROW_ID)
         return vectors.withColumn("_entry", self.quantizer.encode(self.space.column))
 
-    def partitioned(self, eligible: DataFrame | None = None, decimals: int | None = None) -> PartitionedVectors:
+    def partitioned(
+        self, eligible: DataFrame | None = None, decimals: int | None = None, reach: float = 1.0
+    ) -> PartitionedVectors:
         """The stored entries of live rows, optionally only of ``eligible`` ones and joined with their columns."""
 
         def entries(wanted: WantedValues | None) -> DataFrame:
@@ -75,7 +78,7 @@ class VectorIndex(Index):
             # The join scatters each partition's entries, and they are priced fastest side by side.
             return stored.join(eligible.drop(*set(stored.columns) - {ROW_ID}), ROW_ID).sortWithinPartitions(PARTITION)
 
-        return PartitionedVectors(self.quantizer, replace(self.space, decimals=decimals), entries)
+        return PartitionedVectors(self.quantizer, replace(self.space, decimals=decimals), entries, reach)
 
     def search(
         self,
@@ -84,28 +87,38 @@ class VectorIndex(Index):
         refine_factor: int | None = None,
         where: str | None = None,
         decimals: int | None = None,
+        reach: float = 1.0,
+        attributes: DataFrame | None = None,
     ) -> DataFrame:
         """About the nearest rows for each query: keys, ``row_id``, ``_distance``, ``rank`` and ``indexed``.
 
         Rows newer than the index are searched exactly, and rows deleted since are never returned.
 
         Args:
-            queries: The searches. Their filters act before the limit.
+            queries: The searches. Their filters, such as a band of distances, act before the limit.
             probes: How many partitions each query looks into.
             refine_factor: If set, this many times the limit are fetched by estimate and then
                 compete by their true distance. Otherwise codes give only an estimate.
             where: An SQL predicate that rows must meet, applied before the limit.
             decimals: If set, distances are rounded to this many decimals before they are ranked.
+            reach: Above 1, each query also probes all partitions within this multiple of its nearest one's distance.
+            attributes: ``row_id`` and the columns that the queries filter on, of the rows that meet ``where``, if
+                they can be had more cheaply than from the table.
         """
         space, predicate = replace(self.space, decimals=decimals), where or "true"
         rows = self.table_rows().where(predicate)
         if queries.limit is None or not len(self.quantizer.centroids):
             return nearest_neighbours(rows, queries, space).withColumn(INDEXED, F.lit(False))
 
-        vectors = self.partitioned(rows if where or queries.is_filtered else None, decimals)
+        stored = {field["name"] for field in self.record.entry_schema["fields"]}
+        needs_rows = where or not stored.issuperset(queries.row_columns)
+        vectors = self.partitioned((attributes or rows) if needs_rows else None, decimals, reach)
+        if space.column in queries.row_columns and self.quantizer.sub_vectors:
+            # An estimate could lie outside the band that the true distance was held to.
+            refine_factor = refine_factor or 1
         hits = vectors.search(_for_candidates(queries, refine_factor or 1), probes).withColumn(INDEXED, F.lit(True))
-        if refine_factor:
-            hits = with_true_distance(hits, rows, queries, space)
+        if refine_factor and self.quantizer.sub_vectors:
+            hits = with_true_distance(hits, self.table_rows, queries, space)
         newer = self.store.rows_written_after(self.snapshot, self.record.version)
         if newer is not None:
             exact = nearest_neighbours(newer.where(predicate), queries, space)
@@ -123,16 +136,12 @@ class FlatVectorIndex(VectorIndex):
     kind = "IvfFlat"
 
     def derive(self, rows: DataFrame) -> DataFrame:
-        """``row_id``, ``partition_id`` and the vector."""
-        return self._encoded(rows).select(ROW_ID, f"_entry.{PARTITION}", quoted(self.space.column))
+        """``row_id``, ``partition_id``, the vector and included columns."""
+        return self._encoded(rows).select(ROW_ID, f"_entry.{PARTITION}", quoted(self.space.column), *self._included)
 
 
 def _for_candidates(queries: QueryBatch, factor: int) -> QueryBatch:
-    """The queries with limits ``factor`` times as high. Partitions take the place of their ``within`` group."""
-    if queries.within:
-        same_group = Compare(queries.within, "=", queries.within)
-        queries = queries.where(f"{quoted(queries.within)} IS NOT NULL")
-        queries = replace(queries, within=None, conditions=[*queries.conditions, same_group])
+    """The queries with limits ``factor`` times as high."""
     if isinstance(queries.limit, int):
         return replace(queries, limit=queries.limit * factor)
     frame = queries.frame.withColumn("_candidates", queries.limits() * factor)

@@ -5,6 +5,9 @@ Their results depend on a learned model, so the tests bound their error against
 
 from __future__ import annotations
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seekframe.indexes.catalog import IndexSpec
@@ -12,14 +15,18 @@ from seekframe.indexes.model_file import read_model, save_model
 from seekframe.indexes.vector import VectorIndex
 from seekframe.jobs.datasets import BODY_VECTORS, IS_EXPIRED, SAME_STATUS, SAME_TENANT, SEARCH_SUB_VECTORS
 from seekframe.jobs.workspace import Workspace, once
-from seekframe.operators.ann import DEFAULT_PROBES, once_per_vector, related_rows
-from seekframe.operators.quantizer import DEFAULT_PARTITIONS, MAX_PARTITIONS, train_quantizer
-from seekframe.operators.queries import QueryBatch
+from seekframe.jobs.writes import merging
+from seekframe.operators.ann import DEFAULT_PROBES, WIDE_REACH, related_rows
+from seekframe.operators.knn import WithinDistance
+from seekframe.operators.lookup import with_columns
+from seekframe.operators.quantizer import PartitionCount, train_quantizer
 from seekframe.plans.tuning import recall_sweep
+from seekframe.session import materialize
 
 HIT_COLUMNS = ["request_id", "rank", "row_id", "_distance"]
-MIN_LOG_PROBES = 10
+LOG_PROBES = 10
 SEARCH_INDEX = IndexSpec.vector("vector", sub_vectors=SEARCH_SUB_VECTORS)
+WHOLE_VECTORS = IndexSpec.vector("vector", partitions="sqrt", compressed=False)
 
 
 def _train(work: Workspace, sub_vectors: int | None) -> DataFrame:
@@ -56,7 +63,7 @@ def ivfpq_index_build(
     data_dir: str,
     database_dir: str | None = None,
     metric: str = "l2",
-    partitions: int = DEFAULT_PARTITIONS,
+    partitions: PartitionCount = None,
     sub_vectors: int = 8,
 ) -> DataFrame:
     """Build a compressed, partitioned index on all vectors, in place of any earlier one."""
@@ -68,12 +75,13 @@ def ivfpq_index_build(
 def ivfpq_index_refresh(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Add the latest load to a vector index with its stored model, and show the entries before and after."""
     work = Workspace(spark, data_dir, database_dir)
-    table = work.indexed_before_latest_load(["row_id", "vector"], IndexSpec.vector("vector"))
+    table = work.indexed_before_latest_load(["row_id", "load_no", "vector"], IndexSpec.vector("vector"))
     before = decoded_entries(table.indexes["vector_idx"])
-    before = before.selectExpr("row_id", "partition_id AS partition_before", "codes AS codes_before")
+    before = before.selectExpr("row_id", "false AS added", "partition_id AS partition_before", "codes AS codes_before")
     table.indexes.refresh()
-    both = before.join(decoded_entries(table.indexes["vector_idx"]), "row_id", "right")
-    return both.selectExpr("row_id", "partition_before IS NULL AS added", "* EXCEPT (row_id)")
+    loads = table.read().selectExpr("row_id", f"load_no = {work.latest_load} AS added")
+    after = loads.join(decoded_entries(table.indexes["vector_idx"]), "row_id")
+    return before.join(after, ["row_id", "added"], "right")
 
 
 def _index(work: Workspace, spec: IndexSpec) -> VectorIndex:
@@ -125,17 +133,63 @@ def ann_query_log(spark: SparkSession, data_dir: str, database_dir: str | None =
 
     The index keeps whole vectors, which spares so many queries a join with the table to refine.
     """
-    work = Workspace(spark, data_dir, database_dir)
-    index = _index(work, IndexSpec.vector("vector", partitions=MAX_PARTITIONS, compressed=False))
+    return _answer_log(Workspace(spark, data_dir, database_dir), WHOLE_VECTORS)
+
+
+def ann_query_log_by_tenant(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+    """Store about the ten nearest passages of its own tenant for every logged query; small tenants get all they have.
+
+    The index stores the tenant with each vector, so the table is not read.
+    """
+    spec = IndexSpec.vector("vector", partitions="sqrt", compressed=False, include=["tenant"])
+    return _answer_log(Workspace(spark, data_dir, database_dir), spec, within="tenant")
 
-    def search(distinct: QueryBatch) -> DataFrame:
-        # One popular query can weigh more than all pilots, so never probe as few as they might suggest.
-        return index.search(distinct, max(MIN_LOG_PROBES, index.partitioned().probes_for(distinct)))
 
-    hits = once_per_vector(work.logged_queries(), BODY_VECTORS, search)
+def _answer_log(work: Workspace, spec: IndexSpec, within: str | None = None) -> DataFrame:
+    search = partial(_index(work, spec).search, probes=LOG_PROBES, reach=WIDE_REACH)
+    hits = work.answer_log(["query_vector"], search, within=within)
     return work.save("hits", hits.select("query_id", "rank", "row_id", "_distance"))
 
 
+def ann_distance_range(
+    spark: SparkSession,
+    data_dir: str,
+    database_dir: str | None = None,
+    probes: int = DEFAULT_PROBES,
+    refine_factor: int | None = None,
+    spec: IndexSpec = WHOLE_VECTORS,
+) -> DataFrame:
+    """About the ten nearest passages within each saved search's band of distances, from the vector index.
+
+    With whole vectors in the index the table is not read. A compressed ``spec`` wants a ``refine_factor``.
+    """
+    work = Workspace(spark, data_dir, database_dir)
+    requests = work.requests(conditions=[WithinDistance(BODY_VECTORS)])
+    return _index(work, spec).search(requests, probes, refine_factor, reach=WIDE_REACH).select(*HIT_COLUMNS)
+
+
+def upsert_optimize_search(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+    """Upsert and expire rows of an indexed table, and search it through its indexes before and after optimising."""
+    work = Workspace(spark, data_dir, database_dir)
+    table = work.stored_passages()
+    table.indexes.ensure(SEARCH_INDEX, IndexSpec.scalar("tenant", "Bitmap"))
+    work.deliver("passage_changes", merging(work, table))
+    work.report("delete", table.delete(IS_EXPIRED))
+
+    def search(phase: str) -> DataFrame:
+        index, tenants = table.indexes["vector_idx"], table.indexes["tenant_idx"].column_values()
+        requests = work.requests(conditions=[SAME_TENANT])
+        hits = index.search(requests, refine_factor=10, reach=WIDE_REACH, attributes=tenants)
+        described = with_columns(hits, index.table_rows, ["id", "load_no"])
+        old_row_id = "if(load_no IS NULL, NULL, row_id) AS old_row_id"
+        return described.selectExpr(f"'{phase}' AS phase", "request_id", "rank", old_row_id, "id", "_distance")
+
+    # Written out now, because optimising removes the files that it reads.
+    before = materialize(search("before"))
+    work.report("optimize", table.optimize(older_than=timedelta(0)))
+    return before.union(search("after"))
+
+
 def ann_related_passages(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Store about the ten nearest other passages for every passage."""
     work = Workspace(spark, data_dir, database_dir)

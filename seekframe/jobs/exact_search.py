@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from dataclasses import replace
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -115,7 +116,7 @@ def knn_typed_vectors(spark: SparkSession, data_dir: str, database_dir: str | No
 def knn_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each logged query's ten nearest passages of its own tenant."""
     work = Workspace(spark, data_dir)
-    return _nearest(work, work.logged_queries(within="tenant"))
+    return work.answer_log(["query_vector"], partial(_nearest, work), within="tenant")
 
 
 def knn_label_filtered(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:

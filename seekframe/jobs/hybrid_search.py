@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import replace
-from functools import reduce
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,7 +18,7 @@ from seekframe.operators.lookup import with_columns
 from seekframe.operators.postings import ScannedText
 from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import with_batches
-from seekframe.operators.rerank import RankedLists, ReciprocalRankFusion, Reranker, WeightedBlend
+from seekframe.operators.rerank import FieldMatch, RankedLists, ReciprocalRankFusion, Reranker, WeightedBlend
 from seekframe.plans.requests import answer_requests, check_requests, split_requests
 from seekframe.plans.search import QUERY_INDEX
 from seekframe.session import concurrently
@@ -31,6 +31,10 @@ def _search(work: Workspace, queries: QueryBatch, reranker: Reranker | None = No
     return hybrid.hybrid_search(passages, queries, BODY_VECTORS, ScannedText(passages, ["body"]), reranker)
 
 
+def _search_with_titles(work: Workspace, queries: QueryBatch, reranker: Reranker | None = None) -> DataFrame:
+    return with_columns(_search(work, queries, reranker), work.read("passages"), ["title"])
+
+
 def hybrid_search(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Fuse each saved search's vector and text lists by reciprocal rank; incomplete searches are set aside."""
     work = Workspace(spark, data_dir, database_dir)
@@ -54,6 +58,13 @@ def hybrid_search_blended(spark: SparkSession, data_dir: str) -> DataFrame:
     return _search(work, work.requests(), WeightedBlend()).select(*HIT_COLUMNS)
 
 
+def hybrid_rerank_by_title(spark: SparkSession, data_dir: str, reranker: Reranker = FieldMatch("title")) -> DataFrame:
+    """Hybrid search with a reranker that sees the query and the rows, by default one that favours matching titles."""
+    work = Workspace(spark, data_dir)
+    hits = _search_with_titles(work, work.requests(), reranker)
+    return hits.select("request_id", "rank", "row_id", "title", "_relevance_score")
+
+
 def hybrid_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hybrid search in which tenant, status and the band of distances bind both lists."""
     work = Workspace(spark, data_dir)
@@ -64,7 +75,7 @@ def hybrid_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
 def hybrid_query_log(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Store the hybrid hits, with titles, of every logged query within its tenant."""
     work = Workspace(spark, data_dir, database_dir)
-    hits = with_columns(_search(work, work.logged_queries(within="tenant")), work.read("passages"), ["title"])
+    hits = work.answer_log(["query_text", "query_vector"], partial(_search_with_titles, work), within="tenant")
     return work.save("hits", hits.select("query_id", "rank", "row_id", "title", "_relevance_score"))
 
 
@@ -102,10 +113,11 @@ def validate_search_requests(spark: SparkSession, data_dir: str) -> DataFrame:
 def serve_search_requests(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Answer all saved searches by their own type, metric and limit; invalid ones are set aside."""
     work = Workspace(spark, data_dir, database_dir)
-    passages, dimension = work.read("passages"), BODY_VECTORS.dimension
+    passages, dimension = work.stored_passages(), BODY_VECTORS.dimension
+    (bodies,) = passages.indexes.ensure(IndexSpec.text("body", with_positions=False))
     accepted, refused = split_requests(work.read("search_requests"), dimension)
     work.save("refused_requests", refused)
-    answers = answer_requests(passages, accepted, ["request_id"], "vector", dimension, ScannedText(passages, ["body"]))
+    answers = answer_requests(passages.read(), accepted, ["request_id"], "vector", dimension, bodies)
     return work.save("answers", answers)
 
 

@@ -4,6 +4,7 @@ from seekframe.jobs.sql_parts import (
     LOGGED_QUERIES,
     OWN_LIMIT,
     SAME_TENANT_AND_STATUS,
+    SIMPLE_TOKENS,
     best_texts,
     blended,
     cosine,
@@ -34,6 +35,18 @@ _BOTH_LISTS = f"""(
 
 HYBRID_SEARCH_BLENDED = blended(_BOTH_LISTS, "request_id")
 
+_QUERY_TOKENS = f"list_distinct({SIMPLE_TOKENS.format('query_text')})"
+_IN_TITLE = f"list_intersect({_QUERY_TOKENS}, {SIMPLE_TOKENS.format('title')})"
+_SHARE_IN_TITLE = f"coalesce(len({_IN_TITLE}) / nullif(len({_QUERY_TOKENS}), 0), 0)"
+
+HYBRID_RERANK_BY_TITLE = f"""
+    SELECT request_id, row_number() OVER (PARTITION BY request_id ORDER BY _relevance_score DESC, row_id)::INT AS rank,
+           row_id, title, _relevance_score
+    FROM (SELECT request_id, row_id, title, round({_SHARE_IN_TITLE} + f._relevance_score, 9) AS _relevance_score
+          FROM {fused(nearest(), best_texts(), "20", COMPLETE_REQUESTS)} f
+          JOIN passages USING (row_id) JOIN search_requests USING (request_id))
+    QUALIFY rank <= 10"""
+
 _DISTANCE_IF_ANY = f"if({usable('p.vector')}, {l2()}, NULL)"
 _IS_ELIGIBLE = f"{SAME_TENANT_AND_STATUS} AND {in_band(_DISTANCE_IF_ANY)}"
 

@@ -8,9 +8,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seekframe.jobs.datasets import ATTRIBUTE_FIELDS, BOOLEAN, LONG, PASSAGES, SHOWN_COLUMNS, UPLOAD_FIELDS, fields
 from seekframe.jobs.workspace import Workspace, once
-from seekframe.operators.ranking import first_per_key
+from seekframe.operators.changes import absent_from
 from seekframe.plans.ingest import ingest_lines, ingest_whole_uploads
+from seekframe.sources.deliveries import Delivery
 from seekframe.sources.snapshot import Batch
+from seekframe.streaming.sinks import unseen
 from seekframe.table import Table
 
 
@@ -22,15 +24,25 @@ def uploads_table(work: Workspace) -> Table:
 def ingest_uploads_strict(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Load each upload whole or not at all, and report its faults. The stored report also gives the reason."""
     work = Workspace(spark, data_dir, database_dir)
-    lines = work.read("upload_lines")
-    report = ingest_whole_uploads(lines, UPLOAD_FIELDS, uploads_table(work), "upload_id", "line_id", once("load"))
+    table = uploads_table(work)
+    with work.delivery("upload_lines") as delivery:
+        report = ingest_whole_uploads(delivery.rows, UPLOAD_FIELDS, table, "upload_id", "line_id", delivery.batch)
     return work.save("upload_report", report).drop("reason")
 
 
+def _new_lines(delivery: Delivery, table: Table, quarantine: Table) -> DataFrame:
+    """The lines of a delivery that no earlier one has put in either table."""
+    if delivery.is_first:
+        return delivery.rows
+    known = table.read().select("line_id").union(quarantine.read().select("line_id"))
+    return absent_from(delivery.fresh, known, ["line_id"])
+
+
 def _ingest_uploads(work: Workspace, on_bad_vectors: Literal["drop", "fill"], fill_value: float = 0.0) -> DataFrame:
     table, quarantine = uploads_table(work), work.quarantine("upload_lines")
-    lines = work.read("upload_lines")
-    counts = ingest_lines(lines, UPLOAD_FIELDS, table, quarantine, on_bad_vectors, fill_value, once("load"))
+    with work.delivery("upload_lines") as delivery:
+        lines = _new_lines(delivery, table, quarantine)
+        counts = ingest_lines(lines, UPLOAD_FIELDS, table, quarantine, on_bad_vectors, fill_value, delivery.batch)
     work.report("ingest", counts)
     return table.read()
 
@@ -52,19 +64,23 @@ def ingest_typed_rows(spark: SparkSession, data_dir: str, database_dir: str | No
     """Load row dictionaries of unsigned integers, numbers, booleans, dates and times without loss or coercion."""
     work = Workspace(spark, data_dir, database_dir)
     table = work.table("attributes", [*fields(line_id=LONG), *ATTRIBUTE_FIELDS])
-    lines, quarantine = work.read("attribute_lines"), work.quarantine("attribute_lines")
-    work.report("ingest", ingest_lines(lines, ATTRIBUTE_FIELDS, table, quarantine, batch=once("load")))
+    quarantine = work.quarantine("attribute_lines")
+    with work.delivery("attribute_lines") as delivery:
+        lines = _new_lines(delivery, table, quarantine)
+        work.report("ingest", ingest_lines(lines, ATTRIBUTE_FIELDS, table, quarantine, batch=delivery.batch))
     return table.search().to_df()
 
 
 def append_changes(work: Workspace, table: Table) -> None:
-    """Append each accepted change once to a table with ``change_id``, in one commit per batch of the feed."""
+    """Append each accepted change once to a table with ``change_id``, in one commit per batch of the feed.
+
+    Changes that arrive after their batch was appended get a commit of their own.
+    """
 
     def append(changes: DataFrame, batch: Batch) -> None:
-        each_once = first_per_key(changes.drop("arrived_at"), ["change_id"], ["change_id"])
-        table.add_in_batches(each_once, "batch_no", batch.writer)
+        table.add_in_batches(unseen(changes.drop("arrived_at"), table, ["change_id"]), "batch_no", batch.as_writer)
 
-    work.deliver("passage_changes", append)
+    work.deliver("passage_changes", append, per="change_id")
 
 
 def append_batches(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
@@ -85,5 +101,5 @@ def overwrite_table(spark: SparkSession, data_dir: str, database_dir: str | None
     def overwrite(lines: DataFrame, batch: Batch) -> None:
         work.report("overwrite", table.add(lines, mode="overwrite", batch=batch))
 
-    work.deliver("tenant_export", overwrite)
+    work.deliver("tenant_export", overwrite, per=None)
     return table.read().select("export_line", *SHOWN_COLUMNS)

@@ -2,14 +2,20 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from datetime import datetime
+from functools import reduce
+from itertools import batched
 
+from pyspark.sql import DataFrame, Row, SparkSession
+
+from seekframe.columns import literal
 from seekframe.errors import AlreadyExistsError
 from seekframe.indexes.catalog import IndexSpec
-from seekframe.jobs.datasets import IS_EXPIRED, PASSAGES
+from seekframe.jobs.datasets import IS_EXPIRED, PASSAGES, TEXT, TIME
 from seekframe.jobs.workspace import Workspace, once
 from seekframe.jobs.writes import merging
 from seekframe.operators.lookup import with_columns
+from seekframe.plans.indexed_filters import FILTER_NO
 
 ONE_OF_EACH_KIND = [
     IndexSpec.scalar("id", "BTree"),
@@ -18,14 +24,24 @@ ONE_OF_EACH_KIND = [
     IndexSpec.text("body"),
     IndexSpec.vector("vector"),
 ]
+BITMAPS = [IndexSpec.scalar("status", "Bitmap"), IndexSpec.scalar("tenant", "Bitmap")]
+FILTERS_PER_PASS = 256
+# How a saved search's filter reads as SQL, by the column that holds its constant.
+CONDITIONS = {
+    "tenant": "tenant = {}",
+    "status": "status = {}",
+    "updated_from": "updated_at >= {}",
+    "updated_to": "updated_at < {}",
+    "label_list": "arrays_overlap(label_list, {})",
+}
 
 
 def btree_id_lookup(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Fetch the passages that the edit log names, through an ordered index on id."""
     work = Workspace(spark, data_dir, database_dir)
-    table = work.stored_passages()
-    (index,) = table.indexes.ensure(IndexSpec.scalar("id"))
-    return with_columns(index.row_ids(work.read("passage_edits").select("id")), table.read(), ["id", "tenant", "title"])
+    (index,) = work.stored_passages().indexes.ensure(IndexSpec.scalar("id"))
+    row_ids = index.row_ids(work.read("passage_edits").select("id"))
+    return with_columns(row_ids, index.table_rows, ["id", "tenant", "title"])
 
 
 def btree_range_lookup(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
@@ -39,11 +55,53 @@ def btree_range_lookup(spark: SparkSession, data_dir: str, database_dir: str | N
 def bitmap_lookup(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """The passages with each saved search's status and, if it names one, tenant, by intersecting bitmaps."""
     work = Workspace(spark, data_dir, database_dir)
-    specs = IndexSpec.scalar("status", "Bitmap"), IndexSpec.scalar("tenant", "Bitmap")
-    by_status, by_tenant = work.stored_passages().indexes.ensure(*specs)
+    by_status, by_tenant = work.stored_passages().indexes.ensure(*BITMAPS)
     return by_status.matching(work.read("search_requests"), ["request_id"], also=[by_tenant])
 
 
+def bitmap_lookup_unindexed_rows(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+    """Bitmap lookups that stay right, without a refresh, after an append, two updates and a delete."""
+    work = Workspace(spark, data_dir, database_dir)
+    table = work.indexed_before_latest_load(["row_id", "tenant", "status", "view_count", "updated_at"], *BITMAPS)
+    table.update({"status": "retired"}, "status = 'published' AND view_count < 10", once("retire"))
+    table.update({"tenant": "velmoqa"}, "tenant IS NULL", once("assign"))
+    table.delete("status IN ('draft', 'retired') AND updated_at < TIMESTAMP_NTZ '2025-03-01 00:00:00'", once("delete"))
+
+    by_status, by_tenant = table.indexes["status_idx"], table.indexes["tenant_idx"]
+    matches = by_status.matching(work.read("search_requests"), ["request_id"], also=[by_tenant])
+    coverage = table.read_with_outcome(by_status.record.version).selectExpr("*", "outcome = 'kept' AS indexed")
+    return with_columns(matches, coverage, ["tenant", "indexed"]).select("request_id", "row_id", "tenant", "indexed")
+
+
+def _as_constant(value: str | datetime | list) -> str:
+    if isinstance(value, list):
+        return f"array({', '.join(_as_constant(label) for label in value if label is not None)})"
+    return literal(str(value).encode(), TIME if isinstance(value, datetime) else TEXT)
+
+
+def _as_predicate(request: Row) -> str:
+    given = (name for name in CONDITIONS if request[name] is not None)
+    return " AND ".join(CONDITIONS[name].format(_as_constant(request[name])) for name in given)
+
+
+def scan_indexed_filters(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+    """The passages that pass each saved search's filter, which is plain SQL that the scalar indexes answer.
+
+    The number of rows for each filter, from the indexes alone, is stored beside the result.
+    """
+    work = Workspace(spark, data_dir, database_dir)
+    table = work.stored_passages()
+    table.indexes.ensure(*BITMAPS, IndexSpec.scalar("updated_at"), IndexSpec.scalar("label_list", "LabelList"))
+    requests = work.read("search_requests").select("request_id", *CONDITIONS).dropna("all", subset=list(CONDITIONS))
+    found = [table.read().selectExpr("0L AS request_id", "row_id", "id", "title").limit(0)]
+    for some in batched(requests.toLocalIterator(), FILTERS_PER_PASS):
+        filters = table.filters(list(map(_as_predicate, some)))
+        request_id = f"array({', '.join(f'{request.request_id}L' for request in some)})[{FILTER_NO}] AS request_id"
+        work.save("row_counts", filters.counts().selectExpr(request_id, "row_count"))
+        found.append(filters.rows().selectExpr(request_id, "row_id", "id", "title"))
+    return reduce(DataFrame.union, found)
+
+
 def label_lookup(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """The passages that hold any of each saved search's labels, and whether they hold all."""
     work = Workspace(spark, data_dir, database_dir)

@@ -1,6 +1,6 @@
 """The results of the scalar index jobs in DuckDB SQL."""
 
-from seekframe.jobs.sql_parts import IN_PERIOD, SAME_TENANT_AND_STATUS, merged, winners
+from seekframe.jobs.sql_parts import IN_PERIOD, PASSES_FILTERS, SAME_TENANT_AND_STATUS, merged, winners
 
 BTREE_ID_LOOKUP = "SELECT row_id, id, tenant, title FROM passages SEMI JOIN passage_edits USING (id)"
 
@@ -12,6 +12,23 @@ BITMAP_LOOKUP = f"""
     SELECT request_id, row_id
     FROM search_requests q JOIN passages p ON p.status = q.status AND {SAME_TENANT_AND_STATUS}"""
 
+BITMAP_LOOKUP_UNINDEXED_ROWS = f"""
+    WITH marked AS (SELECT *, coalesce(status = 'published' AND view_count < 10, false) AS retires FROM passages),
+    changed AS (
+        SELECT row_id, coalesce(m.tenant, 'velmoqa') AS tenant, if(retires, 'retired', m.status) AS status, updated_at,
+               NOT retires AND m.tenant IS NOT NULL AND load_no < (SELECT max(load_no) FROM passages) AS indexed
+        FROM marked m)
+    SELECT request_id, row_id, p.tenant, indexed
+    FROM search_requests q JOIN changed p ON p.status = q.status AND {SAME_TENANT_AND_STATUS}
+    WHERE NOT coalesce(p.status IN ('draft', 'retired') AND updated_at < '2025-03-01', false)"""
+
+SCAN_INDEXED_FILTERS = f"""
+    SELECT request_id, row_id, id, title
+    FROM search_requests q JOIN passages p
+      ON {PASSES_FILTERS} AND (q.label_list IS NULL OR list_has_any(q.label_list, p.label_list))
+    WHERE q.tenant IS NOT NULL OR q.status IS NOT NULL OR q.label_list IS NOT NULL
+       OR updated_from IS NOT NULL OR updated_to IS NOT NULL"""
+
 LABEL_LOOKUP = """
     SELECT request_id, row_id, len(list_intersect(list_distinct(q.label_list), p.label_list))::INT AS matched_labels,
            matched_labels = len(list_distinct(q.label_list)) AS has_all

@@ -72,7 +72,10 @@ def optimize_table(spark: SparkSession, data_dir: str, database_dir: str | None
 
 
 def prune_old_versions(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
-    """Append and compact the change feed, then show what expiry frees with the usual retention and with none."""
+    """Append and compact the change feed, then show what expiry frees with the usual retention and with none.
+
+    What an earlier process wrote is expired but left on storage. The result counts it, and the report lists its paths.
+    """
     work = Workspace(spark, data_dir, database_dir)
     table = work.table("changes", [*fields(change_id=LONG), *CONTENT])
     append_changes(work, table)
@@ -86,6 +89,8 @@ def prune_old_versions(spark: SparkSession, data_dir: str, database_dir: str | N
             f"{delete_unverified} AS delete_unverified",
             f"{pruned.versions_removed}L AS versions_removed",
             f"{pruned.bytes_removed}L AS bytes_removed",
+            f"{sum(work.database.files.usage(path).files for path in pruned.left_behind)}L AS files_left_behind",
+            f"{sum(pruned.left_behind.values())}L AS bytes_left_behind",
             f"{footprint.kept_versions}L AS kept_versions",
             f"{footprint.stored_bytes}L AS stored_bytes",
             "count(*) AS row_count",

@@ -32,6 +32,7 @@ from seekframe.operators.edit_log import requested_for_deletion
 from seekframe.operators.postings import term_statistics
 from seekframe.operators.quantizer import train_quantizer
 from seekframe.operators.queries import QueryBatch
+from seekframe.operators.repeated import once_per_search
 from seekframe.plans.ingest import ingest_lines
 from seekframe.sources.snapshot import Batch
 from seekframe.streaming import sinks
@@ -120,7 +121,8 @@ def stream_search_queries(spark: SparkSession, data_dir: str, database_dir: str
     answers = work.table("answers", fields(query_id=LONG, rank=INT, hit_row_id=LONG, _score=DOUBLE))
 
     def search(queries: DataFrame) -> DataFrame:
-        return text_search(index, QueryBatch(queries, ["query_id"], within="tenant"), passages.read())
+        searches = QueryBatch(queries, ["query_id"], within="tenant")
+        return once_per_search(searches, ["query_text"], lambda distinct: text_search(index, distinct, passages.read()))
 
     work.stream("query_log", sinks.answer_into(answers, ["query_id"], search), answers)
     return sinks.read_hits(answers)

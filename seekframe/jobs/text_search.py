@@ -17,6 +17,7 @@ from seekframe.operators.edit_log import requested_for_deletion
 from seekframe.operators.lookup import with_columns
 from seekframe.operators.postings import ScannedText, term_statistics, unpack, vocabularies
 from seekframe.operators.queries import QueryBatch
+from seekframe.operators.skew import salted_join
 
 HIT_COLUMNS = ["request_id", "rank", "row_id", "_score"]
 
@@ -31,7 +32,8 @@ def fts_index_build(
 ) -> DataFrame:
     """Index the bodies with positions, and show the stored postings with each term's document count."""
     index = Workspace(spark, data_dir, database_dir).stored_passages().create_index(IndexSpec.text("body"), replace)
-    blocks = index.stored().drop("df").join(term_statistics(index.stored()).select("term", "df"), "term")
+    counts = term_statistics(index.stored()).select("term", "df")
+    blocks = salted_join(index.stored().drop("df"), counts, ["term"], ["row_id"])
     postings = unpack(blocks, with_positions=True, keep=["df"])
     return postings.select("term", "row_id", "tf", "positions", "doc_length", "df")
 
@@ -81,6 +83,14 @@ def fts_phrase_search(spark: SparkSession, data_dir: str, database_dir: str | No
     return phrase_search(index, work.requests()).select(*HIT_COLUMNS, "occurrences")
 
 
+def fts_phrase_filtered(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+    """Phrase search under each saved search's own filters and limit, all from one stored index."""
+    work = Workspace(spark, data_dir, database_dir)
+    (index,) = work.stored_passages().indexes.ensure(IndexSpec.text("body"))
+    requests = work.requests(limit="top_k", conditions=REQUEST_FILTERS)
+    return phrase_search(index, requests, index.table_rows()).select(*HIT_COLUMNS, "occurrences")
+
+
 def fts_search_filtered(spark: SparkSession, data_dir: str) -> DataFrame:
     """BM25 search under each saved search's own filters and limit, with the hits' ids and titles."""
     work = Workspace(spark, data_dir)
@@ -122,5 +132,5 @@ def search_after_delete(spark: SparkSession, data_dir: str, database_dir: str |
     table.add(work.read("passages"), on_bad_vectors="keep", batch=once("load"))
     table.indexes.ensure(IndexSpec.text("body", with_positions=False))
     work.report("delete", table.change(lambda rows: deletions(requested_for_deletion(rows, edits)), "delete"))
-    table.indexes.refresh()
+    table.indexes.refresh(consolidate=True)
     return text_search(table.indexes["body_idx"], work.requests()).select(*HIT_COLUMNS)

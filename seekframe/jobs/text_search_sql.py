@@ -41,10 +41,17 @@ _PHRASES = f"(SELECT *, {SIMPLE_TOKENS.format('query_text')} AS phrase FROM sear
 _OCCURRENCES = "len(list_filter(range(len(words)), lambda start: words[start + 1 : start + len(phrase)] = phrase))"
 _HOLDS_PHRASE = f"if(list_has_all(words, phrase), {_OCCURRENCES}, 0) > 0"
 
-FTS_PHRASE_SEARCH = f"""
-    SELECT request_id, rank, row_id, _score, {_OCCURRENCES}::INT AS occurrences
-    FROM {best_texts(_HOLDS_PHRASE, queries=_PHRASES, rows=_TOKENIZED_PASSAGES)}
-    JOIN {_PHRASES} USING (request_id) JOIN {_TOKENIZED_PASSAGES} USING (row_id)"""
+
+def _best_phrases(where: str = "true", limit: str = "10") -> str:
+    return f"""
+        SELECT request_id, rank, row_id, _score, {_OCCURRENCES}::INT AS occurrences
+        FROM {best_texts(f"{where} AND {_HOLDS_PHRASE}", limit, _PHRASES, rows=_TOKENIZED_PASSAGES)}
+        JOIN {_PHRASES} USING (request_id) JOIN {_TOKENIZED_PASSAGES} USING (row_id)"""
+
+
+FTS_PHRASE_SEARCH = _best_phrases()
+
+FTS_PHRASE_FILTERED = _best_phrases(PASSES_FILTERS, OWN_LIMIT)
 
 FTS_SEARCH_FILTERED = f"""
     SELECT request_id, rank, row_id, id, title, _score

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import json
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Callable, Iterable, Sequence
+from contextlib import AbstractContextManager
 from dataclasses import asdict
-from functools import cached_property
+from functools import cached_property, partial
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,8 +19,13 @@ from seekframe.indexes.catalog import IndexSpec
 from seekframe.jobs.datasets import PASSAGES, SCHEMAS, TEXT, fields
 from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import first_per_key
-from seekframe.session import materialize, scratch_folder
-from seekframe.sources.files import Files, new_path
+from seekframe.operators.repeated import once_per_search
+from seekframe.operators.skew import filter_by_keys
+from seekframe.session import concurrently, materialize, scratch_folder
+from seekframe.sources.commit_log import CommitLog
+from seekframe.sources.deliveries import Delivery, next_delivery
+from seekframe.sources.files import new_path
+from seekframe.sources.schema import split_rejects
 from seekframe.sources.snapshot import Batch
 from seekframe.streaming.feeds import Sink, catch_up, file_stream
 from seekframe.streaming.sinks import append_to, checked, with_upkeep
@@ -51,8 +57,8 @@ class Workspace:
         return f"{self.data_dir}/{name}.parquet"
 
     def read(self, name: str) -> DataFrame:
-        """An input table."""
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name))
+        """An input table, without any columns that only name its folders."""
+        return self.spark.read.schema(SCHEMAS[name]).parquet(self.path(name)).selectExpr(*SCHEMAS[name].names)
 
     def stream(self, name: str, sink: Sink, table: Table) -> None:
         """Stream the files of an input table that earlier runs have not seen into ``table``, through ``sink``."""
@@ -67,6 +73,12 @@ class Workspace:
         """The query log with each query once, and any further ``QueryBatch`` settings."""
         return QueryBatch(first_per_key(self.read("query_log"), ["query_id"], ["query_id"]), ["query_id"], **settings)
 
+    def answer_log(
+        self, inputs: Sequence[str], search: Callable[[QueryBatch], DataFrame], **settings: Any
+    ) -> DataFrame:
+        """The hits of every logged query, with ``search`` run once for those that agree in the ``inputs`` columns."""
+        return once_per_search(QueryBatch(self.read("query_log"), ["query_id"], **settings), inputs, search)
+
     def table(self, name: str, columns: Iterable[StructField]) -> Table:
         """A table of the run's database, empty unless an earlier run filled it."""
         return self.database.create_table(name, StructType(list(columns)), exist_ok=True)
@@ -76,10 +88,14 @@ class Workspace:
         schema = StructType([*PASSAGES, *extra])
         return self.database.create_table("passages", schema, exist_ok=True, adopt=self.path("passages"))
 
+    @cached_property
+    def latest_load(self) -> int:
+        """The greatest ``load_no`` of the passages."""
+        return self.read("passages").selectExpr("coalesce(max(load_no), 0)").first()[0]
+
     def passages_by_load(self) -> tuple[DataFrame, DataFrame]:
         """The passages of all loads but the latest, and those of the latest."""
-        passages = self.read("passages")
-        (latest,) = passages.selectExpr("coalesce(max(load_no), 0)").first()
+        passages, latest = self.read("passages"), self.latest_load
         return passages.where(f"load_no < {latest}"), passages.where(f"load_no = {latest}")
 
     def indexed_before_latest_load(self, columns: Sequence[str], *specs: IndexSpec) -> Table:
@@ -99,15 +115,32 @@ class Workspace:
         """Let only rows that suit a table of passages reach ``sink``; the others go to the ``quarantine``."""
         return checked(sink, PASSAGES, append_to(self.quarantine(source), on_bad_vectors="keep"), required)
 
-    def deliver(self, source: str, sink: Sink, required: Sequence[str] = ()) -> None:
-        """Hand a whole input table to the ``guarded`` sink. It is refused if it has undeclared columns.
+    def delivery(self, source: str) -> AbstractContextManager[Delivery]:
+        """An input table with what is new in it since the last run. It is refused if it has undeclared columns."""
+        path = self.path(source)
+        stored_columns = self.spark.read.option("recursiveFileLookup", True).parquet(path).columns
+        require_columns(stored_columns, SCHEMAS[source].names)
+        ledger = CommitLog(self.database.files, f"{self.database.folder}/_deliveries/{source}")
+        return next_delivery(source, self.read(source), path, ledger)
+
+    def deliver(self, source: str, sink: Sink, required: Sequence[str] = (), per: str | None = "id") -> None:
+        """Hand the rows of an input table that suit a table of passages to ``sink``, and set the others aside.
 
-        Its time of modification is the batch number, so a rerun skips the same input but takes a newer one.
+        A rerun hands over all rows, old and new, of each value of the column ``per`` that a new file holds, so the
+        sink can decide as if they had come together. With ``None`` it hands over the whole input.
         """
-        path = self.path(source)
-        require_columns(self.spark.read.parquet(path).columns, SCHEMAS[source].names)
-        delivery = Batch(source, Files(self.spark, path).modified_at(path))
-        self.guarded(source, sink, required)(self.read(source), delivery)
+        with self.delivery(source) as delivery:
+            accepted, rejected = split_rejects(delivery.rows, PASSAGES, required)
+            if per and not delivery.is_first:
+                accepted = filter_by_keys(accepted, delivery.fresh.select(per), "left_semi", [accepted.columns[0]])
+            set_aside = partial(self.set_aside, self.quarantine(source), rejected, delivery)
+            concurrently(self.spark, partial(sink, accepted, delivery.batch), set_aside)
+
+    def set_aside(self, quarantine: Table, rejected: DataFrame, delivery: Delivery) -> None:
+        """Add to ``quarantine`` those of all ``rejected`` rows of an input that it does not hold yet."""
+        held = quarantine.read().select(*rejected.columns)
+        missing = rejected if delivery.is_first else rejected.exceptAll(held)
+        quarantine.add(missing, on_bad_vectors="keep", batch=delivery.batch)
 
     def output_path(self, parent: str, name: str) -> str:
         """An unused path in the database's ``parent`` folder, so that no run overwrites another's output."""

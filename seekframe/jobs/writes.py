@@ -13,6 +13,7 @@ from seekframe.jobs.workspace import Workspace, once
 from seekframe.operators.changes import MergeRules, mirror_changes, one_per_key, repeated_keys
 from seekframe.operators.edit_log import edit_changes, split_unknown_edits
 from seekframe.operators.ranking import first_per_key
+from seekframe.operators.skew import filter_by_keys
 from seekframe.session import concurrently
 from seekframe.sources.snapshot import Batch
 from seekframe.streaming.feeds import Sink
@@ -35,13 +36,14 @@ def merging(work: Workspace, table: Table, rules: MergeRules = UPSERT) -> Sink:
 
 def _after_merge(work: Workspace, rules: MergeRules) -> DataFrame:
     table = work.stored_passages()
-    work.deliver("passage_changes", merging(work, table, rules))
+    work.deliver("passage_changes", merging(work, table, rules), per=None if rules.delete_missing else "id")
     return _outcomes(table)
 
 
 def _outcomes(table: Table) -> DataFrame:
-    old_row_id = "if(outcome = 'inserted', NULL, row_id) AS old_row_id"
-    return table.read_with_outcome(AS_GIVEN).selectExpr(old_row_id, "outcome", *SHOWN_COLUMNS)
+    """Only given passages have a load, so a row without one was inserted, even if a later merge updated it."""
+    about = ["if(load_no IS NULL, NULL, row_id) AS old_row_id", "if(load_no IS NULL, 'inserted', outcome) AS outcome"]
+    return table.read_with_outcome(AS_GIVEN).selectExpr(*about, *SHOWN_COLUMNS)
 
 
 def merge_upsert(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
@@ -79,7 +81,7 @@ def merge_sync_export(spark: SparkSession, data_dir: str, database_dir: str | No
         result = table.change(changes, "merge", batch)
         work.report("merge", result)
 
-    work.deliver("tenant_export", mirror, required=["tenant"])
+    work.deliver("tenant_export", mirror, required=["tenant"], per=None)
     return _outcomes(table)
 
 
@@ -101,7 +103,8 @@ def merge_key_conflicts(spark: SparkSession, data_dir: str, database_dir: str |
             table.merge(batch.select(*CONTENT_COLUMNS), MergeRules(["id"]))
         except DuplicateKeyError as refusal:
             work.report("refused_merge", {"batch_no": first_batch, "reason": str(refusal), "version": table.version})
-    stored = table.read().groupBy("id").agg(F.expr("count(*) AS holders"))
+    contested = filter_by_keys(table.read(), conflicts.select("id"), "left_semi")
+    stored = contested.groupBy("id").agg(F.expr("count(*) AS holders"))
     return conflicts.join(stored, "id", "left").selectExpr(*conflicts.columns, "coalesce(holders, 0) AS target_rows")
 
 
@@ -143,22 +146,24 @@ def delete_where(
 
 
 def replay_edit_log(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
-    """Apply the edit log as if edit by edit. The commit records the last edit, and a rerun starts after it."""
+    """Apply the edit log as if edit by edit, to a table that nothing else writes to.
+
+    Edits may arrive late. A rerun therefore replays all edits of the ids that new files name, from their given state.
+    """
     work = Workspace(spark, data_dir, database_dir)
     table, quarantine = work.stored_passages(*fields(edits_applied=LONG)), work.quarantine("passage_edits")
-    log = work.read("passage_edits")
-    whole_log = Batch("edit log", log.selectExpr("coalesce(max(edit_id), -1)").first()[0])
-
-    def new_to(target: Table, edits: DataFrame) -> DataFrame:
-        applied = target.last_batch(whole_log.writer)
-        return edits if applied is None else edits.where(f"edit_id > {applied}")
-
-    known, unknown = split_unknown_edits(log)
-    result, _ = concurrently(
-        spark,
-        lambda: table.change(lambda rows: edit_changes(rows, new_to(table, known)), "edit", whole_log),
-        lambda: quarantine.add(new_to(quarantine, unknown), batch=whole_log),
-    )
+    with work.delivery("passage_edits") as delivery:
+        known, unknown = split_unknown_edits(delivery.rows)
+
+        def changes(rows: DataFrame) -> DataFrame:
+            if delivery.is_first:
+                return edit_changes(rows, known)
+            named, given = delivery.fresh.select("id"), work.read("passages").selectExpr("*", "0L AS edits_applied")
+            their_edits = filter_by_keys(known, named, "left_semi", ["edit_id"])
+            return edit_changes(filter_by_keys(given, named, "left_semi"), their_edits, with_unchanged=True)
+
+        set_aside = partial(work.set_aside, quarantine, unknown, delivery)
+        result, _ = concurrently(spark, partial(table.change, changes, "edit", delivery.batch), set_aside)
     work.report("edits", result)
     applied = "coalesce(edits_applied, 0) AS edits_applied"
     return table.read().selectExpr("row_id", "id", "status", "view_count", applied)

@@ -2,150 +2,143 @@
 
 from __future__ import annotations
 
-import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seekframe.columns import DISTANCE, RANK, ROW_ID, quoted
+from seekframe.functions.filters import Compare
 from seekframe.functions.vectors import distance
 from seekframe.operators.block_join import best_matches
 from seekframe.operators.block_search import COST
-from seekframe.operators.knn import VectorScorer, VectorSpace
-from seekframe.operators.lookup import WantedValues
-from seekframe.operators.quantizer import MAX_PARTITIONS, PARTITION, CodeScorer, Quantizer, train_quantizer
+from seekframe.operators.knn import VectorScorer, VectorSpace, WithinDistance
+from seekframe.operators.lookup import Fetchable, WantedValues, fetch
+from seekframe.operators.quantizer import PARTITION, CodeScorer, Quantizer, train_quantizer
 from seekframe.operators.queries import QueryBatch
-from seekframe.operators.ranking import first_per_key, top_k
+from seekframe.operators.ranking import top_k
+from seekframe.operators.repeated import FINGERPRINT, fingerprinted
 from seekframe.operators.skew import salted_join
-from seekframe.session import broadcast_if_few, materialize
-
-logger = logging.getLogger(__name__)
+from seekframe.session import materialize
 
 DEFAULT_PROBES = 20
-DEFAULT_RECALL = 0.97
-PILOTS = 256
+# With this reach, queries in weakly clustered data widen their search far enough for a recall of about 95%.
+WIDE_REACH = 1.65
+# A search within a group probes enough partitions to meet about this many of the group's rows per wanted hit.
+GROUP_ROWS_PER_HIT = 40
 NEIGHBOR = "neighbor_row_id"
 
-_FINGERPRINT = ["_print_1", "_print_2"]
-
 
 @dataclass(frozen=True)
 class PartitionedVectors:
     """Vectors that a ``Quantizer`` has assigned to partitions.
 
-    ``entries`` returns ``row_id``, ``partition_id`` and either the codes or the vector, for at
-    least the wanted partitions (``None`` asks for all).
+    ``entries`` returns ``row_id``, ``partition_id``, either the codes or the vector, and the columns that queries
+    filter on, for at least the wanted partitions (``None`` asks for all). See ``Quantizer.probe`` for ``reach``.
     """
 
     quantizer: Quantizer
     space: VectorSpace
     entries: Callable[[WantedValues | None], DataFrame]
+    reach: float = 1.0
 
-    def probe(self, queries: QueryBatch, probes: Column) -> DataFrame:
+    def probe(self, queries: QueryBatch, probes: Column, beyond: Column | None = None) -> DataFrame:
         """Each query's nearest entries within its ``probes`` best partitions, as ``nearest_neighbours`` gives them.
 
         Over codes, ``_distance`` is an estimate.
         """
         usable = queries.frame.where(self.space.usable(queries.vector))
-        routed = usable.withColumn(PARTITION, self.quantizer.probe(queries.vector, probes))
-        wanted = None if queries.large else WantedValues(routed.select(F.explode_outer(PARTITION)))
-        return self._nearest(self.entries(wanted), replace(queries, frame=routed, within=PARTITION))
+        routed = usable.withColumn(PARTITION, self.quantizer.probe(queries.vector, probes, self.reach, beyond))
+        entries = self.entries(None if queries.large else WantedValues(routed.select(F.explode_outer(PARTITION))))
+        if not queries.within:
+            return self._nearest(entries, replace(queries, frame=routed, within=PARTITION))
+        # A query meets only its own group's share of each partition.
+        group = f"CAST({quoted(queries.within)} AS {entries.schema[queries.within].dataType.simpleString()})"
+        shares = routed.selectExpr("*", f"transform({PARTITION}, each -> xxhash64(each, {group})) AS _share")
+        conditions = [*queries.conditions, Compare(queries.within, "=", queries.within)]
+        entries = entries.selectExpr("*", f"xxhash64({PARTITION}, {group}) AS _share")
+        return self._nearest(entries, replace(queries, frame=shares, within="_share", conditions=conditions))
 
     def search(self, queries: QueryBatch, probes: int = DEFAULT_PROBES) -> DataFrame:
         """Like ``probe``, but a query whose list comes out short is searched again in all partitions.
 
-        Narrow filters, deleted rows and small partitions thus never shorten a list.
+        Narrow filters, deleted rows and small partitions thus never shorten a list. A query ``within`` a group probes
+        the more partitions the smaller its group is, and the smallest groups are searched whole. A query with a band
+        of distances probes past its lower bound, and is searched again only as far as its upper one.
         """
-        hits = materialize(self.probe(queries, F.lit(probes)))
-        if probes >= len(self.quantizer.centroids):
+        band = next((each for each in queries.conditions if isinstance(each, WithinDistance)), None)
+        queries, keys = queries.where(self.space.usable(queries.vector)), list(queries.keys)
+        hits = materialize(self.probe(*self._with_probes(queries, probes), band and F.col(band.low)))
+        if probes >= len(self.quantizer.centroids) and not queries.within:
             return hits
-        keys = list(queries.keys)
-        wishes = queries.frame.where(self.space.usable(queries.vector)).select(*keys, queries.limits().alias(RANK))
+        wishes = queries.frame.select(*keys, queries.limits().alias(RANK))
         short = wishes.join(hits, [*keys, RANK], "left_anti").select(*keys)
         if short.isEmpty():
             return hits
         again = replace(queries, frame=materialize(queries.frame.join(short, keys, "left_semi")), large=False)
-        widened = materialize(self._nearest(self.entries(None), again))
-        return hits.join(again.frame, keys, "left_anti").unionByName(widened)
-
-    def probes_for(self, queries: QueryBatch, recall: float = DEFAULT_RECALL) -> int:
-        """How many partitions a query has to probe to meet a ``recall`` share of its nearest entries.
-
-        A few random pilot queries are searched in all partitions to see where their hits lie.
-        """
-        picked = queries.frame.sample(PILOTS / max(PILOTS, queries.frame.count()), seed=0)
-        pilots = replace(queries, frame=materialize(picked.where(self.space.usable(queries.vector))), large=False)
-        hits = self._nearest(self.entries(None), pilots, carry=[PARTITION])
-        ranking = self.quantizer.probe(queries.vector, F.lit(len(self.quantizer.centroids)))
-        placed = hits.join(pilots.frame.select(*queries.keys, ranking.alias("_ranking")), list(queries.keys))
-        (needed,) = placed.selectExpr(f"percentile_approx(array_position(_ranking, {PARTITION}), {recall})").first()
-        logger.info("%s of %d partitions hold %.0f%% of the hits", needed, len(self.quantizer.centroids), 100 * recall)
-        return needed or 1
-
-    def _nearest(self, entries: DataFrame, queries: QueryBatch, carry: Sequence[str] = ()) -> DataFrame:
+        if band is None or queries.within:
+            widened = self._nearest(self.entries(None), again)
+        else:
+            upper_bound = F.expr(f"coalesce(nanvl({quoted(band.high)}, NULL), double('inf'))")
+            widened = self.probe(again, F.lit(probes), upper_bound)
+        return hits.join(again.frame, keys, "left_anti").unionByName(materialize(widened))
+
+    def _with_probes(self, queries: QueryBatch, probes: int) -> tuple[QueryBatch, Column]:
+        """The queries that gain from probing, and how many partitions each needs."""
+        if not queries.within:
+            return queries, F.lit(probes)
+        partitions = len(self.quantizer.centroids)
+        sizes = self.entries(None).groupBy(quoted(queries.within)).agg(F.expr("count(*) AS _group_rows"))
+        sized = salted_join(queries.frame, sizes, [queries.within], queries.keys)
+        needed = F.ceil(queries.limits() / F.col("_group_rows") * partitions * GROUP_ROWS_PER_HIT)
+        sized = sized.withColumn("_probes", F.greatest(F.lit(probes), needed)).where(f"_probes < {partitions}")
+        return replace(queries, frame=materialize(sized)), F.col("_probes")
+
+    def _nearest(self, entries: DataFrame, queries: QueryBatch) -> DataFrame:
         if self.quantizer.sub_vectors:
             scorer = CodeScorer(self.space, queries.vector, self.quantizer)
         else:
             scorer = VectorScorer(self.space, queries.vector)
-        return best_matches(entries, queries, scorer, carry=carry).withColumnRenamed(COST, DISTANCE)
+        return best_matches(entries, queries, scorer).withColumnRenamed(COST, DISTANCE)
 
 
-def with_true_distance(candidates: DataFrame, rows: DataFrame, queries: QueryBatch, space: VectorSpace) -> DataFrame:
+def with_true_distance(candidates: DataFrame, rows: Fetchable, queries: QueryBatch, space: VectorSpace) -> DataFrame:
     """Replace the estimated ``_distance`` of written-out candidates by the one to their stored vector."""
     asked = queries.frame.selectExpr(*queries.keys, f"{quoted(queries.vector)} AS _asked")
-    held = rows.selectExpr(ROW_ID, f"{quoted(space.column)} AS _held")
     measured = distance("_asked", "_held", space.metric)
     return (
-        held.join(broadcast_if_few(candidates, candidates.count()), ROW_ID)
+        fetch(candidates, rows, [space.column])
+        .withColumnRenamed(space.column, "_held")
         .join(asked, list(queries.keys))
         .withColumn(DISTANCE, measured if space.decimals is None else F.round(measured, space.decimals))
         .drop("_asked", "_held")
     )
 
 
-def _fingerprinted(rows: DataFrame, space: VectorSpace, column: str) -> DataFrame:
-    """The rows with a usable vector and 128 bits of its hash, which are far cheaper to sort and join on."""
-    hashes = [f"xxhash64({seed}, {quoted(column)}) AS {name}" for seed, name in enumerate(_FINGERPRINT)]
-    return rows.where(space.usable(column)).selectExpr("*", *hashes)
-
-
-def once_per_vector(queries: QueryBatch, space: VectorSpace, search: Callable[[QueryBatch], DataFrame]) -> DataFrame:
-    """Run an unfiltered ``search`` once for each distinct query vector, and give every query its hits.
-
-    A popular query that probes a crowded partition would otherwise cost their product.
-    """
-    if queries.is_filtered or isinstance(queries.limit, str):
-        raise ValueError("queries that share their hits may differ in nothing but their keys")
-    printed = _fingerprinted(queries.frame, space, queries.vector)
-    distinct = first_per_key(printed.select(*_FINGERPRINT, quoted(queries.vector)), _FINGERPRINT, _FINGERPRINT)
-    hits = search(replace(queries, frame=materialize(distinct), keys=_FINGERPRINT))
-    askers = printed.select(*queries.keys, *_FINGERPRINT)
-    return salted_join(askers, hits, _FINGERPRINT, queries.keys).drop(*_FINGERPRINT)
-
-
-def related_rows(rows: DataFrame, space: VectorSpace, limit: int = 10, recall: float = DEFAULT_RECALL) -> DataFrame:
+def related_rows(
+    rows: DataFrame, space: VectorSpace, limit: int = 10, probes: int = 4, reach: float = WIDE_REACH
+) -> DataFrame:
     """For every row, about the nearest others: ``row_id``, ``rank``, ``neighbor_row_id`` and ``_distance``.
 
     Equal vectors are searched for once, and only as many of them are searched among as can appear
     in one list, so a crowd of copies costs no more than a single vector. The number of partitions
-    grows with the table, and as many are probed as it takes to find a ``recall`` share of the true neighbours.
+    grows with the table. See ``Quantizer.probe`` for ``probes`` and ``reach``.
     """
-    vectors = _fingerprinted(rows.select(ROW_ID, quoted(space.column)), space, space.column)
-    quantizer = train_quantizer(rows, space, MAX_PARTITIONS)
-    contenders = top_k(vectors, _FINGERPRINT, [ROW_ID], limit + 1)
+    vectors = fingerprinted(rows.where(space.usable()).select(ROW_ID, quoted(space.column)), [space.column])
+    quantizer = train_quantizer(rows, space, "sqrt")
+    contenders = top_k(vectors, FINGERPRINT, [ROW_ID], limit + 1)
     entries = materialize(contenders.withColumn(PARTITION, quantizer.encode(space.column)[PARTITION]))
-    partitioned = PartitionedVectors(quantizer, space, lambda wanted: entries)
+    partitioned = PartitionedVectors(quantizer, space, lambda wanted: entries, reach)
 
     leaders = entries.where(f"{RANK} = 1").withColumnRenamed(ROW_ID, "_leader")
     queries = QueryBatch(leaders, ["_leader"], limit + 1, vector=space.column, large=True)
-    hits = partitioned.search(queries, partitioned.probes_for(queries, recall))
+    hits = partitioned.search(queries, probes)
 
     lists = hits.groupBy("_leader").agg(F.expr(f"sort_array(collect_list(struct({DISTANCE}, {ROW_ID}))) AS near"))
     others = f"slice(filter(near, other -> other.{ROW_ID} <> {ROW_ID}), 1, {limit})"
     return (
-        salted_join(vectors, leaders.join(lists, "_leader"), _FINGERPRINT, [ROW_ID])
+        salted_join(vectors, leaders.join(lists, "_leader"), FINGERPRINT, [ROW_ID])
         .selectExpr(ROW_ID, f"posexplode({others}) AS (place, other)")
         .selectExpr(ROW_ID, f"place + 1 AS {RANK}", f"other.{ROW_ID} AS {NEIGHBOR}", f"other.{DISTANCE}")
     )

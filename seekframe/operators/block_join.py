@@ -1,7 +1,7 @@
 """The best rows for each of many queries, without ever emitting the pairs that lose.
 
 Vector search and text search are both a join that keeps a few rows per query. Spark brings blocks
-of queries and rows together, a ``Scorer`` prices a block as one matrix, and only each query's best
+of queries and rows together, a ``Scorer`` prices a block at once, and only each query's best
 rows leave the task. Blocks meet in one of two ways:
 
 * Queries that pass a size check are broadcast, and the rows are searched where they are read.
@@ -20,14 +20,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
-from seekframe.columns import RANK, ROW_ID, quoted
+from seekframe.columns import RANK, ROW_ID, bytes_of, quoted
 from seekframe.operators.block_search import COST, LIMIT, BlockSearch, Scorer
 from seekframe.operators.queries import DEFAULT_LIMIT, QueryBatch
 from seekframe.operators.ranking import top_k
-from seekframe.session import partitions_for_costly_rows, spread
+from seekframe.session import MAX_BROADCAST_BYTES, partitions_for_costly_rows, spread
 
 MAX_BROADCAST_QUERIES = 16_384
-MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 # With more queries than this, pricing the rows costs more than moving them to idle cores.
 SPREAD_ABOVE_QUERIES = 512
 
@@ -81,9 +80,19 @@ def _project(frame: DataFrame, *name_lists: Sequence[str]) -> DataFrame:
 
 
 def _collect_if_small(queries: DataFrame) -> pa.Table | None:
-    """All queries if they are within both broadcast bounds, else ``None``."""
-    head = queries.limit(MAX_BROADCAST_QUERIES + 1).toArrow()
-    return head if len(head) <= MAX_BROADCAST_QUERIES and head.nbytes <= MAX_BROADCAST_BYTES else None
+    """All queries if they are within both broadcast bounds, else ``None``.
+
+    The first fetch brings each query's size, but its content only if that is within an even share of the bytes.
+    """
+    whole = queries.select(F.struct("*").cast(queries.schema.toNullable()).alias("query"))
+    sized = whole.selectExpr("query", f"{bytes_of('query', queries.schema)} AS bytes")
+    narrow = f"if(bytes <= {MAX_BROADCAST_BYTES // MAX_BROADCAST_QUERIES}, query, NULL) AS query"
+    head = sized.selectExpr(narrow, "bytes").limit(MAX_BROADCAST_QUERIES + 1).toArrow()
+    if len(head) > MAX_BROADCAST_QUERIES or head["bytes"].to_numpy().sum() > MAX_BROADCAST_BYTES:
+        return None
+    if head["query"].null_count:
+        return queries.toArrow()
+    return pa.table(head["query"].flatten(), queries.columns)
 
 
 def _search_in_place(rows: DataFrame, queries: pa.Table, search: BlockSearch, schema: StructType) -> DataFrame:

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
-from typing import Protocol
+from typing import Protocol, runtime_checkable
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +42,9 @@ class Condition(ReadsPairs, Protocol):
     def admits(self, queries: pa.RecordBatch, rows: pa.RecordBatch) -> np.ndarray:
         """A boolean matrix of queries by rows."""
 
+    def admits_pairs(self, queries: pa.RecordBatch, rows: pa.RecordBatch, pairs: Pairs) -> np.ndarray:
+        """The verdicts for some pairs only. Text search needs this one."""
+
 
 class PricedBlock(Protocol):
     """Rows that are ready to be priced for any queries. Lower is better, and infinity is no match."""
@@ -53,10 +56,18 @@ class PricedBlock(Protocol):
         """The exact costs of a few ``pairs``, given their estimated ``costs``."""
 
 
+@runtime_checkable
+class SparseBlock(Protocol):
+    """Rows of which each query matches only some, so that no matrix is filled."""
+
+    def matches(self, queries: pa.RecordBatch) -> Iterator[tuple[Pairs, np.ndarray]]:
+        """The matching pairs with their exact costs, by query and then row, in slices that hold whole queries."""
+
+
 class Scorer(ReadsPairs, Protocol):
     """A way to price pairs."""
 
-    def prepare(self, rows: pa.RecordBatch) -> PricedBlock:
+    def prepare(self, rows: pa.RecordBatch) -> PricedBlock | SparseBlock:
         """Do the work on ``rows`` that all queries share."""
 
 
@@ -78,10 +89,10 @@ class BlockSearch:
         queries = query_table.combine_chunks().to_batches()[0]
         best = _BestSoFar(queries[LIMIT].to_numpy(), self.tie_break)
         for askers, rows in self._blocks(queries, batches):
-            priced, step = self.scorer.prepare(rows), max(1, TILE_PAIRS // len(rows))
-            for start in range(0, len(askers), step):
-                numbers = askers[start : start + step]
-                best.add(self._contenders(queries.take(numbers), numbers, rows, priced, best))
+            priced = self.scorer.prepare(rows)
+            contenders = self._sparse_contenders if isinstance(priced, SparseBlock) else self._dense_contenders
+            for hits in contenders(queries.take(askers), askers, rows, priced, best):
+                best.add(hits)
                 if best.is_unlimited:
                     yield from self._describe(queries, best.drain())
         yield from self._describe(queries, best.drain())
@@ -108,7 +119,26 @@ class BlockSearch:
     def _groups_of(self, side: pa.RecordBatch) -> pa.Array:
         return side[self.within] if self.within else pa.repeat(0, len(side))
 
-    def _contenders(
+    def _sparse_contenders(
+        self, queries: pa.RecordBatch, numbers: np.ndarray, rows: pa.RecordBatch, priced: SparseBlock, best: _BestSoFar
+    ) -> Iterator[pa.RecordBatch]:
+        """The matches that may belong to a query's best."""
+        for (query, row), costs in priced.matches(queries):
+            kept = np.flatnonzero(costs <= best.cutoffs[numbers[query]])
+            for condition in self.conditions:
+                kept = kept[condition.admits_pairs(queries, rows, (query[kept], row[kept]))]
+            kept = kept[np.lexsort((costs[kept], query[kept]))]
+            kept = kept[place_in_run(query[kept]) < best.limits[numbers[query[kept]]]]
+            yield self._as_hits(rows, row[kept], costs[kept], numbers[query[kept]])
+
+    def _dense_contenders(
+        self, queries: pa.RecordBatch, numbers: np.ndarray, rows: pa.RecordBatch, priced: PricedBlock, best: _BestSoFar
+    ) -> Iterator[pa.RecordBatch]:
+        step = max(1, TILE_PAIRS // len(rows))
+        for start in range(0, len(numbers), step):
+            yield self._best_of_tile(queries.slice(start, step), numbers[start : start + step], rows, priced, best)
+
+    def _best_of_tile(
         self, queries: pa.RecordBatch, numbers: np.ndarray, rows: pa.RecordBatch, priced: PricedBlock, best: _BestSoFar
     ) -> pa.RecordBatch:
         """The pairs of one tile that may belong to a query's best, with their exact costs."""
@@ -127,8 +157,11 @@ class BlockSearch:
         exact = priced.settle(queries, (query, row), costs.ravel()[cells])
         # Of many copies that tie, only the first few in tie-break order can win.
         early = np.flatnonzero(place_in_run(query, exact) <= last)
-        hits = rows.select(self.row_columns).take(row[early]).append_column(COST, pa.array(exact[early]))
-        return hits.append_column("_query", pa.array(numbers[query[early]]))
+        return self._as_hits(rows, row[early], exact[early], numbers[query[early]])
+
+    def _as_hits(self, rows: pa.RecordBatch, row: np.ndarray, costs: np.ndarray, query: np.ndarray) -> pa.RecordBatch:
+        hits = rows.select(self.row_columns).take(row).append_column(COST, pa.array(costs))
+        return hits.append_column("_query", pa.array(query))
 
     def _describe(self, queries: pa.RecordBatch, found: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for hits in found:

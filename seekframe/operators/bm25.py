@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -11,20 +11,24 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seekframe.columns import RANK, ROW_ID, SCORE
+from seekframe.columns import RANK, ROW_ID, SCORE, quoted
+from seekframe.functions.arrays import place_in_run, run_starts
+from seekframe.functions.filters import Compare, all_hold
 from seekframe.functions.text import inverse_document_frequency, term_weight, tokenize
 from seekframe.operators.block_join import best_matches
 from seekframe.operators.block_search import COST, LIMIT, Pairs
 from seekframe.operators.postings import TextSource, term_statistics, unpack
 from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import top_k
-from seekframe.session import materialize
+from seekframe.operators.skew import salted_join
+from seekframe.session import broadcast_if_few, materialize
 
 # Scores are cut to this precision before ranking, so that the order of a sum cannot break a tie.
 SCORE_DECIMALS = 6
 
-# A term in one field is another feature than the same term in another field.
-_FEATURE = "concat(field, ' ', term)"
+# A term in one field is another feature than the same term in another field. Postings travel with its hash.
+_FEATURE = "xxhash64(field, term)"
+POSTINGS_AT_ONCE = 1 << 19
 
 
 def text_search(
@@ -39,9 +43,10 @@ def text_search(
     asked = queries.frame.select(*queries.keys, _distinct_terms(queries, source).alias("term"))
     postings, rarity = _weigh(source, asked.select("term"))
 
-    features = asked.join(rarity, "term").groupBy(*queries.keys)
+    features = salted_join(asked, rarity, ["term"], queries.keys).groupBy(*queries.keys)
     features = features.agg(F.expr(f"sort_array(collect_list(struct({_FEATURE} AS name, idf AS weight))) AS _features"))
-    documents = postings.groupBy(ROW_ID).agg(F.expr(f"collect_list(struct({_FEATURE} AS name, weight)) AS _features"))
+    documents = postings.selectExpr(ROW_ID, f"struct({_FEATURE} AS name, weight) AS feature").repartition(ROW_ID)
+    documents = documents.groupBy(ROW_ID).agg(F.expr("collect_list(feature) AS _features"))
     if rows is not None:
         documents = documents.join(rows, ROW_ID)
 
@@ -55,25 +60,34 @@ def phrase_search(source: TextSource, queries: QueryBatch, rows: DataFrame | Non
 
     The result is that of ``text_search``, plus ``occurrences``, the number of places where the
     phrase starts. A query is tested only on the documents that hold its rarest term. If ``rows``
-    is given, only they can be hits.
+    is given, only they can be hits, and they supply the columns that the queries compare with.
     """
-    if queries.is_filtered:
-        raise ValueError("phrase search takes no filters per query; filter the rows instead")
-    phrases = queries.frame.select(
-        *queries.keys, queries.limits().alias(LIMIT), tokenize(queries.text, source.tokenizer).alias("_phrase")
+    filters = [*queries.conditions, *([Compare(queries.within, "=", queries.within)] if queries.within else [])]
+    if not all(isinstance(each, Compare) for each in filters):
+        raise ValueError("the filters of a phrase search must be comparisons")
+    phrases = queries.frame.where(f"{quoted(queries.within)} IS NOT NULL" if queries.within else "true").select(
+        *queries.keys,
+        queries.limits().alias(LIMIT),
+        tokenize(queries.text, source.tokenizer).alias("_phrase"),
+        F.struct(*dict.fromkeys([*queries.keys, *(quoted(each.query_column) for each in filters)])).alias("_query"),
     )
     asked = phrases.selectExpr("*", "explode(array_distinct(_phrase)) AS term")
     postings, rarity = _weigh(source, asked.select("term"), with_positions=True)
 
-    documents = postings.groupBy(ROW_ID, "field").agg(
-        F.expr("map_from_entries(collect_list(struct(term, struct(weight, positions)))) AS _held")
-    )
+    # The phrases are written out so that Spark knows their size, and joins few without another shuffle.
+    anchored = materialize(_anchored(salted_join(asked, rarity, ["term"], queries.keys), queries.keys))
+    anchors = anchored.select("field", "term", "_holders").distinct()
+    # Positions of common terms are shuffled only for the documents that have some phrase's rarest term.
+    holders = postings.join(anchors, ["field", "term"], "left_semi").select(ROW_ID)
+    holders = broadcast_if_few(holders, anchors.selectExpr("coalesce(sum(_holders), 0)").first()[0])
+    held = F.expr("map_from_entries(collect_list(struct(term, struct(weight, positions)))) AS _held")
+    documents = postings.join(holders, ROW_ID, "left_semi").repartition(ROW_ID).groupBy(ROW_ID, "field").agg(held)
     if rows is not None:
-        documents = documents.join(rows, ROW_ID, "left_semi")
+        compared = F.struct(*map(quoted, dict.fromkeys([ROW_ID, *queries.row_columns])))
+        documents = documents.join(rows.select(ROW_ID, compared.alias("_row")), ROW_ID)
 
-    # The phrases are written out so that Spark knows their size, and joins few without another shuffle.
-    anchored = materialize(_anchored(asked.join(rarity, "term"), queries.keys))
     candidates = documents.selectExpr("*", "explode(map_keys(_held)) AS term").join(anchored, ["field", "term"])
+    candidates = candidates.where(all_hold(filters, "_row", "_query"))
     matches = _phrase_matches(candidates, queries.keys)
     if queries.limit is None:
         return matches.drop(LIMIT)
@@ -82,10 +96,13 @@ def phrase_search(source: TextSource, queries: QueryBatch, rows: DataFrame | Non
 
 
 def _anchored(terms: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """For each phrase and field that has all its terms: these ``_terms`` with their idf, and the rarest ``term``."""
+    """For each phrase and field that has all its terms: these ``_terms`` with their idf, and the rarest ``term``.
+
+    ``_holders`` is the number of documents that have that term.
+    """
     return (
-        terms.groupBy(*keys, LIMIT, "_phrase", "field")
-        .agg(F.expr("sort_array(collect_list(struct(idf, term)), false) AS _terms"))
+        terms.groupBy(*keys, LIMIT, "_phrase", "_query", "field")
+        .agg(F.expr("sort_array(collect_list(struct(idf, term)), false) AS _terms"), F.expr("min(df) AS _holders"))
         .where("size(_terms) = size(array_distinct(_phrase))")
         .selectExpr("*", "_terms[0].term AS term")
     )
@@ -121,8 +138,8 @@ def _weigh(source: TextSource, terms: DataFrame, with_positions: bool = False) -
     blocks, totals = source.blocks_for(terms, with_positions)
     documents = f"array({', '.join(f'{count}L' for count in totals.documents)})[field]"
     mean_length = f"array({', '.join(f'{mean!r}D' for mean in totals.mean_lengths)})[field]"
-    postings = unpack(blocks, with_positions).repartition(ROW_ID)
-    rarity = term_statistics(blocks).select("field", "term", inverse_document_frequency("df", documents).alias("idf"))
+    postings = unpack(blocks, with_positions)
+    rarity = term_statistics(blocks).withColumn("idf", inverse_document_frequency("df", documents))
     return postings.withColumn("weight", term_weight("tf", "doc_length", mean_length)), rarity
 
 
@@ -137,7 +154,7 @@ class _SharedFeatures:
         by_feature = pc.sort_indices(coded.indices).to_numpy()
         return _FeatureBlock(
             names=coded.dictionary,
-            bounds=np.append(0, np.cumsum(np.bincount(coded.indices))).tolist(),
+            bounds=np.append(0, np.cumsum(np.bincount(coded.indices))),
             holders=pc.list_parent_indices(rows["_features"]).to_numpy()[by_feature],
             weights=held.field("weight").to_numpy()[by_feature],
             rows=len(rows),
@@ -149,21 +166,25 @@ class _FeatureBlock:
     """A block's rows by feature: the ``holders`` and ``weights`` of the n-th name lie between two ``bounds``."""
 
     names: pa.Array
-    bounds: list[int]
+    bounds: np.ndarray
     holders: np.ndarray
     weights: np.ndarray
     rows: int
 
-    def estimate(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        asked = queries["_features"].flatten()
+    def matches(self, queries: pa.RecordBatch) -> Iterator[tuple[Pairs, np.ndarray]]:
+        """Expand each query's features into their postings, and add those up by row. No other pair is touched."""
+        asked, askers = queries["_features"].flatten(), pc.list_parent_indices(queries["_features"])
         known = pc.index_in(asked.field("name"), value_set=self.names)
-        askers = pc.list_parent_indices(queries["_features"])
         shared = pa.record_batch({"query": askers, "number": known, "weight": asked.field("weight")}).drop_null()
-        costs = np.zeros((len(queries), self.rows))
-        for query, number, weight in zip(*(column.to_numpy().tolist() for column in shared.columns)):
-            span = slice(self.bounds[number], self.bounds[number + 1])
-            np.subtract.at(costs[query], self.holders[span], weight * self.weights[span])
-        return np.where(costs < 0, costs, np.inf), np.full(len(queries), 10.0**-SCORE_DECIMALS)
-
-    def settle(self, queries: pa.RecordBatch, pairs: Pairs, costs: np.ndarray) -> np.ndarray:
-        return np.round(costs, SCORE_DECIMALS)
+        query, number, weight = (column.to_numpy() for column in shared.columns)
+        sizes = self.bounds[number + 1] - self.bounds[number]
+        postings_before = np.maximum.accumulate((np.cumsum(sizes) - sizes) * run_starts(query))
+        cuts = np.flatnonzero(run_starts(postings_before // POSTINGS_AT_ONCE))
+        for terms in np.split(np.arange(len(query)), cuts)[1:]:
+            term = np.repeat(terms, sizes[terms])
+            posting = self.bounds[number[term]] + place_in_run(term)
+            pairs = query[term] * self.rows + self.holders[posting]
+            order = np.argsort(pairs, kind="stable")
+            firsts = np.flatnonzero(run_starts(pairs[order]))
+            scores = np.add.reduceat((weight[term] * self.weights[posting])[order], firsts)
+            yield np.divmod(pairs[order[firsts]], self.rows), -np.round(scores, SCORE_DECIMALS)

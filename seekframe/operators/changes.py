@@ -17,9 +17,10 @@ from pyspark.sql.types import StructType
 
 from seekframe.columns import CHANGE, DELETED, INSERTED, ROW_ID, UPDATED, quoted, require_columns
 from seekframe.errors import DuplicateKeyError
+from seekframe.functions.predicates import columns_in
 from seekframe.operators.ranking import first_per_key
-from seekframe.operators.skew import SALT, salted
-from seekframe.session import estimated_bytes
+from seekframe.operators.skew import SALT, filter_by_keys, salted
+from seekframe.session import estimated_bytes, fits_broadcast, materialize
 
 FEW_KEYS_BYTES = 4 * 1024 * 1024
 
@@ -60,11 +61,11 @@ def _condition(rule: bool | str) -> str:
     return "true" if rule is True else rule
 
 
-def updates(rows: DataFrame, assignments: Mapping[str, Column], where: str | None = None) -> DataFrame:
-    """Change records that set columns in the matching rows. All expressions see the row as it was."""
+def updates(rows: DataFrame, assignments: Mapping[str, Column]) -> DataFrame:
+    """Change records that set columns in all of ``rows``. All expressions see the row as it was."""
     require_columns(assignments, [name for name in rows.columns if name != ROW_ID])
     typed = {name: value.cast(rows.schema[name].dataType) for name, value in assignments.items()}
-    return rows.where(where or "true").withColumns(typed | {CHANGE: F.lit(UPDATED)})
+    return rows.withColumns(typed | {CHANGE: F.lit(UPDATED)})
 
 
 def deletions(rows: DataFrame) -> DataFrame:
@@ -84,13 +85,13 @@ def _records(rows: DataFrame, given: Sequence[str], schema: StructType, change:
 def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key ``stored`` does not hold.
 
-    Unless they are few, the stored keys are first narrowed to those in question. Spark can broadcast
-    a small input for that, which a direct anti join would not allow, so they are never all shuffled.
+    Unless they are few, the stored keys are made distinct where they are read, so a hot one is shuffled once per task.
+    If the keys in question pass a size check, they are broadcast to narrow the stored ones first.
     """
     names = list(map(quoted, keys))
-    known = stored.select(*names)
+    known, asked = stored.select(*names), rows.select(*names)
     if estimated_bytes(known) > FEW_KEYS_BYTES:
-        known = known.join(rows.select(*names), list(keys), "left_semi").distinct()
+        known = (known.join(F.broadcast(asked), list(keys), "left_semi") if fits_broadcast(asked) else known).distinct()
     return rows.join(known, list(keys), "left_anti").selectExpr(*map(quoted, rows.columns))
 
 
@@ -113,27 +114,30 @@ def merge_changes(target: DataFrame, source: DataFrame, rules: MergeRules) -> Da
     """Change records that merge ``source``, which holds each key once, into ``target``.
 
     Every target row of a key is decided on its own and keeps its id. Columns that the source lacks
-    stay as they are in updated rows and are null in inserted ones. The three outcomes are separate
-    joins because Spark can broadcast or skew-split each of them, unlike one full outer join.
+    stay as they are in updated rows and are null in inserted ones. The target is matched once, on the
+    columns that the merge needs of it, and both the updates and the inserts follow from the stored matches.
     """
-    given = [name for name in source.columns if name != ROW_ID]
+    given, keys = [name for name in source.columns if name != ROW_ID], list(map(quoted, rules.on))
     require_columns(rules.on, given)
     require_columns(given, target.columns)
 
-    parts = []
+    parts, holders = [], target
     if rules.update_matched:
+        condition = _condition(rules.update_matched)
+        tested = {part for name in columns_in(target.sparkSession, condition) for part in name.split(".")}
+        needed = [n for n in target.columns if n in rules.on or n not in given or n.lower() in tested or "." in n]
+        holders = materialize(filter_by_keys(target.select(*map(quoted, needed)), source.select(*keys), "left_semi"))
         # With a plain "=", Spark would add null checks to the source here and shuffle it anew for the inserts.
-        same_key = " AND ".join(f"target.{quoted(key)} <=> source.{quoted(key)}" for key in [*rules.on, SALT])
-        keyed = target.where(" AND ".join(f"{quoted(key)} IS NOT NULL" for key in rules.on))
-        holders, winners = salted(keyed, source, rules.on, [ROW_ID])
-        matched = holders.alias("target").join(winners.alias("source"), F.expr(same_key))
+        same_key = " AND ".join(f"target.{key} <=> source.{key}" for key in [*keys, SALT])
+        held, winners = salted(holders, source, rules.on, [ROW_ID])
+        matched = held.alias("target").join(winners.alias("source"), F.expr(same_key))
         values = [f"{'source' if name in given else 'target'}.{quoted(name)}" for name in target.columns]
-        parts.append(matched.where(_condition(rules.update_matched)).selectExpr(*values, f"'{UPDATED}' AS {CHANGE}"))
+        parts.append(matched.where(condition).selectExpr(*values, f"'{UPDATED}' AS {CHANGE}"))
     if rules.insert_unmatched:
-        parts.append(_records(absent_from(source, target, rules.on), given, target.schema, INSERTED))
+        parts.append(_records(absent_from(source, holders, rules.on), given, target.schema, INSERTED))
     if rules.delete_missing:
         doomed = target.alias("target").where(_condition(rules.delete_missing))
-        parts.append(deletions(doomed.join(source.select(*map(quoted, rules.on)), list(rules.on), "left_anti")))
+        parts.append(deletions(filter_by_keys(doomed, source.select(*keys), "left_anti")))
     return reduce(DataFrame.unionByName, parts)
 
 
@@ -146,8 +150,8 @@ def mirror_changes(
     values that occur in it, and never a key listed in ``spared``.
     """
     listed = source.select(*on) if spared is None else source.select(*on).union(spared.select(*on))
-    in_scope = target.join(source.select(*scope).distinct(), list(scope), "left_semi")
-    missing = in_scope.join(listed.distinct(), list(on), "left_anti")
+    in_scope = filter_by_keys(target, source.select(*scope).distinct(), "left_semi")
+    missing = filter_by_keys(in_scope, listed, "left_anti")
     return merge_changes(target, source, MergeRules(on)).unionByName(deletions(missing))
 
 

@@ -57,7 +57,11 @@ class VectorBlock:
         return distances, error if self.decimals is None else error + 10.0**-self.decimals
 
     def settle(self, queries: pa.RecordBatch, pairs: Pairs, costs: np.ndarray) -> np.ndarray:
-        """The exact distances of ``pairs``. Where they are many, a run of equal rows is measured once."""
+        """The exact distances of ``pairs``."""
+        return self.measure(queries, pairs)
+
+    def measure(self, queries: pa.RecordBatch, pairs: Pairs) -> np.ndarray:
+        """The exact distances of ``pairs``, without an estimate. If many, a run of equal rows is measured once."""
         asked, (query, row) = self._asked(queries), pairs
         first = run_starts(query, self._copy_numbers[row] if len(row) > len(self.vectors) else row)
         query, row = query[first], row[first]
@@ -121,5 +125,10 @@ class CodeBlock:
         """The estimates are exact."""
         return costs.astype(np.float64)
 
+    def measure(self, queries: pa.RecordBatch, pairs: Pairs) -> np.ndarray:
+        """The distances of ``pairs`` only."""
+        differing = self._words(queries[self.query_column])[:, pairs[0]] ^ self._words(self.codes)[:, pairs[1]]
+        return np.bitwise_count(differing).sum(axis=0, dtype=np.float64)
+
     def _words(self, codes: pa.Array) -> np.ndarray:
         return np.pad(as_byte_matrix(codes, self.width), ((0, 0), (0, -self.width % 8))).view(np.uint64).T.copy()

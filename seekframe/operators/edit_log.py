@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from seekframe.columns import CHANGE, DELETED, REASON, ROW_ID, UPDATED
 from seekframe.operators.lookup import with_columns
-from seekframe.operators.skew import salted_join
+from seekframe.operators.skew import SALT, salted, salted_join
 
 EDIT_KINDS = ("set_status", "add_views", "delete")
 EDITS_APPLIED = "edits_applied"
@@ -93,15 +93,16 @@ def _fold(nodes: DataFrame, parent: str) -> DataFrame:
     )
 
 
-def edit_changes(rows: DataFrame, edits: DataFrame) -> DataFrame:
+def edit_changes(rows: DataFrame, edits: DataFrame, with_unchanged: bool = False) -> DataFrame:
     """Change records that leave ``rows`` as if ``edits`` had run one by one in ``edit_id`` order.
 
     If the rows have an ``edits_applied`` column, it grows by the updates that applied to them.
+    ``with_unchanged`` also gives a record for each row that edits name but leave as it is.
     """
     effects = (
         salted_join(rows.select(ROW_ID, "id", "status"), summarize_edits(edits), ["id"], [ROW_ID])
         .selectExpr(ROW_ID, f"{_effect_on('summary', 'status')} AS _effect")
-        .where("_effect.deleted OR _effect.applied > 0")
+        .where(f"{with_unchanged} OR _effect.deleted OR _effect.applied > 0")
     )
     touched = with_columns(effects, rows, [name for name in rows.columns if name != ROW_ID])
     outcome = {
@@ -116,5 +117,7 @@ def edit_changes(rows: DataFrame, edits: DataFrame) -> DataFrame:
 
 def requested_for_deletion(rows: DataFrame, edits: DataFrame) -> DataFrame:
     """The rows that a ``delete`` edit names, going by their present status. Other edits play no part."""
-    requests = edits.where("edit_kind = 'delete'").selectExpr("id AS _id", "only_status AS _only").distinct()
-    return rows.join(requests, F.expr("id = _id AND (_only IS NULL OR _only = status)"), "left_semi")
+    requests = edits.where("edit_kind = 'delete'").selectExpr("id", "only_status AS _only").distinct()
+    held, asked = salted(rows, requests, ["id"], [ROW_ID])
+    is_named = f"id = _id AND {SALT} = _share AND (_only IS NULL OR _only = status)"
+    return held.join(asked.toDF("_id", "_only", "_share"), F.expr(is_named), "left_semi").drop(SALT)

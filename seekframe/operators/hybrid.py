@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,10 @@ from seekframe.columns import RANK, ROW_ID
 from seekframe.operators.bm25 import text_search
 from seekframe.operators.concat import concatenate
 from seekframe.operators.knn import VectorSpace, nearest_neighbours
+from seekframe.operators.lookup import Fetchable, with_columns
 from seekframe.operators.postings import TextSource
 from seekframe.operators.queries import QueryBatch
-from seekframe.operators.rerank import LIST_NO, POSITION, RankedLists, ReciprocalRankFusion, Reranker
+from seekframe.operators.rerank import LIST_NO, POSITION, QUERY_TEXT, RankedLists, ReciprocalRankFusion, Reranker
 from seekframe.session import concurrently
 
 
@@ -36,7 +38,7 @@ def hybrid_search(
         lambda: nearest_neighbours(rows, complete, space),
         lambda: text_search(text, complete, rows if queries.is_filtered else None),
     )
-    return fuse(complete, [vector_hits], text_hits, reranker)
+    return fuse(complete, [vector_hits], text_hits, reranker, rows)
 
 
 def fuse(
@@ -44,13 +46,20 @@ def fuse(
     vector_hits: Sequence[DataFrame] = (),
     text_hits: DataFrame | None = None,
     reranker: Reranker | None = None,
+    rows: Fetchable | None = None,
 ) -> DataFrame:
     """One ranking per query, cut to its limit: keys, ``row_id``, ``_relevance_score`` and ``rank``.
 
-    The default reranker is reciprocal rank fusion.
+    The default reranker is reciprocal rank fusion. Columns that a reranker asks for are fetched from ``rows``.
     """
-    lists = RankedLists.from_hits(queries.keys, vector_hits, text_hits)
-    return queries.cut_to_limits((reranker or ReciprocalRankFusion()).rerank(lists, queries.largest_limit()))
+    reranker, lists = reranker or ReciprocalRankFusion(), RankedLists.from_hits(queries.keys, vector_hits, text_hits)
+    if queries.text in queries.frame.columns:
+        lists = replace(lists, queries=queries.frame.select(*queries.keys, F.col(queries.text).alias(QUERY_TEXT)))
+    if reranker.columns:
+        if rows is None:
+            raise ValueError(f"the reranker needs rows to take {list(reranker.columns)} from")
+        lists = replace(lists, entries=with_columns(lists.entries, rows, reranker.columns))
+    return queries.cut_to_limits(reranker.rerank(lists, queries.largest_limit()))
 
 
 def merge_results(results: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:

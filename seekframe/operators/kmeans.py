@@ -1,15 +1,14 @@
 """K-means for many sub-spaces at once, so that all codebooks of an index share each pass over the data.
 
-Starting points come from k-means++ (Arthur and Vassilvitskii, 2007) on a sample of bounded size,
-one task per sub-space. Lloyd's iterations then run over all vectors: each task sums its own, and
-only the sums are shuffled.
+Starting points come from scalable k-means++ (Bahmani et al., 2012): a few passes over all vectors draw candidates
+and weigh them, and k-means++ picks among those. Lloyd's iterations then run over all vectors until they settle:
+each task sums its own, and only the sums are shuffled.
 """
 
 from __future__ import annotations
 
 import logging
 import math
-import zlib
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from dataclasses import dataclass, replace
@@ -18,14 +17,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seekframe.functions.arrays import as_matrix, run_starts
+from seekframe.functions.arrays import as_binary, as_matrix, run_starts
 from seekframe.session import cached
 
 logger = logging.getLogger(__name__)
 
-MAX_ITERATIONS = 50
-SEED_SAMPLE_ROWS = 8192
-SEED_ROWS_PER_CENTROID = 16
+SEED_PASSES = 2
+CANDIDATES_PER_CENTROID = 4
 _SEED_DRAWS = 256
 _SEED_ITERATIONS = 6
 _CELLS_AT_ONCE = 1 << 17
@@ -87,23 +85,45 @@ def _means(sums: np.ndarray, centroids: np.ndarray) -> np.ndarray:
     return centroids + sums[..., :-2] / np.maximum(sums[..., -2:-1], 1)
 
 
-def _starting_points(sample: np.ndarray, k: int) -> np.ndarray:
+def _starting_points(candidates: np.ndarray, weights: np.ndarray, k: int) -> np.ndarray:
+    """Weighted k-means++ and a few of Lloyd's iterations on candidates that stand for ``weights`` vectors each."""
     random = np.random.default_rng(0)
-    squares = np.einsum("ij,ij->i", sample, sample)
-    gaps, chosen = np.full(len(sample), np.inf), []
-    drawn = random.integers(len(sample), size=1)
+    candidates, weights = candidates[weights > 0], weights[weights > 0]
+    squares = np.einsum("ij,ij->i", candidates, candidates)
+    gaps, chosen, drawn = np.full(len(candidates), np.inf), [], [weights.argmax()]
     while len(chosen) < k:
         chosen.extend(drawn)
-        to_drawn = squares[drawn, None] - 2 * sample[drawn] @ sample.T
+        to_drawn = squares[drawn, None] - 2 * candidates[drawn] @ candidates.T
         gaps = np.minimum(gaps, np.maximum(to_drawn.min(axis=0) + squares, 0))
-        odds = np.cumsum(gaps)
+        odds = np.cumsum(gaps * weights)
         drawn = np.searchsorted(odds, random.random(math.ceil(k / _SEED_DRAWS)) * odds[-1])
-    centroids = sample[chosen[:k]]
+    centroids = candidates[chosen[:k]]
     for _ in range(_SEED_ITERATIONS):
-        centroids = _means(_sums_by_centroid(sample, centroids), centroids)
+        nearest, pulls = nearest_centroid(candidates, centroids), np.zeros_like(centroids)
+        np.add.at(pulls, nearest, (candidates - centroids[nearest]) * weights[:, None])
+        centroids = centroids + pulls / np.maximum(np.bincount(nearest, weights, k), 1)[:, None]
     return centroids
 
 
+def _in_spaces(points: np.ndarray, spaces: int) -> np.ndarray:
+    """Vectors as sub-spaces by vectors by elements."""
+    return points.reshape(len(points), spaces, points.shape[1] // spaces).transpose(1, 0, 2)
+
+
+def _lots(points: np.ndarray, candidates: np.ndarray, seed: int) -> np.ndarray:
+    """Exponential lots, of which the least pick points in proportion to their squared distance from the candidates.
+
+    The chance comes from a hash of the point, so the draw does not depend on how the vectors are split into tasks.
+    """
+    words = np.ascontiguousarray(points).view(np.uint32)
+    hashes = words.astype(np.uint64) @ np.random.default_rng(seed).integers(2**64, size=words.shape[1], dtype=np.uint64)
+    lots = -np.log(((hashes >> 12) + 0.5) / 2**52)
+    if not len(candidates):
+        return lots
+    with np.errstate(divide="ignore", over="ignore"):
+        return lots / np.square(points - candidates[nearest_centroid(points, candidates)]).sum(axis=1)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Vectors packed into binary blocks, which pass between the JVM and Python without conversion."""
@@ -112,73 +132,86 @@ class TrainingSet:
     count: int
     dimension: int
     view: Callable[[np.ndarray], np.ndarray] = np.asarray
+    number_type: type = np.float32
 
     def viewed(self, view: Callable[[np.ndarray], np.ndarray]) -> TrainingSet:
-        """The same set, with ``view`` applied to each matrix of the original vectors."""
+        """The same set, with a cheap ``view`` applied to each matrix of the original vectors whenever it is read."""
         return replace(self, view=view)
 
+    @contextmanager
+    def transformed(self, view: Callable[[np.ndarray], np.ndarray]) -> Iterator[TrainingSet]:
+        """The same set, with a costly ``view`` applied once, for the length of a ``with`` block."""
+        matrices = self.viewed(view)._reader()
+
+        def transform(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            return (pa.record_batch({"block": [points.tobytes()]}) for points in matrices(batches))
+
+        with cached(self.blocks.mapInArrow(transform, "block binary")) as blocks:
+            yield TrainingSet(blocks, self.count, self.dimension, number_type=np.float64)
+
     def cluster(self, k: int, spaces: int = 1, tolerance: float = 0.005) -> Clustering:
         """Find ``k`` centroids in each of ``spaces`` equal slices of the vectors.
 
-        It stops when moving the centroids to their means would gain at most ``tolerance`` of the total.
+        It stops when moving the centroids to their means would gain at most ``tolerance`` of the total. Every earlier
+        iteration gains more than that, so it always gets there.
         """
         if not self.count:
             return Clustering(np.empty((spaces, 0, self.dimension // spaces)), *np.empty((2, spaces, 0)), [])
         moved, totals = self._seed(k, spaces), []
-        for iteration in range(1, MAX_ITERATIONS + 1):
+        while True:
             centroids = moved
             sums = self._sum_up(centroids)
             counts, distances = sums[..., -2], sums[..., -1]
             totals.append(float(distances.sum()))
-            logger.info("k-means iteration %d: total squared distance %g", iteration, totals[-1])
+            logger.info("k-means iteration %d: total squared distance %g", len(totals), totals[-1])
             moved = _means(sums, centroids)
             gain = (counts * np.square(moved - centroids).sum(axis=2)).sum()
             noise = np.finfo(np.float64).eps * (counts * np.square(centroids).sum(axis=2)).sum()
             if gain <= tolerance * totals[-1] + noise:
-                break
-        return Clustering(centroids, counts, distances, totals)
+                return Clustering(centroids, counts, distances, totals)
 
-    def _slicer(self, spaces: int) -> Callable[[Iterable[pa.RecordBatch], float], Iterator[np.ndarray]]:
-        """A task-side reader that yields a ``share`` of each block as sub-spaces by vectors by elements."""
-        dimension, view = self.dimension, self.view
+    def _reader(self) -> Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]]:
+        """A task-side reader that yields each block as a matrix."""
+        dimension, view, number_type = self.dimension, self.view, self.number_type
 
-        def slices(batches: Iterable[pa.RecordBatch], share: float) -> Iterator[np.ndarray]:
+        def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for block in (value.as_buffer() for batch in batches for value in batch["block"]):
-                vectors = np.frombuffer(block, np.float32).reshape(-1, dimension)
-                if share < 1:
-                    vectors = vectors[np.random.default_rng(zlib.crc32(block)).random(len(vectors)) < share]
-                points = view(vectors.astype(np.float64))
-                yield points.reshape(-1, spaces, dimension // spaces).transpose(1, 0, 2)
+                yield view(np.frombuffer(block, number_type).reshape(-1, dimension).astype(np.float64))
 
-        return slices
+        return matrices
 
     def _seed(self, k: int, spaces: int) -> np.ndarray:
-        share = max(SEED_SAMPLE_ROWS, SEED_ROWS_PER_CENTROID * k) / self.count
-        slices, width = self._slicer(spaces), self.dimension // spaces
+        candidates = np.empty((0, self.dimension))
+        for number in range(SEED_PASSES):
+            drawn = self._draw(CANDIDATES_PER_CENTROID * max(k, 16) // SEED_PASSES, candidates, number)
+            candidates = np.concatenate([candidates, drawn])
+        candidates = _in_spaces(candidates, spaces)
+        sums = self._sum_up(candidates)
+        return np.stack([_starting_points(*weighed, k) for weighed in zip(_means(sums, candidates), sums[..., -2])])
+
+    def _draw(self, wanted: int, candidates: np.ndarray, seed: int) -> np.ndarray:
+        """Of all vectors, up to ``wanted`` distinct ones with the least ``_lots``."""
+        matrices, dimension = self._reader(), self.dimension
 
         def draw(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            for sample in slices(batches, share):
-                if sample.size:
-                    numbers = np.arange(spaces, dtype=np.int32)
-                    yield pa.record_batch({"space": numbers, "block": [part.tobytes() for part in sample]})
-
-        def start(drawn: pa.Table) -> pa.Table:
-            sample = np.frombuffer(b"".join(sorted(drawn["block"].to_pylist()))).reshape(-1, width)
-            return pa.table({"space": drawn["space"][:1], "block": [_starting_points(sample, k).tobytes()]})
+            lots, drawn = np.empty(0), np.empty((0, dimension))
+            for points in matrices(batches):
+                lots, places = np.unique(np.append(lots, _lots(points, candidates, seed)), return_index=True)
+                lots, drawn = lots[:wanted], np.concatenate([drawn, points])[places[:wanted]]
+            yield pa.record_batch({"lot": lots, "point": as_binary(drawn)})
 
-        schema = "space int, block binary"
-        samples = self.blocks.mapInArrow(draw, schema).repartitionById(spaces, "space")
-        seeds = samples.groupBy("space").applyInArrow(start, schema).toArrow().sort_by("space")
-        return np.frombuffer(b"".join(seeds["block"].to_pylist())).reshape(spaces, k, width)
+        per_task = self.blocks.mapInArrow(draw, "lot double, point binary")
+        least = per_task.distinct().orderBy("lot", "point").limit(wanted).toArrow()
+        return np.frombuffer(b"".join(least["point"].to_pylist())).reshape(-1, dimension)
 
     def _sum_up(self, centroids: np.ndarray) -> np.ndarray:
         spaces, k, width = centroids.shape
-        slices = self._slicer(spaces)
+        matrices = self._reader()
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((spaces, k, width + 2))
-            for points in slices(batches, 1):
-                sums += list(map(_sums_by_centroid, points, centroids))
+            for points in matrices(batches):
+                sums += list(map(_sums_by_centroid, _in_spaces(points, spaces), centroids))
             cells = np.flatnonzero(sums)
             yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
 

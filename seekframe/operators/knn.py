@@ -93,7 +93,7 @@ class VectorScorer:
         """The query vector."""
         return [self.query_column]
 
-    def prepare(self, rows: pa.RecordBatch) -> PricedBlock:
+    def prepare(self, rows: pa.RecordBatch) -> VectorBlock | CodeBlock:
         """The rows' vectors, which must all be usable."""
         space, held = self.space, rows[self.space.column]
         if space.metric == "hamming":
@@ -189,6 +189,17 @@ class WithinDistance:
         verdicts[:, measurable] = ~refused
         return verdicts
 
+    def admits_pairs(self, queries: pa.RecordBatch, rows: pa.RecordBatch, pairs: Pairs) -> np.ndarray:
+        """The verdicts for some pairs. Only those whose query has a bound are measured."""
+        query, row = pairs
+        low, high = (queries[name].to_numpy(zero_copy_only=False)[query] for name in (self.low, self.high))
+        verdicts, measurable = np.isnan(low) & np.isnan(high), _usable_in_batch(rows[self.space.column], self.space)
+        due = np.flatnonzero(~verdicts & measurable[row])
+        block = VectorScorer(self.space, self.query_column).prepare(rows.select(self.row_columns).filter(measurable))
+        distances = block.measure(queries, (query[due], np.cumsum(measurable)[row[due]] - 1))
+        verdicts[due] = ~((distances < low[due]) | (distances >= high[due]))
+        return verdicts
+
 
 def _usable_in_batch(vectors: pa.Array, space: VectorSpace) -> np.ndarray:
     """``VectorSpace.usable`` for vectors that are already in a task."""

@@ -128,7 +128,7 @@ def pairwise_quality(scored: DataFrame, grades: DataFrame, keys: Sequence[str])
     levels = graded.selectExpr(*keys, f"{GRADE} AS rival").distinct()
     contest = [*keys, "worse", "better"]
     entrants = (
-        graded.join(levels, keys)
+        salted_join(graded, levels, keys, [ROW_ID])
         .where(f"{GRADE} <> rival")
         .selectExpr("*", f"least({GRADE}, rival) AS worse", f"greatest({GRADE}, rival) AS better")
     )

@@ -2,17 +2,22 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from seekframe.columns import ROW_ID, literal, quoted
-from seekframe.session import broadcast_if_few, materialize
+from seekframe.columns import ROW_ID, is_among, literal, quoted
+from seekframe.operators.skew import salted_join
+from seekframe.session import fits_broadcast, materialize
 
 MAX_PUSHED_VALUES = 4096
 MAX_PUSHED_VALUE_BYTES = 4096
 
+# Rows with a ``row_id``, or a function that gives at least those with a few wanted ids, and all for ``None``.
+Fetchable = DataFrame | Callable[[DataFrame | None], DataFrame]
+
 
 class WantedValues:
     """The non-null values of a DataFrame of one column.
@@ -22,37 +27,45 @@ class WantedValues:
     """
 
     def __init__(self, values: DataFrame):
-        self._values = values.toDF("value").where("value IS NOT NULL").distinct()
+        self.values = values.toDF("value").where("value IS NOT NULL").distinct()
 
     @cached_property
     def _listed(self) -> dict[bytes, int] | None:
         """Each value as encoded text with its hash; ``None`` if they are too many or too long."""
         text = "binary(string(value))"
         short = f"if(length({text}) <= {MAX_PUSHED_VALUE_BYTES}, {text}, NULL)"
-        head = self._values.selectExpr(short, "xxhash64(value)").take(MAX_PUSHED_VALUES + 1)
+        head = self.values.selectExpr(short, "xxhash64(value)").take(MAX_PUSHED_VALUES + 1)
         listed = {None if text is None else bytes(text): hashed for text, hashed in head}
         return None if len(head) > MAX_PUSHED_VALUES or None in listed else listed
 
+    def as_texts(self) -> list[str] | None:
+        """The wanted values as text, unless they are too many to list."""
+        return None if self._listed is None else [text.decode(errors="replace") for text in self._listed]
+
     def as_filter(self, column: str) -> str | None:
         """SQL that tests ``column`` for the wanted values, unless they are too many to list."""
         if self._listed is None:
             return None
-        data_type = self._values.schema[0].dataType
-        return _is_among(column, [literal(text, data_type) for text in sorted(self._listed)])
+        data_type = self.values.schema[0].dataType
+        return is_among(column, [literal(text, data_type) for text in sorted(self._listed)])
 
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` holds a wanted value."""
         listed = self.as_filter(column)
         if listed is None:
-            return rows.join(self._values.toDF(column), column, "left_semi").select(*map(quoted, rows.columns))
+            return rows.join(self.values.toDF(column), column, "left_semi").select(*map(quoted, rows.columns))
         return rows.where(listed)
 
     def keep_buckets(self, rows: DataFrame, column: str, bucket: str, buckets: int) -> DataFrame:
-        """Skip the buckets that hold no wanted value, where that is known. ``bucket`` is ``bucket_of(column)``."""
+        """Skip the buckets that hold no wanted value, however many are wanted. ``bucket`` is ``bucket_of(column)``."""
+        data_type = rows.schema[column].dataType
         # Equal numbers of different types have different hashes.
-        if self._listed is None or rows.schema[column].dataType != self._values.schema[0].dataType:
-            return rows
-        return rows.where(_is_among(bucket, sorted({hashed % buckets for hashed in self._listed.values()})))
+        if self._listed is not None and data_type == self.values.schema[0].dataType:
+            needed = {hashed % buckets for hashed in self._listed.values()}
+        else:
+            typed = self.values.select(F.col("value").try_cast(data_type))
+            needed = {number for (number,) in typed.selectExpr(bucket_of("value", buckets)).distinct().collect()}
+        return rows.where(is_among(bucket, sorted(needed)))
 
 
 def within_span(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
@@ -64,20 +77,26 @@ def within_span(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
     return rows.where(f"{name} BETWEEN {literal(span[0], data_type)} AND {literal(span[1], data_type)}")
 
 
-def with_columns(hits: DataFrame, rows: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Fetch columns of ``rows`` for the final hits only.
+def with_columns(hits: DataFrame, rows: Fetchable, columns: Sequence[str]) -> DataFrame:
+    """Fetch columns of ``rows`` for the final hits only. The hits are written out first; see ``fetch``."""
+    return fetch(materialize(hits), rows, columns)
+
 
-    The hits are written and counted first. If they are few, they are broadcast and the table is not shuffled.
+def fetch(stored_hits: DataFrame, rows: Fetchable, columns: Sequence[str]) -> DataFrame:
+    """Join hits, which must be cheap to read again, with columns of their rows.
+
+    If they pass a size check they are broadcast, the table is not shuffled, and a stored table opens only the files
+    that can hold them. Otherwise the join is salted, since many hits may name one popular row.
     """
-    written = materialize(hits)
-    return broadcast_if_few(written, written.count()).join(rows.select(ROW_ID, *map(quoted, columns)), ROW_ID)
+    are_few = fits_broadcast(stored_hits)
+    if not isinstance(rows, DataFrame):
+        rows = rows(stored_hits if are_few else None)
+    rows = rows.selectExpr(ROW_ID, *map(quoted, columns))
+    if are_few:
+        return F.broadcast(stored_hits).join(rows, ROW_ID)
+    return salted_join(stored_hits, rows, [ROW_ID], stored_hits.columns)
 
 
 def bucket_of(column: str, buckets: int) -> str:
     """SQL for the hash bucket of a value."""
     return f"CAST(pmod(xxhash64({quoted(column)}), {buckets}) AS INT)"
-
-
-def _is_among(column: str, constants: list[str] | list[int]) -> str:
-    """SQL that tests ``column`` against a possibly empty list of SQL constants."""
-    return f"{quoted(column)} IN ({', '.join(map(str, constants))})" if constants else "false"

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seekframe.columns import ROW_ID, quoted
-from seekframe.functions.arrays import place_in_run, run_starts
+from seekframe.functions.arrays import run_starts
 from seekframe.functions.text import tokenize
 from seekframe.operators.lookup import WantedValues
 from seekframe.session import materialize, spread
@@ -86,8 +86,8 @@ class ScannedText:
     def blocks_for(self, terms: DataFrame, with_positions: bool = False) -> tuple[DataFrame, Totals]:
         """See ``TextSource``."""
         seen = Observation()
-        blocks = invert(self.rows, self.columns, self.tokenizer, with_positions)
         wanted = WantedValues(terms.union(length_term(terms.sparkSession)))
+        blocks = invert(self.rows, self.columns, self.tokenizer, with_positions, wanted.as_texts())
         kept = materialize(wanted.keep(blocks, "term").observe(seen, *Totals.aggregates(len(self.columns))))
         return kept.where(f"term <> '{LENGTH_TERM}'"), Totals.from_aggregates(seen.get, len(self.columns))
 
@@ -97,10 +97,13 @@ def length_term(spark: SparkSession) -> DataFrame:
     return spark.sql(f"SELECT '{LENGTH_TERM}' AS term")
 
 
-def invert(rows: DataFrame, columns: Sequence[str], tokenizer: str, with_positions: bool = True) -> DataFrame:
-    """The blocks of the text ``columns``."""
+def invert(
+    rows: DataFrame, columns: Sequence[str], tokenizer: str, with_positions: bool = True, only: list[str] | None = None
+) -> DataFrame:
+    """The blocks of the text ``columns``. Given ``only`` some terms, other tokens are dropped before the sorting."""
     texts = spread(rows.select(ROW_ID, *map(quoted, columns)), ROW_ID)
-    return _invert_tokens(texts.select(ROW_ID, *(tokenize(c, tokenizer).alias(c) for c in columns)), with_positions)
+    tokens = texts.select(ROW_ID, *(tokenize(column, tokenizer).alias(column) for column in columns))
+    return _invert_tokens(tokens, with_positions, only)
 
 
 def unpack(blocks: DataFrame, with_positions: bool = False, keep: Sequence[str] = ()) -> DataFrame:
@@ -136,18 +139,20 @@ def vocabularies(rows: DataFrame, column: str, tokenizers: Sequence[str]) -> Dat
     return term_statistics(blocks).select(tokenizer.alias("tokenizer"), "term", "df", "total_tf")
 
 
-def _invert_tokens(tokens: DataFrame, with_positions: bool) -> DataFrame:
+def _invert_tokens(tokens: DataFrame, with_positions: bool, only: list[str] | None = None) -> DataFrame:
     """Blocks from rows of a row id and one list of tokens per field."""
 
     def invert_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for field, lists in enumerate(batch.columns[1:]):
-                yield from map(_as_blocks, _postings(batch[ROW_ID], lists, field, with_positions))
+                yield from map(_as_blocks, _postings(batch[ROW_ID], lists, field, with_positions, only))
 
     return tokens.mapInArrow(invert_batches, BLOCK_SCHEMA)
 
 
-def _postings(row_ids: pa.Array, tokens: pa.Array, field: int, with_positions: bool) -> Iterator[pa.RecordBatch]:
+def _postings(
+    row_ids: pa.Array, tokens: pa.Array, field: int, with_positions: bool, only: list[str] | None
+) -> Iterator[pa.RecordBatch]:
     """The postings of one field grouped by term, and then those of the length term."""
     lengths = pc.list_value_length(tokens).to_numpy()
 
@@ -155,13 +160,15 @@ def _postings(row_ids: pa.Array, tokens: pa.Array, field: int, with_positions: b
         about = {ROW_ID: row_ids.take(documents).cast(pa.int64()), "tf": tf, "doc_length": lengths[documents]}
         return pa.record_batch({"term": terms, "field": np.full(len(terms), field, np.int32), **about})
 
-    coded, document_of_token = tokens.flatten().dictionary_encode(), pc.list_parent_indices(tokens).to_numpy()
+    flat, document_of_token = tokens.flatten(), pc.list_parent_indices(tokens).to_numpy()
+    kept = np.arange(len(flat)) if only is None else np.flatnonzero(pc.is_in(flat, pa.array(only, flat.type)))
+    coded, document_of_token = (flat if only is None else flat.take(kept)).dictionary_encode(), document_of_token[kept]
     by_term = pc.sort_indices(coded.indices).to_numpy()
     bounds = _run_bounds(coded.indices.to_numpy()[by_term], document_of_token[by_term])
     firsts = by_term[bounds[:-1]]
     postings = batch(coded.take(firsts), document_of_token[firsts], np.diff(bounds))
     if with_positions:
-        places = place_in_run(document_of_token)[by_term].astype(np.int32)
+        places = (kept - (np.cumsum(lengths) - lengths)[document_of_token])[by_term].astype(np.int32)
         postings = postings.append_column("positions", pa.ListArray.from_arrays(bounds, places))
     yield postings
 

@@ -9,6 +9,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 from functools import partial
+from typing import Literal
 
 import numpy as np
 import pyarrow as pa
@@ -27,13 +28,13 @@ PARTITION = "partition_id"
 CODES = "codes"
 
 DEFAULT_PARTITIONS = 256
-# Bounds the model, which every task receives.
-MAX_PARTITIONS = 16_384
 CODEWORDS = 256
 CODEBOOK_TOLERANCE = 0.02
 
 _QUERIES_AT_ONCE = 512
 
+PartitionCount = int | Literal["sqrt"] | None
+
 
 def default_sub_vectors(dimension: int) -> int:
     """The fewest equal sub-vectors of at most 16 elements."""
@@ -113,46 +114,66 @@ class Quantizer:
         numbers = (f"int(conv(hex(substring({codes}, {place + 1}, 1)), 16, 10))" for place in range(self.sub_vectors))
         return F.expr(f"if({codes} IS NULL, NULL, array({', '.join(numbers)}))")
 
-    def probe(self, vector: str, count: Column) -> Column:
-        """The ``count`` most promising partitions for a usable query vector, best first."""
-        offsets = np.zeros(1) if self.metric == "dot" else np.square(self.centroids).sum(axis=1) / 2
+    def probe(self, vector: str, count: Column, reach: float = 1.0, beyond: Column | None = None) -> Column:
+        """The most promising partitions for a usable query vector, best first.
+
+        These are at least ``count``, and all whose centroid is less than ``reach`` times as far as the nearest, so a
+        query between many clusters looks into more of them. A query for rows ``beyond`` a distance gets ``count``
+        partitions on top of all whose centroid is within ``reach`` times that distance.
+        """
 
-        def probe_batch(vectors: pa.Array, counts: pa.Array) -> pa.Array:
+        def probe_batch(vectors: pa.Array, counts: pa.Array, floors: pa.Array) -> pa.Array:
             points = _as_points(as_matrix(vectors, self.dimension), self.metric)
-            wanted = np.minimum(counts.to_numpy(), len(self.centroids))
+            wanted, floors = counts.to_numpy().astype(np.int64), floors.to_numpy(zero_copy_only=False)[:, None]
             chosen = [np.empty(0, np.int32)]
             for start in range(0, len(points), _QUERIES_AT_ONCE):
                 part = slice(start, start + _QUERIES_AT_ONCE)
-                ranking = _least_first(offsets - points[part] @ self.centroids.T, wanted[part].max())
+                distances = self._distances_to_centroids(points[part])
+                near = (distances < reach * np.maximum(distances.min(axis=1, keepdims=True), 0)).sum(axis=1)
+                passed = (distances < np.maximum(floors[part], reach * floors[part])).sum(axis=1)
+                wanted[part] = np.clip(wanted[part] + passed, near * (self.metric != "dot"), len(self.centroids))
+                ranking = _least_first(distances, wanted[part].max())
                 chosen.append(ranking[np.arange(ranking.shape[1]) < wanted[part, None]])
             return pa.ListArray.from_arrays(np.append(0, np.cumsum(wanted)).astype(np.int32), np.concatenate(chosen))
 
-        return F.arrow_udf(probe_batch, "array<int>")(quoted(vector), count)
+        floor = (F.lit(None) if beyond is None else beyond).cast("double")
+        return F.arrow_udf(probe_batch, "array<int>")(quoted(vector), count, floor)
+
+    def _distances_to_centroids(self, points: np.ndarray) -> np.ndarray:
+        """Points by centroids, in the unit of the metric. Between unit vectors, cosine is half the squared distance."""
+        products = points @ self.centroids.T
+        if self.metric == "dot":
+            return 1 - products
+        squared = np.square(self.centroids).sum(axis=1) - 2 * products + np.square(points).sum(axis=1, keepdims=True)
+        return squared / 2 if self.metric == "cosine" else squared
 
 
 def train_quantizer(
-    rows: DataFrame, space: VectorSpace, partitions: int = DEFAULT_PARTITIONS, sub_vectors: int | None = None
+    rows: DataFrame, space: VectorSpace, partitions: PartitionCount = None, sub_vectors: int | None = None
 ) -> Quantizer:
     """Learn a model from all usable vectors.
 
-    There are at most as many ``partitions`` as the square root of their number.
+    ``partitions`` is an exact number, or ``"sqrt"`` for the square root of the number of vectors, which suits a
+    table that keeps growing. By default it is that square root, up to 256. Every task receives the whole model.
     """
     if space.metric == "hamming":
         raise ValueError("binary codes are searched exactly and take no vector index")
-    if not 0 < partitions <= MAX_PARTITIONS:
-        raise ValueError(f"partitions must be from 1 to {MAX_PARTITIONS}, not {partitions}")
+    if partitions not in (None, "sqrt") and partitions < 1:
+        raise ValueError(f"partitions must be positive, not {partitions}")
     if sub_vectors is not None and (sub_vectors <= 0 or space.dimension % sub_vectors):
         raise ValueError(f"{sub_vectors} sub-vectors do not divide a vector of {space.dimension} elements")
     as_points = partial(_as_points, metric=space.metric)
     vectors = spread(rows.where(space.usable()).select(ROW_ID, quoted(space.column)), ROW_ID).drop(ROW_ID)
 
     with training_set(vectors, space.dimension) as training:
-        coarse = training.viewed(as_points).cluster(min(partitions, math.isqrt(training.count)))
+        root = math.isqrt(training.count)
+        count = {None: min(DEFAULT_PARTITIONS, root), "sqrt": root}.get(partitions, partitions)
+        coarse = training.viewed(as_points).cluster(count)
         partitioner = Quantizer(space.metric, coarse)
         if sub_vectors is None:
             return partitioner
-        residuals = training.viewed(lambda block: partitioner.split(block)[1])
-        codebooks = residuals.cluster(min(CODEWORDS, training.count), sub_vectors, CODEBOOK_TOLERANCE)
+        with training.transformed(lambda block: partitioner.split(block)[1]) as residuals:
+            codebooks = residuals.cluster(min(CODEWORDS, training.count), sub_vectors, CODEBOOK_TOLERANCE)
     return Quantizer(space.metric, coarse, codebooks)
 
 

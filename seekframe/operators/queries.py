@@ -81,6 +81,12 @@ class QueryBatch:
         passes = all_hold(filters, "hit", "query")
         return hits.alias("hit").join(self.frame.alias("query"), [*same_query, passes], "left_semi")
 
+    @property
+    def row_columns(self) -> list[str]:
+        """The columns of the rows that the searches filter on."""
+        names = [self.within, *(name for condition in self.conditions for name in condition.row_columns)]
+        return list(dict.fromkeys(filter(None, names)))
+
     @property
     def is_filtered(self) -> bool:
         """Whether the searches look at other columns of the rows than the searched one."""

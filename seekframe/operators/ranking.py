@@ -15,7 +15,8 @@ Order = Sequence[str | Column]
 
 # Spark trims groups ahead of a window's shuffle up to this limit (windowGroupLimitThreshold).
 GROUP_LIMIT_THRESHOLD = 1000
-SALTS = 1024
+# Beyond that, a group is trimmed in this many shares, and then in fewer, so that no task merges over 32 lists.
+SHARES = (1024, 32)
 
 
 def _row_number(keys: Order, order: Order) -> Column:
@@ -31,8 +32,10 @@ def top_k(rows: DataFrame, keys: Sequence[str], order: Order, limit: int) -> Dat
     if limit > GROUP_LIMIT_THRESHOLD:
         # Ids and text come out the same when a task is retried; sums of floats and lists may not.
         stable = [quoted(field.name) for field in rows.schema if isinstance(field.dataType, IntegralType | StringType)]
-        salt = F.pmod(F.xxhash64(F.lit(0), *stable), F.lit(SALTS))
-        rows = rows.withColumn(RANK, _row_number([*keys, salt], order)).where(f"{RANK} <= {limit}")
+        for shares in SHARES:
+            salt = F.pmod(F.xxhash64(F.lit(0), *stable), F.lit(shares))
+            placed = rows.withColumn("_place", _row_number([*keys, salt], order))
+            rows = placed.where(f"_place <= {limit}").drop("_place")
     return rows.withColumn(RANK, _row_number(keys, order)).where(f"{RANK} <= {limit}")
 
 

@@ -11,12 +11,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seekframe.columns import DISTANCE, RANK, RELEVANCE, ROW_ID, SCORE, require_columns
+from seekframe.functions.text import tokenize
 from seekframe.operators.ranking import Order, first_per_key, number_rows, top_k
-from seekframe.operators.skew import has_hot_group
+from seekframe.operators.skew import has_hot_group, salted_join
 
 LIST_NO = "list_no"
 POSITION = "position"
 RAW_SCORE = "raw_score"
+QUERY_TEXT = "query_text"
 
 # List 0 is the text search, whose raw score is higher for better hits. Lists from 1 on are vector
 # searches, whose raw score is a distance.
@@ -29,14 +31,17 @@ class RankedLists:
     """The result lists of many queries.
 
     Attributes:
-        entries: The ``keys``, ``list_no``, ``position`` (from 0, without gaps), ``row_id`` and ``raw_score``.
+        entries: The ``keys``, ``list_no``, ``position`` (from 0, without gaps), ``row_id`` and ``raw_score``,
+            and the ``columns`` of the rows that the reranker asks for.
         keys: Columns that identify a query.
         hot: Whether one query may have more entries than one task should sort.
+        queries: The ``keys`` and ``query_text`` of each query, where a search supplies them.
     """
 
     entries: DataFrame
     keys: Sequence[str]
     hot: bool = False
+    queries: DataFrame | None = None
 
     @classmethod
     def from_hits(
@@ -66,6 +71,10 @@ class RankedLists:
         lists = cls(named.dropDuplicates([*keys, LIST_NO, order]), keys, has_hot_group(named, keys))
         return lists._positioned(lists.entries, [*keys, LIST_NO], [order])
 
+    def joined(self, other: DataFrame, on: Sequence[str]) -> DataFrame:
+        """The entries with the columns of ``other``, which has a row per query or list. Long lists are split up."""
+        return salted_join(self.entries, other, on, [ROW_ID]) if self.hot else self.entries.join(other, list(on))
+
     def separately(self) -> RankedLists:
         """Treat each list as a query of its own."""
         return replace(self, keys=[*self.keys, LIST_NO])
@@ -78,7 +87,7 @@ class RankedLists:
         entries = self.entries
         if deduplicate:
             is_lone = entries.groupBy(*self.keys).agg(F.expr(f"min({LIST_NO}) = max({LIST_NO}) AS _lone"))
-            marked = entries.join(is_lone, list(self.keys)).selectExpr("*", f"if(_lone, {POSITION}, NULL) AS _own")
+            marked = self.joined(is_lone, self.keys).selectExpr("*", f"if(_lone, {POSITION}, NULL) AS _own")
             entries = first_per_key(marked, [*self.keys, ROW_ID, "_own"], _in_sequence()).drop("_lone", "_own")
         return self._positioned(entries, self.keys, _in_sequence())
 
@@ -97,7 +106,12 @@ def _in_sequence() -> Order:
 
 
 class Reranker(ABC):
-    """The hook for ranking fused results: implement ``score``, and pass the object to any hybrid search."""
+    """The hook for ranking fused results: implement ``score``, and pass the object to any hybrid search.
+
+    The search hands it the query texts, and adds the ``columns`` that it names to each entry.
+    """
+
+    columns: Sequence[str] = ()
 
     @abstractmethod
     def score(self, lists: RankedLists) -> DataFrame:
@@ -170,4 +184,26 @@ class WeightedBlend(Reranker):
         vector_part = f"{self.vector_weight}D * {best_worth(f'high - {RAW_SCORE}', '<>')}"
         text_part = f"{self.text_weight}D * {best_worth(f'{RAW_SCORE} - low', '=')}"
         blend = F.expr(f"round({vector_part} + {text_part}, {self.decimals}) AS {RELEVANCE}")
-        return entries.join(spans, per_list).groupBy(*lists.keys, ROW_ID).agg(blend)
+        return replace(lists, entries=entries).joined(spans, per_list).groupBy(*lists.keys, ROW_ID).agg(blend)
+
+
+@dataclass(frozen=True)
+class FieldMatch(Reranker):
+    """Adds to reciprocal rank fusion the share of the query's distinct tokens that the row's ``column`` holds."""
+
+    column: str
+    k: int = 60
+    decimals: int = 9
+
+    @property
+    def columns(self) -> list[str]:
+        """The column to compare the query with."""
+        return [self.column]
+
+    def score(self, lists: RankedLists) -> DataFrame:
+        """See ``Reranker``."""
+        asked = F.array_distinct(tokenize(QUERY_TEXT))
+        share = F.try_divide(F.size(F.array_intersect(asked, tokenize(self.column))), F.size(asked))
+        total = F.coalesce(F.max(share), F.lit(0.0)) + F.expr(f"sum(1D / ({self.k} + {POSITION}))")
+        entries = lists.joined(lists.queries, lists.keys)
+        return entries.groupBy(*lists.keys, ROW_ID).agg(F.round(total, self.decimals).alias(RELEVANCE))

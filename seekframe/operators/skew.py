@@ -11,8 +11,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seekframe.columns import quoted
-from seekframe.session import MAX_BROADCAST_ROWS, estimated_bytes, materialize, partitions_for_costly_rows
+from seekframe.columns import ROW_ID, quoted
+from seekframe.session import (
+    MAX_BROADCAST_ROWS,
+    estimated_bytes,
+    fits_broadcast,
+    materialize,
+    partitions_for_costly_rows,
+)
 
 SALT = "_salt"
 
@@ -82,3 +88,15 @@ def salted_join(
     """An inner, left, semi or anti join of ``many``, whose keys may be hot, with ``few``; see ``salted``."""
     left, right = salted(many, few, keys, spread_by)
     return left.join(right, [*keys, SALT], how).drop(SALT)
+
+
+def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, spread_by: Sequence[str] = (ROW_ID,)) -> DataFrame:
+    """A semi or anti join of ``rows``, in which a key may be hot, on all columns of ``keys``.
+
+    Keys that pass a size check are broadcast, so the rows are read once and stay in place. Else the join is salted.
+    """
+    if fits_broadcast(keys):
+        joined = rows.join(F.broadcast(keys), keys.columns, how)
+    else:
+        joined = salted_join(rows, keys.distinct(), keys.columns, spread_by, how)
+    return joined.selectExpr(*map(quoted, rows.columns))

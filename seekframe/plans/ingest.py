@@ -11,6 +11,8 @@ from pyspark.sql.types import StructType
 
 from seekframe.columns import REASON
 from seekframe.functions.row_dictionaries import parse_row_dictionaries
+from seekframe.operators.changes import absent_from
+from seekframe.operators.skew import filter_by_keys
 from seekframe.session import cached, concurrently, materialize, spread
 from seekframe.sources.schema import has_bad_vector
 from seekframe.sources.snapshot import Batch
@@ -75,6 +77,7 @@ def ingest_whole_uploads(
 
     The report has ``line_count``, ``malformed_lines``, ``bad_vector_lines``, ``rows_written`` as
     counted in the table, and for a refused upload its ``first_faulty_line`` with the ``reason``.
+    A ``line`` that the table holds already is not appended again.
     """
     faulty_line = f"if({REASON} IS NOT NULL OR {BAD_VECTOR}, {line}, NULL)"
     figures = [
@@ -86,8 +89,8 @@ def ingest_whole_uploads(
     ]
     with cached(check_lines(lines, fields)) as checked:
         report = materialize(checked.groupBy(upload).agg(*map(F.expr, figures)))
-        refused = report.where("first_faulty_line IS NOT NULL")
-        accepted = checked.where(f"{faulty_line} IS NULL").join(refused, upload, "left_anti")
-        table.add(accepted.select(*table.schema.names), batch=batch)
+        refused = report.where("first_faulty_line IS NOT NULL").select(upload)
+        accepted = filter_by_keys(checked.where(f"{faulty_line} IS NULL"), refused, "left_anti", [line])
+        table.add(absent_from(accepted.select(*table.schema.names), table.read(), [line]), batch=batch)
     stored = table.read().groupBy(upload).agg(F.expr("count(*) AS rows_written"))
     return report.join(stored, upload, "left").fillna({"rows_written": 0})

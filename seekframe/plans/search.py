@@ -2,31 +2,33 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from functools import partial
 from typing import Literal, get_args
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from seekframe.columns import RANK, ROW_ID, quoted, require_columns
 from seekframe.errors import NotFoundError, SchemaError
 from seekframe.functions.arrays import as_lists
 from seekframe.functions.vectors import resolve_metric
 from seekframe.indexes.catalog import IndexCatalog
-from seekframe.indexes.scalar import BTreeIndex
 from seekframe.indexes.text import TextIndex
 from seekframe.indexes.vector import INDEXED, VectorIndex
 from seekframe.operators.ann import DEFAULT_PROBES
 from seekframe.operators.bm25 import phrase_search, text_search
 from seekframe.operators.hybrid import fuse
 from seekframe.operators.knn import VectorSpace, WithinDistance, nearest_neighbours
+from seekframe.operators.lookup import with_columns
 from seekframe.operators.postings import ScannedText, TextSource
 from seekframe.operators.queries import DEFAULT_LIMIT, QueryBatch
 from seekframe.operators.ranking import cut_into_batches, with_batches
 from seekframe.operators.rerank import Reranker
-from seekframe.session import broadcast_if_few
+from seekframe.plans.indexed_filters import rows_where
 from seekframe.sources.schema import vector_dimensions
 from seekframe.sources.snapshot import Snapshot
 from seekframe.sources.store import RowStore
@@ -37,6 +39,8 @@ QueryVectors = Sequence[float] | Sequence[Sequence[float]] | np.ndarray | pa.Arr
 # The underscores keep these apart from the table's own columns.
 QUERY_INDEX = "_query_index"
 HIT_RANK = "_rank"
+# The selected columns of a row as one struct, or null if the row fails a post-filter.
+_SHOWN = "_shown"
 
 
 @dataclass(frozen=True)
@@ -117,7 +121,7 @@ class Search:
         return replace(self, _metric=resolve_metric(name), _decimals=decimals)
 
     def distance_range(self, low: float | None = None, high: float | None = None) -> Search:
-        """Keep rows with low <= distance < high; ``None`` or NaN is open. Such a search is exact."""
+        """Keep rows with low <= distance < high; ``None`` or NaN is open. Distances are then true ones."""
         return replace(self, _range=(low, high))
 
     def probes(self, partitions: int) -> Search:
@@ -183,35 +187,30 @@ class Search:
         names = snapshot.schema.names if self._columns is None else self._columns
         return list(map(quoted, dict.fromkeys([*names, ROW_ID] if self._with_row_id else names)))
 
-    def _rows(self, snapshot: Snapshot, where: str | None) -> DataFrame:
-        rows = self.store.rows(snapshot)
-        if where is None:
-            return rows
-        for index in IndexCatalog(self.store).all(snapshot):
-            if isinstance(index, BTreeIndex):
-                rows = rows.where(index.shortcut(where) or "true")
-        return rows.where(where)
-
     def _scan(self, snapshot: Snapshot) -> DataFrame:
-        rows = self._rows(snapshot, self._where)
+        rows = rows_where(self.store, snapshot, self._where)
         return rows.orderBy(ROW_ID).limit(self._limit) if self._limit else rows
 
     def _described_hits(self, snapshot: Snapshot) -> DataFrame:
-        hits, rows = self._hits(snapshot).withColumnRenamed(RANK, HIT_RANK), self.store.rows(snapshot)
-        if self._where and not self._prefilter:
-            rows = rows.where(self._where)
-        rows = rows.select(*dict.fromkeys([quoted(ROW_ID), *self._shown(snapshot)]))
-        described = rows.join(broadcast_if_few(hits, self._query_count() * (self._limit or DEFAULT_LIMIT)), ROW_ID)
-        scores = [name for name in hits.columns if name not in (QUERY_INDEX, ROW_ID, HIT_RANK)]
-        return described.select(*self._shown(snapshot), *scores, *self._order())
-
-    def _hits(self, snapshot: Snapshot) -> DataFrame:
+        def packed(rows: DataFrame) -> DataFrame:
+            passes = self._where if self._where and not self._prefilter else "true"
+            return rows.withColumn(_SHOWN, F.when(F.expr(passes), F.struct(*self._shown(snapshot) or [ROW_ID])))
+
+        hits = self._hits(snapshot, packed).withColumnRenamed(RANK, HIT_RANK)
+        if _SHOWN not in hits.columns:
+            hits = with_columns(hits, lambda near: packed(self.store.rows_near(snapshot, near)), [_SHOWN])
+        scores = [name for name in hits.columns if name not in (QUERY_INDEX, ROW_ID, HIT_RANK, _SHOWN)]
+        shown = [f"{_SHOWN}.{name}" for name in self._shown(snapshot)]
+        return hits.where(f"{_SHOWN} IS NOT NULL").select(*shown, *scores, *self._order())
+
+    def _hits(self, snapshot: Snapshot, packed: Callable[[DataFrame], DataFrame] | None = None) -> DataFrame:
+        """The hits. A plain exact search reads every row anyway, so it brings along what ``packed`` adds to them."""
         by_vector, by_text = self._vectors is not None, self._text is not None and self.query_type != "vector"
         needs = {"auto": by_vector or by_text, "vector": by_vector, "fts": by_text, "hybrid": by_vector and by_text}
         if not needs[self.query_type]:
             raise ValueError(f"this {self.query_type} search lacks its vector or its text")
         where = self._where if self._prefilter else None
-        rows = self._rows(snapshot, where)
+        rows = rows_where(self.store, snapshot, where)
         queries = QueryBatch(self._query_frame(), [QUERY_INDEX], self._limit or DEFAULT_LIMIT)
 
         vector_hits, text_hits = [], None
@@ -219,18 +218,20 @@ class Search:
             index, space = self._vector_source(snapshot)
             if self._range:
                 queries = replace(queries, conditions=[WithinDistance(space)])
-            if index is None or self._range:
+            if index is None and packed and not (by_text or self._reranker):
+                return nearest_neighbours(packed(rows), queries, space, carry=[_SHOWN])
+            if index is None:
                 vector_hits = [nearest_neighbours(rows, queries, space)]
             else:
                 probes = self._probes or DEFAULT_PROBES
-                found = index.search(queries, probes, self._refine_factor, where, self._decimals)
+                found = index.search(queries, probes, self._refine_factor, where, self._decimals, attributes=rows)
                 vector_hits = [found.drop(INDEXED)]
         if by_text:
             search = phrase_search if self._phrase else text_search
             text_hits = search(self._text_source(snapshot), queries, rows if where or queries.is_filtered else None)
 
         if self._reranker or (by_vector and by_text):
-            return fuse(queries, vector_hits, text_hits, self._reranker)
+            return fuse(queries, vector_hits, text_hits, self._reranker, partial(self.store.rows_near, snapshot))
         return vector_hits[0] if by_vector else text_hits
 
     def _query_frame(self) -> DataFrame:

@@ -65,7 +65,7 @@ def _found(
     """For each query and setting, how many of the hits that refinement would keep are within reach."""
     keys = list(queries.keys)
     pairs = candidates.select(*keys, ROW_ID).distinct()
-    measured = with_true_distance(pairs, index.table_rows(), queries, index.space)
+    measured = with_true_distance(pairs, index.table_rows, queries, index.space)
     good = measured.join(truth, keys).where(f"{DISTANCE} <= reach").select(*keys, ROW_ID, "wanted")
     return (
         _for_each(candidates.join(good, [*keys, ROW_ID]), "refine_factor", refine_factors)

@@ -11,6 +11,7 @@ from typing import Any
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
+from seekframe.columns import bytes_of
 from seekframe.errors import SeekframeError
 from seekframe.sources.files import new_path
 
@@ -24,6 +25,7 @@ COSTLY_PARTITIONS_PER_CORE = 4
 MAX_CONCURRENT_JOBS = 8
 # The most rows of a few ids and numbers that are broadcast, to spare a wide table its shuffle.
 MAX_BROADCAST_ROWS = 2_000_000
+MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
@@ -47,7 +49,7 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     context = spark.sparkContext
     root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if not root:
-        if not context.master.startswith("local"):
+        if context.master.partition("[")[0] != "local":
             raise SeekframeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="seekframe-"))
         root = context.getCheckpointDir()
@@ -81,6 +83,13 @@ def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
     return narrow.hint("broadcast") if rows <= MAX_BROADCAST_ROWS else narrow
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether ``frame`` is within the bounds for a broadcast. Its rows and bytes are measured in Spark."""
+    figures = "count(*)", f"sum({bytes_of('whole', frame.schema)})"
+    rows, size = frame.selectExpr("struct(*) AS whole").selectExpr(*figures).first()
+    return rows <= MAX_BROADCAST_ROWS and (size or 0) <= MAX_BROADCAST_BYTES
+
+
 def estimated_bytes(frame: DataFrame) -> int:
     """The size that Spark's optimizer expects ``frame`` to have. No data is read."""
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import posixpath
+import re
 import uuid
 from collections.abc import Iterable
 from typing import NamedTuple
@@ -11,6 +12,8 @@ from pyspark.sql import SparkSession
 
 # Paths that this process made. Nothing else is ever removed.
 _made_here: set[str] = set()
+# Spark's readers pass over names that start like this, unless they name a partition.
+_HIDDEN = re.compile(r"/(\.|_[^=/]*(/|$))")
 
 
 class Usage(NamedTuple):
@@ -20,6 +23,13 @@ class Usage(NamedTuple):
     bytes: int
 
 
+class DataFile(NamedTuple):
+    """A file's size, and when it last changed, in milliseconds since 1970."""
+
+    bytes: int
+    modified_at: int
+
+
 class Files:
     """Access to the file system that holds ``root``, with the session's Hadoop settings."""
 
@@ -47,9 +57,24 @@ class Files:
         summary = self._system.getContentSummary(self._path(path))
         return Usage(summary.getFileCount(), summary.getLength())
 
-    def modified_at(self, path: str) -> int:
-        """When ``path`` last changed, in milliseconds since 1970."""
-        return self._system.getFileStatus(self._path(path)).getModificationTime()
+    def address(self, path: str) -> str:
+        """``path`` as the full URI that Spark shows in ``_metadata.file_path``."""
+        return self._path(self._system.makeQualified(self._path(path)).toString()).toUri().toString()
+
+    def data_files(self, path: str) -> dict[str, DataFile]:
+        """The files that Spark reads at or below ``path``, each named by what it adds to the path's ``address``."""
+        top = len(self._system.makeQualified(self._path(path)).toUri().getRawPath())
+        found, pending = {}, [self._path(path)]
+        while pending:
+            for status in self._system.listStatus(pending.pop()):
+                entry = status.getPath()
+                if _HIDDEN.search(name := entry.toUri().getRawPath()[top:]):
+                    continue
+                if status.isDirectory():
+                    pending.append(entry)
+                else:
+                    found[name] = DataFile(status.getLen(), status.getModificationTime())
+        return found
 
     def read(self, path: str) -> bytes:
         """The content of a small file."""
@@ -73,6 +98,13 @@ class Files:
         _made_here.discard(draft)
         _made_here.add(path)
 
+    def claim(self, folder: str) -> dict[str, DataFile]:
+        """The ``data_files`` that this process has just written to its own ``folder``. Each can now be released."""
+        written = self.data_files(folder)
+        if folder in _made_here:
+            _made_here.update(folder + name for name in written)
+        return written
+
     def release(self, path: str) -> bool:
         """Remove ``path`` if this process made it, and tell whether it did."""
         if path not in _made_here:

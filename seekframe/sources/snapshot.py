@@ -17,13 +17,19 @@ class Batch(NamedTuple):
     writer: str
     number: int
 
+    @property
+    def as_writer(self) -> str:
+        """The name under which this batch commits the smaller batches that it is cut into."""
+        return f"{self.writer} #{self.number}"
+
 
 @dataclass(frozen=True)
 class Segment:
     """The Parquet folder of one write.
 
-    ``version`` is that of its newest record. ``retires`` counts its updates and deletes. A ``spared``
-    segment holds outdated records that a compaction found too few to rewrite it for.
+    ``version`` is that of its newest record. ``retires`` counts its updates and deletes. ``dropped`` names
+    the files that a compaction has replaced, which ``files`` and ``bytes`` leave out. A large segment has a
+    folder of ``id_ranges``, with the least and greatest row id of each file.
     """
 
     folder: str
@@ -32,7 +38,8 @@ class Segment:
     bytes: int
     retires: int = 0
     adopted: bool = False
-    spared: bool = False
+    dropped: list[str] = field(default_factory=list)
+    id_ranges: str | None = None
 
 
 @dataclass(frozen=True)
@@ -40,6 +47,8 @@ class IndexRecord:
     """An index as the table lists it.
 
     It covers the rows written up to ``version``. ``parts`` maps each folder of entries to figures about them.
+    The first part is large and seldom rewritten: the folder ``erased`` lists the ids of the ``erased_rows`` rows
+    whose entries in it no longer count, and ``dropped`` names those of its files that no longer count at all.
     """
 
     name: str
@@ -51,14 +60,17 @@ class IndexRecord:
     model: str | None = None
     buckets: int = 0
     entry_schema: dict[str, Any] = field(default_factory=dict)
+    erased: str | None = None
+    erased_rows: int = 0
+    dropped: list[str] = field(default_factory=list)
 
 
 @dataclass(frozen=True)
 class Snapshot:
     """One version of a table.
 
-    ``retired`` lists the ids of updated and deleted rows from compacted segments, for as long as a spared
-    segment or an index holds their old versions. ``progress`` is the last batch number of each writer.
+    ``retired`` lists the ids of updated and deleted rows from compacted segments, for as long as an
+    index holds their old versions. ``progress`` is the last batch number of each writer.
     """
 
     schema_json: dict[str, Any]
@@ -98,6 +110,13 @@ class Snapshot:
     def folders(self) -> set[str]:
         """The table's own folders that this version needs."""
         needed = {segment.folder for segment in self.segments + self.retired if not segment.adopted}
+        needed.update(segment.id_ranges for segment in self.segments + self.retired)
         for index in self.indexes.values():
-            needed.update(index.parts, [index.model] if index.model else [])
-        return needed
+            needed.update(index.parts, [index.model, index.erased])
+        return needed - {None}
+
+    def dropped_files(self) -> set[str]:
+        """The files within those ``folders`` that neither this version nor a later one needs."""
+        holders = [(segment.folder, segment.dropped) for segment in self.segments if not segment.adopted]
+        holders += [(next(iter(index.parts)), index.dropped) for index in self.indexes.values()]
+        return {folder + name for folder, names in holders for name in names}

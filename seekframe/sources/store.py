@@ -14,11 +14,12 @@ from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any
 
-from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
+import numpy as np
+from pyspark.sql import Column, DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
-from seekframe.columns import CHANGE, DELETED, INSERTED, ROW_ID, UPDATED, VERSION, quoted
+from seekframe.columns import CHANGE, DELETED, INSERTED, ROW_ID, UPDATED, VERSION, is_among, literal, quoted
 from seekframe.errors import DuplicateKeyError, NotFoundError, SchemaError
 from seekframe.session import broadcast_if_few
 from seekframe.sources.commit_log import CommitLog
@@ -29,8 +30,10 @@ from seekframe.sources.snapshot import Batch, Segment, Snapshot
 
 DATA_FOLDER = "data"
 INDEX_FOLDER = "indexes"
-SEGMENT = "_segment"
+FILE = "_file"
 BATCH = "_batch"
+# A segment of several files and this size records the range of row ids in each file.
+RANGED_SEGMENT_BYTES = 64 * 1024 * 1024
 
 
 @dataclass(frozen=True)
@@ -55,19 +58,22 @@ class RowStore:
 
     def create(self, schema: StructType, adopt: str | None = None) -> None:
         """Commit the first version: empty, or made of the existing Parquet data at ``adopt``."""
-        reserved = [name for name in schema.names if name in (VERSION, CHANGE, SEGMENT, BATCH)]
+        reserved = [name for name in schema.names if name in (VERSION, CHANGE, FILE, BATCH)]
         if reserved:
             raise SchemaError(f"these column names are the library's own: {reserved}")
         first = Snapshot(schema.jsonValue())
         if adopt is not None:
-            segment = Segment(adopt, 1, *self.files.usage(adopt), adopted=True)
-            first = replace(first, segments=[segment], next_row_id=None)
+            first = replace(first, segments=[self._describe(adopt, 1, adopted=True)], next_row_id=None)
         self.commit(first, "create")
 
     def path(self, folder: str) -> str:
         """The full path of one of the table's own folders."""
         return f"{self.folder}/{folder}"
 
+    def location(self, segment: Segment) -> str:
+        """The full path of a segment."""
+        return segment.folder if segment.adopted else self.path(segment.folder)
+
     def new_folder(self, parent: str, prefix: str, children: Sequence[str] = ()) -> str:
         """The name, relative to the table, of a folder to write to."""
         return new_path(self.path(parent), prefix, children).removeprefix(self.path(""))
@@ -97,13 +103,18 @@ class RowStore:
         return snapshot
 
     def records(self, snapshot: Snapshot, segments: Sequence[Segment]) -> DataFrame:
-        """All records of ``segments``, current or not, with their version, change and segment."""
-        bookkeeping = [StructField(CHANGE, StringType()), *(StructField(n, LongType()) for n in (VERSION, SEGMENT))]
+        """All records of ``segments``, current or not, with their change, version and file."""
+        schema = StructType([*snapshot.row_schema, StructField(CHANGE, StringType()), StructField(VERSION, LongType())])
         own = [self.path(segment.folder) for segment in segments if not segment.adopted]
         scans = [self._adopted_records(snapshot, segment) for segment in segments if segment.adopted]
         if own or not scans:
-            scans.append(self.spark.read.schema(StructType([*snapshot.row_schema, *bookkeeping])).parquet(*own))
-        return reduce(DataFrame.union, scans)
+            scans.append(self.spark.read.schema(schema).parquet(*own).selectExpr("*", f"_metadata.file_path AS {FILE}"))
+        dropped = []
+        for segment in filter(lambda segment: segment.dropped, segments):
+            folder = self.files.address(self.location(segment))
+            dropped += [folder + name for name in segment.dropped]
+        records = reduce(DataFrame.union, scans)
+        return records.where(~is_file_among(dropped)) if dropped else records
 
     def _adopted_records(self, snapshot: Snapshot, segment: Segment) -> DataFrame:
         rows = self.spark.read.schema(snapshot.row_schema).parquet(segment.folder)
@@ -111,7 +122,7 @@ class RowStore:
             *map(quoted, snapshot.row_schema.names),
             f"'{INSERTED}' AS {CHANGE}",
             f"{segment.version}L AS {VERSION}",
-            f"{segment.version}L AS {SEGMENT}",
+            f"_metadata.file_path AS {FILE}",
         )
 
     def retirements(self, snapshot: Snapshot, segments: Sequence[Segment]) -> DataFrame | None:
@@ -133,8 +144,7 @@ class RowStore:
     def _against_retirements(self, snapshot: Snapshot, segments: Sequence[Segment], how: str) -> DataFrame:
         records = self.records(snapshot, segments).where(f"{CHANGE} <> '{DELETED}'")
         oldest = min((segment.version for segment in segments), default=snapshot.version)
-        retiring = snapshot.segments + (snapshot.retired if any(segment.spared for segment in segments) else [])
-        later = self.retirements(snapshot, [segment for segment in retiring if segment.version > oldest])
+        later = self.retirements(snapshot, [segment for segment in snapshot.segments if segment.version > oldest])
         if later is None:
             return records if how == "left_anti" else records.limit(0)
         replaced = F.expr(f"{ROW_ID} = _retired_id AND {VERSION} < _retired_at")
@@ -142,14 +152,30 @@ class RowStore:
 
     def rows(self, snapshot: Snapshot) -> DataFrame:
         """The rows of the table."""
-        return self.live_records(snapshot).drop(CHANGE, VERSION, SEGMENT)
+        return self.live_records(snapshot).drop(CHANGE, VERSION, FILE)
+
+    def rows_near(self, snapshot: Snapshot, row_ids: DataFrame | None) -> DataFrame:
+        """The rows of the table, less those in files whose range holds none of ``row_ids``; such files are not opened.
+
+        The caller must have counted the ids and found them few enough to broadcast. ``None`` asks for all rows.
+        """
+        ranged = [segment for segment in snapshot.segments if segment.id_ranges]
+        if row_ids is None or not ranged:
+            return self.rows(snapshot)
+        wanted, narrowed = np.unique(row_ids.select(ROW_ID).dropna().toArrow()[0].to_numpy()), []
+        for segment in ranged:
+            name, least, greatest = self.spark.read.parquet(self.path(segment.id_ranges)).toArrow().columns
+            is_empty = np.searchsorted(wanted, least) == np.searchsorted(wanted, greatest, "right")
+            narrowed.append(replace(segment, dropped=segment.dropped + name.filter(is_empty).to_pylist()))
+        segments = narrowed + [segment for segment in snapshot.segments if not segment.id_ranges]
+        return self.live_records(snapshot, segments).drop(CHANGE, VERSION, FILE)
 
     def rows_written_after(self, snapshot: Snapshot, version: int) -> DataFrame | None:
         """Rows inserted or updated since ``version``, read from the newer segments only."""
         newer = [segment for segment in snapshot.segments if segment.version > version]
         if not newer:
             return None
-        return self.live_records(snapshot, newer).where(f"{VERSION} > {version}").drop(CHANGE, VERSION, SEGMENT)
+        return self.live_records(snapshot, newer).where(f"{VERSION} > {version}").drop(CHANGE, VERSION, FILE)
 
     def row_ids_retired_after(self, snapshot: Snapshot, version: int) -> DataFrame | None:
         """Ids, possibly repeated, of the rows updated or deleted since ``version``."""
@@ -166,8 +192,22 @@ class RowStore:
     def write_segment(self, records: DataFrame, version: int, retires: int = 0) -> Segment:
         """Write records to a new folder. Nobody reads it until a commit lists it."""
         folder = self.new_folder(DATA_FOLDER, "segment-")
-        _writer(records.selectExpr("*", f"{version}L AS {SEGMENT}")).parquet(self.path(folder))
-        return Segment(folder, version, *self.files.usage(self.path(folder)), retires=retires)
+        _writer(records).parquet(self.path(folder))
+        return replace(self._describe(folder, version), retires=retires)
+
+    def _describe(self, folder: str, version: int, adopted: bool = False) -> Segment:
+        """Measure a folder of records, and if it is large, store the range of row ids of each file."""
+        path = folder if adopted else self.path(folder)
+        files = self.files.data_files(path) if adopted else self.files.claim(path)
+        segment = Segment(folder, version, len(files), sum(file.bytes for file in files.values()), adopted=adopted)
+        if segment.files < 2 or segment.bytes < RANGED_SEGMENT_BYTES:
+            return segment
+        name = F.expr(f"substring(_metadata.file_path, {len(self.files.address(path)) + 1}) AS name")
+        ids = self.spark.read.schema(f"{ROW_ID} long").parquet(path).select(name, ROW_ID)
+        ranges = self.new_folder(DATA_FOLDER, "ranges-")
+        spans = ids.groupBy("name").agg(F.min(ROW_ID).alias("least"), F.max(ROW_ID).alias("greatest"))
+        _writer(spans).parquet(self.path(ranges))
+        return replace(segment, id_ranges=ranges)
 
     def apply(
         self, base: Snapshot, changes: DataFrame, operation: str, batch: Batch | None = None, overwrite: bool = False
@@ -202,11 +242,11 @@ class RowStore:
         children = [f"{BATCH}={number}" for number in numbers]
         parent = self.new_folder(DATA_FOLDER, "segments-", children)
         own_version = F.expr(f"{base.version} + array_position(array({', '.join(map(str, numbers))}), {BATCH})")
-        records, seen = self._numbered(inserts.withColumns({VERSION: own_version, SEGMENT: own_version}), base)
+        records, seen = self._numbered(inserts.withColumn(VERSION, own_version), base)
         _writer(records).partitionBy(BATCH).parquet(self.path(parent))
 
         folders = enumerate((f"{parent}/{child}" for child in children), base.version + 1)
-        segments = [Segment(folder, version, *self.files.usage(self.path(folder))) for version, folder in folders]
+        segments = [self._describe(folder, version) for version, folder in folders]
         base = self._claim_row_ids(base, segments, seen)
         for number, segment in zip(numbers, segments):
             progress = base.progress | {writer: number}
@@ -230,6 +270,11 @@ class RowStore:
         return replace(base, next_row_id=max(base.next_row_id, tally["greatest"] + 1))
 
 
+def is_file_among(addresses: Sequence[str], column: str = FILE) -> Column:
+    """Whether a column of file addresses holds one of these. As a filter on a scan, it keeps other files unopened."""
+    return F.expr(is_among(column, [literal(address.encode(), StringType()) for address in addresses]))
+
+
 def _writer(records: DataFrame) -> DataFrameWriter:
     """A writer that leaves data files only. The commit, not a marker file, says that a write succeeded."""
     return records.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

@@ -5,22 +5,17 @@ from __future__ import annotations
 import math
 import posixpath
 import time
-from collections import Counter
 from dataclasses import dataclass, field, replace
 from datetime import timedelta
 from itertools import takewhile
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame
-
-from seekframe.columns import CHANGE, INSERTED, ROW_ID, VERSION
-from seekframe.session import MAX_BROADCAST_ROWS
+from seekframe.columns import CHANGE, DELETED, INSERTED, ROW_ID, VERSION
 from seekframe.sources.snapshot import Segment, Snapshot
-from seekframe.sources.store import DATA_FOLDER, INDEX_FOLDER, SEGMENT, RowStore
+from seekframe.sources.store import DATA_FOLDER, FILE, INDEX_FOLDER, RowStore, is_file_among
 
 MIN_TARGET_FILE_BYTES = 16 * 1024 * 1024
 MAX_TARGET_FILE_BYTES = 256 * 1024 * 1024
-# A segment of large files is not rewritten for fewer outdated records than this.
-MAX_OUTDATED_SHARE = 0.1
 DEFAULT_RETENTION = timedelta(days=7)
 
 
@@ -68,65 +63,92 @@ def footprint(store: RowStore) -> Footprint:
     return Footprint(data_files, len(store.versions()), *store.files.usage(store.folder))
 
 
+class _File(NamedTuple):
+    bytes: int
+    folder: str
+    name: str
+    address: str
+
+
 def compact(store: RowStore, target_file_bytes: int | None = None) -> CompactionReport:
-    """Rewrite the segments that have small files or many outdated records, and switch to them in one commit.
+    """Rewrite the files that hold outdated records together with the small ones, and switch over in one commit.
 
-    Other segments are not rewritten. Rows keep their ids and versions, so indexes stay valid.
+    Files are taken from the smallest up, while they are under half the target or all still fit in one file of
+    it. No other file is rewritten. Rows keep their ids and versions, so indexes stay valid.
     By default files are made as large as they can be, from 16 to 256 MB, while each core gets one.
     """
-    base = store.snapshot()
+    base = state = store.snapshot()
     per_core = sum(segment.bytes for segment in base.segments) // store.spark.sparkContext.defaultParallelism
     target = target_file_bytes or min(MAX_TARGET_FILE_BYTES, max(MIN_TARGET_FILE_BYTES, per_core))
-    chosen, kept = _choose_segments(store, base, target)
-    files_before = sum(segment.files for segment in chosen)
-    if _files_wanted(chosen, target) >= files_before and not any(segment.retires for segment in chosen):
+    before = files = _live_files(store, base)
+    outdated = _files_with_outdated_records(store, base)
+    # Files shrink when their outdated records go, so what was written may need packing once more.
+    while chosen := _choose_files(files, outdated, target):
+        drafts = state.folders() - base.folders()
+        state, outdated = _rewrite(store, state, chosen, _files_wanted(chosen, target)), set()
+        for folder in drafts - state.folders():
+            store.files.release(store.path(folder))
+        files = _live_files(store, state)
+    if state is base:
         return CompactionReport()
-
-    def rewrite(records: DataFrame, segments: list[Segment]) -> Segment:
-        merged = records.drop(SEGMENT).coalesce(_files_wanted(segments, target))
-        return store.write_segment(merged, max(segment.version for segment in segments))
-
-    written = rewrite(store.live_records(base, chosen), chosen)
-    # If most records were outdated, the new files come out small, and are merged once more.
-    if _has_small_files(written, target) and written.files > 1:
-        draft, written = written, rewrite(store.records(base, [written]), [written])
-        store.files.release(store.path(draft.folder))
-    retired = _still_needed_retirements(store, base, kept)
-    store.commit(base, "compact", segments=[*kept, written], retired=retired, next_row_id=store.next_row_id(base))
-    return CompactionReport(written.files, files_before, 1, len(chosen))
-
-
-def _files_wanted(segments: list[Segment], target: int) -> int:
-    by_size = math.ceil(sum(segment.bytes for segment in segments) / target)
-    return max(1, min(by_size, sum(segment.files for segment in segments)))
-
-
-def _has_small_files(segment: Segment, target: int) -> bool:
-    return segment.bytes < segment.files * target / 2
-
-
-def _choose_segments(store: RowStore, base: Snapshot, target: int) -> tuple[list[Segment], list[Segment]]:
-    """The segments to rewrite and those to keep."""
-    chosen = [segment for segment in base.segments if segment.retires or _has_small_files(segment, target)]
-    others = [segment for segment in base.segments if segment not in chosen]
-    if not others or not any(segment.retires for segment in chosen):
-        return chosen, others
-
-    def per_segment(records: DataFrame) -> Counter[int]:
-        return Counter(dict(records.groupBy(SEGMENT).count().take(len(base.segments))))
-
-    outdated, sizes = per_segment(store.outdated_records(base)), per_segment(store.records(base, others))
-    # Reads broadcast the retired ids. Once those near that bound, no outdated record is spared.
-    has_room = 2 * sum(segment.retires for segment in base.segments + base.retired) <= MAX_BROADCAST_ROWS
-    bearable = MAX_OUTDATED_SHARE if has_room else 0
-    chosen += [segment for segment in others if outdated[segment.version] > bearable * sizes[segment.version]]
-    return chosen, [replace(s, spared=outdated[s.version] > 0) for s in others if s not in chosen]
-
-
-def _still_needed_retirements(store: RowStore, base: Snapshot, kept: list[Segment]) -> list[Segment]:
-    """Save the ids of updated and deleted rows whose old versions a spared segment or an index still holds."""
-    holders = [*(segment for segment in kept if segment.spared), *base.indexes.values()]
-    oldest = min((holder.version for holder in holders), default=base.version)
+    retired = _retirements_that_indexes_need(store, base)
+    store.commit(base, "compact", segments=state.segments, retired=retired, next_row_id=store.next_row_id(base))
+    folders, folders_before = ({segment.folder for segment in snapshot.segments} for snapshot in (state, base))
+    changes = (files - before, before - files, folders - folders_before, folders_before - folders)
+    return CompactionReport(*map(len, changes))
+
+
+def _live_files(store: RowStore, snapshot: Snapshot) -> set[_File]:
+    files = set()
+    for segment in snapshot.segments:
+        stored, address = store.files.data_files(store.location(segment)), store.files.address(store.location(segment))
+        names = stored.keys() - segment.dropped
+        files.update(_File(stored[name].bytes, segment.folder, name, address + name) for name in names)
+    return files
+
+
+def _files_with_outdated_records(store: RowStore, snapshot: Snapshot) -> set[str]:
+    """The addresses of the files with a row that was replaced since, or with the record of a delete."""
+    retiring = [segment for segment in snapshot.segments if segment.retires]
+    if not retiring:
+        return set()
+    useless = store.outdated_records(snapshot).union(store.records(snapshot, retiring).where(f"{CHANGE} = '{DELETED}'"))
+    return {address for (address,) in useless.select(FILE).distinct().collect()}
+
+
+def _files_wanted(files: list[_File], target: int) -> int:
+    return min(math.ceil(sum(file.bytes for file in files) / target), len(files))
+
+
+def _choose_files(files: set[_File], outdated: set[str], target: int) -> list[_File]:
+    """The files to rewrite; none if that would neither remove a record nor save a file."""
+    chosen = [file for file in files if file.address in outdated]
+    size = sum(file.bytes for file in chosen)
+    for file in sorted(files.difference(chosen)):
+        if 2 * file.bytes >= target and size + file.bytes > target:
+            break
+        chosen.append(file)
+        size += file.bytes
+    return chosen if outdated or _files_wanted(chosen, target) < len(chosen) else []
+
+
+def _rewrite(store: RowStore, state: Snapshot, chosen: list[_File], file_count: int) -> Snapshot:
+    """The uncommitted state in which a new segment holds the live records of the ``chosen`` files."""
+    records = store.live_records(state).where(is_file_among([file.address for file in chosen])).drop(FILE)
+    kept, version = [], 0
+    for segment in state.segments:
+        own = [file for file in chosen if file.folder == segment.folder]
+        version = max(version, segment.version if own else 0)
+        if len(own) < segment.files:
+            size, dropped = sum(file.bytes for file in own), sorted([*segment.dropped, *(file.name for file in own)])
+            kept.append(replace(segment, files=segment.files - len(own), bytes=segment.bytes - size, dropped=dropped))
+    segments = [*kept, store.write_segment(records.coalesce(file_count), version)]
+    return replace(state, segments=[replace(segment, retires=0) for segment in segments])
+
+
+def _retirements_that_indexes_need(store: RowStore, base: Snapshot) -> list[Segment]:
+    """Save the ids of updated and deleted rows whose old versions an index still holds."""
+    oldest = min((index.version for index in base.indexes.values()), default=base.version)
     needed = [segment for segment in base.segments + base.retired if segment.retires and segment.version > oldest]
     if not needed:
         return []
@@ -155,6 +177,7 @@ def prune(store: RowStore, older_than: timedelta = DEFAULT_RETENTION, delete_unv
             unneeded.update(f"{parent}/{name}" for name in store.files.names(store.path(parent)))
     needed = {folder for version in kept for folder in snapshots[version].folders()}
     unneeded -= needed | {posixpath.dirname(folder) for folder in needed}
+    unneeded |= snapshots[kept[0]].dropped_files()
 
     # Commits go last: after a stop, they still tell the next run what is left to remove.
     paths = [*map(store.path, sorted(unneeded, reverse=True)), *map(store.commits.path, expired)]

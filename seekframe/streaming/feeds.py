@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from seekframe.columns import quoted
+from seekframe.session import scratch_folder
 from seekframe.sources.snapshot import Batch
 
 # Takes the rows of one batch. It must pass the batch on to each write, so that a replay changes nothing.
@@ -50,10 +51,16 @@ def catch_up(stream: DataFrame, sink: Sink, checkpoint: str) -> None:
 
 
 def in_batches(sink: Sink, column: str) -> Sink:
-    """Cut rows by the batch numbers in ``column``, and feed ``sink`` one batch after the other, ascending."""
+    """Cut rows by the batch numbers in ``column``, and feed ``sink`` one batch after the other, ascending.
+
+    The rows are read once, and stored by batch.
+    """
 
     def split(rows: DataFrame, whole: Batch) -> None:
-        for (number,) in rows.select(quoted(column)).distinct().orderBy(quoted(column)).toLocalIterator():
-            sink(rows.where(f"{quoted(column)} = {number}"), Batch(f"{whole.writer} by {column}", number))
+        folder = scratch_folder(rows.sparkSession, "batches")
+        rows.write.partitionBy(column).parquet(folder)
+        staged = rows.sparkSession.read.schema(rows.schema).parquet(folder)
+        for (number,) in staged.select(quoted(column)).distinct().orderBy(quoted(column)).toLocalIterator():
+            sink(staged.where(f"{quoted(column)} = {number}"), Batch(whole.as_writer, number))
 
     return split

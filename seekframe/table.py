@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 from itertools import batched
@@ -16,11 +16,12 @@ from seekframe.columns import CHANGE, INSERTED, VERSION, quoted
 from seekframe.indexes.base import Index
 from seekframe.indexes.catalog import IndexCatalog, IndexSpec
 from seekframe.operators.changes import MergeRules, deletions, merge_changes, one_per_key, updates
+from seekframe.plans.indexed_filters import IndexedFilters, rows_where
 from seekframe.plans.search import QueryType, QueryVectors, Search
 from seekframe.sources import upkeep
 from seekframe.sources.schema import BadVectors, RowInput, as_frame, conform, handle_bad_vectors, refuse_nulls
 from seekframe.sources.snapshot import Batch
-from seekframe.sources.store import BATCH, SEGMENT, RowStore, WriteResult
+from seekframe.sources.store import BATCH, FILE, RowStore, WriteResult
 
 UNCHANGED = "kept"
 BATCHES_PER_PASS = 256
@@ -58,10 +59,6 @@ class Table:
         """The number of the newest version."""
         return self.store.snapshot().version
 
-    def last_batch(self, writer: str) -> int | None:
-        """The number of the last batch that ``writer`` committed, if any."""
-        return self.store.snapshot().progress.get(writer)
-
     def read(self, version: int | None = None) -> DataFrame:
         """``row_id`` and the declared columns, now or at an earlier version that is still kept."""
         return self.store.rows(self.store.snapshot(version))
@@ -69,11 +66,15 @@ class Table:
     def read_with_outcome(self, since: int) -> DataFrame:
         """The rows with their ``outcome``: last ``inserted`` or ``updated`` after version ``since``, else ``kept``."""
         outcome = f"if({VERSION} > {since}, {CHANGE}, '{UNCHANGED}') AS outcome"
-        return self.store.live_records(self.store.snapshot()).selectExpr("*", outcome).drop(CHANGE, VERSION, SEGMENT)
+        return self.store.live_records(self.store.snapshot()).selectExpr("*", outcome).drop(CHANGE, VERSION, FILE)
 
     def count_rows(self, where: str | None = None) -> int:
         """The number of rows, or of those that meet an SQL predicate."""
-        return self.read().where(where or "true").count()
+        return self.filters([where]).counts().first().row_count if where else self.read().count()
+
+    def filters(self, predicates: Sequence[str]) -> IndexedFilters:
+        """The rows and counts for several SQL predicates at once. Like every predicate, they use the scalar indexes."""
+        return IndexedFilters(self.store, self.store.snapshot(), predicates)
 
     def search(
         self, vector: QueryVectors | None = None, column: str | None = None, query_type: QueryType = "auto"
@@ -108,6 +109,7 @@ class Table:
         """Append rows in one commit per batch number in ``column``, ascending, skipping those ``writer`` has done.
 
         Many batches are written in one pass over ``rows``. ``column`` is stored only if the table declares it.
+        ``writer`` must name these very rows: late rows of a batch that it has done need another name.
         """
         numbers = rows.select(quoted(column)).distinct().orderBy(quoted(column))
         for chunk in batched((number for (number,) in numbers.toLocalIterator()), BATCHES_PER_PASS):
@@ -123,16 +125,20 @@ class Table:
             self.store.append_batches(base, inserts, writer, pending)
 
     def change(
-        self, changes: Callable[[DataFrame], DataFrame], operation: str, batch: Batch | None = None
+        self,
+        changes: Callable[[DataFrame], DataFrame],
+        operation: str,
+        batch: Batch | None = None,
+        where: str | None = None,
     ) -> WriteResult:
-        """Commit the change records that ``changes`` derives from the current rows.
+        """Commit the change records that ``changes`` derives from the current rows, or from those that meet ``where``.
 
         See ``seekframe.operators.changes`` for ways to make them.
         """
         base = self.store.snapshot()
         if base.has_committed(batch):
             return WriteResult(base.version)
-        return self.store.apply(base, changes(self.store.rows(base)), operation, batch)
+        return self.store.apply(base, changes(rows_where(self.store, base, where)), operation, batch)
 
     def update(self, values: Mapping[str, Any], where: str | None = None, batch: Batch | None = None) -> WriteResult:
         """Set columns to constants in the rows that meet an SQL predicate, by default in all."""
@@ -148,13 +154,15 @@ class Table:
         assigned = StructType([field for field in self.schema if field.name in assignments])
 
         def checked_updates(rows: DataFrame) -> DataFrame:
-            return handle_bad_vectors(refuse_nulls(updates(rows, assignments, where), assigned), assigned)
+            return handle_bad_vectors(refuse_nulls(updates(rows, assignments), assigned), assigned)
 
-        return self.change(checked_updates, "update", batch)
+        return self.change(checked_updates, "update", batch, where)
 
     def delete(self, where: str, batch: Batch | None = None) -> WriteResult:
         """Delete the rows for which an SQL predicate is true. Rows for which it is null stay."""
-        return self.change(lambda rows: deletions(rows.where(where)), "delete", batch)
+        if not where:
+            raise ValueError("a delete needs a predicate; use 'true' to delete all rows")
+        return self.change(deletions, "delete", batch, where)
 
     def merge(
         self,

@@ -54,10 +54,15 @@ def scatter(points, around):
     return np.square(points - around.mean(axis=0)).sum()
 
 
-def check_lists(db, exact, recall, key="request_id", result="result"):
-    """Lists are full, ranked and free of repeats, and most hits are as near as the exact ones."""
+def note_truth(db, exact, key="request_id"):
+    """Make ``truth``: the number of each query's ``exact`` hits, and the distance of the last."""
     truth = f"SELECT {key}, count(*) AS hits, max(_distance) AS reach FROM {exact} GROUP BY 1"
     db.execute(f"CREATE TEMP TABLE truth AS {truth}")
+
+
+def check_lists(db, exact, recall, key="request_id", result="result"):
+    """Lists are full, ranked and free of repeats, and most hits are as near as the exact ones."""
+    note_truth(db, exact, key)
     found = rows(db, f"SELECT {key}, count(DISTINCT row_id), count(*) FROM {result} GROUP BY 1")
     assert sorted(found) == sorted(rows(db, f"SELECT {key}, hits, hits FROM truth"))
     in_order = f"row_number() OVER (PARTITION BY {key} ORDER BY _distance, row_id)"
@@ -105,6 +110,40 @@ def ann_query_log(db):
     check_lists(db, sql.nearest(queries=sql.LOGGED_QUERIES, key="query_id"), 0.9, "query_id")
 
 
+def ann_query_log_by_tenant(db):
+    measure(db, f"if(p.tenant = q.tenant, {sql.l2()}, NULL)", sql.LOGGED_QUERIES, "query_id")
+    exact = sql.nearest(where="p.tenant = q.tenant", queries=sql.LOGGED_QUERIES, key="query_id")
+    check_lists(db, exact, 0.9, "query_id")
+
+
+def ann_distance_range(db):
+    measure(db, f"if({sql.in_band('_distance')}, {sql.l2()}, NULL)")
+    in_order = "dense_rank() OVER (PARTITION BY request_id ORDER BY _distance, row_id)"
+    assert not rows(db, f"FROM result QUALIFY rank <> {in_order}")
+    assert not rows(db, "SELECT request_id FROM result GROUP BY 1 HAVING count(*) <> max(rank) OR count(*) > 10")
+    exact = sql.nearest(where=sql.in_band(sql.l2()))
+    note_truth(db, exact)
+    good = value(db, "SELECT count(*) FROM result JOIN truth USING (request_id) WHERE _distance <= reach")
+    assert good >= 0.9 * value(db, "SELECT coalesce(sum(hits), 0) FROM truth")
+
+
+def upsert_optimize_search(db):
+    merged = sql.merged(sql.winners(), columns="id, tenant, status, vector")
+    db.execute(f"CREATE TEMP TABLE remaining AS FROM {merged} WHERE status IS DISTINCT FROM 'expired'")
+    same_tenant = "(q.tenant IS NULL OR p.tenant = q.tenant)"
+    exact = sql.nearest(where=same_tenant, rows="remaining", row_key="id")
+    note_truth(db, exact)
+    for phase in ("before", "after"):
+        true_hits = f"""result r JOIN search_requests q USING (request_id) JOIN truth USING (request_id)
+                        JOIN remaining p ON p.id = r.id AND p.old_row_id IS NOT DISTINCT FROM r.old_row_id
+                        WHERE phase = '{phase}' AND {same_tenant} AND abs({sql.l2()} - _distance) <= 1e-12"""
+        figures = "request_id, count(DISTINCT (r.id, r.old_row_id)), max(rank)"
+        lists = rows(db, f"SELECT {figures} FROM {true_hits} GROUP BY 1")
+        assert sorted(lists) == sorted(rows(db, "SELECT request_id, hits, hits FROM truth"))
+        assert value(db, f"SELECT coalesce(avg((_distance <= reach)::INT), 1) FROM {true_hits}") >= 0.9
+    assert value(db, "SELECT count(*) FROM result") == 2 * value(db, "SELECT coalesce(sum(hits), 0) FROM truth")
+
+
 def ann_related_passages(db):
     askers = "(SELECT row_id AS asker, vector AS query_vector FROM passages)"
     hits = "(SELECT row_id AS asker, rank, neighbor_row_id AS row_id, _distance FROM result)"

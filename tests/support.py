@@ -9,7 +9,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 
 from seekframe import session, vector_field
 from seekframe.jobs.datasets import SCHEMAS
-from seekframe.operators import block_join, block_search, changes, lookup, skew
+from seekframe.operators import block_join, block_search, bm25, changes, lookup, skew
+from seekframe.sources import store
 
 DIMENSION = 128
 ID_AND_VECTOR = StructType([StructField("id", StringType(), nullable=False), vector_field("vector", DIMENSION)])
@@ -39,6 +40,8 @@ def tighten_limits(monkeypatch) -> None:
     monkeypatch.setattr(lookup, "MAX_PUSHED_VALUES", 2)
     monkeypatch.setattr(skew, "MAX_GROUP_ROWS", 20)
     monkeypatch.setattr(skew, "HARMLESS_BYTES", 0)
+    monkeypatch.setattr(bm25, "POSTINGS_AT_ONCE", 200)
+    monkeypatch.setattr(store, "RANGED_SEGMENT_BYTES", 0)
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:

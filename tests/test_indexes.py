@@ -1,8 +1,10 @@
 """Indexes give the answers of a scan, also while the table changes under them."""
 
 from datetime import timedelta
+from pathlib import Path
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.types import StructType
 
@@ -10,8 +12,9 @@ from seekframe import Compare, IndexSpec, QueryBatch, VectorSpace, nearest_neigh
 from seekframe.errors import AlreadyExistsError, NotFoundError, SchemaError
 from seekframe.jobs.datasets import INT, LABELS, TEXT, fields
 from seekframe.operators.bm25 import phrase_search, text_search
-from seekframe.operators.lookup import WantedValues
+from seekframe.operators.lookup import WantedValues, with_columns
 from seekframe.operators.postings import ScannedText
+from seekframe.sources import store
 from tests.support import plan_of, values
 
 SCHEMA = StructType([*fields(number=INT, colour=TEXT, tags=LABELS, body=TEXT), vector_field("v", 8)])
@@ -93,6 +96,9 @@ def test_indexes_stay_right_through_writes_compaction_and_refresh(table, asked):
 
     assert len(table.indexes.refresh()) == 5
     assert table.indexes.refresh() == []
+    assert values(table.indexes.statistics(), *coverage[:2]) == [(432, 0)] * 5
+    assert_indexes_agree_with_scans(table, asked)
+    table.indexes.refresh(consolidate=True)
     assert values(table.indexes.statistics(), *coverage) == [(432, 0, 1)] * 5
     assert_indexes_agree_with_scans(table, asked)
     queries = QueryBatch(asked, ["q"], limit=None)
@@ -164,8 +170,16 @@ def test_wanted_values_may_be_of_a_wider_type(spark, table):
     assert index.matching(spark.range(3).selectExpr("id AS q", "id AS number"), ["q"]).count() == 3
 
 
-def test_a_filter_on_one_column_goes_through_its_ordered_index(table):
-    table.create_index(IndexSpec.scalar("number"))
+def test_long_lists_of_values_still_skip_buckets(spark, table, tight_limits):
+    text, ordered = table.indexes.create(IndexSpec.text("body"), IndexSpec.scalar("number"))
+    terms, numbers = spark.range(3).selectExpr("'w' || id"), spark.range(20)
+    for entries in (text.entries(WantedValues(terms)), ordered.entries(WantedValues(numbers))):
+        assert any(line.startswith("PartitionFilters") for line in plan_of(entries).splitlines())
+    assert ordered.row_ids(numbers).count() == 20
+
+
+def test_ordinary_filters_go_through_the_scalar_indexes(table):
+    table.indexes.create(*SPECS[:3])
     table.add([{"number": 7}, {"number": None}])
     table.delete("number = 8")
 
@@ -177,6 +191,59 @@ def test_a_filter_on_one_column_goes_through_its_ordered_index(table):
     assert found("coalesce(number, 7) = 7") == (3, True)
     assert found("number = 7 OR colour = 'red'") == (136, False)
     assert found("number = -1") == (0, False)
+    assert found("colour = 'red' AND number < 100 AND array_contains(tags, 't1') AND body LIKE '%w4'") == (2, True)
+
+    predicates = [
+        "COLOUR IS NULL AND number >= 390",
+        "arrays_overlap(tags, array('t1', 't2')) AND array_contains(tags, 'all') AND colour <> 'red'",
+        "NOT array_contains(tags, 't1') AND number < 9",
+        "size(tags) = 3",
+        "body = 'a w0 a w0'",
+        "number > 5 AND number < 3",
+    ]
+    filters, scans = table.filters(predicates), [values(table.read().where(each), "row_id") for each in predicates]
+    assert sorted(values(filters.counts())) == list(enumerate(map(len, scans)))
+    expected = sorted((number, row_id) for number, row_ids in enumerate(scans) for row_id in row_ids)
+    assert sorted(values(filters.rows(), "_filter_no", "row_id")) == expected
+
+
+def test_fetches_open_only_the_files_that_hold_their_rows(spark, database, monkeypatch):
+    monkeypatch.setattr(store, "RANGED_SEGMENT_BYTES", 0)
+    table = database.create_table("many_files", SCHEMA)
+    table.add(spark.range(0, 800, numPartitions=8).selectExpr("int(id) AS number", "array_repeat(float(id), 8) AS v"))
+    ordered, _ = table.indexes.create(SPECS[0], SPECS[-1])
+    # All files but one are deliberately corrupted, so opening any of them would fail.
+    for path in Path(table.store.location(table.store.snapshot().segments[0])).glob("*.parquet"):
+        if 350 not in pq.read_table(path)["number"].to_pylist():
+            path.write_bytes(bytes(path.stat().st_size))
+
+    looked_up = with_columns(ordered.row_ids(spark.range(350, 351)), ordered.table_rows, ["number"])
+    assert values(looked_up, "number") == [350]
+    assert values(table.search([350.0] * 8).limit(1).refine_factor(5).to_df(), "number", "_distance") == [(350, 0)]
+    assert table.count_rows("number < 500") == 500
+    assert table.update({"colour": "red"}, "number BETWEEN 310 AND 319 AND colour IS NULL").updated == 10
+
+
+@pytest.mark.parametrize("compressed", [True, False])
+def test_a_band_of_distances_is_searched_through_the_index(table, compressed):
+    index = table.create_index(IndexSpec.vector("v", compressed=compressed, sub_vectors=4))
+    search = table.search([0.5] * 8).distance_range(9, 12).select(["number"]).probes(5).refine_factor(5)
+    found, exact = values(search.to_df(), "number", "_distance"), values(search.exact().to_df(), "number", "_distance")
+    assert all(9 <= distance < 12 for _, distance in found)
+    assert len(set(found) & set(exact)) >= 9
+    assert len(index.quantizer.centroids) == 20
+
+
+def test_a_large_group_is_probed_and_a_small_one_searched_whole(spark, table):
+    table.update({"colour": "green"}, "number < 4")
+    index = table.create_index(IndexSpec.vector("v", compressed=False, include=["colour"]))
+    asked = table.read().where("number < 60").selectExpr("number AS q", "colour", "reverse(v) AS query_vector")
+    queries = QueryBatch(asked, ["q"], limit=2, within="colour")
+    found = set(values(index.search(queries, probes=1), "q", "row_id"))
+    exact = set(values(nearest_neighbours(table.read(), queries, SPACE), "q", "row_id"))
+    assert sorted(q for q, _ in found) == sorted(q for q, _ in exact)
+    assert {hit for hit in exact if hit[0] < 4} <= found
+    assert len(found & exact) >= 0.9 * len(exact)
 
 
 @pytest.mark.parametrize("compressed", [True, False])
@@ -189,10 +256,10 @@ def test_approximate_lists_are_full_under_narrow_filters(table, asked, compresse
     assert sorted(values(found, *exact.columns)) == sorted(values(exact))
 
 
-def test_a_model_from_a_share_of_the_rows_indexes_all_of_them(table):
-    index = table.create_index(IndexSpec.vector("v", train_on=0.25))
-    assert 50 < index.quantizer.coarse.counts.sum() < 200
-    assert index.stored().count() == 400
+def test_an_explicit_number_of_partitions_is_kept(table):
+    index = table.create_index(IndexSpec.vector("v", partitions=32))
+    assert len(index.quantizer.centroids) == 32
+    assert index.quantizer.coarse.counts.sum() == index.stored().count() == 400
 
 
 def test_a_search_uses_the_vector_index_of_its_metric(table):

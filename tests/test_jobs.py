@@ -7,6 +7,7 @@ import re
 from concurrent.futures import ThreadPoolExecutor
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from seekframe.jobs.registry import all_jobs
 from tests.expectations import check_result
@@ -17,9 +18,19 @@ JOBS = all_jobs()
 JOBS_AT_ONCE = 6
 
 
+def check_plan(frame):
+    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(frame))
+
+
+def write_with_checked_plan(writer, path, write=DataFrameWriter.parquet):
+    """Most of a job's work happens in the steps that it writes, so their plans are held to the same rule."""
+    check_plan(writer._df)
+    write(writer, path)
+
+
 def check_job(spark, data_dir, name):
     result = JOBS[name].run(spark, data_dir)
-    assert not re.search("CartesianProduct|BroadcastNestedLoopJoin|BatchEvalPython", plan_of(result))
+    check_plan(result)
     check_result(name, result, data_dir)
 
 
@@ -29,6 +40,8 @@ def checks(request, spark):
     selected = [item.callspec.params for item in request.session.items if item.function is test_job]
     names = [params["name"] for params in selected if params["checks"] == request.param]
     with pytest.MonkeyPatch.context() as monkeypatch, ThreadPoolExecutor(JOBS_AT_ONCE) as pool:
+        if request.param == "sample":
+            monkeypatch.setattr(DataFrameWriter, "parquet", write_with_checked_plan)
         if request.param == "awkward":
             tighten_limits(monkeypatch)
         yield {name: pool.submit(check_job, spark, data_dir, name) for name in names}

@@ -26,8 +26,15 @@ def test_ties_go_to_the_lesser_centroid():
     assert kmeans.nearest_centroid(np.array([[0.0, 3.0], [1.0, 0.0], [-1e-9, 0.0]]), centroids).tolist() == [1, 1, 2]
 
 
-def test_iterations_cover_all_vectors_although_seeds_come_from_a_sample(spark, monkeypatch):
-    monkeypatch.setattr(kmeans, "SEED_SAMPLE_ROWS", 40)
+def test_seeding_finds_a_lone_outlier_however_the_vectors_are_split(spark):
+    vectors = np.random.default_rng(3).normal(size=(20_000, 4))
+    vectors[12_345] = 10_000
+    first, second = (train_quantizer(frame(spark, order), SPACE, 3).coarse for order in (vectors, vectors[::-1]))
+    assert first.counts.min() == 1
+    assert first.centroids == pytest.approx(second.centroids)
+
+
+def test_iterations_cover_all_vectors(spark):
     corners = 50 * np.eye(4)
     vectors = np.repeat(corners, 500, axis=0) + np.random.default_rng(0).normal(size=(2000, 4))
     coarse = train_quantizer(frame(spark, vectors), SPACE, partitions=4).coarse

@@ -9,7 +9,6 @@ from pyspark.sql.types import StructType
 
 from seekframe import IndexSpec, MergeRules
 from seekframe.operators.postings import term_statistics
-from seekframe.sources import upkeep
 from tests.support import values
 
 
@@ -48,14 +47,16 @@ class History:
         self.table.compact(self.dice.choice([None, 100]))
         self.table.prune(timedelta(0), delete_unverified=True)
 
+    def refresh(self):
+        self.table.indexes.refresh(consolidate=self.dice.random() < 0.4)
+
     def step(self):
-        steps = [self.append, self.upsert, self.update, self.delete, self.compact, self.table.indexes.refresh]
+        steps = [self.append, self.upsert, self.update, self.delete, self.compact, self.refresh, self.refresh]
         self.dice.choice(steps)()
 
 
-@pytest.mark.parametrize("seed", [0])
-def test_table_and_index_follow_the_model(database, seed, monkeypatch):
-    monkeypatch.setattr(upkeep, "MAX_OUTDATED_SHARE", 0.5)
+@pytest.mark.parametrize("seed", [0, 1])
+def test_table_and_index_follow_the_model(database, seed):
     table = database.create_table("t", StructType.fromDDL("key int, word string"))
     history = History(table, seed)
     history.append()

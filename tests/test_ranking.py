@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from seekframe.errors import SchemaError
 from seekframe.operators.concat import concatenate
 from seekframe.operators.ranking import cut_into_batches, number_rows, sort_by, top_k, with_next
-from seekframe.operators.skew import has_hot_group, salted_join
+from seekframe.operators.skew import filter_by_keys, has_hot_group, salted, salted_join
 from tests.support import as_multiset, plan_of, values
 
 
@@ -33,6 +33,21 @@ def test_a_hot_group_is_noticed(skewed, tight_limits):
     assert not has_hot_group(skewed, ["value"])
 
 
+def test_every_one_of_a_hundred_hot_keys_is_split(spark, tight_limits):
+    rows = spark.range(10_000).selectExpr("id % 100 AS key", "id")
+    many, _ = salted(rows, spark.range(100).toDF("key"), ["key"], ["id"])
+    assert min(values(many.groupBy("key").agg(F.count_distinct("_salt").alias("shares")), "shares")) > 8
+
+
+@pytest.mark.parametrize("how", ["left_semi", "left_anti"])
+def test_filtering_by_many_keys_spreads_the_hot_one(spark, skewed, tight_limits, how):
+    listed = "'hot'" if how == "left_semi" else "NULL"
+    keys = spark.sql(f"SELECT explode(array({listed}, '4', '4', '6', 'none')) AS key")
+    kept = filter_by_keys(skewed.hint("merge"), keys, how, ["value"])
+    assert as_multiset(kept.collect()) == as_multiset(skewed.join(keys, "key", how).collect())
+    assert len(set(values(kept.where("key = 'hot'").selectExpr("spark_partition_id() AS task")))) > 4
+
+
 @pytest.mark.parametrize("how", ["inner", "left"])
 def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark, skewed, tight_limits, how):
     labels = spark.sql("SELECT * FROM VALUES ('hot', 1), ('hot', 2), ('4', 3), (NULL, 4), ('none', 5) AS t(key, label)")

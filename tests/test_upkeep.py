@@ -9,8 +9,9 @@ from pyspark.errors import PySparkException
 
 from seekframe import Database, IndexSpec, MergeRules
 from seekframe.errors import NotFoundError
+from seekframe.operators.postings import Totals, invert, unpack
 from seekframe.sources.upkeep import CompactionReport, PruneReport
-from tests.support import ID_AND_VECTOR, ramp, values
+from tests.support import ID_AND_VECTOR, as_multiset, ramp, values
 
 NOW = timedelta(0)
 
@@ -36,30 +37,75 @@ def test_compaction_leaves_one_file_and_the_same_rows(table):
     assert table.compact() == CompactionReport()
 
 
+def filler(spark, start, stop, files=1):
+    """Rows with ids that do not compress, in files of consecutive row ids."""
+    return spark.range(start, stop, numPartitions=files).selectExpr("id AS row_id", "sha2(string(id), 256) AS id")
+
+
+def stored_files(table, parent):
+    return set(Path(table.store.path(parent)).rglob("*.parquet"))
+
+
 def test_compaction_leaves_large_untouched_segments_alone(table):
     table.add(ramp(4, start=100))
     before, untouched = contents(table), table.store.snapshot().segments[-1]
-    assert table.compact(target_file_bytes=100).segments_removed == 3
-    assert untouched in table.store.snapshot().segments
+    table.compact(target_file_bytes=100)
+    snapshot = table.store.snapshot()
+    assert untouched in snapshot.segments
     assert contents(table) == before
+    assert table.store.records(snapshot, snapshot.segments).count() == len(before)
     table.delete("id IN ('0', '100')")
     assert table.count_rows() == len(before) - 2
 
 
-def test_a_large_segment_is_rewritten_only_once_enough_of_it_is_outdated(database):
+def test_uneven_loads_within_the_target_end_as_one_file(spark, database):
+    table = database.create_table("uneven", ID_AND_VECTOR)
+    table.add(filler(spark, 0, 1100))
+    table.add(filler(spark, 1100, 1200))
+    target = table.store.snapshot().segments[0].bytes * 16 // 11
+    assert table.compact(target) == CompactionReport(1, 2, 1, 2)
+    assert table.compact(target) == CompactionReport()
+
+
+def test_a_delete_rewrites_and_frees_only_the_files_that_it_touched(spark, database):
     table = database.create_table("large", ID_AND_VECTOR)
-    table.add(ramp(100))
-    (large,) = table.store.snapshot().folders()
+    table.add(filler(spark, 0, 800, files=8))
+    originals = stored_files(table, "data")
     table.create_index(IndexSpec.scalar("id"))
-    for doomed, remaining, is_spared in (("id = '7'", 99, True), ("id = '8'", 98, True), ("id LIKE '9%'", 87, False)):
+    for doomed, remaining, untouched in (("row_id = 7", 799, 7), ("row_id = 8", 798, 7), ("row_id >= 650", 648, 5)):
         table.delete(doomed)
         table.optimize(NOW, target_file_bytes=100)
-        assert (large in table.store.snapshot().folders()) == is_spared
+        assert len(originals & stored_files(table, "data")) == untouched
         assert table.count_rows() == table.indexes["id_idx"].stored().count() == remaining
         assert table.compact(target_file_bytes=100) == CompactionReport()
     assert table.store.snapshot().retired == []
 
 
+def test_a_refresh_after_small_changes_leaves_the_index_files_alone(spark, database):
+    table = database.create_table("large", ID_AND_VECTOR)
+    table.add(filler(spark, 0, 2000))
+    table.create_index(IndexSpec.text("id"))
+    originals = stored_files(table, "indexes")
+
+    def assert_equals_a_fresh_build():
+        index, fresh = table.indexes["id_idx"], invert(table.read(), ["id"], "simple")
+        assert index.is_current and index.totals() == Totals([1999], [2000])
+        assert as_multiset(unpack(index.stored(), True).collect()) == as_multiset(unpack(fresh, True).collect())
+
+    table.delete("row_id = 5")
+    table.indexes.refresh()
+    table.update({"id": "two words"}, "row_id = 6")
+    table.indexes.refresh()
+    table.prune(NOW)
+    assert originals < stored_files(table, "indexes")
+    assert_equals_a_fresh_build()
+
+    table.optimize(NOW)
+    assert 1 <= len(originals - stored_files(table, "indexes")) <= 3
+    assert table.indexes["id_idx"].record.erased is None
+    assert_equals_a_fresh_build()
+
+
 def test_small_index_parts_are_merged_without_the_large_one(spark, database):
     table = database.create_table("large", ID_AND_VECTOR)
     table.add(spark.range(5000).selectExpr("string(id) AS id"))
