@@ -33,6 +33,14 @@ def test_a_hot_group_is_noticed(skewed, tight_limits):
     assert not has_hot_group(skewed, ["value"])
 
 
+@pytest.fixture
+def shuffled_joins(spark, tight_limits):
+    """Have Spark join as it would if neither side were small."""
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    yield
+    spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+
+
 def test_every_one_of_a_hundred_hot_keys_is_split(spark, tight_limits):
     rows = spark.range(10_000).selectExpr("id % 100 AS key", "id")
     many, _ = salted(rows, spark.range(100).toDF("key"), ["key"], ["id"])
@@ -40,18 +48,18 @@ def test_every_one_of_a_hundred_hot_keys_is_split(spark, tight_limits):
 
 
 @pytest.mark.parametrize("how", ["left_semi", "left_anti"])
-def test_filtering_by_many_keys_spreads_the_hot_one(spark, skewed, tight_limits, how):
+def test_filtering_by_many_keys_spreads_the_hot_one(spark, skewed, shuffled_joins, how):
     listed = "'hot'" if how == "left_semi" else "NULL"
     keys = spark.sql(f"SELECT explode(array({listed}, '4', '4', '6', 'none')) AS key")
-    kept = filter_by_keys(skewed.hint("merge"), keys, how, ["value"])
+    kept = filter_by_keys(skewed, keys, how, ["value"])
     assert as_multiset(kept.collect()) == as_multiset(skewed.join(keys, "key", how).collect())
     assert len(set(values(kept.where("key = 'hot'").selectExpr("spark_partition_id() AS task")))) > 4
 
 
 @pytest.mark.parametrize("how", ["inner", "left"])
-def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark, skewed, tight_limits, how):
+def test_a_salted_join_spreads_the_hot_key_and_loses_nothing(spark, skewed, shuffled_joins, how):
     labels = spark.sql("SELECT * FROM VALUES ('hot', 1), ('hot', 2), ('4', 3), (NULL, 4), ('none', 5) AS t(key, label)")
-    joined = salted_join(skewed, labels.hint("merge"), ["key"], ["value"], how)
+    joined = salted_join(skewed, labels, ["key"], ["value"], how)
     assert as_multiset(joined.collect()) == as_multiset(skewed.join(labels, "key", how).collect())
     assert len(set(values(joined.where("key = 'hot'").selectExpr("spark_partition_id() AS task")))) > 4
 
