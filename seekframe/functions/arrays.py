@@ -32,8 +32,10 @@ def as_binary(matrix: np.ndarray) -> pa.Array:
 
 def run_starts(*columns: np.ndarray) -> np.ndarray:
     """True at each place where any of the columns differs from the place before."""
-    starts = np.ones(len(columns[0]), dtype=bool)
-    starts[1:] = np.logical_or.reduce([column[1:] != column[:-1] for column in columns])
+    starts = np.zeros(len(columns[0]), dtype=bool)
+    starts[:1] = True
+    for column in columns:
+        starts[1:] |= column[1:] != column[:-1]
     return starts
 
 

@@ -6,6 +6,7 @@ import tempfile
 from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -13,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from seekframe.columns import bytes_of
 from seekframe.errors import SeekframeError
-from seekframe.sources.files import new_path
+from seekframe.sources.files import Files, new_path
 
 # A Parquet row group is read by one task. Input below the upper size has too few row groups to
 # occupy the cores; input below the lower size is not worth a shuffle.
@@ -27,6 +28,9 @@ MAX_CONCURRENT_JOBS = 8
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# The scratch folders of the innermost ``temporary_scratch`` block of this thread.
+_temporary_folders: ContextVar[list[str]] = ContextVar("temporary_folders")
+
 
 def local_session(cores: int | str = "*", shuffle_partitions: int = 8) -> SparkSession:
     """A single-machine session for trials and tests."""
@@ -53,7 +57,22 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
             raise SeekframeError("set spark.checkpoint.dir to a folder that all executors share")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="seekframe-"))
         root = context.getCheckpointDir()
-    return new_path(root, f"{purpose}-")
+    folder = new_path(root, f"{purpose}-")
+    _temporary_folders.get([]).append(folder)
+    return folder
+
+
+@contextmanager
+def temporary_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch folders that this thread makes in a ``with`` block when it ends."""
+    made: list[str] = []
+    outer = _temporary_folders.set(made)
+    try:
+        yield
+    finally:
+        _temporary_folders.reset(outer)
+        for folder in made:
+            Files(spark, folder).release(folder)
 
 
 def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:

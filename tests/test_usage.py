@@ -4,6 +4,7 @@ import re
 import runpy
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,7 @@ from seekframe.__main__ import main
 from seekframe.errors import SchemaError, SeekframeError
 from seekframe.jobs.loads import append_batches
 from seekframe.jobs.registry import all_jobs
-from seekframe.session import scratch_folder
+from seekframe.session import materialize, scratch_folder, temporary_scratch
 from tests.awkward_tables import write_tables
 from tests.expectations import check_result
 from tests.support import values
@@ -56,6 +57,15 @@ def test_a_feed_with_an_undeclared_column_is_refused(spark, tmp_path):
         append_batches(spark, str(tmp_path))
 
 
+def test_only_the_scratch_of_a_temporary_block_is_removed(spark, tmp_path):
+    outer = materialize(spark.range(3))
+    with temporary_scratch(spark):
+        inner = materialize(outer)
+        named = materialize(inner, str(tmp_path / "named"))
+    assert not any(Path(urlparse(file).path).exists() for file in inner.inputFiles())
+    assert outer.count() == named.count() == 3
+
+
 def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(SeekframeError, match="spark.checkpoint.dir"):
