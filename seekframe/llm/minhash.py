@@ -11,6 +11,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
+from seekframe.functions.arrays import as_binary, as_byte_matrix
 from seekframe.llm.batches import Columns
 from seekframe.llm.ragged import Ragged, ranges, run_starts, slice_bounds
 from seekframe.llm.words import scramble, split_words
@@ -18,9 +19,20 @@ from seekframe.llm.words import scramble, split_words
 PAIRS_AT_ONCE = 4096
 # The chance that the signatures of two sets right at the threshold agree too little to be passed on.
 SIGNATURE_MISS_RATE = 1e-9
+# Each shingle flips one of this many parity bits.
+PARITY_BITS = 2048
 _BITSET_WORDS_AT_ONCE = 1 << 18
 
 
+def _pairs(sides: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Batches of positions that meet, given each cell's ascending sides: -1 meets 1, and those of side 0 each other."""
+    own = np.arange(len(sides.values))
+    first_partner = np.maximum(own + 1, np.repeat(sides.starts + sides.sums(sides.values < 0), sides.lengths))
+    counts = (own + sides.remaining() - first_partner) * (sides.values <= 0)
+    for low, high in slice_bounds(counts, PAIRS_AT_ONCE):
+        yield np.repeat(own[low:high], counts[low:high]), ranges(first_partner[low:high], counts[low:high])
+
+
 @dataclass(frozen=True)
 class MinHash:
     """Texts are linked if their sets of ``shingle_words`` words have a Jaccard similarity of ``threshold_percent``.
@@ -50,7 +62,7 @@ class MinHash:
         return shingles.where(run_starts(shingles.values, shingles.owners()))
 
     def sketch(self, texts: Ragged) -> Columns:
-        """Per text its set's size, a 128-bit ``digest`` of the set, and the ``signature``, band after band.
+        """Per text its set's size, a 128-bit ``digest`` of the set, its ``parity`` bits and its ``signature``.
 
         The hash functions are Dietzfelbinger's strongly universal ``(a * x + b) mod 2**64 div 2**32``.
         """
@@ -61,10 +73,14 @@ class MinHash:
         for column, (factor, offset) in enumerate(drawn):
             np.add(np.multiply(keys, factor, out=hashed), offset, out=hashed)
             minima[filled, column] = np.minimum.reduceat(hashed, sets.starts[filled]) >> 32
+        parity = np.zeros((len(sets), PARITY_BITS // 64), np.uint64)
+        words = sets.owners() * parity.shape[1] + (sets.values % PARITY_BITS // 64).astype(np.int64)
+        np.bitwise_xor.at(parity.ravel(), words, np.uint64(1) << sets.values % 64)
         return {
             "n_shingles": sets.lengths,
             "digest": pa.array([xxhash.xxh3_128_digest(sets[row]) for row in range(len(sets))]),
-            "signature": pa.array([signature.tobytes() for signature in minima]),
+            "parity": as_binary(parity),
+            "signature": as_binary(minima),
         }
 
     @property
@@ -75,26 +91,25 @@ class MinHash:
         return sum(at_most <= SIGNATURE_MISS_RATE for at_most in accumulate(exactly))
 
     def verified_pairs(self, cells: pa.ListArray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-        """Positions of the pairs of members whose sizes and signatures allow a link.
+        """Positions of the pairs of members whose sketches allow a link.
 
-        Within a cell, members are ordered by ``side``. Those of side -1 meet those of side 1, and those of side 0 meet
-        each other. A pair is skipped if it has the same ``component``, or agrees in a band before the cell's ``band``.
+        Two sets differ in at least as many shingles as their sizes do, and as their parity bits do, which rules out
+        most pairs with certainty. The others must agree in enough minima. A pair is also skipped if it has the same
+        ``component``, or agrees in a band before the cell's ``band``.
         """
-        members = cells.flatten()
-        side, component, band, size = (members.field(name).to_numpy() for name in ("side", "component", "band", "n_shingles"))
-        signatures = Ragged.of_bytes(members.field("signature")).values.view(np.uint32).reshape(-1, self.bands, self.rows)
-        signatures, needed = np.ascontiguousarray(signatures.transpose(0, 2, 1)), self.min_agreement
-        shape = Ragged.of_lengths(side, cells.value_lengths().to_numpy())
-        own = np.arange(len(side))
-        first_partner = np.maximum(own + 1, np.repeat(shape.starts + shape.sums(side < 0), shape.lengths))
-        counts = (own + shape.remaining() - first_partner) * (side <= 0)
-        for low, high in slice_bounds(counts, PAIRS_AT_ONCE):
-            one, other = np.repeat(own[low:high], counts[low:high]), ranges(first_partner[low:high], counts[low:high])
-            smaller, larger = np.minimum(size[one], size[other]), np.maximum(size[one], size[other])
-            possible = (component[one] != component[other]) & (100 * smaller >= self.threshold_percent * larger)
+        members, needed, percent = cells.flatten(), self.min_agreement, self.threshold_percent
+        component, band, size = (members.field(name).to_numpy() for name in ("component", "band", "n_shingles"))
+        parity = as_byte_matrix(members.field("parity"), PARITY_BITS // 8).view(np.uint64)
+        signatures = as_byte_matrix(members.field("signature"), 4 * self.bands * self.rows).view(np.uint32)
+        signatures = np.ascontiguousarray(signatures.reshape(-1, self.bands, self.rows).transpose(0, 2, 1))
+        for one, other in _pairs(Ragged.of_lengths(members.field("side").to_numpy(), cells.value_lengths().to_numpy())):
+            flipped = np.bitwise_count(parity[one] ^ parity[other]).sum(axis=1, dtype=np.int64)
+            differing = np.maximum(flipped, abs(size[one] - size[other]))
+            possible = (100 + percent) * differing <= (100 - percent) * (size[one] + size[other])
+            possible &= component[one] != component[other]
             one, other = one[possible], other[possible]
             equal = signatures[one] == signatures[other]
-            passed = (equal.sum(axis=(1, 2), dtype=np.int16) >= needed) & (equal.all(axis=1).argmax(axis=1) >= band[one])
+            passed = (equal.sum(axis=(1, 2)) >= needed) & (equal.all(axis=1).argmax(axis=1) >= band[one])
             yield one[passed], other[passed]
 
     def are_similar(self, sets: Ragged, one: np.ndarray, other: np.ndarray) -> np.ndarray:

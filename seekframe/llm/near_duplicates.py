@@ -6,7 +6,7 @@
 3. A bucket that still spans several components is searched exhaustively in bounded cells, leaving out the pairs
    within its largest component. So nothing is capped, and every link that banding can see counts.
 
-In both steps a pair must first pass on its signatures, and is then confirmed on its whole sets. Tasks return only
+In both steps a pair must first pass on its parity bits and signatures, and is then confirmed on its whole sets. Tasks return only
 enough links to connect what they found, and components come from large-star and small-star steps.
 """
 
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from seekframe.llm.batches import store, text_bytes, unused_name, with_computed
 from seekframe.llm.components import connected_components
 from seekframe.llm.minhash import MinHash
-from seekframe.llm.ragged import Ragged, run_starts
+from seekframe.llm.ragged import Ragged, number_distinct, run_starts
 from seekframe.operators.skew import salted_join
 from seekframe.session import broadcast_if_few
 
@@ -51,7 +51,7 @@ def _shared_buckets(nodes: DataFrame, hashing: MinHash) -> DataFrame:
 
 
 def _profiles(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
-    """``n_shingles``, ``signature``, ``pod`` and ``text`` of each node that shares a bucket."""
+    """``n_shingles``, ``parity``, ``signature``, ``pod`` and ``text`` of each node that shares a bucket."""
     homed = store(nodes.join(members.groupBy("node").agg(F.max("hub")["node"].alias("home")), "node"))
     load = F.sum(F.greatest("n_shingles", F.lit(POD_SHINGLES // TILE_NODES)))
     pods = homed.groupBy("home").agg(F.ceil(load / POD_SHINGLES).alias("pods"))
@@ -59,7 +59,7 @@ def _profiles(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFram
     wanted = broadcast_if_few(homed.select("row"), homed.count())
     texts = docs.select(_row_key().alias("row"), text_bytes().alias("text")).join(wanted, "row", "left_semi")
     profiles = salted_join(homed, pods, ["home"], ["node"]).join(texts.dropDuplicates(["row"]), "row")
-    return store(profiles.select("node", "n_shingles", "signature", pod.alias("pod"), "text"))
+    return store(profiles.select("node", "n_shingles", "parity", "signature", pod.alias("pod"), "text"))
 
 
 def _hub_cells(members: DataFrame, profiles: DataFrame) -> DataFrame:
@@ -94,17 +94,31 @@ def _exhaustive_cells(members: DataFrame, components: DataFrame) -> DataFrame:
     return placed.selectExpr(cell, "int(sign(tile - met)) AS side", "node", "component", "band")
 
 
-def _verify_signatures(hashing: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """From cells of members to each node's candidate ``partners``, listed per pod that they are in."""
+def _by_pods(node: np.ndarray, pod: np.ndarray, pairs: np.ndarray) -> pa.RecordBatch:
+    """One row per two pods that the ``pairs`` of positions join: its distinct ``nodes``, and its pairs end to end."""
+    low_pod, high_pod = np.sort(pod[pairs], axis=1).T
+    order = np.lexsort([high_pod, low_pod])
+    firsts = np.flatnonzero(run_starts(low_pod[order], high_pod[order]))
+    ends = Ragged(pairs[order].ravel(), 2 * np.append(firsts, len(order)))
+    distinct = np.zeros(len(ends.values), bool)
+    distinct[number_distinct(ends.owners() * len(node) + number_distinct(node)[0][ends.values])[1]] = True
+    ends = ends.with_values(node[ends.values])
+    pods = {"low_pod": low_pod[order[firsts]], "high_pod": high_pod[order[firsts]]}
+    return pa.record_batch({**pods, "nodes": ends.where(distinct).to_lists(), "pairs": ends.to_lists()})
+
+
+def _verify_sketches(hashing: MinHash, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """From cells of members to the candidates between pods."""
     for batch in batches:
         node, pod = (batch["members"].flatten().field(name).to_numpy() for name in ("node", "pod"))
-        for one, other in hashing.verified_pairs(batch["members"]):
-            order = np.lexsort([pod[other], one])
-            one, other = one[order], other[order]
-            firsts = np.flatnonzero(run_starts(one, pod[other]))
-            low_pod, high_pod = np.sort([pod[one[firsts]], pod[other[firsts]]], axis=0)
-            partners = Ragged(node[other], np.append(firsts, len(other))).to_lists()
-            yield pa.record_batch({"low_pod": low_pod, "high_pod": high_pod, "node": node[one[firsts]], "partners": partners})
+        found, count = [], 0
+        for pairs in map(np.column_stack, hashing.verified_pairs(batch["members"])):
+            found.append(pairs)
+            if (count := count + len(pairs)) > TILE_NODES**2:
+                yield _by_pods(node, pod, np.concatenate(found))
+                found, count = [], 0
+        if count:
+            yield _by_pods(node, pod, np.concatenate(found))
 
 
 def _spanning_links(pairs: Iterator[tuple[int, int]]) -> list[tuple[int, int]]:
@@ -127,10 +141,8 @@ def _confirm_on_sets(hashing: MinHash, batches: Iterator[pa.RecordBatch]) -> Ite
     """From the texts and candidates of two pods at a time to the links between them."""
     for batch in batches:
         links = []
-        for texts, candidates in zip(batch["texts"], batch["candidates"], strict=True):
-            nodes = texts.values.field("node").to_numpy()
-            partners = Ragged.of_lists(candidates.values.field("partners"))
-            one, other = np.repeat(candidates.values.field("node").to_numpy(), partners.lengths), partners.values
+        for texts, pairs in zip(batch["texts"], batch["pairs"], strict=True):
+            nodes, (one, other) = texts.values.field("node").to_numpy(), pairs.values.to_numpy().reshape(-1, 2).T
             sets = hashing.shingle_sets(Ragged.of_bytes(texts.values.field("text")))
             similar = hashing.are_similar(sets, np.searchsorted(nodes, one), np.searchsorted(nodes, other))
             links += _spanning_links(zip(one[similar].tolist(), other[similar].tolist(), strict=True))
@@ -139,25 +151,26 @@ def _confirm_on_sets(hashing: MinHash, batches: Iterator[pa.RecordBatch]) -> Ite
 
 def _links(cells: DataFrame, profiles: DataFrame, hashing: MinHash) -> DataFrame:
     """The confirmed links among the members of cells, which are rows of cell, side, node, component and band."""
-    member = F.struct("side", "node", "component", "band", "n_shingles", "pod", "signature")
+    member = F.struct("side", "node", "component", "band", "n_shingles", "pod", "parity", "signature")
     filled = cells.join(profiles, "node").groupBy("cell").agg(F.sort_array(F.collect_list(member)).alias("members"))
-    schema, pods = "low_pod long, high_pod long, node long, partners array<long>", ["low_pod", "high_pod"]
-    candidates = store(filled.mapInArrow(partial(_verify_signatures, hashing), schema))
+    schema, pods = "low_pod long, high_pod long, nodes array<long>, pairs array<long>", ["low_pod", "high_pod"]
+    candidates = store(filled.mapInArrow(partial(_verify_sketches, hashing), schema))
 
-    needed = candidates.select(*pods, F.explode(F.array_append("partners", F.col("node"))).alias("node")).distinct()
+    needed = candidates.select(*pods, F.explode("nodes").alias("node")).distinct()
     texts = F.sort_array(F.collect_list(F.struct("node", "text"))).alias("texts")
-    asked = candidates.groupBy(*pods).agg(F.collect_list(F.struct("node", "partners")).alias("candidates"))
+    asked = candidates.groupBy(*pods).agg(F.flatten(F.collect_list("pairs")).alias("pairs"))
     both = needed.join(profiles, "node").groupBy(*pods).agg(texts).join(asked, pods)
     return both.mapInArrow(partial(_confirm_on_sets, hashing), "node long, component long")
 
 
 def _leaders(docs: DataFrame, hashing: MinHash) -> DataFrame:
     """For every input row its key ``row``, ``n_shingles``, and ``leader``: the least row key of its group."""
-    schema = "n_shingles long, digest binary, signature binary"
+    schema = "n_shingles long, digest binary, parity binary, signature binary"
     keyed = docs.select(_row_key().alias("row"), "text")
     sketches = store(with_computed(keyed, text_bytes(), schema, lambda: hashing.sketch).drop("text"))
     worded = sketches.where("n_shingles > 0")
-    nodes = worded.groupBy("digest", "n_shingles").agg(F.min("row").alias("row"), F.first("signature").alias("signature"))
+    sketch = [F.first(name).alias(name) for name in ("n_shingles", "parity", "signature")]
+    nodes = worded.groupBy("digest").agg(F.min("row").alias("row"), *sketch)
     nodes = store(nodes.withColumn("node", F.monotonically_increasing_id()))
 
     members = _shared_buckets(nodes, hashing)
