@@ -1,22 +1,14 @@
 """SentencePiece encoding by suffix-array matching, and decoding.
 
 The new words of a batch are concatenated and their suffixes sorted. A binary search per piece then gives all of its
-occurrences, which are the edges of a lattice. The edges are sorted by position and relaxed from left to right:
-
-* For a unigram model, each position keeps the edge on the path with the best total score.
-* For a BPE model, each position keeps the one edge that *fits* the edge kept at its start, in that merging their two
-  texts gives just these two pieces. A path is the BPE encoding exactly if all its neighbours fit.
-
-Either way the ids equal those of the ``sentencepiece`` library, which is used only to normalise the text.
+occurrences, which are the edges of a ``Lattice``. The edges are sorted by position and relaxed. For unigram and BPE
+models alike, the ids equal those of the ``sentencepiece`` library, which is used only to normalise the text.
 """
 
 from __future__ import annotations
 
-import math
 import re
-from collections.abc import Iterator
 from functools import partial
-from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,69 +17,47 @@ from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
 from seekframe.llm.batches import Columns, text_bytes, with_computed
+from seekframe.llm.lattice import BestScore, FittingPairs, Lattice
 from seekframe.llm.piece_model import BYTE, CONTROL, NORMAL, SPACE_MARK, PieceModel
-from seekframe.llm.ragged import Ragged, ranges, stable_order
+from seekframe.llm.ragged import Ragged, ranges
 from seekframe.llm.suffix_array import SuffixArray
 from seekframe.llm.words import WordMemo, as_bytes, cut_before
 
 SLICE_BYTES = 4 << 20
 INDEXED_BYTES = 1 << 19
-REMEMBERED_PAIRS = 400_000
 # No UTF-8 text has this byte, so no piece reaches across it from one word into the next.
 _WORD_END = 0xFF
-_EDGES_AT_ONCE = 1 << 16
-
-Edges = Iterator[tuple[int, int]]
-
-
-def _word_starts(data: np.ndarray) -> np.ndarray:
-    """Flag the first of each run of spaces."""
-    spaces = data == ord(" ")
-    return spaces & ~np.roll(spaces, 1)
-
-
-class _Fits(dict):
-    """Whether BPE leaves two neighbouring pieces as they are, by ``left * size + right``, worked out on demand."""
-
-    def __init__(self, model: PieceModel):
-        self._surfaces, self._unknown = model.surfaces, model.unknown_id
-        self._scores = {model.surfaces[piece]: model.scores[piece] for piece in model.ids_of(NORMAL)}
-
-    def __missing__(self, pair: int) -> bool:
-        if len(self) >= REMEMBERED_PAIRS:
-            self.clear()
-        pieces = [self._surfaces[piece] for piece in divmod(pair, len(self._surfaces)) if piece != self._unknown]
-        symbols = [character.encode() for character in b"".join(pieces).decode()]
-        while True:
-            scores = [self._scores.get(left + right, -math.inf) for left, right in pairwise(symbols)]
-            if (best := max(scores, default=-math.inf)) == -math.inf:
-                return self.setdefault(pair, symbols == pieces)
-            at = scores.index(best)
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
 
 
 class _Encoder:
-    """One task's encoder, which remembers the words and the pairs of pieces that it has met."""
+    """One task's encoder, which remembers the words that it has met."""
 
-    def __init__(self, model: PieceModel):
-        self._model, self._unknown, self._normal = model, model.unknown_id, model.ids_of(NORMAL)
+    def __init__(self, model: PieceModel, rule: BestScore | FittingPairs):
+        self._rule, self._unknown, self._normal = rule, model.unknown_id, model.ids_of(NORMAL)
         surfaces = Ragged.of_bytes(pa.array(model.surfaces))
         self._patterns = surfaces.take(self._normal)
-        self._pieces_stay_in_words = not np.delete(_word_starts(self._patterns.values), self._patterns.starts).any()
+        self._is_character = self._patterns.sums(self._patterns.values >> 6 != 2) == 1
+        # A word ends before an ASCII character that follows the same byte in no piece, as a space after a letter.
+        self._separates = np.zeros((256, 256), bool)
+        self._separates[:, :128] = True
+        inner = np.flatnonzero(self._patterns.remaining() > 1)
+        self._separates[self._patterns.values[inner], self._patterns.values[inner + 1]] = False
         # Text that no piece covers is crossed byte by byte, on edges with the unknown id.
         self._sizes = np.where(model.kinds == NORMAL, surfaces.lengths, 1)
         self._byte_ids = np.full(256, self._unknown)
         self._byte_ids[surfaces.take(model.ids_of(BYTE)).values] = model.ids_of(BYTE)
         self._normalize = SentencePieceProcessor(model_proto=model.content).normalize
-        self._fits = _Fits(model)
         self._encode_words = WordMemo(self._encode_new_words)
 
     def __call__(self, texts: Ragged) -> Columns:
         normalized = [self._normalize(text).replace(SPACE_MARK, b" ") for text in as_bytes(texts.to_binary())]
         texts = Ragged.of_bytes(pa.array(normalized, pa.large_binary()))
-        words = cut_before(texts, _word_starts(texts.values) & self._pieces_stay_in_words)
+        words = cut_before(texts, self._separates.take(np.roll(texts.values, 1).astype(np.uint16) << 8 | texts.values))
         per_word = Ragged.of_lists(self._encode_words(words.values))
         ids = Ragged(per_word.values, per_word.offsets[words.offsets])
+        if (unknown := ids.values == self._unknown).any():
+            # Without byte pieces to fall back on, a whole run of unknown text is one token.
+            ids = ids.where(~(unknown & np.roll(unknown, -1) & (ids.remaining() > 1)))
         return {"ids": ids.to_lists(), "n_tokens": ids.lengths}
 
     def _encode_new_words(self, words: pa.Array) -> pa.Array:
@@ -96,52 +66,22 @@ class _Encoder:
 
     def _best_paths(self, words: Ragged) -> Ragged:
         text = np.insert(words.values, words.ends, _WORD_END)
-        relax = self._relax_by_fit if self._model.is_bpe else self._relax_by_score
-        sizes, path, at = self._sizes.tolist(), [], len(text)
-        last_piece = relax(self._edges(text), sizes, len(text))
-        while at:
-            path.append(last_piece[at])
-            at -= sizes[path[-1]]
-        ids = np.array(path[::-1], np.int32)
-        first_bytes = text[np.cumsum(self._sizes[ids]) - self._sizes[ids]]
-        ends_word = first_bytes == _WORD_END
-        ids = np.where(ids == self._unknown, self._byte_ids[first_bytes], ids).astype(np.int32)
-        # Without byte pieces to fall back on, a whole run of unknown text is one token.
-        unknown = (ids == self._unknown) & ~ends_word
-        return Ragged(ids, np.append(0, np.flatnonzero(ends_word) + 1)).where(~ends_word & ~(unknown & np.roll(unknown, 1)))
-
-    def _edges(self, text: np.ndarray) -> Edges:
-        """The end and the id of every occurrence of every piece, by end and then longest first."""
-        patterns, longest = self._patterns, int(self._sizes.max())
-        index = SuffixArray(text, depth=longest)
+        lattice = self._lattice(text)
+        last_piece = self._rule.relax(lattice)
+        ends = lattice.path(last_piece)
+        ids, last_bytes = last_piece[ends], text[ends - 1]
+        ids = np.where(ids == self._unknown, self._byte_ids[last_bytes], ids).astype(np.int32)
+        return Ragged(ids, np.append(0, np.flatnonzero(last_bytes == _WORD_END) + 1)).where(last_bytes != _WORD_END)
+
+    def _lattice(self, text: np.ndarray) -> Lattice:
+        """An edge for every occurrence of every piece, and for each byte of a character that is no piece."""
+        patterns, index = self._patterns, SuffixArray(text, depth=int(self._sizes.max()))
         starts = index.positions(*index.find(patterns.values, patterns.starts, patterns.lengths))
-        is_character = patterns.sums(patterns.values >> 6 != 2) == 1
-        uncovered = np.ones(len(text), bool)
-        characters = starts.take(np.flatnonzero(is_character))
-        uncovered[ranges(characters.values, np.repeat(patterns.lengths[is_character], characters.lengths))] = False
-
-        ids = np.repeat(np.append(self._normal, self._unknown).astype(np.int32), [*starts.lengths, uncovered.sum()])
-        ends = np.append(starts.values, np.flatnonzero(uncovered)) + self._sizes[ids]
-        order = stable_order(ends * longest - self._sizes[ids])
-        for some in np.split(order, range(_EDGES_AT_ONCE, len(order), _EDGES_AT_ONCE)):
-            yield from zip(ends[some].tolist(), ids[some].tolist(), strict=True)
-
-    def _relax_by_fit(self, edges: Edges, sizes: list[int], length: int) -> list[int]:
-        last_piece, fits, size = [self._unknown] * (length + 1), self._fits, len(sizes)
-        reached = 0
-        for end, piece in edges:
-            if end != reached and fits[last_piece[end - sizes[piece]] * size + piece]:
-                last_piece[end], reached = piece, end
-        return last_piece
-
-    def _relax_by_score(self, edges: Edges, sizes: list[int], length: int) -> list[int]:
-        scores = self._model.scores.copy()
-        scores[self._unknown] = min(scores) - 10
-        last_piece, best = [self._unknown] * (length + 1), [0.0] + [-math.inf] * length
-        for end, piece in edges:
-            if (score := best[end - sizes[piece]] + scores[piece]) > best[end]:
-                last_piece[end], best[end] = piece, score
-        return last_piece
+        characters, uncovered = starts.take(np.flatnonzero(self._is_character)), np.ones(len(text), bool)
+        sizes = np.repeat(patterns.lengths[self._is_character], characters.lengths)
+        uncovered[ranges(characters.values, sizes)] = False
+        pieces = np.repeat(np.append(self._normal, self._unknown), np.append(starts.lengths, uncovered.sum()))
+        return Lattice(np.append(starts.values, np.flatnonzero(uncovered)), pieces, self._sizes, len(text))
 
 
 class _Decoder:
@@ -176,7 +116,8 @@ def encode_pieces(docs: DataFrame, model_path: str) -> DataFrame:
 
     The model file is read where the job is submitted, so executors need no copy.
     """
-    start_task = partial(_Encoder, PieceModel.load(model_path))
+    model = PieceModel.load(model_path)
+    start_task = partial(_Encoder, model, FittingPairs(model) if model.is_bpe else BestScore(model))
     return with_computed(docs, text_bytes(), "ids array<int>, n_tokens long", start_task, SLICE_BYTES)
 
 

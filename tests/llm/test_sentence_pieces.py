@@ -7,7 +7,7 @@ import struct
 import pytest
 from sentencepiece import SentencePieceProcessor
 
-from seekframe.llm import sentence_pieces, words
+from seekframe.llm import lattice, sentence_pieces, words
 from seekframe.llm.piece_model import PieceModel
 from seekframe.llm.queries import PIECE_MODEL, tokenizer_file
 from seekframe.llm.sentence_pieces import decode_pieces, encode_pieces
@@ -40,7 +40,7 @@ def assert_library_results(spark, path, texts):
 def test_ids_equal_the_library_and_decode_to_the_text(spark, monkeypatch):
     monkeypatch.setattr(sentence_pieces, "SLICE_BYTES", 20_000)
     monkeypatch.setattr(sentence_pieces, "INDEXED_BYTES", 8000)
-    monkeypatch.setattr(sentence_pieces, "REMEMBERED_PAIRS", 5000)
+    monkeypatch.setattr(lattice, "REMEMBERED_PAIRS", 50_021)
     monkeypatch.setattr(words, "MEMO_BYTES", 30_000)
     chance = random.Random(7)
     bits = [*"".join(filter(None, ODD_TEXTS)), *string.printable, "   ", "the", "ing", "====", "Привет"]
