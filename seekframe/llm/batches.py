@@ -11,7 +11,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from seekframe.llm.ragged import Ragged
-from seekframe.session import materialize
+from seekframe.session import materialize, scratch_folder, temporary_scratch
 
 SLICE_SIZE = 1 << 20
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
@@ -75,12 +75,19 @@ def with_computed(
     return with_fields(frame, F.arrow_udf(compute, result_type).asNondeterministic()(source))
 
 
-def store(frame: DataFrame) -> DataFrame:
+def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """``materialize`` a step in the shared folder, and have Spark free the shuffle files that led to it at once."""
     settings = frame.sparkSession.conf
     before = settings.get(_FREE_SHUFFLES)
     settings.set(_FREE_SHUFFLES, "true")
     try:
-        return materialize(frame)
+        return materialize(frame, folder)
     finally:
         settings.set(_FREE_SHUFFLES, before)
+
+
+def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:
+    """``store`` what ``compute`` returns, and then remove the steps that it stored on the way."""
+    folder = scratch_folder(spark, "stage")
+    with temporary_scratch(spark):
+        return store(compute(), folder)

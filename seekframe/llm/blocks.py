@@ -18,9 +18,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
+from seekframe.functions.arrays import run_starts
 from seekframe.llm.batches import Columns, arrow_struct, prefer_small_batches, store, unused_name, with_fields
 from seekframe.llm.parcels import PARCELS, ParcelFormat, Records
-from seekframe.llm.ragged import Ragged, run_starts, slice_bounds
+from seekframe.llm.ragged import Ragged, slice_bounds
 from seekframe.session import spread
 
 BLOCK_BYTES = 4 << 20

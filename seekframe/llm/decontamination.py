@@ -20,8 +20,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from seekframe.functions.arrays import run_starts
 from seekframe.llm.batches import Columns, text_bytes, unused_name, with_computed
-from seekframe.llm.ragged import Ragged, merge_spans, number_distinct, run_starts, slice_bounds
+from seekframe.llm.ragged import Ragged, merge_spans, number_distinct, slice_bounds
 from seekframe.llm.suffix_array import SuffixArray
 from seekframe.llm.words import ALPHANUMERIC, split_words
 from seekframe.session import materialize
@@ -39,6 +40,12 @@ class _Items:
     ids: pa.Array
     words: Ragged
     vocabulary: pa.Array
+    text_bytes: int
+
+    @property
+    def shard_bytes(self) -> int:
+        """Shards are no smaller than the block, so that searching one does not cost far more than sorting it."""
+        return max(SHARD_BYTES, self.text_bytes)
 
 
 def _item_blocks(benchmark: DataFrame) -> Iterator[_Items]:
@@ -50,7 +57,7 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[_Items]:
         block = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == number).distinct().toArrow()
         words = split_words(Ragged.of_bytes(block["text"]), ALPHANUMERIC)
         numbered = words.ids.with_values(words.ids.values.astype(np.int32) + 1)
-        yield _Items(block["item_id"].combine_chunks(), numbered, words.vocabulary)
+        yield _Items(block["item_id"].combine_chunks(), numbered, words.vocabulary, block["text"].nbytes)
 
 
 class _Shard:
@@ -59,7 +66,8 @@ class _Shard:
     def __init__(self, texts: Ragged, items: _Items):
         words = split_words(texts, ALPHANUMERIC)
         numbers = pc.index_in(words.vocabulary, items.vocabulary).fill_null(-1).to_numpy() + 1
-        self.documents = Ragged.of_lengths(np.insert(numbers[words.ids.values], words.ids.ends, 0), words.ids.lengths + 1)
+        symbols = np.insert(numbers[words.ids.values], words.ids.ends, 0)
+        self.documents = Ragged.of_lengths(symbols, words.ids.lengths + 1)
         self._items = items.words
         self._index = SuffixArray(self.documents.values, depth=self._longest_known_run())
 
@@ -68,7 +76,8 @@ class _Shard:
 
     def longest_matches(self) -> np.ndarray:
         """For each suffix of each item, how many of its words the shard holds verbatim."""
-        return self._index.longest_matches(self._items.values, np.arange(len(self._items.values)), self._items.remaining())
+        words = self._items
+        return self._index.longest_matches(words.values, np.arange(len(words.values)), words.remaining())
 
     def locate(self, suffixes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         """Batches of suffix, length and shard position for all occurrences of the first words of item suffixes.
@@ -124,9 +133,10 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
     earlier = unused_name()
     schema = "n_words long, passages array<struct<start: long, end: long, item_id: string>>"
     for number, items in enumerate(_item_blocks(benchmark)):
-        docs = materialize(docs).withColumnRenamed("passages", earlier) if number else docs.withColumn(earlier, F.array())
+        docs = materialize(docs) if number else docs.withColumn("passages", F.array())
+        docs = docs.withColumnRenamed("passages", earlier)
         search = partial(_quoted_passages, items, window)
-        docs = with_computed(docs, text_bytes(), schema, lambda search=search: search, SHARD_BYTES)
+        docs = with_computed(docs, text_bytes(), schema, lambda search=search: search, items.shard_bytes)
         docs = docs.withColumn("passages", F.sort_array(F.concat(earlier, "passages"))).drop(earlier)
     summary = {
         "n_hit": _covered_words(F.col("passages")),
@@ -139,7 +149,7 @@ def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10)
 def _longest_per_shard(items: _Items, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     owners = items.words.owners()
     for batch in batches:
-        for low, high in slice_bounds(pc.binary_length(batch["text"]).to_numpy(), SHARD_BYTES):
+        for low, high in slice_bounds(pc.binary_length(batch["text"]).to_numpy(), items.shard_bytes):
             rows = batch[low:high].sort_by("doc_id", null_placement="at_start")
             shard = _Shard(Ragged.of_bytes(rows["text"]), items)
             matched, best = shard.longest_matches(), np.ones(len(items.ids), np.int64)
@@ -163,12 +173,13 @@ def _longest_per_shard(items: _Items, batches: Iterator[pa.RecordBatch]) -> Iter
 def longest_quotes(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     """For each item id, its longest verbatim match anywhere in the corpus, to judge how badly the item has leaked.
 
-    Returns ``item_id``, ``n_words``, ``doc_id``, and the match's ``start`` there and ``item_start`` in the item. Ties go
-    to the smallest ``doc_id``, null first, and then to the earliest position. Items that share no word are left out.
+    Returns ``item_id``, ``n_words``, ``doc_id``, and the match's ``start`` there and ``item_start`` in the item. Ties
+    go to the smallest ``doc_id``, null first, and then to the earliest position. Items that share no word are left out.
     """
     texts = docs.select(F.col("doc_id").cast("long"), text_bytes().alias("text"))
     schema = "item_id string, n_words long, doc_id long, start long, item_start long"
-    found = [materialize(texts.mapInArrow(partial(_longest_per_shard, items), schema)) for items in _item_blocks(benchmark)]
+    searches = (partial(_longest_per_shard, items) for items in _item_blocks(benchmark))
+    found = [materialize(texts.mapInArrow(search, schema)) for search in searches]
     best = F.min(F.struct((-F.col("n_words")).alias("negated"), "doc_id", "start", "item_start"))
     longest = reduce(DataFrame.union, found).groupBy("item_id").agg(best.alias("best"))
     return longest.select("item_id", (-F.col("best.negated")).alias("n_words"), "best.*").drop("negated")

@@ -15,8 +15,9 @@ from itertools import pairwise
 
 import numpy as np
 
+from seekframe.functions.arrays import run_starts
 from seekframe.llm.piece_model import NORMAL, PieceModel
-from seekframe.llm.ragged import run_starts, stable_order
+from seekframe.llm.ragged import stable_order
 
 # A task remembers its verdicts on this many pairs of pieces. A prime spreads them evenly.
 REMEMBERED_PAIRS = 1_000_003

@@ -11,9 +11,9 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 
-from seekframe.functions.arrays import as_binary, as_byte_matrix
+from seekframe.functions.arrays import as_binary, as_byte_matrix, run_starts
 from seekframe.llm.batches import Columns
-from seekframe.llm.ragged import Ragged, ranges, run_starts, slice_bounds
+from seekframe.llm.ragged import Ragged, ranges, slice_bounds
 from seekframe.llm.words import scramble, split_words
 
 PAIRS_AT_ONCE = 4096
@@ -37,8 +37,8 @@ def _pairs(sides: Ragged) -> Iterator[tuple[np.ndarray, np.ndarray]]:
 class MinHash:
     """Texts are linked if their sets of ``shingle_words`` words have a Jaccard similarity of ``threshold_percent``.
 
-    Candidates agree in all ``rows`` minima of one of the ``bands``. With the defaults, a pair escapes that with a chance
-    of 3e-6 at a similarity of 0.8, and 7e-9 at 0.85.
+    Candidates agree in all ``rows`` minima of one of the ``bands``. With the defaults, a pair escapes that with a
+    chance of 3e-6 at a similarity of 0.8, and 7e-9 at 0.85.
     """
 
     threshold_percent: int = 80

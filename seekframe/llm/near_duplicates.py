@@ -6,8 +6,8 @@
 3. A bucket that still spans several components is searched exhaustively in bounded cells, leaving out the pairs
    within its largest component. So nothing is capped, and every link that banding can see counts.
 
-In both steps a pair must first pass on its parity bits and signatures, and is then confirmed on its whole sets. Tasks return only
-enough links to connect what they found, and components come from large-star and small-star steps.
+In both steps a pair must first pass on its parity bits and signatures, and is then confirmed on its whole sets. Tasks
+return only enough links to connect what they found, and components come from large-star and small-star steps.
 """
 
 from __future__ import annotations
@@ -20,10 +20,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seekframe.llm.batches import store, text_bytes, unused_name, with_computed
+from seekframe.functions.arrays import run_starts
+from seekframe.llm.batches import store, store_result, text_bytes, unused_name, with_computed
 from seekframe.llm.components import connected_components
 from seekframe.llm.minhash import MinHash
-from seekframe.llm.ragged import Ragged, number_distinct, run_starts
+from seekframe.llm.ragged import Ragged, number_distinct
 from seekframe.operators.skew import salted_join
 from seekframe.session import broadcast_if_few
 
@@ -66,7 +67,7 @@ def _hub_cells(members: DataFrame, profiles: DataFrame) -> DataFrame:
     """Cells that put a hub on one side, and on the other its buckets' members from one pod."""
     spokes = members.select("node", F.col("hub.node").alias("hub")).where("node != hub")
     spokes = spokes.join(profiles.select("node", "pod"), "node")
-    ends = spokes.select(F.xxhash64("hub", "pod").alias("cell"), F.posexplode(F.array("hub", "node")).alias("end", "node"))
+    ends = spokes.selectExpr("xxhash64(hub, pod) AS cell", "posexplode(array(hub, node)) AS (end, node)")
     return ends.distinct().selectExpr("cell", "2 * end - 1 AS side", "node", "node AS component", "0 AS band")
 
 
@@ -190,11 +191,11 @@ def _leaders(docs: DataFrame, hashing: MinHash) -> DataFrame:
 def group_near_duplicates(docs: DataFrame, hashing: MinHash = MinHash()) -> DataFrame:
     """One row per input row: ``doc_id``, ``n_shingles``, ``component_id`` and ``kept``. Other columns are left out.
 
-    ``component_id`` is the least ``doc_id`` that links lead to, and ``kept`` tells whether it is the row's own. Words lie
-    between ASCII white space, with A-Z in lower case; a text without any is linked with nothing. Rows that share an id
-    are judged by their own texts, and a null id counts as the greatest.
+    ``component_id`` is the least ``doc_id`` that links lead to, and ``kept`` tells whether it is the row's own. Words
+    lie between ASCII white space, with A-Z in lower case; a text without any is linked with nothing. Rows that share an
+    id are judged by their own texts, and a null id counts as the greatest.
     """
-    return _leaders(docs, hashing).select(
+    return store_result(docs.sparkSession, partial(_leaders, docs, hashing)).select(
         "row.doc_id",
         "n_shingles",
         F.col("leader.doc_id").alias("component_id"),
@@ -205,8 +206,12 @@ def group_near_duplicates(docs: DataFrame, hashing: MinHash = MinHash()) -> Data
 def drop_near_duplicates(docs: DataFrame, hashing: MinHash = MinHash()) -> DataFrame:
     """Keep exactly one row of each group of ``group_near_duplicates``, one with its least id, with all its columns."""
     row = unused_name()
-    rows = _leaders(docs, hashing).groupBy(F.col("row").alias(row), F.expr("row = leader AS leads")).count()
-    surplus = store(rows.where("NOT leads OR count > 1"))
+
+    def surplus_rows() -> DataFrame:
+        rows = _leaders(docs, hashing).groupBy(F.col("row").alias(row), F.expr("row = leader AS leads")).count()
+        return rows.where("NOT leads OR count > 1")
+
+    surplus = store_result(docs.sparkSession, surplus_rows)
     keyed, repeated = docs.withColumn(row, _row_key()), surplus.where("leads")
     kept = keyed.join(broadcast_if_few(surplus, surplus.count()), row, "left_anti")
     if count := repeated.count():

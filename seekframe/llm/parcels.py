@@ -15,7 +15,8 @@ import pyarrow as pa
 import zstandard
 from pyspark.sql import DataFrame
 
-from seekframe.llm.ragged import run_starts, slice_bounds, stable_order
+from seekframe.functions.arrays import run_starts
+from seekframe.llm.ragged import slice_bounds, stable_order
 from seekframe.llm.words import scramble
 
 PARCELS = "to long, parcel binary"

@@ -63,7 +63,8 @@ def piece_round_trip(spark: SparkSession, data_dir: str, tokenizer_dir: str | No
     # Carrying a digest instead of the text keeps the rows that wait for Python small.
     docs = read_table(spark, data_dir, "documents").withColumn("text_sha256", F.sha2(text_bytes(), 256))
     decoded = decode_pieces(encode_pieces(docs, model), model)
-    return decoded.select("doc_id", "n_tokens", "ids", (F.sha2("decoded", 256) == F.col("text_sha256")).alias("round_trip"))
+    round_trip = F.sha2("decoded", 256) == F.col("text_sha256")
+    return decoded.select("doc_id", "n_tokens", "ids", round_trip.alias("round_trip"))
 
 
 def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:

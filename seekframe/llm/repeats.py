@@ -23,10 +23,11 @@ import pyarrow as pa
 from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 
+from seekframe.functions.arrays import run_starts
 from seekframe.llm.batches import Columns, store
 from seekframe.llm.blocks import Block, Blocks, KeyCounts, Replies, totals_of
 from seekframe.llm.parcels import PARCELS, ParcelFormat, Records
-from seekframe.llm.ragged import Ragged, merge_spans, number_distinct, ranges, run_starts, slice_bounds, stable_order
+from seekframe.llm.ragged import Ragged, merge_spans, number_distinct, ranges, slice_bounds, stable_order
 from seekframe.llm.run_index import RunIndex
 from seekframe.llm.words import scramble
 
@@ -213,9 +214,10 @@ class _Matcher:
         return repeated
 
     def _symbols(self, fragments: Records, halves: Ragged) -> Ragged:
-        """The bytes of each pair's fragments in an alphabet of the pair's own, so that many pairs can share an index."""
+        """The bytes of each pair's fragments in an alphabet of its own, so that many pairs can share an index."""
         windows = fragments["windows"][halves.values]
-        lengths, data = windows + self.cutter.min_bytes - 1, fragments["text"][halves.values][self.cutter.filled(windows)]
+        lengths = windows + self.cutter.min_bytes - 1
+        data = fragments["text"][halves.values][self.cutter.filled(windows)]
         return Ragged.of_lengths(np.repeat(256 * halves.owners() + 1, lengths) + data, lengths)
 
     def apply(self, block: Block, anchor_totals: Records, verdicts: Records) -> Columns:
@@ -240,11 +242,12 @@ def _cut_out(texts: Ragged, starts: np.ndarray, ends: np.ndarray, whole_characte
     spaced = Ragged.of_lengths(texts.values, texts.lengths + 1)
     starts, ends = merge_spans(starts + owners, ends + owners)
     owners = spaced.owner_of(starts)
-    within = pa.StructArray.from_arrays([starts - spaced.starts[owners], ends - spaced.starts[owners]], ["start", "end"])
+    shift = spaced.starts[owners]
+    within = pa.StructArray.from_arrays([starts - shift, ends - shift], ["start", "end"])
     spans = Ragged(within, np.searchsorted(starts, spaced.offsets))
     stretches = np.diff(np.column_stack([starts - owners, ends - owners]).ravel(), prepend=0, append=len(texts.values))
-    removed = spans.sums(ends - starts)
-    kept = Ragged.of_lengths(texts.values[np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)], texts.lengths - removed)
+    removed, stays = spans.sums(ends - starts), np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
+    kept = Ragged.of_lengths(texts.values[stays], texts.lengths - removed)
     return {"n_bytes": texts.lengths, "n_removed": removed, "removed": spans.to_lists(), "kept_bytes": kept.to_binary()}
 
 
@@ -252,9 +255,9 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, whole_characters: bool
     """Remove each byte within a string of ``min_bytes`` that a document with a smaller ``doc_id`` has too.
 
     Strings are judged on the input, and never cross documents. Adds ``n_bytes``, ``n_removed``, the ``removed`` spans
-    (start and end in UTF-8 bytes) and the remaining ``kept_bytes``. With ``whole_characters``, spans grow to the borders
-    of characters, so that the rest is valid text. Rows with the same id do not affect each other, and a row without
-    an id neither loses text nor causes a loss.
+    (start and end in UTF-8 bytes) and the remaining ``kept_bytes``. With ``whole_characters``, spans grow to the
+    borders of characters, so that the rest is valid text. Rows with the same id do not affect each other, and a row
+    without an id neither loses text nor causes a loss.
     """
     if min_bytes < 16:
         raise ValueError("min_bytes must be at least 16")
@@ -263,7 +266,8 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, whole_characters: bool
     anchor_totals, expected = blocks.count_keys(cutter.anchor_counts, cutter.expected_fragments)
 
     place = [("start", "i4"), ("windows", "i4")]
-    fragment = [("to", "i4"), ("sender", "i8"), *place, ("anchor", "u8"), ("doc_id", "i8"), ("text", "u1", cutter.width)]
+    content = [("anchor", "u8"), ("doc_id", "i8"), ("text", "u1", cutter.width)]
+    fragment = [("to", "i4"), ("sender", "i8"), *place, *content]
     sending = ParcelFormat(fragment, ["anchor"], expected["fragments"] // FRAGMENTS_PER_SHARD + 1)
     answering = ParcelFormat([("to", "i8"), *place], [], blocks.count)
     matcher = _Matcher(cutter, sending, answering, whole_characters)

@@ -8,7 +8,8 @@ from __future__ import annotations
 
 import numpy as np
 
-from seekframe.llm.ragged import Ragged, run_starts, stable_order
+from seekframe.functions.arrays import run_starts
+from seekframe.llm.ragged import Ragged, stable_order
 from seekframe.llm.suffix_array import common_prefix, sort_suffixes
 
 
@@ -71,7 +72,8 @@ class RunIndex:
         below = np.minimum(above + 1, self.runs - 1)
         ends = np.concatenate([self._last_samples[above], self._first_samples[below]])
         limits = np.concatenate([np.where(self._symbols[side] == wanted, matched, -1) for side in (above, below)])
-        with_above, with_below = common_prefix(self._text, np.append(here, here), self._text, ends, limits).reshape(2, -1)
+        shared = common_prefix(self._text, np.append(here, here), self._text, ends, limits)
+        with_above, with_below = shared.reshape(2, -1)
         upward = with_above >= with_below
         run[lost], offset[lost] = np.where(upward, above, below), (self._lengths[above] - 1) * upward
         position[lost], length[lost] = np.where(upward, *ends.reshape(2, -1)), np.maximum(with_above, with_below)

@@ -35,9 +35,9 @@ class Training:
 
     It learns from a sample of at most ``max_documents`` labelled documents with at most ``max_bytes`` of text in all,
     chosen by a hash of their ids. A word gets a weight only if its documents are toxic more often than others, with a
-    log-likelihood ratio of ``min_evidence``. In the summed log loss, a unit of weight costs ``penalty`` times the square
-    root of the number of documents. Each step hides a ``dropout`` share of the words, so that insults which mostly come
-    together each learn to tell alone.
+    log-likelihood ratio of ``min_evidence``. In the summed log loss, a unit of weight costs ``penalty`` times the
+    square root of the number of documents. Each step hides a ``dropout`` share of the words, so that insults which
+    mostly come together each learn to tell alone.
     """
 
     max_documents: int = 20_000

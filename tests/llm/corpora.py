@@ -4,7 +4,7 @@ import random
 import re
 import string
 
-SYLLABLES = ["an", "be", "cor", "de", "el", "fi", "gu", "ha", "in", "jo", "ké", "lu", "mö", "ni", "os", "pra", "st", "th"]
+SYLLABLES = "an be cor de el fi gu ha in jo ké lu mö ni os pra st th".split()
 ODD_TEXTS = [
     None,
     "",

@@ -57,7 +57,8 @@ def test_an_empty_benchmark_marks_nothing(spark):
 
 
 def test_the_longest_quote_of_each_item_is_located(spark, block_sizes):
-    texts = ["red fox", f"{prose(200, 1)} the quick red fox sleeps", "a quick red fox; QUICK red fox", "jay, blue", None]
+    long = f"{prose(200, 1)} the quick red fox sleeps"
+    texts = ["red fox", long, "a quick red fox; QUICK red fox", "jay, blue", None]
     items = [(1, "one quick red fox jumps"), (2, "blue jay"), (3, "unheard"), (4, None)]
     found = longest_quotes(documents(spark, texts, ids=[1, 9, 5, 7, 8]), benchmark(spark, items))
     assert sorted(found.collect()) == [("1", 3, 5, 1, 1), ("2", 1, 7, 0, 1)]

@@ -22,15 +22,19 @@ def least_reachable(nodes, links):
     return {node: min(group) for node, group in groups.items()}
 
 
+def shingles(words):
+    return {tuple(words[at : at + 5]) for at in range(max(len(words) - 4, bool(words)))}
+
+
 def expected_groups(texts, percent):
-    words = {doc_id: lower_words(text) for doc_id, text in texts.items()}
-    sets = {doc_id: {tuple(own[at : at + 5]) for at in range(max(len(own) - 4, bool(own)))} for doc_id, own in words.items()}
+    sets = {doc_id: shingles(lower_words(text)) for doc_id, text in texts.items()}
     links = [
         (one, other)
         for one, other in combinations(sets, 2)
         if (common := len(sets[one] & sets[other])) and 100 * common >= percent * len(sets[one] | sets[other])
     ]
-    return [(doc_id, len(sets[doc_id]), least, least == doc_id) for doc_id, least in least_reachable(sets, links).items()]
+    groups = least_reachable(sets, links)
+    return [(doc_id, len(sets[doc_id]), least, least == doc_id) for doc_id, least in groups.items()]
 
 
 def edited(text, edits, chance):

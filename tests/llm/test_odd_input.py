@@ -24,7 +24,7 @@ OPERATORS = {
     "near duplicates": group_near_duplicates,
     "repeats": remove_repeats,
     "quality": assess_quality,
-    "toxicity": lambda docs: score_toxicity(docs, train_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 2 AS toxic"))),
+    "toxicity": lambda docs: score_toxicity(docs, train_toxicity(docs, docs.selectExpr("doc_id", "doc_id % 2 toxic"))),
     "sharding": lambda docs: assign_shards(docs, 4, ties=["text"]),
     "decontamination": lambda docs: find_contamination(docs, docs.selectExpr("doc_id AS item_id", "text")),
     "token counts": lambda docs: count_tokens(docs, tokenizer_file(COUNTING_TOKENIZER)),

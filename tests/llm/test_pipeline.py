@@ -17,7 +17,8 @@ def run_on(spark, tmp_path):
     def run(rows):
         docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("n_chars", F.char_length("text"))
         docs.withColumns(dict.fromkeys(CLASHING, F.lit("mine"))).write.parquet(str(tmp_path / "documents.parquet"))
-        spark.createDataFrame([(1, ITEM)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
+        benchmark = spark.createDataFrame([(1, ITEM)], "item_id long, text string")
+        benchmark.write.parquet(str(tmp_path / "benchmark.parquet"))
         result = corpus_pipeline.run(spark, str(tmp_path))
         assert result.columns == ["doc_id", "text", "n_chars", *CLASHING, "ids", "n_tokens"]
         return result.collect()

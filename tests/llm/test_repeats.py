@@ -18,7 +18,7 @@ STRINGS = st.lists(st.text("abc", max_size=25), max_size=6)
 
 
 def sequences(strings):
-    return Ragged.of_lengths(np.array([*map(ord, "".join(strings))], np.int64), np.array([*map(len, strings)], np.int64))
+    return Ragged.of_lengths(np.fromiter(map(ord, "".join(strings)), int), np.fromiter(map(len, strings), int))
 
 
 def expected_removals(texts, ids, size):
@@ -70,7 +70,8 @@ def test_removals_equal_brute_force(spark, small_blocks, monkeypatch, size, hot_
 
     texts = [f"{prose(5, seed)}{excerpt()}{excerpt()}" for seed in range(120)]
     texts += ["".join(chance.choices(["a" * 9, "ab", "\0" * 20], k=30)) for _ in range(20)]
-    texts += [*ODD_TEXTS, *ODD_TEXTS, source, source, *("x" * length for length in (size - 1, size, size, size + 1, 900))]
+    texts += [*ODD_TEXTS, *ODD_TEXTS, source, source]
+    texts += ["x" * length for length in (size - 1, size, size, size + 1, 900)]
     ids = [chance.choice([None, 5, -(2**62), *chance.sample(range(-500, 500), 20)]) for _ in texts]
     assert_exact(spark, texts, ids, size)
 

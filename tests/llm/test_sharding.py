@@ -49,7 +49,8 @@ def test_shards_are_written_to_their_own_folders(spark, tmp_path):
     sharded = assign_shards(documents(spark, ["x"] * 40), 2)
     write_shards(sharded, str(tmp_path / "out"))
     assert sorted(path.name for path in (tmp_path / "out").glob("shard=*")) == ["shard=0", "shard=1"]
-    assert sorted(spark.read.parquet(str(tmp_path / "out")).select(sharded.columns).collect()) == sorted(sharded.collect())
+    written = spark.read.parquet(str(tmp_path / "out")).select(sharded.columns)
+    assert sorted(written.collect()) == sorted(sharded.collect())
 
 
 def test_no_shards_is_an_error():
