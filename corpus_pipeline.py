@@ -7,11 +7,12 @@ but the last return the columns that they were given, whatever those are, and an
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seekframe.llm.batches import store
+from seekframe.llm.batches import store_result
 from seekframe.llm.decontamination import find_contamination
 from seekframe.llm.near_duplicates import drop_near_duplicates
 from seekframe.llm.quality import assess_quality
@@ -81,5 +82,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``. Each result is written as Parquet to the shared folder and read again."""
     docs = read_table(spark, sf_dir, "documents")
     for _, stage in STAGES:
-        docs = store(stage(spark, docs, sf_dir))
+        docs = store_result(spark, partial(stage, spark, docs, sf_dir))
     return docs
