@@ -9,6 +9,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from seekframe.errors import NotFoundError
 from seekframe.sources.commit_log import CommitLog
 from seekframe.sources.files import Files
 from seekframe.sources.snapshot import Batch
@@ -42,6 +43,8 @@ def next_delivery(name: str, rows: DataFrame, path: str, ledger: CommitLog) -> I
     address, scanned = files.address(path), {_unqualified(file) for file in rows.inputFiles()}
     listed = files.data_files(path).items()
     present = {file: list(about) for file, about in listed if _unqualified(address + file) in scanned}
+    if len(present) < len(scanned):
+        raise NotFoundError(f"some files of {path} went missing while it was listed")
     version = ledger.latest()
     state = ledger.read(version) or {"number": 0, "offered": None, "taken": {}}
     if present != state["offered"]:
