@@ -23,10 +23,12 @@ from seekframe.session import cached
 logger = logging.getLogger(__name__)
 
 SEED_PASSES = 2
-CANDIDATES_PER_CENTROID = 4
+# Shared among the sub-spaces, each of which gets at least one per pass.
+CANDIDATES_PER_CENTROID = 8
 _SEED_DRAWS = 256
 _SEED_ITERATIONS = 6
 _CELLS_AT_ONCE = 1 << 17
+_SUMS_PER_ROW = 32
 
 
 @dataclass(frozen=True)
@@ -47,7 +49,7 @@ def nearest_centroid(points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
 
     Close calls are measured directly, so that a point's answer never depends on its batch.
     """
-    numbers = np.sort(np.unique(centroids, axis=0, return_index=True)[1])
+    numbers = np.unique(as_binary(centroids + 0.0).dictionary_encode().indices, return_index=True)[1]
     distinct = centroids[numbers]
     weights, squares = -2 * distinct.T, np.einsum("ij,ij->i", distinct, distinct)
     nearest = np.empty(len(points), np.int64)
@@ -182,9 +184,9 @@ class TrainingSet:
 
     def _seed(self, k: int, spaces: int) -> np.ndarray:
         candidates = np.empty((0, self.dimension))
+        wanted = max(k, 16) * math.ceil(CANDIDATES_PER_CENTROID / spaces / SEED_PASSES)
         for number in range(SEED_PASSES):
-            drawn = self._draw(CANDIDATES_PER_CENTROID * max(k, 16) // SEED_PASSES, candidates, number)
-            candidates = np.concatenate([candidates, drawn])
+            candidates = np.concatenate([candidates, self._draw(wanted, candidates, number)])
         candidates = _in_spaces(candidates, spaces)
         sums = self._sum_up(candidates)
         return np.stack([_starting_points(*weighed, k) for weighed in zip(_means(sums, candidates), sums[..., -2])])
@@ -206,19 +208,19 @@ class TrainingSet:
 
     def _sum_up(self, centroids: np.ndarray) -> np.ndarray:
         spaces, k, width = centroids.shape
-        matrices = self._reader()
+        matrices, size = self._reader(), spaces * k * (width + 2)
+        names = [f"sum_{place}" for place in range(_SUMS_PER_ROW)]
 
         def add_up(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             sums = np.zeros((spaces, k, width + 2))
             for points in matrices(batches):
                 sums += list(map(_sums_by_centroid, _in_spaces(points, spaces), centroids))
-            cells = np.flatnonzero(sums)
-            yield pa.record_batch({"cell": cells, "value": sums.ravel()[cells]})
+            columns = np.pad(sums.ravel(), (0, -size % len(names))).reshape(len(names), -1)
+            yield pa.record_batch([np.arange(columns.shape[1]), *columns], ["line", *names])
 
-        added = self.blocks.mapInArrow(add_up, "cell bigint, value double").groupBy("cell").sum("value").toArrow()
-        total = np.zeros((spaces, k, width + 2))
-        total.flat[added[0].to_numpy()] = added[1].to_numpy()
-        return total
+        partial_sums = self.blocks.mapInArrow(add_up, ", ".join(["line bigint", *(f"{name} double" for name in names)]))
+        added = partial_sums.groupBy("line").sum(*names).toArrow().sort_by("line")
+        return np.concatenate(added.columns[1:])[:size].reshape(spaces, k, width + 2)
 
 
 @contextmanager
