@@ -14,21 +14,27 @@ from seekframe.jobs.datasets import CONTENT, IS_EXPIRED, LONG, PASSAGES, SCHEMAS
 from seekframe.jobs.loads import append_changes
 from seekframe.jobs.workspace import Workspace, once
 from seekframe.jobs.writes import merging
+from seekframe.operators.changes import absent_from
 from seekframe.session import concurrently, materialize
+from seekframe.sources.deliveries import Delivery
 from seekframe.sources.upkeep import DEFAULT_RETENTION
 from seekframe.streaming.feeds import in_batches
 from seekframe.table import Table
 
 
-def _append_by_load(table: Table, passages: DataFrame) -> None:
-    table.add_in_batches(passages, "load_no", "load", on_bad_vectors="keep")
+def _append_by_load(table: Table, delivery: Delivery, loads: str = "true") -> None:
+    """Append the passages of some ``loads`` that are new to the table, in one commit per load."""
+    passages = delivery.fresh.where(loads)
+    passages = passages if delivery.is_first else absent_from(passages, table.read(), ["row_id"])
+    table.add_in_batches(passages, "load_no", delivery.batch.as_writer, on_bad_vectors="keep")
 
 
 def compact_small_files(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Append the passages load by load, then compact the many small files into few."""
     work = Workspace(spark, data_dir, database_dir)
     table = work.table("passages", PASSAGES)
-    _append_by_load(table, work.read("passages"))
+    with work.delivery("passages") as delivery:
+        _append_by_load(table, delivery)
     work.report("compaction", table.compact())
     return table.read().select("row_id", *SHOWN_COLUMNS)
 
@@ -48,11 +54,11 @@ def optimize_table(spark: SparkSession, data_dir: str, database_dir: str | None
     """Measure a table with small files, deleted rows and stale indexes before and after its upkeep."""
     work = Workspace(spark, data_dir, database_dir)
     table = work.table("passages", PASSAGES)
-    earlier, latest = work.passages_by_load()
-    _append_by_load(table, earlier)
-    table.indexes.ensure(IndexSpec.scalar("id"), IndexSpec.text("body"))
-    _append_by_load(table, latest)
-    table.delete(IS_EXPIRED, once("delete"))
+    with work.delivery("passages") as delivery:
+        _append_by_load(table, delivery, f"load_no < {work.latest_load}")
+        table.indexes.ensure(IndexSpec.scalar("id"), IndexSpec.text("body"))
+        _append_by_load(table, delivery, f"load_no >= {work.latest_load}")
+        table.delete(IS_EXPIRED, delivery.batch)
 
     def measure(phase: str) -> DataFrame:
         footprint = table.footprint()

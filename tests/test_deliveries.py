@@ -23,6 +23,7 @@ FEEDS = {
     "merge_upsert": ("passage_changes", "day=1", REJECTED_CHANGES),
     "upsert_batches_optimize": ("passage_changes", "", REJECTED_CHANGES),
     "replay_edit_log": ("passage_edits", "day=1", UNKNOWN_EDITS),
+    "compact_small_files": ("passages", "", None),
     "ingest_uploads_fill": ("upload_lines", "", None),
 }
 

@@ -45,6 +45,10 @@ def test_l2_is_squared_and_always_returned(table):
     assert hits.columns == ["id", "_distance", "_rank"]
 
 
+def test_an_exact_search_scans_the_table_once(table):
+    assert plan_of(table.search(FOURS).where("id > '2'", prefilter=False).to_df()).count("ReadSchema") == 1
+
+
 @pytest.mark.parametrize(
     ("low", "high", "count"), [(0, 1, 1), (math.nan, math.nan, 8), (None, 1520, 7), (128, 512, 2), (5, 1, 0)]
 )

@@ -9,7 +9,7 @@ import pytest
 from seekframe import Compare, QueryBatch, RankedLists
 from seekframe.operators import block_join
 from seekframe.operators.bm25 import _SharedFeatures, phrase_search
-from seekframe.operators.changes import mirror_changes
+from seekframe.operators.changes import MergeRules, merge_changes, mirror_changes
 from seekframe.operators.counting import TimeRange, count_matching
 from seekframe.operators.history import upsert_history
 from seekframe.operators.hybrid import fuse
@@ -68,6 +68,21 @@ def test_mirroring_one_owner(rows_of):
     )
 
 
+def test_a_merge_reads_its_target_once(spark, rows_of):
+    reads = spark.sparkContext.accumulator(0)
+
+    def counted(batches):
+        for batch in batches:
+            reads.add(len(batch))
+            yield batch
+
+    target = spark.range(30).selectExpr("id AS row_id", "id % 10 AS id", "0 AS n")
+    source = rows_of("id, n", "(1, 5), (77, 6)")
+    changes = merge_changes(target.mapInArrow(counted, target.schema), source, MergeRules(["id"]))
+    assert sorted(values(changes, "id", "_change")) == [(1, "updated")] * 3 + [(77, "inserted")]
+    assert reads.value == 30
+
+
 def test_weighted_blend(rows_of):
     entries = rows_of(
         "q, list_no, row_id, raw_score",
