@@ -7,7 +7,7 @@ from dataclasses import dataclass
 
 import numpy as np
 
-from seekframe.llm.ragged import Ragged, number_distinct
+from seekframe.llm.ragged import Ragged, number_distinct, stable_order
 from seekframe.llm.words import scramble, split_words
 
 # The token that ends a text. As a context it stands for the beginning of one.
@@ -96,7 +96,8 @@ class BackoffAutomaton:
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one token in each state, failing over until an arc takes it. Return the weights and the next states."""
-        weights, states, waiting = np.zeros(len(states)), states.copy(), np.arange(len(states))
+        # Looking arcs up in their own order is kinder to the processor's cache.
+        weights, states, waiting = np.zeros(len(states)), states.copy(), stable_order(states * self._labels + tokens)
         while len(waiting):
             wanted = states[waiting] * self._labels + tokens[waiting]
             arcs = np.searchsorted(self._arcs, wanted, "right") - 1

@@ -47,18 +47,23 @@ class ParcelFormat:
         order, dtype = stable_order(to), np.dtype(list(self.fields))
         firsts = np.flatnonzero(run_starts(to[order]))
         columns = {name: records[name].astype(dtype[name].base, copy=False) for name in dtype.names}
-        compress = zstandard.ZstdCompressor(level=1).compress
-        parcels = [
-            compress(b"".join(self._byte_planes(name, column[rows]) for name, column in columns.items()))
-            for rows in np.split(order, firsts)[1:]
-        ]
-        return pa.record_batch({"to": to[order[firsts]], "parcel": pa.array(parcels, pa.binary())})
-
-    def _byte_planes(self, name: str, column: np.ndarray) -> bytes:
+        compressor = zstandard.ZstdCompressor(level=1)
+
+        def parcel(rows: np.ndarray) -> bytes:
+            # Each plane is a block of its own, and so gets its own entropy code.
+            stream = compressor.compressobj(size=len(rows) * dtype.itemsize)
+            planes = (plane for name, column in columns.items() for plane in self._byte_planes(name, column[rows]))
+            blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
+            return b"".join([*blocks, stream.flush()])
+
+        parcels = pa.array(map(parcel, np.split(order, firsts)[1:]), pa.binary())
+        return pa.record_batch({"to": to[order[firsts]], "parcel": parcels})
+
+    def _byte_planes(self, name: str, column: np.ndarray) -> np.ndarray:
         """All first bytes of a column's numbers, then all second bytes and so on, which compresses far better."""
         if name in self.ascending:
             column = np.diff(column, prepend=column.dtype.type(0))
-        return column.view(np.uint8).reshape(-1, column.itemsize).T.tobytes()
+        return np.ascontiguousarray(column.view(np.uint8).reshape(-1, column.itemsize).T)
 
     def unpack(self, parcels: pa.Array | pa.ChunkedArray) -> Records:
         """The records of some parcels."""
