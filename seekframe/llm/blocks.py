@@ -135,13 +135,10 @@ class Blocks:
         asking = ParcelFormat(fields, ["slot", "key"], self.count)
         answering = ParcelFormat([("to", "i8"), ("slot", "i4"), ("total", "i8")], ["slot"], self.count)
 
-        def answer(parcels: pa.Table) -> pa.Table:
-            return _add_up(asking.unpack(parcels["parcel"]), answering, summarize)
-
         nothing = summarize(*np.zeros((2, 0), np.int64))
         schema = ", ".join([PARCELS, *(f"{name} long" for name in nothing)])
-        asked = asking.routed(self.map(partial(_ask, asking, keys_of), PARCELS))
-        answers = store(asked.groupBy("to").applyInArrow(answer, schema))
+        asked = self.map(partial(_ask, asking, keys_of), PARCELS)
+        answers = store(asking.per_group(asked, partial(_add_up, answering, summarize), schema))
         figures = answers.agg(*(F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in nothing)).first().asDict()
         return Replies(answering.routed(answers.select("to", "parcel")), answering), figures
 
@@ -160,7 +157,7 @@ def _ask(asking: ParcelFormat, keys_of: Callable[[Block], KeyCounts], block: Blo
     return [asking.pack(records)]
 
 
-def _add_up(asked: Records, answering: ParcelFormat, summarize: Callable[..., dict[str, int]]) -> pa.Table:
+def _add_up(answering: ParcelFormat, summarize: Callable[..., dict[str, int]], asked: Records) -> pa.Table:
     """One shard's parcels of totals. The first row also carries the shard's figures."""
     order = np.argsort(asked["key"])
     firsts = np.flatnonzero(run_starts(asked["key"][order]))

@@ -6,7 +6,7 @@ into one row per group, ``(to, parcel)``, and Spark groups those rows as usual.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -40,7 +40,7 @@ class ParcelFormat:
     groups: int
 
     def pack(self, records: Records, step: int = 1) -> pa.RecordBatch:
-        """Rows of parcels. Pass the DataFrame of them through ``routed`` before grouping it."""
+        """Rows of parcels. Pass the DataFrame of them to ``per_group``, or through ``routed``."""
         to = records["to"].astype(np.int64)
         if FAN_OUT**step < self.groups:
             to = (scramble(to.view(np.uint64)) % np.uint64(FAN_OUT**step)).astype(np.int64)
@@ -91,6 +91,12 @@ class ParcelFormat:
             packed = together.mapInArrow(partial(self._regroup, step), PARCELS)
         return packed
 
+    def per_group(self, packed: DataFrame, function: Callable[[Records], pa.Table], schema: str) -> DataFrame:
+        """Call ``function`` with all records of each group. Groups are numbered from 0, and dealt to tasks in turn."""
+        tasks = max(1, min(self.groups, int(packed.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
+        dealt = self.routed(packed).selectExpr("*", f"int(`to` % {tasks}) AS task").repartitionById(tasks, "task")
+        return dealt.groupBy("task", "to").applyInArrow(lambda rows: function(self.unpack(rows["parcel"])), schema)
+
     def _regroup(self, step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             sizes = [zstandard.frame_content_size(parcel.as_buffer()) for parcel in batch["parcel"]]

@@ -175,9 +175,8 @@ class _Matcher:
             to = sent["anchor"] % np.uint64(self.sending.groups)
             yield self.sending.pack({**sent, "to": to, "sender": np.broadcast_to(block.number, len(to))})
 
-    def match(self, parcels: pa.Table) -> pa.Table:
+    def match(self, fragments: Records) -> pa.Table:
         """Tell the senders of one shard's fragments which runs of windows an earlier document has."""
-        fragments = self.sending.unpack(parcels["parcel"])
         stand_ins = _stand_ins(fragments)
         chosen = np.flatnonzero(stand_ins == np.arange(len(stand_ins)))
         chosen = chosen[np.lexsort([fragments["doc_id"][chosen], fragments["anchor"][chosen]])]
@@ -252,7 +251,7 @@ def _cut_out(texts: Ragged, starts: np.ndarray, ends: np.ndarray, whole_characte
 
 
 def remove_repeats(docs: DataFrame, min_bytes: int = 50, whole_characters: bool = False) -> DataFrame:
-    """Remove each byte within a string of ``min_bytes`` that a document with a smaller ``doc_id`` has too.
+    """Remove each byte within a string of ``min_bytes`` that a document with a smaller integer ``doc_id`` has too.
 
     Strings are judged on the input, and never cross documents. Adds ``n_bytes``, ``n_removed``, the ``removed`` spans
     (start and end in UTF-8 bytes) and the remaining ``kept_bytes``. With ``whole_characters``, spans grow to the
@@ -272,7 +271,6 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, whole_characters: bool
     answering = ParcelFormat([("to", "i8"), *place], [], blocks.count)
     matcher = _Matcher(cutter, sending, answering, whole_characters)
 
-    sent = sending.routed(blocks.map(matcher.send, PARCELS, anchor_totals))
-    verdicts = store(sent.groupBy("to").applyInArrow(lambda parcels: matcher.match(parcels), PARCELS))
+    verdicts = store(sending.per_group(blocks.map(matcher.send, PARCELS, anchor_totals), matcher.match, PARCELS))
     schema = "n_bytes long, n_removed long, removed array<struct<start: long, end: long>>, kept_bytes binary"
     return blocks.with_columns(matcher.apply, schema, anchor_totals, Replies(answering.routed(verdicts), answering))
