@@ -33,7 +33,7 @@ from seekframe.llm.words import scramble
 
 HOT_ANCHOR_DOCUMENTS = 16_384
 FRAGMENTS_PER_SHARD = 200_000
-FRAGMENTS_PER_INDEX = 16_384
+FRAGMENTS_PER_INDEX = 8192
 # Anchors have this many bits more than the corpus size. Two that collide cost some work, but change no result.
 SPARE_ANCHOR_BITS = 6
 _HASHED_AT_ONCE = 1 << 15
@@ -217,7 +217,7 @@ class _Matcher:
         windows = fragments["windows"][halves.values]
         lengths = windows + self.cutter.min_bytes - 1
         data = fragments["text"][halves.values][self.cutter.filled(windows)]
-        return Ragged.of_lengths(np.repeat(256 * halves.owners() + 1, lengths) + data, lengths)
+        return Ragged.of_lengths(np.repeat(256 * halves.owners().astype(np.int32) + 1, lengths) + data, lengths)
 
     def apply(self, block: Block, anchor_totals: Records, verdicts: Records) -> Columns:
         """Cut the repeated windows out of a block's texts."""

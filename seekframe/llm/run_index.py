@@ -6,30 +6,36 @@ See Gagie, Navarro and Prezza, "Fully Functional Suffix Trees and Optimal Text S
 
 from __future__ import annotations
 
+from itertools import count
+
 import numpy as np
 
 from seekframe.functions.arrays import run_starts
-from seekframe.llm.ragged import Ragged, stable_order
+from seekframe.llm.ragged import Ragged, ranges, stable_order
 from seekframe.llm.suffix_array import common_prefix, sort_suffixes
 
+# After a few steps most matches have found their place in the text, and are worth comparing with it directly.
+_FIRST_COMPARISON, _STEPS_PER_COMPARISON = 4, 12
+
 
 class RunIndex:
-    """An index of sequences of positive integers. Of the suffix array it keeps only the two ends of each run."""
+    """An index of sequences of positive 32-bit integers. Of the suffix array it keeps only each run's two ends."""
 
     def __init__(self, sequences: Ragged):
-        self._text = np.append(np.insert(sequences.values, sequences.starts[1:], 0), 0)
+        ends = np.append(sequences.starts[1:], len(sequences.values))
+        self._text = np.insert(sequences.values.astype(np.int32, copy=False), ends, 0)
         suffixes = sort_suffixes(self._text)
         transform = self._text[suffixes - 1]
         first_rows = np.flatnonzero(run_starts(transform))
         lengths = np.diff(first_rows, append=len(transform))
 
         by_symbol = stable_order(transform[first_rows])
-        first_rows, self._lengths = first_rows[by_symbol], lengths[by_symbol]
+        first_rows, lengths = first_rows[by_symbol], lengths[by_symbol]
         self._symbols = transform[first_rows]
-        self._keys = self._symbols * len(self._text) + first_rows
+        self._keys = self._symbols * np.int64(len(self._text)) + first_rows
         # Runs in this order lie side by side in the first column, which gives the last-to-first mapping.
-        self._mapped_rows = np.cumsum(self._lengths) - self._lengths
-        self._first_samples, self._last_samples = suffixes[first_rows], suffixes[first_rows + self._lengths - 1]
+        self._mapped_rows = np.append(0, np.cumsum(lengths)).astype(np.int32)
+        self._first_samples, self._last_samples = suffixes[first_rows], suffixes[first_rows + lengths - 1]
 
     @property
     def runs(self) -> int:
@@ -42,30 +48,46 @@ class RunIndex:
         All patterns are streamed together, from their last symbol to their first. Once no match of ``at_least``
         symbols is possible in what is left of a pattern, that rest is skipped and gets zeros.
         """
-        statistics = np.zeros(len(patterns.values), np.int64)
+        statistics = np.zeros(len(patterns.values), np.int32)
         starts, left = patterns.starts, patterns.lengths
         row, length = np.zeros((2, len(patterns)), np.int64)
         position = np.full(len(patterns), len(self._text) - 1)
-        while (going := (left > 0) & (left + length >= at_least)).any():
-            if not going.all():
-                kept = np.flatnonzero(going)
-                starts, left, row, position, length = (lane[kept] for lane in (starts, left, row, position, length))
+        for step in count(1):
+            if not len(going := np.flatnonzero(left >= np.maximum(at_least - length, 1))):
+                break
+            if len(going) < len(left):
+                starts, left, row, position, length = (lane[going] for lane in (starts, left, row, position, length))
             left -= 1
             at = starts + left
             row, position, length = self._prepend(patterns.values[at], row, position, length)
             statistics[at] = length
+            if step % _STEPS_PER_COMPARISON == _FIRST_COMPARISON:
+                # If the indexed text agrees with a pattern back to its start, each further step would just add one.
+                done = self._agreeing_to_start(patterns.values, starts, left, position)
+                rest = ranges(starts[done], left[done])
+                statistics[rest], left[done] = np.repeat(at[done] + length[done], left[done]) - rest, 0
         return statistics
 
+    def _agreeing_to_start(
+        self, symbols: np.ndarray, starts: np.ndarray, left: np.ndarray, position: np.ndarray
+    ) -> np.ndarray:
+        """The patterns whose first ``left`` symbols equal those before their match's ``position`` in the text."""
+        origin = position - left
+        lanes = np.flatnonzero((left > 0) & (origin >= 0) & (self._text.take(origin, mode="clip") == symbols[starts]))
+        places = Ragged.of_lengths(ranges(starts[lanes], left[lanes]), left[lanes])
+        same = symbols[places.values] == self._text[places.values + np.repeat((origin - starts)[lanes], left[lanes])]
+        return lanes[np.logical_and.reduceat(same, places.starts)]
+
     def _prepend(
         self, symbol: np.ndarray, row: np.ndarray, position: np.ndarray, length: np.ndarray
     ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Extend matches, each given by a row, its text position and a length, by one symbol to the left."""
-        key = symbol * len(self._text) + row
+        key = symbol * np.int64(len(self._text)) + row
         run = self._keys.searchsorted(key, "right") - 1
-        offset = key - self._keys[run]
-        lost = np.flatnonzero(offset >= self._lengths[run])
+        row = key - self._keys[run] + self._mapped_rows[run]
+        lost = np.flatnonzero(row >= self._mapped_rows[1:][run])
         if not len(lost):
-            return self._mapped_rows[run] + offset, position - 1, length + 1
+            return row, position - 1, length + 1
 
         # These rows have another symbol, so they go on from the run end above or below that shares more with the match.
         above, wanted, here, matched = run[lost], symbol[lost], position[lost], length[lost]
@@ -75,9 +97,9 @@ class RunIndex:
         shared = common_prefix(self._text, np.append(here, here), self._text, ends, limits)
         with_above, with_below = shared.reshape(2, -1)
         upward = with_above >= with_below
-        run[lost], offset[lost] = np.where(upward, above, below), (self._lengths[above] - 1) * upward
+        row[lost] = self._mapped_rows[above + 1] - upward
         position[lost], length[lost] = np.where(upward, *ends.reshape(2, -1)), np.maximum(with_above, with_below)
         # After a symbol that the index lacks, a match starts over in the first row, that of the text's last position.
-        row, absent = self._mapped_rows[run] + offset, lost[length[lost] < 0]
+        absent = lost[length[lost] < 0]
         row[absent], position[absent] = 0, len(self._text)
         return row, position - 1, length + 1

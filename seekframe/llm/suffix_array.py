@@ -19,24 +19,25 @@ def sort_suffixes(symbols: np.ndarray, depth: int | None = None) -> np.ndarray:
     size = len(symbols)
     symbol_bits = (int(symbols.max(initial=0)) + 1).bit_length()
     span = max(1, min(size, (63 - size.bit_length()) // symbol_bits))
-    keys, above_end = np.zeros(size, np.int64), symbols.astype(np.int64) + 1
-    for shift in range(span):
+    above_end = symbols + np.int32(1)
+    keys = above_end.astype(np.int64)
+    for shift in range(1, span):
         keys <<= symbol_bits
         keys[: size - shift] |= above_end[shift:]
 
-    order, rank = np.empty(size, np.int64), np.zeros(size + 1, np.int64)
-    rows = suffixes = np.arange(size)
-    while True:
-        by_key = stable_order(keys)
-        order[rows] = suffixes = suffixes[by_key]
-        first = run_starts(keys[by_key])
-        tied = np.flatnonzero(~(first & np.roll(first, -1)))
-        if not len(tied) or (depth is not None and span >= depth):
-            return order
+    order = stable_order(keys)
+    rows, suffixes, keys, rank = np.arange(size, dtype=np.int32), order, keys[order], np.zeros(size + 1, np.int32)
+    while depth is None or span < depth:
+        first = run_starts(keys)
+        if not len(tied := np.flatnonzero(~(first & np.roll(first, -1)))):
+            break
         rank[suffixes] = np.maximum.accumulate(rows * first) + 1
         rows, suffixes = rows[tied], suffixes[tied]
-        keys = rank[suffixes] * (size + 1) + rank[np.minimum(suffixes + span, size)]
-        span *= 2
+        keys = rank[suffixes] * np.int64(size + 1) + rank.take(suffixes + span, mode="clip")
+        by_key = stable_order(keys)
+        suffixes, keys, span = suffixes[by_key], keys[by_key], 2 * span
+        order[rows] = suffixes
+    return order
 
 
 def common_prefix(

@@ -44,6 +44,7 @@ def assert_exact(spark, texts, ids, size=50):
 @settings(deadline=None, database=None, max_examples=300)
 @given(STRINGS, st.lists(st.text("abcd", max_size=25), max_size=6))
 def test_matching_statistics_are_the_longest_matches(indexed, patterns):
+    patterns = [*patterns, *indexed, *(f"{text[1:]}ab" for text in indexed)]
     expected = [
         sum(any(pattern[at:end] in text for text in indexed) for end in range(at + 1, len(pattern) + 1))
         for pattern in patterns
