@@ -3,25 +3,29 @@
 Prose compresses to a fairly steady share of its size, which falls as the text grows longer. Text far below that band
 repeats itself, and text above it is noise such as encoded binary data. Chunks are judged as well as whole documents,
 because a mix of both faults can look like prose on average.
+
+Where the band lies depends on language and style, so it is learned from the corpus, most of which is taken to be prose.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import partial
 
 import numpy as np
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seekframe.llm.batches import Columns, text_bytes, with_computed
 from seekframe.llm.ragged import Ragged, number_distinct, ranges
 from seekframe.llm.words import Words, byte_class, is_in, split_words
 
-# Length in bytes, and the least and greatest compressed share that prose of this length has. Lengths in between
-# are interpolated on a logarithmic scale.
+Bands = Sequence[tuple[float, float, float]]
+
+# Length in bytes, and the least and greatest compressed share that prose of any kind has at this length. Lengths in
+# between are interpolated on a logarithmic scale. The bands of a corpus are learned within these.
 PROSE_BANDS = (
     (64, 0.30, 1.30),
     (256, 0.28, 1.05),
@@ -37,25 +41,57 @@ _WORD_CHARACTER_STARTS = byte_class(rb"[^\x20\x09-\x0D\x80-\xBF]")
 _SYMBOLS = byte_class(rb"[#*$%&|<>]")
 _MEASURES = """n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long,
     compression_ratio double, band int, n_chunks long, n_repetitive_chunks long, n_incompressible_chunks long"""
+_OBSERVATIONS = "n_words long, n_repeat_words long, bucket int, whole int, chunks array<int>"
+
+# Ratios are tallied by length bucket, in steps relative to the middle of the outer band for their length.
+_BUCKETS_PER_DOUBLING = 4
+_STEPS = 1000
+# The weight of one document in a tally. Its chunks share as much, so that long texts do not outvote the others.
+_VOTES = 1 << 20
+# Turns a median absolute deviation into the standard deviation of a normal law.
+_MAD_TO_SPREAD = 1.4826
+# The least spread as a share of the median, and what is added per doubling away from the lengths that were tallied.
+_MIN_SPREAD = 0.015
+_SPREAD_PER_DOUBLING = 0.005
 
 
 @dataclass(frozen=True)
 class QualityRules:
-    """The limits that a document must keep. ``bands`` hold for zstandard at ``level``."""
+    """The limits that a document must keep. ``bands`` and ``chunk_bands`` hold for zstandard at ``level``.
+
+    ``fit_bands`` narrows them to so many spreads around the median of at least ``min_documents`` of a similar length.
+    There is more room above, as names, numbers and addresses lift the ratio of sound prose. Chunks are held to
+    ``bands`` unless they have their own.
+    """
 
     min_words: int = 50
     repeat_window: int = 3
     max_repeat_percent: int = 50
-    bands: Sequence[tuple[int, float, float]] = PROSE_BANDS
+    bands: Bands = PROSE_BANDS
     level: int = 3
     chunk_bytes: int = 2048
     max_bad_chunk_percent: int = 25
+    chunk_bands: Bands | None = None
+    spreads_below: float = 3.5
+    spreads_above: float = 7.0
+    min_documents: int = 30
 
-    def band(self, lengths: np.ndarray, ratios: np.ndarray) -> np.ndarray:
-        """-1 below the band for a length, 1 above it, and 0 within it or if the text is too short to judge."""
-        known_lengths, *limits = np.array(self.bands).T
-        low, high = (np.interp(np.log(np.maximum(lengths, 1)), np.log(known_lengths), limit) for limit in limits)
-        return ((ratios > high).astype(np.int32) - (ratios < low)) * (lengths >= known_lengths[0])
+    def base_faults(self) -> tuple[Column, Column]:
+        """Whether a measured document has too few words, and whether it repeats too many."""
+        words = F.col("n_words")
+        return words < self.min_words, 100 * F.col("n_repeat_words") > self.max_repeat_percent * words
+
+
+def _limits(bands: Bands, lengths: np.ndarray) -> np.ndarray:
+    """The lower and the upper limits for some lengths."""
+    known_lengths, *limits = np.array(bands).T
+    return np.array([np.interp(np.log(np.maximum(lengths, 1)), np.log(known_lengths), limit) for limit in limits])
+
+
+def _side(bands: Bands, lengths: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+    """-1 below the band for a length, 1 above it, and 0 within it or if the text is too short to judge."""
+    low, high = _limits(bands, lengths)
+    return ((ratios > high).astype(np.int32) - (ratios < low)) * (lengths >= bands[0][0])
 
 
 def _duplicate_lines(texts: Ragged, words: Words) -> np.ndarray:
@@ -81,7 +117,7 @@ def _repeated_words(words: Words, width: int) -> np.ndarray:
     return ids.sums(repeated)
 
 
-def _compression(rules: QualityRules, texts: Ragged) -> Columns:
+def _ratios(rules: QualityRules, texts: Ragged) -> tuple[np.ndarray, Ragged]:
     """How whole texts and their chunks compress. A text's last chunk reaches back to have the full size."""
     compress, data = zstandard.ZstdCompressor(level=rules.level).compress, memoryview(texts.values)
 
@@ -97,11 +133,18 @@ def _compression(rules: QualityRules, texts: Ragged) -> Columns:
     starts = np.minimum(texts.starts[owners] + chunks.values * rules.chunk_bytes, texts.ends[owners] - sizes)
     of_chunks, several = whole[owners], counts[owners] > 1
     of_chunks[several] = ratios(starts[several], sizes[several])
-    bands = rules.band(sizes, of_chunks)
+    return whole, Ragged.of_lengths(of_chunks, counts)
+
+
+def _compression(rules: QualityRules, texts: Ragged) -> Columns:
+    whole, chunks = _ratios(rules, texts)
+    band, owners = _side(rules.bands, texts.lengths, whole), chunks.owners()
+    of_full_chunks = _side(rules.chunk_bands or rules.bands, np.array([rules.chunk_bytes]), chunks.values)
+    bands = np.where(chunks.lengths[owners] > 1, of_full_chunks, band[owners])
     return {
         "compression_ratio": whole,
-        "band": rules.band(texts.lengths, whole),
-        "n_chunks": counts,
+        "band": band,
+        "n_chunks": chunks.lengths,
         "n_repetitive_chunks": chunks.sums(bands < 0),
         "n_incompressible_chunks": chunks.sums(bands > 0),
     }
@@ -119,6 +162,93 @@ def _measure(rules: QualityRules, texts: Ragged) -> Columns:
     }
 
 
+def _observe(rules: QualityRules, texts: Ragged) -> Columns:
+    def steps(lengths: np.ndarray, ratios: np.ndarray) -> np.ndarray:
+        return np.rint(_STEPS * ratios / _limits(rules.bands, lengths).mean(axis=0)).astype(np.int32)
+
+    words, (whole, chunks) = split_words(texts, lower=False), _ratios(rules, texts)
+    return {
+        "n_words": words.ids.lengths,
+        "n_repeat_words": _repeated_words(words, rules.repeat_window),
+        "bucket": _bucket(texts.lengths),
+        "whole": steps(texts.lengths, whole),
+        "chunks": Ragged.of_lengths(steps(np.array([rules.chunk_bytes]), chunks.values), chunks.lengths).to_lists(),
+    }
+
+
+def _bucket(lengths: np.ndarray | float) -> np.ndarray:
+    return np.rint(_BUCKETS_PER_DOUBLING * np.log2(np.maximum(lengths, 1))).astype(np.int32)
+
+
+def _median(values: np.ndarray, votes: np.ndarray) -> float:
+    return np.quantile(values, 0.5, weights=votes, method="inverted_cdf")
+
+
+def _pools(buckets: np.ndarray, votes: np.ndarray, min_votes: int) -> list[np.ndarray]:
+    """Masks that join neighbouring buckets until they have enough votes. The last one takes in the remainder."""
+    pools, waiting = [], np.zeros(len(buckets), bool)
+    for bucket in np.unique(buckets):
+        waiting |= buckets == bucket
+        if votes[waiting].sum() >= min_votes:
+            pools.append(waiting)
+            waiting = np.zeros(len(buckets), bool)
+    if pools:
+        pools[-1] |= waiting
+    return pools
+
+
+def _smoothed(values: np.ndarray) -> np.ndarray:
+    """Running medians of five. They keep a steady trend, but overrule a length at which copies of one text prevail."""
+    return np.median(np.lib.stride_tricks.sliding_window_view(np.pad(values, 2, "edge"), 5), axis=1)
+
+
+def _narrowed(rules: QualityRules, outer: Bands, buckets: np.ndarray, steps: np.ndarray, votes: np.ndarray) -> Bands:
+    """The part of ``outer`` that lies around the medians of a tally, or all of it if the tally is too small."""
+    figures = []
+    for pool in _pools(buckets, votes, rules.min_documents * _VOTES):
+        median = _median(steps[pool], votes[pool])
+        spread = _MAD_TO_SPREAD * _median(abs(steps[pool] - median), votes[pool])
+        figures.append((np.average(buckets[pool], weights=votes[pool]), median, spread))
+    if not figures:
+        return outer
+    known, medians, spreads = np.array(figures).T
+    last = max(buckets.max(), _bucket(outer[-1][0]))
+    lengths = outer[0][0] * 2 ** (np.arange(last - _bucket(outer[0][0]) + 1) / _BUCKETS_PER_DOUBLING)
+    places = _BUCKETS_PER_DOUBLING * np.log2(lengths)
+    median, spread = (np.interp(places, known, _smoothed(values)) for values in (medians, spreads))
+    doublings = abs(places[:, None] - known).min(axis=1) / _BUCKETS_PER_DOUBLING
+    spread = np.maximum(spread, _MIN_SPREAD * median) + _SPREAD_PER_DOUBLING * doublings * median
+    learned = np.array([median - rules.spreads_below * spread, median + rules.spreads_above * spread])
+    # Beyond the tallied lengths the ratio may follow the outer band or level off, so each limit takes the milder case.
+    tallied = 2 ** (np.clip(places, known[0], known[-1]) / _BUCKETS_PER_DOUBLING)
+    middles = np.sort([_limits(rules.bands, at).mean(axis=0) for at in (lengths, tallied)], axis=0)
+    low, high = np.clip(learned / _STEPS * middles, *_limits(outer, lengths))
+    return tuple(zip(lengths.tolist(), low.tolist(), high.tolist(), strict=True))
+
+
+def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityRules:
+    """``rules`` with the bands narrowed to the ratios of all documents that pass the word counts, and of their chunks.
+
+    Spark tallies the ratios by length, in a bounded number of buckets and steps however large the corpus is.
+    """
+    observed = with_computed(docs.select("text"), text_bytes(), _OBSERVATIONS, lambda: partial(_observe, rules))
+    too_short, repeats_words = rules.base_faults()
+    n_chunks, is_chunk = F.size("chunks"), F.col("place") > 0
+    steps = F.when(n_chunks > 1, F.concat(F.array("whole"), "chunks")).otherwise(F.array("whole"))
+    ratios = observed.where(~too_short & ~repeats_words).select(
+        "bucket", n_chunks.alias("n_chunks"), F.posexplode(steps).alias("place", "step")
+    )
+    bucket = F.when(is_chunk, int(_bucket(rules.chunk_bytes))).otherwise(F.col("bucket"))
+    votes = F.when(is_chunk, F.ceil(_VOTES / F.col("n_chunks"))).otherwise(_VOTES)
+    tally = np.array(ratios.groupBy(is_chunk, bucket, "step").agg(F.sum(votes)).collect(), np.int64).reshape(-1, 4)
+    of_wholes, of_chunks = (tally[tally[:, 0] == kind, 1:].T for kind in (0, 1))
+    return replace(
+        rules,
+        bands=_narrowed(rules, rules.bands, *of_wholes),
+        chunk_bands=_narrowed(rules, rules.chunk_bands or rules.bands, *of_chunks),
+    )
+
+
 def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> DataFrame:
     """Measure each document and add the verdict ``kept``, with the first broken rule in ``rejected_for``.
 
@@ -126,10 +256,12 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     ``word_chars``, ``n_symbols`` (of ``#*$%&|<>``), ``n_dup_lines``, ``n_repeat_words``, ``compression_ratio`` (1 for
     an empty text), its ``band``, ``n_chunks``, ``n_repetitive_chunks`` and ``n_incompressible_chunks``.
     ``base_failed`` tells that the word counts alone reject the document, as they do an empty or null one.
+
+    ``docs`` is read twice: at once for ``fit_bands``, and again when the result is used.
     """
-    measured = with_computed(docs, text_bytes(), _MEASURES, lambda: partial(_measure, rules))
-    too_short = F.col("n_words") < rules.min_words
-    repeats_words = 100 * F.col("n_repeat_words") > rules.max_repeat_percent * F.col("n_words")
+    fitted = fit_bands(docs, rules)
+    measured = with_computed(docs, text_bytes(), _MEASURES, lambda: partial(_measure, fitted))
+    too_short, repeats_words = rules.base_faults()
     bad_chunks = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")
     reason = (
         F.when(too_short, "too few words")

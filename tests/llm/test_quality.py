@@ -64,3 +64,23 @@ def test_the_tail_of_a_long_text_is_judged(spark):
     [row] = assess_quality(documents(spark, [f"{prose(5000, 5)} {noise(70, 5)}"])).collect()
     assert row.n_chunks == -(-len(row.text.encode()) // 2048)
     assert (row.n_repetitive_chunks, row.n_incompressible_chunks > 0) == (0, True)
+
+
+def varied_prose():
+    return [prose(int(100 * 1.01**seed), seed) for seed in range(300)]
+
+
+def test_bands_follow_the_corpus(spark):
+    # Made up for the test: prose that is corrupted by symbols after every word.
+    junk = [prose(words, 1).replace(" ", "######## ") for words in (200, 500, 1200)]
+    good = [*varied_prose(), prose(100_000, 1)]
+    rows = in_order(assess_quality(documents(spark, [*junk, *good, *["buy it now " * 300] * 500])).drop("text"))
+    assert [row.rejected_for for row in rows[:-500]] == ["repetitive"] * len(junk) + [None] * len(good)
+
+
+def test_a_crowd_of_copies_does_not_set_the_band_for_its_length(spark):
+    # Made up for the test: near copies of one corrupted text.
+    copies = [f"{prose(250, 1).replace(' ', '######## ')} {number}" for number in range(100)]
+    good = varied_prose()
+    rows = in_order(assess_quality(documents(spark, [*copies, *good])).drop("text"))
+    assert [row.kept for row in rows] == [False] * len(copies) + [True] * len(good)

@@ -72,6 +72,12 @@ def test_compression_bands_keep_the_documents_labelled_as_good(run, texts, sampl
     assert all(row.kept for row in rows if quality.get(row.doc_id) and not row.base_failed)
 
 
+def test_compression_bands_reject_most_junk_that_passes_the_word_counts(run, sample_dir):
+    quality = column_by_id(sample_dir, "labels", "quality")
+    junk = [row for row in run(queries.quality_report) if quality.get(row.doc_id) == 0 and not row.base_failed]
+    assert sum(not row.kept for row in junk) > len(junk) / 2
+
+
 def test_toxicity_is_right_on_held_out_labels(run, sample_dir):
     toxic = column_by_id(sample_dir, "labels", "toxic")
     outcomes = Counter((row.predicted, toxic.get(row.doc_id)) for row in run(queries.toxicity_report) if row.held_out)
