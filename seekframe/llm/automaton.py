@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
 from dataclasses import dataclass
 
 import numpy as np
@@ -61,24 +60,25 @@ class NGrams:
             at = at[stream[at] != END] + 1
         return cls(tokens, levels, *map(np.concatenate, (context, token, suffix)), hashes, np.concatenate(counts))
 
+    def followers(self, counted: np.ndarray) -> np.ndarray:
+        """For each n-gram below the greatest length, how many of the ``counted`` ones have it as their context."""
+        return np.bincount(self.context[counted], minlength=self.levels[-1].start)
+
 
 class BackoffAutomaton:
     """States are contexts that were seen in training. Each has an arc per seen follower, and a failure arc.
 
-    With the counts ``c`` and a context's ``reserve`` of mass ``m``, an arc has the probability
+    With the counts ``c`` and a context's ``reserved`` mass ``m``, an arc has the probability
     ``(c(h w) + m * P(w | shorter h)) / (c(h) + m)``. The failure arc leads to the shorter context with the weight
     ``m / (c(h) + m)``, so every state's probabilities add up to one. The root has an arc for every token, with the
     probability ``(c(w) + 1) / unigram_mass``. All weights are held as decimal logarithms.
     """
 
-    def __init__(
-        self, grams: NGrams, counts: np.ndarray, unigram_mass: int, reserve: Callable[[np.ndarray], np.ndarray]
-    ):
+    def __init__(self, grams: NGrams, counts: np.ndarray, unigram_mass: int, reserved: np.ndarray):
         unigrams, seen = grams.levels[0], counts > 0
         is_state = seen & (grams.token != END)
         is_state[END + 1] = seen[END + 1]
         is_state[grams.levels[-1]] = False
-        reserved = reserve(np.maximum(counts[: grams.levels[-1].start], 1))
         mass = counts[: len(reserved)] + reserved
 
         chances = (counts + 1) / unigram_mass
