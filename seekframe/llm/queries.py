@@ -1,7 +1,8 @@
 """Each operator as a job over a folder of corpus tables, reporting compact per-document figures and digests.
 
-The folder holds ``documents.parquet`` (doc_id, text), ``benchmark.parquet`` (item_id, text) and ``labels.parquet``
-(doc_id, toxic). Tokenizer files are looked up in ``tokenizer_dir``, by default the folder that ``TOKENIZER_DIR`` names.
+The folder holds the Parquet tables ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``labels``
+(doc_id, quality, toxic) and ``embeddings`` (vec_id, embedding). Tokenizer files are looked up in ``tokenizer_dir``, by
+default the folder that ``TOKENIZER_DIR`` names.
 """
 
 from __future__ import annotations
@@ -11,17 +12,21 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seekframe.llm.batches import text_bytes
+from seekframe.llm.batches import store, text_bytes
 from seekframe.llm.decontamination import find_contamination
+from seekframe.llm.filter_audit import audit_filters, filter_signals
 from seekframe.llm.language_model import score_documents
 from seekframe.llm.minhash import MinHash
 from seekframe.llm.near_duplicates import group_near_duplicates
 from seekframe.llm.quality import assess_quality
+from seekframe.llm.quality_classifier import score_quality, train_quality
 from seekframe.llm.repeats import remove_repeats
 from seekframe.llm.sentence_pieces import decode_pieces, encode_pieces
 from seekframe.llm.sharding import assign_shards, shard_of
 from seekframe.llm.token_counts import count_tokens
 from seekframe.llm.toxicity import score_toxicity, train_toxicity
+from seekframe.llm.whitening import fit_whitening, identity_error, whiten
+from seekframe.operators.skew import salted_join
 
 SHARDS = 16
 CONTEXT_TOKENS = 2048
@@ -29,6 +34,10 @@ COUNTING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
 NEAR_COPIES = MinHash(threshold_percent=85)
 TOXIC_FROM = 0.7
+GOOD_FROM = 0.3
+WHITENED_COMPONENTS = 8
+# Embeddings are reported on a grid of whole numbers, on which sums are exact: its steps per unit, and where zero lies.
+GRID_STEPS, GRID_ZERO = 1024, 100_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -127,3 +136,66 @@ def token_count_report(spark: SparkSession, data_dir: str, tokenizer_dir: str |
     """Every document's length in bytes and tokens, and whether it exceeds the context."""
     counted = count_tokens(read_table(spark, data_dir, "documents"), tokenizer_file(COUNTING_TOKENIZER, tokenizer_dir))
     return counted.select("doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > CONTEXT_TOKENS).alias("over_limit"))
+
+
+def quality_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's chance of being good, by a forest that has not seen a fifth of the labels."""
+    docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
+    scored = score_quality(docs, train_quality(docs, read_table(spark, data_dir, "labels").where(~held_out)))
+    predicted = (F.col("score") >= GOOD_FROM).cast("int")
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+
+
+def filter_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What five usual filters remove from each language in each order, and how many good or toxic documents that is."""
+    signals = filter_signals(read_table(spark, data_dir, "documents").select("doc_id", "text", "lang"))
+    verdicts = (F.bool_or(F.col(label) == 1).alias(label) for label in ("quality", "toxic"))
+    labels = read_table(spark, data_dir, "labels").groupBy("doc_id").agg(*verdicts)
+    fails = {
+        "A": F.expr("n_words < 200"),
+        "B": F.expr("100 * n_distinct_words < 50 * n_words"),
+        "C": F.expr("100 * n_capitals > 3 * n_code_points"),
+        "D": F.expr("n_symbols > 0"),
+        "E": F.col("is_copy"),
+    }
+    labelled = salted_join(store(signals), labels, ["doc_id"], signals.columns, "left")
+    return audit_filters(labelled, fails, F.col("lang"), {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")})
+
+
+def _on_grid(entry: Column) -> Column:
+    """An entry's step on the grid; null if it is not finite, or too large for a long."""
+    scaled = GRID_STEPS * entry.cast("double")
+    return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + GRID_ZERO)
+
+
+def _deviation(points: DataFrame, count: int) -> Column:
+    """The exact sum of ``(count * x - S) ** 2``, where ``S`` sums ``x`` over all points; null if no long holds it."""
+    entries = points.select(F.posexplode("x").alias("place", "entry"))
+    sums = sorted(entries.groupBy("place").agg(F.sum(F.col("entry").cast("decimal(38, 0)"))).collect())
+    means = F.array(*(F.array(*map(F.lit, divmod(int(total), count))) for _, total in sums))
+
+    def squared_gap(entry: Column, mean: Column) -> Column:
+        gap = F.try_subtract(F.try_multiply(F.lit(count), entry - mean[0]), mean[1])
+        return F.try_multiply(gap, gap)
+
+    gaps = F.zip_with("x", means.cast("array<array<long>>"), squared_gap)
+    return F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, gap))
+
+
+def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every usable embedding's whitened coordinate on each leading component, with figures to judge the fit by."""
+    embeddings = read_table(spark, data_dir, "embeddings")
+    points = store(embeddings.select("vec_id", F.transform("embedding", _on_grid).alias("x")))
+    model = fit_whitening(points, "x", WHITENED_COMPONENTS)
+    fitted = points.where(model.accepts("x"))
+    whitened = whiten(fitted, model, "x")
+    measured = whitened.withColumn("deviation", _deviation(fitted, model.count))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        F.lit(model.count).cast("long").alias("n"),
+        "deviation",
+        "whitened",
+        F.lit(model.explained.tolist()).cast("array<double>")[F.col("place")].alias("explained"),
+        F.lit(identity_error(whitened, model)).alias("identity_error"),
+    )

@@ -1,4 +1,4 @@
-"""The results of two corpus jobs, stated by brute force in DuckDB SQL."""
+"""The results of some corpus jobs, stated by brute force in DuckDB SQL."""
 
 import string
 
@@ -43,3 +43,37 @@ CONTAMINATION_REPORT = f"""
            sha256(coalesce(string_agg(DISTINCT item, ',' ORDER BY item), '')) AS items_sha256,
            count(hit) > 0 AS contaminated
     FROM (SELECT doc_id, len(words) AS n_words FROM worded) LEFT JOIN hits USING (doc_id) GROUP BY doc_id, n_words"""
+
+FILTER_ORDER_REPORT = r"""
+    WITH RECURSIVE
+    texts AS (SELECT doc_id, coalesce(lang, '') AS part, coalesce(text, '') AS text FROM documents),
+    worded AS (SELECT *, regexp_extract_all(text, '[^\x20\x09-\x0D]+') AS words FROM texts),
+    verdicts AS (SELECT doc_id, bool_or(quality = 1) AS good, bool_or(toxic = 1) AS toxic FROM labels GROUP BY doc_id),
+    judged AS (
+        SELECT part, good, toxic, concat(
+            if(len(words) < 200, 'A', ''),
+            if(100 * len(list_distinct(words)) < 50 * len(words), 'B', ''),
+            if(100 * len(regexp_extract_all(text, '[A-Z]')) > 3 * length(text), 'C', ''),
+            if(regexp_matches(text, '[#$%&*|]'), 'D', ''),
+            if(doc_id > min(doc_id) OVER (PARTITION BY text), 'E', '')) AS failed
+        FROM worded LEFT JOIN verdicts USING (doc_id)),
+    chains(filter_order) AS (
+        SELECT '' UNION ALL
+        SELECT filter_order || letter FROM chains, unnest(['A', 'B', 'C', 'D', 'E']) AS letters(letter)
+        WHERE NOT contains(filter_order, letter)),
+    steps AS (
+        SELECT filter_order, step::INT AS step, filter_order[step] AS letter, filter_order[1 : step - 1] AS earlier
+        FROM chains, range(1, 6) AS numbers(step) WHERE length(filter_order) = 5),
+    outcomes AS (
+        SELECT *, translate(failed, earlier, '') = failed AS arrives, contains(failed, letter) AS fails
+        FROM judged, steps),
+    counted AS (
+        SELECT part, filter_order, step, letter,
+               count(*) FILTER (arrives AND NOT fails) AS kept,
+               count(*) FILTER (arrives AND fails) AS removed,
+               count(*) FILTER (fails AND NOT arrives) AS redundant,
+               count(*) FILTER (failed = letter) AS unique_fails,
+               count(*) FILTER (arrives AND fails AND good) AS good_lost,
+               count(*) FILTER (arrives AND fails AND toxic) AS toxic_lost
+        FROM outcomes GROUP BY ALL)
+    SELECT * EXCLUDE (letter), (sum(removed) OVER (PARTITION BY part, letter))::BIGINT AS shapley FROM counted"""

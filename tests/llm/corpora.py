@@ -4,6 +4,11 @@ import random
 import re
 import string
 
+import pyarrow as pa
+import pyarrow.parquet as pq
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
 SYLLABLES = "an be cor de el fi gu ha in jo ké lu mö ni os pra st th".split()
 ODD_TEXTS = [
     None,
@@ -48,3 +53,10 @@ def documents(spark, texts, ids=None, partitions=3):
 def in_order(frame):
     """The rows of a corpus from ``documents``, in the order of its texts."""
     return sorted(frame.collect(), key=lambda row: row["row"])
+
+
+def write_table(folder, name, rows, columns):
+    """Store tuples as one of a job's input tables."""
+    schema = to_arrow_schema(StructType.fromDDL(columns))
+    records = [dict(zip(schema.names, row, strict=True)) for row in rows]
+    pq.write_table(pa.Table.from_pylist(records, schema), f"{folder}/{name}.parquet")

@@ -9,6 +9,7 @@ from seekframe.llm.decontamination import find_contamination
 from seekframe.llm.language_model import score_documents
 from seekframe.llm.near_duplicates import group_near_duplicates
 from seekframe.llm.quality import assess_quality
+from seekframe.llm.quality_classifier import score_quality, train_quality
 from seekframe.llm.queries import COUNTING_TOKENIZER, PIECE_MODEL, tokenizer_file
 from seekframe.llm.repeats import remove_repeats
 from seekframe.llm.sentence_pieces import decode_pieces, encode_pieces
@@ -28,6 +29,7 @@ OPERATORS = {
     "sharding": lambda docs: assign_shards(docs, 4, ties=["text"]),
     "decontamination": lambda docs: find_contamination(docs, docs.selectExpr("doc_id AS item_id", "text")),
     "token counts": lambda docs: count_tokens(docs, tokenizer_file(COUNTING_TOKENIZER)),
+    "classifier": lambda docs: score_quality(docs, train_quality(docs, docs.selectExpr("doc_id", "1 AS quality"))),
 }
 WORKING_NAMES = ["row", "rows", "to", "node", "count", "first", "size", "signature", "with.dot"]
 
