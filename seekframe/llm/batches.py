@@ -1,7 +1,10 @@
 """The Spark side of the operators: columns that numpy computes from slices of text, and stored steps."""
 
+import threading
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
@@ -17,8 +20,13 @@ SLICE_SIZE = 1 << 20
 _ARROW_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
+# How many steps each session is storing with that setting borrowed.
+_borrowers: Counter[SparkSession] = Counter()
+_borrowers_lock = threading.Lock()
+
 Columns = Mapping[str, np.ndarray | pa.Array]
-SliceFunction = Callable[[Ragged], Columns]
+# Gives the columns for all rows of a slice: at once or, where they could be large, for a few rows after another.
+SliceFunction = Callable[[Ragged], Columns | Iterator[Columns]]
 
 
 def text_bytes(column: str = "text") -> Column:
@@ -29,7 +37,8 @@ def text_bytes(column: str = "text") -> Column:
 def prefer_small_batches(spark: SparkSession) -> None:
     """Have the session send Python at most 2 MB at a time, unless its owner has chosen a size.
 
-    Spark holds several copies of a batch on the way, and with texts its default batches are tens of megabytes.
+    Spark holds several copies of a batch on the way, and with texts its default batches are tens of megabytes. This
+    lasts for the session, so it is for jobs to call; no operator does.
     """
     if spark.conf.get(_ARROW_BATCH_BYTES, None) is None:
         spark.conf.set(_ARROW_BATCH_BYTES, "2m")
@@ -60,7 +69,6 @@ def with_computed(
 
     ``start_task`` runs once per task and returns the function for its slices. Only ``source`` goes to Python.
     """
-    prefer_small_batches(frame.sparkSession)
     result_type = StructType.fromDDL(schema)
     struct = to_arrow_type(result_type)
 
@@ -68,22 +76,36 @@ def with_computed(
         function = start_task()
         for batch in batches:
             rows = Ragged.of_lists(batch) if pa.types.is_list(batch.type) else Ragged.of_bytes(batch)
-            for part in rows.slices(size):
-                yield arrow_struct(function(part), struct)
+            for result in map(function, rows.slices(size)):
+                for columns in [result] if isinstance(result, Mapping) else result:
+                    yield arrow_struct(columns, struct)
 
     # The mark keeps the optimizer from running the function a second time for a filter on its result.
     return with_fields(frame, F.arrow_udf(compute, result_type).asNondeterministic()(source))
 
 
+@contextmanager
+def _freeing_shuffles(spark: SparkSession) -> Iterator[None]:
+    """Free shuffle files early while any thread is in such a block, unless the session's owner has chosen."""
+    with _borrowers_lock:
+        if is_borrowed := spark in _borrowers or spark.conf.get(_FREE_SHUFFLES, None) is None:
+            spark.conf.set(_FREE_SHUFFLES, "true")
+            _borrowers[spark] += 1
+    try:
+        yield
+    finally:
+        with _borrowers_lock:
+            if is_borrowed and _borrowers[spark] > 1:
+                _borrowers[spark] -= 1
+            elif is_borrowed:
+                del _borrowers[spark]
+                spark.conf.unset(_FREE_SHUFFLES)
+
+
 def store(frame: DataFrame, folder: str | None = None) -> DataFrame:
     """``materialize`` a step in the shared folder, and have Spark free the shuffle files that led to it at once."""
-    settings = frame.sparkSession.conf
-    before = settings.get(_FREE_SHUFFLES)
-    settings.set(_FREE_SHUFFLES, "true")
-    try:
+    with _freeing_shuffles(frame.sparkSession):
         return materialize(frame, folder)
-    finally:
-        settings.set(_FREE_SHUFFLES, before)
 
 
 def store_result(spark: SparkSession, compute: Callable[[], DataFrame]) -> DataFrame:

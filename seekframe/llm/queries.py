@@ -12,7 +12,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seekframe.llm.batches import store, text_bytes
+from seekframe.llm.batches import prefer_small_batches, store, text_bytes
 from seekframe.llm.decontamination import find_contamination
 from seekframe.llm.filter_audit import audit_filters, filter_signals
 from seekframe.llm.language_model import score_documents
@@ -41,7 +41,8 @@ GRID_STEPS, GRID_ZERO = 1024, 100_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """One of the corpus tables."""
+    """One of the corpus tables, in a session that is set up for long texts; see ``prefer_small_batches``."""
+    prefer_small_batches(spark)
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
