@@ -34,8 +34,8 @@ class Database:
     def create_table(self, name: str, schema: StructType, exist_ok: bool = False, adopt: str | None = None) -> Table:
         """Create an empty table, or with ``exist_ok`` open it if it exists with this schema.
 
-        ``adopt`` names existing Parquet data with unique, non-null ``row_id``s that becomes the
-        table's first version where it lies. It is not copied, and never changed or removed.
+        ``adopt`` names existing Parquet data that becomes the table's first version where it lies. A table that
+        exists already adopts the files that are new there; see ``Table.adopt``.
         """
         version, folders = self._listing()
         if name in folders:
@@ -44,6 +44,8 @@ class Database:
             table = self.open_table(name)
             if table.schema != schema:
                 raise SchemaError(f"table {name!r} exists with another schema: {table.schema.simpleString()}")
+            if adopt is not None:
+                table.adopt(adopt)
             return table
         table = Table(self.spark, new_path(self.folder, "table-"), name)
         table.store.create(schema, adopt)

@@ -23,3 +23,7 @@ class CommitConflictError(SeekframeError):
 
 class DuplicateKeyError(SeekframeError, ValueError):
     """The source of a strict merge holds a key more than once, or a new row brings a row id in use."""
+
+
+class ChangedFileError(SeekframeError):
+    """A file is no longer what it was when a table took it in."""

@@ -14,7 +14,7 @@ from seekframe.indexes.catalog import IndexSpec
 from seekframe.indexes.model_file import read_model, save_model
 from seekframe.indexes.vector import VectorIndex
 from seekframe.jobs.datasets import BODY_VECTORS, IS_EXPIRED, SAME_STATUS, SAME_TENANT, SEARCH_SUB_VECTORS
-from seekframe.jobs.workspace import Workspace, once
+from seekframe.jobs.workspace import Workspace
 from seekframe.jobs.writes import merging
 from seekframe.operators.ann import DEFAULT_PROBES, WIDE_REACH, related_rows
 from seekframe.operators.knn import WithinDistance
@@ -118,7 +118,7 @@ def ann_search_unindexed_rows(spark: SparkSession, data_dir: str, database_dir:
     """Approximate search that covers the rows appended, and omits those deleted, since the index was built."""
     work = Workspace(spark, data_dir, database_dir)
     table = work.indexed_before_latest_load(["row_id", "status", "vector"], SEARCH_INDEX)
-    table.delete(IS_EXPIRED, once("delete"))
+    table.delete(IS_EXPIRED)
     return table.indexes["vector_idx"].search(work.requests(), refine_factor=10).select(*HIT_COLUMNS, "indexed")
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seekframe.functions.vectors import packing_fault, unpack_vector
 from seekframe.indexes.catalog import IndexSpec
 from seekframe.jobs.datasets import BIT_CODES, BODY_VECTORS, PASSAGES, REQUEST_FILTERS
-from seekframe.jobs.workspace import Workspace, once
+from seekframe.jobs.workspace import Workspace
 from seekframe.jobs.writes import merging
 from seekframe.operators.history import upsert_history
 from seekframe.operators.knn import VectorSpace, WithinDistance, nearest_neighbours
@@ -41,9 +41,8 @@ def bulk_load_nearest_export(
 ) -> DataFrame:
     """Load the vectors into a new table, and export those nearest to the origin in numbered batches."""
     work = Workspace(spark, data_dir, database_dir)
-    vectors = work.read("passages").select("row_id", "id", "vector")
-    table = work.table("vectors", vectors.schema)
-    table.add(vectors, on_bad_vectors="keep", batch=once("load"))
+    table = work.table("vectors", [PASSAGES[name] for name in ("row_id", "id", "vector")])
+    table.load(work.path("passages"), on_bad_vectors="keep")
     batches = table.search(ORIGIN).select(["row_id", "id"]).limit(limit).to_batches(batch_size)
     return work.save("nearest", batches.selectExpr("_rank AS rank", "batch_no", "row_id", "id", "_distance"))
 

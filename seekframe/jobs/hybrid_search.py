@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seekframe.database import Database
 from seekframe.indexes.catalog import IndexSpec
 from seekframe.jobs.datasets import BODY_VECTORS, PASSAGES, SAME_STATUS, SAME_TENANT, SEARCH_SUB_VECTORS, TITLE_VECTORS
-from seekframe.jobs.workspace import Workspace, once
+from seekframe.jobs.workspace import Workspace
 from seekframe.operators import hybrid
 from seekframe.operators.bm25 import text_search
 from seekframe.operators.knn import WithinDistance, nearest_neighbours
@@ -126,7 +126,7 @@ def load_index_search(spark: SparkSession, data_dir: str, database_dir: str | No
     work = Workspace(spark, data_dir, database_dir)
     loading = work.table("passages", PASSAGES)
     work.report("before_loading", {"rows": loading.count_rows()})
-    loading.add(work.read("passages"), on_bad_vectors="keep", batch=once("load"))
+    loading.load(work.path("passages"), on_bad_vectors="keep")
     loading.indexes.ensure(IndexSpec.text("body", with_positions=False))
     work.report("optimize", loading.optimize())
 

@@ -12,7 +12,7 @@ from seekframe.columns import literal
 from seekframe.errors import AlreadyExistsError
 from seekframe.indexes.catalog import IndexSpec
 from seekframe.jobs.datasets import IS_EXPIRED, PASSAGES, TEXT, TIME
-from seekframe.jobs.workspace import Workspace, once
+from seekframe.jobs.workspace import Workspace
 from seekframe.jobs.writes import merging
 from seekframe.operators.lookup import with_columns
 from seekframe.plans.indexed_filters import FILTER_NO
@@ -63,9 +63,9 @@ def bitmap_lookup_unindexed_rows(spark: SparkSession, data_dir: str, database_di
     """Bitmap lookups that stay right, without a refresh, after an append, two updates and a delete."""
     work = Workspace(spark, data_dir, database_dir)
     table = work.indexed_before_latest_load(["row_id", "tenant", "status", "view_count", "updated_at"], *BITMAPS)
-    table.update({"status": "retired"}, "status = 'published' AND view_count < 10", once("retire"))
-    table.update({"tenant": "velmoqa"}, "tenant IS NULL", once("assign"))
-    table.delete("status IN ('draft', 'retired') AND updated_at < TIMESTAMP_NTZ '2025-03-01 00:00:00'", once("delete"))
+    table.update({"status": "retired"}, "status = 'published' AND view_count < 10")
+    table.update({"tenant": "velmoqa"}, "tenant IS NULL")
+    table.delete("status IN ('draft', 'retired') AND updated_at < TIMESTAMP_NTZ '2025-03-01 00:00:00'")
 
     by_status, by_tenant = table.indexes["status_idx"], table.indexes["tenant_idx"]
     matches = by_status.matching(work.read("search_requests"), ["request_id"], also=[by_tenant])
@@ -135,5 +135,5 @@ def index_list(spark: SparkSession, data_dir: str, database_dir: str | None = No
 def index_statistics(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """How many rows each index covers and misses after a later append and a delete."""
     table = Workspace(spark, data_dir, database_dir).indexed_before_latest_load(PASSAGES.names, *ONE_OF_EACH_KIND)
-    table.delete(IS_EXPIRED, once("delete"))
+    table.delete(IS_EXPIRED)
     return table.indexes.statistics([*(spec.name for spec in ONE_OF_EACH_KIND), "missing_idx"])

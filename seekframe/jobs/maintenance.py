@@ -12,7 +12,7 @@ from seekframe.database import Database
 from seekframe.indexes.catalog import IndexSpec
 from seekframe.jobs.datasets import CONTENT, IS_EXPIRED, LONG, PASSAGES, SCHEMAS, SHOWN_COLUMNS, fields
 from seekframe.jobs.loads import append_changes
-from seekframe.jobs.workspace import Workspace, once
+from seekframe.jobs.workspace import Workspace
 from seekframe.jobs.writes import merging
 from seekframe.operators.changes import absent_from
 from seekframe.session import concurrently, materialize
@@ -121,8 +121,8 @@ def database_table_lifecycle(spark: SparkSession, data_dir: str, database_dir: s
     work.table("spare", PASSAGES)
     concurrently(
         spark,
-        lambda: live.add(work.read("passages"), on_bad_vectors="keep", batch=once("load")),
-        lambda: old.add(work.read("passage_archive"), batch=once("load")),
+        lambda: live.load(work.path("passages"), on_bad_vectors="keep"),
+        lambda: old.load(work.path("passage_archive")),
     )
     # Written out now, because dropping a table removes files that it reads.
     loaded = materialize(_list_tables(work.database, "loaded"))

@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from seekframe.functions.text import Tokenizer
 from seekframe.indexes.catalog import IndexSpec
 from seekframe.jobs.datasets import PASSAGES, REQUEST_FILTERS
-from seekframe.jobs.workspace import Workspace, once
+from seekframe.jobs.workspace import Workspace
 from seekframe.jobs.writes import merging
 from seekframe.operators.bm25 import phrase_search, text_search
 from seekframe.operators.changes import deletions
@@ -129,7 +129,7 @@ def search_after_delete(spark: SparkSession, data_dir: str, database_dir: str |
     """Erase the passages that the edit log asks to delete from table and index, then search what remains."""
     work = Workspace(spark, data_dir, database_dir)
     table, edits = work.table("passages", PASSAGES), work.read("passage_edits")
-    table.add(work.read("passages"), on_bad_vectors="keep", batch=once("load"))
+    table.load(work.path("passages"), on_bad_vectors="keep")
     table.indexes.ensure(IndexSpec.text("body", with_positions=False))
     work.report("delete", table.change(lambda rows: deletions(requested_for_deletion(rows, edits)), "delete"))
     table.indexes.refresh(consolidate=True)

@@ -84,27 +84,32 @@ class Workspace:
         return self.database.create_table(name, StructType(list(columns)), exist_ok=True)
 
     def stored_passages(self, *extra: StructField) -> Table:
-        """The passages as a table, adopted where they lie instead of copied. ``extra`` columns start as null."""
+        """The passages as a table, adopted where they lie instead of copied. ``extra`` columns start as null.
+
+        Files that have landed since an earlier run are appended, and folded into the table's indexes.
+        """
         schema = StructType([*PASSAGES, *extra])
-        return self.database.create_table("passages", schema, exist_ok=True, adopt=self.path("passages"))
+        table = self.database.create_table("passages", schema, exist_ok=True, adopt=self.path("passages"))
+        if table.store.snapshot().operation == "adopt":
+            table.indexes.refresh()
+        return table
 
     @cached_property
     def latest_load(self) -> int:
         """The greatest ``load_no`` of the passages."""
         return self.read("passages").selectExpr("coalesce(max(load_no), 0)").first()[0]
 
-    def passages_by_load(self) -> tuple[DataFrame, DataFrame]:
-        """The passages of all loads but the latest, and those of the latest."""
-        passages, latest = self.read("passages"), self.latest_load
-        return passages.where(f"load_no < {latest}"), passages.where(f"load_no = {latest}")
-
     def indexed_before_latest_load(self, columns: Sequence[str], *specs: IndexSpec) -> Table:
-        """Store some columns of the earlier loads, build indexes on them, and then append the latest load."""
+        """Store some columns of the earlier loads, build indexes on them, and then append the latest load.
+
+        New files can change which load is the latest, so the table is made anew whenever there are any.
+        """
         table = self.table("passages", [PASSAGES[name] for name in columns])
-        earlier, latest = self.passages_by_load()
-        table.add(earlier.select(*columns), on_bad_vectors="keep", batch=once("earlier loads"))
-        table.indexes.ensure(*specs)
-        table.add(latest.select(*columns), on_bad_vectors="keep", batch=once("latest load"))
+        with self.delivery("passages") as delivery:
+            earlier, latest = (delivery.rows.where(f"load_no {test} {self.latest_load}") for test in ("<", ">="))
+            table.add(earlier.select(*columns), "overwrite", "keep", batch=Batch("earlier", delivery.batch.number))
+            table.indexes.ensure(*specs)
+            table.add(latest.select(*columns), "append", "keep", batch=Batch("latest", delivery.batch.number))
         return table
 
     def quarantine(self, source: str) -> Table:

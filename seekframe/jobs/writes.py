@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seekframe.errors import DuplicateKeyError
-from seekframe.jobs.datasets import CONTENT_COLUMNS, LONG, SHOWN_COLUMNS, fields
-from seekframe.jobs.workspace import Workspace, once
+from seekframe.jobs.datasets import BOOLEAN, CONTENT_COLUMNS, LONG, SHOWN_COLUMNS, fields
+from seekframe.jobs.workspace import Workspace
 from seekframe.operators.changes import MergeRules, mirror_changes, one_per_key, repeated_keys
 from seekframe.operators.edit_log import edit_changes, split_unknown_edits
 from seekframe.operators.ranking import first_per_key
@@ -42,7 +42,8 @@ def _after_merge(work: Workspace, rules: MergeRules) -> DataFrame:
 
 def _outcomes(table: Table) -> DataFrame:
     """Only given passages have a load, so a row without one was inserted, even if a later merge updated it."""
-    about = ["if(load_no IS NULL, NULL, row_id) AS old_row_id", "if(load_no IS NULL, 'inserted', outcome) AS outcome"]
+    outcome = "CASE WHEN load_no IS NULL THEN 'inserted' WHEN outcome = 'updated' THEN outcome ELSE 'kept' END"
+    about = ["if(load_no IS NULL, NULL, row_id) AS old_row_id", f"{outcome} AS outcome"]
     return table.read_with_outcome(AS_GIVEN).selectExpr(*about, *SHOWN_COLUMNS)
 
 
@@ -117,21 +118,25 @@ def update_literal_values(spark: SparkSession, data_dir: str, database_dir: str
     work = Workspace(spark, data_dir, database_dir)
     table = work.stored_passages()
     values = {"status": "owner's review", "rating": 0}
-    work.report("update", table.update(values, "status = 'draft' AND view_count < 100", once("return drafts")))
+    work.report("update", table.update(values, "status = 'draft' AND view_count < 100"))
     return _after_update(table, "status", "rating", "view_count")
 
 
 def update_sql_expressions(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
-    """Halve the views of well-read passages, promote the most read, and note the former status in the title."""
+    """Halve the views of well-read passages, promote the most read, and note the former status in the title.
+
+    They are marked, so a rerun halves only the views of passages that have arrived since.
+    """
     work = Workspace(spark, data_dir, database_dir)
-    table = work.stored_passages()
+    table = work.stored_passages(*fields(halved=BOOLEAN))
     expressions = {
+        "halved": "true",
         "view_count": "view_count DIV 2",
         "status": "if(view_count >= 1000, 'popular', status)",
         "title": "title || ' [status=' || status || ']'",
     }
-    is_well_read = "view_count >= 100 AND status <> 'archived'"
-    work.report("update", table.update_sql(expressions, is_well_read, once("halve views")))
+    is_well_read = "view_count >= 100 AND status <> 'archived' AND halved IS NULL"
+    work.report("update", table.update_sql(expressions, is_well_read))
     return _after_update(table, "title", "status", "view_count")
 
 

@@ -5,10 +5,11 @@ from __future__ import annotations
 import posixpath
 import re
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable
 from typing import NamedTuple
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 
 # Paths that this process made. Nothing else is ever removed.
 _made_here: set[str] = set()
@@ -31,11 +32,15 @@ class DataFile(NamedTuple):
 
 
 class Files:
-    """Access to the file system that holds ``root``, with the session's Hadoop settings."""
+    """Access to the file system that holds ``root``. ``address`` and ``data_files`` also reach any other."""
 
     def __init__(self, spark: SparkSession, root: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
-        self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
+        self._settings = spark._jsc.hadoopConfiguration()
+        self._system = self._system_of(root)
+
+    def _system_of(self, path: str):
+        return self._path(path).getFileSystem(self._settings)
 
     def exists(self, path: str) -> bool:
         """Whether a file or folder is there."""
@@ -59,14 +64,15 @@ class Files:
 
     def address(self, path: str) -> str:
         """``path`` as the full URI that Spark shows in ``_metadata.file_path``."""
-        return self._path(self._system.makeQualified(self._path(path)).toString()).toUri().toString()
+        return self._path(self._system_of(path).makeQualified(self._path(path)).toString()).toUri().toString()
 
     def data_files(self, path: str) -> dict[str, DataFile]:
         """The files that Spark reads at or below ``path``, each named by what it adds to the path's ``address``."""
-        top = len(self._system.makeQualified(self._path(path)).toUri().getRawPath())
+        system = self._system_of(path)
+        top = len(system.makeQualified(self._path(path)).toUri().getRawPath())
         found, pending = {}, [self._path(path)]
         while pending:
-            for status in self._system.listStatus(pending.pop()):
+            for status in system.listStatus(pending.pop()):
                 entry = status.getPath()
                 if _HIDDEN.search(name := entry.toUri().getRawPath()[top:]):
                     continue
@@ -119,3 +125,9 @@ def new_path(parent: str, prefix: str, children: Iterable[str] = ()) -> str:
     path = f"{parent.rstrip('/')}/{prefix}{uuid.uuid4().hex}"
     _made_here.update([path], (f"{path}/{child}" for child in children))
     return path
+
+
+def read_files(reader: DataFrameReader, path: str, names: Collection[str]) -> DataFrame:
+    """Read just some of the ``data_files`` of ``path``, at least one, with any columns that name their folders."""
+    exact = [re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path.rstrip("/") + unquote(name)) for name in names]
+    return (reader.option("basePath", path) if any(names) else reader).parquet(*exact)

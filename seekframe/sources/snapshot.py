@@ -25,7 +25,7 @@ class Batch(NamedTuple):
 
 @dataclass(frozen=True)
 class Segment:
-    """The Parquet folder of one write.
+    """The Parquet folder of one write, or the files of somebody else's folder that one commit has ``adopted``.
 
     ``version`` is that of its newest record. ``retires`` counts its updates and deletes. ``dropped`` names
     the files that a compaction has replaced, which ``files`` and ``bytes`` leave out. A large segment has a
@@ -70,7 +70,8 @@ class Snapshot:
     """One version of a table.
 
     ``retired`` lists the ids of updated and deleted rows from compacted segments, for as long as an
-    index holds their old versions. ``progress`` is the last batch number of each writer.
+    index holds their old versions. ``progress`` is the last batch number of each writer. ``listings`` has, for the
+    address of each outside folder that was adopted or loaded, the note that lists the files taken from it.
     """
 
     schema_json: dict[str, Any]
@@ -82,6 +83,7 @@ class Snapshot:
     retired: list[Segment] = field(default_factory=list)
     indexes: dict[str, IndexRecord] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
+    listings: dict[str, str] = field(default_factory=dict)
 
     @classmethod
     def from_json(cls, state: dict[str, Any]) -> Snapshot:
@@ -108,9 +110,9 @@ class Snapshot:
         return batch is not None and batch.writer in self.progress and batch.number <= self.progress[batch.writer]
 
     def folders(self) -> set[str]:
-        """The table's own folders that this version needs."""
+        """The table's own folders and notes that this version needs."""
         needed = {segment.folder for segment in self.segments + self.retired if not segment.adopted}
-        needed.update(segment.id_ranges for segment in self.segments + self.retired)
+        needed.update(self.listings.values(), (segment.id_ranges for segment in self.segments + self.retired))
         for index in self.indexes.values():
             needed.update(index.parts, [index.model, index.erased])
         return needed - {None}

@@ -8,8 +8,9 @@ anti-joined with the records that updated or deleted a row later.
 
 from __future__ import annotations
 
+import json
 import time
-from collections.abc import Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
 from typing import Any
@@ -20,10 +21,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from seekframe.columns import CHANGE, DELETED, INSERTED, ROW_ID, UPDATED, VERSION, is_among, literal, quoted
-from seekframe.errors import DuplicateKeyError, NotFoundError, SchemaError
+from seekframe.errors import ChangedFileError, DuplicateKeyError, NotFoundError, SchemaError
 from seekframe.session import broadcast_if_few
 from seekframe.sources.commit_log import CommitLog
-from seekframe.sources.files import Files, new_path
+from seekframe.sources.files import Files, new_path, read_files
 from seekframe.sources.row_ids import free_row_ids, with_row_ids
 from seekframe.sources.schema import as_declared
 from seekframe.sources.snapshot import Batch, Segment, Snapshot
@@ -32,8 +33,11 @@ DATA_FOLDER = "data"
 INDEX_FOLDER = "indexes"
 FILE = "_file"
 BATCH = "_batch"
+_FILE_COLUMN = f"_metadata.file_path AS {FILE}"
 # A segment of several files and this size records the range of row ids in each file.
 RANGED_SEGMENT_BYTES = 64 * 1024 * 1024
+# The table's own row ids start this far above adopted ones, which leaves room for those of later files.
+ADOPTED_ID_ROOM = 2**48
 
 
 @dataclass(frozen=True)
@@ -55,6 +59,7 @@ class RowStore:
         self.files = Files(spark, folder)
         self.commits = CommitLog(self.files, self.path("_commits"))
         self._retention = CommitLog(self.files, self.path("_retention"))
+        self._notes: dict[str, Any] = {}
 
     def create(self, schema: StructType, adopt: str | None = None) -> None:
         """Commit the first version: empty, or made of the existing Parquet data at ``adopt``."""
@@ -63,9 +68,66 @@ class RowStore:
             raise SchemaError(f"these column names are the library's own: {reserved}")
         first = Snapshot(schema.jsonValue())
         if adopt is not None:
-            first = replace(first, segments=[self._describe(adopt, 1, adopted=True)], next_row_id=None)
+            first, sizes = self.take_new_files(first, adopt)
+            segments = [self._describe(adopt, 1, sizes)] if sizes else []
+            first = replace(first, segments=segments, next_row_id=None)
         self.commit(first, "create")
 
+    def take_new_files(self, base: Snapshot, path: str) -> tuple[Snapshot, dict[str, int]]:
+        """Find the files at ``path`` that the table has never taken in.
+
+        Returns a ``base`` whose commit marks them as taken, for good, and their sizes by name.
+        """
+        taken, present = self._taken(base, path), self.files.data_files(path)
+        changed = [name for name, (size, _) in taken.items() if name in present and present[name].bytes != size]
+        if changed:
+            raise ChangedFileError(f"{path}{changed[0]} has changed since it was taken in; new rows need new files")
+        sizes = {name: file.bytes for name, file in present.items() if name not in taken}
+        if not sizes:
+            return base, sizes
+        listing = self._write_note("listing-", taken | {name: [size, base.version + 1] for name, size in sizes.items()})
+        return replace(base, listings=base.listings | {self.files.address(path): listing}), sizes
+
+    def adopt(self, base: Snapshot, path: str) -> WriteResult:
+        """Commit the new files at ``path`` as a segment where they lie."""
+        base, sizes = self.take_new_files(base, path)
+        if not sizes:
+            return WriteResult(base.version)
+        segment = self._describe(path, base.version + 1, sizes)
+        figures = "count(*) AS rows", f"coalesce(max({ROW_ID}), -1) AS greatest", f"min({ROW_ID}) AS least_new"
+        tally = self.records(base, [segment]).selectExpr(*figures).first().asDict()
+        tally["greatest"] += ADOPTED_ID_ROOM
+        base = self._claim_row_ids(replace(base, next_row_id=self.next_row_id(base)), [segment], tally)
+        return WriteResult(self.commit(base, "adopt", segments=[*base.segments, segment]).version, tally["rows"])
+
+    def _taken(self, snapshot: Snapshot, path: str) -> dict[str, list[int]]:
+        """By name, the size of each file that was taken from ``path``, and the version that took it."""
+        listing = snapshot.listings.get(self.files.address(path))
+        return self._note(listing) if listing else {}
+
+    def _write_note(self, prefix: str, content: Any) -> str:
+        """Keep something that has an entry per file out of the commits, which would all repeat it."""
+        name = self.new_folder(DATA_FOLDER, prefix)
+        self.files.publish(self.path(name), json.dumps(content).encode())
+        return name
+
+    def _note(self, name: str) -> Any:
+        if name not in self._notes:
+            self._notes[name] = json.loads(self.files.read(self.path(name)))
+        return self._notes[name]
+
+    def file_sizes(self, snapshot: Snapshot, segment: Segment) -> dict[str, int]:
+        """The files that a segment still has, by what their names add to its ``location``."""
+        if segment.adopted:
+            taken = self._taken(snapshot, segment.folder).items()
+            sizes = {name: size for name, (size, version) in taken if version == segment.version}
+        else:
+            sizes = {name: file.bytes for name, file in self.files.data_files(self.location(segment)).items()}
+        sizes = {name: sizes[name] for name in sorted(sizes.keys() - segment.dropped)}
+        if len(sizes) != segment.files:
+            raise NotFoundError(f"{self.location(segment)} should hold {segment.files} files, not {len(sizes)}")
+        return sizes
+
     def path(self, folder: str) -> str:
         """The full path of one of the table's own folders."""
         return f"{self.folder}/{folder}"
@@ -104,26 +166,23 @@ class RowStore:
 
     def records(self, snapshot: Snapshot, segments: Sequence[Segment]) -> DataFrame:
         """All records of ``segments``, current or not, with their change, version and file."""
-        schema = StructType([*snapshot.row_schema, StructField(CHANGE, StringType()), StructField(VERSION, LongType())])
-        own = [self.path(segment.folder) for segment in segments if not segment.adopted]
-        scans = [self._adopted_records(snapshot, segment) for segment in segments if segment.adopted]
+        own = [segment for segment in segments if not segment.adopted]
+        scans = [self._records_in(snapshot, each, self.file_sizes(snapshot, each)) for each in segments if each.adopted]
         if own or not scans:
-            scans.append(self.spark.read.schema(schema).parquet(*own).selectExpr("*", f"_metadata.file_path AS {FILE}"))
-        dropped = []
-        for segment in filter(lambda segment: segment.dropped, segments):
-            folder = self.files.address(self.location(segment))
-            dropped += [folder + name for name in segment.dropped]
-        records = reduce(DataFrame.union, scans)
-        return records.where(~is_file_among(dropped)) if dropped else records
-
-    def _adopted_records(self, snapshot: Snapshot, segment: Segment) -> DataFrame:
-        rows = self.spark.read.schema(snapshot.row_schema).parquet(segment.folder)
-        return rows.selectExpr(
-            *map(quoted, snapshot.row_schema.names),
-            f"'{INSERTED}' AS {CHANGE}",
-            f"{segment.version}L AS {VERSION}",
-            f"_metadata.file_path AS {FILE}",
-        )
+            folders = self.spark.read.schema(_record_schema(snapshot)).parquet(*map(self.location, own))
+            records, dropped = folders.selectExpr("*", _FILE_COLUMN), []
+            for segment in filter(lambda segment: segment.dropped, own):
+                folder = self.files.address(self.location(segment))
+                dropped += [folder + name for name in segment.dropped]
+            scans.append(records.where(~is_file_among(dropped)) if dropped else records)
+        return reduce(DataFrame.union, scans)
+
+    def _records_in(self, snapshot: Snapshot, segment: Segment, names: Collection[str]) -> DataFrame:
+        """The records in some files of a segment. No other file of its folder is looked at."""
+        schema = snapshot.row_schema if segment.adopted else _record_schema(snapshot)
+        stamps = [f"'{INSERTED}' AS {CHANGE}", f"{segment.version}L AS {VERSION}"] if segment.adopted else []
+        rows = read_files(self.spark.read.schema(schema), self.location(segment), names)
+        return rows.selectExpr(*map(quoted, schema.names), *stamps, _FILE_COLUMN)
 
     def retirements(self, snapshot: Snapshot, segments: Sequence[Segment]) -> DataFrame | None:
         """Row id and version of the updates and deletes in ``segments``; ``None`` if there are none."""
@@ -187,7 +246,8 @@ class RowStore:
         """The least id above all that were ever used. Adopted data is asked at the first write."""
         if snapshot.next_row_id is not None:
             return snapshot.next_row_id
-        return self.records(snapshot, snapshot.segments).selectExpr(f"coalesce(max({ROW_ID}), -1)").first()[0] + 1
+        greatest = self.records(snapshot, snapshot.segments).selectExpr(f"coalesce(max({ROW_ID}), 0)").first()[0]
+        return greatest + ADOPTED_ID_ROOM
 
     def write_segment(self, records: DataFrame, version: int, retires: int = 0) -> Segment:
         """Write records to a new folder. Nobody reads it until a commit lists it."""
@@ -195,15 +255,15 @@ class RowStore:
         _writer(records).parquet(self.path(folder))
         return replace(self._describe(folder, version), retires=retires)
 
-    def _describe(self, folder: str, version: int, adopted: bool = False) -> Segment:
-        """Measure a folder of records, and if it is large, store the range of row ids of each file."""
+    def _describe(self, folder: str, version: int, adopted: Mapping[str, int] | None = None) -> Segment:
+        """Measure a new folder, or the ``adopted`` files of another. If large, note each file's range of row ids."""
         path = folder if adopted else self.path(folder)
-        files = self.files.data_files(path) if adopted else self.files.claim(path)
-        segment = Segment(folder, version, len(files), sum(file.bytes for file in files.values()), adopted=adopted)
+        sizes = adopted or {name: file.bytes for name, file in self.files.claim(path).items()}
+        segment = Segment(folder, version, len(sizes), sum(sizes.values()), adopted=bool(adopted))
         if segment.files < 2 or segment.bytes < RANGED_SEGMENT_BYTES:
             return segment
         name = F.expr(f"substring(_metadata.file_path, {len(self.files.address(path)) + 1}) AS name")
-        ids = self.spark.read.schema(f"{ROW_ID} long").parquet(path).select(name, ROW_ID)
+        ids = read_files(self.spark.read.schema(f"{ROW_ID} long"), path, sizes).select(name, ROW_ID)
         ranges = self.new_folder(DATA_FOLDER, "ranges-")
         spans = ids.groupBy("name").agg(F.min(ROW_ID).alias("least"), F.max(ROW_ID).alias("greatest"))
         _writer(spans).parquet(self.path(ranges))
@@ -233,7 +293,7 @@ class RowStore:
             self.commit(base, operation)
         else:
             segment = replace(segment, retires=result.updated + result.deleted)
-            self.commit(self._claim_row_ids(base, [segment], seen), operation, segments=[*base.segments, segment])
+            self.commit(self._claim_row_ids(base, [segment], seen.get), operation, segments=[*base.segments, segment])
         return result
 
     def append_batches(self, base: Snapshot, inserts: DataFrame, writer: str, numbers: Sequence[int]) -> None:
@@ -247,7 +307,7 @@ class RowStore:
 
         folders = enumerate((f"{parent}/{child}" for child in children), base.version + 1)
         segments = [self._describe(folder, version) for version, folder in folders]
-        base = self._claim_row_ids(base, segments, seen)
+        base = self._claim_row_ids(base, segments, seen.get)
         for number, segment in zip(numbers, segments):
             progress = base.progress | {writer: number}
             base = self.commit(base, "append", segments=[*base.segments, segment], progress=progress)
@@ -259,9 +319,8 @@ class RowStore:
         figures += [f"max({ROW_ID}) AS greatest", f"min(if({CHANGE} = '{INSERTED}', {ROW_ID}, NULL)) AS least_new"]
         return with_row_ids(records, free).observe(seen, *map(F.expr, figures)), seen
 
-    def _claim_row_ids(self, base: Snapshot, written: Sequence[Segment], seen: Observation) -> Snapshot:
+    def _claim_row_ids(self, base: Snapshot, written: Sequence[Segment], tally: Mapping[str, int]) -> Snapshot:
         """Move ``next_row_id`` past the ids just written, and refuse new rows that bring an id in use."""
-        tally = seen.get
         if base.segments and tally["least_new"] is not None and tally["least_new"] < base.next_row_id:
             inserted = self.records(base, written).where(f"{CHANGE} = '{INSERTED}'").select(ROW_ID)
             clash = self.rows(base).select(ROW_ID).join(inserted, ROW_ID, "left_semi").first()
@@ -275,6 +334,10 @@ def is_file_among(addresses: Sequence[str], column: str = FILE) -> Column:
     return F.expr(is_among(column, [literal(address.encode(), StringType()) for address in addresses]))
 
 
+def _record_schema(snapshot: Snapshot) -> StructType:
+    return StructType([*snapshot.row_schema, StructField(CHANGE, StringType()), StructField(VERSION, LongType())])
+
+
 def _writer(records: DataFrame) -> DataFrameWriter:
     """A writer that leaves data files only. The commit, not a marker file, says that a write succeeded."""
     return records.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")

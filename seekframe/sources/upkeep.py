@@ -66,6 +66,7 @@ def footprint(store: RowStore) -> Footprint:
 class _File(NamedTuple):
     bytes: int
     folder: str
+    version: int
     name: str
     address: str
 
@@ -93,17 +94,16 @@ def compact(store: RowStore, target_file_bytes: int | None = None) -> Compaction
         return CompactionReport()
     retired = _retirements_that_indexes_need(store, base)
     store.commit(base, "compact", segments=state.segments, retired=retired, next_row_id=store.next_row_id(base))
-    folders, folders_before = ({segment.folder for segment in snapshot.segments} for snapshot in (state, base))
-    changes = (files - before, before - files, folders - folders_before, folders_before - folders)
+    segments, segments_before = ({(s.folder, s.version) for s in snapshot.segments} for snapshot in (state, base))
+    changes = (files - before, before - files, segments - segments_before, segments_before - segments)
     return CompactionReport(*map(len, changes))
 
 
 def _live_files(store: RowStore, snapshot: Snapshot) -> set[_File]:
     files = set()
     for segment in snapshot.segments:
-        stored, address = store.files.data_files(store.location(segment)), store.files.address(store.location(segment))
-        names = stored.keys() - segment.dropped
-        files.update(_File(stored[name].bytes, segment.folder, name, address + name) for name in names)
+        sizes, address = store.file_sizes(snapshot, segment), store.files.address(store.location(segment))
+        files.update(_File(size, segment.folder, segment.version, name, address + name) for name, size in sizes.items())
     return files
 
 
@@ -137,7 +137,7 @@ def _rewrite(store: RowStore, state: Snapshot, chosen: list[_File], file_count:
     records = store.live_records(state).where(is_file_among([file.address for file in chosen])).drop(FILE)
     kept, version = [], 0
     for segment in state.segments:
-        own = [file for file in chosen if file.folder == segment.folder]
+        own = [file for file in chosen if (file.folder, file.version) == (segment.folder, segment.version)]
         version = max(version, segment.version if own else 0)
         if len(own) < segment.files:
             size, dropped = sum(file.bytes for file in own), sorted([*segment.dropped, *(file.name for file in own)])

@@ -19,6 +19,7 @@ from seekframe.operators.changes import MergeRules, deletions, merge_changes, on
 from seekframe.plans.indexed_filters import IndexedFilters, rows_where
 from seekframe.plans.search import QueryType, QueryVectors, Search
 from seekframe.sources import upkeep
+from seekframe.sources.files import read_files
 from seekframe.sources.schema import BadVectors, RowInput, as_frame, conform, handle_bad_vectors, refuse_nulls
 from seekframe.sources.snapshot import Batch
 from seekframe.sources.store import BATCH, FILE, RowStore, WriteResult
@@ -105,6 +106,27 @@ class Table:
         rows = handle_bad_vectors(rows, base.row_schema, on_bad_vectors, fill_value)
         return self.store.apply(base, _as_inserts(rows), mode, batch, mode == "overwrite")
 
+    def load(self, path: str, on_bad_vectors: BadVectors = "error", fill_value: float = 0.0) -> WriteResult:
+        """Append the table's columns of those Parquet files at ``path`` that it has not taken in before.
+
+        The commit that adds the rows also records their files, so no stop loses or repeats a row, and deleted rows
+        never return. Loaded files may be removed from ``path``, but not changed.
+        """
+        base, names = self.store.take_new_files(self.store.snapshot(), path)
+        if not names:
+            return WriteResult(base.version)
+        schema = base.row_schema
+        rows = read_files(self.spark.read.schema(schema), path, names).select(*map(quoted, schema.names))
+        rows = handle_bad_vectors(conform(rows, schema), schema, on_bad_vectors, fill_value)
+        return self.store.apply(base, _as_inserts(rows), "load")
+
+    def adopt(self, path: str) -> WriteResult:
+        """Like ``load``, but leave the new files where they lie and unchecked. The table reads them from there.
+
+        Their ``row_id``s must be filled, unique and new to the table. It never changes or removes these files.
+        """
+        return self.store.adopt(self.store.snapshot(), path)
+
     def add_in_batches(self, rows: DataFrame, column: str, writer: str, on_bad_vectors: BadVectors = "error") -> None:
         """Append rows in one commit per batch number in ``column``, ascending, skipping those ``writer`` has done.
 

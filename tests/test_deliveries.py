@@ -25,6 +25,15 @@ FEEDS = {
     "replay_edit_log": ("passage_edits", "day=1", UNKNOWN_EDITS),
     "compact_small_files": ("passages", "", None),
     "ingest_uploads_fill": ("upload_lines", "", None),
+    "bitmap_lookup": ("passages", "day=1", None),
+    "btree_id_lookup": ("passages", "", None),
+    "fts_search": ("passages", "", None),
+    "ann_search_refined": ("passages", "", None),
+    "load_index_search": ("passages", "day=1", None),
+    "index_statistics": ("passages", "", None),
+    "bitmap_lookup_unindexed_rows": ("passages", "", None),
+    "database_table_lifecycle": ("passages", "", None),
+    "update_sql_expressions": ("passages", "", None),
 }
 
 
@@ -51,7 +60,7 @@ def run_in_pieces(spark, source_dir: str, folder: Path, name: str):
 
 @pytest.fixture(scope="module")
 def runs(spark, awkward_dir, tmp_path_factory):
-    with ThreadPoolExecutor(len(FEEDS)) as pool:
+    with ThreadPoolExecutor(8) as pool:
         folders = {name: tmp_path_factory.mktemp(name) for name in FEEDS}
         yield {name: pool.submit(run_in_pieces, spark, awkward_dir, folder, name) for name, folder in folders.items()}
 
