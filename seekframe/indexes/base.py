@@ -189,7 +189,7 @@ class Index(ABC):
         """Add ``entries`` to ``record`` as a new part."""
         part = self.store.new_folder(INDEX_FOLDER, "part=")
         bucketed = self._bucketed(entries, record)
-        figures = self._save(bucketed, self.store.path(part))
+        figures = self._save(bucketed, self.store.path(part), record)
         self.store.files.claim(self.store.path(part))
         schema = StructType([*bucketed.schema, StructField("part", StringType())]).jsonValue()
         return replace(record, version=self.snapshot.version, parts=record.parts | {part: figures}, entry_schema=schema)
@@ -200,8 +200,8 @@ class Index(ABC):
         # Spare partitions keep buckets from colliding; Spark merges the small ones and splits the large ones.
         return bucketed.hint("rebalance", record.buckets + min(15 * record.buckets, SPARE_PARTITIONS), BUCKET)
 
-    def _save(self, bucketed: DataFrame, folder: str) -> dict[str, Any]:
-        """Write one part, and return the figures to record about it."""
+    def _save(self, bucketed: DataFrame, folder: str, record: IndexRecord) -> dict[str, Any]:
+        """Write the next part of ``record``, and return the figures to record about it."""
         writer = bucketed.sortWithinPartitions(BUCKET, self.key).write.options(**FINE_GRAINED_PARQUET)
         writer.partitionBy(BUCKET).parquet(folder)
         return {}

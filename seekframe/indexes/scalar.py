@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
+from functools import cached_property
 from typing import Any
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, AtomicType, DataType
 
@@ -13,18 +15,19 @@ from seekframe.columns import ROW_ID, is_among, quoted
 from seekframe.errors import SchemaError
 from seekframe.functions.predicates import Conjunct
 from seekframe.indexes.base import BUCKET, Index
+from seekframe.indexes.zones import GREATEST, LEAST, ZoneTrees, zones_of
 from seekframe.operators.lookup import WantedValues
+from seekframe.session import estimated_bytes
 from seekframe.sources.snapshot import IndexRecord
+from seekframe.sources.store import INDEX_FOLDER
 
 VALUE = "value"
 # The bucket in which a range lookup meets the rows that are newer than the index.
 UNINDEXED = -1
+# A refresh of an ordered index writes a bucket for about this many bytes of new entries.
+LATER_BUCKET_BYTES = 8 * 1024 * 1024
 
 _WORD, _BIT = f"shiftright({ROW_ID}, 6) AS word", f"shiftleft(1L, int({ROW_ID} & 63))"
-_LOSSLESS_JSON = {
-    "timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX",
-    "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS",
-}
 
 
 class ScalarIndex(Index):
@@ -50,7 +53,7 @@ class ScalarIndex(Index):
 class BTreeIndex(ScalarIndex):
     """Entries in value order, for ranges and for columns with many distinct values.
 
-    A bucket is a range of values, whose bounds the index records. Ranges are cut by value and row
+    A bucket is a range of values, whose bounds are stored in a tree of zones. Ranges are cut by value and row
     id, so a value held by many rows spans several buckets of normal size.
     """
 
@@ -74,39 +77,42 @@ class BTreeIndex(ScalarIndex):
         def overlaps(least: str, greatest: str) -> str:
             return f"(_start IS NULL OR {greatest} >= _start) AND (_end IS NULL OR {least} < _end)"
 
-        overlapped = f"filter(_zones, zone -> {overlaps('zone.least', 'zone.greatest')}).{BUCKET}"
-        probes = (
-            ranges.selectExpr(*keys, f"{quoted(start)} AS _start", f"{quoted(end)} AS _end")
-            .withColumn("_zones", self._zones())
-            .selectExpr(*keys, "_start", "_end", f"explode(array_append({overlapped}, {UNINDEXED})) AS {BUCKET}")
-        )
+        bounds = ranges.selectExpr(*keys, f"{quoted(start)} AS _start", f"{quoted(end)} AS _end")
+        probes = self._zones.descend(bounds, overlaps(LEAST, GREATEST))
         entries = WantedValues(probes.select(BUCKET)).keep(self.entries().fillna({BUCKET: UNINDEXED}), BUCKET)
         entries = entries.where(f"{VALUE} IS NOT NULL")
         return entries.join(probes, BUCKET).where(overlaps(VALUE, VALUE)).select(*keys, ROW_ID, VALUE)
 
     def _near(self, entries: DataFrame, wanted: WantedValues) -> DataFrame:
         """Skip the buckets whose range holds no wanted value, however many are wanted."""
-        holding = f"explode(filter(_zones, zone -> {VALUE} BETWEEN zone.least AND zone.greatest).{BUCKET})"
-        needed = wanted.values.withColumn("_zones", self._zones()).selectExpr(holding).distinct().collect()
+        holding = self._zones.descend(wanted.values, f"{VALUE} >= {LEAST} AND {VALUE} <= {GREATEST}")
+        needed = holding.select(BUCKET).distinct().collect()
         return entries.where(is_among(BUCKET, sorted(number for (number,) in needed)))
 
-    def _zones(self) -> Column:
-        """The list of all buckets with their ``least`` and ``greatest`` value."""
+    @cached_property
+    def _zones(self) -> ZoneTrees:
         value_type = self.snapshot.schema[self.record.columns[0]].dataType.simpleString()
-        zone_type = f"array<struct<{BUCKET}: int, least: {value_type}, greatest: {value_type}>>"
-        recorded = ",".join(zone for figures in self.record.parts.values() for zone in figures["zones"])
-        return F.from_json(F.lit(f"[{recorded}]"), zone_type, _LOSSLESS_JSON)
+        schema = f"_level int, _parent int, _zone int, {LEAST} {value_type}, {GREATEST} {value_type}"
+        parts = self.record.parts.values()
+        zones = self.store.spark.read.schema(schema).parquet(*(self.store.path(part["zones"]) for part in parts))
+        return ZoneTrees(zones, [part["first_bucket"] for part in parts], self.record.buckets)
 
     def _bucketed(self, entries: DataFrame, record: IndexRecord) -> DataFrame:
-        ranges = entries.repartitionByRange(record.buckets, VALUE, ROW_ID)
-        return ranges.selectExpr("*", f"{record.buckets * len(record.parts)} + spark_partition_id() AS {BUCKET}")
+        for_its_size = math.ceil(estimated_bytes(entries) / LATER_BUCKET_BYTES) if record.parts else record.buckets
+        ranges = entries.repartitionByRange(max(1, min(for_its_size, record.buckets)), VALUE, ROW_ID)
+        return ranges.selectExpr("*", f"{_first_bucket(record)} + spark_partition_id() AS {BUCKET}")
 
-    def _save(self, bucketed: DataFrame, folder: str) -> dict[str, Any]:
-        super()._save(bucketed, folder)
+    def _save(self, bucketed: DataFrame, folder: str, record: IndexRecord) -> dict[str, Any]:
+        super()._save(bucketed, folder, record)
         written = self.store.spark.read.schema(bucketed.schema).parquet(folder)
-        bounds = written.groupBy(BUCKET).agg(F.expr(f"min({VALUE}) AS least"), F.expr(f"max({VALUE}) AS greatest"))
-        zones = bounds.select(F.to_json(F.struct("*"), _LOSSLESS_JSON)).collect()
-        return {"zones": [zone for (zone,) in zones]}
+        zones, first = self.store.new_folder(INDEX_FOLDER, "zones-"), _first_bucket(record)
+        zones_of(written, VALUE, first, record.buckets).write.parquet(self.store.path(zones))
+        return {"zones": zones, "first_bucket": first}
+
+
+def _first_bucket(record: IndexRecord) -> int:
+    """Where the buckets of the next part of an ordered index start."""
+    return record.buckets * len(record.parts)
 
 
 class BitmapIndex(ScalarIndex):

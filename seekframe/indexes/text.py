@@ -15,6 +15,7 @@ from seekframe.indexes.base import Index
 from seekframe.operators.lookup import WantedValues
 from seekframe.operators.postings import Totals, invert, length_term, pack, unpack
 from seekframe.session import concurrently, materialize
+from seekframe.sources.snapshot import IndexRecord
 
 
 class TextIndex(Index):
@@ -65,9 +66,9 @@ class TextIndex(Index):
     def _without(self, entries: DataFrame, row_ids: DataFrame) -> DataFrame:
         return pack(unpack(entries, self.has_positions).join(row_ids, ROW_ID, "left_anti"))
 
-    def _save(self, bucketed: DataFrame, folder: str) -> dict[str, Any]:
+    def _save(self, bucketed: DataFrame, folder: str, record: IndexRecord) -> dict[str, Any]:
         fields, seen = len(self.record.columns), Observation()
-        super()._save(bucketed.observe(seen, *Totals.aggregates(fields)), folder)
+        super()._save(bucketed.observe(seen, *Totals.aggregates(fields)), folder, record)
         return _as_figures(Totals.from_aggregates(seen.get, fields))
 
 
