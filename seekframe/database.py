@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
@@ -31,11 +32,14 @@ class Database:
         """The names of all tables, sorted."""
         return sorted(self._listing()[1])
 
-    def create_table(self, name: str, schema: StructType, exist_ok: bool = False, adopt: str | None = None) -> Table:
+    def create_table(
+        self, name: str, schema: StructType, exist_ok: bool = False, adopt: str | None = None, keys: Sequence[str] = ()
+    ) -> Table:
         """Create an empty table, or with ``exist_ok`` open it if it exists with this schema.
 
         ``adopt`` names existing Parquet data that becomes the table's first version where it lies. A table that
-        exists already adopts the files that are new there; see ``Table.adopt``.
+        exists already adopts the files that are new there; see ``Table.adopt``. ``keys`` names the columns that merges
+        will match on. The table's own files get Bloom filters on them, with which a small merge skips most row groups.
         """
         version, folders = self._listing()
         if name in folders:
@@ -48,7 +52,7 @@ class Database:
                 table.adopt(adopt)
             return table
         table = Table(self.spark, new_path(self.folder, "table-"), name)
-        table.store.create(schema, adopt)
+        table.store.create(schema, adopt, keys)
         self._catalog.append(version, folders | {name: table.store.folder.removeprefix(f"{self.folder}/")})
         return table
 

@@ -42,7 +42,7 @@ def compact_small_files(spark: SparkSession, data_dir: str, database_dir: str |
 def upsert_batches_optimize(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Fill a new table by merging the change feed batch by batch, then compact it and drop its old versions."""
     work = Workspace(spark, data_dir, database_dir)
-    table = work.table("passages", CONTENT)
+    table = work.table("passages", CONTENT, keys=["id"])
     work.deliver("passage_changes", in_batches(merging(work, table), "batch_no"))
     before = table.footprint()
     done = table.optimize(older_than=timedelta(0))

@@ -65,9 +65,14 @@ def stream_ingest_uploads(spark: SparkSession, data_dir: str, database_dir: str
 
 
 def stream_upsert(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
-    """Keep the passages current from the change feed, so that each id's newest change wins whenever it comes."""
+    """Keep the passages current from the change feed, so that each id's newest change wins whenever it comes.
+
+    A large table gets an ordered index on ``id`` first, so that a batch reads the rows it changes and not all keys.
+    """
     work = Workspace(spark, data_dir, database_dir)
     table = work.stored_passages(*fields(change_id=LONG, batch_no=INT, arrived_at=TIME))
+    if table.store.snapshot().is_large:
+        table.indexes.ensure(IndexSpec.scalar("id"))
     upsert = sinks.keep_newest(table, ["id"], sequence=["updated_at", "change_id"])
     work.stream("passage_changes", work.guarded("passage_changes", upsert), table)
     return table.read().selectExpr("if(load_no IS NULL, NULL, row_id) AS old_row_id", "change_id", *SHOWN_COLUMNS)

@@ -79,9 +79,9 @@ class Workspace:
         """The hits of every logged query, with ``search`` run once for those that agree in the ``inputs`` columns."""
         return once_per_search(QueryBatch(self.read("query_log"), ["query_id"], **settings), inputs, search)
 
-    def table(self, name: str, columns: Iterable[StructField]) -> Table:
+    def table(self, name: str, columns: Iterable[StructField], keys: Sequence[str] = ()) -> Table:
         """A table of the run's database, empty unless an earlier run filled it."""
-        return self.database.create_table(name, StructType(list(columns)), exist_ok=True)
+        return self.database.create_table(name, StructType(list(columns)), exist_ok=True, keys=keys)
 
     def stored_passages(self, *extra: StructField) -> Table:
         """The passages as a table, adopted where they lie instead of copied. ``extra`` columns start as null.
@@ -89,7 +89,7 @@ class Workspace:
         Files that have landed since an earlier run are appended, and folded into the table's indexes.
         """
         schema = StructType([*PASSAGES, *extra])
-        table = self.database.create_table("passages", schema, exist_ok=True, adopt=self.path("passages"))
+        table = self.database.create_table("passages", schema, exist_ok=True, adopt=self.path("passages"), keys=["id"])
         if table.store.snapshot().operation == "adopt":
             table.indexes.refresh()
         return table

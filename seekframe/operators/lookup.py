@@ -85,7 +85,7 @@ def with_columns(hits: DataFrame, rows: Fetchable, columns: Sequence[str]) -> Da
 def fetch(stored_hits: DataFrame, rows: Fetchable, columns: Sequence[str]) -> DataFrame:
     """Join hits, which must be cheap to read again, with columns of their rows.
 
-    If they pass a size check they are broadcast, the table is not shuffled, and a stored table opens only the files
+    If they pass a size check they are broadcast, the table is not shuffled, and a stored table reads only the pages
     that can hold them. Otherwise the join is salted, since many hits may name one popular row.
     """
     are_few = fits_broadcast(stored_hits)

@@ -2,7 +2,7 @@
 
 A filter is cut at its ANDs. Each condition on just one indexed column is tested on that index's entries, which are
 sorted by value, so Parquet skips most of them. The bitmaps that pass are intersected, and rows are then fetched from
-the files that hold their ids. Many filters share one scan of each index.
+the pages that hold their ids. Many filters share one scan of each index.
 """
 
 from __future__ import annotations

@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, FloatType, StructField, StructType
+from pyspark.sql.types import ArrayType, FloatType, IntegralType, StringType, StructField, StructType
 
 from seekframe.columns import REASON, quoted, require_columns
 from seekframe.errors import SchemaError
@@ -17,6 +17,9 @@ from seekframe.errors import SchemaError
 BadVectors = Literal["error", "drop", "fill", "keep"]
 RowInput = DataFrame | pa.Table | pa.RecordBatch | Sequence[pa.RecordBatch] | Sequence[Mapping[str, Any]]
 
+# The types whose values are equal exactly if their bytes are, so that Bloom filters and literals can stand for them.
+KEY_TYPES = StringType | IntegralType
+
 _DIMENSION = "dimension"
 
 

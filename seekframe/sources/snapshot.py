@@ -29,7 +29,7 @@ class Segment:
 
     ``version`` is that of its newest record. ``retires`` counts its updates and deletes. ``dropped`` names
     the files that a compaction has replaced, which ``files`` and ``bytes`` leave out. A large segment has a
-    folder of ``id_ranges``, with the least and greatest row id of each file.
+    note of ``id_ranges``, with the least and greatest row id and the number of rows of each file.
     """
 
     folder: str
@@ -72,6 +72,7 @@ class Snapshot:
     ``retired`` lists the ids of updated and deleted rows from compacted segments, for as long as an
     index holds their old versions. ``progress`` is the last batch number of each writer. ``listings`` has, for the
     address of each outside folder that was adopted or loaded, the note that lists the files taken from it.
+    Files are written with Bloom filters on the ``keys`` columns.
     """
 
     schema_json: dict[str, Any]
@@ -84,6 +85,7 @@ class Snapshot:
     indexes: dict[str, IndexRecord] = field(default_factory=dict)
     progress: dict[str, int] = field(default_factory=dict)
     listings: dict[str, str] = field(default_factory=dict)
+    keys: list[str] = field(default_factory=list)
 
     @classmethod
     def from_json(cls, state: dict[str, Any]) -> Snapshot:
@@ -105,6 +107,11 @@ class Snapshot:
         """The row id, followed by the other declared columns."""
         return StructType([StructField(ROW_ID, LongType()), *(f for f in self.schema if f.name != ROW_ID)])
 
+    @property
+    def is_large(self) -> bool:
+        """Whether any segment is large enough to be worth reading in part."""
+        return any(segment.id_ranges for segment in self.segments)
+
     def has_committed(self, batch: Batch | None) -> bool:
         """Whether ``batch`` is already part of this version."""
         return batch is not None and batch.writer in self.progress and batch.number <= self.progress[batch.writer]
@@ -115,6 +122,7 @@ class Snapshot:
         needed.update(self.listings.values(), (segment.id_ranges for segment in self.segments + self.retired))
         for index in self.indexes.values():
             needed.update(index.parts, [index.model, index.erased])
+            needed.update(figures.get("zones") for figures in index.parts.values())
         return needed - {None}
 
     def dropped_files(self) -> set[str]:

@@ -13,6 +13,7 @@ import time
 from collections.abc import Collection, Mapping, Sequence
 from dataclasses import asdict, dataclass, replace
 from functools import reduce
+from itertools import groupby
 from typing import Any
 
 import numpy as np
@@ -26,7 +27,8 @@ from seekframe.session import broadcast_if_few
 from seekframe.sources.commit_log import CommitLog
 from seekframe.sources.files import Files, new_path, read_files
 from seekframe.sources.row_ids import free_row_ids, with_row_ids
-from seekframe.sources.schema import as_declared
+from seekframe.sources.row_ranges import PAGE_ROWS, FileSpan, plan_reads
+from seekframe.sources.schema import KEY_TYPES, as_declared
 from seekframe.sources.snapshot import Batch, Segment, Snapshot
 
 DATA_FOLDER = "data"
@@ -34,8 +36,10 @@ INDEX_FOLDER = "indexes"
 FILE = "_file"
 BATCH = "_batch"
 _FILE_COLUMN = f"_metadata.file_path AS {FILE}"
-# A segment of several files and this size records the range of row ids in each file.
-RANGED_SEGMENT_BYTES = 64 * 1024 * 1024
+# A segment of this size records the range of row ids in each file. A smaller one is cheaper to read than to skip.
+RANGED_SEGMENT_BYTES = 32 * 1024 * 1024
+# How often the Bloom filter of a key column takes a value for one of its row group's own.
+KEY_FALSE_ALARMS = 1e-6
 # The table's own row ids start this far above adopted ones, which leaves room for those of later files.
 ADOPTED_ID_ROOM = 2**48
 
@@ -61,12 +65,14 @@ class RowStore:
         self._retention = CommitLog(self.files, self.path("_retention"))
         self._notes: dict[str, Any] = {}
 
-    def create(self, schema: StructType, adopt: str | None = None) -> None:
+    def create(self, schema: StructType, adopt: str | None = None, keys: Sequence[str] = ()) -> None:
         """Commit the first version: empty, or made of the existing Parquet data at ``adopt``."""
         reserved = [name for name in schema.names if name in (VERSION, CHANGE, FILE, BATCH)]
         if reserved:
             raise SchemaError(f"these column names are the library's own: {reserved}")
-        first = Snapshot(schema.jsonValue())
+        if not all(name in schema.names and isinstance(schema[name].dataType, KEY_TYPES) for name in keys):
+            raise SchemaError(f"keys must be columns of text or whole numbers, not {list(keys)}")
+        first = Snapshot(schema.jsonValue(), keys=list(keys))
         if adopt is not None:
             first, sizes = self.take_new_files(first, adopt)
             segments = [self._describe(adopt, 1, sizes)] if sizes else []
@@ -194,14 +200,18 @@ class RowStore:
 
     def live_records(self, snapshot: Snapshot, segments: Sequence[Segment] | None = None) -> DataFrame:
         """The current record of each row in ``segments``, by default in the whole table."""
-        return self._against_retirements(snapshot, snapshot.segments if segments is None else segments, "left_anti")
+        segments = snapshot.segments if segments is None else segments
+        return self._against_retirements(snapshot, segments, self.records(snapshot, segments), "left_anti")
 
     def outdated_records(self, snapshot: Snapshot) -> DataFrame:
         """The records that a later update or delete has replaced."""
-        return self._against_retirements(snapshot, snapshot.segments, "left_semi")
+        records = self.records(snapshot, snapshot.segments)
+        return self._against_retirements(snapshot, snapshot.segments, records, "left_semi")
 
-    def _against_retirements(self, snapshot: Snapshot, segments: Sequence[Segment], how: str) -> DataFrame:
-        records = self.records(snapshot, segments).where(f"{CHANGE} <> '{DELETED}'")
+    def _against_retirements(
+        self, snapshot: Snapshot, segments: Sequence[Segment], records: DataFrame, how: str
+    ) -> DataFrame:
+        records = records.where(f"{CHANGE} <> '{DELETED}'")
         oldest = min((segment.version for segment in segments), default=snapshot.version)
         later = self.retirements(snapshot, [segment for segment in snapshot.segments if segment.version > oldest])
         if later is None:
@@ -214,20 +224,25 @@ class RowStore:
         return self.live_records(snapshot).drop(CHANGE, VERSION, FILE)
 
     def rows_near(self, snapshot: Snapshot, row_ids: DataFrame | None) -> DataFrame:
-        """The rows of the table, less those in files whose range holds none of ``row_ids``; such files are not opened.
+        """The rows with these ``row_ids`` and some others; of large segments, only their pages are read.
 
         The caller must have counted the ids and found them few enough to broadcast. ``None`` asks for all rows.
         """
-        ranged = [segment for segment in snapshot.segments if segment.id_ranges]
-        if row_ids is None or not ranged:
+        if row_ids is None or not snapshot.is_large:
             return self.rows(snapshot)
-        wanted, narrowed = np.unique(row_ids.select(ROW_ID).dropna().toArrow()[0].to_numpy()), []
-        for segment in ranged:
-            name, least, greatest = self.spark.read.parquet(self.path(segment.id_ranges)).toArrow().columns
-            is_empty = np.searchsorted(wanted, least) == np.searchsorted(wanted, greatest, "right")
-            narrowed.append(replace(segment, dropped=segment.dropped + name.filter(is_empty).to_pylist()))
-        segments = narrowed + [segment for segment in snapshot.segments if not segment.id_ranges]
-        return self.live_records(snapshot, segments).drop(CHANGE, VERSION, FILE)
+        files, spans = [], []
+        for segment in filter(lambda segment: segment.id_ranges, snapshot.segments):
+            by_name = self._note(segment.id_ranges)
+            for name in sorted(by_name.keys() - segment.dropped):
+                files.append((segment, name))
+                spans.append(FileSpan(*by_name[name]))
+        scans = [self.records(snapshot, [segment for segment in snapshot.segments if not segment.id_ranges])]
+        for read in plan_reads(spans, np.unique(row_ids.select(ROW_ID).dropna().toArrow()[0]).astype(np.int64)):
+            by_segment = groupby((files[number] for number in sorted(read.files)), lambda file: file[0])
+            pieces = [self._records_in(snapshot, segment, [name for _, name in own]) for segment, own in by_segment]
+            scans.append(read.narrow(reduce(DataFrame.union, pieces)))
+        records = reduce(DataFrame.union, scans)
+        return self._against_retirements(snapshot, snapshot.segments, records, "left_anti").drop(CHANGE, VERSION, FILE)
 
     def rows_written_after(self, snapshot: Snapshot, version: int) -> DataFrame | None:
         """Rows inserted or updated since ``version``, read from the newer segments only."""
@@ -249,10 +264,10 @@ class RowStore:
         greatest = self.records(snapshot, snapshot.segments).selectExpr(f"coalesce(max({ROW_ID}), 0)").first()[0]
         return greatest + ADOPTED_ID_ROOM
 
-    def write_segment(self, records: DataFrame, version: int, retires: int = 0) -> Segment:
+    def write_segment(self, records: DataFrame, version: int, retires: int = 0, keys: Sequence[str] = ()) -> Segment:
         """Write records to a new folder. Nobody reads it until a commit lists it."""
         folder = self.new_folder(DATA_FOLDER, "segment-")
-        _writer(records).parquet(self.path(folder))
+        _writer(records.sortWithinPartitions(ROW_ID), keys).parquet(self.path(folder))
         return replace(self._describe(folder, version), retires=retires)
 
     def _describe(self, folder: str, version: int, adopted: Mapping[str, int] | None = None) -> Segment:
@@ -260,14 +275,12 @@ class RowStore:
         path = folder if adopted else self.path(folder)
         sizes = adopted or {name: file.bytes for name, file in self.files.claim(path).items()}
         segment = Segment(folder, version, len(sizes), sum(sizes.values()), adopted=bool(adopted))
-        if segment.files < 2 or segment.bytes < RANGED_SEGMENT_BYTES:
+        if not segment.files or segment.bytes < RANGED_SEGMENT_BYTES:
             return segment
         name = F.expr(f"substring(_metadata.file_path, {len(self.files.address(path)) + 1}) AS name")
         ids = read_files(self.spark.read.schema(f"{ROW_ID} long"), path, sizes).select(name, ROW_ID)
-        ranges = self.new_folder(DATA_FOLDER, "ranges-")
-        spans = ids.groupBy("name").agg(F.min(ROW_ID).alias("least"), F.max(ROW_ID).alias("greatest"))
-        _writer(spans).parquet(self.path(ranges))
-        return replace(segment, id_ranges=ranges)
+        spans = ids.groupBy("name").agg(F.min(ROW_ID), F.max(ROW_ID), F.count("*")).collect()
+        return replace(segment, id_ranges=self._write_note("ranges-", {name: span for name, *span in spans}))
 
     def apply(
         self, base: Snapshot, changes: DataFrame, operation: str, batch: Batch | None = None, overwrite: bool = False
@@ -281,7 +294,7 @@ class RowStore:
         base, version = replace(base, next_row_id=self.next_row_id(base)), base.version + 1
         typed = changes.selectExpr(*as_declared(base.row_schema), CHANGE, f"{version}L AS {VERSION}")
         records, seen = self._numbered(typed, base)
-        segment = self.write_segment(records, version)
+        segment = self.write_segment(records, version, keys=base.keys)
         result = WriteResult(version, *(seen.get[kind] for kind in (INSERTED, UPDATED, DELETED)))
 
         if overwrite:
@@ -303,7 +316,7 @@ class RowStore:
         parent = self.new_folder(DATA_FOLDER, "segments-", children)
         own_version = F.expr(f"{base.version} + array_position(array({', '.join(map(str, numbers))}), {BATCH})")
         records, seen = self._numbered(inserts.withColumn(VERSION, own_version), base)
-        _writer(records).partitionBy(BATCH).parquet(self.path(parent))
+        _writer(records.sortWithinPartitions(BATCH, ROW_ID), base.keys).partitionBy(BATCH).parquet(self.path(parent))
 
         folders = enumerate((f"{parent}/{child}" for child in children), base.version + 1)
         segments = [self._describe(folder, version) for version, folder in folders]
@@ -338,6 +351,10 @@ def _record_schema(snapshot: Snapshot) -> StructType:
     return StructType([*snapshot.row_schema, StructField(CHANGE, StringType()), StructField(VERSION, LongType())])
 
 
-def _writer(records: DataFrame) -> DataFrameWriter:
-    """A writer that leaves data files only. The commit, not a marker file, says that a write succeeded."""
-    return records.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+def _writer(records: DataFrame, keys: Sequence[str]) -> DataFrameWriter:
+    """A writer of small pages, with Bloom filters on ``keys``. The commit, not a marker file, says that it succeeded."""
+    options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False, "parquet.page.row.count.limit": PAGE_ROWS}
+    bloom = {"adaptive.enabled": True, "max.bytes": 4 * 1024 * 1024}
+    for name in keys:
+        bloom |= {f"enabled#{name}": True, f"fpp#{name}": KEY_FALSE_ALARMS, f"candidates.number#{name}": 12}
+    return records.write.options(**options, **{f"parquet.bloom.filter.{name}": value for name, value in bloom.items()})

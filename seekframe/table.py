@@ -17,6 +17,7 @@ from seekframe.indexes.base import Index
 from seekframe.indexes.catalog import IndexCatalog, IndexSpec
 from seekframe.operators.changes import MergeRules, deletions, merge_changes, one_per_key, updates
 from seekframe.plans.indexed_filters import IndexedFilters, rows_where
+from seekframe.plans.key_lookup import rows_with_keys
 from seekframe.plans.search import QueryType, QueryVectors, Search
 from seekframe.sources import upkeep
 from seekframe.sources.files import read_files
@@ -194,18 +195,22 @@ class Table:
         fill_value: float = 0.0,
         batch: Batch | None = None,
     ) -> WriteResult:
-        """Merge all of ``data`` into the table in one commit, as ``rules`` say."""
-        schema = self.store.snapshot().row_schema
-
-        def changes(rows: DataFrame) -> DataFrame:
-            source = one_per_key(as_frame(self.spark, data, schema), rules)
-            source = source.drop(*(name for name in rules.sequence if name not in schema.names))
-            given = source.columns
-            needed = StructType([f for f in schema if f.name in given or (rules.insert_unmatched and not f.nullable)])
-            checked = handle_bad_vectors(conform(source, needed), needed, on_bad_vectors, fill_value)
-            return merge_changes(rows, checked, rules)
-
-        return self.change(changes, "merge", batch)
+        """Merge all of ``data`` into the table in one commit, as ``rules`` say.
+
+        Unless they delete missing rows, a large table is read only where its keys can match; see ``rows_with_keys``.
+        """
+        base = self.store.snapshot()
+        if base.has_committed(batch):
+            return WriteResult(base.version)
+        schema = base.row_schema
+        source = one_per_key(as_frame(self.spark, data, schema), rules)
+        source = source.drop(*(name for name in rules.sequence if name not in schema.names))
+        given = source.columns
+        needed = StructType([f for f in schema if f.name in given or (rules.insert_unmatched and not f.nullable)])
+        checked = handle_bad_vectors(conform(source, needed), needed, on_bad_vectors, fill_value)
+        keys = checked.select(*map(quoted, rules.on))
+        target = self.store.rows(base) if rules.delete_missing else rows_with_keys(self.store, base, keys)
+        return self.store.apply(base, merge_changes(target, checked, rules), "merge", batch)
 
     def create_index(self, spec: IndexSpec, replace: bool = False) -> Index:
         """Build one index over all rows; see ``IndexCatalog.create``."""

@@ -2,16 +2,18 @@
 
 import math
 from collections import Counter
+from collections.abc import Callable
 
 import duckdb
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from seekframe import session, vector_field
 from seekframe.jobs.datasets import SCHEMAS
 from seekframe.operators import block_join, block_search, bm25, changes, lookup, skew
-from seekframe.sources import store
+from seekframe.sources import row_ranges, store
 
+_VECTORED_READS = "parquet.hadoop.vectored.io.enabled"
 DIMENSION = 128
 ID_AND_VECTOR = StructType([StructField("id", StringType(), nullable=False), vector_field("vector", DIMENSION)])
 
@@ -42,6 +44,7 @@ def tighten_limits(monkeypatch) -> None:
     monkeypatch.setattr(skew, "HARMLESS_BYTES", 0)
     monkeypatch.setattr(bm25, "POSTINGS_AT_ONCE", 200)
     monkeypatch.setattr(store, "RANGED_SEGMENT_BYTES", 0)
+    monkeypatch.setattr(row_ranges, "PAGE_ROWS", 2)
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
@@ -66,3 +69,20 @@ def as_multiset(rows) -> Counter:
 def plan_of(frame: DataFrame) -> str:
     """The physical plan, with nothing abbreviated."""
     return frame.sparkSession._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+
+
+def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes Spark reads from files while ``action`` runs."""
+    hadoop, before = spark._jvm.org.apache.hadoop.fs.FileSystem, spark.conf.get(_VECTORED_READS, "true")
+
+    def so_far() -> int:
+        return sum(counters.getBytesRead() for counters in hadoop.getAllStatistics())
+
+    # Hadoop does not count what it reads in vectored requests.
+    spark.conf.set(_VECTORED_READS, "false")
+    try:
+        start = so_far()
+        action()
+        return so_far() - start
+    finally:
+        spark.conf.set(_VECTORED_READS, before)

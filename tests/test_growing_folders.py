@@ -9,9 +9,10 @@ from pyspark.sql.types import StructType
 
 from seekframe import IndexSpec
 from seekframe.errors import ChangedFileError, DuplicateKeyError
+from seekframe.jobs.datasets import LONG, TEXT, fields
 from tests.support import values
 
-SCHEMA = StructType.fromDDL("row_id long, colour string")
+SCHEMA = StructType(fields(row_id=LONG, colour=TEXT))
 
 
 @pytest.fixture
