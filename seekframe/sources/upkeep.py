@@ -75,7 +75,8 @@ def compact(store: RowStore, target_file_bytes: int | None = None) -> Compaction
     """Rewrite the files that hold outdated records together with the small ones, and switch over in one commit.
 
     Files are taken from the smallest up, while they are under half the target or all still fit in one file of
-    it. No other file is rewritten. Rows keep their ids and versions, so indexes stay valid.
+    it. No other file is rewritten. Rows keep their ids and versions, so indexes stay valid. The new files hold sorted,
+    disjoint ranges of row ids, so a fetch by id opens one of them.
     By default files are made as large as they can be, from 16 to 256 MB, while each core gets one.
     """
     base = state = store.snapshot()
@@ -83,10 +84,11 @@ def compact(store: RowStore, target_file_bytes: int | None = None) -> Compaction
     target = target_file_bytes or min(MAX_TARGET_FILE_BYTES, max(MIN_TARGET_FILE_BYTES, per_core))
     before = files = _live_files(store, base)
     outdated = _files_with_outdated_records(store, base)
-    # Files shrink when their outdated records go, so what was written may need packing once more.
     while chosen := _choose_files(files, outdated, target):
-        drafts = state.folders() - base.folders()
-        state, outdated = _rewrite(store, state, chosen, _files_wanted(chosen, target)), set()
+        # New files can come out small enough to be packed once more. They then all take part, to stay disjoint.
+        joining, drafts = sorted(files - before - set(chosen)), state.folders() - base.folders()
+        file_count = _files_for_live_rows(store, state, chosen, target) + len(joining)
+        state, outdated = _rewrite(store, state, chosen + joining, file_count), set()
         for folder in drafts - state.folders():
             store.files.release(store.path(folder))
         files = _live_files(store, state)
@@ -120,6 +122,17 @@ def _files_wanted(files: list[_File], target: int) -> int:
     return min(math.ceil(sum(file.bytes for file in files) / target), len(files))
 
 
+def _files_for_live_rows(store: RowStore, state: Snapshot, files: list[_File], target: int) -> int:
+    """``_files_wanted``, less the share of the records that are outdated."""
+    wanted = _files_wanted(files, target)
+    if wanted == 1 or not any(segment.retires for segment in state.segments):
+        return wanted
+    is_theirs = is_file_among([file.address for file in files])
+    live = store.live_records(state).where(is_theirs).count()
+    stored = store.records(state, state.segments).where(is_theirs).count()
+    return max(1, min(wanted, math.ceil(sum(file.bytes for file in files) * live / max(stored, 1) / target)))
+
+
 def _choose_files(files: set[_File], outdated: set[str], target: int) -> list[_File]:
     """The files to rewrite; none if that would neither remove a record nor save a file."""
     chosen = [file for file in files if file.address in outdated]
@@ -142,7 +155,8 @@ def _rewrite(store: RowStore, state: Snapshot, chosen: list[_File], file_count:
         if len(own) < segment.files:
             size, dropped = sum(file.bytes for file in own), sorted([*segment.dropped, *(file.name for file in own)])
             kept.append(replace(segment, files=segment.files - len(own), bytes=segment.bytes - size, dropped=dropped))
-    segments = [*kept, store.write_segment(records.coalesce(file_count), version)]
+    clustered = records.repartitionByRange(file_count, ROW_ID) if file_count > 1 else records.coalesce(1)
+    segments = [*kept, store.write_segment(clustered, version, keys=state.keys)]
     return replace(state, segments=[replace(segment, retires=0) for segment in segments])
 
 
