@@ -14,14 +14,15 @@ from pyspark.sql import functions as F
 from seekframe.columns import RANK, ROW_ID, SCORE, quoted
 from seekframe.functions.arrays import place_in_run, run_starts
 from seekframe.functions.filters import Compare, all_hold
-from seekframe.functions.text import inverse_document_frequency, term_weight, tokenize
+from seekframe.functions.text import tokenize
 from seekframe.operators.block_join import best_matches
 from seekframe.operators.block_search import COST, LIMIT, Pairs
-from seekframe.operators.postings import TextSource, term_statistics, unpack
+from seekframe.operators.max_score import THRESHOLD, champions, find_contenders
+from seekframe.operators.postings import TextSource, WeightedLists
 from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import top_k
-from seekframe.operators.skew import salted_join
-from seekframe.session import broadcast_if_few, materialize
+from seekframe.operators.skew import filter_by_keys, salted_join
+from seekframe.session import broadcast_if_few, fits_broadcast, materialize
 
 # Scores are cut to this precision before ranking, so that the order of a sum cannot break a tie.
 SCORE_DECIMALS = 6
@@ -29,29 +30,60 @@ SCORE_DECIMALS = 6
 # A term in one field is another feature than the same term in another field. Postings travel with its hash.
 _FEATURE = "xxhash64(field, term)"
 POSTINGS_AT_ONCE = 1 << 19
+# The postings of fewer documents are shuffled sooner than they are pruned.
+PRUNE_ABOVE_DOCUMENTS = 50_000
+# How many of each term's best postings are tried for a threshold when a filter may refuse most of them.
+CHAMPIONS_UNDER_FILTERS = 1000
 
 
 def text_search(
-    source: TextSource, queries: QueryBatch, rows: DataFrame | None = None, carry: Sequence[str] = ()
+    source: TextSource,
+    queries: QueryBatch,
+    rows: DataFrame | None = None,
+    carry: Sequence[str] = (),
+    prune: bool | None = None,
 ) -> DataFrame:
     """The rows that share a token with each query, best first: keys, ``row_id``, ``_score`` and ``rank``.
 
     Each field is scored by its own statistics, and the scores are added. If ``rows`` is given,
     only they can be hits, and they supply the ``carry`` columns and those that the queries filter
     on. Filters never change the statistics.
+
+    To ``prune`` is to rule out most documents by score bounds before any shuffle, with the same result; see
+    ``seekframe.operators.max_score``. By default that is done for all but small sources.
     """
     asked = queries.frame.select(*queries.keys, _distinct_terms(queries, source).alias("term"))
-    postings, rarity = _weigh(source, asked.select("term"))
-
-    features = salted_join(asked, rarity, ["term"], queries.keys).groupBy(*queries.keys)
-    features = features.agg(F.expr(f"sort_array(collect_list(struct({_FEATURE} AS name, idf AS weight))) AS _features"))
+    lists = WeightedLists(*source.blocks_for(asked.select("term")))
+    asked, postings = salted_join(asked, lists.terms(), ["term"], queries.keys), lists.postings()
+    if prune is None:
+        prune = max(lists.totals.documents) > PRUNE_ABOVE_DOCUMENTS and not queries.large
+    if prune and queries.limit is not None and fits_broadcast(asked := materialize(asked)):
+        contenders = find_contenders(lists, asked, _thresholds(lists, queries, asked, rows), queries.keys)
+        postings, rows = contenders.keep_postings(postings), rows and contenders.keep_rows(rows)
+    return _best_documents(postings, queries, asked, rows, carry)
+
+
+def _thresholds(lists: WeightedLists, queries: QueryBatch, asked: DataFrame, rows: DataFrame | None) -> DataFrame:
+    """A score that each query's last hit is sure to exceed, if its terms' best postings are enough to fill its list."""
+    limit = queries.largest_limit()
+    best = materialize(champions(lists, limit if rows is None else max(limit, CHAMPIONS_UNDER_FILTERS)))
+    rows = rows and filter_by_keys(rows, best.select(ROW_ID), "left_semi")
+    wishes = queries.frame.select(*queries.keys, queries.limits().alias(RANK))
+    last_hits = _best_documents(best, queries, asked, rows).join(wishes, [*queries.keys, RANK])
+    return last_hits.select(*queries.keys, (F.col(SCORE) - 10.0**-SCORE_DECIMALS).alias(THRESHOLD))
+
+
+def _best_documents(
+    postings: DataFrame, queries: QueryBatch, asked: DataFrame, rows: DataFrame | None, carry: Sequence[str] = ()
+) -> DataFrame:
+    """Bring ``postings`` together by document, and rank the documents for the terms that are ``asked``."""
+    weights = F.expr(f"sort_array(collect_list(struct({_FEATURE} AS name, idf AS weight))) AS _features")
+    weighted = queries.frame.join(asked.groupBy(*queries.keys).agg(weights), list(queries.keys))
     documents = postings.selectExpr(ROW_ID, f"struct({_FEATURE} AS name, weight) AS feature").repartition(ROW_ID)
     documents = documents.groupBy(ROW_ID).agg(F.expr("collect_list(feature) AS _features"))
     if rows is not None:
         documents = documents.join(rows, ROW_ID)
-
-    weighted = replace(queries, frame=queries.frame.join(features, list(queries.keys)))
-    hits = best_matches(documents, weighted, _SharedFeatures(), carry=carry)
+    hits = best_matches(documents, replace(queries, frame=weighted), _SharedFeatures(), carry=carry)
     return hits.withColumn(SCORE, F.expr(f"0 - {COST}")).drop(COST)
 
 
@@ -72,7 +104,8 @@ def phrase_search(source: TextSource, queries: QueryBatch, rows: DataFrame | Non
         F.struct(*dict.fromkeys([*queries.keys, *(quoted(each.query_column) for each in filters)])).alias("_query"),
     )
     asked = phrases.selectExpr("*", "explode(array_distinct(_phrase)) AS term")
-    postings, rarity = _weigh(source, asked.select("term"), with_positions=True)
+    lists = WeightedLists(*source.blocks_for(asked.select("term"), with_positions=True))
+    postings, rarity = lists.postings(with_positions=True), lists.terms()
 
     # The phrases are written out so that Spark knows their size, and joins few without another shuffle.
     anchored = materialize(_anchored(salted_join(asked, rarity, ["term"], queries.keys), queries.keys))
@@ -129,20 +162,6 @@ def _distinct_terms(queries: QueryBatch, source: TextSource) -> Column:
     return F.explode(F.array_distinct(tokenize(queries.text, source.tokenizer)))
 
 
-def _weigh(source: TextSource, terms: DataFrame, with_positions: bool = False) -> tuple[DataFrame, DataFrame]:
-    """The two factors of BM25: the postings of ``terms`` with their ``weight``, and each term's ``idf``.
-
-    The idf travels with the queries. Postings are therefore shuffled by document only, never by
-    term, and a term that most documents hold makes no hot partition.
-    """
-    blocks, totals = source.blocks_for(terms, with_positions)
-    documents = f"array({', '.join(f'{count}L' for count in totals.documents)})[field]"
-    mean_length = f"array({', '.join(f'{mean!r}D' for mean in totals.mean_lengths)})[field]"
-    postings = unpack(blocks, with_positions)
-    rarity = term_statistics(blocks).withColumn("idf", inverse_document_frequency("df", documents))
-    return postings.withColumn("weight", term_weight("tf", "doc_length", mean_length)), rarity
-
-
 class _SharedFeatures:
     """Prices a pair by the negated sum, over the features that both have, of the product of their weights."""
 

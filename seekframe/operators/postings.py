@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from seekframe.columns import ROW_ID, quoted
 from seekframe.functions.arrays import run_starts
-from seekframe.functions.text import tokenize
+from seekframe.functions.text import inverse_document_frequency, term_weight, tokenize
 from seekframe.operators.lookup import WantedValues
 from seekframe.session import materialize, spread
 
@@ -28,10 +28,12 @@ from seekframe.session import materialize, spread
 LENGTH_TERM = ""
 
 # ``field`` is the place of the text column among those that were inverted together. ``df`` and
-# ``total_tf`` sum up the block, so that statistics need not read its arrays.
-BLOCK_SCHEMA = f"""term string, field int, df int, total_tf bigint,
+# ``total_tf`` sum up the block, so that statistics need not read its arrays. ``max_tf`` and
+# ``min_spacing``, the fewest tokens per occurrence, bound its weights whatever the mean length is.
+BLOCK_SCHEMA = f"""term string, field int, df int, total_tf bigint, max_tf int, min_spacing int,
     {ROW_ID} array<bigint>, tf array<int>, doc_length array<int>, positions array<array<int>>"""
 _PER_DOCUMENT = [ROW_ID, "tf", "doc_length"]
+CEILING = "_ceiling"
 
 
 @dataclass(frozen=True)
@@ -64,6 +66,36 @@ class Totals:
         return [tokens / documents if documents else 0.0 for documents, tokens in zip(self.documents, self.tokens)]
 
 
+@dataclass(frozen=True)
+class WeightedLists:
+    """Some terms' blocks with the two factors of BM25: each posting's ``weight``, and each term's ``idf``.
+
+    The idf travels with the queries. Postings are therefore shuffled by document only, never by
+    term, and a term that most documents hold makes no hot partition.
+    """
+
+    blocks: DataFrame
+    totals: Totals
+
+    @property
+    def bounded(self) -> DataFrame:
+        """The blocks, each with a ``_ceiling`` that none of its weights exceeds."""
+        return self.blocks.withColumn(CEILING, self._weight("max_tf", "max_tf * min_spacing"))
+
+    def postings(self, with_positions: bool = False, keep: Sequence[str] = ()) -> DataFrame:
+        """What ``unpack`` gives, and the ``weight``."""
+        return unpack(self.blocks, with_positions, keep).withColumn("weight", self._weight("tf", "doc_length"))
+
+    def terms(self) -> DataFrame:
+        """``field``, ``term``, ``df``, ``idf`` and the greatest ``_ceiling``. No posting is read."""
+        documents = f"array({', '.join(f'{count}L' for count in self.totals.documents)})[field]"
+        terms = self.bounded.groupBy("field", "term").agg(F.sum("df").alias("df"), F.max(CEILING).alias(CEILING))
+        return terms.withColumn("idf", inverse_document_frequency("df", documents))
+
+    def _weight(self, tf: str, length: str) -> Column:
+        return term_weight(tf, length, f"array({', '.join(f'{mean!r}D' for mean in self.totals.mean_lengths)})[field]")
+
+
 class TextSource(Protocol):
     """Searchable text: a stored index, or columns that are tokenised on the spot."""
 
@@ -180,12 +212,14 @@ def _postings(
 def _as_blocks(postings: pa.RecordBatch) -> pa.RecordBatch:
     """One block for each run of postings with the same field and dictionary-encoded term."""
     bounds = _run_bounds(postings["term"].indices.to_numpy(), postings["field"].to_numpy())
-    starts = bounds[:-1]
+    starts, tf = bounds[:-1], postings["tf"].to_numpy()
     block = {
         "term": postings["term"].take(starts).dictionary_decode(),
         "field": postings["field"].take(starts),
         "df": np.diff(bounds),
-        "total_tf": np.add.reduceat(postings["tf"].to_numpy(), starts, dtype=np.int64),
+        "total_tf": np.add.reduceat(tf, starts, dtype=np.int64),
+        "max_tf": np.maximum.reduceat(tf, starts),
+        "min_spacing": np.minimum.reduceat(postings["doc_length"].to_numpy() // tf, starts),
         **{name: pa.ListArray.from_arrays(bounds, postings[name]) for name in postings.schema.names[2:]},
     }
     block.setdefault("positions", pa.nulls(len(starts), pa.list_(pa.list_(pa.int32()))))
