@@ -23,6 +23,7 @@ def save_model(spark: SparkSession, model: Quantizer, folder: str) -> None:
     if model.codebooks is not None:
         parts.append(_as_table(model.codebooks, "codeword", 0))
     about = {"metric": model.metric, "dimension": str(model.dimension), "sub_vectors": str(model.sub_vectors)}
+    about["leaves_per_cell"] = str(model.leaves_per_cell)
     content = pa.BufferOutputStream()
     pq.write_table(pa.concat_tables(parts).replace_schema_metadata(about), content, use_dictionary=False)
     Files(spark, folder).publish(f"{folder}/{_FILE}", content.getvalue().to_pybytes())
@@ -34,7 +35,8 @@ def load_model(spark: SparkSession, folder: str) -> Quantizer:
     about = {key.decode(): value.decode() for key, value in table.schema.metadata.items()}
     dimension, sub_vectors = int(about["dimension"]), int(about["sub_vectors"])
     codebooks = _as_clustering(table, "codeword", sub_vectors, dimension) if sub_vectors else None
-    return Quantizer(about["metric"], _as_clustering(table, "centroid", 1, dimension), codebooks)
+    coarse = _as_clustering(table, "centroid", 1, dimension)
+    return Quantizer(about["metric"], coarse, codebooks, int(about["leaves_per_cell"]))
 
 
 def read_model(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,21 +2,24 @@
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
 from dataclasses import replace
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from seekframe.columns import ROW_ID, quoted
+from seekframe.columns import DISTANCE, ROW_ID, quoted
 from seekframe.indexes.base import BUCKET, Index
 from seekframe.indexes.model_file import load_model, save_model
 from seekframe.operators.ann import DEFAULT_PROBES, PartitionedVectors, with_true_distance
-from seekframe.operators.knn import NEAREST_FIRST, VectorSpace, nearest_neighbours
+from seekframe.operators.knn import NEAREST_FIRST, VectorSpace, band_of, nearest_neighbours
 from seekframe.operators.lookup import WantedValues
+from seekframe.operators.partitioning import Partitioner, TwoLevelPartitioner, train_two_levels
 from seekframe.operators.quantizer import CODES, PARTITION, Quantizer, train_quantizer
 from seekframe.operators.queries import QueryBatch
-from seekframe.session import spread
+from seekframe.session import materialize, spread
 from seekframe.sources.snapshot import IndexRecord
 from seekframe.sources.store import INDEX_FOLDER
 
@@ -39,23 +42,41 @@ class VectorIndex(Index):
         """The stored model."""
         return load_model(self.store.spark, self.store.path(self.record.model))
 
+    @cached_property
+    def partitioner(self) -> Partitioner:
+        """The model with its stored leaves, if it has two levels."""
+        if self.quantizer.leaves_per_cell == 1:
+            return Partitioner(self.quantizer)
+        return TwoLevelPartitioner(self.quantizer, self.store.spark.read.parquet(self._leaves_folder))
+
+    @property
+    def _leaves_folder(self) -> str:
+        return f"{self.store.path(self.record.model)}/leaves"
+
     def build(self, quantizer: Quantizer | None = None) -> IndexRecord:
         """Train a model unless one is given, store it, and encode all rows. Refreshes reuse the model."""
-        options = self.record.options
-        if quantizer is None:
-            quantizer = train_quantizer(self.table_rows(), self.space, options["partitions"], options["sub_vectors"])
-        self.quantizer = quantizer
         self.record = replace(self.record, model=self.store.new_folder(INDEX_FOLDER, "model-"))
-        save_model(self.store.spark, quantizer, self.store.path(self.record.model))
+        self.partitioner = self._train() if quantizer is None else Partitioner(quantizer)
+        self.quantizer = self.partitioner.quantizer
+        save_model(self.store.spark, self.quantizer, self.store.path(self.record.model))
         return super().build()
 
+    def _train(self) -> Partitioner:
+        partitions, sub_vectors = self.record.options["partitions"], self.record.options["sub_vectors"]
+        if partitions != "two_level":
+            return Partitioner(train_quantizer(self.table_rows(), self.space, partitions, sub_vectors))
+        trained = train_two_levels(self.table_rows(), self.space, sub_vectors)
+        if isinstance(trained, TwoLevelPartitioner):
+            return replace(trained, leaves=materialize(trained.leaves, self._leaves_folder))
+        return trained
+
     def refresh(self, consolidate: bool = False) -> IndexRecord:
         """See ``Index.refresh``. An index that was built without vectors is trained when it is consolidated."""
         return self.build() if consolidate and not len(self.quantizer.centroids) else super().refresh(consolidate)
 
     def derive(self, rows: DataFrame) -> DataFrame:
         """``row_id``, ``partition_id``, ``codes`` and included columns. A model of no vectors encodes none."""
-        return self._encoded(rows).select(ROW_ID, f"_entry.{PARTITION}", f"_entry.{CODES}", *self._included)
+        return self._encoded(rows).select(ROW_ID, PARTITION, CODES, *self._included)
 
     @property
     def _included(self) -> list[str]:
@@ -63,8 +84,8 @@ class VectorIndex(Index):
 
     def _encoded(self, rows: DataFrame) -> DataFrame:
         usable = rows.where(self.space.usable() if len(self.quantizer.centroids) else "false")
-        vectors = spread(usable.select(ROW_ID, quoted(self.space.column), *self._included), ROW_ID)
-        return vectors.withColumn("_entry", self.quantizer.encode(self.space.column))
+        vectors = usable.select(*dict.fromkeys([ROW_ID, quoted(self.space.column), *self._included]))
+        return self.partitioner.assign(spread(vectors, ROW_ID), self.space.column)
 
     def partitioned(
         self, eligible: DataFrame | None = None, decimals: int | None = None, reach: float = 1.0
@@ -78,7 +99,7 @@ class VectorIndex(Index):
             # The join scatters each partition's entries, and they are priced fastest side by side.
             return stored.join(eligible.drop(*set(stored.columns) - {ROW_ID}), ROW_ID).sortWithinPartitions(PARTITION)
 
-        return PartitionedVectors(self.quantizer, replace(self.space, decimals=decimals), entries, reach)
+        return PartitionedVectors(self.partitioner, replace(self.space, decimals=decimals), entries, reach)
 
     def search(
         self,
@@ -111,20 +132,33 @@ class VectorIndex(Index):
             return nearest_neighbours(rows, queries, space).withColumn(INDEXED, F.lit(False))
 
         stored = {field["name"] for field in self.record.entry_schema["fields"]}
-        needs_rows = where or not stored.issuperset(queries.row_columns)
-        vectors = self.partitioned((attributes or rows) if needs_rows else None, decimals, reach)
-        if space.column in queries.row_columns and self.quantizer.sub_vectors:
-            # An estimate could lie outside the band that the true distance was held to.
+
+        def in_index(some: QueryBatch, factor: int | None) -> DataFrame:
+            needs_rows = where or not stored.issuperset(some.row_columns)
+            vectors = self.partitioned((attributes or rows) if needs_rows else None, decimals, reach)
+            if not (factor and vectors.estimates(some)):
+                return vectors.search(some, probes).drop(PARTITION)
+            return self._refined(vectors.search(_for_candidates(some, factor), probes), some, space)
+
+        if band_of(queries) and self.quantizer.sub_vectors:
             refine_factor = refine_factor or 1
-        hits = vectors.search(_for_candidates(queries, refine_factor or 1), probes).withColumn(INDEXED, F.lit(True))
-        if refine_factor and self.quantizer.sub_vectors:
-            hits = with_true_distance(hits, self.table_rows, queries, space)
+            hits = _search_band(queries, space, lambda some: in_index(some, refine_factor))
+        else:
+            hits = in_index(queries, refine_factor)
+        hits = hits.withColumn(INDEXED, F.lit(True))
         newer = self.store.rows_written_after(self.snapshot, self.record.version)
         if newer is not None:
             exact = nearest_neighbours(newer.where(predicate), queries, space)
             hits = hits.unionByName(exact.withColumn(INDEXED, F.lit(False)))
         return queries.best_of(hits, NEAREST_FIRST) if refine_factor or newer is not None else hits
 
+    def _refined(self, candidates: DataFrame, queries: QueryBatch, space: VectorSpace) -> DataFrame:
+        """Measure candidates on their partitions' vectors if the index includes those, else on the table's pages."""
+        vectors = self.table_rows
+        if space.column in self.record.options["include"]:
+            vectors = self.entries(WantedValues(candidates.select(PARTITION)), with_unindexed=False)
+        return with_true_distance(candidates.drop(PARTITION), vectors, queries, space)
+
 
 class FlatVectorIndex(VectorIndex):
     """Each usable vector, whole, under its partition.
@@ -137,7 +171,7 @@ class FlatVectorIndex(VectorIndex):
 
     def derive(self, rows: DataFrame) -> DataFrame:
         """``row_id``, ``partition_id``, the vector and included columns."""
-        return self._encoded(rows).select(ROW_ID, f"_entry.{PARTITION}", quoted(self.space.column), *self._included)
+        return self._encoded(rows).drop(CODES)
 
 
 def _for_candidates(queries: QueryBatch, factor: int) -> QueryBatch:
@@ -146,3 +180,22 @@ def _for_candidates(queries: QueryBatch, factor: int) -> QueryBatch:
         return replace(queries, limit=queries.limit * factor)
     frame = queries.frame.withColumn("_candidates", queries.limits() * factor)
     return replace(queries, frame=frame, limit="_candidates")
+
+
+def _search_band(queries: QueryBatch, space: VectorSpace, refined: Callable[[QueryBatch], DataFrame]) -> DataFrame:
+    """Unranked hits of a compressed index within each query's band of distances, all by their true distance.
+
+    An upper bound only cuts a list short, so such queries are searched by codes, refined, and then cut. Estimates cannot
+    tell which rows lie just above a lower bound, so the others read the true vectors of the partitions that they probe.
+    """
+    band, parts = band_of(queries), []
+    low, high = band.bounds()
+    leaves_out_nearest = low > (-math.inf if space.metric == "dot" else 0) if band.space == space else F.lit(True)
+    if not (hollow := queries.where(leaves_out_nearest)).frame.isEmpty():
+        parts.append(refined(hollow))
+    solid = replace(queries.where(~leaves_out_nearest), conditions=[c for c in queries.conditions if c is not band])
+    if not (parts and solid.frame.isEmpty()):
+        bounds = solid.frame.select(*queries.keys, low.alias("_low"), high.alias("_high"))
+        bounded = refined(solid).join(bounds, list(queries.keys))
+        parts.append(bounded.where(f"{DISTANCE} >= _low AND {DISTANCE} < _high").drop("_low", "_high"))
+    return reduce(DataFrame.unionByName, parts)

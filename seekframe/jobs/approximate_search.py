@@ -5,11 +5,13 @@ Their results depend on a learned model, so the tests bound their error against
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from seekframe.functions.filters import Compare
 from seekframe.indexes.catalog import IndexSpec
 from seekframe.indexes.model_file import read_model, save_model
 from seekframe.indexes.vector import VectorIndex
@@ -25,8 +27,9 @@ from seekframe.session import materialize
 
 HIT_COLUMNS = ["request_id", "rank", "row_id", "_distance"]
 LOG_PROBES = 10
+REFINED_PROBES = 10
 SEARCH_INDEX = IndexSpec.vector("vector", sub_vectors=SEARCH_SUB_VECTORS)
-WHOLE_VECTORS = IndexSpec.vector("vector", partitions="sqrt", compressed=False)
+WHOLE_VECTORS = IndexSpec.vector("vector", partitions="two_level", compressed=False)
 
 
 def _train(work: Workspace, sub_vectors: int | None) -> DataFrame:
@@ -98,12 +101,17 @@ def ann_search_refined(
     spark: SparkSession,
     data_dir: str,
     database_dir: str | None = None,
-    probes: int = DEFAULT_PROBES,
+    probes: int = REFINED_PROBES,
     refine_factor: int = 10,
+    sub_vectors: int = 8,
 ) -> DataFrame:
-    """About the ten nearest passages: the index proposes candidates, and their true distances decide."""
+    """About the ten nearest passages: the index proposes candidates, and their true distances decide.
+
+    Of a large table, only the candidates' pages are read. ``ann_recall_sweep`` shows when to raise the settings.
+    """
     work = Workspace(spark, data_dir, database_dir)
-    return _index(work, SEARCH_INDEX).search(work.requests(), probes, refine_factor).select(*HIT_COLUMNS)
+    index = _index(work, IndexSpec.vector("vector", sub_vectors=sub_vectors))
+    return index.search(work.requests(), probes, refine_factor).select(*HIT_COLUMNS)
 
 
 def ann_cosine_prefiltered(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
@@ -141,7 +149,7 @@ def ann_query_log_by_tenant(spark: SparkSession, data_dir: str, database_dir: st
 
     The index stores the tenant with each vector, so the table is not read.
     """
-    spec = IndexSpec.vector("vector", partitions="sqrt", compressed=False, include=["tenant"])
+    spec = IndexSpec.vector("vector", partitions="two_level", compressed=False, include=["tenant"])
     return _answer_log(Workspace(spark, data_dir, database_dir), spec, within="tenant")
 
 
@@ -168,6 +176,27 @@ def ann_distance_range(
     return _index(work, spec).search(requests, probes, refine_factor, reach=WIDE_REACH).select(*HIT_COLUMNS)
 
 
+def ann_filtered_distance_range(
+    spark: SparkSession,
+    data_dir: str,
+    database_dir: str | None = None,
+    filters: Sequence[Compare] = (SAME_TENANT,),
+    band: WithinDistance = WithinDistance(BODY_VECTORS),
+    probes: int = DEFAULT_PROBES,
+    refine_factor: int = 10,
+) -> DataFrame:
+    """About the ten nearest passages of each saved search's tenant within its band, from one compressed index.
+
+    The index keeps the filtered columns and the vectors beside the codes, so the table is not read. Vectors are read
+    only to refine candidates, and for the searches that have a lower bound.
+    """
+    work = Workspace(spark, data_dir, database_dir)
+    include = list(dict.fromkeys([*(each.row_column for each in filters), "vector"]))
+    index = _index(work, IndexSpec.vector("vector", sub_vectors=SEARCH_SUB_VECTORS, include=include))
+    requests = work.requests(conditions=[*filters, band])
+    return index.search(requests, probes, refine_factor, reach=WIDE_REACH).select(*HIT_COLUMNS)
+
+
 def upsert_optimize_search(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Upsert and expire rows of an indexed table, and search it through its indexes before and after optimising."""
     work = Workspace(spark, data_dir, database_dir)

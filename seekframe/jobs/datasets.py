@@ -35,7 +35,7 @@ def fields(**types: T.DataType) -> list[T.StructField]:
 BODY_VECTORS = VectorSpace("vector", 128)
 TITLE_VECTORS = VectorSpace("title_vector", 8)
 BIT_CODES = VectorSpace("bit_code", 16, "hamming")
-# Code bytes per body vector in indexes that serve searches. With 8, recall sinks as the table grows denser.
+# Code bytes per body vector in indexes whose estimates are shown, or that serve filters and other metrics than l2.
 SEARCH_SUB_VECTORS = 16
 
 _VECTOR = vector_field("vector", BODY_VECTORS.dimension)

@@ -13,9 +13,11 @@ from seekframe.functions.filters import Compare
 from seekframe.functions.vectors import distance
 from seekframe.operators.block_join import best_matches
 from seekframe.operators.block_search import COST
-from seekframe.operators.knn import VectorScorer, VectorSpace, WithinDistance
+from seekframe.operators.code_tables import CodeScorer
+from seekframe.operators.knn import VectorScorer, VectorSpace, band_of
 from seekframe.operators.lookup import Fetchable, WantedValues, fetch
-from seekframe.operators.quantizer import PARTITION, CodeScorer, Quantizer, train_quantizer
+from seekframe.operators.partitioning import Partitioner, train_two_levels
+from seekframe.operators.quantizer import PARTITION
 from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import top_k
 from seekframe.operators.repeated import FINGERPRINT, fingerprinted
@@ -32,13 +34,13 @@ NEIGHBOR = "neighbor_row_id"
 
 @dataclass(frozen=True)
 class PartitionedVectors:
-    """Vectors that a ``Quantizer`` has assigned to partitions.
+    """Vectors that a ``Partitioner`` has assigned to partitions.
 
     ``entries`` returns ``row_id``, ``partition_id``, either the codes or the vector, and the columns that queries
     filter on, for at least the wanted partitions (``None`` asks for all). See ``Quantizer.probe`` for ``reach``.
     """
 
-    quantizer: Quantizer
+    partitioner: Partitioner
     space: VectorSpace
     entries: Callable[[WantedValues | None], DataFrame]
     reach: float = 1.0
@@ -46,19 +48,11 @@ class PartitionedVectors:
     def probe(self, queries: QueryBatch, probes: Column, beyond: Column | None = None) -> DataFrame:
         """Each query's nearest entries within its ``probes`` best partitions, as ``nearest_neighbours`` gives them.
 
-        Over codes, ``_distance`` is an estimate.
+        Hits also have their ``partition_id``. Where the search ``estimates``, so does ``_distance``.
         """
-        usable = queries.frame.where(self.space.usable(queries.vector))
-        routed = usable.withColumn(PARTITION, self.quantizer.probe(queries.vector, probes, self.reach, beyond))
+        routed = self.partitioner.route(queries.where(self.space.usable(queries.vector)), probes, self.reach, beyond)
         entries = self.entries(None if queries.large else WantedValues(routed.select(F.explode_outer(PARTITION))))
-        if not queries.within:
-            return self._nearest(entries, replace(queries, frame=routed, within=PARTITION))
-        # A query meets only its own group's share of each partition.
-        group = f"CAST({quoted(queries.within)} AS {entries.schema[queries.within].dataType.simpleString()})"
-        shares = routed.selectExpr("*", f"transform({PARTITION}, each -> xxhash64(each, {group})) AS _share")
-        conditions = [*queries.conditions, Compare(queries.within, "=", queries.within)]
-        entries = entries.selectExpr("*", f"xxhash64({PARTITION}, {group}) AS _share")
-        return self._nearest(entries, replace(queries, frame=shares, within="_share", conditions=conditions))
+        return self._nearest(*within_partitions(entries, replace(queries, frame=routed)))
 
     def search(self, queries: QueryBatch, probes: int = DEFAULT_PROBES) -> DataFrame:
         """Like ``probe``, but a query whose list comes out short is searched again in all partitions.
@@ -67,10 +61,10 @@ class PartitionedVectors:
         the more partitions the smaller its group is, and the smallest groups are searched whole. A query with a band
         of distances probes past its lower bound, and is searched again only as far as its upper one.
         """
-        band = next((each for each in queries.conditions if isinstance(each, WithinDistance)), None)
+        band = band_of(queries)
         queries, keys = queries.where(self.space.usable(queries.vector)), list(queries.keys)
         hits = materialize(self.probe(*self._with_probes(queries, probes), band and F.col(band.low)))
-        if probes >= len(self.quantizer.centroids) and not queries.within:
+        if probes >= self.partitioner.partitions and not queries.within:
             return hits
         wishes = queries.frame.select(*keys, queries.limits().alias(RANK))
         short = wishes.join(hits, [*keys, RANK], "left_anti").select(*keys)
@@ -80,27 +74,42 @@ class PartitionedVectors:
         if band is None or queries.within:
             widened = self._nearest(self.entries(None), again)
         else:
-            upper_bound = F.expr(f"coalesce(nanvl({quoted(band.high)}, NULL), double('inf'))")
-            widened = self.probe(again, F.lit(probes), upper_bound)
+            widened = self.probe(again, F.lit(probes), band.bounds()[1])
         return hits.join(again.frame, keys, "left_anti").unionByName(materialize(widened))
 
     def _with_probes(self, queries: QueryBatch, probes: int) -> tuple[QueryBatch, Column]:
         """The queries that gain from probing, and how many partitions each needs."""
         if not queries.within:
             return queries, F.lit(probes)
-        partitions = len(self.quantizer.centroids)
+        partitions = self.partitioner.partitions
         sizes = self.entries(None).groupBy(quoted(queries.within)).agg(F.expr("count(*) AS _group_rows"))
         sized = salted_join(queries.frame, sizes, [queries.within], queries.keys)
         needed = F.ceil(queries.limits() / F.col("_group_rows") * partitions * GROUP_ROWS_PER_HIT)
-        sized = sized.withColumn("_probes", F.greatest(F.lit(probes), needed)).where(f"_probes < {partitions}")
-        return replace(queries, frame=materialize(sized)), F.col("_probes")
+        sized = sized.withColumn("_probes", F.greatest(F.lit(probes), needed))
+        gaining = sized.where(f"_probes < least({partitions}, _group_rows)")
+        return replace(queries, frame=materialize(gaining)), F.col("_probes")
+
+    def estimates(self, queries: QueryBatch) -> bool:
+        """Whether distances come from codes. They do not if a filter needs the true vectors anyway."""
+        return self.partitioner.quantizer.sub_vectors > 0 and self.space.column not in queries.row_columns
 
     def _nearest(self, entries: DataFrame, queries: QueryBatch) -> DataFrame:
-        if self.quantizer.sub_vectors:
-            scorer = CodeScorer(self.space, queries.vector, self.quantizer)
+        if self.estimates(queries):
+            scorer = CodeScorer(self.space, queries.vector, self.partitioner.quantizer)
         else:
             scorer = VectorScorer(self.space, queries.vector)
-        return best_matches(entries, queries, scorer).withColumnRenamed(COST, DISTANCE)
+        return best_matches(entries, queries, scorer, carry=[PARTITION]).withColumnRenamed(COST, DISTANCE)
+
+
+def within_partitions(entries: DataFrame, routed: QueryBatch) -> tuple[DataFrame, QueryBatch]:
+    """Both sides of a search in which a query meets only its own group's share of the partitions that it lists."""
+    if not routed.within:
+        return entries, replace(routed, within=PARTITION)
+    group = f"CAST({quoted(routed.within)} AS {entries.schema[routed.within].dataType.simpleString()})"
+    shares = routed.frame.selectExpr("*", f"transform({PARTITION}, each -> xxhash64(each, {group})) AS _share")
+    conditions = [*routed.conditions, Compare(routed.within, "=", routed.within)]
+    entries = entries.selectExpr("*", f"xxhash64({PARTITION}, {group}) AS _share")
+    return entries, replace(routed, frame=shares, within="_share", conditions=conditions)
 
 
 def with_true_distance(candidates: DataFrame, rows: Fetchable, queries: QueryBatch, space: VectorSpace) -> DataFrame:
@@ -122,14 +131,14 @@ def related_rows(
     """For every row, about the nearest others: ``row_id``, ``rank``, ``neighbor_row_id`` and ``_distance``.
 
     Equal vectors are searched for once, and only as many of them are searched among as can appear
-    in one list, so a crowd of copies costs no more than a single vector. The number of partitions
-    grows with the table. See ``Quantizer.probe`` for ``probes`` and ``reach``.
+    in one list, so a crowd of copies costs no more than a single vector. With two levels of partitions, the work
+    per row grows as the cube root of the table. See ``Quantizer.probe`` for ``probes`` and ``reach``.
     """
     vectors = fingerprinted(rows.where(space.usable()).select(ROW_ID, quoted(space.column)), [space.column])
-    quantizer = train_quantizer(rows, space, "sqrt")
-    contenders = top_k(vectors, FINGERPRINT, [ROW_ID], limit + 1)
-    entries = materialize(contenders.withColumn(PARTITION, quantizer.encode(space.column)[PARTITION]))
-    partitioned = PartitionedVectors(quantizer, space, lambda wanted: entries, reach)
+    contenders = materialize(top_k(vectors, FINGERPRINT, [ROW_ID], limit + 1))
+    partitioner = train_two_levels(contenders, space)
+    entries = materialize(partitioner.assign(contenders, space.column))
+    partitioned = PartitionedVectors(partitioner, space, lambda wanted: entries, reach)
 
     leaders = entries.where(f"{RANK} = 1").withColumnRenamed(ROW_ID, "_leader")
     queries = QueryBatch(leaders, ["_leader"], limit + 1, vector=space.column, large=True)

@@ -107,6 +107,14 @@ def _starting_points(candidates: np.ndarray, weights: np.ndarray, k: int) -> np.
     return centroids
 
 
+def cluster_locally(points: np.ndarray, k: int) -> Clustering:
+    """Up to ``k`` centroids for a bounded, non-empty sample of points. Each is the nearest to at least one of them."""
+    centroids = _starting_points(points, np.ones(len(points)), k)
+    sums = _sums_by_centroid(points, centroids)
+    used = sums[:, -2] > 0
+    return Clustering(centroids[None, used], sums[None, used, -2], sums[None, used, -1], [float(sums[:, -1].sum())])
+
+
 def _in_spaces(points: np.ndarray, spaces: int) -> np.ndarray:
     """Vectors as sub-spaces by vectors by elements."""
     return points.reshape(len(points), spaces, points.shape[1] // spaces).transpose(1, 0, 2)

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seekframe.columns import DISTANCE, ROW_ID
+from seekframe.columns import DISTANCE, ROW_ID, quoted
 from seekframe.functions.arrays import as_matrix
 from seekframe.functions.vectors import Metric, is_usable, resolve_metric
 from seekframe.operators.block_join import best_matches
@@ -170,6 +170,11 @@ class WithinDistance:
         """The query vector and both bounds."""
         return [self.query_column, self.low, self.high]
 
+    def bounds(self) -> tuple[Column, Column]:
+        """The queries' lower and upper bound, each infinite where it is open."""
+        limits = (self.low, F.lit(-np.inf)), (self.high, F.lit(np.inf))
+        return tuple(F.coalesce(F.nanvl(F.col(quoted(name)).cast("double"), open_), open_) for name, open_ in limits)
+
     def admits(self, queries: pa.RecordBatch, rows: pa.RecordBatch) -> np.ndarray:
         """The verdicts as a matrix of queries by rows. Pairs close to a bound are measured exactly."""
         low, high = (queries[name].to_numpy(zero_copy_only=False) for name in (self.low, self.high))
@@ -201,6 +206,11 @@ class WithinDistance:
         return verdicts
 
 
+def band_of(queries: QueryBatch) -> WithinDistance | None:
+    """The queries' band of distances, if they have one."""
+    return next((each for each in queries.conditions if isinstance(each, WithinDistance)), None)
+
+
 def _usable_in_batch(vectors: pa.Array, space: VectorSpace) -> np.ndarray:
     """``VectorSpace.usable`` for vectors that are already in a task."""
     lengths = pc.binary_length(vectors) if space.metric == "hamming" else pc.list_value_length(vectors)

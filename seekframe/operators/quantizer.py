@@ -7,9 +7,10 @@ centroid is cut into sub-vectors, and each is stored as the one-byte number of i
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from contextlib import AbstractContextManager
+from dataclasses import dataclass, replace
 from functools import partial
-from typing import Literal
+from typing import ClassVar, Literal
 
 import numpy as np
 import pyarrow as pa
@@ -19,9 +20,8 @@ from pyspark.sql import functions as F
 from seekframe.columns import ROW_ID, quoted
 from seekframe.functions.arrays import as_binary, as_byte_matrix, as_lists, as_matrix
 from seekframe.functions.vectors import Metric
-from seekframe.operators.distances import VectorBlock
-from seekframe.operators.kmeans import Clustering, nearest_centroid, training_set
-from seekframe.operators.knn import VectorScorer, VectorSpace
+from seekframe.operators.kmeans import Clustering, TrainingSet, nearest_centroid, training_set
+from seekframe.operators.knn import VectorSpace
 from seekframe.session import spread
 
 PARTITION = "partition_id"
@@ -33,7 +33,7 @@ CODEBOOK_TOLERANCE = 0.02
 
 _QUERIES_AT_ONCE = 512
 
-PartitionCount = int | Literal["sqrt"] | None
+PartitionCount = int | Literal["two_level"] | None
 
 
 def default_sub_vectors(dimension: int) -> int:
@@ -41,7 +41,7 @@ def default_sub_vectors(dimension: int) -> int:
     return dimension // max(width for width in range(1, 17) if dimension % width == 0)
 
 
-def _as_points(vectors: np.ndarray, metric: Metric) -> np.ndarray:
+def as_points(vectors: np.ndarray, metric: Metric) -> np.ndarray:
     """Cosine ignores length, so its vectors are clustered and coded on the unit sphere."""
     points = vectors.astype(np.float64)
     return points / np.sqrt(np.square(points).sum(axis=1, keepdims=True)) if metric == "cosine" else points
@@ -54,13 +54,55 @@ def _least_first(scores: np.ndarray, count: int) -> np.ndarray:
     return np.take_along_axis(least, order, axis=1).astype(np.int32)
 
 
+@dataclass(frozen=True)
+class Probing:
+    """How queries choose among centroids. ``reach`` multiplies a query's number of them by ``widening`` at most."""
+
+    TYPE: ClassVar[str] = "struct<distance: double, number: int>"
+
+    metric: Metric
+    reach: float = 1.0
+    widening: float = math.inf
+
+    def best(
+        self, points: np.ndarray, centroids: np.ndarray, counts: np.ndarray, floors: np.ndarray, first_number: int = 0
+    ) -> pa.Array:
+        """For each point a list of ``TYPE``: ``counts`` more than lie below its floor, or all within reach if more."""
+        wanted, numbers, distances = counts.astype(np.int64), [np.empty(0, np.int32)], [np.empty(0)]
+        for start in range(0, len(points), _QUERIES_AT_ONCE):
+            part = slice(start, start + _QUERIES_AT_ONCE)
+            to_all = self._distances(points[part], centroids)
+            near = (to_all < self.reach * np.maximum(to_all.min(axis=1, keepdims=True), 0)).sum(axis=1)
+            near = np.minimum(near * (self.metric != "dot"), self.widening * np.maximum(wanted[part], 1))
+            wanted[part] = np.clip(wanted[part] + (to_all < floors[part, None]).sum(axis=1), near, len(centroids))
+            ranking = _least_first(to_all, wanted[part].max())
+            chosen = np.arange(ranking.shape[1]) < wanted[part, None]
+            numbers.append(ranking[chosen] + first_number)
+            distances.append(np.take_along_axis(to_all, ranking, axis=1)[chosen])
+        found = pa.StructArray.from_arrays([np.concatenate(distances), np.concatenate(numbers)], ["distance", "number"])
+        return pa.ListArray.from_arrays(np.append(0, np.cumsum(wanted)).astype(np.int32), found)
+
+    def _distances(self, points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+        """Points by centroids, in the unit of the metric. Between unit vectors, cosine is half the squared distance."""
+        products = points @ centroids.T
+        if self.metric == "dot":
+            return 1 - products
+        squared = np.square(centroids).sum(axis=1) - 2 * products + np.square(points).sum(axis=1, keepdims=True)
+        return squared / 2 if self.metric == "cosine" else squared
+
+
 @dataclass(frozen=True)
 class Quantizer:
-    """A trained model. Without ``codebooks`` it only partitions, and vectors are kept whole."""
+    """A trained model, which every task receives. Without ``codebooks`` it only partitions, and vectors stay whole.
+
+    With several ``leaves_per_cell``, each centroid is that of a cell with so many partition numbers to itself; see
+    ``seekframe.operators.partitioning``.
+    """
 
     metric: Metric
     coarse: Clustering
     codebooks: Clustering | None = None
+    leaves_per_cell: int = 1
 
     @property
     def centroids(self) -> np.ndarray:
@@ -79,7 +121,7 @@ class Quantizer:
 
     def split(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The partition of each vector, and what is left of it after subtracting that centroid."""
-        points = _as_points(vectors, self.metric)
+        points = as_points(vectors, self.metric)
         partitions = nearest_centroid(points, self.centroids)
         return partitions, points - self.centroids[partitions]
 
@@ -96,10 +138,14 @@ class Quantizer:
 
         return F.arrow_udf(encode_batch, f"{PARTITION} int, {CODES} binary")(quoted(vector))
 
+    def cells_of(self, partitions: pa.Array) -> np.ndarray:
+        """The numbers of the centroids that the codes in these partitions are relative to."""
+        return partitions.to_numpy() // self.leaves_per_cell
+
     def reconstruct(self, partitions: pa.Array, codes: pa.Array) -> np.ndarray:
         """The vectors that index entries stand for: centroid plus codewords."""
         codewords = self.codebooks.centroids[np.arange(self.sub_vectors), as_byte_matrix(codes, self.sub_vectors)]
-        return self.centroids[partitions.to_numpy()] + codewords.reshape(-1, self.dimension)
+        return self.centroids[self.cells_of(partitions)] + codewords.reshape(-1, self.dimension)
 
     def decode(self, partition: str = PARTITION, codes: str = CODES) -> Column:
         """``reconstruct`` as a column of float vectors."""
@@ -123,72 +169,47 @@ class Quantizer:
         """
 
         def probe_batch(vectors: pa.Array, counts: pa.Array, floors: pa.Array) -> pa.Array:
-            points = _as_points(as_matrix(vectors, self.dimension), self.metric)
-            wanted, floors = counts.to_numpy().astype(np.int64), floors.to_numpy(zero_copy_only=False)[:, None]
-            chosen = [np.empty(0, np.int32)]
-            for start in range(0, len(points), _QUERIES_AT_ONCE):
-                part = slice(start, start + _QUERIES_AT_ONCE)
-                distances = self._distances_to_centroids(points[part])
-                near = (distances < reach * np.maximum(distances.min(axis=1, keepdims=True), 0)).sum(axis=1)
-                passed = (distances < np.maximum(floors[part], reach * floors[part])).sum(axis=1)
-                wanted[part] = np.clip(wanted[part] + passed, near * (self.metric != "dot"), len(self.centroids))
-                ranking = _least_first(distances, wanted[part].max())
-                chosen.append(ranking[np.arange(ranking.shape[1]) < wanted[part, None]])
-            return pa.ListArray.from_arrays(np.append(0, np.cumsum(wanted)).astype(np.int32), np.concatenate(chosen))
-
-        floor = (F.lit(None) if beyond is None else beyond).cast("double")
-        return F.arrow_udf(probe_batch, "array<int>")(quoted(vector), count, floor)
+            points = as_points(as_matrix(vectors, self.dimension), self.metric)
+            floors = floors.to_numpy(zero_copy_only=False)
+            best = probing.best(points, self.centroids, counts.to_numpy(), np.maximum(floors, reach * floors))
+            return pa.ListArray.from_arrays(best.offsets, best.values.field("number"))
 
-    def _distances_to_centroids(self, points: np.ndarray) -> np.ndarray:
-        """Points by centroids, in the unit of the metric. Between unit vectors, cosine is half the squared distance."""
-        products = points @ self.centroids.T
-        if self.metric == "dot":
-            return 1 - products
-        squared = np.square(self.centroids).sum(axis=1) - 2 * products + np.square(points).sum(axis=1, keepdims=True)
-        return squared / 2 if self.metric == "cosine" else squared
+        probing, floor = Probing(self.metric, reach), (F.lit(None) if beyond is None else beyond).cast("double")
+        return F.arrow_udf(probe_batch, "array<int>")(quoted(vector), count, floor)
 
 
 def train_quantizer(
-    rows: DataFrame, space: VectorSpace, partitions: PartitionCount = None, sub_vectors: int | None = None
+    rows: DataFrame, space: VectorSpace, partitions: int | None = None, sub_vectors: int | None = None
 ) -> Quantizer:
-    """Learn a model from all usable vectors.
+    """Learn one level of ``partitions`` from all usable vectors; by default the root of their number, up to 256."""
+    if partitions is not None and partitions < 1:
+        raise ValueError(f"partitions must be positive, not {partitions}")
+    with _training_set(rows, space, sub_vectors) as training:
+        count = partitions or min(DEFAULT_PARTITIONS, math.isqrt(training.count))
+        coarse = training.viewed(partial(as_points, metric=space.metric)).cluster(count)
+        return _with_codebooks(Quantizer(space.metric, coarse), training, sub_vectors)
 
-    ``partitions`` is an exact number, or ``"sqrt"`` for the square root of the number of vectors, which suits a
-    table that keeps growing. By default it is that square root, up to 256. Every task receives the whole model.
-    """
+
+def train_codebooks(model: Quantizer, rows: DataFrame, space: VectorSpace, sub_vectors: int | None) -> Quantizer:
+    """The ``model`` with codebooks for what its centroids leave of the vectors, if ``sub_vectors`` are wanted."""
+    if sub_vectors is None:
+        return model
+    with _training_set(rows, space, sub_vectors) as training:
+        return _with_codebooks(model, training, sub_vectors)
+
+
+def _training_set(rows: DataFrame, space: VectorSpace, sub_vectors: int | None) -> AbstractContextManager[TrainingSet]:
     if space.metric == "hamming":
-        raise ValueError("binary codes are searched exactly and take no vector index")
-    if partitions not in (None, "sqrt") and partitions < 1:
-        raise ValueError(f"partitions must be positive, not {partitions}")
+        raise ValueError("binary codes have no centroids; they are indexed by their substrings")
     if sub_vectors is not None and (sub_vectors <= 0 or space.dimension % sub_vectors):
         raise ValueError(f"{sub_vectors} sub-vectors do not divide a vector of {space.dimension} elements")
-    as_points = partial(_as_points, metric=space.metric)
     vectors = spread(rows.where(space.usable()).select(ROW_ID, quoted(space.column)), ROW_ID).drop(ROW_ID)
+    return training_set(vectors, space.dimension)
 
-    with training_set(vectors, space.dimension) as training:
-        root = math.isqrt(training.count)
-        count = {None: min(DEFAULT_PARTITIONS, root), "sqrt": root}.get(partitions, partitions)
-        coarse = training.viewed(as_points).cluster(count)
-        partitioner = Quantizer(space.metric, coarse)
-        if sub_vectors is None:
-            return partitioner
-        with training.transformed(lambda block: partitioner.split(block)[1]) as residuals:
-            codebooks = residuals.cluster(min(CODEWORDS, training.count), sub_vectors, CODEBOOK_TOLERANCE)
-    return Quantizer(space.metric, coarse, codebooks)
 
-
-@dataclass(frozen=True)
-class CodeScorer(VectorScorer):
-    """Prices index entries by the distance from the query to the vector that they stand for."""
-
-    quantizer: Quantizer
-
-    @property
-    def row_columns(self) -> list[str]:
-        """The entry's partition and codes."""
-        return [PARTITION, CODES]
-
-    def prepare(self, rows: pa.RecordBatch) -> VectorBlock:
-        """The entries, decoded."""
-        decoded = self.quantizer.reconstruct(rows[PARTITION], rows[CODES])
-        return VectorBlock(decoded, self.query_column, self.space.metric, self.space.decimals)
+def _with_codebooks(model: Quantizer, training: TrainingSet, sub_vectors: int | None) -> Quantizer:
+    if sub_vectors is None:
+        return model
+    with training.transformed(lambda block: model.split(block)[1]) as residuals:
+        codebooks = residuals.cluster(min(CODEWORDS, training.count), sub_vectors, CODEBOOK_TOLERANCE)
+    return replace(model, codebooks=codebooks)

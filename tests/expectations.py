@@ -116,15 +116,24 @@ def ann_query_log_by_tenant(db):
     check_lists(db, exact, 0.9, "query_id")
 
 
-def ann_distance_range(db):
-    measure(db, f"if({sql.in_band('_distance')}, {sql.l2()}, NULL)")
+def ann_distance_range(db, eligible="true"):
+    measure(db, f"if({sql.in_band('_distance')} AND {eligible}, {sql.l2()}, NULL)")
     in_order = "dense_rank() OVER (PARTITION BY request_id ORDER BY _distance, row_id)"
     assert not rows(db, f"FROM result QUALIFY rank <> {in_order}")
     assert not rows(db, "SELECT request_id FROM result GROUP BY 1 HAVING count(*) <> max(rank) OR count(*) > 10")
-    exact = sql.nearest(where=sql.in_band(sql.l2()))
-    note_truth(db, exact)
-    good = value(db, "SELECT count(*) FROM result JOIN truth USING (request_id) WHERE _distance <= reach")
-    assert good >= 0.9 * value(db, "SELECT coalesce(sum(hits), 0) FROM truth")
+    note_truth(db, sql.nearest(where=f"{sql.in_band(sql.l2())} AND {eligible}"))
+    check_good_share(db)
+
+
+def check_good_share(db, requests="true"):
+    truth = f"(FROM truth JOIN search_requests USING (request_id) WHERE {requests})"
+    good = value(db, f"SELECT count(*) FROM result JOIN {truth} USING (request_id) WHERE _distance <= reach")
+    assert good >= 0.9 * value(db, f"SELECT coalesce(sum(hits), 0) FROM {truth}")
+
+
+def ann_filtered_distance_range(db):
+    ann_distance_range(db, "(q.tenant IS NULL OR p.tenant = q.tenant)")
+    check_good_share(db, "tenant IS NOT NULL AND (NOT isnan(min_distance) OR NOT isnan(max_distance))")
 
 
 def upsert_optimize_search(db):

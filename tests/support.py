@@ -5,10 +5,13 @@ from collections import Counter
 from collections.abc import Callable
 
 import duckdb
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StringType, StructField, StructType
 
 from seekframe import session, vector_field
+from seekframe.functions.arrays import as_lists
 from seekframe.jobs.datasets import SCHEMAS
 from seekframe.operators import block_join, block_search, bm25, changes, lookup, skew
 from seekframe.sources import row_ranges, store
@@ -23,6 +26,18 @@ def ramp(count: int, start: int = 0) -> list[dict]:
     return [{"id": str(number), "vector": [float(number)] * DIMENSION} for number in range(start, start + count)]
 
 
+def clustered(count: int) -> np.ndarray:
+    """Vectors of 16 elements around forty centres that lie well apart."""
+    dice = np.random.default_rng(count)
+    return (dice.choice(dice.normal(0, 6, (40, 16)), count) + dice.normal(size=(count, 16))).astype(np.float32)
+
+
+def vector_rows(spark: SparkSession, vectors: np.ndarray) -> DataFrame:
+    """``row_id`` from 0, and each vector as ``v``."""
+    rows = pa.table({"row_id": np.arange(len(vectors)), "v": as_lists(vectors.astype(np.float32))})
+    return session.materialize(spark.createDataFrame(rows).repartition(3))
+
+
 def values(frame: DataFrame, *columns: str) -> list:
     """The values of one column, or the tuples of several, in the frame's order."""
     rows = frame.select(*(columns or frame.columns)).collect()
