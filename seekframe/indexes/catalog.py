@@ -9,16 +9,18 @@ from typing import Any
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql.types import StringType
+from pyspark.sql.types import BinaryType, StringType
 
 from seekframe.columns import VERSION, literal, require_columns
 from seekframe.errors import AlreadyExistsError, NotFoundError, SchemaError
 from seekframe.functions.text import resolve_tokenizer
 from seekframe.functions.vectors import resolve_metric
 from seekframe.indexes.base import Index
+from seekframe.indexes.hamming import HammingIndex
 from seekframe.indexes.scalar import BitmapIndex, BTreeIndex, LabelListIndex, ScalarIndex
 from seekframe.indexes.text import TextIndex
 from seekframe.indexes.vector import FlatVectorIndex, VectorIndex
+from seekframe.operators.multi_index import default_substrings
 from seekframe.operators.quantizer import PartitionCount, Quantizer, default_sub_vectors
 from seekframe.session import concurrently
 from seekframe.sources.schema import vector_dimensions
@@ -26,7 +28,8 @@ from seekframe.sources.snapshot import IndexRecord, Snapshot
 from seekframe.sources.store import RowStore
 
 INDEX_KINDS: dict[str, type[Index]] = {
-    kind.kind: kind for kind in (BTreeIndex, BitmapIndex, LabelListIndex, TextIndex, VectorIndex, FlatVectorIndex)
+    kind.kind: kind
+    for kind in (BTreeIndex, BitmapIndex, LabelListIndex, TextIndex, VectorIndex, FlatVectorIndex, HammingIndex)
 }
 
 
@@ -61,13 +64,22 @@ class IndexSpec:
         sub_vectors: int | None = None,
         compressed: bool = True,
         include: Sequence[str] = (),
+        code_bytes: int | None = None,
     ) -> IndexSpec:
         """An IVF-PQ index, or with ``compressed=False`` one that keeps whole vectors in its partitions.
 
         ``sub_vectors`` must divide the vector length; by default each has up to 16 elements.
-        See ``train_quantizer`` for ``partitions``. The ``include`` columns are stored with the entries, so that
-        searches can filter on them without a join with the table.
+        ``partitions`` is a number, by default up to 256, or ``"two_level"`` for as many as suit a table of any size.
+        The ``include`` columns are stored with the entries, so that searches can filter on them without a join with
+        the table. If the vector column is among them, searches refine without the table too.
+
+        The metric ``hamming`` gives an exact index on binary codes of ``code_bytes``, cut into ``sub_vectors``.
         """
+        if resolve_metric(metric) == "hamming":
+            if not code_bytes:
+                raise ValueError("an index under the Hamming metric needs code_bytes, the length of the codes")
+            shape = {"dimension": code_bytes, "sub_vectors": sub_vectors or default_substrings(code_bytes)}
+            return cls(HammingIndex.kind, [column], {"metric": "hamming", **shape})
         kind = VectorIndex.kind if compressed else FlatVectorIndex.kind
         model = {"partitions": partitions, "sub_vectors": sub_vectors, "include": list(include)}
         return cls(kind, [column], {"metric": resolve_metric(metric), **model})
@@ -185,6 +197,9 @@ def _as_record(spec: IndexSpec, snapshot: Snapshot) -> IndexRecord:
     if spec.kind == TextIndex.kind:
         if not spec.columns or any(snapshot.schema[name].dataType != StringType() for name in spec.columns):
             raise SchemaError(f"a text index needs text columns, not {list(spec.columns)}")
+    elif spec.kind == HammingIndex.kind:
+        if snapshot.schema[spec.columns[0]].dataType != BinaryType():
+            raise SchemaError(f"the Hamming metric needs a binary column, not {spec.columns[0]}")
     elif issubclass(INDEX_KINDS[spec.kind], VectorIndex):
         dimension = vector_dimensions(snapshot.schema).get(spec.columns[0])
         if dimension is None or (spec.model and spec.model.dimension != dimension):

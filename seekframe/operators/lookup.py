@@ -23,10 +23,11 @@ class WantedValues:
     """The non-null values of a DataFrame of one column.
 
     A list that passes a size check becomes an ``IN`` filter, with which Spark skips folders, row
-    groups and pages. A longer one is applied as a semi join.
+    groups and pages. A longer one is applied as a semi join, unless the caller need not have ``exactly`` these values.
     """
 
-    def __init__(self, values: DataFrame):
+    def __init__(self, values: DataFrame, exactly: bool = True):
+        self._exactly = exactly
         self.values = values.toDF("value").where("value IS NOT NULL").distinct()
 
     @cached_property
@@ -52,9 +53,9 @@ class WantedValues:
     def keep(self, rows: DataFrame, column: str) -> DataFrame:
         """The rows whose ``column`` holds a wanted value."""
         listed = self.as_filter(column)
-        if listed is None:
+        if listed is None and self._exactly:
             return rows.join(self.values.toDF(column), column, "left_semi").select(*map(quoted, rows.columns))
-        return rows.where(listed)
+        return rows.where(listed or "true")
 
     def keep_buckets(self, rows: DataFrame, column: str, bucket: str, buckets: int) -> DataFrame:
         """Skip the buckets that hold no wanted value, however many are wanted. ``bucket`` is ``bucket_of(column)``."""

@@ -17,6 +17,7 @@ from seekframe.errors import NotFoundError, SchemaError
 from seekframe.functions.arrays import as_lists
 from seekframe.functions.vectors import resolve_metric
 from seekframe.indexes.catalog import IndexCatalog
+from seekframe.indexes.hamming import HammingIndex
 from seekframe.indexes.text import TextIndex
 from seekframe.indexes.vector import INDEXED, VectorIndex
 from seekframe.operators.ann import DEFAULT_PROBES
@@ -222,6 +223,8 @@ class Search:
                 return nearest_neighbours(packed(rows), queries, space, carry=[_SHOWN])
             if index is None:
                 vector_hits = [nearest_neighbours(rows, queries, space)]
+            elif isinstance(index, HammingIndex):
+                vector_hits = [index.search(queries, rows if where else None)]
             else:
                 probes = self._probes or DEFAULT_PROBES
                 found = index.search(queries, probes, self._refine_factor, where, self._decimals, attributes=rows)
@@ -249,15 +252,15 @@ class Search:
             columns["query_vector"] = as_lists(np.atleast_2d(self._vectors))
         return self.store.spark.createDataFrame(pa.table(columns))
 
-    def _vector_source(self, snapshot: Snapshot) -> tuple[VectorIndex | None, VectorSpace]:
+    def _vector_source(self, snapshot: Snapshot) -> tuple[VectorIndex | HammingIndex | None, VectorSpace]:
         """The space to measure in, and the index that serves it, if there is one."""
-        indexes = IndexCatalog(self.store).all(snapshot)
-        index = next((i for i in indexes if isinstance(i, VectorIndex) and i.space.column == self._vector_column), None)
+        indexes = (i for i in IndexCatalog(self.store).all(snapshot) if isinstance(i, VectorIndex | HammingIndex))
+        index = next((index for index in indexes if index.space.column == self._vector_column), None)
         metric = self._metric or (index.space.metric if index else "l2")
         dimension = len(self._vectors) if isinstance(self._vectors, bytes) else self._vectors.shape[-1]
         if (metric == "hamming") != isinstance(self._vectors, bytes):
             raise ValueError("Hamming distance is for binary codes, and the only metric for them")
-        serves = index is not None and index.space.metric == metric and self._use_index
+        serves = index and (index.space.metric, index.space.dimension) == (metric, dimension) and self._use_index
         return index if serves else None, VectorSpace(self._vector_column, dimension, metric, self._decimals)
 
     def _text_source(self, snapshot: Snapshot) -> TextSource:
