@@ -15,6 +15,7 @@ from seekframe.jobs.workspace import Workspace
 from seekframe.jobs.writes import merging
 from seekframe.operators.history import upsert_history
 from seekframe.operators.knn import VectorSpace, WithinDistance, nearest_neighbours
+from seekframe.operators.pruned_knn import pruned_neighbours
 from seekframe.operators.queries import QueryBatch
 from seekframe.plans.filtered import nearest_as_of, nearest_with_any_label
 from seekframe.sources.schema import split_rejects
@@ -72,6 +73,16 @@ def knn_batch_hamming(spark: SparkSession, data_dir: str) -> DataFrame:
     return hits.selectExpr("request_id", "rank", "row_id", "int(_distance) AS _distance")
 
 
+def hamming_index_search(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+    """Each saved search's ten nearest binary codes, exactly, from an index that spares it most comparisons."""
+    work = Workspace(spark, data_dir, database_dir)
+    table = work.stored_passages()
+    (index,) = table.indexes.ensure(IndexSpec.vector(BIT_CODES.column, "hamming", code_bytes=BIT_CODES.dimension))
+    work.save("index_statistics", table.indexes.statistics())
+    hits = index.search(work.requests(vector="bit_code"))
+    return hits.selectExpr("request_id", "rank", "row_id", "int(_distance) AS _distance")
+
+
 def knn_prefilter(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each saved search's ten nearest passages among those that pass its filters."""
     work = Workspace(spark, data_dir)
@@ -94,12 +105,15 @@ def knn_distance_range(spark: SparkSession, data_dir: str) -> DataFrame:
     return _nearest(work, work.requests(conditions=[WithinDistance(BODY_VECTORS)]))
 
 
-def knn_radius_join(spark: SparkSession, data_dir: str) -> DataFrame:
-    """All passages within the band of each saved search that has an upper bound, however many."""
+def knn_radius_join(spark: SparkSession, data_dir: str, cells: int | None = None) -> DataFrame:
+    """All passages within the band of each saved search that has an upper bound, however many.
+
+    See ``pruned_neighbours`` for ``cells``.
+    """
     work = Workspace(spark, data_dir)
     requests = work.requests(limit=None, conditions=[WithinDistance(BODY_VECTORS)])
     bounded = requests.where("abs(max_distance) < double('inf')")
-    return nearest_neighbours(work.read("passages"), bounded, BODY_VECTORS)
+    return pruned_neighbours(work.read("passages"), bounded, BODY_VECTORS, cells)
 
 
 def knn_typed_vectors(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
@@ -112,10 +126,14 @@ def knn_typed_vectors(spark: SparkSession, data_dir: str, database_dir: str | No
     return _nearest(work, QueryBatch(unpacked, ["request_id"]), replace(BODY_VECTORS, decimals=6))
 
 
-def knn_query_log(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each logged query's ten nearest passages of its own tenant."""
+def knn_query_log(spark: SparkSession, data_dir: str, cells: int | None = None) -> DataFrame:
+    """Each logged query's ten nearest passages of its own tenant.
+
+    Large tenants are sorted into ``cells``, most of which a query can skip; see ``pruned_neighbours``.
+    """
     work = Workspace(spark, data_dir)
-    return work.answer_log(["query_vector"], partial(_nearest, work), within="tenant")
+    search = partial(pruned_neighbours, work.read("passages"), space=BODY_VECTORS, cells=cells)
+    return work.answer_log(["query_vector"], search, within="tenant").select("query_id", "rank", "row_id", "_distance")
 
 
 def knn_label_filtered(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:

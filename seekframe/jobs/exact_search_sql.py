@@ -39,6 +39,8 @@ KNN_BATCH_HAMMING = "FROM " + nearest(
     takes_part="octet_length(q.bit_code) = 16 AND octet_length(p.bit_code) = 16",
 )
 
+HAMMING_INDEX_SEARCH = KNN_BATCH_HAMMING
+
 KNN_PREFILTER = f"""
     SELECT request_id, rank, row_id, id, _distance FROM {nearest(where=PASSES_FILTERS)} JOIN passages USING (row_id)"""
 
