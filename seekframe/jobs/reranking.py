@@ -1,13 +1,19 @@
-"""Reranking the result lists of outside retrievers."""
+"""Reranking the result lists of outside retrievers, and measuring what that gains."""
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from dataclasses import replace
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from seekframe.jobs.datasets import BODY_VECTORS
 from seekframe.jobs.workspace import Workspace
+from seekframe.operators.evaluation import Judgements
 from seekframe.operators.learned_rerank import CandidateFeatures, LearnedReranker, pairwise_quality
 from seekframe.operators.rerank import RankedLists, ReciprocalRankFusion, Reranker, WeightedBlend
+from seekframe.session import materialize
 
 FUSION = ReciprocalRankFusion(decimals=9)
 HIT_COLUMNS = ["rank", "row_id", "_relevance_score"]
@@ -66,3 +72,20 @@ def rerank_learned(spark: SparkSession, data_dir: str, database_dir: str | None
     held_out = grades.join(earlier, "query_id", "left_anti")
     work.report("held_out_quality", pairwise_quality(stored, held_out, ["query_id"])._asdict())
     return stored
+
+
+def evaluate_rankings(spark: SparkSession, data_dir: str, constants: Sequence[int] = (1, 10, 60, 100)) -> DataFrame:
+    """Mean NDCG at ten of the text lists, the vector lists and their fusion with each of some ``constants``.
+
+    It tells whether fusing beats either list alone in the raters' eyes, and which constant to fuse with.
+    """
+    work = Workspace(spark, data_dir)
+    judgements, lists = Judgements(work.read("relevance_grades"), ["query_id"]), _lists(work, HYBRID_LISTS)
+    entries = materialize(lists.entries)
+
+    def measure(method: str, chosen: str, k: int) -> DataFrame:
+        ranking = replace(FUSION, k=k).rerank(replace(lists, entries=entries.where(chosen)), judgements.depth)
+        return judgements.summary(ranking).selectExpr(f"'{method}' AS method", f"{k} AS k", "*")
+
+    alone = [measure("text", "list_no = 0", FUSION.k), measure("vector", "list_no = 1", FUSION.k)]
+    return reduce(DataFrame.union, [*alone, *(measure("fused", HYBRID_LISTS, k) for k in dict.fromkeys(constants))])

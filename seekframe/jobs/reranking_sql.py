@@ -36,3 +36,25 @@ RERANK_MERGE_RESULTS = f"""
           QUALIFY row_number() OVER (PARTITION BY query_id, row_id ORDER BY list_no DESC, hit_pos) = 1)"""
 
 RERANK_CUSTOM_SCORER = blended(_ENTRIES, "query_id")
+
+EVALUATE_RANKINGS = f"""
+    WITH methods(method, k, lists) AS (
+        VALUES ('text', 60, [0]), ('vector', 60, [1]) UNION ALL SELECT 'fused', unnest([1, 10, 60, 100]), [0, 1]),
+    placed AS (
+        SELECT *, row_number() OVER (PARTITION BY query_id, list_no ORDER BY hit_pos) - 1 AS place FROM {_ENTRIES}),
+    scored AS (
+        SELECT method, k, query_id, row_id, round(sum(1 / (k + place)), 9) AS score
+        FROM placed JOIN methods ON list_contains(lists, list_no) GROUP BY ALL),
+    ranked AS (
+        SELECT *, row_number() OVER (PARTITION BY method, k, query_id ORDER BY score DESC, row_id) AS rank FROM scored),
+    gains AS (
+        SELECT query_id, row_id, avg(grade) AS gain,
+               row_number() OVER (PARTITION BY query_id ORDER BY gain DESC) AS best
+        FROM relevance_grades WHERE grade BETWEEN 0 AND 3 GROUP BY query_id, row_id),
+    ideals AS (
+        SELECT query_id, sum(gain / log2(best + 1)) AS ideal FROM gains WHERE best <= 10 AND gain > 0 GROUP BY 1),
+    gained AS (
+        SELECT method, k, sum(gain / log2(rank + 1) / ideal) AS total
+        FROM ranked JOIN gains USING (query_id, row_id) JOIN ideals USING (query_id) WHERE rank <= 10 GROUP BY ALL)
+    SELECT method, k, queries, coalesce(total, 0) / nullif(queries, 0) AS ndcg
+    FROM methods LEFT JOIN gained USING (method, k), (SELECT count(*) AS queries FROM ideals)"""
