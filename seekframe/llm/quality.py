@@ -59,9 +59,10 @@ _SPREAD_PER_DOUBLING = 0.005
 class QualityRules:
     """The limits that a document must keep. ``bands`` and ``chunk_bands`` hold for zstandard at ``level``.
 
-    ``fit_bands`` narrows them to so many spreads around the median of at least ``min_documents`` of a similar length.
-    There is more room above, as names, numbers and addresses lift the ratio of sound prose. Chunks are held to
-    ``bands`` unless they have their own.
+    ``fit_bands`` moves them toward so many spreads around the median of ``min_documents`` or more of a similar length.
+    With n documents in all they go the share ``n**2 / (n**2 + min_documents**2)`` of the way, so a handful barely moves
+    them. There is more room above, as names, numbers and addresses lift the ratio of sound prose. Chunks are held to
+    ``bands`` unless they have their own. Rules that are ``fitted`` are applied as they are.
     """
 
     min_words: int = 50
@@ -75,6 +76,7 @@ class QualityRules:
     spreads_below: float = 3.5
     spreads_above: float = 7.0
     min_documents: int = 30
+    fitted: bool = False
 
     def base_faults(self) -> tuple[Column, Column]:
         """Whether a measured document has too few words, and whether it repeats too many."""
@@ -192,9 +194,7 @@ def _pools(buckets: np.ndarray, votes: np.ndarray, min_votes: int) -> list[np.nd
         if votes[waiting].sum() >= min_votes:
             pools.append(waiting)
             waiting = np.zeros(len(buckets), bool)
-    if pools:
-        pools[-1] |= waiting
-    return pools
+    return [*pools[:-1], np.any([*pools[-1:], waiting], axis=0)]
 
 
 def _smoothed(values: np.ndarray) -> np.ndarray:
@@ -203,14 +203,14 @@ def _smoothed(values: np.ndarray) -> np.ndarray:
 
 
 def _narrowed(rules: QualityRules, outer: Bands, buckets: np.ndarray, steps: np.ndarray, votes: np.ndarray) -> Bands:
-    """The part of ``outer`` that lies around the medians of a tally, or all of it if the tally is too small."""
+    """``outer``, drawn toward the medians of a tally as far as its votes warrant."""
+    if not len(votes):
+        return outer
     figures = []
     for pool in _pools(buckets, votes, rules.min_documents * _VOTES):
         median = _median(steps[pool], votes[pool])
         spread = _MAD_TO_SPREAD * _median(abs(steps[pool] - median), votes[pool])
         figures.append((np.average(buckets[pool], weights=votes[pool]), median, spread))
-    if not figures:
-        return outer
     known, medians, spreads = np.array(figures).T
     last = max(buckets.max(), _bucket(outer[-1][0]))
     lengths = outer[0][0] * 2 ** (np.arange(last - _bucket(outer[0][0]) + 1) / _BUCKETS_PER_DOUBLING)
@@ -222,7 +222,8 @@ def _narrowed(rules: QualityRules, outer: Bands, buckets: np.ndarray, steps: np.
     # Beyond the tallied lengths the ratio may follow the outer band or level off, so each limit takes the milder case.
     tallied = 2 ** (np.clip(places, known[0], known[-1]) / _BUCKETS_PER_DOUBLING)
     middles = np.sort([_limits(rules.bands, at).mean(axis=0) for at in (lengths, tallied)], axis=0)
-    low, high = np.clip(learned / _STEPS * middles, *_limits(outer, lengths))
+    prior, trust = _limits(outer, lengths), 1 / (1 + (rules.min_documents * _VOTES / votes.sum()) ** 2)
+    low, high = prior + trust * (np.clip(learned / _STEPS * middles, *prior) - prior)
     return tuple(zip(lengths.tolist(), low.tolist(), high.tolist(), strict=True))
 
 
@@ -246,6 +247,7 @@ def fit_bands(docs: DataFrame, rules: QualityRules = QualityRules()) -> QualityR
         rules,
         bands=_narrowed(rules, rules.bands, *of_wholes),
         chunk_bands=_narrowed(rules, rules.chunk_bands or rules.bands, *of_chunks),
+        fitted=True,
     )
 
 
@@ -257,9 +259,9 @@ def assess_quality(docs: DataFrame, rules: QualityRules = QualityRules()) -> Dat
     an empty text), its ``band``, ``n_chunks``, ``n_repetitive_chunks`` and ``n_incompressible_chunks``.
     ``base_failed`` tells that the word counts alone reject the document, as they do an empty or null one.
 
-    ``docs`` is read twice: at once for ``fit_bands``, and again when the result is used.
+    Unless the ``rules`` come from ``fit_bands``, ``docs`` is read for that at once, and again when the result is used.
     """
-    fitted = fit_bands(docs, rules)
+    fitted = rules if rules.fitted else fit_bands(docs, rules)
     measured = with_computed(docs, text_bytes(), _MEASURES, lambda: partial(_measure, fitted))
     too_short, repeats_words = rules.base_faults()
     bad_chunks = F.col("n_repetitive_chunks") + F.col("n_incompressible_chunks")

@@ -5,9 +5,11 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
+import pytest
 import zstandard
 
-from seekframe.llm.quality import assess_quality
+from seekframe.llm.quality import assess_quality, fit_bands
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose
 
 
@@ -84,3 +86,35 @@ def test_a_crowd_of_copies_does_not_set_the_band_for_its_length(spark):
     good = varied_prose()
     rows = in_order(assess_quality(documents(spark, [*copies, *good])).drop("text"))
     assert [row.kept for row in rows] == [False] * len(copies) + [True] * len(good)
+
+
+def limits_at(bands, length):
+    lengths, *limits = zip(*bands, strict=True)
+    return [np.interp(np.log(length), np.log(lengths), limit) for limit in limits]
+
+
+def test_bands_narrow_gradually_as_the_corpus_grows(spark):
+    texts = [prose(300, seed) for seed in range(300)]
+    lows = [limits_at(fit_bands(documents(spark, texts[:size])).bands, 1800)[0] for size in (0, 1, 29, 30, 300)]
+    assert lows == pytest.approx(sorted(lows), abs=0.002) and lows[-1] > lows[0] + 0.15
+    assert lows[1] - lows[0] < 0.01 and lows[3] - lows[2] < 0.01
+
+
+def test_a_small_batch_is_judged_by_earlier_bands_as_brute_force_does(spark):
+    rules = fit_bands(documents(spark, varied_prose()))
+
+    def fits(data, bands):
+        low, high = limits_at(bands, len(data))
+        return low <= len(zstandard.compress(data, 3)) / len(data) <= high
+
+    def is_kept(text):
+        data = text.encode()
+        chunks = [data[: start + 2048][-2048:] for start in range(0, len(data), 2048)] if len(data) > 2048 else []
+        bad_chunks = sum(not fits(chunk, rules.chunk_bands) for chunk in chunks)
+        return not word_statistics(text)[-1] and fits(data, rules.bands) and 4 * bad_chunks <= len(chunks)
+
+    # Made up for the test: prose that is corrupted to ever greater degrees.
+    texts = [prose(words, 9).replace(" ", "######## ", words * share // 8) for words in (60, 900) for share in range(9)]
+    texts += [f"{prose(1500, 8)} {noise(words, 1)}" for words in range(0, 200, 20)] + [""]
+    verdicts = [row.kept for row in in_order(assess_quality(documents(spark, texts), rules))]
+    assert verdicts == list(map(is_kept, texts)) and set(verdicts) == {True, False}
