@@ -1,8 +1,8 @@
 """Finding and removing training documents that quote a benchmark.
 
 Each task cuts its documents into shards and sorts the word suffixes of one shard at a time. Every suffix of every
-benchmark item is then looked up in it by binary search. The corpus is never shuffled. The benchmark travels to the
-tasks in blocks of a bounded size, with one pass over the corpus per block.
+benchmark item is then looked up in it by binary search. The corpus stays in place. The benchmark travels to the
+tasks in blocks of a bounded size, with one pass over the corpus per block. Further blocks store only their hits.
 
 Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lower case; positions count words from 0.
 """
@@ -10,27 +10,33 @@ Words are runs of ASCII letters, digits and non-ASCII characters, with A-Z in lo
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seekframe.functions.arrays import run_starts
-from seekframe.llm.batches import Columns, text_bytes, unused_name, with_computed
+from seekframe.llm.batches import Columns, store, text_bytes, unused_name, with_computed
 from seekframe.llm.ragged import Ragged, merge_spans, number_distinct, slice_bounds
 from seekframe.llm.suffix_array import SuffixArray
 from seekframe.llm.words import ALPHANUMERIC, split_words
-from seekframe.session import materialize
+from seekframe.operators.skew import salted_join
+from seekframe.session import fits_broadcast, materialize
 
 SHARD_BYTES = 2 << 20
 BENCHMARK_BLOCK_BYTES = 8 << 20
 # How many occurrences of windows are listed before they are merged into passages.
 OCCURRENCES_AT_ONCE = 1 << 20
+# How many pairs of a document and an item that it quotes are listed before they are handed to Spark.
+ITEMS_AT_ONCE = 1 << 18
+
+_QUOTES = ("passages", "item_ids")
 
 
 @dataclass(frozen=True)
@@ -60,6 +66,14 @@ def _item_blocks(benchmark: DataFrame) -> Iterator[_Items]:
         yield _Items(block["item_id"].combine_chunks(), numbered, words.vocabulary, block["text"].nbytes)
 
 
+class _Phrases(NamedTuple):
+    """For each of some runs of words, its ``first`` row in a suffix array, how many rows it has, and its length."""
+
+    first: np.ndarray
+    counts: np.ndarray
+    lengths: np.ndarray
+
+
 class _Shard:
     """The suffix array of some documents. Each ends with a 0, which also stands for all words that no item has."""
 
@@ -79,71 +93,102 @@ class _Shard:
         words = self._items
         return self._index.longest_matches(words.values, np.arange(len(words.values)), words.remaining())
 
-    def locate(self, suffixes: np.ndarray, lengths: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """Batches of suffix, length and shard position for all occurrences of the first words of item suffixes.
-
-        Where an item repeats those words, only its earliest suffix is reported.
-        """
+    def find(self, suffixes: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, _Phrases]:
+        """The first words of some item suffixes, which must occur, as numbers of distinct phrases."""
         first, counts = self._index.find(self._items.values, suffixes, lengths)
-        _, distinct = number_distinct(self._items.owner_of(suffixes) * len(self.documents.values) + first)
-        for low, high in slice_bounds(counts[distinct], OCCURRENCES_AT_ONCE):
-            chosen = distinct[low:high]
-            positions = self._index.positions(first[chosen], counts[chosen])
-            each = chosen[positions.owners()]
-            yield suffixes[each], lengths[each], positions.values
+        numbers, distinct = number_distinct(first * len(self.documents.values) + lengths)
+        return numbers, _Phrases(first[distinct], counts[distinct], lengths[distinct])
 
+    def locate(self, phrases: _Phrases) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """Batches of phrase number and shard position for all occurrences."""
+        for low, high in slice_bounds(phrases.counts, OCCURRENCES_AT_ONCE):
+            positions = self._index.positions(phrases.first[low:high], phrases.counts[low:high])
+            yield low + positions.owners(), positions.values
 
-def _quoted_passages(items: _Items, window: int, texts: Ragged) -> Columns:
-    """Per text, the longest runs of words that lie inside occurrences of one item's windows."""
-    shard = _Shard(texts, items)
-    needed = np.repeat(np.minimum(items.words.lengths, window), items.words.lengths)
-    found = np.flatnonzero(shard.longest_matches() >= needed)
-    # Each item gets its own stretch of the number line, so that only its own spans are merged.
-    stride = len(shard.documents.values)
-    starts = ends = np.empty(0, np.int64)
-    for suffixes, lengths, positions in shard.locate(found, needed[found]):
-        shifted = items.words.owner_of(suffixes) * stride + positions
-        starts, ends = merge_spans(np.append(starts, shifted), np.append(ends, shifted + lengths))
-    order = np.argsort(starts % stride)
-    (item, starts), lengths = np.divmod(starts[order], stride), (ends - starts)[order]
-    within = starts - shard.documents.starts[shard.documents.owner_of(starts)]
-    passages = pa.StructArray.from_arrays([within, within + lengths, items.ids.take(item)], ["start", "end", "item_id"])
-    per_text = Ragged(passages, np.searchsorted(starts, shard.documents.offsets))
-    return {"n_words": shard.documents.lengths - 1, "passages": per_text.to_lists()}
 
+def _distinct_lists(owners: np.ndarray, values: np.ndarray, count: int) -> Ragged:
+    """For each of ``count`` owners, its distinct values in ascending order."""
+    _, firsts = number_distinct(owners * (values.max(initial=0) + np.int64(1)) + values)
+    return Ragged.of_lengths(values[firsts], np.bincount(owners[firsts], minlength=count))
 
-def _covered_words(sorted_passages: Column) -> Column:
-    def state(covered: Column, end: Column) -> Column:
-        return F.struct(covered.cast("long").alias("covered"), end.cast("long").alias("end"))
 
-    def add(so_far: Column, passage: Column) -> Column:
-        end = F.greatest(so_far["end"], passage["end"])
-        return state(so_far["covered"] + end - F.greatest(so_far["end"], passage["start"]), end)
+def _quoted_passages(items: _Items, window: int, texts: Ragged) -> Iterator[Columns]:
+    """Per text, the longest runs of words that lie inside occurrences of windows, and the items with such a window.
 
-    return F.aggregate(sorted_passages, state(F.lit(0), F.lit(0)), add)["covered"]
+    A window is located once however many items have it, and windows that have the same items form one *circle*.
+    """
+    shard = _Shard(texts, items)
+    needed = np.repeat(np.minimum(items.words.lengths, window), items.words.lengths)
+    found = np.flatnonzero(shard.longest_matches() >= needed)
+    window_of, windows = shard.find(found, needed[found])
+    holders = _distinct_lists(window_of, items.words.owner_of(found).astype(np.int32), len(windows.first))
+    spelled = Ragged(holders.values.view(np.uint8), 4 * holders.offsets).to_binary()
+    circle_of, firsts = number_distinct(spelled.dictionary_encode().indices.to_numpy())
+
+    starts = ends = np.empty(0, np.int64)
+    circles, met = holders.take(firsts), _distinct_lists(starts, starts, len(texts))
+    for numbers, positions in shard.locate(windows):
+        starts, ends = merge_spans(np.append(starts, positions), np.append(ends, positions + windows.lengths[numbers]))
+        owners = np.append(met.owners(), shard.documents.owner_of(positions))
+        met = _distinct_lists(owners, np.append(met.values, circle_of[numbers]), len(texts))
+    shift = shard.documents.starts[shard.documents.owner_of(starts)]
+    spans = pa.StructArray.from_arrays([starts - shift, ends - shift], ["start", "end"])
+    passages = Ragged(spans, np.searchsorted(starts, shard.documents.offsets)).to_lists()
+
+    for low, high in slice_bounds(met.sums(circles.lengths[met.values]), ITEMS_AT_ONCE):
+        some = met.take(np.arange(low, high))
+        members = circles.take(some.values)
+        quoted = _distinct_lists(np.repeat(some.owners(), members.lengths), members.values, high - low)
+        item_ids = quoted.with_values(items.ids.take(quoted.values)).to_lists()
+        yield {"n_words": shard.documents.lengths[low:high] - 1, "passages": passages[low:high], "item_ids": item_ids}
+
+
+def _with_quotes(docs: DataFrame, items: _Items, window: int) -> DataFrame:
+    schema = "n_words long, passages array<struct<start: long, end: long>>, item_ids array<string>"
+    search = partial(_quoted_passages, items, window)
+    return with_computed(docs, text_bytes(), schema, lambda: search, items.shard_bytes)
+
+
+def _with_more_quotes(found: DataFrame, stored: Sequence[DataFrame]) -> DataFrame:
+    """Unite the rows' passages and items with those ``stored`` for their texts' digests."""
+    digest, more, starts, ends = (unused_name() for _ in range(4))
+    lists = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in _QUOTES))
+    others = store(reduce(DataFrame.union, stored).groupBy(F.col("digest").alias(digest)).agg(lists.alias(more)))
+    found = found.withColumn(digest, F.sha2(text_bytes(), 256))
+    if fits_broadcast(others):
+        found = found.join(F.broadcast(others), digest, "left")
+    else:
+        found = salted_join(store(found), others, [digest], ["doc_id"], "left")
+    found = found.withColumns({name: F.concat(name, F.coalesce(F.col(more)[name], F.array())) for name in _QUOTES})
+    found = found.withColumns({starts: F.sort_array("passages.start"), ends: F.sort_array("passages.end")})
+    opening = f"filter({starts}, (start, place) -> NOT (start <= get({ends}, place - 1)) <=> true)"
+    closing = f"filter({ends}, (stop, place) -> NOT (get({starts}, place + 1) <= stop) <=> true)"
+    united = F.expr(f"zip_with({opening}, {closing}, (start, stop) -> named_struct('start', start, 'end', stop))")
+    return found.withColumn("passages", united).drop(digest, more, starts, ends)
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, window: int = 10) -> DataFrame:
     """Mark the words of each document that lie in a run of ``window`` words of a ``benchmark`` item (item_id, text).
 
-    A shorter item must occur whole, and one without words matches nothing. Adds ``n_words``, ``passages`` (start, end
-    and item_id, in order), ``n_hit`` (marked words), ``item_ids`` (distinct, sorted as text) and ``contaminated``.
-    Repeated items count once. An item without an id marks words, but is not listed in ``item_ids``.
+    A shorter item must occur whole, and one without words matches nothing. Adds ``n_words``, ``passages`` (start and
+    end of each run of marked words, in order), ``n_hit`` (marked words), ``item_ids`` (distinct, sorted as text) and
+    ``contaminated``. Repeated items count once. An item without an id marks words, but is not listed in ``item_ids``.
     """
-    earlier = unused_name()
-    schema = "n_words long, passages array<struct<start: long, end: long, item_id: string>>"
-    for number, items in enumerate(_item_blocks(benchmark)):
-        docs = materialize(docs) if number else docs.withColumn("passages", F.array())
-        docs = docs.withColumnRenamed("passages", earlier)
-        search = partial(_quoted_passages, items, window)
-        docs = with_computed(docs, text_bytes(), schema, lambda search=search: search, items.shard_bytes)
-        docs = docs.withColumn("passages", F.sort_array(F.concat(earlier, "passages"))).drop(earlier)
+
+    def hits_of(items: _Items) -> DataFrame:
+        hits = _with_quotes(docs.select("text"), items, window).where("size(passages) > 0")
+        return store(hits.select(F.sha2(text_bytes(), 256).alias("digest"), *_QUOTES).dropDuplicates(["digest"]))
+
+    blocks = _item_blocks(benchmark)
+    found = _with_quotes(docs, next(blocks), window)
+    if stored := list(map(hits_of, blocks)):
+        found = _with_more_quotes(found, stored)
     summary = {
-        "n_hit": _covered_words(F.col("passages")),
-        "item_ids": F.sort_array(F.array_distinct(F.array_compact("passages.item_id"))),
+        "n_hit": F.expr("aggregate(passages, 0L, (so_far, passage) -> so_far + passage.end - passage.start)"),
+        "item_ids": F.sort_array(F.array_distinct(F.array_compact("item_ids"))),
         "contaminated": F.size("passages") > 0,
     }
-    return docs.withColumns(summary)
+    return found.withColumns(summary)
 
 
 def _longest_per_shard(items: _Items, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -155,19 +200,23 @@ def _longest_per_shard(items: _Items, batches: Iterator[pa.RecordBatch]) -> Iter
             matched, best = shard.longest_matches(), np.ones(len(items.ids), np.int64)
             np.maximum.at(best, owners, matched)
             found = np.flatnonzero(matched == best[owners])
-            for suffixes, lengths, positions in shard.locate(found, matched[found]):
-                order = np.lexsort([positions, owners[suffixes]])
-                first = order[run_starts(owners[suffixes[order]])]
-                item, document = owners[suffixes[first]], shard.documents.owner_of(positions[first])
-                yield pa.record_batch(
-                    {
-                        "item_id": items.ids.take(item),
-                        "n_words": lengths[first],
-                        "doc_id": rows["doc_id"].take(document),
-                        "start": positions[first] - shard.documents.starts[document],
-                        "item_start": suffixes[first] - items.words.starts[item],
-                    }
-                )
+            phrase_of, phrases = shard.find(found, matched[found])
+            earliest = np.full(len(phrases.first), len(shard.documents.values))
+            for numbers, positions in shard.locate(phrases):
+                np.minimum.at(earliest, numbers, positions)
+            order = np.lexsort([earliest[phrase_of], owners[found]])
+            first = order[run_starts(owners[found[order]])]
+            suffixes, positions = found[first], earliest[phrase_of[first]]
+            document = shard.documents.owner_of(positions)
+            yield pa.record_batch(
+                {
+                    "item_id": items.ids.take(owners[suffixes]),
+                    "n_words": matched[suffixes],
+                    "doc_id": rows["doc_id"].take(document),
+                    "start": positions - shard.documents.starts[document],
+                    "item_start": suffixes - items.words.starts[owners[suffixes]],
+                }
+            )
 
 
 def longest_quotes(docs: DataFrame, benchmark: DataFrame) -> DataFrame:

@@ -1,6 +1,7 @@
 """Benchmark overlap against brute force. The benchmark items are made up."""
 
 import random
+from itertools import pairwise
 
 import pytest
 
@@ -34,6 +35,7 @@ def block_sizes(request, monkeypatch):
         monkeypatch.setattr(decontamination, "BENCHMARK_BLOCK_BYTES", 400)
         monkeypatch.setattr(decontamination, "SHARD_BYTES", 700)
         monkeypatch.setattr(decontamination, "OCCURRENCES_AT_ONCE", 5)
+        monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 3)
 
 
 def test_marks_equal_brute_force(spark, block_sizes):
@@ -48,7 +50,16 @@ def test_marks_equal_brute_force(spark, block_sizes):
     assert [(row.n_words, row.n_hit, row.item_ids, row.contaminated) for row in result] == [
         overlap(text, items, 10) for text in texts
     ]
-    assert result[-4].passages == [(30, 55, "10"), (30, 55, "9")]
+    assert (result[-4].passages, result[-4].item_ids) == ([(30, 55)], ["10", "9"])
+    assert all(one.end < other.start for row in result for one, other in pairwise(row.passages))
+
+
+def test_items_with_one_stem_give_as_many_passages_as_one_item(spark):
+    stem = " ".join(f"stem{number}" for number in range(14))
+    items = benchmark(spark, [(number, f"{stem} question{number}") for number in range(2000)])
+    found = find_contamination(documents(spark, [f"{stem} other " * 1000, *[stem] * 200], partitions=1), items)
+    figures = in_order(found.selectExpr("size(passages)", "n_hit", "size(item_ids)", "row"))
+    assert [row[:3] for row in figures] == [(1000, 14_000, 2000)] + [(1, 14, 2000)] * 200
 
 
 def test_an_empty_benchmark_marks_nothing(spark):
