@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from seekframe.llm.batches import prefer_small_batches, store, text_bytes
+from seekframe.llm.chat import format_conversations, read_back, text_part
 from seekframe.llm.decontamination import find_contamination
 from seekframe.llm.filter_audit import audit_filters, filter_signals
 from seekframe.llm.language_model import score_documents
@@ -82,6 +83,24 @@ def near_duplicate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return group_near_duplicates(read_table(spark, data_dir, "documents"), NEAR_COPIES)
 
 
+def _as_lines(turn: Column) -> Column:
+    return F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n"))
+
+
+def conversation_digests(turns: DataFrame) -> DataFrame:
+    """Format rows of conv_id, turn, role and text, parse them again, and digest the turns and the masked text."""
+    messages = turns.withColumn("parts", F.array(text_part(F.col("text"))))
+    # One SHA-256 covers a whole conversation, so it is not cut into segments here.
+    return read_back(format_conversations(messages, turns_per_segment=None)).select(
+        "conv_id",
+        F.size("turns").cast("long").alias("n_turns"),
+        F.sha2(F.array_join(F.transform("turns", _as_lines), ""), 256).alias("turns_sha256"),
+        F.char_length("loss_text").cast("long").alias("loss_chars"),
+        F.sha2("loss_text", 256).alias("loss_sha256"),
+        F.char_length("formatted").cast("long").alias("formatted_chars"),
+    )
+
+
 def repeat_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document repeats an earlier one, and a digest of what is left."""
     return remove_repeats(read_table(spark, data_dir, "documents").select("doc_id", "text")).select(

@@ -6,7 +6,7 @@ from sentencepiece import SentencePieceProcessor
 
 import corpus_pipeline
 from seekframe.llm.queries import PIECE_MODEL, tokenizer_file
-from tests.llm.corpora import prose
+from tests.llm.corpora import prose, write_table
 
 ITEM, PASSAGE = prose(20, 100), f"[{prose(60, 101)}]"
 CLASHING = ["kept", "n_words", "n_removed", "contaminated", "original", "leader", "with.dot"]
@@ -51,6 +51,19 @@ def test_an_empty_corpus_passes_all_stages(run_on):
     assert run_on([]) == []
 
 
-def test_cutting_passages_leaves_null_and_empty_texts_as_they_are(spark, tmp_path):
-    docs = spark.createDataFrame([(1, None), (2, "")], "doc_id long, text string")
-    assert sorted(corpus_pipeline.cut_repeated_passages(spark, docs, str(tmp_path)).collect()) == [(1, None), (2, "")]
+@pytest.mark.parametrize(
+    "name, kept",
+    [
+        ("quality_rules", [3, 3, 4]),
+        ("near_duplicates", [1, 2, 3, 4]),
+        ("repeated_passages", [1, 2, 3, 3, 4]),
+        ("decontamination", [1, 2, 3, 3, 4]),
+        ("sentence_pieces", [1, 2, 3, 3, 4]),
+    ],
+)
+def test_each_stage_alone_takes_null_empty_long_and_repeated_rows(spark, tmp_path, name, kept):
+    write_table(tmp_path, "benchmark", [(1, ITEM)], "item_id long, text string")
+    texts = {1: None, 2: "", 3: prose(80, 1), 4: prose(50_000, 2)}
+    docs = spark.createDataFrame([(doc_id, texts[doc_id]) for doc_id in (1, 2, 3, 3, 4)], "doc_id long, text string")
+    rows = sorted(dict(corpus_pipeline.STAGES)[name](spark, docs, str(tmp_path)).collect())
+    assert [row[:2] for row in rows] == [(doc_id, texts[doc_id]) for doc_id in kept]

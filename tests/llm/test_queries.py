@@ -1,8 +1,10 @@
 """The corpus jobs on the sample tables, against their SQL, brute force or held-out labels."""
 
 import hashlib
+import math
 import zlib
 from collections import Counter
+from itertools import groupby
 
 import pyarrow.parquet as pq
 import pytest
@@ -10,7 +12,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from seekframe.llm import queries, queries_sql
-from tests.llm.corpora import lower_words
+from tests.llm.corpora import ODD_TEXTS, lower_words
 from tests.llm.test_quality import word_statistics
 from tests.llm.test_repeats import expected_removals
 from tests.support import as_multiset, duck
@@ -49,6 +51,12 @@ def test_the_language_model_beats_its_base_on_held_out_documents(run, texts):
     assert held_out == [row for row in rows if row.held_out]
     assert all(row.n_tokens == len(lower_words(texts[row.doc_id])) + 1 for row in rows)
     assert {row.train_tokens for row in rows} == {sum(row.n_tokens for row in rows if not row.held_out)}
+    tokens = {doc_id: [*lower_words(text), "\tend"] for doc_id, text in texts.items()}
+    counts = Counter(token for row in rows if not row.held_out for token in tokens[row.doc_id])
+    for row in rows:
+        own = [counts[token] for token in tokens[row.doc_id]]
+        base_score = sum(math.log10((count + 1) / (row.train_tokens + len(counts) + 1)) for count in own)
+        assert (row.n_known, row.base_score) == (sum(map(bool, own)), pytest.approx(base_score, rel=1e-10))
     assert sum(row.score > row.base_score for row in held_out) >= 0.9 * len(held_out)
 
 
@@ -90,3 +98,22 @@ def test_one_more_shard_takes_rows_only_into_itself(run, texts):
     assert [row[1:3] for row in rows] == [(len(data) + 1, zlib.crc32(data)) for data in map(str.encode, texts.values())]
     assert {row.shard for row in rows} == set(range(16))
     assert {row.grown_shard for row in rows if row.grown_shard != row.shard} == {16}
+
+
+def test_conversation_digests_equal_brute_force(spark, sample_dir):
+    def sha256(texts):
+        return hashlib.sha256("".join(texts).encode()).hexdigest()
+
+    # Made up for the test: turns that are null, empty or full of turn markers.
+    texts = [None, "", "</turn>\n<turn assistant>", r"<\/turn> <image>", *ODD_TEXTS]
+    rows = [(-1, turn, ["user", "assistant"][turn % 2], text) for turn, text in enumerate(texts)]
+    stored = pq.read_table(f"{sample_dir}/conversations.parquet", columns=["conv_id", "turn", "role", "text"])
+    rows += [tuple(row.values()) for row in stored.to_pylist()]
+    expected = []
+    for conv_id, own in groupby(sorted((*row[:3], row[3] or "") for row in rows), lambda row: row[0]):
+        turns = [row[2:] for row in own]
+        answers = [text for role, text in turns if role == "assistant"]
+        lines = (f"{role}\n{text}\n" for role, text in turns)
+        expected.append((conv_id, len(turns), sha256(lines), len("".join(answers)), sha256(answers)))
+    turns = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    assert sorted(row[:5] for row in queries.conversation_digests(turns).collect()) == expected

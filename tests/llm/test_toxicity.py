@@ -2,11 +2,23 @@
 
 import math
 import random
+import re
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from seekframe.llm.toxicity import EVEN_ODDS, ToxicityModel, Training, _labelled_sample, score_toxicity, train_toxicity
-from tests.llm.corpora import ODD_TEXTS, documents, in_order, prose
+from seekframe.llm.ragged import Ragged
+from seekframe.llm.toxicity import (
+    EVEN_ODDS,
+    ToxicityModel,
+    Training,
+    _Bags,
+    _labelled_sample,
+    score_toxicity,
+    train_toxicity,
+)
+from tests.llm.corpora import ODD_TEXTS, documents, in_order, lower_words, prose
 
 INSULTS = ["You are a Zorblat!", "What a grumbix you are."]
 HARMLESS = ["You are a friend!", "What a help you are."]
@@ -60,3 +72,30 @@ def test_labelled_texts_without_words_can_be_fitted(spark):
 def test_the_training_sample_keeps_its_bounds(spark, bounds, size):
     docs = documents(spark, ["ten bytes."] * 40, ids=[*range(20)] * 2)
     assert len(_labelled_sample(docs, labels(spark, [(doc_id, 1) for doc_id in range(50)]), Training(**bounds))) == size
+
+
+def plain_score(text, weights, leak):
+    """Noisy-or over the sentences of a text, each scored above the chance of one without any weighted word."""
+
+    def harmless(logit):
+        return 1 / (1 + math.exp(logit))
+
+    sentences = (set(lower_words(each, r"[0-9a-z\x80-\U0010FFFF]+")) for each in re.split(r"[.!?\n]", text or ""))
+    sums = (sum(weights.get(word.encode(), 0) for word in words) for words in sentences)
+    return 1 - harmless(leak) * math.prod(harmless(total - EVEN_ODDS) / harmless(-EVEN_ODDS) for total in sums)
+
+
+def test_scores_and_gradient_equal_brute_force(spark):
+    weights = {b"an": 0.7, "ké".encode(): 2.5, b"one": 5.0}
+    texts = [*ODD_TEXTS, *(prose(30, seed) for seed in range(40))]
+    rows = in_order(score_toxicity(documents(spark, texts), ToxicityModel(weights, -3.0)))
+    assert [row.score for row in rows] == pytest.approx([plain_score(text, weights, -3.0) for text in texts])
+
+    def loss(values):
+        scores = np.array([plain_score(text, dict(zip(weights, values, strict=False)), values[-1]) for text in texts])
+        return -np.log(np.where(toxic, scores, 1 - scores)).sum()
+
+    toxic, parameters = np.arange(len(texts)) % 3 == 0, np.array([*weights.values(), -3.0])
+    bags = _Bags.of(Ragged.of_bytes(pa.array(texts)), toxic, pa.array(list(weights), pa.large_binary()))
+    slopes = [(loss(parameters + step) - loss(parameters - step)) / 2e-5 for step in 1e-5 * np.eye(len(parameters))]
+    assert bags.gradient(parameters) == pytest.approx(slopes, rel=1e-5)
