@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from seekframe.llm.batches import store_result
+from seekframe.llm.batches import prefer_small_batches, store_result
 from seekframe.llm.decontamination import find_contamination
 from seekframe.llm.near_duplicates import drop_near_duplicates
 from seekframe.llm.quality import assess_quality
@@ -25,6 +25,7 @@ Stage = Callable[[SparkSession, DataFrame, str], DataFrame]
 
 def _with_original(docs: DataFrame) -> DataFrame:
     """The id and text for an operator, with all other columns set aside where its results cannot replace them."""
+    prefer_small_batches(docs.sparkSession)
     return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("original"))
 
 
@@ -34,12 +35,19 @@ def _restored(judged: DataFrame, docs: DataFrame) -> DataFrame:
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that are too short, repetitive or incompressible, and so all null and empty ones."""
+    """Drop documents that are too short, repetitive or incompressible, and so all null and empty ones.
+
+    Texts of any length are judged whole, and repeated rows share a fate.
+    """
     return _restored(assess_quality(_with_original(docs)).where("kept"), docs)
 
 
 def keep_one_per_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of documents whose five-word shingles are at least 80% alike, keep one row with the least id."""
+    """Of documents whose five-word shingles are at least 80% alike, keep one row with the least id.
+
+    Texts of any length are compared whole. Null and empty ones are like no other and stay. A repeated row stays once.
+    """
+    prefer_small_batches(spark)
     return drop_near_duplicates(docs)
 
 
@@ -47,6 +55,7 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out passages of 50 bytes or more that an earlier document has, and bring ``n_chars`` up to date.
 
     A document that the cuts leave without a word goes. One without repeats is not changed, even if it is null or empty.
+    Rows with the same id are not earlier than each other.
     """
     cut = remove_repeats(_with_original(docs), whole_characters=True)
     changed, rest = F.col("n_removed") > 0, F.col("kept_bytes").cast("string")
@@ -59,13 +68,20 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that quote ten words in a row of a benchmark item, or a shorter item whole."""
+    """Drop documents that quote ten words in a row of a benchmark item, or a shorter item whole.
+
+    Texts of any length are searched whole. Null and empty ones quote nothing and stay, and repeated rows share a fate.
+    """
     found = find_contamination(_with_original(docs), read_table(spark, sf_dir, "benchmark"))
     return _restored(found.where("NOT contaminated"), docs)
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Add each document's SentencePiece ``ids`` and ``n_tokens``, in place of any columns of these names."""
+    """Add each document's SentencePiece ``ids`` and ``n_tokens``, in place of any columns of these names.
+
+    Nothing is cut off a long text, a null or empty one has no ids, and repeated rows are each encoded.
+    """
+    prefer_small_batches(spark)
     return encode_pieces(docs, tokenizer_file(PIECE_MODEL))
 
 
