@@ -5,8 +5,10 @@
    linear step connects a group of true near copies, however large it is.
 3. A bucket that still spans several components is searched exhaustively in bounded cells, leaving out the pairs
    within its largest component. So nothing is capped, and every link that banding can see counts.
+4. Before that, the nodes of crowded buckets get the chance to look for partners under their own rarest shingles
+   instead; see ``seekframe.llm.prefix_filter``. Texts from one template then cost linear work.
 
-In both steps a pair must first pass on its parity bits and signatures, and is then confirmed on its whole sets. Tasks
+In all steps a pair must first pass on its parity bits and signatures, and is then confirmed on its whole sets. Tasks
 return only enough links to connect what they found, and components come from large-star and small-star steps.
 """
 
@@ -24,6 +26,7 @@ from seekframe.functions.arrays import run_starts
 from seekframe.llm.batches import store, store_result, text_bytes, unused_name, with_computed
 from seekframe.llm.components import connected_components
 from seekframe.llm.minhash import MinHash
+from seekframe.llm.prefix_filter import prefix_buckets
 from seekframe.llm.ragged import Ragged, number_distinct
 from seekframe.operators.skew import salted_join
 from seekframe.session import broadcast_if_few
@@ -33,6 +36,10 @@ TILE_NODES = 512
 # Similar nodes form pods of about this many shingles, or TILE_NODES nodes. Whole sets are compared pod against pod,
 # so a text is shuffled once per pod that it has candidates in, and not once per candidate.
 POD_SHINGLES = 1 << 18
+# A bucket is crowded if more nodes than this lie outside its largest component.
+CROWD_NODES = 64
+
+_BUCKET = ["band", "bucket"]
 
 
 def _row_key() -> Column:
@@ -44,11 +51,11 @@ def _shared_buckets(nodes: DataFrame, hashing: MinHash) -> DataFrame:
     """``node``, ``band`` and ``bucket`` for buckets with several nodes, and the bucket's ``hub`` (weight, node)."""
     width = 4 * hashing.rows
     keys = [F.xxhash64(F.lit(band), F.substring("signature", band * width + 1, width)) for band in range(hashing.bands)]
-    bands, bucket = nodes.select("node", F.posexplode(F.array(*keys)).alias("band", "bucket")), ["band", "bucket"]
-    shared = salted_join(bands, bands.groupBy(*bucket).count().where("count > 1"), bucket, ["node"])
+    bands = nodes.select("node", F.posexplode(F.array(*keys)).alias(*_BUCKET))
+    shared = salted_join(bands, bands.groupBy(*_BUCKET).count().where("count > 1"), _BUCKET, ["node"])
     members = store(shared.withColumn("weight", F.sum("count").over(Window.partitionBy("node"))).drop("count"))
-    hubs = members.groupBy(*bucket).agg(F.max(F.struct("weight", "node")).alias("hub"))
-    return store(salted_join(members.drop("weight"), hubs, bucket, ["node"]))
+    hubs = members.groupBy(*_BUCKET).agg(F.max(F.struct("weight", "node")).alias("hub"))
+    return store(salted_join(members.drop("weight"), hubs, _BUCKET, ["node"]))
 
 
 def _profiles(docs: DataFrame, nodes: DataFrame, members: DataFrame) -> DataFrame:
@@ -71,25 +78,43 @@ def _hub_cells(members: DataFrame, profiles: DataFrame) -> DataFrame:
     return ends.distinct().selectExpr("cell", "2 * end - 1 AS side", "node", "node AS component", "0 AS band")
 
 
-def _exhaustive_cells(members: DataFrame, components: DataFrame) -> DataFrame:
-    """Cells that pair every member outside its bucket's largest component with all other members."""
-    bucket = ["band", "bucket"]
-    labelled = members.drop("hub").join(components, "node", "left")
+def _in_open_buckets(members: DataFrame, components: DataFrame) -> DataFrame:
+    """The members of the buckets that span several components, each with its ``component``.
+
+    Those of the bucket's largest one are ``settled``. ``size`` counts all members, and ``loose`` the others.
+    """
+    labelled = members.join(components, "node", "left")
     labelled = store(labelled.withColumn("component", F.coalesce("component", "node")))
-    sizes = labelled.groupBy(*bucket, "component").count().groupBy(*bucket)
+    sizes = labelled.groupBy(*_BUCKET, "component").count().groupBy(*_BUCKET)
     sizes = sizes.agg(F.max(F.struct("count", "component")).alias("largest"), F.sum("count").alias("size"))
-    open_buckets = sizes.where("largest.count < size").select(
-        *bucket,
-        F.col("largest.component").alias("settled"),
-        F.ceil(F.expr("size - largest.count") / TILE_NODES).alias("loose_tiles"),
-        F.ceil(F.col("largest.count") / TILE_NODES).alias("settled_tiles"),
-    )
-    # The tiles of loose members are numbered first. They meet all tiles, and the others meet only them.
-    placed = salted_join(labelled, open_buckets, bucket, ["node"]).selectExpr(
-        *labelled.columns,
-        """if(component = settled, loose_tiles + pmod(xxhash64(node), settled_tiles),
-              pmod(xxhash64(node), loose_tiles)) AS tile""",
-        "explode(sequence(0, loose_tiles + if(component = settled, 0, settled_tiles) - 1)) AS met",
+    described = salted_join(labelled, sizes.where("largest.count < size"), _BUCKET, ["node"])
+    about = "component = largest.component AS settled", "size", "size - largest.count AS loose"
+    return store(described.selectExpr(*labelled.columns, *about))
+
+
+def _left_to_search(members: DataFrame, components: DataFrame, profiles: DataFrame, hashing: MinHash) -> DataFrame:
+    """The members of open buckets, of bands or of rare shingles, and whether each ``asks`` for partners there."""
+    in_bands = _in_open_buckets(members.drop("hub").withColumn("asks", F.lit(True)), components)
+    crowded = in_bands.where(f"loose > {CROWD_NODES}")
+    if crowded.isEmpty():
+        return in_bands
+    budgets = crowded.groupBy("node").agg(F.expr("max(size) AS budget"))
+    in_prefixes, served = prefix_buckets(budgets.join(profiles, "node"), hashing)
+    relieved = in_bands.join(served.withColumn("served", F.lit(True)), "node", "left")
+    relieved = relieved.withColumn("asks", F.isnull("served")).drop("served")
+    return store(relieved.unionByName(_in_open_buckets(in_prefixes.withColumn("band", F.lit(0)), components)))
+
+
+def _exhaustive_cells(members: DataFrame) -> DataFrame:
+    """Cells that pair any two members of a bucket, unless both are settled or neither asks."""
+    # A kind has a bit for being settled and one for not asking. Two kinds meet if they share neither.
+    kinds = members.selectExpr(*_BUCKET, "node", "component", "int(settled) + 2 * int(NOT asks) AS kind")
+    counts = (F.ceil(F.count_if(F.col("kind") == kind) / TILE_NODES) for kind in range(4))
+    tiled = salted_join(kinds, kinds.groupBy(*_BUCKET).agg(F.array(*counts).alias("tiles")), _BUCKET, ["node"])
+    own_tile = "4 * pmod(xxhash64(node), tiles[kind]) + kind AS tile"
+    facing = tiled.selectExpr("*", own_tile, "posexplode(tiles) AS (other_kind, other_tiles)")
+    placed = facing.where("kind & other_kind = 0 AND other_tiles > 0").selectExpr(
+        "*", "explode(sequence(bigint(other_kind), 4 * other_tiles - 1, 4L)) AS met"
     )
     cell = "xxhash64(band, bucket, least(tile, met), greatest(tile, met)) AS cell"
     return placed.selectExpr(cell, "int(sign(tile - met)) AS side", "node", "component", "band")
@@ -177,7 +202,8 @@ def _leaders(docs: DataFrame, hashing: MinHash) -> DataFrame:
     members = _shared_buckets(nodes, hashing)
     profiles = _profiles(docs, nodes, members)
     around_hubs = connected_components(_links(_hub_cells(members, profiles), profiles, hashing))
-    further_links = _links(_exhaustive_cells(members, around_hubs), profiles, hashing)
+    cells = _exhaustive_cells(_left_to_search(members, around_hubs, profiles, hashing))
+    further_links = _links(cells, profiles, hashing)
     components = connected_components(around_hubs.union(further_links))
 
     placed = nodes.join(components, "node", "left")

@@ -4,6 +4,7 @@ import random
 from itertools import combinations
 
 import pytest
+from pyspark.sql import functions as F
 
 from seekframe.llm import near_duplicates
 from seekframe.llm.components import connected_components
@@ -47,6 +48,7 @@ def edited(text, edits, chance):
 def test_groups_equal_all_pairs_where_copies_straddle_the_threshold(spark, monkeypatch, tight_limits):
     monkeypatch.setattr(near_duplicates, "TILE_NODES", 16)
     monkeypatch.setattr(near_duplicates, "POD_SHINGLES", 4000)
+    monkeypatch.setattr(near_duplicates, "CROWD_NODES", 8)
     chance, drifting = random.Random(9), [prose(100, 2)]
     for _ in range(40):
         drifting.append(edited(drifting[-1], 1, chance))
@@ -61,6 +63,38 @@ def test_groups_equal_all_pairs_where_copies_straddle_the_threshold(spark, monke
     assert as_multiset(grouped.collect()) == as_multiset(expected_groups(dict(zip(ids, texts, strict=True)), 85))
 
 
+def templated(count):
+    """Texts that are about 77% alike, some with a variant that is just alike enough, and some with equal slots."""
+    template = [f"fixed{place}" for place in range(180)]
+    own_words = [[f"slot{number // 3}", *(f"own{number}_{place}" for place in range(25))] for number in range(count)]
+    texts = [template + words for words in own_words]
+    texts += [template[: 158 - number % 3] + words for number, words in enumerate(own_words[::10])]
+    return list(map(" ".join, texts))
+
+
+def test_templated_texts_cost_linear_work_and_lose_no_link(spark, monkeypatch):
+    compared, links = [], near_duplicates._links
+
+    def counting(cells, *others):
+        pairs = "count_if(side < 0) * count_if(side > 0) + count_if(side = 0) * (count_if(side = 0) - 1) / 2 AS pairs"
+        compared[-1] += cells.groupBy("cell").agg(F.expr(pairs)).agg(F.sum("pairs")).first()[0] or 0
+        return links(cells, *others)
+
+    monkeypatch.setattr(near_duplicates, "_links", counting)
+    for count in (1600, 400):
+        compared.append(0)
+        grouped = group_near_duplicates(documents(spark, templated(count))).collect()
+    assert as_multiset(grouped) == as_multiset(expected_groups(dict(enumerate(templated(400))), 80))
+    assert sum(not row.kept for row in grouped) == 40
+    assert compared[0] < 5 * compared[1] and compared[0] < 30 * 1600
+
+
+def test_very_long_near_copies_are_grouped(spark):
+    chance, text = random.Random(5), prose(150_000, 1)
+    texts = [text, edited(text, 1000, chance), edited(text, 6000, chance)]
+    assert [row.component_id for row in sorted(group_near_duplicates(documents(spark, texts)).collect())] == [0, 0, 2]
+
+
 def test_one_row_of_each_group_stays(spark):
     first, second, third = (prose(100, seed) for seed in range(3))
     rows = [(4, first), (4, first), (None, first), (9, f"{first} more"), (4, second), (None, third), (5, ""), (6, None)]
