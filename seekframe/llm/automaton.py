@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
@@ -14,7 +15,7 @@ END = 0
 # The empty n-gram, and the state without a context.
 ROOT = 0
 LANE_TOKENS = 128
-_END_HASH = np.uint64(1)
+_END_HASH, _ODD_FACTOR = np.uint64(1), np.uint64(0x9E3779B97F4A7C15)
 
 
 @dataclass(frozen=True)
@@ -30,8 +31,8 @@ class NGrams:
     context: np.ndarray
     token: np.ndarray
     suffix: np.ndarray
-    hashes: np.ndarray
     counts: np.ndarray
+    token_hashes: np.ndarray
 
     @classmethod
     def of(cls, texts: Ragged, counted: np.ndarray, order: int) -> NGrams:
@@ -39,32 +40,49 @@ class NGrams:
         words = split_words(texts)
         stream = np.insert(words.ids.values.astype(np.int32) + 1, words.ids.offsets, END)
         tokens = Ragged.of_lengths(stream[1:], words.ids.lengths + 1)
-        counts_here = np.append(False, np.repeat(counted, tokens.lengths))
-        token_hashes = scramble(np.append(_END_HASH, words.vocabulary_hashes()))
+        is_counted, size = np.repeat(counted, tokens.lengths), len(words.vocabulary) + 2
 
-        size, ending_here = len(token_hashes) + 1, stream + 1
-        levels, hashes = [slice(1, size)], np.append(np.uint64(0), token_hashes)
+        levels, ending_here = [slice(1, size)], stream + 1
         context, suffix = [np.full(size, ROOT, np.int32)], [np.full(size, ROOT, np.int32)]
-        token, counts = [np.arange(-1, size - 1, dtype=np.int32)], [np.bincount(ending_here[counts_here], None, size)]
-        at = np.arange(1, len(stream))
+        token, counts = [np.arange(-1, size - 1, dtype=np.int32)], [np.bincount(ending_here[1:], is_counted, size)]
+        before = np.arange(len(tokens.values))
         for _ in range(1, order):
-            numbers, firsts = number_distinct(ending_here[at - 1] * np.int64(size) + stream[at])
-            samples, first_number = at[firsts], levels[-1].stop
+            last_tokens = tokens.values[before]
+            numbers, firsts = number_distinct(ending_here[before] * np.int64(size) + last_tokens)
+            samples, first_number = before[firsts], levels[-1].stop
             levels.append(slice(first_number, first_number + len(samples)))
-            context.append(ending_here[samples - 1])
-            token.append(stream[samples])
-            suffix.append(ending_here[samples])
-            counts.append(np.bincount(numbers[counts_here[at]], None, len(samples)))
-            hashes = np.append(hashes, scramble(scramble(hashes[context[-1]]) + token_hashes[token[-1]]))
-            ending_here[at] = first_number + numbers
-            at = at[stream[at] != END] + 1
-        return cls(tokens, levels, *map(np.concatenate, (context, token, suffix)), hashes, np.concatenate(counts))
+            context.append(ending_here[samples])
+            token.append(last_tokens[firsts])
+            suffix.append(ending_here[1:][samples])
+            counts.append(np.bincount(numbers, is_counted[before], len(samples)))
+            if len(levels) < order:
+                ending_here[1:][before] = first_number + numbers
+                before = before[last_tokens != END] + 1
+        columns = (np.concatenate(each, dtype=np.int32, casting="unsafe") for each in (context, token, suffix, counts))
+        return cls(tokens, levels, *columns, scramble(np.append(_END_HASH, words.vocabulary_hashes())))
+
+    def hashes(self, numbers: slice | np.ndarray, of_contexts: np.ndarray) -> np.ndarray:
+        """Hashes of some n-grams that are the same in every block, given those of their contexts. The root's is 0."""
+        return scramble(of_contexts * _ODD_FACTOR + self.token_hashes.take(self.token[numbers]))
 
     def followers(self, counted: np.ndarray) -> np.ndarray:
         """For each n-gram below the greatest length, how many of the ``counted`` ones have it as their context."""
         return np.bincount(self.context[counted], minlength=self.levels[-1].start)
 
 
+def interpolate(
+    grams: NGrams, counts: np.ndarray, unigram_mass: int, reserved: np.ndarray, levels: Sequence[slice | np.ndarray]
+) -> np.ndarray:
+    """The chance of the last token after its context, for the n-grams in ``levels``; see ``BackoffAutomaton``."""
+    chances = np.ones(len(counts))
+    chances[levels[0]] = (counts[levels[0]] + 1) / unigram_mass
+    for level in levels[1:]:
+        context = grams.context[level]
+        shared = reserved[context]
+        chances[level] = (counts[level] + shared * chances[grams.suffix[level]]) / (counts[context] + shared)
+    return chances
+
+
 class BackoffAutomaton:
     """States are contexts that were seen in training. Each has an arc per seen follower, and a failure arc.
 
@@ -81,26 +99,31 @@ class BackoffAutomaton:
         is_state[grams.levels[-1]] = False
         mass = counts[: len(reserved)] + reserved
 
-        chances = (counts + 1) / unigram_mass
+        chances = interpolate(grams, counts, unigram_mass, reserved, grams.levels)
         targets = np.where(is_state, np.arange(len(counts), dtype=np.int32), ROOT)
         for level in grams.levels[1:]:
-            context, suffix = grams.context[level], grams.suffix[level]
-            chances[level] = (counts[level] + reserved[context] * chances[suffix]) / mass[context]
-            targets[level] = np.where(is_state[level], targets[level], targets[suffix])
+            targets[level] = np.where(is_state[level], targets[level], targets[grams.suffix[level]])
 
         seen[unigrams] = True
         self._labels, self._memory = np.int64(unigrams.stop), len(grams.levels) - 1
-        self._arcs = grams.context[seen] * self._labels + grams.token[seen]
+        seen = np.flatnonzero(seen[1:]) + 1
+        sources = grams.context[seen]
+        self._arcs, degrees = sources * self._labels + grams.token[seen], np.bincount(sources, None, len(reserved))
+        self._first_arcs = np.minimum(np.cumsum(degrees) - degrees, len(seen) - 1).astype(np.int32)
+        self._needs_search = np.append(False, degrees[1:] > 1)
         self._arc_weights, self._arc_targets = np.log10(chances[seen]), targets[seen]
         self._failure_weights, self._failure_targets = np.log10(reserved / mass), grams.suffix
 
     def step(self, states: np.ndarray, tokens: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Read one token in each state, failing over until an arc takes it. Return the weights and the next states."""
-        # Looking arcs up in their own order is kinder to the processor's cache.
-        weights, states, waiting = np.zeros(len(states)), states.copy(), stable_order(states * self._labels + tokens)
+        weights, states, waiting = np.zeros(len(states)), states.copy(), np.arange(len(states))
         while len(waiting):
-            wanted = states[waiting] * self._labels + tokens[waiting]
-            arcs = np.searchsorted(self._arcs, wanted, "right") - 1
+            here, token = states[waiting], tokens[waiting]
+            wanted, arcs = here * self._labels + token, np.where(here == ROOT, token, self._first_arcs[here])
+            # Looking arcs up in their own order is kinder to the processor's cache.
+            among_several = np.flatnonzero(self._needs_search[here])
+            among_several = among_several[stable_order(wanted[among_several])]
+            arcs[among_several] = np.searchsorted(self._arcs, wanted[among_several], "right") - 1
             found = self._arcs[arcs] == wanted
             taken, arcs, waiting = waiting[found], arcs[found], waiting[~found]
             weights[taken] += self._arc_weights[arcs]

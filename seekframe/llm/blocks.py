@@ -6,6 +6,7 @@ one record per block however frequent it is, nothing is broadcast, and no table
 
 from __future__ import annotations
 
+import copy
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -27,7 +28,6 @@ from seekframe.session import spread
 BLOCK_BYTES = 4 << 20
 # What a row counts toward the size of its block besides its text.
 _ROW_BYTES = 16
-_OWNED = ("owned", "u1")
 
 # Per kind of key, a block's 64-bit keys in ascending order and its counts of them.
 KeyCounts = Sequence[tuple[np.ndarray, np.ndarray]]
@@ -91,6 +91,12 @@ class Blocks:
         count, text_bytes = self._stored.agg(F.count("*"), F.sum("text_bytes")).first()
         self.count, self.text_bytes = count, text_bytes or 0
 
+    def some(self, count: int) -> Blocks:
+        """Up to ``count`` of the blocks, from anywhere in the corpus. The figures stay those of all."""
+        chosen, fewer = self._stored.select("to").orderBy(F.xxhash64("to")).take(count), copy.copy(self)
+        fewer._stored = self._stored.where(F.col("to").isin([number for (number,) in chosen]))
+        return fewer
+
     def map(
         self, function: Callable[..., Iterable[pa.RecordBatch]], schema: str | StructType, *replies: Replies
     ) -> DataFrame:
@@ -124,34 +130,28 @@ class Blocks:
         return with_fields(extended.toDF(*self._names, name), F.col(name)).drop(name)
 
     def count_keys(
-        self,
-        keys_of: Callable[..., KeyCounts],
-        summarize: Callable[[np.ndarray, np.ndarray], dict[str, int]],
-        *replies: Replies,
-        with_owners: bool = False,
+        self, keys_of: Callable[[Block], KeyCounts], summarize: Callable[[np.ndarray, np.ndarray], dict[str, int]]
     ) -> tuple[Replies, dict[str, int]]:
         """Add up the blocks' counts per key. Keys must be spread evenly in their high bits.
 
         Returns replies for ``totals_of``, and the sums of the figures that ``summarize`` makes of the kinds and
-        totals of each shard's distinct keys. ``keys_of`` gets a block and its records from each of ``replies``.
-        ``with_owners`` makes the new replies serve ``owned_of`` too.
+        totals of each shard's distinct keys.
         """
         fields = [("to", "i4"), ("sender", "i8"), ("slot", "i4"), ("kind", "u1"), ("key", "u8"), ("count", "i4")]
         asking = ParcelFormat(fields, ["slot", "key"], self.count)
-        owners = [_OWNED] if with_owners else []
-        answering = ParcelFormat([("to", "i8"), ("slot", "i4"), ("total", "i8"), *owners], ["slot"], self.count)
+        answering = ParcelFormat([("to", "i8"), ("slot", "i4"), ("total", "i8")], ["slot"], self.count)
 
         nothing = summarize(*np.zeros((2, 0), np.int64))
         schema = ", ".join([PARCELS, *(f"{name} long" for name in nothing)])
-        asked = self.map(partial(_ask, asking, keys_of), PARCELS, *replies)
+        asked = self.map(partial(_ask, asking, keys_of), PARCELS)
         answers = store(asking.per_group(asked, partial(_add_up, answering, summarize), schema))
         sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in nothing]
         figures = answers.agg(*sums).first().asDict() if sums else {}
         return Replies(answering.routed(answers.select("to", "parcel")), answering), figures
 
 
-def _ask(asking: ParcelFormat, keys_of: Callable[..., KeyCounts], block: Block, *told: Records) -> list[pa.RecordBatch]:
-    kinds = keys_of(block, *told)
+def _ask(asking: ParcelFormat, keys_of: Callable[[Block], KeyCounts], block: Block) -> list[pa.RecordBatch]:
+    kinds = keys_of(block)
     keys, counts = map(np.concatenate, zip(*kinds, strict=True))
     records = {
         "to": (keys >> 32) * np.uint64(asking.groups) >> 32,
@@ -173,9 +173,6 @@ def _add_up(answering: ParcelFormat, summarize: Callable[..., dict[str, int]], a
     per_record, askers = np.empty(len(order), np.int64), np.diff(firsts, append=len(order))
     per_record[order] = np.repeat(totals, askers)
     records = {"to": asked["sender"], "slot": asked["slot"], "total": per_record}
-    if _OWNED in answering.fields:
-        senders, records["owned"] = asked["sender"][order], np.empty(len(order), bool)
-        records["owned"][order] = senders == np.repeat(np.minimum.reduceat(senders, firsts), askers)
     parcels = pa.table(answering.pack(records))
     for name, figure in figures.items():
         parcels = parcels.append_column(name, pa.array([int(figure)] + [0] * (len(parcels) - 1), pa.int64()))
@@ -187,10 +184,3 @@ def totals_of(answers: Records) -> np.ndarray:
     totals = np.empty(len(answers["slot"]), np.int64)
     totals[answers["slot"]] = answers["total"]
     return totals
-
-
-def owned_of(answers: Records) -> np.ndarray:
-    """Which of its keys a block owns, in the order in which it gave them. Each key has exactly one owner."""
-    owned = np.empty(len(answers["slot"]), bool)
-    owned[answers["slot"]] = answers["owned"]
-    return owned

@@ -12,6 +12,7 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 
@@ -28,6 +29,12 @@ REGROUPED_BYTES = 32 << 20
 Records = Mapping[str, np.ndarray]
 
 
+def _byte_planes(column: np.ndarray) -> np.ndarray:
+    """All first bytes of a column's numbers, then all second bytes, up to the last that any of them uses."""
+    used = (int(column.view(f"u{column.itemsize}").max(initial=0)).bit_length() + 7) // 8
+    return np.ascontiguousarray(np.moveaxis(column[..., None].view(np.uint8)[..., :used], -1, 0))
+
+
 @dataclass(frozen=True)
 class ParcelFormat:
     """Records with the given numpy ``fields``, whose field ``to`` names one of ``groups`` groups by any number.
@@ -46,39 +53,51 @@ class ParcelFormat:
             to = (scramble(to.view(np.uint64)) % np.uint64(FAN_OUT**step)).astype(np.int64)
         order, dtype = stable_order(to), np.dtype(list(self.fields))
         firsts = np.flatnonzero(run_starts(to[order]))
-        columns = {name: records[name].astype(dtype[name].base, copy=False) for name in dtype.names}
+        headers, planes = np.zeros(len(firsts), self._header), []
+        headers["count"] = np.diff(firsts, append=len(order))
+        for place, name in enumerate(dtype.names):
+            column = records[name].astype(dtype[name].base, copy=False)[order]
+            if name in self.ascending:
+                headers["first"][:, self.ascending.index(name)] = column[firsts]
+                column[1:] = np.diff(column)
+                column[firsts] = 0
+            own = _byte_planes(column)
+            headers["planes"][:, place] = len(own)
+            planes.extend(own)
         compressor = zstandard.ZstdCompressor(level=1)
 
-        def parcel(rows: np.ndarray) -> bytes:
+        def parcel(header: np.void, first: int) -> bytes:
             # Each plane is a block of its own, and so gets its own entropy code.
-            stream = compressor.compressobj(size=len(rows) * dtype.itemsize)
-            planes = (plane for name, column in columns.items() for plane in self._byte_planes(name, column[rows]))
-            blocks = [stream.compress(plane) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for plane in planes]
-            return b"".join([*blocks, stream.flush()])
+            parts = [plane[first : first + header["count"]] for plane in planes]
+            stream = compressor.compressobj(size=sum(part.size for part in parts))
+            blocks = [stream.compress(part) + stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK) for part in parts]
+            return b"".join([header.tobytes(), *blocks, stream.flush()])
+
+        return pa.record_batch({"to": to[order[firsts]], "parcel": pa.array(map(parcel, headers, firsts), pa.binary())})
 
-        parcels = pa.array(map(parcel, np.split(order, firsts)[1:]), pa.binary())
-        return pa.record_batch({"to": to[order[firsts]], "parcel": parcels})
+    @property
+    def _header(self) -> np.dtype:
+        """A parcel's number of records, how many planes each field has, and where the ascending ones start."""
+        planes, firsts = (len(self.fields),), (len(self.ascending),)
+        return np.dtype([("count", "i4"), ("planes", "u1", planes), ("first", "i8", firsts)])
 
-    def _byte_planes(self, name: str, column: np.ndarray) -> np.ndarray:
-        """All first bytes of a column's numbers, then all second bytes and so on, which compresses far better."""
-        if name in self.ascending:
-            column = np.diff(column, prepend=column.dtype.type(0))
-        return np.ascontiguousarray(column.view(np.uint8).reshape(-1, column.itemsize).T)
+    def _headers(self, parcels: pa.Array | pa.ChunkedArray) -> np.ndarray:
+        return np.frombuffer(b"".join(pc.binary_slice(parcels, 0, self._header.itemsize).to_pylist()), self._header)
 
     def unpack(self, parcels: pa.Array | pa.ChunkedArray) -> Records:
-        """The records of some parcels."""
-        dtype, decompress = np.dtype(list(self.fields)), zstandard.ZstdDecompressor().decompress
-        packed = parcels.to_pylist()
-        counts = [zstandard.frame_content_size(parcel) // dtype.itemsize for parcel in packed]
-        records, done = {name: np.empty(sum(counts), dtype[name]) for name in dtype.names}, 0
-        for parcel, count in zip(packed, counts, strict=True):
-            data = np.frombuffer(decompress(parcel), np.uint8)
-            for name, (field, offset) in dtype.fields.items():
+        """The records of some parcels. Those of one sender for one group stay together, and in their order."""
+        dtype, headers = np.dtype(list(self.fields)), self._headers(parcels)
+        records = {name: np.zeros(headers["count"].sum(), dtype[name]) for name in dtype.names}
+        decompress, done = zstandard.ZstdDecompressor().decompress, 0
+        for parcel, (count, planes, firsts) in zip(parcels.to_pylist(), headers.tolist(), strict=True):
+            data = np.frombuffer(decompress(memoryview(parcel)[headers.itemsize :]), np.uint8)
+            for name, own_planes in zip(dtype.names, planes, strict=True):
                 column = records[name][done : done + count]
-                planes = data[offset * count : (offset + field.itemsize) * count].reshape(column.itemsize, -1)
-                np.stack(planes, axis=1, out=column.view(np.uint8).reshape(-1, column.itemsize))
+                for plane in column.view(np.uint8).reshape(-1, column.itemsize).T[:own_planes]:
+                    plane[:], data = data[: len(plane)], data[len(plane) :]
                 if name in self.ascending:
-                    np.cumsum(column, out=column)
+                    first = firsts.astype(column.dtype)[self.ascending.index(name)]
+                    column[:] = first + (np.cumsum(column, dtype=column.dtype) if own_planes else 0)
             done += count
         return records
 
@@ -99,6 +118,6 @@ class ParcelFormat:
 
     def _regroup(self, step: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            sizes = [zstandard.frame_content_size(parcel.as_buffer()) for parcel in batch["parcel"]]
-            for low, high in slice_bounds(np.array(sizes), REGROUPED_BYTES):
+            sizes = self._headers(batch["parcel"])["count"] * np.int64(np.dtype(list(self.fields)).itemsize)
+            for low, high in slice_bounds(sizes, REGROUPED_BYTES):
                 yield self.pack(self.unpack(batch["parcel"][low:high]), step)

@@ -143,8 +143,20 @@ def stable_order(keys: np.ndarray) -> np.ndarray:
 def number_distinct(keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Number non-negative keys densely in ascending order. Return each key's number, and each number's first place."""
     order = stable_order(keys)
-    first = run_starts(keys[order])
-    numbers = np.empty(len(keys), np.int64)
+    return _numbered(order, run_starts(keys[order]))
+
+
+def number_hashes(hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Like ``number_distinct``, for evenly spread 64-bit numbers."""
+    # Sorting by the high bits alone is far faster, and leaves next to nothing for the exact sort to do.
+    order = stable_order(hashes >> (len(hashes).bit_length() + 1))
+    nearly_sorted = hashes[order]
+    exact = np.argsort(nearly_sorted, kind="stable")
+    return _numbered(order[exact], run_starts(nearly_sorted[exact]))
+
+
+def _numbered(order: np.ndarray, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    numbers = np.empty(len(order), np.int64)
     numbers[order] = np.cumsum(first) - 1
     return numbers, order[first]
 
