@@ -11,6 +11,7 @@ from typing import Any
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from seekframe.columns import bytes_of
 from seekframe.errors import SeekframeError
@@ -98,8 +99,13 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
 
 
 def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
-    """Mark a narrow DataFrame for broadcast if its counted number of ``rows`` allows it."""
-    return narrow.hint("broadcast") if rows <= MAX_BROADCAST_ROWS else narrow
+    """Mark a DataFrame of fixed-width values for broadcast if its counted ``rows`` and their bytes allow it."""
+    fits = rows <= MAX_BROADCAST_ROWS and rows * _row_bytes(narrow.schema) <= MAX_BROADCAST_BYTES
+    return narrow.hint("broadcast") if fits else narrow
+
+
+def _row_bytes(schema: StructType) -> int:
+    return 8 + sum(8 + (_row_bytes(each.dataType) if isinstance(each.dataType, StructType) else 0) for each in schema)
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
