@@ -53,8 +53,8 @@ class ScalarIndex(Index):
 class BTreeIndex(ScalarIndex):
     """Entries in value order, for ranges and for columns with many distinct values.
 
-    A bucket is a range of values, whose bounds are stored in a tree of zones. Ranges are cut by value and row
-    id, so a value held by many rows spans several buckets of normal size.
+    A bucket is a range of values, whose bounds are stored in a tree of zones. Ranges are cut by value
+    and row id, so a value held by many rows spans several buckets of normal size.
     """
 
     kind = "BTree"

@@ -185,8 +185,8 @@ def _for_candidates(queries: QueryBatch, factor: int) -> QueryBatch:
 def _search_band(queries: QueryBatch, space: VectorSpace, refined: Callable[[QueryBatch], DataFrame]) -> DataFrame:
     """Unranked hits of a compressed index within each query's band of distances, all by their true distance.
 
-    An upper bound only cuts a list short, so such queries are searched by codes, refined, and then cut. Estimates cannot
-    tell which rows lie just above a lower bound, so the others read the true vectors of the partitions that they probe.
+    An upper bound only cuts a list short, so such queries are searched by codes, refined, and then cut. Estimates
+    cannot tell which rows lie just above a lower bound, so the others read the true vectors of the probed partitions.
     """
     band, parts = band_of(queries), []
     low, high = band.bounds()

@@ -54,7 +54,7 @@ class ZoneTrees:
     buckets: int
 
     def descend(self, probes: DataFrame, overlaps: str) -> DataFrame:
-        """Each probe once for every ``bucket`` whose zone it ``overlaps``: SQL over it, ``_least`` and ``_greatest``."""
+        """Each probe with each ``bucket`` whose zone it ``overlaps``: SQL over it, ``_least`` and ``_greatest``."""
         columns = list(map(quoted, probes.columns))
         reached = probes.selectExpr("*", f"explode(array({', '.join(map(str, self.firsts))})) AS _parent")
         for level in reversed(range(_levels(self.buckets))):

@@ -55,7 +55,8 @@ class _CodedBlock:
         """The distances to the vectors that the entries stand for, which have no error of their own."""
         space = self.scorer.space
         asked = as_matrix(queries[self.scorer.query_column], space.dimension).astype(np.float64)
-        products, squares = _products(self.centroids, asked).take(self.centroid_of, axis=0), np.square(asked).sum(axis=1)
+        squares = np.square(asked).sum(axis=1)
+        products = _products(self.centroids, asked).take(self.centroid_of, axis=0)
         for codewords, part, codes in self._by_sub_vector(asked):
             products += _products(codewords, part).take(codes, axis=0)
         if space.metric == "l2":

@@ -1,4 +1,4 @@
-"""Measuring rankings against raters' grades by normalised discounted cumulative gain (Jarvelin and Kekalainen, 2002)."""
+"""Measuring rankings against grades by normalised discounted cumulative gain (Jarvelin and Kekalainen, 2002)."""
 
 from __future__ import annotations
 
@@ -32,7 +32,8 @@ class Judgements:
         """Each counting query's ``ndcg``, from 0 to 1, given its keys, ``row_id`` and ``rank`` from 1."""
         graded = ranking.where(f"{RANK} <= {self.depth}").join(self._gains, [*self.keys, ROW_ID])
         gained = graded.groupBy(*self.keys).agg(F.expr(f"sum({_DISCOUNTED}) AS _gained"))
-        return self._ideals.join(gained, self.keys, "left").selectExpr(*self.keys, "coalesce(_gained, 0) / _ideal AS ndcg")
+        both = self._ideals.join(gained, self.keys, "left")
+        return both.selectExpr(*self.keys, "coalesce(_gained, 0) / _ideal AS ndcg")
 
     def summary(self, ranking: DataFrame) -> DataFrame:
         """One row: the number of counting ``queries``, and their mean ``ndcg``, which is null without any."""

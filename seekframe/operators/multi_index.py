@@ -74,53 +74,58 @@ class Substrings:
         ``rows`` supplies what the queries filter on, and is scanned for those whose hits lie far off. If it
         ``is_filtered``, entries of other rows are no hits.
         """
-        keys, band = list(queries.keys), band_of(queries)
-        filters = [each for each in queries.conditions if each is not band]
-        filters += [Compare(queries.within, "=", queries.within)] if queries.within else []
-        if not all(isinstance(each, Compare) for each in filters) or (band and band.space.column != self.space.column):
-            raise ValueError("the filters of a Hamming search must be comparisons, or a band of its own distances")
-        low, high = band.bounds() if band else (F.lit(-math.inf), F.lit(math.inf))
-        compared = dict.fromkeys([*keys, *(quoted(each.query_column) for each in filters)])
-        answerable = queries.frame.where(self.space.usable(queries.vector))
-        waiting = (answerable.dropna(subset=quoted(queries.within)) if queries.within else answerable).select(
-            *keys,
-            queries.limits().alias(RANK),
-            F.expr(self._cut(queries.vector)).alias("_asked"),
-            F.struct(low.alias("_low"), high.alias("_high"), *compared).alias("_query"),
-        )
-
-        found = []
+        keys, filters = list(queries.keys), self._comparisons(queries)
+        waiting, found = self._asked(queries, filters), None
         for flips in range(min(1, self.max_flips), self.max_flips + 1):
-            pairs = self.pairs(entries, waiting, range(flips if found else 0, flips + 1))
+            pairs = self.pairs(entries, waiting, range(0 if found is None else flips, flips + 1))
             pairs = pairs.where(f"{DISTANCE} >= _query._low AND {DISTANCE} < _query._high")
             if filters or is_filtered:
-                described = with_columns(pairs.drop(*keys), rows, [name for name in queries.row_columns if name != ROW_ID])
-                passing = described.withColumn("_row", F.struct("*")).where(all_hold(filters, "_row", "_query"))
-                pairs = passing.withColumns({key: F.col("_query")[key] for key in keys})
-            so_far = reduce(DataFrame.union, (each.select(*keys, ROW_ID, DISTANCE) for each in (*found, pairs)))
-            found = [materialize(queries.best_of(so_far, NEAREST_FIRST))]
-            waiting = materialize(self._unsettled(waiting, found[0], queries, self.count * (flips + 1)))
+                described = with_columns(pairs, rows, [name for name in queries.row_columns if name != ROW_ID])
+                pairs = described.withColumn("_row", F.struct("*")).where(all_hold(filters, "_row", "_query"))
+            hits = pairs.select(*(f"_query.{key}" for key in keys), ROW_ID, DISTANCE)
+            found = materialize(queries.best_of(hits if found is None else hits.union(found.drop(RANK)), NEAREST_FIRST))
+            waiting = materialize(self._unsettled(waiting, found, queries, self.count * (flips + 1)))
             if waiting.isEmpty():
-                return found[0]
+                return found
         far_off = replace(queries, frame=queries.frame.join(waiting, keys, "left_semi"), large=False)
         scanned = nearest_neighbours(rows if isinstance(rows, DataFrame) else rows(None), far_off, self.space)
-        return found[0].join(waiting, keys, "left_anti").unionByName(scanned)
+        return found.join(waiting, keys, "left_anti").unionByName(scanned)
 
     def pairs(self, entries: Callable[[DataFrame], DataFrame], queries: DataFrame, flips: range) -> DataFrame:
-        """The queries with the ``row_id`` and ``_distance`` of each code whose closest substring is so many flips off.
+        """``_query``, ``row_id`` and ``_distance`` for each code whose closest substring is so many flips off.
 
         Only the first of a code's closest substrings reports it, so no pair comes twice and none has to be shuffled.
         """
-        probes = reduce(DataFrame.union, (self._probes(queries, number) for number in flips))
+        probes = reduce(DataFrame.union, (self._probes(queries.select("_asked", "_query"), each) for each in flips))
         stored = entries(probes.select(SUBSTRING))
         if fits_broadcast(probes):
             met = stored.join(F.broadcast(probes), SUBSTRING)
         else:
             met = salted_join(stored, probes, [SUBSTRING], [ROW_ID])
         apart = [f"bit_count(pieces[{place}] ^ _asked[{place}])" for place in range(self.count)]
-        measured = met.selectExpr("*", f"array({', '.join(apart)}) AS _apart", f"0D + {' + '.join(apart)} AS {DISTANCE}")
+        measured = met.selectExpr("*", f"array({', '.join(apart)}) AS _apart")
         firsts = measured.where("array_position(_apart, array_min(_apart)) = _place + 1")
-        return firsts.select(*queries.columns, ROW_ID, DISTANCE).drop("_asked")
+        return firsts.selectExpr("_query", ROW_ID, f"double({' + '.join(apart)}) AS {DISTANCE}")
+
+    def _comparisons(self, queries: QueryBatch) -> list[Compare]:
+        """All filters of the queries but their band of distances."""
+        band = band_of(queries)
+        filters = [each for each in queries.conditions if each is not band or band.space.column != self.space.column]
+        if not all(isinstance(each, Compare) for each in filters):
+            raise ValueError("the filters of a Hamming search must be comparisons, or a band of its own distances")
+        return filters + ([Compare(queries.within, "=", queries.within)] if queries.within else [])
+
+    def _asked(self, queries: QueryBatch, filters: list[Compare]) -> DataFrame:
+        """Each answerable query's keys, last ``rank``, ``_asked`` substrings, and what ``_query`` pairs take along."""
+        band, answerable = band_of(queries), queries.frame.where(self.space.usable(queries.vector))
+        low, high = band.bounds() if band else (F.lit(-math.inf), F.lit(math.inf))
+        compared = dict.fromkeys(map(quoted, [*queries.keys, *(each.query_column for each in filters)]))
+        return (answerable.dropna(subset=quoted(queries.within)) if queries.within else answerable).select(
+            *queries.keys,
+            queries.limits().alias(RANK),
+            F.expr(self._cut(queries.vector)).alias("_asked"),
+            F.struct(low.alias("_low"), high.alias("_high"), *compared).alias("_query"),
+        )
 
     def _cut(self, column: str) -> str:
         width = self.bits // 8

@@ -79,11 +79,13 @@ class TwoLevelPartitioner(Partitioner):
 
     def route(self, queries: QueryBatch, count: Column, reach: float = 1.0, beyond: Column | None = None) -> DataFrame:
         """See ``Partitioner``. Each of a query's nearest cells proposes its best leaves, and the best of all win."""
-        keys, floor = list(queries.keys), F.nanvl((F.lit(None) if beyond is None else beyond).cast("double"), F.lit(None))
+        keys, nothing = list(queries.keys), F.lit(None).cast("double")
+        floor = nothing if beyond is None else F.nanvl(beyond.cast("double"), nothing)
         wishes = count.cast("long").alias("_count"), F.greatest(floor, reach * floor).alias("_floor")
         asked = queries.frame.select(*keys, F.col(quoted(queries.vector)).alias("_vector"), *wishes)
         cells = SPARE_CELLS + F.floor(F.col("_count") * (2 * len(self.quantizer.centroids) / self.partitions))
-        visits = materialize(asked.withColumn(PARTITION, self.quantizer.probe("_vector", cells, beyond=F.col("_floor"))))
+        nearest_cells = self.quantizer.probe("_vector", cells, beyond=F.col("_floor"))
+        visits = materialize(asked.withColumn(PARTITION, nearest_cells))
 
         shown = [*keys, "_count", "_floor"]
         schema = visits.select(*shown, F.lit(None).cast(f"array<{Probing.TYPE}>").alias("_near")).schema
@@ -102,7 +104,7 @@ class TwoLevelPartitioner(Partitioner):
         function: Callable[[pa.Table, int, np.ndarray], pa.Table],
         schema: StructType,
     ) -> DataFrame:
-        """Call ``function`` with rows of one cell, its number and its leaves' centroids. A hot cell's rows are split."""
+        """Call ``function`` with rows of one cell, its number and its leaves' centroids. A hot cell is split."""
         nothing, dimension = to_arrow_schema(schema).empty_table(), self.quantizer.dimension
 
         def apply(own: pa.Table, cell: pa.Table) -> pa.Table:
@@ -124,7 +126,8 @@ def _points(quantizer: Quantizer, vectors: pa.ChunkedArray) -> np.ndarray:
 
 def _with_leaf(quantizer: Quantizer, vector: str, rows: pa.Table, cell: int, centroids: np.ndarray) -> pa.Table:
     leaves = cell * quantizer.leaves_per_cell + nearest_centroid(_points(quantizer, rows[vector]), centroids)
-    return rows.drop_columns(SALT).set_column(rows.column_names.index(PARTITION), PARTITION, pa.array(leaves, pa.int32()))
+    place = rows.column_names.index(PARTITION)
+    return rows.set_column(place, PARTITION, pa.array(leaves, pa.int32())).drop_columns(SALT)
 
 
 def _best_leaves(

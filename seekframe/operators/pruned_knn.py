@@ -150,7 +150,8 @@ def _sort_into_cells(
 
     def locate(vectors: pa.Array) -> pa.Array:
         cells, offsets = quantizer.split(as_matrix(vectors, space.dimension))
-        return pa.StructArray.from_arrays([cells.astype(np.int32), np.linalg.norm(offsets, axis=1)], [PARTITION, "_off"])
+        lengths = np.linalg.norm(offsets, axis=1)
+        return pa.StructArray.from_arrays([cells.astype(np.int32), lengths], [PARTITION, "_off"])
 
     needed = map(quoted, dict.fromkeys([ROW_ID, space.column, *queries.row_columns]))
     place = F.arrow_udf(locate, f"{PARTITION} int, _off double")(quoted(space.column))

@@ -352,7 +352,7 @@ def _record_schema(snapshot: Snapshot) -> StructType:
 
 
 def _writer(records: DataFrame, keys: Sequence[str]) -> DataFrameWriter:
-    """A writer of small pages, with Bloom filters on ``keys``. The commit, not a marker file, says that it succeeded."""
+    """A writer of small pages, with Bloom filters on ``keys``. The commit, not a marker file, tells of success."""
     options = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": False, "parquet.page.row.count.limit": PAGE_ROWS}
     bloom = {"adaptive.enabled": True, "max.bytes": 4 * 1024 * 1024}
     for name in keys:

@@ -1,5 +1,6 @@
 """Fetches, refinement and merges read a small share of a large table's bytes, and still find every row."""
 
+from functools import partial
 from itertools import pairwise
 from pathlib import Path
 
@@ -50,6 +51,15 @@ def large(request, spark, source, tmp_path_factory):
     return table
 
 
+def fetched(table, row_ids, column):
+    return values(with_columns(row_ids, partial(table.store.rows_near, table.store.snapshot()), [column]))
+
+
+def share_read(table, action):
+    """The bytes that ``action`` reads, as a share of those of a scan of all vectors."""
+    return bytes_read(table.spark, action) / bytes_read(table.spark, table.read().selectExpr("max(v[0])").collect)
+
+
 @given(st.lists(st.lists(ROW_IDS, min_size=1), max_size=12), st.sets(ROW_IDS))
 def test_every_wanted_row_is_in_exactly_one_read(files, others):
     wanted = others.union(*(ids[::2] for ids in files))
@@ -68,20 +78,15 @@ def test_every_wanted_row_is_in_exactly_one_read(files, others):
 def test_scattered_rows_cost_a_small_share_of_the_bytes(spark, large, vectors, monkeypatch):
     monkeypatch.setattr(row_ranges, "RANGES_PER_READ", 12)
     wanted, found = spark.range(77, ROWS, ROWS // 24).toDF("row_id"), []
-
-    def fetch():
-        found.extend(values(with_columns(wanted, lambda ids: large.store.rows_near(large.store.snapshot(), ids), ["v"])))
-
-    assert bytes_read(spark, lambda: large.read().selectExpr("max(v[0])").collect()) >= vectors.nbytes
-    assert bytes_read(spark, fetch) < 0.1 * vectors.nbytes
+    assert share_read(large, lambda: found.extend(fetched(large, wanted, "v"))) < 0.1
     assert sorted(found) == [(row_id, vectors[row_id].tolist()) for row_id in range(77, ROWS, ROWS // 24)]
 
 
-def test_refining_scattered_candidates_reads_few_vectors(spark, large, vectors):
+def test_refining_scattered_candidates_reads_few_vectors(large, vectors):
     model = train_quantizer(large.read().where("row_id < 1000"), VectorSpace("v", WIDTH), 16, sub_vectors=8)
     large.create_index(IndexSpec.from_model("v", model))
     search, found = large.search(vectors[54_321]).limit(3).probes(2).refine_factor(7), []
-    assert bytes_read(spark, lambda: found.extend(values(search.hits(), "row_id", "_distance"))) < 0.1 * vectors.nbytes
+    assert share_read(large, lambda: found.extend(values(search.hits(), "row_id", "_distance"))) < 0.1
     assert len(found) == 3 and (54_321, 0) in found
     assert all(distance == pytest.approx(np.square(vectors[row] - vectors[54_321]).sum()) for row, distance in found)
 
@@ -98,8 +103,7 @@ def test_fetches_see_updates_and_deletes(spark, database, monkeypatch):
     table.update_sql({"number": "-number"}, "number % 2 = 0")
     table.delete("number = 9001")
     wanted = spark.createDataFrame([(4,), (5,), (9001,), (15_000,), (None,)], "row_id long")
-    fetched = with_columns(wanted, lambda ids: table.store.rows_near(table.store.snapshot(), ids), ["number"])
-    assert sorted(values(fetched)) == [(4, -4), (5, 5), (15_000, -15_000)]
+    assert sorted(fetched(table, wanted, "number")) == [(4, -4), (5, 5), (15_000, -15_000)]
 
 
 def test_compaction_writes_sorted_disjoint_ranges_of_row_ids(spark, database):

@@ -36,7 +36,7 @@ def table(spark, tmp_path_factory):
 
 
 def asking(spark, codes, **settings):
-    rows = [(q, code, q % 12, q * 100, [None, 3.0, float("nan")][q % 3], [6.0, 40.0][q % 2]) for q, code in enumerate(codes)]
+    rows = [(q, code, q % 12, q * 100, [None, 3.0, np.nan][q % 3], [6.0, 40.0][q % 2]) for q, code in enumerate(codes)]
     schema = "q int, query_vector binary, k int, number long, min_distance double, max_distance double"
     return QueryBatch(spark.createDataFrame(rows, schema).coalesce(1).cache(), ["q"], **settings)
 

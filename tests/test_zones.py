@@ -13,7 +13,8 @@ HOLDS = "value BETWEEN _least AND _greatest"
 
 def tree(spark, buckets, first=0):
     """Bucket ``first + n`` holds the values from ``10 * n`` to ``10 * n + 7``."""
-    entries = spark.range(buckets).selectExpr(f"int(id + {first}) AS bucket", "explode(array(10 * id, 10 * id + 7)) AS v")
+    ends = "explode(array(10 * id, 10 * id + 7)) AS v"
+    entries = spark.range(buckets).selectExpr(f"int(id + {first}) AS bucket", ends)
     return materialize(zones_of(entries, "v", first, buckets))
 
 
