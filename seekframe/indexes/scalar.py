@@ -78,7 +78,7 @@ class BTreeIndex(ScalarIndex):
             return f"(_start IS NULL OR {greatest} >= _start) AND (_end IS NULL OR {least} < _end)"
 
         bounds = ranges.selectExpr(*keys, f"{quoted(start)} AS _start", f"{quoted(end)} AS _end")
-        probes = self._zones.descend(bounds, overlaps(LEAST, GREATEST))
+        probes = self._zones.descend(bounds, overlaps(LEAST, GREATEST)).union(bounds.selectExpr("*", str(UNINDEXED)))
         entries = WantedValues(probes.select(BUCKET)).keep(self.entries().fillna({BUCKET: UNINDEXED}), BUCKET)
         entries = entries.where(f"{VALUE} IS NOT NULL")
         return entries.join(probes, BUCKET).where(overlaps(VALUE, VALUE)).select(*keys, ROW_ID, VALUE)

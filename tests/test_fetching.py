@@ -23,7 +23,7 @@ from seekframe.sources.row_ranges import FileSpan, plan_reads
 from seekframe.sources.upkeep import CompactionReport
 from tests.support import bytes_read, values
 
-ROWS, WIDTH = 160_000, 64
+ROWS, WIDTH = 280_000, 64
 KEYED = StructType(fields(id=TEXT, number=LONG))
 ROW_IDS = st.integers(-(2**63), 2**63 - 1) | st.integers(0, 20_000)
 

@@ -6,9 +6,11 @@ import pytest
 from pyspark.sql.types import StructType
 
 from seekframe import Compare, Database, IndexSpec, QueryBatch
+from seekframe.jobs.registry import all_jobs
 from seekframe.operators import bm25, max_score
 from seekframe.operators.bm25 import text_search
 from seekframe.operators.postings import ScannedText, WeightedLists
+from tests.expectations import check_result
 from tests.support import values
 
 DOCUMENTS = 6000
@@ -85,3 +87,10 @@ def test_random_queries_keep_their_hits_and_ties(spark, index, case):
     else:
         source = ScannedText(index.table_rows(), ["body"]) if case == "no index" else index
         assert_pruning_changes_nothing(source, asking(spark, texts, limit="k"))
+
+
+@pytest.mark.parametrize("name, tables", [("fts_search", "sample"), ("fts_search_filtered", "awkward")])
+def test_the_jobs_equal_their_sql_when_they_prune(spark, request, monkeypatch, name, tables):
+    monkeypatch.setattr(bm25, "PRUNE_ABOVE_DOCUMENTS", 0)
+    data_dir = request.getfixturevalue(f"{tables}_dir")
+    check_result(name, all_jobs()[name].run(spark, data_dir), data_dir)
