@@ -162,7 +162,7 @@ def train_two_levels(rows: DataFrame, space: VectorSpace, sub_vectors: int | Non
     top = replace(sample_quantizer(sample, space, count, cells), leaves_per_cell=MAX_LEAF_SHARES * cells)
 
     def train_cell(own: pa.Table) -> pa.Table:
-        wanted = min(math.ceil(len(own) * leaves / drawn), top.leaves_per_cell)
+        wanted = max(1, min(len(own) * leaves // drawn, top.leaves_per_cell))
         (centroids,) = cluster_locally(_points(top, own.sort_by(ROW_ID)[space.column]), wanted).centroids
         return pa.table({PARTITION: own[PARTITION][:1], "leaves": [len(centroids)], "centroids": [centroids.tobytes()]})
 
