@@ -18,6 +18,10 @@ from seekframe.operators.block_search import Pairs
 from seekframe.operators.knn import VectorScorer
 from seekframe.operators.quantizer import CODES, PARTITION, Quantizer
 
+# These keep the tables and the running sums within the processor's cache.
+_QUERIES_AT_ONCE = 32
+_SUMS_AT_ONCE = 1 << 15
+
 
 @dataclass(frozen=True)
 class CodeScorer(VectorScorer):
@@ -53,12 +57,19 @@ class _CodedBlock:
 
     def estimate(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
         """The distances to the vectors that the entries stand for, which have no error of their own."""
-        space = self.scorer.space
-        asked = as_matrix(queries[self.scorer.query_column], space.dimension).astype(np.float64)
-        squares = np.square(asked).sum(axis=1)
-        products = _products(self.centroids, asked).take(self.centroid_of, axis=0)
-        for codewords, part, codes in self._by_sub_vector(asked):
-            products += _products(codewords, part).take(codes, axis=0)
+        asked = as_matrix(queries[self.scorer.query_column], self.scorer.space.dimension).astype(np.float64)
+        distances = np.empty((len(asked), len(self.centroid_of)))
+        for start in range(0, len(asked), _QUERIES_AT_ONCE):
+            some = slice(start, start + _QUERIES_AT_ONCE)
+            distances[some] = self._distances(asked[some]).T
+        return distances, np.zeros(len(asked))
+
+    def settle(self, queries: pa.RecordBatch, pairs: Pairs, costs: np.ndarray) -> np.ndarray:
+        """The estimates are final."""
+        return costs
+
+    def _distances(self, asked: np.ndarray) -> np.ndarray:
+        space, products, squares = self.scorer.space, self._looked_up_products(asked), np.square(asked).sum(axis=1)
         if space.metric == "l2":
             distances = np.maximum(self._squares - 2 * products + squares, 0)
         elif space.metric == "dot":
@@ -66,14 +77,18 @@ class _CodedBlock:
         else:
             lengths = np.sqrt(self._squares * squares)
             distances = 1 - np.divide(products, lengths, out=np.full(products.shape, -np.inf), where=lengths > 0)
-        if space.decimals is not None:
-            # Adding zero turns a negative zero into a plain one.
-            distances = np.round(distances, space.decimals) + 0.0
-        return np.ascontiguousarray(distances.T), np.zeros(len(asked))
-
-    def settle(self, queries: pa.RecordBatch, pairs: Pairs, costs: np.ndarray) -> np.ndarray:
-        """The estimates are final."""
-        return costs
+        # Adding zero turns a negative zero into a plain one.
+        return distances if space.decimals is None else np.round(distances, space.decimals) + 0.0
+
+    def _looked_up_products(self, asked: np.ndarray) -> np.ndarray:
+        """Entries by queries, as sums over one table for the centroids and one per sub-vector."""
+        tables = [(_products(self.centroids, asked), self.centroid_of)]
+        tables += [(_products(codewords, part), codes) for codewords, part, codes in self._by_sub_vector(asked)]
+        products, step = np.zeros((len(self.centroid_of), len(asked))), _SUMS_AT_ONCE // len(asked)
+        for start in range(0, len(products), step):
+            for table, lines in tables:
+                products[start : start + step] += table.take(lines[start : start + step], axis=0)
+        return products
 
     def _by_sub_vector(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
         return zip(self.scorer.quantizer.codebooks.centroids, np.hsplit(vectors, len(self.codes)), self.codes)
