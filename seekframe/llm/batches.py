@@ -1,5 +1,6 @@
 """The Spark side of the operators: columns that numpy computes from slices of text, and stored steps."""
 
+import gc
 import threading
 import uuid
 from collections import Counter
@@ -62,6 +63,13 @@ def arrow_struct(columns: Columns, struct: pa.StructType) -> pa.StructArray:
     return pa.StructArray.from_arrays(arrays, fields=list(struct))
 
 
+def return_memory() -> None:
+    """Give back what a finished task has freed. A Python worker lives on, and would keep its largest task's memory."""
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    pa.system_memory_pool().release_unused()
+
+
 def with_computed(
     frame: DataFrame, source: Column, schema: str, start_task: Callable[[], SliceFunction], size: int = SLICE_SIZE
 ) -> DataFrame:
@@ -79,6 +87,8 @@ def with_computed(
             for result in map(function, rows.slices(size)):
                 for columns in [result] if isinstance(result, Mapping) else result:
                     yield arrow_struct(columns, struct)
+        del function
+        return_memory()
 
     # The mark keeps the optimizer from running the function a second time for a filter on its result.
     return with_fields(frame, F.arrow_udf(compute, result_type).asNondeterministic()(source))

@@ -20,7 +20,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from seekframe.functions.arrays import run_starts
-from seekframe.llm.batches import Columns, arrow_struct, store, unused_name, with_fields
+from seekframe.llm.batches import Columns, arrow_struct, return_memory, store, unused_name, with_fields
 from seekframe.llm.parcels import PARCELS, ParcelFormat, Records
 from seekframe.llm.ragged import Ragged, slice_bounds
 from seekframe.session import spread
@@ -108,6 +108,7 @@ class Blocks:
                 for number, rows, *parcels in zip(*batch.columns, strict=True):
                     block = Block(number.as_py(), pa.ipc.open_stream(rows.as_buffer()).read_all())
                     yield from function(block, *map(ParcelFormat.unpack, formats, (own.values for own in parcels)))
+            return_memory()
 
         def attach(blocks: DataFrame, reply: Replies) -> DataFrame:
             name = unused_name()
