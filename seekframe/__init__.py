@@ -9,6 +9,7 @@ from seekframe.functions.filters import Compare
 from seekframe.indexes.catalog import IndexSpec
 from seekframe.operators.changes import MergeRules
 from seekframe.operators.knn import VectorSpace, WithinDistance, nearest_neighbours
+from seekframe.operators.pruned_knn import pruned_neighbours
 from seekframe.operators.queries import QueryBatch
 from seekframe.operators.rerank import RankedLists, ReciprocalRankFusion, Reranker
 from seekframe.sources.schema import vector_field
@@ -32,5 +33,6 @@ __all__ = [
     "VectorSpace",
     "WithinDistance",
     "nearest_neighbours",
+    "pruned_neighbours",
     "vector_field",
 ]
