@@ -139,8 +139,8 @@ class Blocks:
         totals of each shard's distinct keys.
         """
         fields = [("to", "i4"), ("sender", "i8"), ("slot", "i4"), ("kind", "u1"), ("key", "u8"), ("count", "i4")]
-        asking = ParcelFormat(fields, ["slot", "key"], self.count)
-        answering = ParcelFormat([("to", "i8"), ("slot", "i4"), ("total", "i8")], ["slot"], self.count)
+        asking = ParcelFormat(fields, ["to", "sender", "slot", "key"], self.count)
+        answering = ParcelFormat([("to", "i8"), ("slot", "i4"), ("total", "i8")], ["to", "slot"], self.count)
 
         nothing = summarize(*np.zeros((2, 0), np.int64))
         schema = ", ".join([PARCELS, *(f"{name} long" for name in nothing)])

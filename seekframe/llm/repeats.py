@@ -267,7 +267,7 @@ def remove_repeats(docs: DataFrame, min_bytes: int = 50, whole_characters: bool
     place = [("start", "i4"), ("windows", "i4")]
     content = [("anchor", "u8"), ("doc_id", "i8"), ("text", "u1", cutter.width)]
     fragment = [("to", "i4"), ("sender", "i8"), *place, *content]
-    sending = ParcelFormat(fragment, ["anchor"], expected["fragments"] // FRAGMENTS_PER_SHARD + 1)
+    sending = ParcelFormat(fragment, ["to", "sender", "anchor"], expected["fragments"] // FRAGMENTS_PER_SHARD + 1)
     answering = ParcelFormat([("to", "i8"), *place], [], blocks.count)
     matcher = _Matcher(cutter, sending, answering, whole_characters)
 
