@@ -2,11 +2,13 @@
 
 An entry stands for its centroid plus one codeword per sub-vector. Its product with a query is therefore a sum of
 products that depend on one code byte each, and so is its squared length. Every metric follows from those two.
+
+All pairs are first added up from tables that are rounded to 16 bits, which moves a quarter of the bytes and has a known
+error. Only the pairs that could be among a query's best despite that error are added up again in double precision.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
 
@@ -19,8 +21,13 @@ from seekframe.operators.knn import VectorScorer
 from seekframe.operators.quantizer import CODES, PARTITION, Quantizer
 
 # These keep the tables and the running sums within the processor's cache.
-_QUERIES_AT_ONCE = 32
-_SUMS_AT_ONCE = 1 << 15
+_QUERIES_AT_ONCE = 64
+_SUMS_AT_ONCE = 1 << 16
+_PAIRS_AT_ONCE = 512
+# The rounded products of one pair add up to no more than this, plus half a unit each, and so fit 16 bits.
+_GREATEST_SUM = 1 << 14
+# Covers the rounding of a few operations in double precision, relative to their greatest operand.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -41,11 +48,6 @@ class CodeScorer(VectorScorer):
         return _CodedBlock(self, self.quantizer.centroids[present], centroid_of, codes)
 
 
-def _products(left: np.ndarray, right: np.ndarray) -> np.ndarray:
-    """All products of two sets of vectors. Unlike a matrix product, it gives a pair the same bits in any block."""
-    return np.einsum("iw,jw->ij", left, right)
-
-
 @dataclass(frozen=True)
 class _CodedBlock:
     """Entries as the number of their centroid and, per sub-vector, a row of ``codes``."""
@@ -56,48 +58,81 @@ class _CodedBlock:
     codes: np.ndarray
 
     def estimate(self, queries: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
-        """The distances to the vectors that the entries stand for, which have no error of their own."""
-        asked = as_matrix(queries[self.scorer.query_column], self.scorer.space.dimension).astype(np.float64)
-        distances = np.empty((len(asked), len(self.centroid_of)))
+        """About the distances to the vectors that the entries stand for, and each query's greatest error."""
+        asked = self._vectors_of(queries)
+        distances, errors = np.empty((len(asked), len(self.centroid_of))), np.empty(len(asked))
         for start in range(0, len(asked), _QUERIES_AT_ONCE):
             some = slice(start, start + _QUERIES_AT_ONCE)
-            distances[some] = self._distances(asked[some]).T
-        return distances, np.zeros(len(asked))
+            (sums, units), squares = self._rounded_products(asked[some]), np.square(asked[some]).sum(axis=1)
+            self._to_distances(np.multiply(sums, units[:, None], out=distances[some]), self._squares, squares[:, None])
+            errors[some] = self._error(units * (len(self.codes) + 2) / 2, squares)
+        return distances, errors
 
     def settle(self, queries: pa.RecordBatch, pairs: Pairs, costs: np.ndarray) -> np.ndarray:
-        """The estimates are final."""
-        return costs
-
-    def _distances(self, asked: np.ndarray) -> np.ndarray:
-        space, products, squares = self.scorer.space, self._looked_up_products(asked), np.square(asked).sum(axis=1)
-        if space.metric == "l2":
-            distances = np.maximum(self._squares - 2 * products + squares, 0)
-        elif space.metric == "dot":
-            distances = 1 - products
-        else:
-            lengths = np.sqrt(self._squares * squares)
-            distances = 1 - np.divide(products, lengths, out=np.full(products.shape, -np.inf), where=lengths > 0)
+        """The distances in double precision. A pair gets the same bits in any block."""
+        asked, exact, decimals = self._vectors_of(queries), np.empty(len(costs)), self.scorer.space.decimals
+        spaces, words, width = self._codewords.shape
+        codewords, first_words = self._codewords.reshape(-1, width), words * np.arange(spaces)
+        for start in range(0, len(exact), _PAIRS_AT_ONCE):
+            query, row = (side[start : start + _PAIRS_AT_ONCE] for side in pairs)
+            held = codewords.take(self.codes[:, row].T + first_words, axis=0).reshape(len(row), -1)
+            held += self.centroids[self.centroid_of[row]]
+            exact[start : start + _PAIRS_AT_ONCE] = np.einsum("pw,pw->p", held, asked[query])
+        self._to_distances(exact, self._squares[pairs[1]], np.square(asked).sum(axis=1)[pairs[0]])
         # Adding zero turns a negative zero into a plain one.
-        return distances if space.decimals is None else np.round(distances, space.decimals) + 0.0
-
-    def _looked_up_products(self, asked: np.ndarray) -> np.ndarray:
-        """Entries by queries, as sums over one table for the centroids and one per sub-vector."""
-        tables = [(_products(self.centroids, asked), self.centroid_of)]
-        tables += [(_products(codewords, part), codes) for codewords, part, codes in self._by_sub_vector(asked)]
-        products, step = np.zeros((len(self.centroid_of), len(asked))), _SUMS_AT_ONCE // len(asked)
-        for start in range(0, len(products), step):
-            for table, lines in tables:
-                products[start : start + step] += table.take(lines[start : start + step], axis=0)
-        return products
+        return exact if decimals is None else np.round(exact, decimals) + 0.0
+
+    def _vectors_of(self, queries: pa.RecordBatch) -> np.ndarray:
+        return as_matrix(queries[self.scorer.query_column], self.scorer.space.dimension).astype(np.float64)
+
+    def _to_distances(self, products: np.ndarray, held_squares: np.ndarray, asked_squares: np.ndarray) -> None:
+        """Replace the products of entries and queries by their distances."""
+        if self.scorer.space.metric == "l2":
+            products *= -2
+            products += held_squares
+            products += asked_squares
+            np.maximum(products, 0, out=products)
+            return
+        if self.scorer.space.metric == "cosine":
+            lengths = np.sqrt(held_squares) * np.sqrt(asked_squares)
+            np.divide(products, lengths, out=products, where=lengths > 0)
+            products[lengths == 0] = -np.inf
+        np.subtract(1, products, out=products)
+
+    def _error(self, of_products: np.ndarray, asked_squares: np.ndarray) -> np.ndarray:
+        """How far distances can be from the settled ones, given how far their products are."""
+        space = self.scorer.space
+        slack = _ROUNDING + (0 if space.decimals is None else 10.0**-space.decimals)
+        if space.metric == "l2":
+            return 2 * of_products + _ROUNDING * (self._squares.max() + asked_squares) + slack
+        if space.metric == "dot":
+            return of_products + slack
+        shortest = np.sqrt(self._squares.min(initial=np.inf, where=self._squares > 0))
+        return of_products / shortest / np.sqrt(asked_squares) + slack
+
+    def _rounded_products(self, asked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Queries by entries, in a unit per query, as sums over a table for the centroids and one per sub-vector."""
+        coarse = self.centroids @ asked.T
+        fine = self._codewords @ np.ascontiguousarray(asked.T).reshape(len(self.codes), -1, len(asked))
+        greatest = abs(coarse).max(axis=0) + abs(fine).max(axis=1).sum(axis=0)
+        units = np.maximum(greatest / _GREATEST_SUM, np.finfo(np.float64).tiny)
+        coarse, fine = (np.rint(table * (1 / units)).astype(np.int16) for table in (coarse, fine))
+        sums, step = coarse.take(self.centroid_of, axis=0), _SUMS_AT_ONCE // len(asked)
+        for start in range(0, len(sums), step):
+            for table, lines in zip(fine, self.codes):
+                sums[start : start + step] += table.take(lines[start : start + step], axis=0)
+        return np.ascontiguousarray(sums.T), units
 
-    def _by_sub_vector(self, vectors: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        return zip(self.scorer.quantizer.codebooks.centroids, np.hsplit(vectors, len(self.codes)), self.codes)
+    @property
+    def _codewords(self) -> np.ndarray:
+        return self.scorer.quantizer.codebooks.centroids
 
     @cached_property
     def _squares(self) -> np.ndarray:
-        """The squared length of what each entry stands for, as a column."""
+        """The squared length of what each entry stands for."""
         squares = np.square(self.centroids).sum(axis=1)[self.centroid_of]
-        for codewords, part, codes in self._by_sub_vector(self.centroids):
-            table = 2 * _products(part, codewords) + np.square(codewords).sum(axis=1)
+        for codewords, part, codes in zip(self._codewords, np.hsplit(self.centroids, len(self.codes)), self.codes):
+            # Unlike a matrix product, einsum gives a pair the same bits in any block.
+            table = 2 * np.einsum("iw,jw->ij", part, codewords) + np.square(codewords).sum(axis=1)
             squares += table.take(self.centroid_of * len(codewords) + codes)
-        return np.maximum(squares, 0)[:, None]
+        return np.maximum(squares, 0)

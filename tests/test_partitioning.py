@@ -66,7 +66,29 @@ def test_lookup_tables_give_the_distances_to_the_decoded_vectors(metric, leaves_
     queries = pa.record_batch({"q": as_lists(dice.normal(size=(7, 16)).astype(np.float32))})
     scorer = CodeScorer(VectorSpace("v", 16, metric), "q", model)
 
-    estimates, _ = scorer.prepare(entries).estimate(queries)
+    settled = all_settled(scorer, entries, queries)
     decoded = VectorBlock(model.reconstruct(entries["partition_id"], codes), "q", metric, None)
-    assert estimates.ravel() == pytest.approx(decoded.measure(queries, np.nonzero(np.ones((7, 500)))), abs=1e-12)
-    assert (scorer.prepare(entries[100:103]).estimate(queries[2:3])[0] == estimates[2:3, 100:103]).all()
+    assert settled.ravel() == pytest.approx(decoded.measure(queries, np.nonzero(np.ones((7, 500)))), abs=1e-12)
+    assert (all_settled(scorer, entries[100:103], queries[2:3]) == settled[2:3, 100:103]).all()
+    assert (scorer.prepare(entries).estimate(queries)[1] < 0.01 * settled.std(axis=1)).all()
+
+
+def all_settled(scorer, entries, queries):
+    unknown = np.ones((len(queries), len(entries)))
+    return scorer.prepare(entries).settle(queries, np.nonzero(unknown), unknown.ravel()).reshape(unknown.shape)
+
+
+@pytest.mark.parametrize("metric", ["l2", "cosine", "dot"])
+@pytest.mark.parametrize("scale, offset, decimals", [(1, 0, None), (1e-20, 0, None), (1e15, 0, 6), (1, 1e4, 2)])
+def test_rounded_tables_stay_within_their_stated_error(metric, scale, offset, decimals):
+    dice = np.random.default_rng(2)
+    centroids, codewords = offset + scale * dice.normal(size=(1, 9, 16)), scale * dice.normal(size=(8, 256, 2))
+    partitions, codes = dice.integers(9, size=3000), dice.integers(256, size=(3000, 8), dtype=np.uint8)
+    centroids[:, 0] = codewords[:, 0] = partitions[0] = codes[0] = 0
+    model = Quantizer(metric, *(Clustering(each, None, None, []) for each in (centroids, codewords)))
+    entries = pa.record_batch({"partition_id": partitions, "codes": as_binary(codes)})
+    queries = pa.record_batch({"q": as_lists((offset + scale * dice.normal(size=(70, 16))).astype(np.float32))})
+    scorer = CodeScorer(VectorSpace("v", 16, metric, decimals), "q", model)
+
+    (estimates, errors), settled = scorer.prepare(entries).estimate(queries), all_settled(scorer, entries, queries)
+    assert ((estimates - errors[:, None] <= settled) & (settled <= estimates + errors[:, None])).all()
