@@ -6,16 +6,20 @@ from typing import Any, NamedTuple
 
 from pyspark.sql import Column, SparkSession
 
+_OPERATORS = {"EqualTo": "=", "LessThan": "<", "LessThanOrEqual": "<=", "GreaterThan": ">", "GreaterThanOrEqual": ">="}
+
 
 class Conjunct(NamedTuple):
     """One of the conditions that a predicate joins by AND.
 
     ``function`` is the name of its outermost function, if only the first argument of that names any ``columns``.
+    ``comparison`` is a column, an operator or function, and another column, if the condition is no more than that.
     """
 
     condition: Column
     columns: set[str]
     function: str | None
+    comparison: tuple[str, str, str] | None
 
 
 def _parsed(spark: SparkSession, predicate: str) -> Any:
@@ -27,6 +31,17 @@ def _names(expression: Any) -> set[str]:
     return {attributes.apply(place).name().lower() for place in range(attributes.size())}
 
 
+def _comparison(expression: Any) -> tuple[str, str, str] | None:
+    kind, arguments = expression.nodeName(), expression.children()
+    if arguments.size() != 2 or kind not in (*_OPERATORS, "UnresolvedFunction"):
+        return None
+    left, right = arguments.head(), arguments.last()
+    if {left.nodeName(), right.nodeName()} != {"UnresolvedAttribute"}:
+        return None
+    test = _OPERATORS.get(kind) or expression.nameParts().mkString(".").lower()
+    return left.name().lower(), test, right.name().lower()
+
+
 def columns_in(spark: SparkSession, predicate: str) -> set[str]:
     """The columns that a predicate names, in lower case and with any qualifier, as in ``target.id``."""
     return _names(_parsed(spark, predicate))
@@ -45,5 +60,5 @@ def conjuncts(spark: SparkSession, predicate: str) -> list[Conjunct]:
         arguments = expression.children()
         if kind == "UnresolvedFunction" and arguments.size() == 2 and not _names(arguments.last()):
             function = expression.nameParts().mkString(".").lower()
-        found.append(Conjunct(Column(as_column(expression)), _names(expression), function))
+        found.append(Conjunct(Column(as_column(expression)), _names(expression), function, _comparison(expression)))
     return found

@@ -43,6 +43,10 @@ class ScalarIndex(Index):
         """The present entries as the indexed column, a ``word`` of 64 row ids, and the ``bits`` of its rows."""
         return self.entries().selectExpr(f"{VALUE} AS {quoted(self.record.columns[0])}", _WORD, f"{_BIT} AS bits")
 
+    def holders(self, wanted: WantedValues) -> DataFrame:
+        """Each wanted ``value`` with the ``row_id`` of each row that holds it."""
+        return self.entries(wanted).select(VALUE, ROW_ID)
+
     def _values(self, rows: DataFrame, expected: type[DataType] = AtomicType) -> DataFrame:
         (column,) = self.record.columns
         if not isinstance(rows.schema[column].dataType, expected):
@@ -67,21 +71,28 @@ class BTreeIndex(ScalarIndex):
         """The id of each row that holds any of the values in a DataFrame of one column."""
         return self.entries(WantedValues(values)).select(ROW_ID)
 
-    def between(self, ranges: DataFrame, keys: Sequence[str], start: str, end: str) -> DataFrame:
+    def between(self, ranges: DataFrame, keys: Sequence[str], start: str, end: str, closed: bool = False) -> DataFrame:
         """For each range its ``keys``, and the ``row_id`` and ``value`` of each row with start <= value < end.
 
-        A null bound is open. Each range is joined with just the buckets that it overlaps, and
-        buckets that no range overlaps are not read.
+        A null bound is open, and a ``closed`` range includes its end. Each range is joined with just the buckets that
+        it overlaps, and buckets that no range overlaps are not read.
         """
-
-        def overlaps(least: str, greatest: str) -> str:
-            return f"(_start IS NULL OR {greatest} >= _start) AND (_end IS NULL OR {least} < _end)"
-
+        probes = self.buckets_for(ranges, keys, start, end, closed)
+        pairs = self.entries_in(probes).join(probes, BUCKET)
+        return pairs.where(_overlaps(VALUE, VALUE, closed)).select(*keys, ROW_ID, VALUE)
+
+    def buckets_for(
+        self, ranges: DataFrame, keys: Sequence[str], start: str, end: str, closed: bool = False
+    ) -> DataFrame:
+        """The ``keys`` and bounds of each range with each ``bucket`` that can hold its rows; see ``between``."""
         bounds = ranges.selectExpr(*keys, f"{quoted(start)} AS _start", f"{quoted(end)} AS _end")
-        probes = self._zones.descend(bounds, overlaps(LEAST, GREATEST)).union(bounds.selectExpr("*", str(UNINDEXED)))
-        entries = WantedValues(probes.select(BUCKET)).keep(self.entries().fillna({BUCKET: UNINDEXED}), BUCKET)
-        entries = entries.where(f"{VALUE} IS NOT NULL")
-        return entries.join(probes, BUCKET).where(overlaps(VALUE, VALUE)).select(*keys, ROW_ID, VALUE)
+        indexed = self._zones.descend(bounds, _overlaps(LEAST, GREATEST, closed))
+        return indexed.union(bounds.selectExpr("*", str(UNINDEXED)))
+
+    def entries_in(self, buckets: DataFrame) -> DataFrame:
+        """The entries with a value in each ``bucket`` that ``buckets_for`` has named."""
+        entries = self.entries().fillna({BUCKET: UNINDEXED}).where(f"{VALUE} IS NOT NULL")
+        return WantedValues(buckets.select(BUCKET)).keep(entries, BUCKET)
 
     def _near(self, entries: DataFrame, wanted: WantedValues) -> DataFrame:
         """Skip the buckets whose range holds no wanted value, however many are wanted."""
@@ -110,6 +121,10 @@ class BTreeIndex(ScalarIndex):
         return {"zones": zones, "first_bucket": first}
 
 
+def _overlaps(least: str, greatest: str, closed: bool) -> str:
+    return f"(_start IS NULL OR {greatest} >= _start) AND (_end IS NULL OR {least} {'<=' if closed else '<'} _end)"
+
+
 def _first_bucket(record: IndexRecord) -> int:
     """Where the buckets of the next part of an ordered index start."""
     return record.buckets * len(record.parts)
@@ -147,6 +162,10 @@ class BitmapIndex(ScalarIndex):
         """See ``ScalarIndex``."""
         return self.entries().selectExpr(f"{VALUE} AS {quoted(self.record.columns[0])}", "word", "bits")
 
+    def holders(self, wanted: WantedValues) -> DataFrame:
+        """See ``ScalarIndex``."""
+        return as_row_ids(self.entries(wanted), [VALUE])
+
     def column_values(self) -> DataFrame:
         """The indexed column and ``row_id`` of every row of the table, without reading any indexed row."""
         return as_row_ids(self.as_bitmaps(), self.record.columns)

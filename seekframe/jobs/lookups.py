@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from datetime import datetime
-from functools import reduce
-from itertools import batched
+from pyspark.sql import DataFrame, SparkSession
 
-from pyspark.sql import DataFrame, Row, SparkSession
-
-from seekframe.columns import literal
 from seekframe.errors import AlreadyExistsError
 from seekframe.indexes.catalog import IndexSpec
-from seekframe.jobs.datasets import IS_EXPIRED, PASSAGES, TEXT, TIME
+from seekframe.jobs.datasets import IS_EXPIRED, PASSAGES
 from seekframe.jobs.workspace import Workspace
 from seekframe.jobs.writes import merging
 from seekframe.operators.lookup import with_columns
-from seekframe.plans.indexed_filters import FILTER_NO
 
 ONE_OF_EACH_KIND = [
     IndexSpec.scalar("id", "BTree"),
@@ -25,15 +19,10 @@ ONE_OF_EACH_KIND = [
     IndexSpec.vector("vector"),
 ]
 BITMAPS = [IndexSpec.scalar("status", "Bitmap"), IndexSpec.scalar("tenant", "Bitmap")]
-FILTERS_PER_PASS = 256
-# How a saved search's filter reads as SQL, by the column that holds its constant.
-CONDITIONS = {
-    "tenant": "tenant = {}",
-    "status": "status = {}",
-    "updated_from": "updated_at >= {}",
-    "updated_to": "updated_at < {}",
-    "label_list": "arrays_overlap(label_list, {})",
-}
+FILTER_COLUMNS = ["tenant", "status", "updated_from", "updated_to", "label_list"]
+SAVED_FILTER = """tenant = wanted.tenant AND status = wanted.status
+    AND updated_at >= wanted.updated_from AND updated_at < wanted.updated_to
+    AND arrays_overlap(label_list, wanted.label_list)"""
 
 
 def btree_id_lookup(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
@@ -73,17 +62,6 @@ def bitmap_lookup_unindexed_rows(spark: SparkSession, data_dir: str, database_di
     return with_columns(matches, coverage, ["tenant", "indexed"]).select("request_id", "row_id", "tenant", "indexed")
 
 
-def _as_constant(value: str | datetime | list) -> str:
-    if isinstance(value, list):
-        return f"array({', '.join(_as_constant(label) for label in value if label is not None)})"
-    return literal(str(value).encode(), TIME if isinstance(value, datetime) else TEXT)
-
-
-def _as_predicate(request: Row) -> str:
-    given = (name for name in CONDITIONS if request[name] is not None)
-    return " AND ".join(CONDITIONS[name].format(_as_constant(request[name])) for name in given)
-
-
 def scan_indexed_filters(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """The passages that pass each saved search's filter, which is plain SQL that the scalar indexes answer.
 
@@ -92,14 +70,10 @@ def scan_indexed_filters(spark: SparkSession, data_dir: str, database_dir: str |
     work = Workspace(spark, data_dir, database_dir)
     table = work.stored_passages()
     table.indexes.ensure(*BITMAPS, IndexSpec.scalar("updated_at"), IndexSpec.scalar("label_list", "LabelList"))
-    requests = work.read("search_requests").select("request_id", *CONDITIONS).dropna("all", subset=list(CONDITIONS))
-    found = [table.read().selectExpr("0L AS request_id", "row_id", "id", "title").limit(0)]
-    for some in batched(requests.toLocalIterator(), FILTERS_PER_PASS):
-        filters = table.filters(list(map(_as_predicate, some)))
-        request_id = f"array({', '.join(f'{request.request_id}L' for request in some)})[{FILTER_NO}] AS request_id"
-        work.save("row_counts", filters.counts().selectExpr(request_id, "row_count"))
-        found.append(filters.rows().selectExpr(request_id, "row_id", "id", "title"))
-    return reduce(DataFrame.union, found)
+    requests = work.read("search_requests").dropna("all", subset=FILTER_COLUMNS)
+    filters = table.join_filters(requests, ["request_id"], SAVED_FILTER)
+    work.save("row_counts", filters.counts())
+    return filters.rows(["id", "title"])
 
 
 def label_lookup(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:

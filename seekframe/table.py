@@ -16,6 +16,7 @@ from seekframe.columns import CHANGE, INSERTED, VERSION, quoted
 from seekframe.indexes.base import Index
 from seekframe.indexes.catalog import IndexCatalog, IndexSpec
 from seekframe.operators.changes import MergeRules, deletions, merge_changes, one_per_key, updates
+from seekframe.plans.filter_joins import FilterJoin
 from seekframe.plans.indexed_filters import IndexedFilters, rows_where
 from seekframe.plans.key_lookup import rows_with_keys
 from seekframe.plans.search import QueryType, QueryVectors, Search
@@ -78,6 +79,10 @@ class Table:
         """The rows and counts for several SQL predicates at once. Like every predicate, they use the scalar indexes."""
         return IndexedFilters(self.store, self.store.snapshot(), predicates)
 
+    def join_filters(self, filters: DataFrame, keys: Sequence[str], predicate: str) -> FilterJoin:
+        """The rows and counts for a DataFrame of filters, whose columns ``predicate`` names as ``wanted.<column>``."""
+        return FilterJoin(self.store, self.store.snapshot(), filters, keys, predicate)
+
     def search(
         self, vector: QueryVectors | None = None, column: str | None = None, query_type: QueryType = "auto"
     ) -> Search:
