@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import math
 from dataclasses import dataclass
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -41,7 +42,8 @@ class Forest:
     """All nodes of all trees, side by side.
 
     A row goes from a node to its ``left`` child, or to the node after that if its ``feature`` exceeds the
-    ``threshold``. A leaf is its own left child with an infinite threshold, so ``depth`` steps end in a leaf.
+    ``threshold``. A leaf is its own left child with an infinite threshold, so ``depth`` steps end in a leaf. An inner
+    node has the ``value`` that it would have as a leaf.
     """
 
     bias: float
@@ -54,11 +56,24 @@ class Forest:
 
     def predict(self, features: np.ndarray) -> np.ndarray:
         """The chance of label 1 for each row of a matrix. All rows descend all trees together."""
-        nodes = np.tile(self.roots, (len(features), 1))
+        return _chance(self.bias + self.value[self._paths(features)[-1]].sum(axis=1))
+
+    def contributions(self, features: np.ndarray) -> np.ndarray:
+        """Rows by features: how far the splits on each feature move a row's log-odds from those of the roots."""
+        firsts, moved = features.shape[1] * np.arange(len(features))[:, None], np.zeros(features.size)
+        for nodes, children in pairwise(self._paths(features)):
+            steps = self.value[children] - self.value[nodes]
+            moved += np.bincount((firsts + self.feature[nodes]).ravel(), steps.ravel(), features.size)
+        return moved.reshape(features.shape)
+
+    def _paths(self, features: np.ndarray) -> list[np.ndarray]:
+        """For each level from the roots down, the node of each row in each tree."""
+        paths = [np.tile(self.roots, (len(features), 1))]
         for _ in range(self.depth):
+            nodes = paths[-1]
             goes_right = np.take_along_axis(features, self.feature[nodes], axis=1) > self.threshold[nodes]
-            nodes = self.left[nodes] + goes_right
-        return _chance(self.bias + self.value[nodes].sum(axis=1))
+            paths.append(self.left[nodes] + goes_right)
+        return paths
 
 
 class _Node(NamedTuple):
@@ -93,8 +108,9 @@ class _Grower:
         waiting = [(root, rows, self._histogram(rows, derivatives), self._boosting.depth)]
         while waiting:
             node, rows, histogram, room = waiting.pop()
+            self.nodes[node] = leaf = self._as_leaf(node, histogram)
             if not room or (split := self._best_split(histogram)) is None:
-                self._close(node, rows, histogram)
+                self._logits[rows] += leaf.value
                 continue
             left, right = self._divide(node, rows, *split)
             counted = self._histogram(min(left, right, key=len), derivatives)
@@ -128,14 +144,12 @@ class _Grower:
         """Make ``node`` a split, halfway between the values of its two sides, and return their rows."""
         goes_right, values = self._bins[feature, rows] > last_bin, self._columns[feature, rows].astype(np.float64)
         threshold = (values[~goes_right].max() + values[goes_right].min()) / 2
-        self.nodes[node] = _Node(feature, threshold, self._reserve(2), 0.0)
+        self.nodes[node] = _Node(feature, threshold, self._reserve(2), self.nodes[node].value)
         return rows[~goes_right], rows[goes_right]
 
-    def _close(self, node: int, rows: np.ndarray, histogram: np.ndarray) -> None:
+    def _as_leaf(self, node: int, histogram: np.ndarray) -> _Node:
         slope, curvature = histogram[:, 0].sum(axis=1)
-        value = -self._boosting.learning_rate * slope / (curvature + self._boosting.l2)
-        self.nodes[node] = _Node(0, math.inf, node, value)
-        self._logits[rows] += value
+        return _Node(0, math.inf, node, -self._boosting.learning_rate * slope / (curvature + self._boosting.l2))
 
 
 def fit_forest(features: np.ndarray, labels: np.ndarray, boosting: Boosting = Boosting()) -> Forest:

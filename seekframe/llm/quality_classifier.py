@@ -23,6 +23,8 @@ from seekframe.session import broadcast_if_few, temporary_scratch
 # The names of a forest's features, by their numbers.
 FEATURES = tuple(describe_texts(Ragged.of_bytes(pa.array([""]))))
 MAX_TRAINING_DOCUMENTS = 100_000
+# A document's weak points are up to so many statistics that each lower its log-odds by at least this much.
+WEAK_POINTS, WEAK_FROM = 3, 0.5
 
 
 def _features(texts: Ragged) -> np.ndarray:
@@ -34,7 +36,15 @@ def _feature_lists(texts: Ragged) -> Columns:
 
 
 def _scores(forest: Forest, texts: Ragged) -> Columns:
-    return {"score": forest.predict(_features(texts))}
+    features = _features(texts)
+    return {"score": forest.predict(features), "weak_points": _weak_points(forest.contributions(features))}
+
+
+def _weak_points(contributions: np.ndarray) -> pa.Array:
+    worst = np.argsort(contributions, axis=1, kind="stable")[:, :WEAK_POINTS]
+    is_weak = np.take_along_axis(contributions, worst, axis=1) <= -WEAK_FROM
+    offsets = np.append(0, is_weak.sum(axis=1).cumsum()).astype(np.int32)
+    return pa.ListArray.from_arrays(offsets, pa.array(FEATURES).take(worst[is_weak]))
 
 
 def labelled_features(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
@@ -65,6 +75,7 @@ def train_quality(
 def score_quality(docs: DataFrame, forest: Forest) -> DataFrame:
     """Add each document's ``score``, the chance from 0 to 1 that it is good. Only its text counts.
 
+    ``weak_points`` names the few ``FEATURES`` that lower the score most, worst first, and is empty if none does much.
     All statistics of an empty or null text are 0, and it is scored by them like any other.
     """
-    return with_computed(docs, text_bytes(), "score double", lambda: partial(_scores, forest))
+    return with_computed(docs, text_bytes(), "score double, weak_points array<string>", lambda: partial(_scores, forest))

@@ -163,7 +163,7 @@ def quality_score_report(spark: SparkSession, data_dir: str) -> DataFrame:
     docs, held_out = read_table(spark, data_dir, "documents"), in_fold(0, 5)
     scored = score_quality(docs, train_quality(docs, read_table(spark, data_dir, "labels").where(~held_out)))
     predicted = (F.col("score") >= GOOD_FROM).cast("int")
-    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"))
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted.alias("predicted"), "weak_points")
 
 
 def filter_order_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -108,6 +108,17 @@ def test_bins_find_a_narrow_band_despite_wrong_labels():
     assert np.mean((forest.predict(features[:4000]) > 0.5) == truth[:4000]) > 0.98
 
 
+def test_contributions_add_up_to_the_log_odds_and_blame_the_deciding_feature():
+    features = np.random.default_rng(4).random((3000, 4)).astype(np.float32)
+    faults = features[:, :2] > 0.8
+    forest = fit_forest(features, (~faults.any(axis=1)).astype(float))
+    moved, chances = forest.contributions(features), forest.predict(features)
+    at_the_roots = forest.bias + forest.value[forest.roots].sum()
+    assert at_the_roots + moved.sum(axis=1) == pytest.approx(np.log(chances / (1 - chances)))
+    has_one = faults.sum(axis=1) == 1
+    assert np.mean(moved[has_one].argmin(axis=1) == faults[has_one].argmax(axis=1)) > 0.99
+
+
 def made_up_corpus(seeds):
     texts = [prose(40 + seed % 300, seed) for seed in seeds]
     return [text if seed % 3 else CORRUPTIONS[seed % 4](text) for seed, text in zip(seeds, texts, strict=True)]
@@ -121,6 +132,9 @@ def test_unseen_texts_of_any_length_are_told_apart_without_a_shuffle(spark):
     *unseen, very_long, null, empty = (row.score for row in rows)
     assert np.mean([(score >= 0.3) == (seed % 3 > 0) for seed, score in enumerate(unseen, 999)]) >= 0.97
     assert very_long >= 0.3 > null == empty
+    shouted = [row.weak_points[0] for seed, row in enumerate(rows[:-3], 999) if seed % 12 == 0]
+    assert set(shouted) <= {"upper_case_share", "lower_case_share"}
+    assert np.mean([not row.weak_points for seed, row in enumerate(rows[:-3], 999) if seed % 3]) > 0.9
     assert "Exchange" not in plan_of(score_quality(spark.range(3).selectExpr("string(id) AS text"), forest))
 
 
