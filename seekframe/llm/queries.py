@@ -16,6 +16,7 @@ from seekframe.llm.batches import prefer_small_batches, store, text_bytes
 from seekframe.llm.chat import format_conversations, read_back, text_part
 from seekframe.llm.decontamination import find_contamination
 from seekframe.llm.filter_audit import audit_filters, filter_signals
+from seekframe.llm.grid import exact_sums, on_grid, with_deviation
 from seekframe.llm.language_model import score_documents
 from seekframe.llm.minhash import MinHash
 from seekframe.llm.near_duplicates import group_near_duplicates
@@ -37,8 +38,6 @@ NEAR_COPIES = MinHash(threshold_percent=85)
 TOXIC_FROM = 0.7
 GOOD_FROM = 0.3
 WHITENED_COMPONENTS = 8
-# Embeddings are reported on a grid of whole numbers, on which sums are exact: its steps per unit, and where zero lies.
-GRID_STEPS, GRID_ZERO = 1024, 100_000
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -182,34 +181,13 @@ def filter_order_report(spark: SparkSession, data_dir: str) -> DataFrame:
     return audit_filters(labelled, fails, F.col("lang"), {"good_lost": F.col("quality"), "toxic_lost": F.col("toxic")})
 
 
-def _on_grid(entry: Column) -> Column:
-    """An entry's step on the grid; null if it is not finite, or too large for a long."""
-    scaled = GRID_STEPS * entry.cast("double")
-    return F.when(F.abs(scaled) < 2.0**62, F.floor(scaled) + GRID_ZERO)
-
-
-def _deviation(points: DataFrame, count: int) -> Column:
-    """The exact sum of ``(count * x - S) ** 2``, where ``S`` sums ``x`` over all points; null if no long holds it."""
-    entries = points.select(F.posexplode("x").alias("place", "entry"))
-    sums = sorted(entries.groupBy("place").agg(F.sum(F.col("entry").cast("decimal(38, 0)"))).collect())
-    means = F.array(*(F.array(*map(F.lit, divmod(int(total), count))) for _, total in sums))
-
-    def squared_gap(entry: Column, mean: Column) -> Column:
-        gap = F.try_subtract(F.try_multiply(F.lit(count), entry - mean[0]), mean[1])
-        return F.try_multiply(gap, gap)
-
-    gaps = F.zip_with("x", means.cast("array<array<long>>"), squared_gap)
-    return F.aggregate(gaps, F.lit(0).cast("long"), lambda so_far, gap: F.try_add(so_far, gap))
-
-
 def whitening_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every usable embedding's whitened coordinate on each leading component, with figures to judge the fit by."""
-    embeddings = read_table(spark, data_dir, "embeddings")
-    points = store(embeddings.select("vec_id", F.transform("embedding", _on_grid).alias("x")))
-    model = fit_whitening(points, "x", WHITENED_COMPONENTS)
-    fitted = points.where(model.accepts("x"))
-    whitened = whiten(fitted, model, "x")
-    measured = whitened.withColumn("deviation", _deviation(fitted, model.count))
+    points = store(on_grid(read_table(spark, data_dir, "embeddings")).select("vec_id", "point"))
+    model = fit_whitening(points, "point", WHITENED_COMPONENTS)
+    fitted = points.where(model.accepts("point"))
+    whitened = whiten(fitted, model, "point")
+    measured = with_deviation(whitened, model.count, exact_sums(fitted, len(model.mean)))
     return measured.select("vec_id", "deviation", F.posexplode("whitened").alias("place", "whitened")).select(
         "vec_id",
         (F.col("place") + 1).alias("component"),

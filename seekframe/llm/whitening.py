@@ -56,9 +56,19 @@ def _finite(column: str) -> Column:
     return F.when((F.array_max(vector) < math.inf) & ~F.array_contains(vector, -math.inf), vector)
 
 
+def _sum_by_length(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        lengths = batch["vector"].value_lengths().fill_null(0).to_numpy()
+        for length in np.unique(lengths[lengths > 0]).tolist():
+            alike = as_matrix(batch["vector"].filter(lengths == length), length)
+            yield pa.record_batch({"length": [length], "count": [len(alike)], "sums": [alike.sum(axis=0)]})
+
+
 def _mean_of_commonest_length(vectors: DataFrame) -> np.ndarray:
-    entries = vectors.select(F.size("vector").alias("length"), F.posexplode("vector").alias("place", "entry"))
-    means = entries.groupBy("length", "place").agg(F.count("*").alias("count"), F.avg("entry").alias("mean"))
+    partial_sums = vectors.mapInArrow(_sum_by_length, "length long, count long, sums array<double>")
+    entries = partial_sums.select("length", "count", F.posexplode("sums").alias("place", "sum"))
+    count = F.sum("count")
+    means = entries.groupBy("length", "place").agg(count.alias("count"), (F.sum("sum") / count).alias("mean"))
     by_length = means.groupBy("count", "length").agg(F.sort_array(F.collect_list(F.struct("place", "mean")))["mean"])
     commonest = by_length.orderBy(F.desc("count"), F.desc("length")).first()
     return np.array(commonest[2] if commonest else [])
