@@ -76,6 +76,21 @@ def scan_indexed_filters(spark: SparkSession, data_dir: str, database_dir: str |
     return filters.rows(["id", "title"])
 
 
+def edit_impact_counts(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+    """Before an edit log is run, count the stored passages that each edit selects, to spot blind and sweeping ones.
+
+    An edit selects the rows with its id and, if it names one, its status. Each is counted against the table as it is,
+    from the indexes alone. A redelivered edit is reported once, and one without an id selects nothing.
+    """
+    work = Workspace(spark, data_dir, database_dir)
+    table = work.stored_passages()
+    table.indexes.ensure(IndexSpec.scalar("id"), IndexSpec.scalar("status", "Bitmap"))
+    edits = work.read("passage_edits").select("edit_id", "id", "only_status").distinct()
+    selects = "id = wanted.id AND status = wanted.only_status"
+    counts = table.join_filters(edits.where("id IS NOT NULL"), ["edit_id"], selects).counts()
+    return counts.union(edits.where("id IS NULL").selectExpr("edit_id", "0L"))
+
+
 def label_lookup(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """The passages that hold any of each saved search's labels, and whether they hold all."""
     work = Workspace(spark, data_dir, database_dir)

@@ -29,6 +29,12 @@ SCAN_INDEXED_FILTERS = f"""
     WHERE q.tenant IS NOT NULL OR q.status IS NOT NULL OR q.label_list IS NOT NULL
        OR updated_from IS NOT NULL OR updated_to IS NOT NULL"""
 
+EDIT_IMPACT_COUNTS = """
+    SELECT edit_id, count(row_id) AS row_count
+    FROM (SELECT DISTINCT edit_id, id, only_status FROM passage_edits) e
+    LEFT JOIN passages p ON p.id = e.id AND (only_status IS NULL OR status = only_status)
+    GROUP BY edit_id"""
+
 LABEL_LOOKUP = """
     SELECT request_id, row_id, len(list_intersect(list_distinct(q.label_list), p.label_list))::INT AS matched_labels,
            matched_labels = len(list_distinct(q.label_list)) AS has_all

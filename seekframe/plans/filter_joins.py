@@ -4,6 +4,7 @@ The filters share one SQL predicate that names their values as ``wanted.<column>
 indexed column with such a value is a *lookup*. The indexes first tell how many rows each lookup would give each filter.
 Only a filter's narrowest lookup is expanded into candidates, so a common status costs nothing beside a rare tenant. The
 candidates are then tested on the other indexes' entries, and only those that pass are fetched from the table.
+Filters with equal values are answered once.
 """
 
 from __future__ import annotations
@@ -32,9 +33,17 @@ from seekframe.sources.store import RowStore
 
 WANTED = "wanted"
 
+_KEYS = "_filter_keys"
 _MIRRORED = {"<": ">", "<=": ">=", ">": "<", ">=": "<="}
 
 
+def _for_each_asker(rows: DataFrame, askers: DataFrame, key: str) -> DataFrame:
+    """Join rows, in which a ``key`` may be hot, with those who ask for it: by a broadcast if they are few."""
+    if fits_broadcast(askers):
+        return rows.join(F.broadcast(askers), key)
+    return salted_join(rows, askers, [key], [ROW_ID])
+
+
 class _Lookup(ABC):
     """The way through one index for those filters that give it a value. A filter is a struct named ``wanted``.
 
@@ -78,10 +87,7 @@ class _Equality(_Lookup):
         return counted.selectExpr(WANTED, "coalesce(count, 0)")
 
     def candidates(self, filters: DataFrame) -> DataFrame:
-        probes = self._probes(filters)
-        if fits_broadcast(probes):
-            return self.entries.join(F.broadcast(probes), VALUE).select(WANTED, ROW_ID)
-        return salted_join(self.entries, probes, [VALUE], [ROW_ID]).select(WANTED, ROW_ID)
+        return _for_each_asker(self.entries, self._probes(filters), VALUE).select(WANTED, ROW_ID)
 
 
 class _AnyLabel(_Equality):
@@ -147,28 +153,33 @@ class FilterJoin:
         if WANTED in map(str.lower, snapshot.schema.names):
             raise SchemaError(f"the column {WANTED} would hide the values of the filters")
         self._store, self._snapshot = store, snapshot
-        self._keys = [F.col(WANTED)[name].alias(name) for name in keys]
+        self._keys = [F.col(_KEYS)[name].alias(name) for name in keys]
         conditions = conjuncts(store.spark, predicate)
-        named = {name for conjunct in conditions for name in _value_names(conjunct)}
-        carried = [quoted(name) for name in filters.columns if name in keys or name.lower() in named]
-        self._filters = materialize(filters.select(F.struct(*carried).alias(WANTED)))
+        named = sorted({name for conjunct in conditions for name in _value_names(conjunct)})
+        if not named:
+            raise ValueError(f"the predicate names no column of the filters as {WANTED}.<column>")
+        structs = F.struct(*map(quoted, keys)).alias(_KEYS), F.struct(*map(quoted, named)).alias(WANTED)
+        self._asked = materialize(filters.select(*structs))
+        self._filters = materialize(self._asked.select(WANTED).distinct())
         self._lookups: list[_Lookup] = []
         self._on_entries: list[Conjunct] = []
         self._on_rows: list[Conjunct] = []
         self._assign(conditions)
         is_served = " OR ".join(lookup.is_on for lookup in self._lookups) or "false"
-        if unserved := self._filters.where(f"NOT ({is_served})").select(self._keys).first():
+        if unserved := self._asked.where(f"NOT ({is_served})").select(self._keys).first():
             raise ValueError(f"no index serves any condition of the filter {unserved.asDict()}")
 
     def rows(self, columns: Sequence[str] = ()) -> DataFrame:
         """Each filter's keys with the ``row_id`` and the ``columns`` of each row that passes it."""
         require_columns(columns, self._snapshot.schema.names)
-        return self._matches(columns).select(*self._keys, ROW_ID, *map(quoted, columns))
+        found = _for_each_asker(self._matches(columns), self._asked, WANTED)
+        return found.select(*self._keys, ROW_ID, *map(quoted, columns))
 
     def counts(self) -> DataFrame:
         """Each filter's keys and ``row_count``. If the indexes serve all conditions, no indexed row is read."""
         tallies = self._matches([]).selectExpr(WANTED, "1L AS rows").union(self._filters.selectExpr(WANTED, "0L"))
-        return tallies.groupBy(*self._keys).agg(F.sum("rows").alias(ROW_COUNT))
+        counts = tallies.groupBy(WANTED).agg(F.sum("rows").alias(ROW_COUNT))
+        return salted_join(self._asked, counts, [WANTED], [_KEYS]).select(*self._keys, ROW_COUNT)
 
     def _assign(self, conditions: Sequence[Conjunct]) -> None:
         scalar = (index for index in IndexCatalog(self._store).all(self._snapshot) if isinstance(index, ScalarIndex))
@@ -202,7 +213,7 @@ class FilterJoin:
 
     @cached_property
     def candidates(self) -> DataFrame:
-        """Each filter, as ``wanted``, with the ``row_id`` of each row that its narrowest lookup gives."""
+        """Each distinct filter, as ``wanted``, with the ``row_id`` of each row that its narrowest lookup gives."""
         sizes = (lookup.sizes().select("*", F.lit(place)) for place, lookup in enumerate(self._lookups))
         totals = reduce(DataFrame.union, sizes).toDF(WANTED, "size", "lookup").groupBy(WANTED, "lookup")
         summed = totals.agg(F.sum("size").alias("size")).groupBy(WANTED)

@@ -82,8 +82,10 @@ def test_only_the_narrowest_condition_gives_candidates_and_counting_reads_no_row
         (2, "red", None, 60, 62, ["a", "b"], None),
         (3, "red", "nobody", None, None, None, None),
     ]
+    filters += [(key, *filters[0][1:]) for key in range(4, 99)]
     joined = table.join_filters(spark.createDataFrame(filters, FILTERS), ["key"], PREDICATE)
-    assert Counter(values(joined.candidates, "wanted.key")) == {0: 10, 1: 1, 2: 5}
+    expanded = Counter(values(joined.candidates, "wanted.owner", "wanted.above"))
+    assert expanded == {("o5", 0): 10, (None, 0): 1, (None, 60): 5}
     assert not set(joined.counts().inputFiles()) & set(table.read().inputFiles())
 
 
