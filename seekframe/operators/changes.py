@@ -19,6 +19,7 @@ from seekframe.columns import CHANGE, DELETED, INSERTED, ROW_ID, UPDATED, quoted
 from seekframe.errors import DuplicateKeyError
 from seekframe.functions.predicates import columns_in
 from seekframe.operators.ranking import first_per_key
+from seekframe.operators.sieve import sift
 from seekframe.operators.skew import SALT, filter_by_keys, salted
 from seekframe.session import estimated_bytes, fits_broadcast, materialize
 
@@ -86,12 +87,13 @@ def absent_from(rows: DataFrame, stored: DataFrame, keys: Sequence[str]) -> Data
     """The ``rows`` whose key ``stored`` does not hold.
 
     Unless they are few, the stored keys are made distinct where they are read, so a hot one is shuffled once per task.
-    If the keys in question pass a size check, they are broadcast to narrow the stored ones first.
+    The keys in question narrow the stored ones first: by a broadcast if they pass a size check, else by a sieve.
     """
     names = list(map(quoted, keys))
     known, asked = stored.select(*names), rows.select(*names)
     if estimated_bytes(known) > FEW_KEYS_BYTES:
-        known = (known.join(F.broadcast(asked), list(keys), "left_semi") if fits_broadcast(asked) else known).distinct()
+        known = known.join(F.broadcast(asked), list(keys), "left_semi") if fits_broadcast(asked) else sift(known, asked)
+        known = known.distinct()
     return rows.join(known, list(keys), "left_anti").selectExpr(*map(quoted, rows.columns))
 
 

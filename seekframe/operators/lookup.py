@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seekframe.columns import ROW_ID, is_among, literal, quoted
+from seekframe.operators.sieve import sift
 from seekframe.operators.skew import salted_join
 from seekframe.session import fits_broadcast, materialize
 
@@ -87,7 +88,8 @@ def fetch(stored_hits: DataFrame, rows: Fetchable, columns: Sequence[str]) -> Da
     """Join hits, which must be cheap to read again, with columns of their rows.
 
     If they pass a size check they are broadcast, the table is not shuffled, and a stored table reads only the pages
-    that can hold them. Otherwise the join is salted, since many hits may name one popular row.
+    that can hold them. Otherwise only the rows that pass a sieve of their ids are shuffled, and the join is salted,
+    since many hits may name one popular row.
     """
     are_few = fits_broadcast(stored_hits)
     if not isinstance(rows, DataFrame):
@@ -95,7 +97,7 @@ def fetch(stored_hits: DataFrame, rows: Fetchable, columns: Sequence[str]) -> Da
     rows = rows.selectExpr(ROW_ID, *map(quoted, columns))
     if are_few:
         return F.broadcast(stored_hits).join(rows, ROW_ID)
-    return salted_join(stored_hits, rows, [ROW_ID], stored_hits.columns)
+    return salted_join(stored_hits, sift(rows, stored_hits.select(ROW_ID)), [ROW_ID], stored_hits.columns)
 
 
 def bucket_of(column: str, buckets: int) -> str:

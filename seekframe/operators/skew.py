@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from seekframe.columns import ROW_ID, quoted
+from seekframe.operators.sieve import sift
 from seekframe.session import (
     MAX_BROADCAST_ROWS,
     estimated_bytes,
@@ -93,10 +94,12 @@ def salted_join(
 def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, spread_by: Sequence[str] = (ROW_ID,)) -> DataFrame:
     """A semi or anti join of ``rows``, in which a key may be hot, on all columns of ``keys``.
 
-    Keys that pass a size check are broadcast, so the rows are read once and stay in place. Else the join is salted.
+    Keys that pass a size check are broadcast, so the rows are read once and stay in place. Else the join is salted,
+    and a semi join shuffles only the rows that pass a sieve of the keys.
     """
     if fits_broadcast(keys):
         joined = rows.join(F.broadcast(keys), keys.columns, how)
     else:
-        joined = salted_join(rows, keys.distinct(), keys.columns, spread_by, how)
+        possible = sift(rows, keys) if how == "left_semi" else rows
+        joined = salted_join(possible, keys.distinct(), keys.columns, spread_by, how)
     return joined.selectExpr(*map(quoted, rows.columns))

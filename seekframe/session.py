@@ -98,10 +98,14 @@ def cached(frame: DataFrame) -> Iterator[DataFrame]:
         frame.unpersist()
 
 
+def are_few(narrow: DataFrame, rows: int) -> bool:
+    """Whether the counted ``rows`` of a DataFrame of fixed-width values, and their bytes, allow a broadcast."""
+    return rows <= MAX_BROADCAST_ROWS and rows * _row_bytes(narrow.schema) <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_few(narrow: DataFrame, rows: int) -> DataFrame:
-    """Mark a DataFrame of fixed-width values for broadcast if its counted ``rows`` and their bytes allow it."""
-    fits = rows <= MAX_BROADCAST_ROWS and rows * _row_bytes(narrow.schema) <= MAX_BROADCAST_BYTES
-    return narrow.hint("broadcast") if fits else narrow
+    """Mark a DataFrame of fixed-width values for broadcast if its ``rows`` ``are_few``."""
+    return narrow.hint("broadcast") if are_few(narrow, rows) else narrow
 
 
 def _row_bytes(schema: StructType) -> int:
