@@ -13,12 +13,13 @@ from pyspark.sql import functions as F
 from seekframe.columns import DISTANCE, ROW_ID, quoted
 from seekframe.indexes.base import BUCKET, Index
 from seekframe.indexes.model_file import load_model, save_model
-from seekframe.operators.ann import DEFAULT_PROBES, PartitionedVectors, with_true_distance
+from seekframe.operators.ann import DEFAULT_PROBES, PartitionedVectors
 from seekframe.operators.knn import NEAREST_FIRST, VectorSpace, band_of, nearest_neighbours
 from seekframe.operators.lookup import WantedValues
 from seekframe.operators.partitioning import Partitioner, TwoLevelPartitioner, train_two_levels
 from seekframe.operators.quantizer import CODES, PARTITION, Quantizer, train_quantizer
 from seekframe.operators.queries import QueryBatch
+from seekframe.operators.refine import with_true_distance
 from seekframe.session import materialize, spread
 from seekframe.sources.snapshot import IndexRecord
 from seekframe.sources.store import INDEX_FOLDER

@@ -8,7 +8,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from seekframe.jobs.datasets import BODY_VECTORS
+from seekframe.jobs.datasets import BODY_VECTORS, PASSAGES
 from seekframe.jobs.workspace import Workspace
 from seekframe.operators.evaluation import Judgements
 from seekframe.operators.learned_rerank import CandidateFeatures, LearnedReranker, pairwise_quality
@@ -57,6 +57,19 @@ def rerank_custom_scorer(spark: SparkSession, data_dir: str, reranker: Reranker
     return scorer.rerank(_lists(Workspace(spark, data_dir), HYBRID_LISTS), limit=10).select("query_id", *HIT_COLUMNS)
 
 
+def rescore_candidates(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+    """Store each logged query's ten nearest of all its retrievers' candidates, by the vectors as they are stored now.
+
+    Retrievers' own scores are estimates and do not compare between lists. The vectors are kept sorted by row id in
+    small pages, so a rerun loads only new files and, of a large table, reads only the candidates' pages.
+    """
+    work = Workspace(spark, data_dir, database_dir)
+    table = work.table("passage_vectors", [PASSAGES["row_id"], PASSAGES[BODY_VECTORS.column]])
+    table.load(work.path("passages"), on_bad_vectors="keep")
+    hits = table.rescore(work.read("candidate_hits"), work.logged_queries(), BODY_VECTORS)
+    return work.save("rescored", hits.select("query_id", "rank", "row_id", "_distance"))
+
+
 def rerank_learned(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
     """Train a reranker on the grades of earlier queries, rank all candidates, and report its quality on the rest."""
     work = Workspace(spark, data_dir, database_dir)

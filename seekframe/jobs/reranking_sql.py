@@ -1,6 +1,6 @@
 """The results of the reranking jobs in DuckDB SQL."""
 
-from seekframe.jobs.sql_parts import blended
+from seekframe.jobs.sql_parts import LOGGED_QUERIES, blended, nearest
 
 _ENTRIES = "(SELECT DISTINCT * FROM candidate_hits WHERE row_id IS NOT NULL)"
 
@@ -37,6 +37,14 @@ RERANK_MERGE_RESULTS = f"""
 
 RERANK_CUSTOM_SCORER = blended(_ENTRIES, "query_id")
 
+_CANDIDATE_VECTORS = """(
+    SELECT query_id, row_id, vector
+    FROM (SELECT DISTINCT query_id, row_id FROM candidate_hits) JOIN passages USING (row_id))"""
+
+RESCORE_CANDIDATES = "FROM " + nearest(
+    where="p.query_id = q.query_id", queries=LOGGED_QUERIES, key="query_id", rows=_CANDIDATE_VECTORS
+)
+
 EVALUATE_RANKINGS = f"""
     WITH methods(method, k, lists) AS (
         VALUES ('text', 60, [0]), ('vector', 60, [1]) UNION ALL SELECT 'fused', unnest([1, 10, 60, 100]), [0, 1]),

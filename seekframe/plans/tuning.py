@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 
 from seekframe.columns import DISTANCE, RANK, ROW_ID
 from seekframe.indexes.vector import VectorIndex
-from seekframe.operators.ann import with_true_distance
 from seekframe.operators.knn import nearest_neighbours
 from seekframe.operators.quantizer import PARTITION
 from seekframe.operators.queries import QueryBatch
+from seekframe.operators.refine import with_true_distance
 from seekframe.session import concurrently, materialize
 
 

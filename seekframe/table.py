@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
+from functools import partial
 from itertools import batched
 from typing import Any, Literal
 
@@ -12,10 +13,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
-from seekframe.columns import CHANGE, INSERTED, VERSION, quoted
+from seekframe.columns import CHANGE, INSERTED, ROW_ID, VERSION, quoted, require_columns
 from seekframe.indexes.base import Index
 from seekframe.indexes.catalog import IndexCatalog, IndexSpec
 from seekframe.operators.changes import MergeRules, deletions, merge_changes, one_per_key, updates
+from seekframe.operators.knn import VectorSpace
+from seekframe.operators.lookup import with_columns
+from seekframe.operators.queries import QueryBatch
+from seekframe.operators.refine import rescore
 from seekframe.plans.filter_joins import FilterJoin
 from seekframe.plans.indexed_filters import IndexedFilters, rows_where
 from seekframe.plans.key_lookup import rows_with_keys
@@ -83,6 +88,20 @@ class Table:
         """The rows and counts for a DataFrame of filters, whose columns ``predicate`` names as ``wanted.<column>``."""
         return FilterJoin(self.store, self.store.snapshot(), filters, keys, predicate)
 
+    def fetch(self, hits: DataFrame, columns: Sequence[str]) -> DataFrame:
+        """Add ``columns`` of the table to any ``hits`` with a ``row_id``, in place of those with the same names.
+
+        Hits on rows that the table does not have fall away. Few hits cost only their pages, and many a scan that
+        shuffles little more than their rows.
+        """
+        snapshot, added = self.store.snapshot(), [name for name in dict.fromkeys(columns) if name != ROW_ID]
+        require_columns(added, snapshot.row_schema.names)
+        return with_columns(hits.drop(*added), partial(self.store.rows_near, snapshot), added)
+
+    def rescore(self, candidates: DataFrame, queries: QueryBatch, space: VectorSpace) -> DataFrame:
+        """Rank another retriever's candidates by their true distance, at the cost of a ``fetch``; see ``rescore``."""
+        return rescore(candidates, partial(self.store.rows_near, self.store.snapshot()), queries, space)
+
     def search(
         self, vector: QueryVectors | None = None, column: str | None = None, query_type: QueryType = "auto"
     ) -> Search:
