@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from functools import partial
 from typing import get_args
 
 from pyspark.sql import DataFrame, SparkSession
@@ -117,6 +118,19 @@ def fts_search_unindexed_rows(spark: SparkSession, data_dir: str, database_dir:
     return text_search(index, work.requests(), coverage, carry=["indexed"]).select(*HIT_COLUMNS, "indexed")
 
 
+def fts_query_log(spark: SparkSession, data_dir: str, database_dir: str | None = None) -> DataFrame:
+    """Store the ten best bodies of its own tenant for every logged query, from a stored index.
+
+    Equal searches are answered once. Score bounds rule out most documents of large tenants, and the queries of small
+    ones look only at their own rows, so few postings of common words are shuffled.
+    """
+    work = Workspace(spark, data_dir, database_dir)
+    (index,) = work.stored_passages().indexes.ensure(IndexSpec.text("body", with_positions=False))
+    search = partial(text_search, index, rows=index.table_rows(), prune=True)
+    hits = work.answer_log(["query_text"], search, within="tenant")
+    return work.save("hits", hits.select("query_id", "rank", "row_id", "_score"))
+
+
 def fts_long_queries(spark: SparkSession, data_dir: str) -> DataFrame:
     """BM25 search of long documents, with whole paragraphs as queries."""
     work = Workspace(spark, data_dir)

@@ -1,6 +1,7 @@
 """The results of the text jobs in DuckDB SQL."""
 
 from seekframe.jobs.sql_parts import (
+    LOGGED_QUERIES,
     NOT_ASKED_TO_DELETE,
     OWN_LIMIT,
     PASSES_FILTERS,
@@ -66,6 +67,8 @@ FTS_SEARCH_UNINDEXED_ROWS = f"""
     SELECT request_id, rank, row_id, _score, load_no < (SELECT max(load_no) FROM passages) AS indexed
     FROM {best_texts()} JOIN passages USING (row_id)"""
 
+FTS_QUERY_LOG = "FROM " + best_texts("p.tenant = q.tenant", queries=LOGGED_QUERIES, key="query_id")
+
 FTS_LONG_QUERIES = "SELECT item_id, rank, row_id AS doc_id, _score FROM " + best_texts(
     queries="(SELECT item_id, text AS query_text FROM benchmark)",
     key="item_id",

@@ -21,8 +21,9 @@ from seekframe.operators.max_score import THRESHOLD, champions, find_contenders
 from seekframe.operators.postings import TextSource, WeightedLists
 from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import top_k
+from seekframe.operators.sieve import sift
 from seekframe.operators.skew import filter_by_keys, salted_join
-from seekframe.session import broadcast_if_few, fits_broadcast, materialize
+from seekframe.session import are_few, broadcast_if_few, fits_broadcast, materialize
 
 # Scores are cut to this precision before ranking, so that the order of a sum cannot break a tie.
 SCORE_DECIMALS = 6
@@ -58,7 +59,7 @@ def text_search(
     if prune is None:
         prune = max(lists.totals.documents) > PRUNE_ABOVE_DOCUMENTS and not queries.large
     if prune and queries.limit is not None and fits_broadcast(asked := materialize(asked)):
-        contenders = find_contenders(lists, asked, _thresholds(lists, queries, asked, rows), queries.keys)
+        contenders = find_contenders(lists, queries, asked, _thresholds(lists, queries, asked, rows), rows)
         postings, rows = contenders.keep_postings(postings), rows and contenders.keep_rows(rows)
     return _best_documents(postings, queries, asked, rows, carry)
 
@@ -112,7 +113,9 @@ def phrase_search(source: TextSource, queries: QueryBatch, rows: DataFrame | Non
     anchors = anchored.select("field", "term", "_holders").distinct()
     # Positions of common terms are shuffled only for the documents that have some phrase's rarest term.
     holders = postings.join(anchors, ["field", "term"], "left_semi").select(ROW_ID)
-    holders = broadcast_if_few(holders, anchors.selectExpr("coalesce(sum(_holders), 0)").first()[0])
+    count = anchors.selectExpr("coalesce(sum(_holders), 0)").first()[0]
+    postings = postings if are_few(holders, count) else sift(postings, holders)
+    holders = broadcast_if_few(holders, count)
     held = F.expr("map_from_entries(collect_list(struct(term, struct(weight, positions)))) AS _held")
     documents = postings.join(holders, ROW_ID, "left_semi").repartition(ROW_ID).groupBy(ROW_ID, "field").agg(held)
     if rows is not None:

@@ -5,6 +5,9 @@ sure to reach. Put the query's terms in order of the most that they can add. A d
 if the strongest term that it holds weighs at least a *bar*: the rest after all weaker terms have given their most.
 Common terms are weak, so their bar is out of reach, and their postings are needed only for other terms' *contenders*.
 Blocks record the greatest weight that they can hold, and those below a bar are not unpacked to look for contenders.
+
+Under a narrow filter, such as a small tenant, too few of the best postings pass to show a threshold. But then few rows
+pass at all, and the rows of that *group* are the query's contenders instead.
 """
 
 from __future__ import annotations
@@ -12,17 +15,20 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from seekframe.columns import ROW_ID
+from seekframe.columns import ROW_ID, quoted
+from seekframe.functions.filters import Compare
 from seekframe.operators.postings import CEILING, WeightedLists
+from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import top_k
-from seekframe.session import materialize
+from seekframe.operators.sieve import MAX_KEYS, Sieve, hash_alike, hash_of
+from seekframe.session import are_few, materialize
 
 THRESHOLD = "_threshold"
-# The ids of this many contenders are broadcast. Queries that would need more are answered without pruning.
-MAX_CONTENDERS = 2_000_000
+# Terms may name this many contenders, and groups as many again. Queries that need more are answered without pruning.
+MAX_CONTENDERS = MAX_KEYS // 2
 
 _TERM = ["field", "term"]
 
@@ -42,43 +48,61 @@ def _reaching(lists: WeightedLists, bars: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Contenders:
-    """The few ``row_ids`` that can be among the best of most queries, and the ``open_terms`` of the others, if any."""
+    """The ``row_ids`` that can be among the best of most queries, and the ``open_terms`` of the others, if any."""
 
-    row_ids: DataFrame
-    open_terms: DataFrame | None
+    row_ids: Sieve
+    open_terms: Sieve | None
 
     def keep_postings(self, postings: DataFrame) -> DataFrame:
         """Drop the postings that can change no query's best, where they are read."""
         if self.open_terms is None:
             return self.keep_rows(postings)
-        marked = postings.join(F.broadcast(self.row_ids.withColumn("_contends", F.lit(True))), ROW_ID, "left")
-        marked = marked.join(F.broadcast(self.open_terms.withColumn("_is_open", F.lit(True))), _TERM, "left")
+        marked = self.open_terms.mark(self.row_ids.mark(postings, "_contends"), "_is_open")
         return marked.where("_contends OR _is_open").drop("_contends", "_is_open")
 
     def keep_rows(self, rows: DataFrame) -> DataFrame:
         """Drop the rows that can be no query's best, where they are read."""
-        return rows.join(F.broadcast(self.row_ids), ROW_ID, "left_semi") if self.open_terms is None else rows
+        return self.row_ids.keep(rows) if self.open_terms is None else rows
 
 
-def find_contenders(lists: WeightedLists, asked: DataFrame, thresholds: DataFrame, keys: Sequence[str]) -> Contenders:
-    """The documents that can reach the ``_threshold`` of a query. For a query without one, that is all of its matches.
+def find_contenders(
+    lists: WeightedLists, queries: QueryBatch, asked: DataFrame, thresholds: DataFrame, rows: DataFrame | None
+) -> Contenders:
+    """The documents that can reach the ``_threshold`` of a query. Without one, all its matches or its group can.
 
-    ``asked`` has each query's ``keys`` with its ``WeightedLists.terms``, and must be small enough to broadcast.
+    ``asked`` has each query's keys with its ``WeightedLists.terms``, and must be small enough to broadcast. ``rows``
+    supply the columns that the queries filter on.
     """
+    keys, members = list(queries.keys), None
     essential = materialize(_with_bars(asked, thresholds, keys).where(f"_bar <= {CEILING}"))
+    if rows is not None and (served := _served_by_groups(queries, essential, rows)):
+        essential, members = essential.join(served.queries, keys, "left_anti"), served.members
     bars = essential.groupBy(*_TERM).agg(F.min("_bar").alias("_bar"))
 
     def contending(some_bars: DataFrame) -> DataFrame:
         return _reaching(lists, some_bars).where("weight >= _bar")
 
-    so_far = F.sum("count").over(Window.orderBy("count", *_TERM))
-    counted = contending(bars).groupBy(*_TERM).count().withColumn("_so_far", so_far)
-    crowded = materialize(counted.where(f"_so_far > {MAX_CONTENDERS}"))
-    row_ids = materialize(contending(bars.join(crowded, _TERM, "left_anti")).select(ROW_ID).distinct())
+    crowded = materialize(_beyond_budget(contending(bars).groupBy(*_TERM).count(), _TERM))
+    row_ids = contending(bars.join(crowded, _TERM, "left_anti")).select(ROW_ID)
+    sieve = _sieve_of(row_ids if members is None else row_ids.union(members))
     if crowded.isEmpty():
-        return Contenders(row_ids, None)
+        return Contenders(sieve, None)
     unpruned = essential.join(crowded, _TERM, "left_semi").select(*keys)
-    return Contenders(row_ids, materialize(asked.join(unpruned, list(keys), "left_semi").select(*_TERM).distinct()))
+    open_terms = materialize(asked.join(unpruned, keys, "left_semi").select(*_TERM).distinct())
+    return Contenders(sieve, Sieve.exact(open_terms))
+
+
+def _sieve_of(row_ids: DataFrame) -> Sieve:
+    """A document that passes by chance does so with all its postings, and so only costs its scoring."""
+    distinct = materialize(row_ids.distinct())
+    count = distinct.count()
+    return Sieve.exact(distinct) if are_few(distinct, count) else Sieve.of_bits(distinct, count)
+
+
+def _beyond_budget(counted: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The keys for which no room is left when those with a lower ``count`` of contenders go first."""
+    so_far = F.sum("count").over(Window.orderBy("count", *keys))
+    return counted.withColumn("_so_far", so_far).where(f"_so_far > {MAX_CONTENDERS}").select(*keys)
 
 
 def _with_bars(asked: DataFrame, thresholds: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -87,3 +111,50 @@ def _with_bars(asked: DataFrame, thresholds: DataFrame, keys: Sequence[str]) ->
     weaker = Window.partitionBy(*keys).orderBy(most, *_TERM).rowsBetween(Window.unboundedPreceding, -1)
     missing = F.coalesce(THRESHOLD, F.lit(0.0)) - F.coalesce(F.sum(most).over(weaker), F.lit(0.0))
     return asked.join(thresholds, list(keys), "left").withColumn("_bar", missing / F.col("idf"))
+
+
+@dataclass(frozen=True)
+class _Served:
+    """The keys of the ``queries`` that search a group whole, and the row ids of these groups' ``members``."""
+
+    queries: DataFrame
+    members: DataFrame
+
+
+def _served_by_groups(queries: QueryBatch, essential: DataFrame, rows: DataFrame) -> _Served | None:
+    """Find the queries whose narrowest equality admits fewer rows than their terms without a bar have postings."""
+    keys, groups = list(queries.keys), _group_hashes(queries, rows)
+    unbarred = essential.where("_bar <= 0")
+    if groups is None or unbarred.isEmpty():
+        return None
+    of_query, of_row = groups
+    costs = unbarred.groupBy(*keys).agg(F.sum("df").alias("_postings"))
+    choices = queries.frame.join(costs, keys).select(*keys, "_postings", of_query)
+    grouped = rows.select(ROW_ID, of_row)
+
+    def members_of(some: DataFrame) -> DataFrame:
+        return grouped.join(F.broadcast(some.select("_group").distinct()), "_group", "left_semi")
+
+    sized = choices.join(members_of(choices).groupBy("_group").count(), "_group", "left").fillna(0, ["count"])
+    narrowest = materialize(top_k(sized.where("count < _postings"), keys, ["count", "_group"], 1))
+    too_large = _beyond_budget(narrowest.select("_group", "count").distinct(), ["_group"])
+    chosen = narrowest.join(too_large, "_group", "left_anti")
+    return _Served(chosen.select(*keys), members_of(chosen).select(ROW_ID))
+
+
+def _group_hashes(queries: QueryBatch, rows: DataFrame) -> tuple[Column, Column] | None:
+    """For queries and for rows, a ``_group`` per equality filter that is on. A query's hits are in each of its own."""
+    equalities = [each for each in queries.conditions if isinstance(each, Compare) and each.comparison == "="]
+    filters = [(each.row_column, each.query_column, f"{quoted(each.query_column)} IS NOT NULL") for each in equalities]
+    if queries.within:
+        filters.append((queries.within, queries.within, "true"))
+    of_query, of_row = [], []
+    for number, (held, wanted, is_on) in enumerate(filters):
+        if hash_alike(rows.schema[held].dataType, queries.frame.schema[wanted].dataType):
+            of_query.append(f"if({is_on}, {hash_of(queries.frame, [wanted])} ^ {number}, NULL)")
+            of_row.append(f"nvl2({quoted(held)}, {hash_of(rows, [held])} ^ {number}, NULL)")
+
+    def exploded(hashes: list[str]) -> Column:
+        return F.explode(F.array_compact(F.array(*map(F.expr, hashes)))).alias("_group")
+
+    return (exploded(of_query), exploded(of_row)) if of_query else None

@@ -5,7 +5,7 @@ import random
 import pytest
 from pyspark.sql.types import StructType
 
-from seekframe import Compare, Database, IndexSpec, QueryBatch
+from seekframe import Compare, Database, IndexSpec, QueryBatch, session
 from seekframe.jobs.registry import all_jobs
 from seekframe.operators import bm25, max_score
 from seekframe.operators.bm25 import text_search
@@ -76,6 +76,36 @@ def test_a_query_with_too_many_contenders_does_not_spoil_the_others(spark, index
     assert shuffled[1] <= 100
 
 
+@pytest.mark.parametrize("budget", [100, 10_000])
+def test_contenders_that_are_too_many_to_broadcast_still_prune(spark, index, shuffled, monkeypatch, budget):
+    monkeypatch.setattr(session, "MAX_BROADCAST_ROWS", 20)
+    monkeypatch.setattr(max_score, "MAX_CONTENDERS", budget)
+    assert_pruning_changes_nothing(index, asking(spark, ["rare the", "w60 w61"]))
+    assert shuffled[1] <= DOCUMENTS / 10
+
+
+def by_team(spark, index, teams):
+    """Half of the rows belong to team 0 and the rest to teams of twelve, and each query asks for common words."""
+    rows = index.table_rows().selectExpr("*", "nullif(if(number % 2 = 0, 0, number % 500), 9) AS team")
+    asked = [(q, "the w0", team, shelf) for q, (team, shelf) in enumerate(teams)]
+    return rows, spark.createDataFrame(asked, "q int, query_text string, team long, shelf int").coalesce(1).cache()
+
+
+@pytest.mark.parametrize("filters", ["within", "conditions"])
+def test_a_narrow_filter_does_not_open_the_lists_of_its_common_terms(spark, index, shuffled, filters):
+    rows, asked = by_team(spark, index, [(1, None), (3, 3), (77_777, 2), (None, 9)])
+    conditions = [Compare("shelf", "=", "shelf"), Compare("team", "=", "team")]
+    settings = {"within": "team"} if filters == "within" else {"conditions": conditions}
+    assert_pruning_changes_nothing(index, QueryBatch(asked, ["q"], **settings), rows)
+    assert shuffled[1] == 24
+
+
+def test_groups_beyond_the_budget_are_searched_by_their_terms(spark, index, monkeypatch):
+    monkeypatch.setattr(max_score, "MAX_CONTENDERS", 15)
+    rows, asked = by_team(spark, index, [(0, None), (1, None), (3, None)])
+    assert_pruning_changes_nothing(index, QueryBatch(asked, ["q"], within="team"), rows)
+
+
 @pytest.mark.parametrize("case", ["own limits", "filters", "no index"])
 def test_random_queries_keep_their_hits_and_ties(spark, index, case):
     dice = random.Random(2)
