@@ -1,19 +1,22 @@
 """A corpus as stored blocks of a few megabytes, which can learn corpus-wide counts of whatever they contain.
 
 Each block sends its distinct keys with its own counts to shards by key range, and gets the totals back. A key costs
-one record per block however frequent it is, nothing is broadcast, and no table of all keys has to fit anywhere.
+one record per block however frequent it is, and no table of all keys has to fit anywhere. Where even that would flood
+a shard, the key is *widespread*: a sample of the blocks finds it, and its records are dealt out by sender instead.
 """
 
 from __future__ import annotations
 
 import copy
-from collections.abc import Callable, Iterable, Iterator, Sequence
+import math
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
@@ -23,14 +26,23 @@ from seekframe.functions.arrays import run_starts
 from seekframe.llm.batches import Columns, arrow_struct, return_memory, store, unused_name, with_fields
 from seekframe.llm.parcels import PARCELS, ParcelFormat, Records
 from seekframe.llm.ragged import Ragged, slice_bounds
+from seekframe.llm.words import scramble
 from seekframe.session import spread
 
 BLOCK_BYTES = 4 << 20
 # What a row counts toward the size of its block besides its text.
 _ROW_BYTES = 16
 
-# Per kind of key, a block's 64-bit keys in ascending order and its counts of them.
-KeyCounts = Sequence[tuple[np.ndarray, np.ndarray]]
+# A key that more blocks than this have is to count as widespread. It is expected in so many of the sampled blocks.
+MAX_ASKERS = 1 << 18
+_SIGHTINGS = 16
+# The most widespread keys that are broadcast, at eight bytes each.
+MAX_WIDESPREAD_KEYS = 1 << 20
+# What a block is told in place of the total of a widespread key.
+COUNTLESS = np.iinfo(np.int64).max
+
+# A block's 64-bit keys in ascending order, and its counts of them.
+KeyCounts = tuple[np.ndarray, np.ndarray]
 
 
 def _pack_block(parts: list[pa.RecordBatch]) -> pa.RecordBatch:
@@ -135,30 +147,44 @@ class Blocks:
     ) -> tuple[Replies, dict[str, int]]:
         """Add up the blocks' counts per key. Keys must be spread evenly in their high bits.
 
-        Returns replies for ``totals_of``, and the sums of the figures that ``summarize`` makes of the kinds and
-        totals of each shard's distinct keys.
+        Returns replies for ``totals_of``, and the sums of the figures that ``summarize`` makes of each shard's keys:
+        whether they are widespread, and their totals there. The total of a widespread key lies in many shards.
         """
-        fields = [("to", "i4"), ("sender", "i8"), ("slot", "i4"), ("kind", "u1"), ("key", "u8"), ("count", "i4")]
+        fields = [("to", "i4"), ("sender", "i8"), ("slot", "i4"), ("dealt", "u1"), ("key", "u8"), ("count", "i4")]
         asking = ParcelFormat(fields, ["to", "sender", "slot", "key"], self.count)
         answering = ParcelFormat([("to", "i8"), ("slot", "i4"), ("total", "i8")], ["to", "slot"], self.count)
 
         nothing = summarize(*np.zeros((2, 0), np.int64))
         schema = ", ".join([PARCELS, *(f"{name} long" for name in nothing)])
-        asked = self.map(partial(_ask, asking, keys_of), PARCELS)
+        widespread = self._stored.sparkSession.sparkContext.broadcast(self._widespread(keys_of))
+        asked = self.map(partial(_ask, asking, keys_of, widespread), PARCELS)
         answers = store(asking.per_group(asked, partial(_add_up, answering, summarize), schema))
         sums = [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in nothing]
         figures = answers.agg(*sums).first().asDict() if sums else {}
         return Replies(answering.routed(answers.select("to", "parcel")), answering), figures
 
-
-def _ask(asking: ParcelFormat, keys_of: Callable[[Block], KeyCounts], block: Block) -> list[pa.RecordBatch]:
-    kinds = keys_of(block)
-    keys, counts = map(np.concatenate, zip(*kinds, strict=True))
+    def _widespread(self, keys_of: Callable[[Block], KeyCounts]) -> np.ndarray:
+        """The keys that may be in over ``MAX_ASKERS`` blocks, by a sample. Each is certain to be in several."""
+        if self.count <= MAX_ASKERS:
+            return np.empty(0, np.uint64)
+        sampled = self.some(math.ceil(self.count * _SIGHTINGS / MAX_ASKERS))
+        keys = sampled.map(lambda block: [pa.record_batch({"key": keys_of(block)[0].view(np.int64)})], "key long")
+        often = keys.groupBy("key").count().where(f"count >= {_SIGHTINGS // 2}")
+        most = often.orderBy(F.desc("count"), "key").limit(MAX_WIDESPREAD_KEYS)
+        return most.select("key").toArrow()["key"].to_numpy().view(np.uint64)
+
+
+def _ask(
+    asking: ParcelFormat, keys_of: Callable[[Block], KeyCounts], widespread: Broadcast, block: Block
+) -> list[pa.RecordBatch]:
+    keys, counts = keys_of(block)
+    is_dealt = np.isin(keys, widespread.value, assume_unique=True)
+    addresses = np.where(is_dealt, scramble(np.array([block.number], np.uint64)), keys)
     records = {
-        "to": (keys >> 32) * np.uint64(asking.groups) >> 32,
+        "to": (addresses >> 32) * np.uint64(asking.groups) >> 32,
         "sender": np.broadcast_to(block.number, len(keys)),
         "slot": np.arange(len(keys), dtype=np.int32),
-        "kind": np.repeat(np.arange(len(kinds), dtype=np.uint8), [len(own) for own, _ in kinds]),
+        "dealt": is_dealt,
         "key": keys,
         "count": counts,
     }
@@ -170,9 +196,10 @@ def _add_up(answering: ParcelFormat, summarize: Callable[..., dict[str, int]], a
     order = np.argsort(asked["key"])
     firsts = np.flatnonzero(run_starts(asked["key"][order]))
     totals = np.add.reduceat(asked["count"][order], firsts, dtype=np.int64)
-    figures = summarize(asked["kind"][order[firsts]], totals)
+    is_widespread = asked["dealt"][order[firsts]] > 0
+    figures = summarize(is_widespread, totals)
     per_record, askers = np.empty(len(order), np.int64), np.diff(firsts, append=len(order))
-    per_record[order] = np.repeat(totals, askers)
+    per_record[order] = np.repeat(np.where(is_widespread, COUNTLESS, totals), askers)
     records = {"to": asked["sender"], "slot": asked["slot"], "total": per_record}
     parcels = pa.table(answering.pack(records))
     for name, figure in figures.items():
@@ -181,7 +208,7 @@ def _add_up(answering: ParcelFormat, summarize: Callable[..., dict[str, int]], a
 
 
 def totals_of(answers: Records) -> np.ndarray:
-    """The corpus-wide totals of a block's keys, in the order in which it gave them."""
+    """The corpus-wide totals of a block's keys, in the order in which it gave them; ``COUNTLESS`` if widespread."""
     totals = np.empty(len(answers["slot"]), np.int64)
     totals[answers["slot"]] = answers["total"]
     return totals

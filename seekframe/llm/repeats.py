@@ -131,11 +131,11 @@ class _Fragmenter:
         fragments = self._fragments(block)
         anchors = fragments["anchor"][run_starts(fragments["anchor"], fragments["doc_id"])]
         firsts = np.flatnonzero(run_starts(anchors))
-        return [(anchors[firsts] << (64 - self.anchor_bits), np.diff(firsts, append=len(anchors)))]
+        return anchors[firsts] << (64 - self.anchor_bits), np.diff(firsts, append=len(anchors))
 
-    def expected_fragments(self, _: np.ndarray, totals: np.ndarray) -> dict[str, int]:
+    def expected_fragments(self, is_widespread: np.ndarray, totals: np.ndarray) -> dict[str, int]:
         """About how many fragments anchors with these totals send, at the most."""
-        hot = totals[totals > HOT_ANCHOR_DOCUMENTS].sum()
+        hot = totals[is_widespread | (totals > HOT_ANCHOR_DOCUMENTS)].sum()
         return {"fragments": totals[totals > 1].sum() + hot * self.most_windows // 2}
 
     def shared_fragments(self, block: Block, answers: Records) -> Iterator[Records]:

@@ -8,7 +8,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from seekframe.llm import repeats
+from seekframe.llm import blocks, repeats
 from seekframe.llm.ragged import Ragged
 from seekframe.llm.repeats import remove_repeats
 from seekframe.llm.run_index import RunIndex
@@ -77,6 +77,13 @@ def test_removals_equal_brute_force(spark, small_blocks, monkeypatch, size, hot_
     assert_exact(spark, texts, ids, size)
 
 
+def test_removals_equal_brute_force_where_most_blocks_share_a_passage(spark, small_blocks, monkeypatch):
+    monkeypatch.setattr(blocks, "MAX_ASKERS", 20)
+    notice, rarer = prose(30, 1), prose(30, 2)
+    texts = [f"{prose(60, seed)} {notice[seed % 7 :]} {rarer * (seed % 40 == 0)}" for seed in range(10, 400)]
+    assert_exact(spark, texts, random.Random(1).sample(range(1000), len(texts)))
+
+
 def test_long_texts_are_searched_to_their_end(spark):
     long = prose(60_000, 2)
     assert_exact(spark, [long, f"{prose(30_000, 3)} {long[-70:]}", long[:200_000] + long[200_001:]], [0, 1, 2])
