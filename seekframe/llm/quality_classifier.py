@@ -47,11 +47,25 @@ def _weak_points(contributions: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.array(FEATURES).take(worst[is_weak]))
 
 
+def with_least_hashes(stored: DataFrame, count: int) -> DataFrame:
+    """About twice ``count`` rows with distinct ids, among them the ``count`` whose ids have the least hashes.
+
+    A sort with a limit brings that many rows of every partition to one task, which this filter spares it.
+    """
+    share = 2 * count / max(stored.count(), 1)
+    while share < 1:
+        low = stored.where(F.xxhash64("doc_id") < int(share * 2**64) - 2**63)
+        if low.count() >= count:
+            return low
+        share *= 2
+    return stored
+
+
 def labelled_features(docs: DataFrame, labels: DataFrame, max_documents: int) -> DataFrame:
     """``doc_id``, ``label`` and ``features`` of at most ``max_documents`` labelled ids, chosen by their hashes."""
     judged = labels.select("doc_id", (F.col("quality") == 1).cast("double").alias("label")).dropna()
     judged = judged.groupBy("doc_id").agg(F.avg("label").alias("label"))
-    present = judged.join(docs.select("doc_id").distinct(), "doc_id")
+    present = with_least_hashes(store(judged.join(docs.select("doc_id").distinct(), "doc_id")), max_documents)
     chosen = store(present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_documents))
     texts = docs.select("doc_id", "text").join(broadcast_if_few(chosen, max_documents), "doc_id")
     described = with_computed(texts, text_bytes(), "features array<float>", lambda: _feature_lists)

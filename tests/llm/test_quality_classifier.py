@@ -12,7 +12,7 @@ import pyarrow.parquet as pq
 import pytest
 
 from seekframe.llm.boosted_trees import Boosting, fit_forest
-from seekframe.llm.quality_classifier import FEATURES, labelled_features, score_quality, train_quality
+from seekframe.llm.quality_classifier import FEATURES, labelled_features, score_quality, train_quality, with_least_hashes
 from seekframe.llm.queries import quality_score_report
 from seekframe.llm.ragged import Ragged
 from seekframe.llm.text_statistics import describe_texts
@@ -150,6 +150,13 @@ def test_the_training_sample_keeps_its_bound(spark):
     assert [row.features[FEATURES.index("words")] for row in sample] == [2] * 7
 
 
+@pytest.mark.parametrize("rows, count", [(50_000, 500), (50_000, 1), (700, 500), (10, 0), (0, 5)])
+def test_few_ids_are_brought_together_to_choose_the_same_sample(spark, rows, count):
+    ids = spark.range(rows).selectExpr("id AS doc_id", "xxhash64(id) AS hashed")
+    low = with_least_hashes(ids, count).orderBy("hashed").collect()
+    assert low[:count] == ids.orderBy("hashed").take(count) and len(low) <= 3 * count + 10
+
+
 def test_the_job_is_right_on_held_out_labels_and_never_reads_them(spark, sample_dir, tmp_path):
     def is_held_out(doc_id):
         return zlib.crc32(str(doc_id).encode()) % 5 == 0
