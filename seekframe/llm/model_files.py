@@ -1,4 +1,4 @@
-"""Keeping a fitted ``Forest`` or ``Whitening`` in a file, so that later batches are treated by the very same model."""
+"""Keeping a ``Forest`` or ``Whitening`` in a file to treat later batches alike, or ``Moments`` to add them to a fit."""
 
 from __future__ import annotations
 
@@ -9,18 +9,18 @@ import numpy as np
 from pyspark.sql import SparkSession
 
 from seekframe.llm.boosted_trees import Forest
-from seekframe.llm.whitening import Whitening
+from seekframe.llm.whitening import Moments, Whitening
 from seekframe.sources.files import Files
 
 
-def save_model(spark: SparkSession, model: Forest | Whitening, path: str) -> None:
+def save_model(spark: SparkSession, model: Forest | Whitening | Moments, path: str) -> None:
     """Write the model's arrays to a new file at any Hadoop path, whole or not at all. An existing file is an error."""
     content = io.BytesIO()
     np.savez_compressed(content, **{field.name: getattr(model, field.name) for field in fields(model)})
     Files(spark, path).publish(path, content.getvalue())
 
 
-def load_model[Model: (Forest, Whitening)](spark: SparkSession, kind: type[Model], path: str) -> Model:
+def load_model[Model: (Forest, Whitening, Moments)](spark: SparkSession, kind: type[Model], path: str) -> Model:
     """The model that ``save_model`` wrote. The file holds only numbers, so loading it runs no code."""
     with np.load(io.BytesIO(Files(spark, path).read(path)), allow_pickle=False) as arrays:
         if set(arrays) != {field.name for field in fields(kind)}:

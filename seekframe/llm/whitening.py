@@ -2,7 +2,8 @@
 
 The fit covers all vectors in two passes that shuffle only sums. The first finds their mean, and the second adds up the
 products of their offsets from it, so a large common offset costs no precision. Only that square matrix, whose size
-follows the dimension and not the table, reaches the driver to be decomposed.
+follows the dimension and not the table, reaches the driver to be decomposed. Whoever keeps these ``Moments`` can refit
+a growing table from one pass over its new rows.
 
 A vector is *usable* if it has the model's dimension and only finite, non-null entries.
 """
@@ -29,6 +30,25 @@ from seekframe.llm.ragged import Ragged
 RANK_TOLERANCE = 1e-11
 
 
+@dataclass(frozen=True)
+class Moments:
+    """All that a fit needs of ``count`` vectors: their ``mean``, and the summed products of their offsets from it."""
+
+    count: int
+    mean: np.ndarray
+    scatter: np.ndarray
+
+    def __add__(self, other: Moments) -> Moments:
+        """The moments of both sets of vectors together (Chan, Golub and LeVeque, 1979)."""
+        if not (self.count and other.count):
+            return self if self.count else other
+        if len(self.mean) != len(other.mean):
+            raise ValueError(f"moments of {len(self.mean)} and of {len(other.mean)} dimensions cannot be added")
+        count, gap = self.count + other.count, other.mean - self.mean
+        between = np.outer(gap, gap) * (self.count * other.count / count)
+        return Moments(count, self.mean + gap * (other.count / count), self.scatter + other.scatter + between)
+
+
 @dataclass(frozen=True)
 class Whitening:
     """A model of ``count`` vectors: their ``mean``, and unit ``components`` as columns by falling ``variances``."""
@@ -83,8 +103,8 @@ def _sum_products(centre: np.ndarray, batches: Iterator[pa.RecordBatch]) -> Iter
     yield pa.record_batch({"cell": cells, "sum": sums.ravel()[cells]})
 
 
-def _moments(vectors: DataFrame, centre: np.ndarray) -> tuple[int, np.ndarray, np.ndarray]:
-    """The count, mean and scatter of the vectors that are as long as ``centre``, which must be about their mean."""
+def _moments(vectors: DataFrame, centre: np.ndarray) -> Moments:
+    """The moments of the vectors that are as long as ``centre``, which must be about their mean."""
     fitting, sums = vectors.where(F.size("vector") == len(centre)), np.zeros((len(centre) + 1,) * 2)
     partial_sums = fitting.mapInArrow(partial(_sum_products, centre), "cell long, sum double")
     cells, totals = partial_sums.groupBy("cell").sum("sum").toArrow().columns
@@ -92,20 +112,35 @@ def _moments(vectors: DataFrame, centre: np.ndarray) -> tuple[int, np.ndarray, n
     sums += np.triu(sums, 1).T
     count = int(sums[-1, -1])
     drift = sums[-1, :-1] / max(count, 1)
-    return count, centre + drift, sums[:-1, :-1] - count * np.outer(drift, drift)
+    return Moments(count, centre + drift, sums[:-1, :-1] - count * np.outer(drift, drift))
 
 
-def fit_whitening(rows: DataFrame, column: str = "embedding", components: int | None = None) -> Whitening:
-    """Learn the leading ``components``, by default all, of the covariance of all usable vectors, with divisor n.
+def measure_vectors(rows: DataFrame, column: str = "embedding", earlier: Moments | None = None) -> Moments:
+    """The moments of all usable vectors, and of the ``earlier`` ones. Repeated rows count each time.
 
-    The dimension is the commonest length among the finite vectors, and the greater one in a tie. Repeated rows count
-    each time. Directions without variance give no component, so fewer than two different vectors give none. Where
-    variances tie, the components are some orthonormal basis of their space.
+    The dimension is that of the earlier vectors. Without any, it is the commonest length among the finite vectors, and
+    the greater one in a tie.
     """
     vectors = rows.select(_finite(column).alias("vector"))
-    count, mean, scatter = _moments(vectors, _mean_of_commonest_length(vectors))
+    if earlier is not None and earlier.count:
+        return earlier + _moments(vectors, earlier.mean)
+    return _moments(vectors, _mean_of_commonest_length(vectors))
+
+
+def fit_whitening(rows: DataFrame, column: str = "embedding", components: int | None = None) -> Whitening:
+    """Learn a model from all usable vectors; see ``measure_vectors`` and ``whitening_of``."""
+    return whitening_of(measure_vectors(rows, column), components)
+
+
+def whitening_of(moments: Moments, components: int | None = None) -> Whitening:
+    """The leading ``components``, by default all, of the covariance with divisor n.
+
+    Directions without variance give no component, so fewer than two different vectors give none. Where variances tie,
+    the components are some orthonormal basis of their space.
+    """
+    count, mean, scatter = moments.count, moments.mean, moments.scatter
     if not np.isfinite(scatter).all():
-        raise OverflowError(f"the squares of {column} are too large for double precision")
+        raise OverflowError("the squares of the vectors are too large for double precision")
     rounding = count * np.spacing(mean) ** 2
     values, directions = eigenpairs(scatter, np.maximum(RANK_TOLERANCE * scatter.diagonal(), rounding))
     divisor = max(count, 1)
@@ -136,5 +171,5 @@ def identity_error(whitened: DataFrame, model: Whitening) -> float:
     width = len(model.variances)
     if not width:
         return 0.0
-    count, _, scatter = _moments(whitened.select(F.col("whitened").alias("vector")), np.zeros(width))
-    return float(abs(scatter / max(count, 1) - np.eye(width)).max())
+    moments = _moments(whitened.select(F.col("whitened").alias("vector")), np.zeros(width))
+    return float(abs(moments.scatter / max(moments.count, 1) - np.eye(width)).max())

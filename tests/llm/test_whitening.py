@@ -8,8 +8,17 @@ import pytest
 from pyspark.sql import functions as F
 
 from seekframe.llm.eigenvectors import eigenpairs, pivoted_cholesky
+from seekframe.llm.model_files import load_model, save_model
 from seekframe.llm.queries import whitening_report
-from seekframe.llm.whitening import RANK_TOLERANCE, fit_whitening, identity_error, whiten
+from seekframe.llm.whitening import (
+    RANK_TOLERANCE,
+    Moments,
+    fit_whitening,
+    identity_error,
+    measure_vectors,
+    whiten,
+    whitening_of,
+)
 from tests.llm.corpora import write_table
 from tests.support import plan_of
 
@@ -75,6 +84,21 @@ def test_only_directions_with_variance_give_components(spark, vectors, variances
     assert identity_error(whiten(rows, model), model) < 1e-12
 
 
+def test_a_fit_that_grows_by_deliveries_equals_one_of_all_vectors(spark, tmp_path):
+    dice, moments = np.random.default_rng(5), None
+    deliveries = [1e6 + shift + dice.normal(size=(size, 3)) for shift, size in [(0, 0), (0, 1), (40, 200), (-3, 90)]]
+    for number, points in enumerate([*deliveries, np.empty((0, 3))]):
+        rows, path = frame(spark, [*points.tolist(), *UNUSABLE * (number > 1)]), str(tmp_path / f"{number}.npz")
+        save_model(spark, measure_vectors(rows, earlier=moments), path)
+        moments = load_model(spark, Moments, path)
+    points, model = np.concatenate(deliveries), whitening_of(moments)
+    assert model.count == len(points) and model.mean == pytest.approx(points.mean(axis=0), abs=1e-8)
+    assert model.variances == pytest.approx(np.linalg.eigvalsh(np.cov(points.T, bias=True))[::-1], rel=1e-8)
+    assert identity_error(whiten(frame(spark, points.tolist()), model), model) < 1e-8
+    with pytest.raises(ValueError, match="dimensions"):
+        moments + Moments(1, np.zeros(1), np.zeros((1, 1)))
+
+
 def expected_report(vectors):
     """By vector and component: n, the deviation, the size of the whitened coordinate, and the explained share."""
     grid = np.array([[math.floor(1024 * entry) + 100_000 for entry in vector] for vector in vectors.values()], object)
