@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from seekframe.functions.filters import Compare
 from seekframe.indexes.catalog import IndexSpec
@@ -54,11 +54,14 @@ def ivfpq_train_codebooks(
     return model.select("kind", "sub_vector", "entry_no", "elements")
 
 
+def _decoded_columns(index: VectorIndex) -> list[Column | str]:
+    model = index.quantizer
+    return ["partition_id", model.code_numbers().alias("codes"), model.decode().alias("decoded")]
+
+
 def decoded_entries(index: VectorIndex) -> DataFrame:
     """An index's stored entries with readable codes and the vector that they stand for."""
-    model = index.quantizer
-    codes, decoded = model.code_numbers().alias("codes"), model.decode().alias("decoded")
-    return index.stored().select("row_id", "partition_id", codes, decoded)
+    return index.stored().select("row_id", *_decoded_columns(index))
 
 
 def ivfpq_index_build(
@@ -82,9 +85,12 @@ def ivfpq_index_refresh(spark: SparkSession, data_dir: str, database_dir: str |
     before = decoded_entries(table.indexes["vector_idx"])
     before = before.selectExpr("row_id", "false AS added", "partition_id AS partition_before", "codes AS codes_before")
     table.indexes.refresh()
+    index = table.indexes["vector_idx"]
     loads = table.read().selectExpr("row_id", f"load_no = {work.latest_load} AS added")
-    after = loads.join(decoded_entries(table.indexes["vector_idx"]), "row_id")
-    return before.join(after, ["row_id", "added"], "right")
+    # Each side has a row per vector, however small its files look, so none is broadcast and vectors are decoded last.
+    after = loads.join(index.stored().hint("merge"), "row_id")
+    both = before.hint("merge").join(after, ["row_id", "added"], "right")
+    return both.select(*before.columns, *_decoded_columns(index))
 
 
 def _index(work: Workspace, spec: IndexSpec) -> VectorIndex:
