@@ -51,7 +51,7 @@ class PartitionedVectors:
         """
         routed = self.partitioner.route(queries.where(self.space.usable(queries.vector)), probes, self.reach, beyond)
         entries = self.entries(None if queries.large else WantedValues(routed.select(F.explode_outer(PARTITION))))
-        return self._nearest(*within_partitions(entries, replace(queries, frame=routed)))
+        return self._nearest(*within_partitions(entries, replace(queries, frame=routed, span=self.partitioner.span)))
 
     def search(self, queries: QueryBatch, probes: int = DEFAULT_PROBES) -> DataFrame:
         """Like ``probe``, but a query whose list comes out short is searched again in all partitions.

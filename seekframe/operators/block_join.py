@@ -2,17 +2,23 @@
 
 Vector search and text search are both a join that keeps a few rows per query. Spark brings blocks
 of queries and rows together, a ``Scorer`` prices a block at once, and only each query's best
-rows leave the task. Blocks meet in one of two ways:
+rows leave the task. Blocks meet in one of three ways:
 
 * Queries that pass a size check are broadcast, and the rows are searched where they are read.
 * Otherwise both sides are shuffled into a grid of bounded cells. Each group gets a grid of its own,
   sized by its counts, so a group with a third of all rows becomes many ordinary cells.
+* Where such queries list many groups each, a grid serves a *bundle* of groups. A query travels once per
+  bundle and not once per group, and streams past the bundle's rows, so these are seldom repeated.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
+from functools import partial
+from itertools import groupby, pairwise
+from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame, GroupedData
@@ -21,10 +27,11 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DoubleType, StructField, StructType
 
 from seekframe.columns import RANK, ROW_ID, bytes_of, quoted
+from seekframe.functions.arrays import run_starts
 from seekframe.operators.block_search import COST, LIMIT, BlockSearch, Scorer
 from seekframe.operators.queries import DEFAULT_LIMIT, QueryBatch
 from seekframe.operators.ranking import top_k
-from seekframe.session import MAX_BROADCAST_BYTES, partitions_for_costly_rows, spread
+from seekframe.session import MAX_BROADCAST_BYTES, materialize, partitions_for_costly_rows, spread
 
 MAX_BROADCAST_QUERIES = 16_384
 # With more queries than this, pricing the rows costs more than moving them to idle cores.
@@ -34,6 +41,11 @@ CELL_ROWS = 16_384
 CELL_QUERIES = 4096
 # Groups are hashed onto this many grids, which bounds the broadcast table of grid sizes.
 MAX_GRIDS = 1 << 20
+# In a bundle, a query meets only some of the rows, so its cells take this many times the rows and the queries.
+BUNDLE_HEIGHT, BUNDLE_WIDTH = 8, 64
+# Groups are hashed into bundles that are this full on average, which leaves room for chance.
+_BUNDLE_FILL = 0.75
+_CELL = ["_grid", "_y", "_x"]
 
 
 def best_matches(
@@ -65,7 +77,10 @@ def best_matches(
 
     small = None if queries.large else _collect_if_small(query_side)
     if small is None:
-        hits = _search_grid(row_side, query_side, search, schema)
+        if queries.within and isinstance(query_side.schema[queries.within].dataType, ArrayType):
+            hits = _search_bundles(row_side, query_side, search, schema, queries.span)
+        else:
+            hits = _search_grid(row_side, query_side, search, schema)
     else:
         row_side = spread(row_side, *tie_break) if len(small) > SPREAD_ABOVE_QUERIES else row_side
         hits = _search_in_place(row_side, small, search, schema)
@@ -103,10 +118,7 @@ def _search_in_place(rows: DataFrame, queries: pa.Table, search: BlockSearch, sc
 
 def _search_grid(rows: DataFrame, queries: DataFrame, search: BlockSearch, schema: StructType) -> DataFrame:
     rows, queries = _in_grids(rows, queries, search.within) if search.within else _in_one_grid(rows, queries)
-    # A row is sent along one line of its grid and a query along one column, so they meet once.
-    row_hash, query_hash = (f"xxhash64({', '.join(map(quoted, n))})" for n in (search.tie_break, search.query_columns))
-    row_cells = _placed(rows, y=f"pmod({row_hash}, _height)", x="explode(sequence(0L, _width - 1))")
-    query_cells = _placed(queries, y="explode(sequence(0L, _height - 1))", x=f"pmod({query_hash}, _width)")
+    row_cells, query_cells = map(_by_cell, _in_cells(rows, queries, search))
     no_hits = to_arrow_schema(schema).empty_table()
 
     def search_cell(cell_rows: pa.Table, cell_queries: pa.Table) -> pa.Table:
@@ -116,40 +128,116 @@ def _search_grid(rows: DataFrame, queries: DataFrame, search: BlockSearch, schem
     return row_cells.cogroup(query_cells).applyInArrow(search_cell, schema)
 
 
+def _search_bundles(
+    rows: DataFrame, queries: DataFrame, search: BlockSearch, schema: StructType, span: int | None
+) -> DataFrame:
+    rows, queries = _in_bundles(rows, queries, search.within, span)
+    cell_rows = CELL_ROWS * BUNDLE_HEIGHT
+    shapes = materialize(_shapes(rows, queries, cell_rows, CELL_QUERIES * BUNDLE_WIDTH))
+    sent = shapes.selectExpr("sum(_rows * _width + _queries * _height)").first()[0] or 0
+    shapes = F.broadcast(shapes.drop("_rows", "_queries"))
+    rows, queries = _in_cells(rows.join(shapes, "_grid"), queries.join(shapes, "_grid"), search)
+
+    def nested(side: DataFrame, name: str) -> DataFrame:
+        content = F.struct(*map(quoted, side.drop(*_CELL).columns)).cast(side.drop(*_CELL).schema.toNullable())
+        return side.select(*_CELL, F.lit(name == "_query").alias("_asks"), content.alias(name))
+
+    both = nested(rows, "_row").unionByName(nested(queries, "_query"), allowMissingColumns=True)
+    partitions = max(partitions_for_costly_rows(rows.sparkSession), sent // cell_rows)
+    in_order = both.repartition(partitions, *_CELL).sortWithinPartitions(*_CELL, "_asks")
+    return in_order.mapInArrow(partial(_search_sorted_cells, search), schema)
+
+
+def _search_sorted_cells(search: BlockSearch, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Hold each cell's rows, which come first, and answer its queries a batch at a time."""
+    for _, runs in groupby(_runs(batches), itemgetter(0)):
+        rows = []
+        for _, asks, run in runs:
+            if not asks:
+                rows.append(run)
+            elif rows:
+                rows = [pa.concat_batches(rows)] if len(rows) > 1 else rows
+                yield from search.run(pa.Table.from_batches([run]), rows)
+
+
+def _runs(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple[list[int], bool, pa.RecordBatch]]:
+    """Each stretch of one side of one cell: the cell, whether it has queries, and those or the rows."""
+    for batch in batches:
+        *cell, asks = (batch[name].to_numpy(zero_copy_only=False) for name in (*_CELL, "_asks"))
+        for low, high in pairwise([*np.flatnonzero(run_starts(*cell, asks)), len(batch)]):
+            side = batch["_query" if asks[low] else "_row"][low:high]
+            yield [each[low] for each in cell], asks[low], pa.RecordBatch.from_struct_array(side)
+
+
+def _in_bundles(rows: DataFrame, queries: DataFrame, within: str, span: int | None) -> tuple[DataFrame, DataFrame]:
+    """Give each row the ``_grid`` of its bundle, and repeat a query for each bundle with the groups it lists there.
+
+    The groups of one ``span`` are a family, which is one bundle unless it has too many rows.
+    """
+
+    def family(group: str) -> str:
+        return f"{group} DIV {span}" if span else "0L"
+
+    def grid(group: str) -> str:
+        return f"xxhash64(_family, pmod(xxhash64({group}), coalesce(_bundles, 1))) & {MAX_GRIDS - 1}"
+
+    def split(asking: DataFrame, key_of: Callable[[str], str], key: str) -> DataFrame:
+        keys = f"explode(array_distinct(transform({name}, each -> {key_of('each')}))) AS {key}"
+        own = F.expr(f"filter({name}, each -> ({key_of('each')}) = {key})")
+        return asking.selectExpr("*", keys).withColumn(within, own)
+
+    name = quoted(within)
+    rows = rows.where(f"{name} IS NOT NULL").selectExpr("*", f"{family(name)} AS _family")
+    needed = F.ceil(F.count("*") / (CELL_ROWS * BUNDLE_HEIGHT * _BUNDLE_FILL)).alias("_bundles")
+    large = F.broadcast(materialize(rows.groupBy("_family").agg(needed).where("_bundles > 1")))
+    # Equal values hash alike only if their types are equal too.
+    queries = queries.withColumn(within, F.col(name).cast(ArrayType(rows.schema[within].dataType)))
+    rows = rows.join(large, "_family", "left").selectExpr("*", f"{grid(name)} AS _grid")
+    queries = split(split(queries, family, "_family").join(large, "_family", "left"), grid, "_grid")
+    return rows.drop("_family", "_bundles"), queries.drop("_family", "_bundles")
+
+
 def _in_grids(rows: DataFrame, queries: DataFrame, within: str) -> tuple[DataFrame, DataFrame]:
     """Give both sides the ``_grid`` of their group and its shape. Groups without a counterpart fall away."""
-    if isinstance(queries.schema[within].dataType, ArrayType):
-        queries = queries.withColumn(within, F.explode_outer(within))
     # Equal values hash alike only if their types are equal too.
     queries = queries.withColumn(within, F.col(within).cast(rows.schema[within].dataType)).dropna(subset=within)
     grid = f"xxhash64({quoted(within)}) & {MAX_GRIDS - 1} AS _grid"
     rows, queries = rows.selectExpr("*", grid), queries.selectExpr("*", grid)
-    shapes = F.broadcast(_shapes(rows, queries))
+    shapes = F.broadcast(_shapes(rows, queries, CELL_ROWS, CELL_QUERIES).drop("_rows", "_queries"))
     return rows.join(shapes, "_grid"), queries.join(shapes, "_grid")
 
 
 def _in_one_grid(rows: DataFrame, queries: DataFrame) -> tuple[DataFrame, DataFrame]:
     rows, queries = rows.selectExpr("*", "0 AS _grid"), queries.selectExpr("*", "0 AS _grid")
-    found = _shapes(rows, queries).first()
+    found = _shapes(rows, queries, CELL_ROWS, CELL_QUERIES).select("_height", "_width").first()
     if found is None:
         rows, queries = rows.limit(0), queries.limit(0)
-    _, height, width = found or (0, 1, 1)
+    height, width = found or (1, 1)
     shape = f"{height}L AS _height", f"{width}L AS _width"
     return rows.selectExpr("*", *shape), queries.selectExpr("*", *shape)
 
 
-def _shapes(rows: DataFrame, queries: DataFrame) -> DataFrame:
-    """How many cells each grid needs to hold its rows (``_height``) and its queries (``_width``)."""
+def _shapes(rows: DataFrame, queries: DataFrame, cell_rows: int, cell_queries: int) -> DataFrame:
+    """How many cells each grid needs to hold its ``_rows`` (``_height``) and its ``_queries`` (``_width``)."""
     members = rows.selectExpr("_grid", "true AS is_row").union(queries.selectExpr("_grid", "false"))
-    shapes = members.groupBy("_grid").agg(
-        F.expr(f"ceil(count_if(is_row) / {CELL_ROWS}) AS _height"),
-        F.expr(f"ceil(count_if(NOT is_row) / {CELL_QUERIES}) AS _width"),
+    counts = F.expr("count_if(is_row) AS _rows"), F.expr("count_if(NOT is_row) AS _queries")
+    shape = f"ceil(_rows / {cell_rows}) AS _height", f"ceil(_queries / {cell_queries}) AS _width"
+    return members.groupBy("_grid").agg(*counts).selectExpr("*", *shape).where("_height > 0 AND _width > 0")
+
+
+def _in_cells(rows: DataFrame, queries: DataFrame, search: BlockSearch) -> tuple[DataFrame, DataFrame]:
+    """Send a row along one line of its grid and a query along one column, so that they meet once."""
+
+    def placed(side: DataFrame, y: str, x: str) -> DataFrame:
+        return side.selectExpr("* EXCEPT (_height, _width)", f"{y} AS _y", f"{x} AS _x")
+
+    row_hash, query_hash = (f"xxhash64({', '.join(map(quoted, n))})" for n in (search.tie_break, search.query_columns))
+    return (
+        placed(rows, y=f"pmod({row_hash}, _height)", x="explode(sequence(0L, _width - 1))"),
+        placed(queries, y="explode(sequence(0L, _height - 1))", x=f"pmod({query_hash}, _width)"),
     )
-    return shapes.where("_height > 0 AND _width > 0")
 
 
-def _placed(side: DataFrame, y: str, x: str) -> GroupedData:
+def _by_cell(side: DataFrame) -> GroupedData:
     """One side grouped by cell. Its columns are renewed, since both sides may stem from one DataFrame."""
-    placed = side.selectExpr("* EXCEPT (_height, _width)", f"{y} AS _y", f"{x} AS _x")
-    cell, partitions = ["_grid", "_y", "_x"], partitions_for_costly_rows(side.sparkSession)
-    return placed.toDF(*placed.columns).repartition(partitions, *cell).groupBy(*cell)
+    return side.toDF(*side.columns).repartition(partitions_for_costly_rows(side.sparkSession), *_CELL).groupBy(*_CELL)

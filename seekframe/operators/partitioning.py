@@ -3,7 +3,8 @@
 With one level, every task holds all centroids and compares each vector with them, which suits up to some thousands.
 With two, tasks hold only the centroids of the *cells*. Each cell has partitions of its own, its *leaves*, whose
 centroids stay in a table and meet the cell's vectors in a shuffle. Ten billion vectors then make about 2,200 cells of
-2,200 leaves of 2,200 vectors, so a vector is compared with 4,400 of the 4.6 million centroids.
+2,200 leaves of 2,200 vectors, so a vector is compared with 4,400 of the 4.6 million centroids. While the leaves pass
+a size check, they are broadcast instead, and no vector is shuffled to meet them.
 """
 
 from __future__ import annotations
@@ -15,19 +16,20 @@ from functools import cached_property, partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from seekframe.columns import ROW_ID, quoted
-from seekframe.functions.arrays import as_matrix
+from seekframe.functions.arrays import as_matrix, place_in_run, run_starts
 from seekframe.operators.kmeans import cluster_locally, nearest_centroid
 from seekframe.operators.knn import VectorSpace
 from seekframe.operators.quantizer import PARTITION, Probing, Quantizer, as_points, train_codebooks, train_quantizer
 from seekframe.operators.queries import QueryBatch
 from seekframe.operators.skew import SALT, salted
-from seekframe.session import materialize, spread
+from seekframe.session import fits_broadcast, materialize, spread
 
 # Centroids are learned from a sample of about this many vectors each, chosen by a hash of their row ids.
 SAMPLE_PER_CENTROID = 64
@@ -39,6 +41,7 @@ MAX_LEAF_SHARES = 4
 SPARE_CELLS = 8
 # The most by which ``reach`` multiplies a query's probes.
 MAX_WIDENING = 16
+_DISTANCES_AT_ONCE = 1 << 20
 
 
 @dataclass(frozen=True)
@@ -52,6 +55,11 @@ class Partitioner:
         """How many there are."""
         return len(self.quantizer.centroids)
 
+    @property
+    def span(self) -> int | None:
+        """Partitions whose numbers have the same quotient by this lie close together; ``None`` if none are known to."""
+        return self.quantizer.leaves_per_cell if self.quantizer.leaves_per_cell > 1 else None
+
     def assign(self, rows: DataFrame, vector: str) -> DataFrame:
         """Add ``partition_id`` and ``codes`` to rows with a ``row_id`` and a usable ``vector``."""
         return rows.withColumn("_entry", self.quantizer.encode(vector)).select("*", "_entry.*").drop("_entry")
@@ -72,8 +80,21 @@ class TwoLevelPartitioner(Partitioner):
         """How many leaves there are."""
         return self.leaves.selectExpr("sum(leaves)").first()[0]
 
+    @cached_property
+    def _shipped(self) -> Broadcast[_HeldLeaves] | None:
+        if not fits_broadcast(self.leaves):
+            return None
+        return self.leaves.sparkSession.sparkContext.broadcast(_HeldLeaves.of(self.quantizer, self.leaves.toArrow()))
+
     def assign(self, rows: DataFrame, vector: str) -> DataFrame:
         """See ``Partitioner``."""
+        if shipped := self._shipped:
+
+            def find_leaves(vectors: pa.Array, cells: pa.Array) -> pa.Array:
+                return shipped.value.nearest(vectors, cells.to_numpy())
+
+            leaf = F.arrow_udf(find_leaves, "int")(quoted(vector), PARTITION)
+            return super().assign(rows, vector).withColumn(PARTITION, leaf)
         in_cells = materialize(super().assign(rows, vector))
         return self._per_cell(in_cells, [ROW_ID], partial(_with_leaf, self.quantizer, vector), in_cells.schema)
 
@@ -81,15 +102,27 @@ class TwoLevelPartitioner(Partitioner):
         """See ``Partitioner``. Each of a query's nearest cells proposes its best leaves, and the best of all win."""
         keys, nothing = list(queries.keys), F.lit(None).cast("double")
         floor = nothing if beyond is None else F.nanvl(beyond.cast("double"), nothing)
-        wishes = count.cast("long").alias("_count"), F.greatest(floor, reach * floor).alias("_floor")
-        asked = queries.frame.select(*keys, F.col(quoted(queries.vector)).alias("_vector"), *wishes)
-        cells = SPARE_CELLS + F.floor(F.col("_count") * (2 * len(self.quantizer.centroids) / self.partitions))
+        wishes = count.cast("long"), F.greatest(floor, reach * floor)
+        cells_per_probe = 2 * len(self.quantizer.centroids) / self.partitions
+        probing = Probing(self.quantizer.metric, reach, MAX_WIDENING)
+        if shipped := self._shipped:
+
+            def find_leaves(vectors: pa.Array, counts: pa.Array, floors: pa.Array) -> pa.Array:
+                counts, floors = counts.to_numpy(), floors.to_numpy(zero_copy_only=False)
+                cells = SPARE_CELLS + np.floor(counts * cells_per_probe)
+                return shipped.value.best(vectors, probing, cells, counts, floors)
+
+            leaves = F.arrow_udf(find_leaves, "array<int>")(quoted(queries.vector), *wishes)
+            return materialize(queries.frame.withColumn(PARTITION, leaves))
+
+        asked = queries.frame.select(*keys, quoted(queries.vector), *wishes).toDF(*keys, "_vector", "_count", "_floor")
+        cells = SPARE_CELLS + F.floor(F.col("_count") * cells_per_probe)
         nearest_cells = self.quantizer.probe("_vector", cells, beyond=F.col("_floor"))
         visits = materialize(asked.withColumn(PARTITION, nearest_cells))
 
         shown = [*keys, "_count", "_floor"]
         schema = visits.select(*shown, F.lit(None).cast(f"array<{Probing.TYPE}>").alias("_near")).schema
-        propose = partial(_best_leaves, self.quantizer, Probing(self.quantizer.metric, reach, MAX_WIDENING), shown)
+        propose = partial(_best_leaves, self.quantizer, probing, shown)
         proposed = self._per_cell(visits.withColumn(PARTITION, F.explode(PARTITION)), keys, propose, schema)
         ranked = proposed.groupBy(*shown).agg(F.expr("sort_array(flatten(collect_list(_near))) AS _near"))
         close = "0" if self.quantizer.metric == "dot" else _nearer_than(f"{reach!r}D * _near[0].distance")
@@ -116,6 +149,66 @@ class TwoLevelPartitioner(Partitioner):
         return many.cogroup(few).applyInArrow(apply, schema)
 
 
+@dataclass(frozen=True)
+class _HeldLeaves:
+    """The ``centroids`` of each cell's leaves, inside a task."""
+
+    quantizer: Quantizer
+    centroids: list[np.ndarray]
+
+    @classmethod
+    def of(cls, quantizer: Quantizer, leaves: pa.Table) -> _HeldLeaves:
+        packed = dict(zip(leaves[PARTITION].to_pylist(), leaves["centroids"].to_pylist()))
+        cells = (np.frombuffer(packed.get(cell, b"")) for cell in range(len(quantizer.centroids)))
+        return cls(quantizer, [each.reshape(-1, quantizer.dimension) for each in cells])
+
+    def nearest(self, vectors: pa.Array, cells: np.ndarray) -> pa.Array:
+        """The nearest leaf of each vector's cell."""
+        points, leaves = _points(self.quantizer, pa.chunked_array([vectors])), cells * self.quantizer.leaves_per_cell
+        for cell, own in _places_by_value(cells):
+            leaves[own] += nearest_centroid(points[own], self.centroids[cell])
+        return pa.array(leaves, pa.int32())
+
+    def best(
+        self, vectors: pa.Array, probing: Probing, cells: np.ndarray, counts: np.ndarray, floors: np.ndarray
+    ) -> pa.Array:
+        """For each vector, the list of the leaves that ``probing`` takes from so many of its nearest ``cells``."""
+        points = _points(self.quantizer, pa.chunked_array([vectors]))
+        visits = Probing(probing.metric).best(points, self.quantizer.centroids, cells, floors)
+        sizes = np.array([len(each) for each in self.centroids])
+        widths = np.add.reduceat(sizes[visits.values.field("number")], visits.offsets[:-1])
+        waiting = order = np.argsort(-widths, kind="stable")
+        lists = [pa.array([], pa.list_(pa.int32()))]
+        while len(waiting):
+            some, waiting = np.split(waiting, [max(1, _DISTANCES_AT_ONCE // widths[waiting[0]])])
+            distances, numbers = self._measure(points[some], probing, visits.take(some), sizes)
+            ranking, chosen = probing.choose(distances, counts[some], floors[some], widths[some])
+            offsets = np.append(0, np.cumsum(chosen.sum(axis=1))).astype(np.int32)
+            lists.append(pa.ListArray.from_arrays(offsets, np.take_along_axis(numbers, ranking, axis=1)[chosen]))
+        return pa.concat_arrays(lists).take(np.argsort(order))
+
+    def _measure(
+        self, points: np.ndarray, probing: Probing, visits: pa.Array, sizes: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """A line per point with the distances to the leaves of the cells that it visits, and one with their numbers."""
+        visitor, cells = visits.value_parent_indices().to_numpy(), visits.flatten().field("number").to_numpy()
+        before = np.cumsum(sizes[cells]) - sizes[cells]
+        starts = before - before[np.arange(len(cells)) - place_in_run(visitor)]
+        distances = np.full((len(points), (starts + sizes[cells]).max()), np.inf)
+        numbers = np.zeros(distances.shape, np.int32)
+        for cell, own in _places_by_value(cells):
+            leaves = np.arange(sizes[cell])
+            places = visitor[own, None], starts[own, None] + leaves
+            distances[places] = probing.distances(points[visitor[own]], self.centroids[cell])
+            numbers[places] = cell * self.quantizer.leaves_per_cell + leaves
+        return distances, numbers
+
+
+def _places_by_value(values: np.ndarray) -> list[tuple[int, np.ndarray]]:
+    order = np.argsort(values, kind="stable")
+    return [(values[own[0]], own) for own in np.split(order, np.flatnonzero(run_starts(values[order])))[1:]]
+
+
 def _nearer_than(bound: str) -> str:
     return f"size(filter(_near, each -> each.distance < {bound}))"
 

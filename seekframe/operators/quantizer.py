@@ -71,18 +71,25 @@ class Probing:
         wanted, numbers, distances = counts.astype(np.int64), [np.empty(0, np.int32)], [np.empty(0)]
         for start in range(0, len(points), _QUERIES_AT_ONCE):
             part = slice(start, start + _QUERIES_AT_ONCE)
-            to_all = self._distances(points[part], centroids)
-            near = (to_all < self.reach * np.maximum(to_all.min(axis=1, keepdims=True), 0)).sum(axis=1)
-            near = np.minimum(near * (self.metric != "dot"), self.widening * np.maximum(wanted[part], 1))
-            wanted[part] = np.clip(wanted[part] + (to_all < floors[part, None]).sum(axis=1), near, len(centroids))
-            ranking = _least_first(to_all, wanted[part].max())
-            chosen = np.arange(ranking.shape[1]) < wanted[part, None]
+            to_all = self.distances(points[part], centroids)
+            ranking, chosen = self.choose(to_all, wanted[part], floors[part], len(centroids))
+            wanted[part] = chosen.sum(axis=1)
             numbers.append(ranking[chosen] + first_number)
             distances.append(np.take_along_axis(to_all, ranking, axis=1)[chosen])
         found = pa.StructArray.from_arrays([np.concatenate(distances), np.concatenate(numbers)], ["distance", "number"])
         return pa.ListArray.from_arrays(np.append(0, np.cumsum(wanted)).astype(np.int32), found)
 
-    def _distances(self, points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    def choose(
+        self, distances: np.ndarray, counts: np.ndarray, floors: np.ndarray, available: int | np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray]:
+        """The places of each line's least ``distances`` in order, and whether ``best`` takes them."""
+        near = (distances < self.reach * np.maximum(distances.min(axis=1, keepdims=True), 0)).sum(axis=1)
+        near = np.minimum(near * (self.metric != "dot"), self.widening * np.maximum(counts, 1))
+        wanted = np.clip(counts + (distances < floors[:, None]).sum(axis=1), near, available).astype(np.int64)
+        ranking = _least_first(distances, wanted.max())
+        return ranking, np.arange(ranking.shape[1]) < wanted[:, None]
+
+    def distances(self, points: np.ndarray, centroids: np.ndarray) -> np.ndarray:
         """Points by centroids, in the unit of the metric. Between unit vectors, cosine is half the squared distance."""
         products = points @ centroids.T
         if self.metric == "dot":

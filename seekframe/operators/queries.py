@@ -31,6 +31,8 @@ class QueryBatch:
             nothing. A query may hold a list of distinct values to search several groups.
         conditions: Further filters on each pair.
         large: Skips the attempt to broadcast, for queries known to be as many as the rows.
+        span: For lists of numbered groups: those with the same quotient by this tend to be listed together. It only
+            decides how the work is divided.
     """
 
     frame: DataFrame
@@ -41,6 +43,7 @@ class QueryBatch:
     within: str | None = None
     conditions: Sequence[Condition] = ()
     large: bool = False
+    span: int | None = None
 
     def __post_init__(self) -> None:
         if isinstance(self.limit, int) and self.limit <= 0:

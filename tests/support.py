@@ -101,3 +101,16 @@ def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
         return so_far() - start
     finally:
         spark.conf.set(_VECTORED_READS, before)
+
+
+def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many bytes Spark writes to shuffles while ``action`` runs."""
+    context = spark.sparkContext._jsc.sc()
+
+    def so_far() -> int:
+        context.listenerBus().waitUntilEmpty()
+        return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+    start = so_far()
+    action()
+    return so_far() - start
