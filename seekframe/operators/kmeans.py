@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seekframe.functions.arrays import as_binary, as_matrix, run_starts
+from seekframe.functions.arrays import as_binary, as_byte_matrix, as_matrix, run_starts
 from seekframe.session import cached
 
 logger = logging.getLogger(__name__)
@@ -136,9 +136,12 @@ def _lots(points: np.ndarray, candidates: np.ndarray, seed: int) -> np.ndarray:
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """Vectors packed into binary blocks, which pass between the JVM and Python without conversion."""
+    """Vectors packed as binary values, which pass between the JVM and Python without conversion.
 
-    blocks: DataFrame
+    Each has a row to itself, so Spark's bound on the rows of a batch also bounds the vectors that a task holds.
+    """
+
+    packed: DataFrame
     count: int
     dimension: int
     view: Callable[[np.ndarray], np.ndarray] = np.asarray
@@ -154,10 +157,10 @@ class TrainingSet:
         matrices = self.viewed(view)._reader()
 
         def transform(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            return (pa.record_batch({"block": [points.tobytes()]}) for points in matrices(batches))
+            return (pa.record_batch({"point": as_binary(points)}) for points in matrices(batches))
 
-        with cached(self.blocks.mapInArrow(transform, "block binary")) as blocks:
-            yield TrainingSet(blocks, self.count, self.dimension, number_type=np.float64)
+        with cached(self.packed.mapInArrow(transform, "point binary")) as packed:
+            yield TrainingSet(packed, self.count, self.dimension, number_type=np.float64)
 
     def cluster(self, k: int, spaces: int = 1, tolerance: float = 0.005) -> Clustering:
         """Find ``k`` centroids in each of ``spaces`` equal slices of the vectors.
@@ -181,12 +184,13 @@ class TrainingSet:
                 return Clustering(centroids, counts, distances, totals)
 
     def _reader(self) -> Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]]:
-        """A task-side reader that yields each block as a matrix."""
+        """A task-side reader that yields each batch as a matrix."""
         dimension, view, number_type = self.dimension, self.view, self.number_type
 
         def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
-            for block in (value.as_buffer() for batch in batches for value in batch["block"]):
-                yield view(np.frombuffer(block, number_type).reshape(-1, dimension).astype(np.float64))
+            for batch in batches:
+                points = as_byte_matrix(batch["point"], dimension * np.dtype(number_type).itemsize).view(number_type)
+                yield view(points.astype(np.float64))
 
         return matrices
 
@@ -210,7 +214,7 @@ class TrainingSet:
                 lots, drawn = lots[:wanted], np.concatenate([drawn, points])[places[:wanted]]
             yield pa.record_batch({"lot": lots, "point": as_binary(drawn)})
 
-        per_task = self.blocks.mapInArrow(draw, "lot double, point binary")
+        per_task = self.packed.mapInArrow(draw, "lot double, point binary")
         least = per_task.distinct().orderBy("lot", "point").limit(wanted).toArrow()
         return np.frombuffer(b"".join(least["point"].to_pylist())).reshape(-1, dimension)
 
@@ -226,7 +230,7 @@ class TrainingSet:
             columns = np.pad(sums.ravel(), (0, -size % len(names))).reshape(len(names), -1)
             yield pa.record_batch([np.arange(columns.shape[1]), *columns], ["line", *names])
 
-        partial_sums = self.blocks.mapInArrow(add_up, ", ".join(["line bigint", *(f"{name} double" for name in names)]))
+        partial_sums = self.packed.mapInArrow(add_up, ", ".join(["line bigint", *(f"{name} double" for name in names)]))
         added = partial_sums.groupBy("line").sum(*names).toArrow().sort_by("line")
         return np.concatenate(added.columns[1:])[:size].reshape(spaces, k, width + 2)
 
@@ -237,8 +241,7 @@ def training_set(vectors: DataFrame, dimension: int) -> Iterator[TrainingSet]:
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            block = as_matrix(batch[0], dimension).astype(np.float32).tobytes()
-            yield pa.record_batch({"vectors": [len(batch)], "block": [block]})
+            yield pa.record_batch({"point": as_binary(as_matrix(batch[0], dimension).astype(np.float32))})
 
-    with cached(vectors.mapInArrow(pack, "vectors bigint, block binary")) as blocks:
-        yield TrainingSet(blocks, blocks.selectExpr("coalesce(sum(vectors), 0)").first()[0], dimension)
+    with cached(vectors.mapInArrow(pack, "point binary")) as packed:
+        yield TrainingSet(packed, packed.count(), dimension)

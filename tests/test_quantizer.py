@@ -70,3 +70,17 @@ def test_probing_starts_at_a_vectors_own_partition(spark):
     model = train_quantizer(rows, SPACE)
     probed = rows.select(model.encode("v")["partition_id"].alias("own"), model.probe("v", F.lit(99)).alias("all"))
     assert all(order[0] == own and sorted(order) == list(range(7)) for own, order in values(probed))
+
+
+def test_training_hands_a_task_one_bounded_batch_of_vectors_at_a_time(spark):
+    def batch_bytes(training):
+        def measure(batches):
+            return (pa.record_batch({"bytes": [batch.nbytes]}) for batch in batches)
+
+        return values(training.packed.mapInArrow(measure, "bytes long"))
+
+    vectors = frame(spark, np.random.default_rng(4).normal(size=(60_000, 4))).select("v").coalesce(1)
+    with kmeans.training_set(vectors, 4) as training, training.transformed(np.negative) as transformed:
+        assert training.count == 60_000
+        for sizes in map(batch_bytes, (training, transformed)):
+            assert max(sizes) < sum(sizes) / 5
