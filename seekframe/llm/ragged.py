@@ -8,7 +8,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from seekframe.functions.arrays import run_starts
+from seekframe.functions.arrays import run_starts, slice_bounds
 
 
 @dataclass(frozen=True)
@@ -112,13 +112,6 @@ class Ragged:
         return pa.ListArray.from_arrays(pa.array(self.offsets, pa.int32()), self.values)
 
 
-def slice_bounds(lengths: np.ndarray, size: int) -> list[tuple[int, int]]:
-    """Ranges of consecutive rows that hold at most ``size`` values besides their last row. A row counts one more."""
-    weights = np.asarray(lengths, np.int64) + 1
-    firsts = np.flatnonzero(run_starts((np.cumsum(weights) - weights) // size)).tolist()
-    return list(zip(firsts, [*firsts[1:], len(weights)], strict=False))
-
-
 def ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
     """The ranges ``start .. start + length - 1``, one after the other."""
     ends = np.cumsum(lengths, dtype=np.int64)

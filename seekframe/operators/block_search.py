@@ -21,6 +21,8 @@ Pairs = tuple[np.ndarray, np.ndarray]
 
 # A tile is the part of a block that is priced as one matrix.
 TILE_PAIRS = 1 << 20
+# Rows are prepared in blocks of about this size at most, however wide they are.
+BLOCK_BYTES = 10 * 1024 * 1024
 TRIM_AFTER_HITS = 100_000
 
 
@@ -112,9 +114,11 @@ class BlockSearch:
             # Rows of groups that nobody asks for have a null group number, which sorts last.
             order = pc.sort_indices(keys, [(name, "ascending") for name in keys.schema.names])
             order = order[: len(batch) - groups.null_count]
-            rows = batch.take(order)
-            for group, start, size in zip(*np.unique(groups.take(order), return_index=True, return_counts=True)):
-                yield askers["number_list"][group].values.to_numpy(), rows.slice(start, size)
+            step = max(1, BLOCK_BYTES * len(batch) // max(batch.nbytes, 1))
+            for part in (order.slice(first, step) for first in range(0, len(order), step)):
+                rows = batch.take(part)
+                for group, start, size in zip(*np.unique(groups.take(part), return_index=True, return_counts=True)):
+                    yield askers["number_list"][group].values.to_numpy(), rows.slice(start, size)
 
     def _groups_of(self, side: pa.RecordBatch) -> pa.Array:
         return side[self.within] if self.within else pa.repeat(0, len(side))

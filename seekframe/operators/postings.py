@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from seekframe.columns import ROW_ID, quoted
-from seekframe.functions.arrays import run_starts
+from seekframe.functions.arrays import run_starts, slice_bounds
 from seekframe.functions.text import inverse_document_frequency, term_weight, tokenize
 from seekframe.operators.lookup import WantedValues
 from seekframe.session import materialize, spread
@@ -34,6 +34,8 @@ BLOCK_SCHEMA = f"""term string, field int, df int, total_tf bigint, max_tf int,
     {ROW_ID} array<bigint>, tf array<int>, doc_length array<int>, positions array<array<int>>"""
 _PER_DOCUMENT = [ROW_ID, "tf", "doc_length"]
 CEILING = "_ceiling"
+# Inverting takes about a hundred bytes per token, so a batch is cut into runs of whole documents of about this many.
+TOKENS_AT_ONCE = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -177,7 +179,9 @@ def _invert_tokens(tokens: DataFrame, with_positions: bool, only: list[str] | No
     def invert_batches(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for field, lists in enumerate(batch.columns[1:]):
-                yield from map(_as_blocks, _postings(batch[ROW_ID], lists, field, with_positions, only))
+                for low, high in slice_bounds(pc.list_value_length(lists).to_numpy(), TOKENS_AT_ONCE):
+                    postings = _postings(batch[ROW_ID][low:high], lists[low:high], field, with_positions, only)
+                    yield from map(_as_blocks, postings)
 
     return tokens.mapInArrow(invert_batches, BLOCK_SCHEMA)
 
