@@ -54,12 +54,14 @@ def best_matches(
     scorer: Scorer,
     tie_break: Sequence[str] = (ROW_ID,),
     carry: Sequence[str] = (),
+    outline: DataFrame | None = None,
 ) -> DataFrame:
     """Each query's cheapest rows.
 
     The result has the query's keys, the row's ``tie_break`` and ``carry`` columns and ``_cost``.
     Unless the queries have no limit, ``rank`` counts from 1 by cost, then ``tie_break``, which
-    must tell the rows apart.
+    must tell the rows apart. Where ``rows`` are costly to compute, an ``outline`` with the group
+    of at least every one of them is counted in their place to size the groups' grids.
     """
     returned = list(dict.fromkeys([*tie_break, *carry]))
     shared = [queries.within] if queries.within else []
@@ -80,7 +82,7 @@ def best_matches(
         if queries.within and isinstance(query_side.schema[queries.within].dataType, ArrayType):
             hits = _search_bundles(row_side, query_side, search, schema, queries.span)
         else:
-            hits = _search_grid(row_side, query_side, search, schema)
+            hits = _search_grid(row_side, query_side, search, schema, outline or row_side)
     else:
         row_side = spread(row_side, *tie_break) if len(small) > SPREAD_ABOVE_QUERIES else row_side
         hits = _search_in_place(row_side, small, search, schema)
@@ -116,8 +118,10 @@ def _search_in_place(rows: DataFrame, queries: pa.Table, search: BlockSearch, sc
     return scanned.mapInArrow(lambda batches: search.run(shipped.value, batches), schema)
 
 
-def _search_grid(rows: DataFrame, queries: DataFrame, search: BlockSearch, schema: StructType) -> DataFrame:
-    rows, queries = _in_grids(rows, queries, search.within) if search.within else _in_one_grid(rows, queries)
+def _search_grid(
+    rows: DataFrame, queries: DataFrame, search: BlockSearch, schema: StructType, outline: DataFrame
+) -> DataFrame:
+    rows, queries = _in_grids(rows, queries, search.within, outline) if search.within else _in_one_grid(rows, queries)
     row_cells, query_cells = map(_by_cell, _in_cells(rows, queries, search))
     no_hits = to_arrow_schema(schema).empty_table()
 
@@ -197,13 +201,13 @@ def _in_bundles(rows: DataFrame, queries: DataFrame, within: str, span: int | No
     return rows.drop("_family", "_bundles"), queries.drop("_family", "_bundles")
 
 
-def _in_grids(rows: DataFrame, queries: DataFrame, within: str) -> tuple[DataFrame, DataFrame]:
+def _in_grids(rows: DataFrame, queries: DataFrame, within: str, outline: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Give both sides the ``_grid`` of their group and its shape. Groups without a counterpart fall away."""
     # Equal values hash alike only if their types are equal too.
     queries = queries.withColumn(within, F.col(within).cast(rows.schema[within].dataType)).dropna(subset=within)
     grid = f"xxhash64({quoted(within)}) & {MAX_GRIDS - 1} AS _grid"
     rows, queries = rows.selectExpr("*", grid), queries.selectExpr("*", grid)
-    shapes = F.broadcast(_shapes(rows, queries, CELL_ROWS, CELL_QUERIES).drop("_rows", "_queries"))
+    shapes = F.broadcast(_shapes(outline.selectExpr(grid), queries, CELL_ROWS, CELL_QUERIES).drop("_rows", "_queries"))
     return rows.join(shapes, "_grid"), queries.join(shapes, "_grid")
 
 

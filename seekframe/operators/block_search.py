@@ -62,8 +62,13 @@ class PricedBlock(Protocol):
 class SparseBlock(Protocol):
     """Rows of which each query matches only some, so that no matrix is filled."""
 
-    def matches(self, queries: pa.RecordBatch) -> Iterator[tuple[Pairs, np.ndarray]]:
-        """The matching pairs with their exact costs, by query and then row, in slices that hold whole queries."""
+    def matches(
+        self, queries: pa.RecordBatch, cutoffs: np.ndarray | None = None, limits: np.ndarray | None = None
+    ) -> Iterator[tuple[Pairs, np.ndarray]]:
+        """The matching pairs with their exact costs, in slices that hold whole queries, each by query and then row.
+
+        A pair may be left out if it costs more than its query's cutoff, or than as many others as the query's limit.
+        """
 
 
 class Scorer(ReadsPairs, Protocol):
@@ -127,7 +132,8 @@ class BlockSearch:
         self, queries: pa.RecordBatch, numbers: np.ndarray, rows: pa.RecordBatch, priced: SparseBlock, best: _BestSoFar
     ) -> Iterator[pa.RecordBatch]:
         """The matches that may belong to a query's best."""
-        for (query, row), costs in priced.matches(queries):
+        limits = None if self.conditions else best.limits[numbers]
+        for (query, row), costs in priced.matches(queries, best.cutoffs[numbers], limits):
             kept = np.flatnonzero(costs <= best.cutoffs[numbers[query]])
             for condition in self.conditions:
                 kept = kept[condition.admits_pairs(queries, rows, (query[kept], row[kept]))]

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass, replace
+from functools import cached_property
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -27,12 +29,16 @@ from seekframe.session import are_few, broadcast_if_few, fits_broadcast, materia
 
 # Scores are cut to this precision before ranking, so that the order of a sum cannot break a tie.
 SCORE_DECIMALS = 6
+# A score that is lower than another by this much cannot tie with it.
+_SCORE_SLACK = 10.0 ** (1 - SCORE_DECIMALS)
 
 # A term in one field is another feature than the same term in another field. Postings travel with its hash.
 _FEATURE = "xxhash64(field, term)"
 POSTINGS_AT_ONCE = 1 << 19
 # The postings of fewer documents are shuffled sooner than they are pruned.
 PRUNE_ABOVE_DOCUMENTS = 50_000
+# Queries that together want more hits per document than this leave hardly a document to rule out.
+PRUNE_BELOW_HITS_PER_DOCUMENT = 0.5
 # How many of each term's best postings are tried for a threshold when a filter may refuse most of them.
 CHAMPIONS_UNDER_FILTERS = 1000
 
@@ -51,19 +57,27 @@ def text_search(
     on. Filters never change the statistics.
 
     To ``prune`` is to rule out most documents by score bounds before any shuffle, with the same result; see
-    ``seekframe.operators.max_score``. By default that is done for all but small sources.
+    ``seekframe.operators.max_score``. By default that is done unless the source is small, or the queries are so many
+    that most documents contend for some list.
     """
     asked = queries.frame.select(*queries.keys, _distinct_terms(queries, source).alias("term"))
     lists = WeightedLists(*source.blocks_for(asked.select("term")))
     asked, postings = salted_join(asked, lists.terms(), ["term"], queries.keys), lists.postings()
     if prune is None:
-        prune = max(lists.totals.documents) > PRUNE_ABOVE_DOCUMENTS and not queries.large
+        prune = _is_worth_pruning(max(lists.totals.documents), queries)
     if prune and queries.limit is not None and fits_broadcast(asked := materialize(asked)):
         contenders = find_contenders(lists, queries, asked, _thresholds(lists, queries, asked, rows), rows)
         postings, rows = contenders.keep_postings(postings), rows and contenders.keep_rows(rows)
     return _best_documents(postings, queries, asked, rows, carry)
 
 
+def _is_worth_pruning(documents: int, queries: QueryBatch) -> bool:
+    if documents <= PRUNE_ABOVE_DOCUMENTS or queries.large or queries.limit is None:
+        return False
+    hits = queries.frame.agg(F.sum(queries.limits().cast("double"))).first()[0] or 0
+    return hits < PRUNE_BELOW_HITS_PER_DOCUMENT * documents
+
+
 def _thresholds(lists: WeightedLists, queries: QueryBatch, asked: DataFrame, rows: DataFrame | None) -> DataFrame:
     """A score that each query's last hit is sure to exceed, if its terms' best postings are enough to fill its list."""
     limit = queries.largest_limit()
@@ -84,7 +98,7 @@ def _best_documents(
     documents = documents.groupBy(ROW_ID).agg(F.expr("collect_list(feature) AS _features"))
     if rows is not None:
         documents = documents.join(rows, ROW_ID)
-    hits = best_matches(documents, replace(queries, frame=weighted), _SharedFeatures(), carry=carry)
+    hits = best_matches(documents, replace(queries, frame=weighted), _SharedFeatures(), carry=carry, outline=rows)
     return hits.withColumn(SCORE, F.expr(f"0 - {COST}")).drop(COST)
 
 
@@ -183,6 +197,14 @@ class _SharedFeatures:
         )
 
 
+class _Asked(NamedTuple):
+    """The terms that queries share with a block, by ``query``: the ``number`` of each in the block, and its weight."""
+
+    query: np.ndarray
+    number: np.ndarray
+    weight: np.ndarray
+
+
 @dataclass(frozen=True)
 class _FeatureBlock:
     """A block's rows by feature: the ``holders`` and ``weights`` of the n-th name lie between two ``bounds``."""
@@ -193,20 +215,89 @@ class _FeatureBlock:
     weights: np.ndarray
     rows: int
 
-    def matches(self, queries: pa.RecordBatch) -> Iterator[tuple[Pairs, np.ndarray]]:
-        """Expand each query's features into their postings, and add those up by row. No other pair is touched."""
-        asked, askers = queries["_features"].flatten(), pc.list_parent_indices(queries["_features"])
-        known = pc.index_in(asked.field("name"), value_set=self.names)
-        shared = pa.record_batch({"query": askers, "number": known, "weight": asked.field("weight")}).drop_null()
-        query, number, weight = (column.to_numpy() for column in shared.columns)
-        sizes = self.bounds[number + 1] - self.bounds[number]
-        postings_before = np.maximum.accumulate((np.cumsum(sizes) - sizes) * run_starts(query))
-        cuts = np.flatnonzero(run_starts(postings_before // POSTINGS_AT_ONCE))
-        for terms in np.split(np.arange(len(query)), cuts)[1:]:
-            term = np.repeat(terms, sizes[terms])
-            posting = self.bounds[number[term]] + place_in_run(term)
-            pairs = query[term] * self.rows + self.holders[posting]
-            order = np.argsort(pairs, kind="stable")
-            firsts = np.flatnonzero(run_starts(pairs[order]))
-            scores = np.add.reduceat((weight[term] * self.weights[posting])[order], firsts)
-            yield np.divmod(pairs[order[firsts]], self.rows), -np.round(scores, SCORE_DECIMALS)
+    def matches(
+        self, queries: pa.RecordBatch, cutoffs: np.ndarray | None = None, limits: np.ndarray | None = None
+    ) -> Iterator[tuple[Pairs, np.ndarray]]:
+        """Add up by row the postings of each query's features; see ``SparseBlock``. No other pair is touched.
+
+        Where bounds leave a query few contenders, only their postings are looked up, as in ``max_score``.
+        """
+        features, askers = queries["_features"].flatten(), pc.list_parent_indices(queries["_features"])
+        known = pc.index_in(features.field("name"), value_set=self.names)
+        shared = pa.record_batch({"query": askers, "number": known, "weight": features.field("weight")}).drop_null()
+        query, number, weight = asked = _Asked(*(column.to_numpy() for column in shared.columns))
+        floors = np.zeros(len(queries)) if cutoffs is None else -cutoffs - _SCORE_SLACK
+        sizes = leading = self.bounds[number + 1] - self.bounds[number]
+        # Ranking the block's postings pays only if the queries would otherwise read more than it has.
+        if sizes.sum() > len(self.holders):
+            if limits is not None:
+                np.maximum.at(floors, query, self._assured(asked, limits[query], sizes) - _SCORE_SLACK)
+            leading = self._leading(asked, floors)
+        lookups = leading * np.bincount(query)[query]
+        is_pruned = np.bincount(query, lookups - sizes)[query] < 0
+        for chosen, work, find in ((~is_pruned, sizes, self._all_of), (is_pruned, lookups, self._contenders_of)):
+            for terms in _whole_queries(np.flatnonzero(chosen), query, work):
+                term, posting = find(asked, terms, np.where(is_pruned[terms], leading[terms], sizes[terms]))
+                asker, row = query[term], self.holders[posting]
+                firsts = np.flatnonzero(run_starts(asker, row))
+                scores = np.add.reduceat(weight[term] * self.weights[posting], firsts)
+                kept = scores >= floors[asker[firsts]]
+                yield (asker[firsts[kept]], row[firsts[kept]]), -np.round(scores[kept], SCORE_DECIMALS)
+
+    def _all_of(self, asked: _Asked, terms: np.ndarray, sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The ``terms``, each with all its postings, in order of query, row and term."""
+        term = np.repeat(terms, sizes)
+        posting = self.bounds[asked.number[term]] + place_in_run(term)
+        order = np.argsort(asked.query[term] * self.rows + self.holders[posting], kind="stable")
+        return term[order], posting[order]
+
+    def _contenders_of(self, asked: _Asked, terms: np.ndarray, leading: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Like ``_all_of``, for only the rows that are among the ``leading`` heaviest of a term of the query."""
+        term = np.repeat(terms, leading)
+        heavy = self._heaviest_first[0][self.bounds[asked.number[term]] + place_in_run(term)]
+        pairs = np.sort(asked.query[term] * self.rows + self.holders[heavy])
+        query, row = np.divmod(pairs[run_starts(pairs)], self.rows)
+        first, end = np.searchsorted(asked.query, [query, query + 1])
+        pair = np.repeat(np.arange(len(query)), end - first)
+        term = first[pair] + place_in_run(pair)
+        wanted = asked.number[term] * np.int64(self.rows) + row[pair]
+        posting = np.searchsorted(self._addresses, wanted, "right") - 1
+        is_held = self._addresses[posting] == wanted
+        return term[is_held], posting[is_held]
+
+    def _assured(self, asked: _Asked, limits: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+        """For each term, a score that ``limits`` rows reach by it alone; 0 if fewer hold it."""
+        last = self._heaviest_first[0][self.bounds[asked.number] + np.minimum(limits, sizes) - 1]
+        return asked.weight * self.weights[last] * (sizes >= limits)
+
+    def _leading(self, asked: _Asked, floors: np.ndarray) -> np.ndarray:
+        """For each term, how many of its postings can reach the query's floor with the help of all weaker terms."""
+        (heaviest_first, ranks), starts = self._heaviest_first, self.bounds[asked.number]
+        most = asked.weight * self.weights[heaviest_first[starts]]
+        order, weaker = np.lexsort((most, asked.query)), np.empty(len(most))
+        before = np.cumsum(most[order]) - most[order]
+        weaker[order] = before - np.maximum.accumulate(before * run_starts(asked.query))
+        bars = (floors[asked.query] - weaker) / asked.weight
+        return np.searchsorted(ranks, self._rank(asked.number, bars), "right") - starts
+
+    def _rank(self, numbers: np.ndarray, weights: np.ndarray) -> np.ndarray:
+        """One value that sorts by feature, and then by falling weight."""
+        return 4.0 * numbers - np.clip(weights / self.weights.max(), 0, 2)
+
+    @cached_property
+    def _addresses(self) -> np.ndarray:
+        """Each posting's feature and holder as one ascending number."""
+        return np.repeat(np.arange(len(self.names)) * self.rows, np.diff(self.bounds)) + self.holders
+
+    @cached_property
+    def _heaviest_first(self) -> tuple[np.ndarray, np.ndarray]:
+        """The postings in order of their ``_rank``, and those ranks."""
+        ranks = self._rank(self._addresses // self.rows, self.weights)
+        order = np.argsort(ranks)
+        return order, ranks[order]
+
+
+def _whole_queries(terms: np.ndarray, query: np.ndarray, work: np.ndarray) -> list[np.ndarray]:
+    """Cut ``terms`` between queries, into slices whose ``work`` adds up to about ``POSTINGS_AT_ONCE``."""
+    work_before = np.maximum.accumulate((np.cumsum(work[terms]) - work[terms]) * run_starts(query[terms]))
+    return np.split(terms, np.flatnonzero(run_starts(work_before // POSTINGS_AT_ONCE)))[1:]

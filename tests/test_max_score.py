@@ -122,5 +122,6 @@ def test_random_queries_keep_their_hits_and_ties(spark, index, case):
 @pytest.mark.parametrize("name, tables", [("fts_search", "sample"), ("fts_search_filtered", "awkward")])
 def test_the_jobs_equal_their_sql_when_they_prune(spark, request, monkeypatch, name, tables):
     monkeypatch.setattr(bm25, "PRUNE_ABOVE_DOCUMENTS", 0)
+    monkeypatch.setattr(bm25, "PRUNE_BELOW_HITS_PER_DOCUMENT", float("inf"))
     data_dir = request.getfixturevalue(f"{tables}_dir")
     check_result(name, all_jobs()[name].run(spark, data_dir), data_dir)
