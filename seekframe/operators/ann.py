@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass, replace
 
@@ -29,6 +30,7 @@ WIDE_REACH = 1.65
 # A search within a group probes enough partitions to meet about this many of the group's rows per wanted hit.
 GROUP_ROWS_PER_HIT = 40
 NEIGHBOR = "neighbor_row_id"
+_PARTITION_NUMBERS = 1 << 31
 
 
 @dataclass(frozen=True)
@@ -105,10 +107,13 @@ def within_partitions(entries: DataFrame, routed: QueryBatch) -> tuple[DataFrame
     if not routed.within:
         return entries, replace(routed, within=PARTITION)
     group = f"CAST({quoted(routed.within)} AS {entries.schema[routed.within].dataType.simpleString()})"
-    shares = routed.frame.selectExpr("*", f"transform({PARTITION}, each -> xxhash64(each, {group})) AS _share")
+    # A group's shares are numbered like the partitions, from a multiple of the span, so they travel together as well.
+    span = routed.span or _PARTITION_NUMBERS
+    first = f"shiftrightunsigned(xxhash64({group}), 33) * {span * math.ceil(_PARTITION_NUMBERS / span)}L"
+    shares = routed.frame.selectExpr("*", f"transform({PARTITION}, each -> {first} + each) AS _share")
     conditions = [*routed.conditions, Compare(routed.within, "=", routed.within)]
-    entries = entries.selectExpr("*", f"xxhash64({PARTITION}, {group}) AS _share")
-    return entries, replace(routed, frame=shares, within="_share", conditions=conditions)
+    entries = entries.selectExpr("*", f"{first} + {PARTITION} AS _share")
+    return entries, replace(routed, frame=shares, within="_share", conditions=conditions, span=span)
 
 
 def related_rows(

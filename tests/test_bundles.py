@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from seekframe import QueryBatch, VectorSpace, nearest_neighbours, session
+from seekframe.operators.ann import within_partitions
 from seekframe.operators.partitioning import TwoLevelPartitioner, train_two_levels
 from tests.support import clustered, shuffled_bytes, tighten_limits, values, vector_rows
 
@@ -41,3 +42,18 @@ def test_broadcast_leaves_assign_and_route_like_shuffled_ones_but_move_no_vector
     assert shuffled_bytes(spark, lambda: found.extend(places(trained))) < 10_000
     monkeypatch.setattr(session, "MAX_BROADCAST_BYTES", 0)
     assert found == places(TwoLevelPartitioner(trained.quantizer, trained.leaves))
+
+
+def test_a_tenants_shares_of_neighbouring_partitions_travel_together(spark):
+    labels = "int(row_id % 200) AS partition_id", "string(row_id % 3) AS tenant"
+    rows = vector_rows(spark, clustered(3000)).selectExpr("*", *labels)
+    asked = rows.where("row_id < 300").toDF("q", "query_vector", "partition_id", "tenant")
+    routed = asked.withColumn("partition_id", F.expr("sequence(50, 149)"))
+    entries, queries = within_partitions(rows, QueryBatch(routed, ["q"], within="tenant", large=True, span=50))
+    families = f"size(array_distinct(transform({queries.within}, each -> each DIV {queries.span})))"
+    assert set(values(queries.frame.selectExpr(f"{families} AS families"))) == {2}
+
+    found, probed = [], rows.where("partition_id BETWEEN 50 AND 149")
+    assert shuffled_bytes(spark, lambda: found.extend(values(nearest_neighbours(entries, queries, SPACE), *HIT))) < 8e5
+    expected = nearest_neighbours(probed, QueryBatch(asked, ["q"], within="tenant"), SPACE)
+    assert sorted(found) == sorted(values(expected, *HIT))
