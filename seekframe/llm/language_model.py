@@ -7,24 +7,25 @@ reads them once from left to right.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass, replace
 from functools import partial
+from itertools import pairwise, product
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from seekframe.llm.automaton import ROOT, BackoffAutomaton, NGrams, interpolate
-from seekframe.llm.batches import Columns, unused_name
+from seekframe.llm.automaton import BackoffAutomaton, NGrams
+from seekframe.llm.batches import Columns, store, unused_name
 from seekframe.llm.blocks import Block, Blocks, Replies
 from seekframe.llm.ngram_counts import CorpusCounts, count_ngrams
 from seekframe.llm.parcels import Records
 
-# Strengths are chosen among these, on one in so many training texts of so many blocks.
+# Strengths are chosen among these.
 STRENGTHS = tuple(2.0**power for power in range(-3, 7))
-TUNING_SHARE, TUNING_BLOCKS = 8, 4
 
 
 @dataclass(frozen=True)
@@ -32,8 +33,8 @@ class Smoothing:
     """Witten-Bell interpolation, in its classic form if ``strength`` is 1.
 
     A context with ``n`` different followers in training reserves the mass ``strength * n`` for its shorter context.
-    There may be a strength for each length of context. By default they are chosen for the least perplexity of a part
-    of the training texts, under the model without that part.
+    There may be a strength for each length of context. By default they are chosen for the least perplexity of all
+    training tokens, each under the model without that token (leaving one out; Ney, Essen and Kneser, 1994).
     """
 
     order: int = 3
@@ -54,6 +55,33 @@ def _grams(order: int, training_flag: str, block: Block) -> NGrams:
     return NGrams.of(block.texts, block.rows[training_flag].to_numpy(), order)
 
 
+@dataclass(frozen=True)
+class _LeftOut:
+    """A block's training n-grams of one length, each with one of its own occurrences taken out of the corpus.
+
+    ``suffix`` is a place among the shorter ones, and ``uses`` counts the tokens that it scores. Its ``count`` and the
+    ``context_count`` are divided by the context's different followers.
+    """
+
+    suffix: np.ndarray
+    uses: np.ndarray
+    count: np.ndarray
+    context_count: np.ndarray
+
+
+def _log_likelihoods(shorter: np.ndarray, levels: Sequence[_LeftOut], choices: Sequence[Sequence[float]]) -> np.ndarray:
+    """What ``levels`` add for each item of the product of ``choices``, given the chances of the ``shorter`` n-grams."""
+    if not levels:
+        return np.zeros(1)
+    level, sums = levels[0], []
+    fallback = shorter[level.suffix]
+    for strength in choices[0]:
+        chances = (level.count + strength * fallback) / (level.context_count + strength)
+        own = (np.log(chances) * level.uses).sum(dtype=np.float64)
+        sums.append(own + _log_likelihoods(chances, levels[1:], choices[1:]))
+    return np.concatenate(sums)
+
+
 @dataclass(frozen=True)
 class _Model:
     """What a block needs besides its answers to be scored."""
@@ -75,35 +103,41 @@ class _Model:
             "score": texts.sums(automaton.traverse(texts.values)),
         }
 
-    def best_strengths(self, block: Block, answers: Records) -> list[pa.RecordBatch]:
-        """Take some of the block's training texts out of the counts, and fit one strength after the other to them."""
-        order, texts = self.smoothing.order, block.texts
-        counts, followers = self.corpus.of(_grams(order, self.training_flag, block), block, answers)
-        is_chosen = block.rows[self.training_flag].to_numpy() & (texts.lengths % TUNING_SHARE == 1)
-        part = NGrams.of(texts, is_chosen, order)
-        tokens, vanishing = part.counts[part.levels[0]].sum(), part.followers((part.counts == counts) & (counts > 0))
-        counts, followers = counts - part.counts, followers[: len(vanishing)] - vanishing
-        unigram_mass = self.corpus.tokens - tokens + followers[ROOT] + 1
-        # A token is scored by the longest n-gram that ends with it.
-        uses = part.counts - np.bincount(part.suffix, part.counts, len(counts))
-        present = [level.start + np.flatnonzero(part.counts[level]) for level in part.levels]
-        used = np.flatnonzero(uses > 0)
-
-        def likelihood(strengths: list[float]) -> float:
-            reserved = Smoothing(order, strengths).reserve(part, followers)
-            return uses[used] @ np.log(interpolate(part, counts, unigram_mass, reserved, present)[used])
-
-        best = [1.0] * (order - 1)
-        for length in [*range(order - 1)] * 2:
-            best = max(([*best[:length], strength, *best[length + 1 :]] for strength in STRENGTHS), key=likelihood)
-        return [pa.record_batch({"tokens": [tokens], "strengths": pa.array([best], pa.list_(pa.float64()))})]
+    def likelihoods(self, choices: Sequence[Sequence[float]], block: Block, answers: Records) -> list[pa.RecordBatch]:
+        """The log likelihood of the block's training tokens, each under the corpus-wide counts without that token.
 
-    def tuned(self, blocks: Blocks, replies: Replies) -> _Model:
-        """The model with the geometric mean of some blocks' best strengths, or with 1 if they have no text to tell."""
-        fits = blocks.some(TUNING_BLOCKS).map(self.best_strengths, "tokens long, strengths array<double>", replies)
-        fits = sorted(fit for fit in fits.collect() if fit.tokens) or [(1, 1.0)]
-        mean = np.average(np.log([strengths for _, strengths in fits]), 0, [tokens for tokens, _ in fits])
-        return replace(self, smoothing=replace(self.smoothing, strength=np.exp(mean).tolist()))
+        There is one ``candidate`` for each way to pick from the ``choices`` of every context length.
+        """
+        grams = _grams(self.smoothing.order, self.training_flag, block)
+        counts, followers = self.corpus.of(grams, block, answers)
+        # A token is scored by the longest n-gram that ends with it.
+        uses = grams.counts - np.bincount(grams.suffix, grams.counts, len(counts))
+        unigrams, *longer = (level.start + np.flatnonzero(grams.counts[level]) for level in grams.levels)
+        places, levels = np.zeros(len(counts), np.int64), []
+        for shorter, own in pairwise([unigrams, *longer]):
+            places[shorter], context = np.arange(len(shorter)), grams.context[own]
+            others = np.maximum(followers[context] - (counts[own] == 1), 1)
+            figures = np.array([uses[own], (counts[own] - 1) / others, (counts[context] - 1) / others], np.float32)
+            levels.append(_LeftOut(places[grams.suffix[own]], *figures))
+        chances = counts[unigrams] / (self.corpus.tokens + self.corpus.types - (counts[unigrams] == 1))
+        sums = _log_likelihoods(chances.astype(np.float32), levels, choices)
+        return [pa.record_batch({"candidate": np.arange(len(sums)), "likelihood": sums})]
+
+
+def _tuned(model: _Model, blocks: Blocks, replies: Replies) -> _Model:
+    """The model with the strengths that suit all training tokens best; of equally good ones, those nearest to 1.
+
+    Each pass over the corpus tries all pairs of strengths for two lengths of context, so trigrams need one.
+    """
+    best = (1.0,) * (model.smoothing.order - 1)
+    for first in range(0, len(best), 2):
+        choices = [STRENGTHS if length in (first, first + 1) else [each] for length, each in enumerate(best)]
+        parts = blocks.map(partial(model.likelihoods, choices), "candidate long, likelihood double", replies)
+        sums = dict(store(parts.groupBy("candidate").sum("likelihood")).collect())
+        fits = {strengths: sums.get(number, 0.0) for number, strengths in enumerate(product(*choices))}
+        winners = [strengths for strengths, fit in fits.items() if math.isclose(fit, max(fits.values()))]
+        best = min(winners, key=lambda strengths: np.abs(np.log2(strengths)).sum())
+    return replace(model, smoothing=replace(model.smoothing, strength=best))
 
 
 def score_documents(docs: DataFrame, train_on: Column | None = None, smoothing: Smoothing = Smoothing()) -> DataFrame:
@@ -119,7 +153,7 @@ def score_documents(docs: DataFrame, train_on: Column | None = None, smoothing:
     corpus, replies = count_ngrams(blocks, partial(_grams, smoothing.order, flag), smoothing.order)
     model = _Model(smoothing, flag, corpus)
     if smoothing.strength is None:
-        model = model.tuned(blocks, replies)
+        model = _tuned(model, blocks, replies)
 
     scored = blocks.with_columns(model.scores, "n_tokens long, n_known long, base_score double, score double", replies)
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))

@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -11,7 +12,7 @@ from pyspark.sql import functions as F
 
 from seekframe.llm.automaton import ROOT, BackoffAutomaton, NGrams
 from seekframe.llm.blocks import Blocks
-from seekframe.llm.language_model import Smoothing, score_documents
+from seekframe.llm.language_model import STRENGTHS, Smoothing, score_documents
 from seekframe.llm.ngram_counts import _Branches, count_ngrams
 from seekframe.llm.ragged import Ragged
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, lower_words, prose
@@ -103,6 +104,37 @@ def test_the_strength_is_chosen_to_suit_the_corpus(spark):
         assert sum(row.score for row in rows) > 0.98 * sum(score for *_, score in fixed)
 
 
+def best_strengths(training):
+    """The pair under which all training tokens are likeliest, each by the trigram counts without it."""
+    scored = Counter(event for text in training for event in events(text, 3))
+    pairs = [(history[cut:], token) for history, token in scored.elements() for cut in range(len(history) + 1)]
+    counts, contexts = Counter(pairs), Counter(history for history, _ in pairs)
+    followers = Counter(history for history, _ in counts)
+
+    def chance(history, token, strengths):
+        count, total = counts[history, token] - 1, contexts[history] - 1
+        different = followers[history] - (count == 0)
+        if not history:
+            return (count + 1) / (total + different + 1)
+        reserve = strengths[len(history) - 1] * max(different, 1)
+        return (count + reserve * chance(history[1:], token, strengths)) / (total + reserve)
+
+    def likelihood(strengths):
+        return sum(uses * math.log(chance(*event, strengths)) for event, uses in scored.items())
+
+    return max(product(STRENGTHS, repeat=2), key=likelihood)
+
+
+@pytest.mark.parametrize("partitions", [1, 7])
+def test_the_strengths_are_learned_from_every_training_token(spark, small_blocks, partitions):
+    chance, phrases = random.Random(8), [prose(4, seed) for seed in range(300)]
+    texts = [prose(120, seed) for seed in range(50)] + [" ".join(chance.choices(phrases, k=20)) for _ in range(40)]
+    docs, is_training = documents(spark, texts).repartition(partitions), F.col("doc_id") >= 5
+    expected = in_order(score_documents(docs, is_training, Smoothing(strength=best_strengths(texts[5:]))))
+    scored = in_order(score_documents(docs, is_training))
+    assert [row.score for row in scored] == pytest.approx([row.score for row in expected], 1e-9)
+
+
 def test_a_hot_context_is_spread_over_all_shards(spark, small_blocks):
     blocks = Blocks(documents(spark, [" ".join(f"of the w{text}_{word}" for word in range(50)) for text in range(150)]))
     counts, _ = count_ngrams(blocks, lambda block: NGrams.of(block.texts, np.ones(len(block.rows), bool), 3), 3)
