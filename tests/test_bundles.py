@@ -2,8 +2,9 @@
 
 import pytest
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from seekframe import QueryBatch, VectorSpace, nearest_neighbours, session
+from seekframe import IndexSpec, QueryBatch, VectorSpace, nearest_neighbours, session, vector_field
 from seekframe.operators.ann import within_partitions
 from seekframe.operators.partitioning import TwoLevelPartitioner, train_two_levels
 from tests.support import clustered, shuffled_bytes, tighten_limits, values, vector_rows
@@ -57,3 +58,15 @@ def test_a_tenants_shares_of_neighbouring_partitions_travel_together(spark):
     assert shuffled_bytes(spark, lambda: found.extend(values(nearest_neighbours(entries, queries, SPACE), *HIT))) < 8e5
     expected = nearest_neighbours(probed, QueryBatch(asked, ["q"], within="tenant"), SPACE)
     assert sorted(found) == sorted(values(expected, *HIT))
+
+
+def test_a_log_searched_through_a_stored_index_does_not_shuffle_in_step_with_its_probes(spark, database):
+    rows, table = vector_rows(spark, clustered(3000)), database.create_table("t", StructType([vector_field("v", 16)]))
+    table.add(rows)
+    index = table.create_index(IndexSpec.vector("v", partitions="two_level", compressed=False))
+    log = QueryBatch(rows.where("row_id < 1000").toDF("q", "query_vector"), ["q"], large=True)
+
+    def shuffled(probes):
+        return shuffled_bytes(spark, lambda: index.search(log, probes).count())
+
+    assert shuffled(45) < 1.7 * shuffled(15)
