@@ -2,7 +2,7 @@
 
 The model keeps every n-gram, so it grows with the corpus and is never in one place. Each block of documents fetches
 the corpus-wide counts of the n-grams that it contains, builds just the states and arcs that its texts can reach, and
-reads them once from left to right.
+reads them from left to right.
 """
 
 from __future__ import annotations
@@ -22,11 +22,18 @@ from seekframe.llm.automaton import BackoffAutomaton, NGrams
 from seekframe.llm.batches import Columns, store, unused_name
 from seekframe.llm.blocks import Block, Blocks, Replies
 from seekframe.llm.ngram_counts import CorpusCounts, count_ngrams
-from seekframe.llm.parcels import Records
+from seekframe.llm.parcels import PARCELS, ParcelFormat, Records
+from seekframe.session import broadcast_if_few
 
 # Strengths are chosen among these.
 STRENGTHS = tuple(2.0**power for power in range(-3, 7))
 
+_SCORES = "n_tokens long, n_known long, base_score double, score double"
+# A block addresses its draft of the scores to itself, so that is a single parcel however many blocks there are.
+_DRAFT = ParcelFormat(
+    [("to", "i8"), ("n_tokens", "i8"), ("n_known", "i8"), ("base_score", "f8"), ("score", "f8")], ["to"], groups=1
+)
+
 
 @dataclass(frozen=True)
 class Smoothing:
@@ -57,7 +64,7 @@ def _grams(order: int, training_flag: str, block: Block) -> NGrams:
 
 @dataclass(frozen=True)
 class _LeftOut:
-    """A block's training n-grams of one length, each with one of its own occurrences taken out of the corpus.
+    """A block's training n-grams of one length that recur in the corpus, each with one occurrence taken out.
 
     ``suffix`` is a place among the shorter ones, and ``uses`` counts the tokens that it scores. Its ``count`` and the
     ``context_count`` are divided by the context's different followers.
@@ -82,6 +89,18 @@ def _log_likelihoods(shorter: np.ndarray, levels: Sequence[_LeftOut], choices: S
     return np.concatenate(sums)
 
 
+def _log_backoffs(context_count: np.ndarray, uses: np.ndarray, strengths: Sequence[float]) -> np.ndarray:
+    """For each strength, what it adds when so many ``uses`` of each context fall back on the shorter one."""
+    return np.array([-np.log1p(context_count / strength) @ uses for strength in strengths])
+
+
+def _likeliest(choices: Sequence[Sequence[float]], likelihoods: Sequence[float]) -> tuple[float, ...]:
+    """The best item of the product of ``choices``; of equally good ones, that with strengths nearest to 1."""
+    most = max(likelihoods)
+    winners = [each for each, fit in zip(product(*choices), likelihoods, strict=True) if math.isclose(fit, most)]
+    return min(winners, key=lambda strengths: np.abs(np.log2(strengths)).sum())
+
+
 @dataclass(frozen=True)
 class _Model:
     """What a block needs besides its answers to be scored."""
@@ -90,10 +109,32 @@ class _Model:
     training_flag: str
     corpus: CorpusCounts
 
-    def scores(self, block: Block, answers: Records) -> Columns:
+    def with_strengths(self, strengths: Sequence[float]) -> _Model:
+        return replace(self, smoothing=replace(self.smoothing, strength=strengths))
+
+    def scores(self, block: Block, answers: Records, draft: Records | None = None) -> Columns:
+        """The block's scores, which are its ``draft`` if it has one."""
+        return draft if draft and len(draft["to"]) else self._read(*self._counted(block, answers))
+
+    def trial(
+        self, choices: Sequence[Sequence[float]], with_draft: bool, block: Block, answers: Records
+    ) -> list[pa.RecordBatch]:
+        """A row of the block's ``likelihoods``, its ``favourite`` strengths and, if asked, its scores under those."""
+        counted, parcel = self._counted(block, answers), pa.nulls(1, pa.binary())
+        likelihoods = self._likelihoods(choices, *counted)
+        favourite = _likeliest(choices, likelihoods)
+        if with_draft:
+            scores = self.with_strengths(favourite)._read(*counted)
+            parcel = _DRAFT.pack({"to": np.full(len(block.rows), block.number), **scores})["parcel"]
+        row = {"to": [block.number], "parcel": parcel, "favourite": [favourite], "likelihoods": [likelihoods]}
+        return [pa.record_batch(row)]
+
+    def _counted(self, block: Block, answers: Records) -> tuple[NGrams, np.ndarray, np.ndarray]:
         grams = _grams(self.smoothing.order, self.training_flag, block)
-        (counts, followers), texts = self.corpus.of(grams, block, answers), grams.texts
-        unigram_mass = self.corpus.tokens + self.corpus.types + 1
+        return grams, *self.corpus.of(grams, block, answers)
+
+    def _read(self, grams: NGrams, counts: np.ndarray, followers: np.ndarray) -> Columns:
+        texts, unigram_mass = grams.texts, self.corpus.tokens + self.corpus.types + 1
         automaton = BackoffAutomaton(grams, counts, unigram_mass, self.smoothing.reserve(grams, followers))
         token_counts = counts[texts.values + 1]
         return {
@@ -103,41 +144,66 @@ class _Model:
             "score": texts.sums(automaton.traverse(texts.values)),
         }
 
-    def likelihoods(self, choices: Sequence[Sequence[float]], block: Block, answers: Records) -> list[pa.RecordBatch]:
+    def _likelihoods(
+        self, choices: Sequence[Sequence[float]], grams: NGrams, counts: np.ndarray, followers: np.ndarray
+    ) -> np.ndarray:
         """The log likelihood of the block's training tokens, each under the corpus-wide counts without that token.
 
-        There is one ``candidate`` for each way to pick from the ``choices`` of every context length.
+        There is one for each way to pick from the ``choices`` of every context length. An n-gram that the corpus has
+        only once is unseen without its token, and merely backs off. That depends on its context and on one strength,
+        so only the n-grams that recur are tried with every combination.
         """
-        grams = _grams(self.smoothing.order, self.training_flag, block)
-        counts, followers = self.corpus.of(grams, block, answers)
-        # A token is scored by the longest n-gram that ends with it.
-        uses = grams.counts - np.bincount(grams.suffix, grams.counts, len(counts))
-        unigrams, *longer = (level.start + np.flatnonzero(grams.counts[level]) for level in grams.levels)
-        places, levels = np.zeros(len(counts), np.int64), []
-        for shorter, own in pairwise([unigrams, *longer]):
-            places[shorter], context = np.arange(len(shorter)), grams.context[own]
-            others = np.maximum(followers[context] - (counts[own] == 1), 1)
-            figures = np.array([uses[own], (counts[own] - 1) / others, (counts[context] - 1) / others], np.float32)
-            levels.append(_LeftOut(places[grams.suffix[own]], *figures))
-        chances = counts[unigrams] / (self.corpus.tokens + self.corpus.types - (counts[unigrams] == 1))
-        sums = _log_likelihoods(chances.astype(np.float32), levels, choices)
-        return [pa.record_batch({"candidate": np.arange(len(sums)), "likelihood": sums})]
-
-
-def _tuned(model: _Model, blocks: Blocks, replies: Replies) -> _Model:
-    """The model with the strengths that suit all training tokens best; of equally good ones, those nearest to 1.
-
-    Each pass over the corpus tries all pairs of strengths for two lengths of context, so trigrams need one.
+        is_counted = grams.counts > 0
+        recurs = is_counted & (counts > 1)
+        recurs[grams.levels[0]] = is_counted[grams.levels[0]]
+        recurring = []
+        for level in reversed(grams.levels):
+            recurring.insert(0, level.start + np.flatnonzero(recurs[level]))
+            # Their suffixes recur anyway, except where two n-grams share a hash.
+            recurs[grams.suffix[recurring[0]]] = True
+
+        # A token is scored by the longest recurring n-gram that ends with it.
+        places, suffixes, uses = np.zeros(len(counts), np.int32), [], [grams.counts[own] for own in recurring]
+        for length, (shorter, own) in enumerate(pairwise(recurring)):
+            places[shorter] = np.arange(len(shorter))
+            suffixes.append(places[grams.suffix[own]].astype(np.int64))
+            uses[length] = uses[length] - np.bincount(suffixes[-1], uses[length + 1], len(shorter))
+
+        unigrams, levels = counts[recurring[0]], []
+        chances = unigrams / (self.corpus.tokens + self.corpus.types - (unigrams == 1))
+        sums = np.log(chances) @ uses[0]
+        for length, (level, own) in enumerate(zip(grams.levels[1:], recurring[1:], strict=True)):
+            context, count = grams.context[own], counts[own]
+            others = np.maximum(followers[context] - (count == 1), 1)
+            figures = np.array([uses[length + 1], (count - 1) / others, (counts[context] - 1) / others], np.float32)
+            levels.append(_LeftOut(suffixes[length], *figures))
+
+            lone = np.bincount(grams.context[level], grams.counts[level] * ~recurs[level], level.start)
+            context = np.flatnonzero((lone > 0) & (counts[: level.start] > 1))
+            context_count = (counts[context] - 1) / np.maximum(followers[context] - 1, 1)
+            sums = np.add.outer(sums, _log_backoffs(context_count, lone[context], choices[length]))
+        return np.ravel(sums) + _log_likelihoods(chances.astype(np.float32), levels, choices)
+
+
+def _tuned(model: _Model, blocks: Blocks, replies: Replies) -> tuple[_Model, *tuple[Replies, ...]]:
+    """The model with the strengths that suit all training tokens best, followed by the replies that its scores need.
+
+    Each pass over the corpus tries all pairs of strengths for two lengths of context, so trigrams need one. In the
+    last, a block also drafts its scores with the strengths that suit its own tokens best, while it has its n-grams at
+    hand. A draft is kept only if all blocks together choose the same; the other blocks get their answers once more.
     """
     best = (1.0,) * (model.smoothing.order - 1)
+    if not best:
+        return model.with_strengths(best), replies
+    schema = f"{PARCELS}, favourite array<double>, likelihoods array<double>"
     for first in range(0, len(best), 2):
         choices = [STRENGTHS if length in (first, first + 1) else [each] for length, each in enumerate(best)]
-        parts = blocks.map(partial(model.likelihoods, choices), "candidate long, likelihood double", replies)
-        sums = dict(store(parts.groupBy("candidate").sum("likelihood")).collect())
-        fits = {strengths: sums.get(number, 0.0) for number, strengths in enumerate(product(*choices))}
-        winners = [strengths for strengths, fit in fits.items() if math.isclose(fit, max(fits.values()))]
-        best = min(winners, key=lambda strengths: np.abs(np.log2(strengths)).sum())
-    return replace(model, smoothing=replace(model.smoothing, strength=best))
+        trials = store(blocks.map(partial(model.trial, choices, first + 2 >= len(best)), schema, replies))
+        sums = dict(trials.select(F.posexplode("likelihoods")).groupBy("pos").sum("col").collect())
+        best = _likeliest(choices, [sums.get(number, 0.0) for number in range(math.prod(map(len, choices)))])
+    drafts = trials.where(F.col("favourite") == F.lit(list(best))).select("to", "parcel")
+    others = replies.parcels.join(broadcast_if_few(drafts.select("to"), blocks.count), "to", "left_anti")
+    return model.with_strengths(best), replace(replies, parcels=others), Replies(drafts, _DRAFT)
 
 
 def score_documents(docs: DataFrame, train_on: Column | None = None, smoothing: Smoothing = Smoothing()) -> DataFrame:
@@ -150,12 +216,12 @@ def score_documents(docs: DataFrame, train_on: Column | None = None, smoothing:
     """
     flag = unused_name()
     blocks = Blocks(docs.withColumn(flag, F.lit(True) if train_on is None else F.coalesce(train_on, F.lit(False))))
-    corpus, replies = count_ngrams(blocks, partial(_grams, smoothing.order, flag), smoothing.order)
+    corpus, *replies = count_ngrams(blocks, partial(_grams, smoothing.order, flag), smoothing.order)
     model = _Model(smoothing, flag, corpus)
     if smoothing.strength is None:
-        model = _tuned(model, blocks, replies)
+        model, *replies = _tuned(model, blocks, *replies)
 
-    scored = blocks.with_columns(model.scores, "n_tokens long, n_known long, base_score double, score double", replies)
+    scored = blocks.with_columns(model.scores, _SCORES, *replies)
     perplexity = F.pow(10.0, -F.col("score") / F.col("n_tokens"))
     train_tokens = F.lit(corpus.tokens).cast("long")
     return scored.withColumns({"train_tokens": train_tokens, "perplexity": perplexity}).drop(flag)

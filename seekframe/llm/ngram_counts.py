@@ -18,6 +18,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import functions as F
 
+from seekframe.functions.arrays import run_starts
 from seekframe.llm.automaton import ROOT, NGrams
 from seekframe.llm.batches import store
 from seekframe.llm.blocks import Block, Blocks, Replies
@@ -149,6 +150,13 @@ def _add_up(answering: ParcelFormat, asked: Records) -> pa.Table:
     return pa.concat_tables(map(pa.table, parts), promote_options="default")
 
 
+def _by_shard(shards: np.ndarray) -> np.ndarray:
+    """The ``stable_order`` of records that come in long runs of one shard. Only the runs are sorted."""
+    firsts = np.flatnonzero(run_starts(shards))
+    order = stable_order(shards[firsts])
+    return ranges(firsts[order], np.diff(firsts, append=len(shards))[order])
+
+
 @dataclass(frozen=True)
 class CorpusCounts:
     """The hot n-grams' ``totals`` and ``followers``, with which a block reads its answers from all ``shards``."""
@@ -172,7 +180,7 @@ class CorpusCounts:
         """For each n-gram of a block its count, and for each that is a context there its different followers."""
         sent = _Branches.of(grams, self.hot_hashes, self.shards, block.number)
         answer_of = np.zeros(len(grams.counts), np.int64)
-        answer_of[sent.numbers[stable_order(sent.shard)]] = stable_order(answers["shard"])
+        answer_of[sent.numbers[_by_shard(sent.shard)]] = _by_shard(answers["shard"])
         totals = grams.counts + answers["elsewhere"][answer_of]
         followers, is_hot = totals - answers["repeats"][answer_of], sent.hot >= 0
         totals[is_hot], followers[is_hot] = self.totals[sent.hot[is_hot]], self.followers[sent.hot[is_hot]]

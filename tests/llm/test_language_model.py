@@ -8,12 +8,14 @@ from itertools import product
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
+from seekframe.llm import language_model
 from seekframe.llm.automaton import ROOT, BackoffAutomaton, NGrams
 from seekframe.llm.blocks import Blocks
 from seekframe.llm.language_model import STRENGTHS, Smoothing, score_documents
-from seekframe.llm.ngram_counts import _Branches, count_ngrams
+from seekframe.llm.ngram_counts import CorpusCounts, _Branches, count_ngrams
 from seekframe.llm.ragged import Ragged
 from tests.llm.corpora import ODD_TEXTS, documents, in_order, lower_words, prose
 
@@ -135,6 +137,41 @@ def test_the_strengths_are_learned_from_every_training_token(spark, small_blocks
     assert [row.score for row in scored] == pytest.approx([row.score for row in expected], 1e-9)
 
 
+def scored_with_lookups(spark, monkeypatch, docs):
+    """The scored rows, and how often each block looked up the counts of its n-grams."""
+    lookups = spark.sparkContext.accumulator(Counter(), AddingAccumulatorParam(Counter()))
+
+    class Watched(CorpusCounts):
+        def of(self, grams, block, answers):
+            lookups.add(Counter([block.number]))
+            return CorpusCounts.of(self, grams, block, answers)
+
+    def watched_counts(*arguments):
+        counts, replies = count_ngrams(*arguments)
+        return Watched(**vars(counts)), replies
+
+    with monkeypatch.context() as patch:
+        patch.setattr(language_model, "count_ngrams", watched_counts)
+        return sorted(score_documents(docs).collect(), key=lambda row: row.doc_id), list(lookups.value.values())
+
+
+def test_only_blocks_that_favour_other_strengths_are_scored_a_second_time(spark, small_blocks, monkeypatch):
+    texts = [" ".join(f"of the w{text}_{word}" for word in range(50)) for text in range(150)] + ["la " * 1500] * 3
+    docs = documents(spark, texts)
+    expected = in_order(score_documents(docs, smoothing=Smoothing(strength=best_strengths(texts))))
+    scored, lookups = scored_with_lookups(spark, monkeypatch, docs)
+    assert scored == expected
+    assert set(lookups) == {1, 2} and lookups.count(1) > 5 * lookups.count(2)
+
+
+@pytest.mark.parametrize("order", [1, 2, 4])
+def test_other_orders_are_tuned_as_well(spark, small_blocks, order):
+    texts = [prose(60, seed % 3) for seed in range(60)]
+    scored = in_order(score_documents(documents(spark, texts), smoothing=Smoothing(order)))
+    expected = expected_scores(texts, texts, Smoothing(order, strength=min(STRENGTHS)))
+    assert [row.score for row in scored] == pytest.approx([score for *_, score in expected], 1e-9)
+
+
 def test_a_hot_context_is_spread_over_all_shards(spark, small_blocks):
     blocks = Blocks(documents(spark, [" ".join(f"of the w{text}_{word}" for word in range(50)) for text in range(150)]))
     counts, _ = count_ngrams(blocks, lambda block: NGrams.of(block.texts, np.ones(len(block.rows), bool), 3), 3)
