@@ -2,9 +2,20 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
 import pyarrow as pa
 
+# Work on vectors takes several copies of them as doubles, so a batch is cut into slices of about this many numbers.
+NUMBERS_AT_ONCE = 1 << 18
+
+
+def in_slices(vectors: pa.Array, width: int) -> Iterator[pa.Array]:
+    """Consecutive bounded slices of vectors of ``width`` numbers. There is at least one, if only an empty one."""
+    step = max(1, NUMBERS_AT_ONCE // width)
+    return (vectors[start : start + step] for start in range(0, max(len(vectors), 1), step))
+
 
 def as_matrix(vectors: pa.Array, width: int) -> np.ndarray:
     """Lists of ``width`` numbers as the rows of a matrix."""

@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from seekframe.functions.arrays import as_binary, as_byte_matrix, as_matrix, run_starts
+from seekframe.functions.arrays import as_binary, as_byte_matrix, as_matrix, in_slices, run_starts
 from seekframe.session import cached
 
 logger = logging.getLogger(__name__)
@@ -184,13 +184,14 @@ class TrainingSet:
                 return Clustering(centroids, counts, distances, totals)
 
     def _reader(self) -> Callable[[Iterable[pa.RecordBatch]], Iterator[np.ndarray]]:
-        """A task-side reader that yields each batch as a matrix."""
+        """A task-side reader that yields each bounded slice of a batch as a matrix."""
         dimension, view, number_type = self.dimension, self.view, self.number_type
 
         def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for batch in batches:
-                points = as_byte_matrix(batch["point"], dimension * np.dtype(number_type).itemsize).view(number_type)
-                yield view(points.astype(np.float64))
+                for packed in in_slices(batch["point"], dimension):
+                    points = as_byte_matrix(packed, dimension * np.dtype(number_type).itemsize).view(number_type)
+                    yield view(points.astype(np.float64))
 
         return matrices
 
@@ -241,7 +242,8 @@ def training_set(vectors: DataFrame, dimension: int) -> Iterator[TrainingSet]:
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            yield pa.record_batch({"point": as_binary(as_matrix(batch[0], dimension).astype(np.float32))})
+            for lists in in_slices(batch[0], dimension):
+                yield pa.record_batch({"point": as_binary(as_matrix(lists, dimension).astype(np.float32))})
 
     with cached(vectors.mapInArrow(pack, "point binary")) as packed:
         yield TrainingSet(packed, packed.count(), dimension)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from seekframe.columns import ROW_ID, quoted
-from seekframe.functions.arrays import as_binary, as_byte_matrix, as_lists, as_matrix
+from seekframe.functions.arrays import as_binary, as_byte_matrix, as_lists, as_matrix, in_slices
 from seekframe.functions.vectors import Metric
 from seekframe.operators.kmeans import Clustering, TrainingSet, nearest_centroid, training_set
 from seekframe.operators.knn import VectorSpace
@@ -135,7 +135,7 @@ class Quantizer:
     def encode(self, vector: str) -> Column:
         """A struct of the ``partition_id`` and ``codes`` of a usable vector."""
 
-        def encode_batch(vectors: pa.Array) -> pa.Array:
+        def encode_slice(vectors: pa.Array) -> pa.Array:
             partitions, residuals = self.split(as_matrix(vectors, self.dimension))
             codes = pa.nulls(len(vectors), pa.binary())
             if self.codebooks is not None:
@@ -143,6 +143,9 @@ class Quantizer:
                 codes = as_binary(np.column_stack(list(nearest)).astype(np.uint8))
             return pa.StructArray.from_arrays([pa.array(partitions, pa.int32()), codes], [PARTITION, CODES])
 
+        def encode_batch(vectors: pa.Array) -> pa.Array:
+            return pa.concat_arrays([encode_slice(some) for some in in_slices(vectors, self.dimension)])
+
         return F.arrow_udf(encode_batch, f"{PARTITION} int, {CODES} binary")(quoted(vector))
 
     def cells_of(self, partitions: pa.Array) -> np.ndarray:

@@ -3,6 +3,7 @@
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.accumulators import AddingAccumulatorParam
 from pyspark.sql import functions as F
 
 from seekframe import VectorSpace
@@ -10,8 +11,8 @@ from seekframe.functions.arrays import as_lists
 from seekframe.indexes.model_file import load_model, save_model
 from seekframe.operators import kmeans
 from seekframe.operators.ann import related_rows
-from seekframe.operators.quantizer import train_quantizer
-from tests.support import values
+from seekframe.operators.quantizer import Quantizer, train_quantizer
+from tests.support import values, vector_rows
 
 SPACE = VectorSpace("v", 4)
 
@@ -84,3 +85,25 @@ def test_training_hands_a_task_one_bounded_batch_of_vectors_at_a_time(spark):
         assert training.count == 60_000
         for sizes in map(batch_bytes, (training, transformed)):
             assert max(sizes) < sum(sizes) / 5
+
+
+def test_wide_vectors_are_trained_on_and_encoded_in_bounded_slices(spark):
+    sizes = spark.sparkContext.accumulator([], AddingAccumulatorParam([]))
+
+    def watched(points):
+        sizes.add([points.size])
+        return points
+
+    class Watched(Quantizer):
+        def split(self, vectors):
+            return Quantizer.split(self, watched(vectors))
+
+    vectors = np.random.default_rng(5).normal(size=(3000, 512)).astype(np.float32)
+    rows = vector_rows(spark, vectors).coalesce(1)
+    with kmeans.training_set(rows.select("v"), 512) as training:
+        coarse = training.viewed(watched).cluster(3)
+    encoded = rows.select("row_id", Watched("l2", coarse).encode("v")["partition_id"].alias("own"))
+    nearest = kmeans.nearest_centroid(vectors.astype(np.float64), coarse.centroids[0])
+    assert sorted(values(encoded)) == list(enumerate(nearest))
+    assert coarse.counts[0].tolist() == np.bincount(nearest, minlength=3).tolist()
+    assert max(sizes.value) < vectors.size / 5
