@@ -86,7 +86,7 @@ class VectorIndex(Index):
     def _encoded(self, rows: DataFrame) -> DataFrame:
         usable = rows.where(self.space.usable() if len(self.quantizer.centroids) else "false")
         vectors = usable.select(*dict.fromkeys([ROW_ID, quoted(self.space.column), *self._included]))
-        return self.partitioner.assign(spread(vectors, ROW_ID), self.space.column)
+        return self.partitioner.assign(spread(vectors, ROW_ID, source=rows), self.space.column)
 
     def partitioned(
         self, eligible: DataFrame | None = None, decimals: int | None = None, reach: float = 1.0
@@ -157,7 +157,8 @@ class VectorIndex(Index):
         """Measure candidates on their partitions' vectors if the index includes those, else on the table's pages."""
         vectors = self.table_rows
         if space.column in self.record.options["include"]:
-            vectors = self.entries(WantedValues(candidates.select(PARTITION)), with_unindexed=False)
+            wanted = WantedValues(candidates.select(PARTITION), at_most=self.partitioner.partitions)
+            vectors = self.entries(wanted, with_unindexed=False)
         return with_true_distance(candidates.drop(PARTITION), vectors, queries, space)
 
 

@@ -52,7 +52,8 @@ class PartitionedVectors:
         Hits also have their ``partition_id``. Where the search ``estimates``, so does ``_distance``.
         """
         routed = self.partitioner.route(queries.where(self.space.usable(queries.vector)), probes, self.reach, beyond)
-        entries = self.entries(None if queries.large else WantedValues(routed.select(F.explode_outer(PARTITION))))
+        probed = WantedValues(routed.select(F.explode_outer(PARTITION)), at_most=self.partitioner.partitions)
+        entries = self.entries(None if queries.large else probed)
         return self._nearest(*within_partitions(entries, replace(queries, frame=routed, span=self.partitioner.span)))
 
     def search(self, queries: QueryBatch, probes: int = DEFAULT_PROBES) -> DataFrame:

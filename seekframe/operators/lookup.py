@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from seekframe.columns import ROW_ID, is_among, literal, quoted
 from seekframe.operators.sieve import sift
 from seekframe.operators.skew import salted_join
-from seekframe.session import fits_broadcast, materialize
+from seekframe.session import broadcast_if_few, fits_broadcast, materialize
 
 MAX_PUSHED_VALUES = 4096
 MAX_PUSHED_VALUE_BYTES = 4096
@@ -25,10 +25,12 @@ class WantedValues:
 
     A list that passes a size check becomes an ``IN`` filter, with which Spark skips folders, row
     groups and pages. A longer one is applied as a semi join, unless the caller need not have ``exactly`` these values.
+    Numbers of which ``at_most`` so many differ are broadcast to that join if they are few, so the rows stay in place.
     """
 
-    def __init__(self, values: DataFrame, exactly: bool = True):
+    def __init__(self, values: DataFrame, exactly: bool = True, at_most: int | None = None):
         self._exactly = exactly
+        self._at_most = at_most
         self.values = values.toDF("value").where("value IS NOT NULL").distinct()
 
     @cached_property
@@ -55,7 +57,8 @@ class WantedValues:
         """The rows whose ``column`` holds a wanted value."""
         listed = self.as_filter(column)
         if listed is None and self._exactly:
-            return rows.join(self.values.toDF(column), column, "left_semi").select(*map(quoted, rows.columns))
+            values = self.values if self._at_most is None else broadcast_if_few(self.values, self._at_most)
+            return rows.join(values.toDF(column), column, "left_semi").select(*map(quoted, rows.columns))
         return rows.where(listed or "true")
 
     def keep_buckets(self, rows: DataFrame, column: str, bucket: str, buckets: int) -> DataFrame:

@@ -251,7 +251,7 @@ def train_two_levels(rows: DataFrame, space: VectorSpace, sub_vectors: int | Non
         return Partitioner(train_quantizer(rows, space, sub_vectors=sub_vectors))
     leaves = math.ceil(count / max(math.cbrt(count), min(math.sqrt(count), LEAF_VECTORS)))
     cells, drawn = math.isqrt(leaves), min(count, SAMPLE_PER_CENTROID * leaves)
-    sample = materialize(spread(_with_lots(rows, space, count).where(f"_lot < {drawn}"), ROW_ID))
+    sample = materialize(spread(_with_lots(rows, space, count).where(f"_lot < {drawn}"), ROW_ID, source=rows))
     top = replace(sample_quantizer(sample, space, count, cells), leaves_per_cell=MAX_LEAF_SHARES * cells)
 
     def train_cell(own: pa.Table) -> pa.Table:

@@ -124,10 +124,15 @@ def estimated_bytes(frame: DataFrame) -> int:
     return int(str(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
-def spread(frame: DataFrame, *keys: str) -> DataFrame:
-    """Deal a modest input out to all cores before CPU-heavy work. Large input is never shuffled."""
-    cores = frame.sparkSession.sparkContext.defaultParallelism
-    if SPREAD_ABOVE_BYTES < estimated_bytes(frame) < cores * SPREAD_BELOW_BYTES_PER_CORE:
+def spread(frame: DataFrame, *keys: str, source: DataFrame | None = None) -> DataFrame:
+    """Deal a modest input out to all cores before CPU-heavy work. Large input is never shuffled.
+
+    Spark expects a list to have one element, so a selection of vectors looks far smaller than it is. Given the
+    ``source`` that it was selected from, the input also counts as large if that is.
+    """
+    cores, size = frame.sparkSession.sparkContext.defaultParallelism, estimated_bytes(frame)
+    whole = size if source is None else max(size, estimated_bytes(source))
+    if size > SPREAD_ABOVE_BYTES and whole < cores * SPREAD_BELOW_BYTES_PER_CORE:
         return frame.repartition(cores, *keys)
     return frame
 

@@ -2,9 +2,10 @@
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType
 
 from seekframe import IndexSpec, QueryBatch, VectorSpace, nearest_neighbours, session, vector_field
+from seekframe.operators import lookup
 from seekframe.operators.ann import within_partitions
 from seekframe.operators.partitioning import TwoLevelPartitioner, train_two_levels
 from tests.support import clustered, shuffled_bytes, tighten_limits, values, vector_rows
@@ -70,3 +71,37 @@ def test_a_log_searched_through_a_stored_index_does_not_shuffle_in_step_with_its
         return shuffled_bytes(spark, lambda: index.search(log, probes).count())
 
     assert shuffled(45) < 1.7 * shuffled(15)
+
+
+def test_probing_more_partitions_than_can_be_listed_does_not_shuffle_the_index(spark, database, monkeypatch):
+    rows, table = vector_rows(spark, clustered(20_000)), database.create_table("t", StructType([vector_field("v", 16)]))
+    table.add(rows)
+    index = table.create_index(IndexSpec.vector("v", partitions="two_level", compressed=False))
+    log = QueryBatch(rows.where("row_id < 50").toDF("q", "query_vector"), ["q"])
+    expected, found = sorted(values(index.search(log), *HIT)), []
+
+    monkeypatch.setattr(lookup, "MAX_PUSHED_VALUES", 2)
+    # The partitions of a long log look too many for Spark to broadcast them by itself.
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        assert shuffled_bytes(spark, lambda: found.extend(values(index.search(log), *HIT))) < 300_000
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    assert sorted(found) == expected
+
+
+def test_the_vectors_of_a_large_table_are_sampled_and_assigned_where_they_lie(spark, database, monkeypatch):
+    texts = [StructField(name, StringType()) for name in "abcdef"]
+    table = database.create_table("t", StructType([vector_field("v", 16), *texts]))
+    table.add(vector_rows(spark, clustered(20_000)).withColumns({each.name: F.lit("text") for each in texts}))
+    spec, built = IndexSpec.vector("v", partitions="two_level", compressed=False), []
+    monkeypatch.setattr(session, "SPREAD_ABOVE_BYTES", 0)
+
+    def build():
+        built.append(sorted(values(table.create_index(spec, replace=True).stored(), "row_id", "partition_id")))
+
+    as_modest = shuffled_bytes(spark, build)
+    half = session.estimated_bytes(table.read()) // 2
+    monkeypatch.setattr(session, "SPREAD_BELOW_BYTES_PER_CORE", half // spark.sparkContext.defaultParallelism)
+    assert shuffled_bytes(spark, build) < 0.6 * as_modest
+    assert built[0] == built[1] and len(built[0]) == 20_000
