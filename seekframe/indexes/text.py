incremental_load_search: read the text index once per pruned search

Symptom: A pruned text search scanned the text index six times, and read two of its stored steps again only to count them.
Evidence: On 200,000 passages each scan read 180,000 to 417,000 blocks; in the last run 1,969 of them belonged to the asked terms. Parquet skips next to nothing for a long list of terms.
Fix: Store the asked terms' blocks once, without positions, and run every pruning pass on those. Count the best postings and the contenders while they are written.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1607 -> 1366 s, shuffle 3.03 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 5.78 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 176 -> 176 MB; at 6 GB of input CPU 5196 -> 4966 s, shuffle 15.99 -> 15.99 GB, spill 0.00 -> 0.00 GB, read 46.60 -> 32.56 GB, longest task 24 -> 22 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 1676 -> 1624 s, shuffle 3.02 -> 3.02 GB, spill 0.00 -> 0.00 GB, read 8.05 -> 5.79 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 210 -> 210 MB.

@@ -53,6 +53,13 @@ class TextIndex(Index):
             return blocks, self.totals()
         return tuple(concurrently(self.store.spark, lambda: materialize(blocks), self.totals))
 
+    def for_many_passes(self, blocks: DataFrame) -> DataFrame:
+        """See ``TextSource``. Parquet skips little for a long list of terms, so each pass would read whole buckets."""
+        if not self.is_current:
+            # These were written out by ``blocks_for``.
+            return blocks
+        return materialize(blocks.withColumn("positions", F.lit(None).cast(blocks.schema["positions"].dataType)))
+
     def _totals_of(self, lengths: DataFrame) -> Totals:
         fields = len(self.record.columns)
         return Totals.from_aggregates(lengths.agg(*Totals.aggregates(fields)).first().asDict(), fields)

@@ -25,7 +25,7 @@ from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import top_k
 from seekframe.operators.sieve import sift
 from seekframe.operators.skew import filter_by_keys, salted_join
-from seekframe.session import are_few, broadcast_if_few, fits_broadcast, materialize
+from seekframe.session import are_few, broadcast_if_few, fits_broadcast, materialize, materialize_counted
 
 # Scores are cut to this precision before ranking, so that the order of a sum cannot break a tie.
 SCORE_DECIMALS = 6
@@ -62,10 +62,13 @@ def text_search(
     """
     asked = queries.frame.select(*queries.keys, _distinct_terms(queries, source).alias("term"))
     lists = WeightedLists(*source.blocks_for(asked.select("term")))
-    asked, postings = salted_join(asked, lists.terms(), ["term"], queries.keys), lists.postings()
     if prune is None:
         prune = _is_worth_pruning(max(lists.totals.documents), queries)
-    if prune and queries.limit is not None and fits_broadcast(asked := materialize(asked)):
+    prune = prune and queries.limit is not None
+    if prune:
+        lists = replace(lists, blocks=source.for_many_passes(lists.blocks))
+    asked, postings = salted_join(asked, lists.terms(), ["term"], queries.keys), lists.postings()
+    if prune and fits_broadcast(asked := materialize(asked)):
         contenders = find_contenders(lists, queries, asked, _thresholds(lists, queries, asked, rows), rows)
         postings, rows = contenders.keep_postings(postings), rows and contenders.keep_rows(rows)
     return _best_documents(postings, queries, asked, rows, carry)
@@ -81,8 +84,8 @@ def _is_worth_pruning(documents: int, queries: QueryBatch) -> bool:
 def _thresholds(lists: WeightedLists, queries: QueryBatch, asked: DataFrame, rows: DataFrame | None) -> DataFrame:
     """A score that each query's last hit is sure to exceed, if its terms' best postings are enough to fill its list."""
     limit = queries.largest_limit()
-    best = materialize(champions(lists, limit if rows is None else max(limit, CHAMPIONS_UNDER_FILTERS)))
-    rows = rows and filter_by_keys(rows, best.select(ROW_ID), "left_semi")
+    best, count = materialize_counted(champions(lists, limit if rows is None else max(limit, CHAMPIONS_UNDER_FILTERS)))
+    rows = rows and filter_by_keys(rows, best.select(ROW_ID), "left_semi", counted=count)
     wishes = queries.frame.select(*queries.keys, queries.limits().alias(RANK))
     last_hits = _best_documents(best, queries, asked, rows).join(wishes, [*queries.keys, RANK])
     return last_hits.select(*queries.keys, (F.col(SCORE) - 10.0**-SCORE_DECIMALS).alias(THRESHOLD))

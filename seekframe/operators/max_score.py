@@ -24,7 +24,7 @@ from seekframe.operators.postings import CEILING, WeightedLists
 from seekframe.operators.queries import QueryBatch
 from seekframe.operators.ranking import top_k
 from seekframe.operators.sieve import MAX_KEYS, Sieve, hash_alike, hash_of
-from seekframe.session import are_few, materialize
+from seekframe.session import are_few, materialize, materialize_counted
 
 THRESHOLD = "_threshold"
 # Terms may name this many contenders, and groups as many again. Queries that need more are answered without pruning.
@@ -94,8 +94,7 @@ def find_contenders(
 
 def _sieve_of(row_ids: DataFrame) -> Sieve:
     """A document that passes by chance does so with all its postings, and so only costs its scoring."""
-    distinct = materialize(row_ids.distinct())
-    count = distinct.count()
+    distinct, count = materialize_counted(row_ids.distinct())
     return Sieve.exact(distinct) if are_few(distinct, count) else Sieve.of_bits(distinct, count)
 
 

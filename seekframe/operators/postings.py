@@ -108,6 +108,9 @@ class TextSource(Protocol):
     def blocks_for(self, terms: DataFrame, with_positions: bool = False) -> tuple[DataFrame, Totals]:
         """The blocks of a column of ``terms``, cheap to read more than once, and the totals of all documents."""
 
+    def for_many_passes(self, blocks: DataFrame) -> DataFrame:
+        """Such ``blocks``, stored so that a pass over them reads no other term. They may lose their positions."""
+
 
 @dataclass(frozen=True)
 class ScannedText:
@@ -125,6 +128,10 @@ class ScannedText:
         kept = materialize(wanted.keep(blocks, "term").observe(seen, *Totals.aggregates(len(self.columns))))
         return kept.where(f"term <> '{LENGTH_TERM}'"), Totals.from_aggregates(seen.get, len(self.columns))
 
+    def for_many_passes(self, blocks: DataFrame) -> DataFrame:
+        """See ``TextSource``. These blocks are stored on their own already."""
+        return blocks
+
 
 def length_term(spark: SparkSession) -> DataFrame:
     """The term to look up for the document lengths."""

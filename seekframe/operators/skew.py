@@ -15,6 +15,7 @@ from seekframe.columns import ROW_ID, quoted
 from seekframe.operators.sieve import sift
 from seekframe.session import (
     MAX_BROADCAST_ROWS,
+    are_few,
     estimated_bytes,
     fits_broadcast,
     materialize,
@@ -91,13 +92,16 @@ def salted_join(
     return left.join(right, [*keys, SALT], how).drop(SALT)
 
 
-def filter_by_keys(rows: DataFrame, keys: DataFrame, how: str, spread_by: Sequence[str] = (ROW_ID,)) -> DataFrame:
+def filter_by_keys(
+    rows: DataFrame, keys: DataFrame, how: str, spread_by: Sequence[str] = (ROW_ID,), counted: int | None = None
+) -> DataFrame:
     """A semi or anti join of ``rows``, in which a key may be hot, on all columns of ``keys``.
 
     Keys that pass a size check are broadcast, so the rows are read once and stay in place. Else the join is salted,
-    and a semi join shuffles only the rows that pass a sieve of the keys.
+    and a semi join shuffles only the rows that pass a sieve of the keys. Keys of fixed width that the caller has
+    ``counted`` are not read for that check.
     """
-    if fits_broadcast(keys):
+    if fits_broadcast(keys) if counted is None else are_few(keys, counted):
         joined = rows.join(F.broadcast(keys), keys.columns, how)
     else:
         possible = sift(rows, keys) if how == "left_semi" else rows

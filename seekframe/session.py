@@ -10,7 +10,8 @@ from contextvars import ContextVar
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from seekframe.columns import bytes_of
@@ -88,6 +89,13 @@ def materialize(frame: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(frame.schema).parquet(folder)
 
 
+def materialize_counted(frame: DataFrame) -> tuple[DataFrame, int]:
+    """``materialize`` a DataFrame, and count its rows while they are written."""
+    seen = Observation()
+    stored = materialize(frame.observe(seen, F.count("*").alias("rows")))
+    return stored, seen.get["rows"]
+
+
 @contextmanager
 def cached(frame: DataFrame) -> Iterator[DataFrame]:
     """Keep ``frame`` on the executors for the length of a ``with`` block; lost parts are recomputed."""

@@ -3,11 +3,12 @@
 import random
 
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql.types import StructType
 
 from seekframe import Compare, Database, IndexSpec, QueryBatch, session
 from seekframe.jobs.registry import all_jobs
-from seekframe.operators import bm25, max_score
+from seekframe.operators import bm25, max_score, skew
 from seekframe.operators.bm25 import text_search
 from seekframe.operators.postings import ScannedText, WeightedLists
 from tests.expectations import check_result
@@ -70,6 +71,33 @@ def test_few_postings_of_a_common_term_are_shuffled(spark, index, shuffled, text
     assert first_pass <= 10 and second_pass <= most and exhaustive == DOCUMENTS
 
 
+def test_pruning_reads_the_index_once_and_counts_nothing_by_reading_it_again(spark, index, monkeypatch):
+    stored, readers, write = set(index.stored().inputFiles()), [], DataFrameWriter.parquet
+    queries, rows = asking(spark, ["rare the", "w50 w60"], within="shelf"), index.table_rows()
+
+    def noting(writer, folder):
+        readers.append(not stored.isdisjoint(writer._df.inputFiles()))
+        write(writer, folder)
+
+    with monkeypatch.context() as patch:
+        patch.setattr(DataFrameWriter, "parquet", noting)
+        patch.setattr(skew, "fits_broadcast", lambda keys: pytest.fail("the keys were read to be counted"))
+        patch.setattr(type(rows), "count", lambda frame: pytest.fail("rows were read to be counted"))
+        hits = session.materialize(text_search(index, queries, rows, prune=True))
+    assert sum(readers) == 1
+    assert sorted(values(hits)) == sorted(values(text_search(index, queries, rows, prune=False)))
+
+
+def test_pruning_an_index_with_null_empty_and_repeated_rows_changes_nothing(spark, database):
+    table = database.create_table("t", StructType.fromDDL("row_id long, body string, shelf int"))
+    rows = [(1, "a b", 0), (1, "a b", 0), (2, None, 0), (3, "", 1), (4, "b b c", None), (5, "c", 1)]
+    table.add(spark.createDataFrame(rows, table.schema))
+    index = table.create_index(IndexSpec.text("body"))
+    queries = asking(spark, ["a b", "c", None, ""], conditions=[Compare("shelf", "=", "shelf")])
+    assert_pruning_changes_nothing(index, queries, index.table_rows())
+    assert text_search(index, asking(spark, ["unheard", None]), index.table_rows(), prune=True).isEmpty()
+
+
 def test_a_query_with_too_many_contenders_does_not_spoil_the_others(spark, index, shuffled, monkeypatch):
     monkeypatch.setattr(max_score, "MAX_CONTENDERS", 100)
     assert_pruning_changes_nothing(index, asking(spark, ["rare the", "w7 w8 w0"]))
