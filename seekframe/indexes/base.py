@@ -79,9 +79,9 @@ class Index(ABC):
         unindexed = unindexed if wanted is None else wanted.keep(unindexed, self.key)
         return current.unionByName(unindexed, allowMissingColumns=True)
 
-    def build(self) -> IndexRecord:
-        """Write the entries of all rows. The index exists once the returned record is committed."""
-        return self._write(self.derive(self.table_rows()), self._blank())
+    def build(self, *, entries: DataFrame | None = None) -> IndexRecord:
+        """Write the entries of all rows, derived here unless given. The index exists once the record is committed."""
+        return self._write(self.derive(self.table_rows()) if entries is None else entries, self._blank())
 
     def refresh(self, consolidate: bool = False) -> IndexRecord:
         """Bring the stored entries up to date, at a cost that follows the changes and not the table.

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Callable
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import replace
 from functools import cached_property, reduce
 
@@ -14,10 +15,11 @@ from seekframe.columns import DISTANCE, ROW_ID, quoted
 from seekframe.indexes.base import BUCKET, Index
 from seekframe.indexes.model_file import load_model, save_model
 from seekframe.operators.ann import DEFAULT_PROBES, PartitionedVectors
+from seekframe.operators.kmeans import TrainingSet
 from seekframe.operators.knn import NEAREST_FIRST, VectorSpace, band_of, nearest_neighbours
 from seekframe.operators.lookup import WantedValues
 from seekframe.operators.partitioning import Partitioner, TwoLevelPartitioner, train_two_levels
-from seekframe.operators.quantizer import CODES, PARTITION, Quantizer, train_quantizer
+from seekframe.operators.quantizer import CODES, PARTITION, Quantizer, held_vectors, train_quantizer
 from seekframe.operators.queries import QueryBatch
 from seekframe.operators.refine import with_true_distance
 from seekframe.session import materialize, spread
@@ -57,16 +59,24 @@ class VectorIndex(Index):
     def build(self, quantizer: Quantizer | None = None) -> IndexRecord:
         """Train a model unless one is given, store it, and encode all rows. Refreshes reuse the model."""
         self.record = replace(self.record, model=self.store.new_folder(INDEX_FOLDER, "model-"))
-        self.partitioner = self._train() if quantizer is None else Partitioner(quantizer)
-        self.quantizer = self.partitioner.quantizer
-        save_model(self.store.spark, self.quantizer, self.store.path(self.record.model))
-        return super().build()
-
-    def _train(self) -> Partitioner:
+        with self._rows_to_train_on() if quantizer is None else nullcontext(self.table_rows()) as rows:
+            self.partitioner = self._train(rows) if quantizer is None else Partitioner(quantizer)
+            self.quantizer = self.partitioner.quantizer
+            save_model(self.store.spark, self.quantizer, self.store.path(self.record.model))
+            return super().build(entries=self.derive(rows))
+
+    def _rows_to_train_on(self) -> AbstractContextManager[DataFrame | TrainingSet]:
+        """One level is trained on all vectors. If entries need nothing else, they are encoded from the same copy."""
+        options = self.record.options
+        if options["partitions"] == "two_level" or options["sub_vectors"] is None or options["include"]:
+            return nullcontext(self.table_rows())
+        return held_vectors(self.table_rows(), self.space, options["sub_vectors"])
+
+    def _train(self, rows: DataFrame | TrainingSet) -> Partitioner:
         partitions, sub_vectors = self.record.options["partitions"], self.record.options["sub_vectors"]
         if partitions != "two_level":
-            return Partitioner(train_quantizer(self.table_rows(), self.space, partitions, sub_vectors))
-        trained = train_two_levels(self.table_rows(), self.space, sub_vectors)
+            return Partitioner(train_quantizer(rows, self.space, partitions, sub_vectors))
+        trained = train_two_levels(rows, self.space, sub_vectors)
         if isinstance(trained, TwoLevelPartitioner):
             return replace(trained, leaves=materialize(trained.leaves, self._leaves_folder))
         return trained
@@ -75,7 +85,7 @@ class VectorIndex(Index):
         """See ``Index.refresh``. An index that was built without vectors is trained when it is consolidated."""
         return self.build() if consolidate and not len(self.quantizer.centroids) else super().refresh(consolidate)
 
-    def derive(self, rows: DataFrame) -> DataFrame:
+    def derive(self, rows: DataFrame | TrainingSet) -> DataFrame:
         """``row_id``, ``partition_id``, ``codes`` and included columns. A model of no vectors encodes none."""
         return self._encoded(rows).select(ROW_ID, PARTITION, CODES, *self._included)
 
@@ -83,7 +93,9 @@ class VectorIndex(Index):
     def _included(self) -> list[str]:
         return list(map(quoted, self.record.options["include"]))
 
-    def _encoded(self, rows: DataFrame) -> DataFrame:
+    def _encoded(self, rows: DataFrame | TrainingSet) -> DataFrame:
+        if isinstance(rows, TrainingSet):
+            return self.partitioner.assign(rows.rows, "point")
         usable = rows.where(self.space.usable() if len(self.quantizer.centroids) else "false")
         vectors = usable.select(*dict.fromkeys([ROW_ID, quoted(self.space.column), *self._included]))
         return self.partitioner.assign(spread(vectors, ROW_ID, source=rows), self.space.column)

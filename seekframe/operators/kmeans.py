@@ -16,6 +16,7 @@ from dataclasses import dataclass, replace
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql.types import BinaryType, StructField, StructType
 
 from seekframe.functions.arrays import as_binary, as_byte_matrix, as_matrix, in_slices, run_starts
 from seekframe.session import cached
@@ -134,19 +135,30 @@ def _lots(points: np.ndarray, candidates: np.ndarray, seed: int) -> np.ndarray:
         return lots / np.square(points - candidates[nearest_centroid(points, candidates)]).sum(axis=1)
 
 
+def unpack_points(packed: pa.Array, dimension: int, number_type: type = np.float32) -> np.ndarray:
+    """The vectors of a ``TrainingSet`` as the rows of a matrix."""
+    return as_byte_matrix(packed, dimension * np.dtype(number_type).itemsize).view(number_type)
+
+
 @dataclass(frozen=True)
 class TrainingSet:
     """Vectors packed as binary values, which pass between the JVM and Python without conversion.
 
     Each has a row to itself, so Spark's bound on the rows of a batch also bounds the vectors that a task holds.
+    The ``rows`` have it as ``point``, beside any columns that are kept for use after training.
     """
 
-    packed: DataFrame
+    rows: DataFrame
     count: int
     dimension: int
     view: Callable[[np.ndarray], np.ndarray] = np.asarray
     number_type: type = np.float32
 
+    @property
+    def packed(self) -> DataFrame:
+        """Just the vectors, which is all that a pass of training reads."""
+        return self.rows.select("point")
+
     def viewed(self, view: Callable[[np.ndarray], np.ndarray]) -> TrainingSet:
         """The same set, with a cheap ``view`` applied to each matrix of the original vectors whenever it is read."""
         return replace(self, view=view)
@@ -190,8 +202,7 @@ class TrainingSet:
         def matrices(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
             for batch in batches:
                 for packed in in_slices(batch["point"], dimension):
-                    points = as_byte_matrix(packed, dimension * np.dtype(number_type).itemsize).view(number_type)
-                    yield view(points.astype(np.float64))
+                    yield view(unpack_points(packed, dimension, number_type).astype(np.float64))
 
         return matrices
 
@@ -238,12 +249,13 @@ class TrainingSet:
 
 @contextmanager
 def training_set(vectors: DataFrame, dimension: int) -> Iterator[TrainingSet]:
-    """Hold a DataFrame of one column of usable vectors on the executors while a model is trained."""
+    """Hold a DataFrame whose first column has usable vectors on the executors while a model is trained."""
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for lists in in_slices(batch[0], dimension):
-                yield pa.record_batch({"point": as_binary(as_matrix(lists, dimension).astype(np.float32))})
+            for some in in_slices(batch, dimension):
+                yield some.set_column(0, "point", as_binary(as_matrix(some[0], dimension).astype(np.float32)))
 
-    with cached(vectors.mapInArrow(pack, "point binary")) as packed:
-        yield TrainingSet(packed, packed.count(), dimension)
+    schema = StructType([StructField("point", BinaryType()), *vectors.schema[1:]])
+    with cached(vectors.mapInArrow(pack, schema)) as rows:
+        yield TrainingSet(rows, rows.count(), dimension)

@@ -7,7 +7,7 @@ centroid is cut into sub-vectors, and each is stored as the one-byte number of i
 from __future__ import annotations
 
 import math
-from contextlib import AbstractContextManager
+from contextlib import AbstractContextManager, nullcontext
 from dataclasses import dataclass, replace
 from functools import partial
 from typing import ClassVar, Literal
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from seekframe.columns import ROW_ID, quoted
 from seekframe.functions.arrays import as_binary, as_byte_matrix, as_lists, as_matrix, in_slices
 from seekframe.functions.vectors import Metric
-from seekframe.operators.kmeans import Clustering, TrainingSet, nearest_centroid, training_set
+from seekframe.operators.kmeans import Clustering, TrainingSet, nearest_centroid, training_set, unpack_points
 from seekframe.operators.knn import VectorSpace
 from seekframe.session import spread
 
@@ -133,10 +133,11 @@ class Quantizer:
         return partitions, points - self.centroids[partitions]
 
     def encode(self, vector: str) -> Column:
-        """A struct of the ``partition_id`` and ``codes`` of a usable vector."""
+        """A struct of the ``partition_id`` and ``codes`` of a usable vector, or of one from a ``TrainingSet``."""
 
         def encode_slice(vectors: pa.Array) -> pa.Array:
-            partitions, residuals = self.split(as_matrix(vectors, self.dimension))
+            is_packed = vectors.type in (pa.binary(), pa.large_binary())
+            partitions, residuals = self.split((unpack_points if is_packed else as_matrix)(vectors, self.dimension))
             codes = pa.nulls(len(vectors), pa.binary())
             if self.codebooks is not None:
                 nearest = map(nearest_centroid, np.hsplit(residuals, self.sub_vectors), self.codebooks.centroids)
@@ -189,12 +190,12 @@ class Quantizer:
 
 
 def train_quantizer(
-    rows: DataFrame, space: VectorSpace, partitions: int | None = None, sub_vectors: int | None = None
+    rows: DataFrame | TrainingSet, space: VectorSpace, partitions: int | None = None, sub_vectors: int | None = None
 ) -> Quantizer:
     """Learn one level of ``partitions`` from all usable vectors; by default the root of their number, up to 256."""
     if partitions is not None and partitions < 1:
         raise ValueError(f"partitions must be positive, not {partitions}")
-    with _training_set(rows, space, sub_vectors) as training:
+    with nullcontext(rows) if isinstance(rows, TrainingSet) else _training_set(rows, space, sub_vectors) as training:
         count = partitions or min(DEFAULT_PARTITIONS, math.isqrt(training.count))
         coarse = training.viewed(partial(as_points, metric=space.metric)).cluster(count)
         return _with_codebooks(Quantizer(space.metric, coarse), training, sub_vectors)
@@ -208,13 +209,20 @@ def train_codebooks(model: Quantizer, rows: DataFrame, space: VectorSpace, sub_v
         return _with_codebooks(model, training, sub_vectors)
 
 
-def _training_set(rows: DataFrame, space: VectorSpace, sub_vectors: int | None) -> AbstractContextManager[TrainingSet]:
+def held_vectors(rows: DataFrame, space: VectorSpace, sub_vectors: int | None) -> AbstractContextManager[TrainingSet]:
+    """The usable vectors with their row ids, read once both to train a model and to be encoded by it."""
+    return _training_set(rows, space, sub_vectors, ROW_ID)
+
+
+def _training_set(
+    rows: DataFrame, space: VectorSpace, sub_vectors: int | None, *kept: str
+) -> AbstractContextManager[TrainingSet]:
     if space.metric == "hamming":
         raise ValueError("binary codes have no centroids; they are indexed by their substrings")
     if sub_vectors is not None and (sub_vectors <= 0 or space.dimension % sub_vectors):
         raise ValueError(f"{sub_vectors} sub-vectors do not divide a vector of {space.dimension} elements")
-    vectors = spread(rows.where(space.usable()).select(ROW_ID, quoted(space.column)), ROW_ID).drop(ROW_ID)
-    return training_set(vectors, space.dimension)
+    vectors = spread(rows.where(space.usable()).select(ROW_ID, quoted(space.column)), ROW_ID)
+    return training_set(vectors.select(quoted(space.column), *kept), space.dimension)
 
 
 def _with_codebooks(model: Quantizer, training: TrainingSet, sub_vectors: int | None) -> Quantizer:

@@ -1,6 +1,7 @@
 """Helpers that several test modules use."""
 
 import math
+import uuid
 from collections import Counter
 from collections.abc import Callable
 
@@ -103,6 +104,21 @@ def bytes_read(spark: SparkSession, action: Callable[[], object]) -> int:
         spark.conf.set(_VECTORED_READS, before)
 
 
+def rows_read(spark: SparkSession, action: Callable[[], object]) -> int:
+    """How many records Spark's tasks read while ``action`` runs. A cached batch counts as one."""
+    context = spark.sparkContext._jsc.sc()
+    group = f"rows-read-{uuid.uuid4().hex}"
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        action()
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    context.listenerBus().waitUntilEmpty()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+    return sum(context.statusStore().lastStageAttempt(stage).inputRecords() for stage in stages)
+
+
 def shuffled_bytes(spark: SparkSession, action: Callable[[], object]) -> int:
     """How many bytes Spark writes to shuffles while ``action`` runs."""
     context = spark.sparkContext._jsc.sc()
