@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql.types import LongType, StructField, StructType
 
 from seekframe import IndexSpec, vector_field
+from seekframe.jobs.lookups import index_list
 from tests.support import clustered, rows_read, values, vector_rows
 
 SCHEMA = StructType([StructField("row_id", LongType()), vector_field("v", 16)])
@@ -32,3 +33,10 @@ def test_a_table_without_usable_vectors_gets_an_empty_index(spark, database):
     table = database.create_table("t", SCHEMA)
     table.add(spark.createDataFrame(list(enumerate(UNUSABLE)), SCHEMA), on_bad_vectors="keep")
     assert table.create_index(IndexSpec.vector("v")).stored().isEmpty()
+
+
+def test_listing_indexes_scans_once_for_each_but_the_ordered_ones(spark, sample_dir, tmp_path):
+    """Each of the two ordered indexes samples its column, writes it, and reads the zones back."""
+    passages = spark.read.parquet(f"{sample_dir}/passages.parquet").count()
+    read = rows_read(spark, lambda: index_list(spark, sample_dir, str(tmp_path / "database")))
+    assert round(read / passages) == 4 + 2 * 3
